@@ -1,0 +1,35 @@
+"""Join helpers, and the one place where a list of values is collected."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 500_000
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join in which null equals null. The key columns of ``left`` are the ones kept."""
+    aliases = {key: f"right_{key}" for key in keys}
+    same = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
+
+
+def broadcast_if_small(narrow: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of short rows, and mark it for broadcast only if it is small.
+
+    Spark would notice a small side too, but only after shuffling the large one.
+    """
+    return F.broadcast(narrow) if narrow.count() <= max_rows else narrow
+
+
+def pivot_values(df: DataFrame, column: str) -> list[str]:
+    """The distinct non-null values that are to become columns, in code point order.
+
+    Raises if there are more than ``spark.sql.pivotMaxValues``, as Spark's own pivot does.
+    """
+    limit = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    rows = df.select(column).dropna().distinct().orderBy(column).limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"{column} has over {limit} values; raise spark.sql.pivotMaxValues")
+    return [value for (value,) in rows]
