@@ -69,7 +69,7 @@ def clean_street(line: Column | str) -> Column:
     ``12 North Oak Street, Suite 4`` gives ``12 N OAK ST``. Only the first occurrence of each
     word is abbreviated, so ``5 North North Road`` gives ``5 N NORTH RD``. Inner spaces stay.
     """
-    street = F.regexp_replace(clean_place(line), "[,.]", "")
+    street = F.replace(F.replace(clean_place(line), F.lit(",")), F.lit("."))
     street = F.regexp_replace(street, rf"(?s)(?:\s+(?:{'|'.join(UNIT_WORDS)})(?!\w)|\s*#).*", "")
     for word, short in STREET_ABBREVIATIONS.items():
         # Starting with the literal lets the matcher skip ahead; taking in the rest of the line

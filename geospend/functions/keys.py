@@ -1,15 +1,22 @@
-"""Keys derived from content, which stay the same across runs and partitionings."""
+"""Keys derived from content, which stay the same across runs and partitionings.
 
-from collections.abc import Iterable
+In both, null differs from empty text, and no text can be mistaken for a separator.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def fingerprint(names: Iterable[str]) -> Column:
-    """A 128-bit digest of the named text columns, in which null differs from empty text.
+def fingerprint(names: Sequence[str]) -> Column:
+    """A fast 128-bit hash of the named columns, to shuffle and compare in their place."""
+    fields = ", ".join(f"`{name}` IS NULL, `{name}`" for name in names)
+    halves = (f"lpad(hex(xxhash64({seed}, {fields})), 16, '0')" for seed in (1, 2))
+    return F.expr(f"unhex(concat({', '.join(halves)}))")
+
 
-    Each value is preceded by its length, so no text can be mistaken for a separator.
-    """
-    fields = ", ".join(f"string(ifnull(octet_length(`{name}`), -1)), `{name}`" for name in names)
-    return F.expr(f"substring(unhex(sha2(concat_ws(':', {fields}), 256)), 1, 16)")
+def public_id(names: Sequence[str]) -> Column:
+    """32 hexadecimal digits of a SHA-256 of text columns, which other tools can reproduce."""
+    fields = ", ".join(f"string(coalesce(octet_length(`{name}`), -1)), `{name}`" for name in names)
+    return F.expr(f"left(sha2(concat_ws(':', {fields}), 256), 32)")

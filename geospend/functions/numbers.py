@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 from geospend.schemas import AMOUNT_TYPE, TOTAL_TYPE
 
 # Stricter than a cast, which also takes "NaN", "1d", hexadecimal and non-ASCII digits.
-_DECIMAL_NUMBER = r"\A *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *\z"
-# A number so small that rounding it as a decimal would take gigabytes.
-_VANISHING = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)[eE]-0*[1-9][0-9]{3,} *\z"
+_MANTISSA = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
+_ANY_EXPONENT = r"(?:[eE][+-]?[0-9]+)? *\z"
+_SHORT_EXPONENT = r"(?:[eE][+-]?0*[0-9]{1,4})? *\z"
+_NEGATIVE_EXPONENT = r"[eE]-[0-9]+ *\z"
 
 
-def parse_number(text: Column | str) -> Column:
+def parse_number(text: Column) -> Column:
     """A decimal number as a double; null if the text is anything else."""
-    return F.regexp_extract(text, _DECIMAL_NUMBER, 1).try_cast("double")
+    return F.when(text.rlike(_MANTISSA + _ANY_EXPONENT), text.try_cast("double"))
 
 
-def parse_amount(text: Column | str) -> Column:
+def parse_amount(text: Column) -> Column:
     """Dollars to the cent, halves away from zero; null for text like ``TBD`` or ``1,250.00``."""
-    number = F.regexp_extract(F.regexp_replace(text, _VANISHING, "0"), _DECIMAL_NUMBER, 1)
-    return number.try_cast(AMOUNT_TYPE)
+    usual = F.when(text.rlike(_MANTISSA + _SHORT_EXPONENT), text.try_cast(AMOUNT_TYPE))
+    # Rounding a number like 1e-999999999 as a decimal would take gigabytes.
+    return usual.when(text.rlike(_MANTISSA + _NEGATIVE_EXPONENT), 0)
 
 
 def total(amount: str = "amount", where: str | None = None) -> Column:

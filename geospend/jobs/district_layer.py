@@ -13,9 +13,10 @@ from geospend.operators.districts import (
 from geospend.sinks.exports import write_csv, write_geojson
 from geospend.sinks.tables import NAD83, write_layer
 from geospend.sources.geography import read_features, read_states
+from geospend.sources.tables import spread
 from geospend.spatial.geojson import geojson_features
 from geospend.spatial.rings import audit_layer
-from geospend.workspace import materialize
+from geospend.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,16 +35,21 @@ def publish_districts(features: DataFrame, states: DataFrame, target: str) -> Da
     ``layer`` is the Parquet table for spatial joins. It is written last, so that if it is
     finished, all three are.
     """
-    layer = materialize(district_layer(features, states))
-    write_geojson(district_geojson(layer), f"{target}/geojson")
-    write_csv(layer.hint("rebalance"), f"{target}/csv")
+    layer = materialize(district_layer(spread(features), states))
+    invalid, preview, profile, *_ = concurrently(
+        layer.sparkSession,
+        lambda: audit_layer(layer, ["objectid"]).where("NOT valid").count(),
+        lambda: layer.orderBy("objectid").selectExpr(*LAYER_ATTRIBUTES).take(_PREVIEW_ROWS),
+        lambda: district_profile(layer).first(),
+        lambda: write_geojson(district_geojson(layer), f"{target}/geojson"),
+        lambda: write_csv(layer.hint("rebalance"), f"{target}/csv"),
+    )
     stored = write_layer(layer, f"{target}/layer", NAD83)
 
-    invalid = audit_layer(layer, ["objectid"]).where("NOT valid").count()
     log.info("outlines that remain invalid after tidying: %d", invalid)
-    for row in layer.orderBy("objectid").selectExpr(*LAYER_ATTRIBUTES).take(_PREVIEW_ROWS):
+    for row in preview:
         log.info("%r", row.asDict())
-    log.info("%d districts, %d geoids, %d members", *district_profile(layer).first())
+    log.info("%d districts, %d geoids, %d members", *profile)
     return stored
 
 

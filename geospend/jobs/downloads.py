@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from geospend.operators.archives import download_plan
 from geospend.sinks.exports import write_csv
-from geospend.workspace import materialize
+from geospend.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
@@ -19,8 +19,13 @@ def plan_downloads(listings: DataFrame, files: DataFrame, as_of: date, target: s
     since. Nothing is downloaded. Returns the whole plan.
     """
     plan = materialize(download_plan(listings, files, as_of))
-    write_csv(plan.where("status = 'pending'").drop("status"), f"{target}/pending")
-    write_csv(plan.where("file_name IS NULL").drop("file_name", "url"), f"{target}/gaps")
-    counts = dict(plan.groupBy("status").count().collect())
-    log.info("fiscal years by status as of %s: %s", as_of, counts)
+    pending = plan.where("status = 'pending'").drop("status")
+    gaps = plan.where("file_name IS NULL").drop("file_name", "url")
+    counts, *_ = concurrently(
+        plan.sparkSession,
+        plan.groupBy("status").count().collect,
+        lambda: write_csv(pending, f"{target}/pending"),
+        lambda: write_csv(gaps, f"{target}/gaps"),
+    )
+    log.info("fiscal years by status as of %s: %s", as_of, dict(counts))
     return plan

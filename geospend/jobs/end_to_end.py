@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 
 from geospend.jobs.district_layer import publish_districts
 from geospend.jobs.master import build_master
-from geospend.operators.addresses import distinct_locations
 from geospend.operators.attribution import attribute, place_locations
 from geospend.operators.districts import mapped
-from geospend.operators.fallback import gazetteer_centroids, matched_locations
-from geospend.operators.geocoding import geocode
+from geospend.operators.fallback import gazetteer_centroids
 from geospend.reports.district_spending import district_summary
 from geospend.sinks.exports import write_csv
 from geospend.sinks.tables import write_table
 from geospend.sources.tables import read_input, read_table_if_finished
-from geospend.workspace import materialize
+from geospend.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
@@ -46,12 +44,14 @@ def summarize_archives(
 
     def build_facts() -> DataFrame:
         centroids = gazetteer_centroids(table("county_gazetteer"), table("zcta_gazetteer"))
-        matched = matched_locations(geocode(distinct_locations(master), table("address_points")))
-        placed = place_locations(matched, centroids, mapped(layer))
+        placed = place_locations(master, table("address_points"), centroids, mapped(layer))
         return write_table(attribute(master, placed), f"{target}/transactions")
 
-    master = build_master(spark, archives, f"{target}/master")
-    layer = stage("districts/layer", build_layer)
+    master, layer = concurrently(
+        spark,
+        lambda: build_master(spark, archives, f"{target}/master"),
+        lambda: stage("districts/layer", build_layer),
+    )
     facts = stage("transactions", build_facts).where(F.col("congress") == congress)
 
     labels = (

@@ -5,12 +5,13 @@ import logging
 from pyspark.sql import DataFrame
 
 from geospend.operators import refresh
-from geospend.operators.addresses import distinct_locations
+from geospend.operators.addresses import spelled_locations, with_location_columns
 from geospend.operators.fallback import fill_coordinates
 from geospend.operators.geocoding import match_rate
+from geospend.schemas import LOCATION
 from geospend.sinks.tables import write_table
 from geospend.sources.tables import read_table_if_finished, table_properties
-from geospend.workspace import materialize
+from geospend.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
@@ -28,14 +29,17 @@ def update_geocoded(
     exact points are kept, and the fallback is done afresh. It stays readable until the new version
     is complete. Unless ``null_safe``, transactions with a null location field get no new point.
     """
-    previous = read_table_if_finished(master.sparkSession, target)
-    known = None if previous is None else materialize(refresh.known_addresses(previous))
-    matched = refresh.match_incrementally(materialize(distinct_locations(master)), geocoder, known)
+    spark = master.sparkSession
+    previous = read_table_if_finished(spark, target)
+    locations = refresh.with_history(spelled_locations(master), previous)
+    matched = refresh.match_incrementally(locations, geocoder)
     filled = materialize(fill_coordinates(matched, centroids))
 
-    points = refresh.points_to_store(filled, known, null_safe)
-    geocoded = refresh.with_location_columns(master, points)
-    stored = write_table(geocoded, target, table_properties(master))
-    rate = match_rate(filled, "located").first()
+    geocoded = with_location_columns(master, refresh.points_to_store(filled, null_safe))
+    stored, rate = concurrently(
+        spark,
+        lambda: write_table(geocoded, target, table_properties(master)),
+        match_rate(filled.selectExpr(*LOCATION, "lat").distinct(), "located").first,
+    )
     log.info("%d locations, %d located (%.1f%%)", rate.rows, rate.matched, 100 * (rate.share or 0))
     return stored

@@ -10,6 +10,7 @@ from geospend.sinks.exports import write_csv
 from geospend.sinks.tables import write_table, write_version
 from geospend.sources.archives import inspect_archives, list_archives, read_members
 from geospend.sources.tables import STAMP_PROPERTY, read_table_if_finished, table_stamp
+from geospend.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -27,10 +28,11 @@ def build_master(spark: SparkSession, source: str, target: str, rebuild: bool =
         return finished
 
     archives = list_archives(spark, source)
-    members = inspect_archives(archives)
+    members, stamp = concurrently(
+        spark, lambda: inspect_archives(archives), lambda: latest_snapshot(archives)
+    )
     report_skipped(members, f"{target}/skipped")
     transactions = clean_transactions(read_members(members).drop("path", "member_no"))
-    stamp = latest_snapshot(archives)
     master = write_table(transactions, target, {STAMP_PROPERTY: stamp.isoformat()} if stamp else {})
     log.info("wrote %s; last modified date: %s", target, stamp)
     return master

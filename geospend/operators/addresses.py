@@ -1,8 +1,9 @@
 """The distinct addresses and locations behind the transactions.
 
-Geocoding works on these dimensions, which are far smaller than the transactions. All of them
-come from aggregations that combine within each partition first, so a vendor with a third of all
-rows costs one shuffled row per task.
+Geocoding works on these dimensions, which are far smaller than the transactions. They all derive
+from the distinct *spellings* of recipients, so the costly text rules run once per spelling and
+not once per transaction. Spellings are combined within each partition first, so a vendor with a
+third of all rows costs one shuffled row per task.
 """
 
 from collections.abc import Sequence
@@ -10,13 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geospend.functions.keys import fingerprint
+from geospend.functions.keys import fingerprint, public_id
 from geospend.functions.numbers import total
-from geospend.operators.cleaning import clean_recipient, keep_domestic, with_amount
-from geospend.operators.joins import join_null_safe
-from geospend.schemas import ADDRESS, LOCATION, LOCATION_SOURCES
+from geospend.operators.cleaning import clean_recipient, with_amount
+from geospend.operators.joins import broadcast_if_small
+from geospend.schemas import ADDRESS, LOCATION_SOURCES
 
-_RECIPIENT_COLUMNS = (
+# The published columns from which a location is derived.
+SPELLING = (
     "recipient_uei",
     "recipient_name",
     "recipient_address_line_1",
@@ -34,61 +36,56 @@ def with_location_fields(transactions: DataFrame) -> DataFrame:
     return transactions.withColumnsRenamed(short_names)
 
 
-def location_id(columns: Sequence[str] = LOCATION) -> Column:
-    """The 16-byte key of a location, which joins in place of eight nullable text columns."""
-    return fingerprint(columns)
+def with_location_id(transactions: DataFrame) -> DataFrame:
+    """Add ``location_id``, the 16-byte key of a transaction's location as it is spelled."""
+    return transactions.withColumn("location_id", fingerprint(SPELLING))
 
 
-def with_address_id(addresses: DataFrame) -> DataFrame:
-    """Add ``address_id``, which depends on nothing but the address and so is stable across runs."""
-    return addresses.withColumn("address_id", F.lower(F.hex(fingerprint(ADDRESS))))
+def spelled_locations(transactions: DataFrame, *measures: Column) -> DataFrame:
+    """One row per spelling: its ``location_id``, cleaned location fields and ``transactions``.
 
-
-def recipient_spellings(actions: DataFrame) -> DataFrame:
-    """The distinct ways in which domestic actions spell their recipient, each cleaned once.
-
-    The rows have the location columns of the master table and can stand in for it wherever only
-    those are needed, which spares running the text rules on every action. ``transactions``,
-    ``obligation`` and ``first_loaded_at`` sum up the actions behind each spelling.
+    Several spellings can clean to one location. ``measures`` are further aggregates to compute.
     """
-    domestic = with_amount(keep_domestic(actions))
-    spellings = domestic.groupBy(*_RECIPIENT_COLUMNS).agg(
-        F.expr("count(*) AS transactions"),
-        F.expr("sum(amount) AS obligation"),
-        F.expr("min(loaded_at) AS first_loaded_at"),
-    )
-    return clean_recipient(spellings)
+    counted = transactions.groupBy(*SPELLING).agg(F.expr("count(*) AS transactions"), *measures)
+    return with_location_fields(clean_recipient(with_location_id(counted)))
 
 
-def activity_by(spellings: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``transactions`` and ``obligation`` per address or location, from the spellings' own."""
-    return (
-        with_location_fields(spellings)
-        .groupBy(*fields)
-        .agg(F.expr("sum(transactions) AS transactions"), total("obligation").alias("obligation"))
+def activity_by(transactions: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """``transactions`` and ``obligation`` per address or location, null being equal to null."""
+    spellings = spelled_locations(with_amount(transactions), F.expr("sum(amount) AS amount"))
+    return spellings.groupBy(*fields).agg(
+        F.expr("sum(transactions) AS transactions"), total().alias("obligation")
     )
 
 
-def distinct_locations(transactions: DataFrame) -> DataFrame:
-    """One row per location, null being equal to null."""
-    return with_location_fields(transactions).selectExpr(*LOCATION).distinct()
-
-
-def distinct_addresses(transactions: DataFrame) -> DataFrame:
-    """One row per address of transactions or locations, null being equal to null."""
-    return with_location_fields(transactions).selectExpr(*ADDRESS).distinct()
-
+def address_dimension(transactions: DataFrame) -> DataFrame:
+    """Every address with its numbers of transactions, vendors and street spellings.
 
-def address_dimension(spellings: DataFrame) -> DataFrame:
-    """Every address with its stable id and its numbers of transactions, vendors and spellings."""
-    counts = with_location_fields(spellings).groupBy(*ADDRESS).agg(
+    ``address_id`` depends on nothing but the address, and so stays the same across runs.
+    """
+    addresses = spelled_locations(transactions).groupBy(*ADDRESS)
+    return addresses.agg(
+        public_id(ADDRESS).alias("address_id"),
         F.expr("sum(transactions) AS transactions"),
         F.expr("count(DISTINCT uei) AS ueis"),
         F.expr("count(DISTINCT recipient_address_line_1) AS spellings"),
     )
-    return with_address_id(counts).select(*ADDRESS, "address_id", "transactions", "ueis", "spellings")
 
 
-def unseen_addresses(addresses: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows of ``addresses`` whose address is not in ``known``, null being equal to null."""
-    return join_null_safe(addresses, known.selectExpr(*ADDRESS), ADDRESS, "left_anti")
+def first_sightings(transactions: DataFrame) -> DataFrame:
+    """Every address with its ``transactions`` and the time at which it was first loaded."""
+    spellings = spelled_locations(transactions, F.expr("min(loaded_at) AS loaded_at"))
+    return spellings.groupBy(*ADDRESS).agg(
+        F.expr("sum(transactions) AS transactions"), F.expr("min(loaded_at) AS first_loaded_at")
+    )
+
+
+def with_location_columns(transactions: DataFrame, by_location: DataFrame) -> DataFrame:
+    """Add to each transaction what the stored table ``by_location`` has for its ``location_id``.
+
+    This is the only join that touches all transactions. If the locations are few, the
+    transactions are not shuffled at all. Otherwise the right side is unique and the key is never
+    null, so adaptive execution can split the partition of a dominant vendor.
+    """
+    keyed = with_location_id(transactions)
+    return keyed.join(broadcast_if_small(by_location), "location_id", "left").drop("location_id")

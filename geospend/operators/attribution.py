@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame
 
-from geospend.operators.cleaning import with_amount, with_calendar
-from geospend.operators.fallback import located_points
-from geospend.operators.refresh import with_location_columns
+from geospend.operators.addresses import spelled_locations, with_location_columns
+from geospend.operators.cleaning import clean_vendor, with_amount, with_calendar
+from geospend.operators.fallback import located_points, matched_locations
+from geospend.operators.geocoding import geocode
 from geospend.schemas import LOCATION_SOURCES
 from geospend.spatial.containment import assign_district
+from geospend.workspace import materialize
 
 
-def place_locations(matched: DataFrame, centroids: DataFrame, districts: DataFrame) -> DataFrame:
-    """``location_id``, ``lat``, ``lon``, ``match`` and ``geoid`` of every location with a point."""
+def place_locations(
+    transactions: DataFrame, address_points: DataFrame, centroids: DataFrame, districts: DataFrame
+) -> DataFrame:
+    """A stored table of ``lat``, ``lon``, ``match`` and ``geoid`` by located ``location_id``."""
+    matched = matched_locations(geocode(spelled_locations(transactions), address_points))
     placed = assign_district(located_points(matched, centroids), districts)
-    return placed.drop("tier", "candidates")
+    return materialize(placed.drop("tier", "candidates"))
 
 
 def attribute(transactions: DataFrame, placed: DataFrame) -> DataFrame:
@@ -22,7 +27,7 @@ def attribute(transactions: DataFrame, placed: DataFrame) -> DataFrame:
     point reaches the map. ``cd`` is the district that the vendor reported; ``geoid`` is never
     taken from it.
     """
-    typed = with_calendar(with_amount(transactions))
+    typed = with_calendar(with_amount(clean_vendor(transactions)))
     return with_location_columns(typed, placed).selectExpr(
         "contract_transaction_unique_key AS transaction_key",
         "contract_award_unique_key AS award",

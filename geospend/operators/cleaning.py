@@ -71,6 +71,13 @@ def cleaned_address(street: str, city: str, state: str, zip_code: str) -> dict[s
     }
 
 
+def clean_vendor(actions: DataFrame) -> DataFrame:
+    """Add ``clean_uei`` and ``clean_name``, which are trimmed but keep their case."""
+    return actions.withColumns(
+        {"clean_uei": trim_spaces("recipient_uei"), "clean_name": trim_spaces("recipient_name")}
+    )
+
+
 def clean_recipient(actions: DataFrame) -> DataFrame:
     """Add the six ``clean_*`` columns on which all geocoding is keyed."""
     address = cleaned_address(
@@ -79,8 +86,7 @@ def clean_recipient(actions: DataFrame) -> DataFrame:
         "recipient_state_code",
         "recipient_zip_4_code",
     )
-    fields = {"uei": trim_spaces("recipient_uei"), "name": trim_spaces("recipient_name"), **address}
-    return actions.withColumns({f"clean_{name}": value for name, value in fields.items()})
+    return clean_vendor(actions).withColumns({f"clean_{key}": address[key] for key in address})
 
 
 def clean_transactions(actions: DataFrame) -> DataFrame:
@@ -90,7 +96,7 @@ def clean_transactions(actions: DataFrame) -> DataFrame:
 
 def with_amount(actions: DataFrame) -> DataFrame:
     """Add ``amount``, the signed dollars that an action obligates."""
-    return actions.withColumn("amount", parse_amount(AMOUNT_SOURCES["amount"]))
+    return actions.withColumn("amount", parse_amount(F.col(AMOUNT_SOURCES["amount"])))
 
 
 def with_calendar(actions: DataFrame) -> DataFrame:
@@ -102,7 +108,7 @@ def with_calendar(actions: DataFrame) -> DataFrame:
 
 def with_typed_values(actions: DataFrame) -> DataFrame:
     """Add all typed amounts and days, and ``bad_values``: how many were given yet unreadable."""
-    values = {name: parse_amount(source) for name, source in AMOUNT_SOURCES.items()}
+    values = {name: parse_amount(F.col(source)) for name, source in AMOUNT_SOURCES.items()}
     values |= {name: parse_day(source) for name, source in DAY_SOURCES.items()}
     unreadable = " + ".join(
         f"int({source} IS NOT NULL AND {name} IS NULL)"
@@ -111,12 +117,17 @@ def with_typed_values(actions: DataFrame) -> DataFrame:
     return with_calendar(actions.withColumns(values)).withColumn("bad_values", F.expr(unreadable))
 
 
-def in_congress(actions: DataFrame, number: int) -> DataFrame:
-    """The actions dated within a Congress.
+def is_in_congress(number: int) -> Column:
+    """Whether an action is dated within a Congress.
 
     The bounds are compared as text, which Parquet checks against its statistics to skip the
     row groups of other years.
     """
     first, end = congress_start(number), congress_start(number + 1)
-    in_term = actions.where(f"action_date >= '{first}' AND action_date < '{end}'")
-    return in_term.where(parse_day("action_date").isNotNull())
+    in_term = F.expr(f"action_date >= '{first}' AND action_date < '{end}'")
+    return in_term & parse_day("action_date").isNotNull()
+
+
+def in_congress(actions: DataFrame, number: int) -> DataFrame:
+    """The actions dated within a Congress."""
+    return actions.where(is_in_congress(number))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from geospend.functions.addresses import county_key
 from geospend.functions.numbers import parse_number
-from geospend.operators.addresses import location_id
 from geospend.operators.geocoding import MATCH
+from geospend.schemas import LOCATION
 from geospend.workspace import materialize
 
 
@@ -72,10 +72,12 @@ def gazetteer_centroids(counties: DataFrame, zctas: DataFrame) -> DataFrame:
     return _centroids(county_entries.unionByName(_zcta_entries(zctas)))
 
 
-def matched_locations(geocoded: DataFrame) -> DataFrame:
-    """Prepare locations for the fallback: stored, with a ``location_id`` and exact points only."""
-    answered = geocoded.drop("match", "candidates", "tiger_line_id", "side")
-    return materialize(answered.withColumn("location_id", location_id()))
+def matched_locations(geocoded: DataFrame, *carried: str) -> DataFrame:
+    """Store geocoded locations for the fallback, which reads them as donors and as takers.
+
+    Each row needs a unique ``location_id``. The columns named in ``carried`` are kept too.
+    """
+    return materialize(geocoded.selectExpr("location_id", *LOCATION, "lat", "lon", *carried))
 
 
 def tier_keys(
@@ -151,7 +153,7 @@ def _zcta_entries(gazetteer: DataFrame) -> DataFrame:
 
 
 def _centroids(entries: DataFrame) -> DataFrame:
-    coordinates = {"lat": parse_number("intptlat"), "lon": parse_number("intptlong")}
+    coordinates = {"lat": parse_number(F.col("intptlat")), "lon": parse_number(F.col("intptlong"))}
     readable = entries.withColumns(coordinates).where("lat IS NOT NULL AND lon IS NOT NULL")
     chosen = readable.groupBy("lookup_key", "kind").agg(
         F.expr("min(struct(name, geoid, lat, lon)) AS entry"), F.expr("count(*) AS entries")

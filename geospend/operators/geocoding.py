@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from geospend.functions.geometry import on_globe
 from geospend.functions.numbers import parse_number
 from geospend.operators.cleaning import cleaned_address
+from geospend.operators.joins import splittable
 from geospend.schemas import ADDRESS, RESULT_FIELDS, text_schema
 
 # What a geocoder can say about an address.
@@ -59,7 +60,7 @@ def address_index(address_points: DataFrame) -> DataFrame:
 def look_up(addresses: DataFrame, index: DataFrame) -> DataFrame:
     """Do what :func:`geocode` does, with an :func:`address_index` that is built only once."""
     fits = " AND ".join(f"nullif({field}, '') = point_{field}" for field in ADDRESS)
-    answers = addresses.join(index, F.expr(fits), "left")
+    answers = addresses.join(splittable(index), F.expr(fits), "left")
     unknown = {"match": NO_MATCH, "candidates": 0}
     return answers.drop(*(f"point_{field}" for field in ADDRESS)).fillna(unknown)
 

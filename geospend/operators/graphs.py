@@ -90,20 +90,22 @@ def _jump_until_settled(walkers: DataFrame) -> DataFrame:
 
     While a walker is off all cycles, each jump lets one arrive or leaves fewer nodes occupied.
     """
+    arrived, moving = walkers.where("arrived"), walkers.where("NOT arrived")
     progress = None
     while True:
-        ahead = walkers.toDF("root", "next_root", "next_depth", "next_arrived")
-        moved = walkers.where("NOT arrived").join(ahead, "root", "left").selectExpr(
-            "node",
-            "coalesce(next_root, root)",
-            "depth + coalesce(next_depth, 0)",
-            "coalesce(next_arrived, true)",
+        ahead = arrived.union(moving).toDF("root", "next_root", "next_depth", "next_arrived")
+        moved = materialize(
+            moving.join(ahead, "root", "left").selectExpr(
+                "node",
+                "coalesce(next_root, root) AS root",
+                "depth + coalesce(next_depth, 0) AS depth",
+                "coalesce(next_arrived, true) AS arrived",
+            )
         )
-        walkers = materialize(walkers.where("arrived").union(moved).hint("rebalance"))
-        under_way = walkers.where("NOT arrived").selectExpr("count(*)", "count(DISTINCT root)")
-        before, progress = progress, tuple(under_way.first())
+        arrived, moving = arrived.union(moved.where("arrived")), moved.where("NOT arrived")
+        before, progress = progress, moving.selectExpr("count(*)", "count(DISTINCT root)").first()
         if progress in (before, (0, 0)):
-            return walkers
+            return arrived.union(moving)
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:

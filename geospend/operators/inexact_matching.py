@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geospend.operators.joins import splittable
 from geospend.schemas import ADDRESS
 from geospend.workspace import materialize
 
@@ -30,7 +31,7 @@ def fuzzy_matches(unmatched: DataFrame, points: DataFrame, crowded_from: int = 6
     def signed(df: DataFrame, street: str) -> DataFrame:
         letters = f"transform(split({street}, ''), letter -> shiftright(xxhash64(letter), 24))"
         return (
-            df.join(crowded, list(_HOUSE), "left")
+            df.join(splittable(crowded), list(_HOUSE), "left")
             .withColumn("letters", F.expr(f"if(streets IS NULL, array(), {letters})"))
             .withColumn("whole", F.expr("aggregate(letters, 0L, (sum, letter) -> sum + letter)"))
             .withColumn("removable", F.expr("array_union(letters, array(0L))"))

@@ -1,4 +1,4 @@
-"""Join helpers, and the one place where a list of values is collected."""
+"""Helpers for joins and pivots."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
+_MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -23,6 +24,16 @@ def broadcast_if_small(narrow: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
     return F.broadcast(narrow) if narrow.count() <= max_rows else narrow
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own keys with a side that may have a hot key.
+
+    Adaptive execution splits a skewed partition only if both sides of the join come straight from
+    a shuffle, and an aggregate that is already partitioned on the keys gets none. Coalescing to
+    more partitions than there are moves no data, but makes Spark forget that partitioning.
+    """
+    return aggregate.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
 def pivot_values(df: DataFrame, column: str) -> list[str]:
     """The distinct non-null values that are to become columns, in code point order.
 

@@ -5,77 +5,65 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geospend.operators.addresses import (
-    distinct_addresses,
-    location_id,
-    unseen_addresses,
-    with_location_fields,
-)
+from geospend.operators.addresses import with_location_fields
 from geospend.operators.fallback import matched_locations, tier_number
 from geospend.operators.geocoding import MATCH, by_match
-from geospend.operators.joins import join_null_safe
-from geospend.schemas import ADDRESS, LOCATION, LOCATION_SOURCES
+from geospend.operators.joins import join_null_safe, splittable
+from geospend.schemas import ADDRESS, LOCATION
+from geospend.workspace import materialize
 
 # Takes distinct addresses and adds ``match``, ``lat`` and ``lon``.
 Geocoder = Callable[[DataFrame], DataFrame]
 
+_POINT = "struct(tier, lat, lon, match)"
+_NO_POINT = "CAST(NULL AS struct<tier int, lat double, lon double, match string>)"
+
 
 def known_addresses(geocoded: DataFrame) -> DataFrame:
-    """Every address of a geocoded table, with its ``exact`` and best ``approximate`` point."""
+    """Every address of a geocoded table with its best ``earlier`` point, if it has any."""
     rows = with_location_fields(geocoded).selectExpr(*ADDRESS, "lat", "lon", "match").distinct()
-    return (
-        rows.withColumn("tier", tier_number())
-        .groupBy(*ADDRESS)
-        .agg(
-            F.expr(f"min(struct(lat, lon)) FILTER (WHERE match = '{MATCH}') AS exact"),
-            F.expr(
-                "min(struct(tier, lat, lon, match))"
-                f" FILTER (WHERE match != '{MATCH}' AND lat IS NOT NULL) AS approximate"
-            ),
-        )
-    )
-
-
-def match_incrementally(
-    locations: DataFrame, geocoder: Geocoder, known: DataFrame | None
-) -> DataFrame:
-    """Give locations their exact points, asking the geocoder once about each unseen address.
-
-    A known address keeps its exact point. If it has none, it is not tried again.
+    best = F.expr(f"min({_POINT}) FILTER (WHERE lat IS NOT NULL) AS earlier")
+    return rows.withColumn("tier", tier_number()).groupBy(*ADDRESS).agg(best)
+
+
+def with_history(locations: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Add whether the ``previous`` table has ``seen`` the address, and its ``earlier`` point."""
+    if previous is None:
+        return locations.selectExpr("*", f"{_NO_POINT} AS earlier", "false AS seen")
+    known = splittable(known_addresses(previous)).selectExpr("*", "true AS seen")
+    return join_null_safe(locations, known, ADDRESS, "left").fillna({"seen": False})
+
+
+def match_incrementally(locations: DataFrame, geocoder: Geocoder) -> DataFrame:
+    """Give locations with history their exact points, geocoding each unseen address once.
+
+    An address that has been seen keeps its exact point. If it has none, it is not tried again.
     """
-    addresses = distinct_addresses(locations)
-    asked = addresses if known is None else unseen_addresses(addresses, known)
-    exact = by_match(geocoder(asked), "exact").selectExpr(*ADDRESS, "lat", "lon")
-    if known is not None:
-        kept = known.where("exact IS NOT NULL").selectExpr(*ADDRESS, "exact.lat", "exact.lon")
-        exact = exact.unionByName(kept)
-    return matched_locations(join_null_safe(locations, exact, ADDRESS, "left"))
+    locations = materialize(locations.selectExpr("location_id", *LOCATION, "earlier", "seen"))
+    unseen = locations.where("NOT seen").selectExpr(*ADDRESS).distinct()
+    found = by_match(geocoder(unseen), "exact").selectExpr(*ADDRESS, "lat", "lon")
+    exact = {
+        axis: F.expr(f"if(earlier.match = '{MATCH}', earlier.{axis}, {axis})")
+        for axis in ("lat", "lon")
+    }
+    answered = join_null_safe(locations, splittable(found), ADDRESS, "left").withColumns(exact)
+    return matched_locations(answered, "earlier")
 
 
-def points_to_store(filled: DataFrame, known: DataFrame | None, null_safe: bool) -> DataFrame:
+def points_to_store(filled: DataFrame, null_safe: bool) -> DataFrame:
     """The ``lat``, ``lon`` and ``match`` that the transactions of each ``location_id`` get.
 
     That is the location's fresh point, or failing that an earlier approximate point of its
     address. Unless ``null_safe``, a location with a null field gets no fresh point, and an
     address with a null field no earlier one.
     """
-    required = ["lat"] if null_safe else ["lat", *LOCATION]
-    usable = " AND ".join(f"{field} IS NOT NULL" for field in required)
-    points = filled.withColumn("point", F.expr(f"if({usable}, struct(tier, lat, lon, match), NULL)"))
-    if known is not None:
-        earlier = known.where("approximate IS NOT NULL").drop("exact")
-        earlier = earlier if null_safe else earlier.dropna(subset=ADDRESS)
-        points = join_null_safe(points, earlier, ADDRESS, "left")
-        points = points.withColumn("point", F.coalesce("point", "approximate"))
-    located = points.where("point IS NOT NULL")
-    return located.selectExpr("location_id", "point.lat", "point.lon", "point.match")
 
+    def is_complete(fields: tuple[str, ...]) -> str:
+        return "true" if null_safe else " AND ".join(f"{field} IS NOT NULL" for field in fields)
 
-def with_location_columns(transactions: DataFrame, by_location: DataFrame) -> DataFrame:
-    """Add to each transaction the columns that ``by_location`` has for its ``location_id``.
-
-    This is the only join that touches all transactions. Its right side is unique and its keys
-    are never null, so adaptive execution can split the partition of a dominant vendor.
+    point = f"""
+        CASE WHEN lat IS NOT NULL AND {is_complete(LOCATION)} THEN {_POINT}
+             WHEN earlier.match != '{MATCH}' AND {is_complete(ADDRESS)} THEN earlier END
     """
-    keyed = transactions.withColumn("location_id", location_id(list(LOCATION_SOURCES.values())))
-    return keyed.join(by_location, "location_id", "left").drop("location_id")
+    located = filled.withColumn("point", F.expr(point)).where("point IS NOT NULL")
+    return located.selectExpr("location_id", "point.lat", "point.lon", "point.match")

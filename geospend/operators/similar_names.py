@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geospend.operators.joins import splittable
 from geospend.workspace import materialize
 
 # Names with more trigrams than this are joined on single ones: they have rare ones to spare, and
@@ -77,7 +78,7 @@ def _trigrams_rarest_first(names: DataFrame) -> DataFrame:
     uses = materialize(names).selectExpr("state", "name", f"explode({trigrams}) AS trigram")
     frequencies = uses.groupBy("trigram").agg(F.expr("count(*) AS frequency"))
     ordered = (
-        uses.join(frequencies, "trigram")
+        uses.join(splittable(frequencies), "trigram")
         .groupBy("name", "state")
         .agg(F.expr("sort_array(collect_list(struct(frequency, trigram))).trigram AS trigrams"))
     )

@@ -7,6 +7,7 @@ from geospend.functions.text import trim_spaces
 from geospend.operators.addresses import with_location_fields
 from geospend.operators.cleaning import with_calendar
 from geospend.operators.graphs import connected_components, follow_to_roots
+from geospend.operators.joins import splittable
 from geospend.schemas import ADDRESS
 from geospend.workspace import materialize
 
@@ -47,7 +48,7 @@ def identity_groups(transactions: DataFrame) -> DataFrame:
         F.expr("count(uei) AS group_size"),
         F.expr("count_if(uei IS NULL) AS group_duns"),
     )
-    return nodes.where("uei IS NOT NULL").join(groups, "component").drop("component")
+    return nodes.where("uei IS NOT NULL").join(splittable(groups), "component").drop("component")
 
 
 def address_history(transactions: DataFrame) -> DataFrame:

@@ -11,11 +11,13 @@ from geospend.functions.geometry import on_globe
 from geospend.jobs.address_batches import DEFAULT_COLUMN_MAPPING, accept_responses, request_pending
 from geospend.jobs.geocoded import update_geocoded
 from geospend.operators import addresses, fallback, geocoding, inexact_matching
-from geospend.operators.cleaning import map_columns
+from geospend.operators.cleaning import clean_recipient, map_columns
+from geospend.operators.joins import splittable
 from geospend.plans.inputs import RUN_TIMES, Inputs
 from geospend.reports import geocoding_quality
 from geospend.schemas import ADDRESS, CLEAN_COLUMNS, LOCATION, REQUEST_FIELDS, TRANSACTION_KEY
 from geospend.sinks.exports import write_csv
+from geospend.sources.tables import spread
 from geospend.spatial.nearest import nearest_within
 from geospend.workspace import materialize, scratch_folder
 
@@ -32,7 +34,7 @@ _GEOCODED_COLUMNS = (
 
 def address_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The distinct cleaned addresses, each with an id that is stable across runs; also as CSV."""
-    dimension = materialize(addresses.address_dimension(Inputs(spark, data_dir).spellings))
+    dimension = materialize(addresses.address_dimension(Inputs(spark, data_dir).domestic))
     write_csv(dimension, target or scratch_folder(spark, "addresses"))
     return dimension
 
@@ -41,11 +43,7 @@ def new_addresses(
     spark: SparkSession, data_dir: str, previous_run: datetime = RUN_TIMES[0]
 ) -> DataFrame:
     """The addresses that the previous run has not seen: the only ones worth geocoding."""
-    spellings = addresses.with_location_fields(Inputs(spark, data_dir).spellings)
-    sightings = spellings.groupBy(*ADDRESS).agg(
-        F.expr("sum(transactions) AS transactions"),
-        F.expr("min(first_loaded_at) AS first_loaded_at"),
-    )
+    sightings = addresses.first_sightings(Inputs(spark, data_dir).domestic)
     return sightings.where(F.col("first_loaded_at") >= previous_run)
 
 
@@ -100,8 +98,8 @@ def geocode_transactions(
     spark: SparkSession, data_dir: str, null_safe: bool = False, target: str | None = None
 ) -> DataFrame:
     """Write the geocoded table, in which each transaction has a point and a match method."""
-    inputs = Inputs(spark, data_dir)
-    geocoded = _geocoding_run(inputs, target or scratch_folder(spark, "geocoded"), None, null_safe)
+    inputs, target = Inputs(spark, data_dir), target or scratch_folder(spark, "geocoded")
+    geocoded = _geocoding_run(inputs, _master(inputs), target, null_safe=null_safe)
     return geocoded.selectExpr(*_GEOCODED_COLUMNS)
 
 
@@ -113,8 +111,9 @@ def refresh_geocodes(
 ) -> DataFrame:
     """Geocode what was known at the previous run, then refresh that table with all the data."""
     inputs, target = Inputs(spark, data_dir), target or scratch_folder(spark, "geocoded")
-    _geocoding_run(inputs, target, previous_run)
-    return _geocoding_run(inputs, target, None).selectExpr(*_GEOCODED_COLUMNS)
+    master = _master(inputs)
+    _geocoding_run(inputs, master, target, previous_run)
+    return _geocoding_run(inputs, master, target).selectExpr(*_GEOCODED_COLUMNS)
 
 
 def geocode_run_changes(
@@ -122,19 +121,21 @@ def geocode_run_changes(
 ) -> DataFrame:
     """Which match methods gave way to which in a refresh, and how far points moved."""
     inputs, target = Inputs(spark, data_dir), scratch_folder(spark, "geocoded")
-    before = _geocoding_run(inputs, target, previous_run)
-    return geocoding_quality.run_changes(before, _geocoding_run(inputs, target, None))
+    compared = (*addresses.SPELLING, *CLEAN_COLUMNS, "federal_action_obligation", "loaded_at")
+    master = inputs.transactions.selectExpr(*compared)
+    before = _geocoding_run(inputs, master, target, previous_run)
+    return geocoding_quality.run_changes(before, _geocoding_run(inputs, master, target))
 
 
 def match_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations, transactions and dollars placed exactly, by each tier, or not at all."""
-    filled = Inputs(spark, data_dir).filled_locations(with_activity=True)
+    filled = Inputs(spark, data_dir).filled_locations()
     return geocoding_quality.match_rates(filled)
 
 
 def null_key_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the geocoded table leaves without a point only because a location field is null."""
-    filled = Inputs(spark, data_dir).filled_locations(with_activity=True)
+    filled = Inputs(spark, data_dir).filled_locations()
     return geocoding_quality.null_key_losses(filled)
 
 
@@ -172,20 +173,29 @@ def interpolate_house_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_zcta(spark: SparkSession, data_dir: str, radius_km: float = 50.0) -> DataFrame:
     """The nearest ZIP area centre of every address point, and whether its stated ZIP agrees."""
     inputs = Inputs(spark, data_dir)
-    points = inputs.table("address_points").where(on_globe("lat", "lon"))
+    points = inputs.address_points.where(on_globe("lat", "lon"))
     centres = fallback.zcta_centroids(inputs.table("zcta_gazetteer"))
     centres = centres.withColumnRenamed("lookup_key", "nearest_zip")
     nearest = nearest_within(points, centres, "nearest_zip", radius_km)
     agrees = (clean_zip("zip") == F.col("nearest_zip")).alias("agrees")
-    measured = points.join(nearest, ["lat", "lon"], "left")
+    measured = points.join(splittable(nearest), ["lat", "lon"], "left")
     return measured.select("point_id", "nearest_zip", "distance_km", agrees)
 
 
+def _master(inputs: Inputs) -> DataFrame:
+    # Dealt out by spelling, the rows need no second shuffle to be grouped by it.
+    return clean_recipient(spread(inputs.domestic, *addresses.SPELLING))
+
+
 def _geocoding_run(
-    inputs: Inputs, target: str, run_time: datetime | None, null_safe: bool = False
+    inputs: Inputs,
+    master: DataFrame,
+    target: str,
+    run_time: datetime | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Update the geocoded table with the data that had arrived by ``run_time``, or with all."""
-    master, points = inputs.transactions, inputs.table("address_points")
+    points = inputs.address_points
     if run_time:
         master = master.where(F.col("loaded_at") < run_time)
         points = points.where(F.col("added_at") < run_time)
@@ -195,4 +205,4 @@ def _geocoding_run(
 
 def _unmatched_and_points(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     unmatched = inputs.geocoded_addresses.where(F.col("match") == geocoding.NO_MATCH)
-    return unmatched, geocoding.usable_points(inputs.table("address_points"))
+    return unmatched, geocoding.usable_points(inputs.address_points)

@@ -7,6 +7,7 @@ from geospend.operators import districts
 from geospend.plans.inputs import Inputs
 from geospend.sinks.exports import write_geojson
 from geospend.sinks.tables import WEB_MERCATOR, WGS84, write_layer
+from geospend.sources.tables import spread
 from geospend.spatial import intersection, overlay, rings
 from geospend.spatial.containment import assign_district
 from geospend.spatial.simplify import simplify_layer
@@ -63,13 +64,13 @@ def simplify_district_outlines(
 ) -> DataFrame:
     """District outlines thinned by ``tolerance`` degrees, without new gaps or overlaps."""
     features = Inputs(spark, data_dir).features.select("objectid", "geoid", "rings")
-    return simplify_layer(features, "objectid", tolerance)
+    return simplify_layer(spread(features), "objectid", tolerance)
 
 
 def assign_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The congressional district of every address point."""
     inputs = Inputs(spark, data_dir)
-    assigned = assign_district(inputs.table("address_points"), inputs.districts)
+    assigned = assign_district(inputs.address_points, inputs.districts)
     return assigned.select("point_id", "geoid", "candidates")
 
 
@@ -95,4 +96,4 @@ def clip_installations_to_districts(
 def _shapes(inputs: Inputs) -> DataFrame:
     features = inputs.features.selectExpr("'district' AS layer", "objectid AS shape_id", "rings")
     sites = inputs.table("installations").selectExpr("'installation'", "site_id", "rings")
-    return features.union(sites)
+    return spread(features.union(sites))

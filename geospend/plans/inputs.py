@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geospend.functions.keys import fingerprint
 from geospend.operators import addresses, attribution, cleaning, districts, fallback, geocoding
 from geospend.schemas import ADDRESS, LOCATION
 from geospend.sources.tables import read_input
@@ -33,21 +34,25 @@ class Inputs:
         """The raw contract actions."""
         return self.table("contract_actions")
 
+    @cached_property
+    def domestic(self) -> DataFrame:
+        """The actions with a domestic recipient, as they were published."""
+        return cleaning.keep_domestic(self.actions)
+
     @cached_property
     def transactions(self) -> DataFrame:
         """The domestic actions, cleaned: the rows of the master table."""
-        return cleaning.clean_transactions(self.actions)
+        return cleaning.clean_recipient(self.domestic)
 
     @cached_property
-    def spellings(self) -> DataFrame:
-        """The distinct spellings of recipients, cleaned."""
-        return addresses.recipient_spellings(self.actions)
+    def address_points(self) -> DataFrame:
+        """The known house positions."""
+        return self.table("address_points")
 
     @cached_property
     def geocoded_addresses(self) -> DataFrame:
         """Every address with its ``transactions``, its ``obligation`` and the geocoder's answer."""
-        activity = addresses.activity_by(self.spellings, ADDRESS)
-        return geocoding.geocode(activity, self.table("address_points"))
+        return geocoding.geocode(addresses.activity_by(self.domestic, ADDRESS), self.address_points)
 
     @cached_property
     def exact_addresses(self) -> DataFrame:
@@ -70,26 +75,24 @@ class Inputs:
         """The features of the mapped districts."""
         return districts.mapped(self.features)
 
-    def matched_locations(self, with_activity: bool = False) -> DataFrame:
-        """Every location with its exact point, and if wanted its transactions and obligation."""
-        if with_activity:
-            locations = addresses.activity_by(self.spellings, LOCATION)
-        else:
-            locations = addresses.distinct_locations(self.spellings)
-        geocoded = geocoding.geocode(locations, self.table("address_points"))
-        return fallback.matched_locations(geocoded)
+    def matched_locations(self) -> DataFrame:
+        """Every location with its exact point, its ``transactions`` and its ``obligation``."""
+        locations = addresses.activity_by(self.domestic, LOCATION)
+        locations = locations.withColumn("location_id", fingerprint(LOCATION))
+        geocoded = geocoding.geocode(locations, self.address_points)
+        return fallback.matched_locations(geocoded, "transactions", "obligation")
 
-    def filled_locations(self, with_activity: bool = False) -> DataFrame:
+    def filled_locations(self) -> DataFrame:
         """The matched locations after the fallback."""
-        return fallback.fill_coordinates(self.matched_locations(with_activity), self.centroids)
+        return fallback.fill_coordinates(self.matched_locations(), self.centroids)
 
     def placed_locations(self) -> DataFrame:
         """The point and district of every location that has a point."""
-        return attribution.place_locations(self.matched_locations(), self.centroids, self.districts)
+        return attribution.place_locations(
+            self.domestic, self.address_points, self.centroids, self.districts
+        )
 
     def facts(self, congress: int | None = None) -> DataFrame:
         """The attributed transactions of one Congress or of all. Donors come from all years."""
-        transactions = self.transactions
-        if congress is not None:
-            transactions = cleaning.in_congress(transactions, congress)
-        return attribution.attribute(transactions, self.placed_locations())
+        rows = self.domestic if congress is None else cleaning.in_congress(self.domestic, congress)
+        return attribution.attribute(rows, self.placed_locations())

@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geospend.models.hubs import cluster_hubs
-from geospend.operators.addresses import distinct_locations
-from geospend.operators.cleaning import in_congress
+from geospend.operators.addresses import spelled_locations
+from geospend.operators.cleaning import is_in_congress
 from geospend.operators.districts import district_layer
-from geospend.operators.fallback import located_points
+from geospend.operators.fallback import fill_coordinates, matched_locations
+from geospend.operators.geocoding import geocode
 from geospend.plans.inputs import CONGRESS, DEFENSE_AGENCY, Inputs
 from geospend.reports import map_layers
 from geospend.reports.representation import agency_totals
@@ -73,6 +75,8 @@ def vendor_hubs(spark: SparkSession, data_dir: str, hubs: int = 20) -> DataFrame
 
 
 def _pins(inputs: Inputs, congress: int) -> DataFrame:
-    active = distinct_locations(in_congress(inputs.transactions, congress))
-    points = located_points(inputs.matched_locations(), inputs.centroids)
-    return map_layers.address_pins(active, points)
+    # Donors come from all years, so one pass takes all locations and marks those of the Congress.
+    is_active = F.bool_or(is_in_congress(congress)).alias("is_active")
+    geocoded = geocode(spelled_locations(inputs.domestic, is_active), inputs.address_points)
+    filled = fill_coordinates(matched_locations(geocoded, "is_active"), inputs.centroids)
+    return map_layers.address_pins(filled.where("is_active"))

@@ -22,13 +22,13 @@ def award_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_awards_by_month(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The awards under way in each month per agency, from their periods of performance."""
-    domestic = keep_domestic(Inputs(spark, data_dir).actions)
+    domestic = Inputs(spark, data_dir).domestic
     return awards.active_awards(domestic, fiscal_years_until(as_of))
 
 
 def funding_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each agency pays for per fiscal year, through its own contracts and through others'."""
-    return awards.funding_flows(keep_domestic(Inputs(spark, data_dir).actions))
+    return awards.funding_flows(Inputs(spark, data_dir).domestic)
 
 
 def vendor_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def approx_district_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_obligation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of the size of actions, per agency and year."""
-    return estimates.amount_quantiles(keep_domestic(Inputs(spark, data_dir).actions))
+    return estimates.amount_quantiles(Inputs(spark, data_dir).domestic)
 
 
 def approx_frequent_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def predict_industry_sector(
     spark: SparkSession, data_dir: str, congress: int = CONGRESS
 ) -> DataFrame:
     """The sector of uncoded awards and of those from a Congress on, told by their descriptions."""
-    domestic = keep_domestic(Inputs(spark, data_dir).actions)
+    domestic = Inputs(spark, data_dir).domestic
     return predict_sectors(domestic, trained_before=congress_start(congress))
 
 

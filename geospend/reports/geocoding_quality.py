@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geospend.functions.geometry import distance_km
+from geospend.functions.keys import fingerprint
 from geospend.functions.numbers import ratio, total
-from geospend.operators.addresses import location_id, with_location_fields
+from geospend.operators.addresses import with_location_id
 from geospend.operators.cleaning import union_all, with_amount
 from geospend.operators.fallback import TIERS, Tier, centroid_offers, tier_keys, tier_label
 from geospend.operators.geocoding import MATCH
@@ -65,8 +66,8 @@ def run_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     def by_location(table: DataFrame, age: str) -> DataFrame:
         point = (F.expr(f"{name} AS {age}_{name}") for name in ("lat", "lon", "match"))
         return (
-            with_location_fields(with_amount(table))
-            .groupBy(location_id().alias("location_id"), *point)
+            with_location_id(with_amount(table))
+            .groupBy("location_id", *point)
             .agg(F.expr(f"count(*) AS {age}_rows"), F.expr(f"sum(amount) AS {age}_amount"))
         )
 
@@ -89,7 +90,7 @@ def fallback_accuracy(
     Hiding an address changes a key's offer only if that address made it, and the offer then
     passes to the runner-up. The best two addresses per key therefore answer all the trials.
     """
-    donors = matched.where("lat IS NOT NULL").withColumn("place", location_id(ADDRESS))
+    donors = matched.where("lat IS NOT NULL").withColumn("place", fingerprint(ADDRESS))
     trials = tier_keys(donors, tiers).groupBy("key", "tier", "place", "lat", "lon")
     trials = materialize(trials.agg(F.count("*").alias("locations")))
 

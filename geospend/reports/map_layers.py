@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geospend.functions.numbers import amount_class, amount_label, millions, total
-from geospend.operators.addresses import location_id
 from geospend.operators.districts import committee_columns
 from geospend.operators.fallback import tier_label
-from geospend.operators.geocoding import MATCH
+from geospend.operators.geocoding import MATCH, by_match
 from geospend.operators.graphs import connected_components
 from geospend.schemas import ADDRESS
 from geospend.workspace import materialize
@@ -56,9 +55,9 @@ def legend_classes(agency_totals: DataFrame, classes: int) -> DataFrame:
     )
 
 
-def address_pins(locations: DataFrame, points: DataFrame) -> DataFrame:
-    """One pin per address of ``locations``: the best of its locations' located ``points``."""
-    located = locations.withColumn("location_id", location_id()).join(points, "location_id")
+def address_pins(filled: DataFrame) -> DataFrame:
+    """One pin per address of the filled locations: the point of the earliest tier among them."""
+    located = by_match(filled, "located")
     best = located.groupBy(*ADDRESS).agg(F.expr("min(struct(tier, lat, lon)) AS pin"))
     return best.selectExpr(*ADDRESS, "pin.*").withColumn("match", tier_label()).drop("tier")
 

@@ -22,18 +22,15 @@ def committing(df: DataFrame) -> DataFrameWriter:
     return df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
-def write_version(
-    df: DataFrame,
-    target: str,
-    properties: Mapping[str, str] | None = None,
-    partition_by: str | None = None,
-) -> str:
-    """Write the next version of a table as Snappy Parquet, and return its folder.
-
-    ``properties`` travel in the schema of every file, so an empty table has them too.
-    """
-    if properties is not None:
-        df = df.withMetadata(df.columns[0], {PROPERTIES_KEY: dict(properties)})
+def with_properties(df: DataFrame, properties: Mapping[str, str] | None) -> DataFrame:
+    """Attach table properties. They travel in every file's schema, also in an empty table's."""
+    if properties is None:
+        return df
+    return df.withMetadata(df.columns[0], {PROPERTIES_KEY: dict(properties)})
+
+
+def write_version(df: DataFrame, target: str, partition_by: str | None = None) -> str:
+    """Write the next version of a table as Snappy Parquet, and return its folder."""
     folder = next_version(df.sparkSession, target)
     committing(df).parquet(folder, partitionBy=partition_by, compression="snappy")
     return folder
@@ -43,7 +40,8 @@ def write_table(
     df: DataFrame, target: str, properties: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Replace a table with ``df``, and return its rows as stored."""
-    return df.sparkSession.read.parquet(write_version(df, target, properties))
+    df = with_properties(df, properties)
+    return df.sparkSession.read.schema(df.schema).parquet(write_version(df, target))
 
 
 def write_layer(df: DataFrame, target: str, crs: str = NAD83) -> DataFrame:

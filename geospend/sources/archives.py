@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from geospend.schemas import PUBLISHED_COLUMNS, text_schema
-from geospend.sources.files import qualified
+from geospend.sources.files import exists, qualified
 from geospend.sources.zip_members import (
     DAMAGE,
     MemberLayout,
@@ -57,7 +57,9 @@ NULL_TOKENS = (
 )
 CONTRACT_MEMBERS = MemberLayout(PUBLISHED_COLUMNS, null_values=NULL_TOKENS)
 
-# Unpacked bytes that one task should take on, and how many times that makes a member oversized.
+# Unpacked bytes that are worth a task, that one task should take on at most, and how many times
+# that makes a member oversized.
+_MIN_TASK_BYTES = 1 << 20
 TASK_BYTES = 256 << 20
 _OVERSIZED = 4
 
@@ -76,27 +78,22 @@ _MEMBERS = pa.schema(
 Batches = Iterator[pa.RecordBatch]
 
 
-def list_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``.zip`` file at or under ``root``: its relative ``path`` and its full ``uri``.
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file at or under ``root``, if that exists: its relative ``path`` and its full ``uri``.
 
-    Unlike Spark's file sources this also finds empty files and names that start with ``_`` or
-    ``.``. Raises ``FileNotFoundError`` if ``root`` is missing or holds no archive.
+    Unlike Spark's file sources this also finds empty files and names that start with ``_`` or ``.``.
     """
-    uri = qualified(spark, root)
-    file_system, location = arrow_path(uri)
-    found = file_system.get_file_info(location)
-    if found.type == pa.fs.FileType.NotFound:
+    return spark.createDataFrame(_listing(spark, root, suffix=""))
+
+
+def list_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Like :func:`list_files`, for ``.zip`` files only. Finding none is an error."""
+    if not exists(spark, root):
         raise FileNotFoundError(f"archive folder {root} does not exist")
-    if found.is_file:
-        uri, paths = uri.rpartition("/")[0], [found.base_name]
-    else:
-        files = file_system.get_file_info(pa.fs.FileSelector(location, recursive=True))
-        paths = [file.path.removeprefix(location).lstrip("/") for file in files if file.is_file]
-    paths = sorted(path for path in paths if path.endswith(ARCHIVE_SUFFIX))
-    if not paths:
+    listing = _listing(spark, root, ARCHIVE_SUFFIX)
+    if not listing.num_rows:
         raise FileNotFoundError(f"no {ARCHIVE_SUFFIX} file under {root}")
-    uris = [f"{uri.rstrip('/')}/{path}" for path in paths]
-    return spark.createDataFrame(pa.table({"path": paths, "uri": uris}))
+    return spark.createDataFrame(listing)
 
 
 def inspect_archives(archives: DataFrame, layout: MemberLayout = CONTRACT_MEMBERS) -> DataFrame:
@@ -150,7 +147,8 @@ def read_members(
     sizes = readable.groupBy("oversized").agg(F.count("*"), F.sum("bytes")).collect()
     records = spark.createDataFrame([], schema).limit(0)
     for oversized, count, size in sizes:
-        tasks = max(math.ceil(size / task_bytes), spark.sparkContext.defaultParallelism)
+        busy_cores = min(size // _MIN_TASK_BYTES + 1, spark.sparkContext.defaultParallelism)
+        tasks = max(math.ceil(size / task_bytes), busy_cores)
         part = readable.where(F.col("oversized") == oversized).repartition(min(tasks, count))
         part = part.mapInArrow(read, schema)
         records = records.union(part.repartition(tasks) if oversized else part)
@@ -174,6 +172,21 @@ def read_zipped_text(spark: SparkSession, root: str, layout: MemberLayout) -> Da
     return list_archives(spark, root).mapInArrow(read, text_schema(layout.columns))
 
 
+def _listing(spark: SparkSession, root: str, suffix: str) -> pa.Table:
+    uri = qualified(spark, root)
+    file_system, location = arrow_path(uri)
+    found = file_system.get_file_info(location)
+    if found.is_file:
+        uri, paths = uri.rpartition("/")[0], [found.base_name]
+    else:
+        everything = pa.fs.FileSelector(location, allow_not_found=True, recursive=True)
+        files = (file for file in file_system.get_file_info(everything) if file.is_file)
+        paths = [file.path.removeprefix(location).lstrip("/") for file in files]
+    paths = sorted(path for path in paths if path.endswith(suffix))
+    uris = [f"{uri.rstrip('/')}/{path}" for path in paths]
+    return pa.table({"path": pa.array(paths, pa.string()), "uri": pa.array(uris, pa.string())})
+
+
 def _members_of(row: dict) -> list[dict]:
     try:
         with open_archive(row["uri"]) as archive:

@@ -1,12 +1,15 @@
 """Parquet tables: the inputs in a data folder, and the outputs of earlier jobs."""
 
 from datetime import date
+from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from geospend.schemas import INPUT_SCHEMAS
 from geospend.sources.files import latest_version, readable_path
+from geospend.sources.zip_members import arrow_path
 
 PROPERTIES_KEY = "table_properties"
 STAMP_PROPERTY = "last_modified_date"
@@ -29,6 +32,22 @@ def read_table_if_finished(spark: SparkSession, path: str) -> DataFrame | None:
     return None if latest is None else spark.read.parquet(latest)
 
 
+def spread(scan: DataFrame, *by: str) -> DataFrame:
+    """Deal the rows of a Parquet scan out to all cores, if it has too few row groups for them.
+
+    A row group is read by one task. This is for small inputs with costly work per row; it leaves
+    large tables, which have row groups enough, as they are. Rows equal in ``by`` stay together.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    files = scan.inputFiles()
+    if not files or 2 * len(files) > cores or not all(f.endswith(".parquet") for f in files):
+        return scan
+    locations = (arrow_path(unquote(file)) for file in files)
+    footers = [pq.read_metadata(path, filesystem=file_system) for file_system, path in locations]
+    row_groups = sum(footer.num_row_groups for footer in footers)
+    return scan if 2 * row_groups > cores else scan.repartition(cores, *by)
+
+
 def table_properties(table: DataFrame) -> dict[str, str]:
     """The properties that a table was written with."""
     return table.schema[0].metadata.get(PROPERTIES_KEY, {})

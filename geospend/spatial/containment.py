@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geospend.functions import geometry as geo
+from geospend.operators.joins import splittable
 from geospend.spatial.grid import CELL, DISTRICT_GRID, Grid, outline_index
 from geospend.spatial.rings import explode_edges
 
@@ -34,7 +35,7 @@ def assign_district(
     holders = f"array_distinct(filter(bands, band -> {holds}).geoid) AS holders"
     return (
         grid.locate(points)
-        .join(cells, CELL, "left")
+        .join(splittable(cells), CELL, "left")
         .selectExpr("*", holders)
         .selectExpr("*", "array_min(holders) AS geoid", "nvl(array_size(holders), 0) AS candidates")
         .drop(*CELL, "bands", "holders")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from geospend.functions import geometry as geo
 from geospend.spatial.grid import DISTRICT_GRID, nearby_edge_pairs
 from geospend.spatial.intersection import meeting_pairs
-from geospend.spatial.rings import explode_edges, tidy_layer
+from geospend.spatial.rings import explode_edges, sized_edges, tidy_layer
 from geospend.spatial.tracing import EMPTY_OUTLINE, boundary_to_wkt
 from geospend.workspace import materialize
 
@@ -33,12 +33,27 @@ _SEGMENT = ["x1", "y1", "x2", "y2"]
 def repair_layer(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each shape with a tidy ring as a valid WKT ``outline`` of the same region, with its ``area``.
 
-    A bow-tie becomes two triangles, and an island a polygon of its own.
+    A bow-tie becomes two triangles, and an island a polygon of its own. Most shapes are one ring
+    that never meets itself; those are valid as they are and skip the overlay.
     """
-    edges = explode_edges(shapes, keys).selectExpr("*", "bigint(NULL) AS mask", "true AS in_view")
-    drawn = shapes.where(f"size({geo.tidy_rings('rings')}) > 0").select(*keys)
-    regions = drawn.join(_overlay(edges, keys, masked=False), list(keys), "left")
-    return regions.select(*keys, "outline", "area").fillna({"outline": EMPTY_OUTLINE, "area": 0.0})
+    keys = list(keys)
+    drawn = materialize(tidy_layer(shapes).select(*keys, "rings")).where("size(rings) > 0")
+    distinct_vertices = "size(array_distinct(transform(rings[0], v -> xxhash64(v))))"
+    is_plain = f"size(rings) = 1 AND {distinct_vertices} = size(rings[0]) - 1 AND is_cut IS NULL"
+    ring_edges = sized_edges(drawn.selectExpr(*keys, "rings[0] AS ring"), keys)
+    cut = _cuts(ring_edges, keys).selectExpr(*keys, "true AS is_cut").distinct()
+    drawn = materialize(drawn.join(cut, keys, "left").withColumn("is_plain", F.expr(is_plain)))
+
+    positions = "transform(rings[0], v -> concat_ws(' ', string(v[0]), string(v[1])))"
+    plain = drawn.where("is_plain").selectExpr(
+        *keys,
+        f"concat('POLYGON ((', array_join({positions}, ', '), '))') AS outline",
+        f"abs({geo.signed_area('rings[0]')}) AS area",
+    )
+    tangled = drawn.where("NOT is_plain")
+    regions = _overlay(_as_subject(tangled, keys), keys, masked=False)
+    rebuilt = tangled.join(regions, keys, "left").select(*keys, "outline", "area")
+    return plain.union(rebuilt.fillna({"outline": EMPTY_OUTLINE, "area": 0.0}))
 
 
 def clip_to_districts(sites: DataFrame, districts: DataFrame) -> DataFrame:
@@ -48,7 +63,6 @@ def clip_to_districts(sites: DataFrame, districts: DataFrame) -> DataFrame:
     """
     keys = ["site_id", "geoid"]
     pairs = materialize(tidy_layer(sites).join(meeting_pairs(sites, districts), "site_id"))
-    site_edges = explode_edges(pairs, keys).selectExpr("*", "bigint(NULL) AS mask", "true AS in_view")
 
     # Of a district, only the edges that a ray from within the site's box can reach are needed.
     grid = DISTRICT_GRID
@@ -67,7 +81,7 @@ def clip_to_districts(sites: DataFrame, districts: DataFrame) -> DataFrame:
             *keys, "edge", "objectid AS mask", f"{geo.west('edge')} <= bbox.max_x AS in_view"
         )
     )
-    regions = _overlay(site_edges.unionByName(border_edges), keys, masked=True)
+    regions = _overlay(_as_subject(pairs, keys).unionByName(border_edges), keys, masked=True)
     return pairs.select(*keys).join(regions, keys, "left").selectExpr(
         *keys,
         "if(whole_area > 0, least(area / whole_area, 1), NULL) AS share",
@@ -75,6 +89,10 @@ def clip_to_districts(sites: DataFrame, districts: DataFrame) -> DataFrame:
     )
 
 
+def _as_subject(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return explode_edges(shapes, keys).selectExpr("*", "bigint(NULL) AS mask", "true AS in_view")
+
+
 def _overlay(edges: DataFrame, keys: Sequence[str], masked: bool) -> DataFrame:
     """Per ``keys``, the region that the subject covers, within any of the masks if ``masked``.
 
@@ -112,9 +130,9 @@ def _overlay(edges: DataFrame, keys: Sequence[str], masked: bool) -> DataFrame:
     return regions.withColumn("outline", boundary_to_wkt("boundary")).drop("boundary")
 
 
-def _segments(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The pieces into which the edges cut each other, less those that cancel out."""
-    pairs = nearby_edge_pairs(edges.where("in_view"), keys, _TOUCHING)
+def _cuts(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The points ``x``, ``y`` within an ``edge`` at which another edge crosses or touches it."""
+    pairs = nearby_edge_pairs(edges, keys, _TOUCHING)
     touches = [
         (edge, f"{other}.x{end}", f"{other}.y{end}")
         for edge, other in (("a", "b"), ("b", "a"))
@@ -127,14 +145,18 @@ def _segments(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     cut = "named_struct('applies', {}, 'edge', {}, 'x', {}, 'y', {})"
     candidates = [cut.format(f"touch_{n}", *touch) for n, touch in enumerate(touches)]
     candidates += [cut.format("crosses", edge, *crossing) for edge in "ab"]
-    cuts = (
+    return (
         pairs.selectExpr("*", *flags, f"try_divide({start}, {start} - {end}) AS along")
         .selectExpr("*", f"{crosses} AS crosses")
         .selectExpr(*keys, f"inline(array({', '.join(candidates)}))")
         .where("applies AND (x != edge.x1 OR y != edge.y1) AND (x != edge.x2 OR y != edge.y2)")
-        .groupBy(*keys, "edge")
-        .agg(F.expr("sort_array(collect_set((hypot(x - edge.x1, y - edge.y1), x, y))) AS cuts"))
     )
+
+
+def _segments(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The pieces into which the edges cut each other, less those that cancel out."""
+    in_order = F.expr("sort_array(collect_set((hypot(x - edge.x1, y - edge.y1), x, y))) AS cuts")
+    cuts = _cuts(edges.where("in_view"), keys).groupBy(*keys, "edge").agg(in_order)
     stops = """concat(
         array(array(edge.x1, edge.y1)),
         transform(coalesce(cuts, array()), cut -> array(cut.x, cut.y)),

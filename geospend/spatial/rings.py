@@ -27,6 +27,13 @@ def explode_edges(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return explode_rings(shapes, keys).selectExpr(*keys, f"explode({geo.edges_of('ring')}) AS edge")
 
 
+def sized_edges(rings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per ``edge`` of each ``ring``, with the ``cell_size`` for pairing its edges."""
+    squares = geo.sum_over_edges("ring", "pow(q[0] - p[0], 2) + pow(q[1] - p[1], 2)")
+    sized = rings.withColumn("cell_size", F.expr(f"sqrt({squares} / size(ring))"))
+    return sized.selectExpr(*keys, "cell_size", f"explode({geo.edges_of('ring')}) AS edge")
+
+
 def describe_rings(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The size, direction, length and bounds of every tidy ring. Shells run clockwise."""
     described = explode_rings(shapes, keys).selectExpr(
@@ -78,11 +85,7 @@ def explode_vertices(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _self_crossings(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    squares = geo.sum_over_edges("ring", "pow(q[0] - p[0], 2) + pow(q[1] - p[1], 2)")
-    edges = (
-        explode_rings(shapes, keys)
-        .withColumn("cell_size", F.expr(f"sqrt({squares} / size(ring))"))
-        .selectExpr(*keys, "ring_no", "cell_size", f"explode({geo.edges_of('ring')}) AS edge")
-    )
-    crossing = nearby_edge_pairs(edges, [*keys, "ring_no"]).where(geo.edges_cross("a", "b"))
+    ring_key = [*keys, "ring_no"]
+    edges = sized_edges(explode_rings(shapes, keys), ring_key)
+    crossing = nearby_edge_pairs(edges, ring_key).where(geo.edges_cross("a", "b"))
     return crossing.groupBy(*keys).agg(F.expr("count(*) AS crossings"))

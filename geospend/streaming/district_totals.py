@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geospend.functions.keys import fingerprint
 from geospend.functions.numbers import total
-from geospend.operators.addresses import location_id
-from geospend.operators.cleaning import clean_transactions, with_amount, with_calendar
-from geospend.schemas import LOCATION_SOURCES, PUBLISHED_COLUMNS
-from geospend.sinks.tables import write_version
+from geospend.operators.addresses import with_location_id
+from geospend.operators.cleaning import keep_domestic, with_amount, with_calendar
+from geospend.operators.joins import broadcast_if_small
+from geospend.schemas import PUBLISHED_COLUMNS
+from geospend.sinks.tables import write_table
 from geospend.sources.tables import read_table_if_finished, table_properties
 from geospend.streaming.runner import start
-from geospend.workspace import materialize
 
 _BATCH_PROPERTY = "last_batch_id"
 
@@ -30,17 +30,11 @@ def maintain_district_totals(
     holds a 16-byte digest of each row. Every version of the table names the batch that it
     includes, so that a replayed batch is not added twice. A target belongs to one checkpoint.
     """
-    districts = materialize(placed_locations.select("location_id", "geoid"))
-    first_sightings = (
-        with_calendar(with_amount(clean_transactions(actions)))
-        .select(
-            fingerprint(PUBLISHED_COLUMNS).alias("digest"),
-            location_id(list(LOCATION_SOURCES.values())).alias("location_id"),
-            "fiscal_year",
-            "amount",
-        )
-        .dropDuplicates(["digest"])
-    )
+    districts = broadcast_if_small(placed_locations.select("location_id", "geoid"))
+    typed = with_location_id(with_calendar(with_amount(keep_domestic(actions))))
+    digest = fingerprint(PUBLISHED_COLUMNS).alias("digest")
+    rows = typed.select(digest, "location_id", "fiscal_year", "amount")
+    first_sightings = rows.dropDuplicates(["digest"])
 
     def add(batch: DataFrame, batch_id: int) -> None:
         add_to_totals(batch, batch_id, districts, target)
@@ -65,4 +59,4 @@ def add_to_totals(batch: DataFrame, batch_id: int, districts: DataFrame, target:
     totals = rows.groupBy("geoid", "fiscal_year").agg(
         F.expr("sum(transactions) AS transactions"), total("obligation").alias("obligation")
     )
-    write_version(totals, target, {_BATCH_PROPERTY: str(batch_id)})
+    write_table(totals, target, {_BATCH_PROPERTY: str(batch_id)})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from geospend.operators.addresses import distinct_addresses
+from geospend.operators.addresses import with_location_fields
 from geospend.operators.cleaning import clean_transactions
 from geospend.operators.geocoding import address_index, look_up
 from geospend.schemas import ADDRESS, text_schema
@@ -26,6 +26,7 @@ def geocode_new_addresses(
     up again however late it returns. The file sink's log makes each batch appear exactly once.
     """
     index = materialize(address_index(address_points))
-    answers = look_up(distinct_addresses(clean_transactions(actions)), index)
+    addresses = with_location_fields(clean_transactions(actions)).selectExpr(*ADDRESS)
+    answers = look_up(addresses.dropDuplicates(), index)
     writer = answers.selectExpr(*ADDRESS, "match", "lat", "lon").writeStream.format("parquet")
     return start(writer.option("path", target), checkpoint, interval)

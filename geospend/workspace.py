@@ -3,8 +3,10 @@
 import sys
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from geospend.sources.files import make_session_folder
@@ -34,6 +36,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent actions side by side, so that small ones do not leave the cluster idle."""
+    in_this_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(in_this_session(action)) for action in actions]
+    return [future.result() for future in futures]
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
     folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
