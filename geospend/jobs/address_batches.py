@@ -94,7 +94,7 @@ def _answer_batches(pending: DataFrame, address_points: DataFrame, target: str)
     spark = pending.sparkSession
     at_a_time = _BATCHES_PER_CORE * spark.sparkContext.defaultParallelism
     groups = list(itertools.batched(sorted(map(unquote, pending.inputFiles())), at_a_time))
-    index = geocoding.address_index(address_points)
+    index = geocoding.address_index(geocoding.usable_points(address_points))
     index = materialize(index) if len(groups) > 1 else index
     for number, files in enumerate(groups, start=1):
         answers = geocoding.answer_requests(read_requests(spark, list(files)), index)

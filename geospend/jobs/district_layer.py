@@ -35,7 +35,7 @@ def publish_districts(features: DataFrame, states: DataFrame, target: str) -> Da
     ``layer`` is the Parquet table for spatial joins. It is written last, so that if it is
     finished, all three are.
     """
-    layer = materialize(district_layer(spread(features), states))
+    layer = materialize(district_layer(spread(features, min_rows=100), states))
     invalid, preview, profile, *_ = concurrently(
         layer.sparkSession,
         lambda: audit_layer(layer, ["objectid"]).where("NOT valid").count(),

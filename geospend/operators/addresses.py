@@ -13,18 +13,15 @@ from pyspark.sql import functions as F
 
 from geospend.functions.keys import fingerprint, public_id
 from geospend.functions.numbers import total
-from geospend.operators.cleaning import clean_recipient, with_amount
-from geospend.operators.joins import broadcast_if_small
-from geospend.schemas import ADDRESS, LOCATION_SOURCES
+from geospend.operators.cleaning import clean_vendor, cleaned_address, with_amount
+from geospend.operators.frames import broadcast_if_small, with_columns_once
+from geospend.schemas import ADDRESS, LOCATION_SOURCES, RECIPIENT_ADDRESS
 
 # The published columns from which a location is derived.
 SPELLING = (
     "recipient_uei",
     "recipient_name",
-    "recipient_address_line_1",
-    "recipient_city_name",
-    "recipient_state_code",
-    "recipient_zip_4_code",
+    *RECIPIENT_ADDRESS,
     LOCATION_SOURCES["cd"],
     LOCATION_SOURCES["county"],
 )
@@ -47,7 +44,8 @@ def spelled_locations(transactions: DataFrame, *measures: Column) -> DataFrame:
     Several spellings can clean to one location. ``measures`` are further aggregates to compute.
     """
     counted = transactions.groupBy(*SPELLING).agg(F.expr("count(*) AS transactions"), *measures)
-    return with_location_fields(clean_recipient(with_location_id(counted)))
+    named = with_location_fields(clean_vendor(with_location_id(counted)))
+    return with_columns_once(named, cleaned_address(*RECIPIENT_ADDRESS))
 
 
 def activity_by(transactions: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -1,7 +1,6 @@
 """From published contract actions to cleaned, typed transactions. None of this shuffles."""
 
-import functools
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from geospend.functions.addresses import clean_place, clean_street, clean_zip, i
 from geospend.functions.dates import congress_of, congress_start, fiscal_year, parse_day
 from geospend.functions.numbers import parse_amount
 from geospend.functions.text import trim_spaces
-from geospend.schemas import PUBLISHED_COLUMNS
+from geospend.schemas import PUBLISHED_COLUMNS, RECIPIENT_ADDRESS
 
 # Typed columns, each with the published text column that it is read from.
 AMOUNT_SOURCES = {
@@ -45,11 +44,6 @@ def map_columns(df: DataFrame, mapping: Mapping[str, str], required: Sequence[st
     return df.select(*quoted).toDF(*required)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Append frames by column name, keeping repeats. A column that a frame lacks is null there."""
-    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 def has_domestic_recipient() -> Column:
     """Whether an action's country code or country name is domestic; never null."""
     code, name = F.col("recipient_country_code"), F.col("recipient_country_name")
@@ -80,12 +74,7 @@ def clean_vendor(actions: DataFrame) -> DataFrame:
 
 def clean_recipient(actions: DataFrame) -> DataFrame:
     """Add the six ``clean_*`` columns on which all geocoding is keyed."""
-    address = cleaned_address(
-        "recipient_address_line_1",
-        "recipient_city_name",
-        "recipient_state_code",
-        "recipient_zip_4_code",
-    )
+    address = cleaned_address(*RECIPIENT_ADDRESS)
     return clean_vendor(actions).withColumns({f"clean_{key}": address[key] for key in address})
 
 

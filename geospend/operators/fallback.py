@@ -129,8 +129,9 @@ def located_points(
     offers = donor_lookups(matched, tiers).selectExpr("tier", "key", "lat", "lon")
     offers = offers.unionByName(centroid_offers(centroids, tiers))
     wanted = tier_keys(matched.where("lat IS NULL"), tiers).selectExpr("location_id", "tier", "key")
+    # Spark underestimates exploded rows, and would broadcast a side that grows with the data.
     borrowed = (
-        wanted.join(offers, ["key", "tier"])
+        wanted.join(offers.hint("merge"), ["key", "tier"])
         .groupBy("location_id")
         .agg(F.expr("min_by(lat, tier)"), F.expr("min_by(lon, tier)"), F.expr("min(tier)"))
     )

@@ -1,14 +1,31 @@
-"""Helpers for joins and pivots."""
+"""General DataFrame helpers, several of which steer the planner away from a known trap."""
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Append frames by column name, keeping repeats. A column that a frame lacks is null there."""
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def with_columns_once(df: DataFrame, costly: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but each value is computed here, and only once per row.
+
+    Spark copies a column's expression into every filter on that column, and moves it below
+    aggregations where it can. It does neither for the output of a generator.
+    """
+    values = F.struct(*(column.alias(name) for name, column in costly.items()))
+    packed = df.withColumn("_once", F.explode(F.array(values))).drop(*costly)
+    return packed.selectExpr("* EXCEPT (_once)", "_once.*")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null. The key columns of ``left`` are the ones kept."""
     aliases = {key: f"right_{key}" for key in keys}
@@ -16,12 +33,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
-def broadcast_if_small(narrow: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     """Count a stored table of short rows, and mark it for broadcast only if it is small.
 
     Spark would notice a small side too, but only after shuffling the large one.
     """
-    return F.broadcast(narrow) if narrow.count() <= max_rows else narrow
+    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from geospend.functions.geometry import on_globe
 from geospend.functions.numbers import parse_number
 from geospend.operators.cleaning import cleaned_address
-from geospend.operators.joins import splittable
+from geospend.operators.frames import splittable, with_columns_once
 from geospend.schemas import ADDRESS, RESULT_FIELDS, text_schema
 
 # What a geocoder can say about an address.
@@ -24,7 +24,8 @@ _MATCH_KINDS = {
 def usable_points(address_points: DataFrame) -> DataFrame:
     """The points with possible coordinates, their address cleaned just like a transaction's."""
     possible = address_points.where(on_globe("lat", "lon"))
-    return possible.withColumns(cleaned_address("street", "city", "state", "zip")).drop("street")
+    cleaned = with_columns_once(possible, cleaned_address("street", "city", "state", "zip"))
+    return cleaned.drop("street")
 
 
 def geocode(addresses: DataFrame, address_points: DataFrame) -> DataFrame:
@@ -33,27 +34,21 @@ def geocode(addresses: DataFrame, address_points: DataFrame) -> DataFrame:
     An address is a Match if the points with that very address have one position, a Tie if they
     have several, and a No_Match otherwise. Addresses with a null or empty field never match.
     """
-    return look_up(addresses, address_index(address_points))
+    return look_up(addresses, address_index(usable_points(address_points)))
 
 
-def address_index(address_points: DataFrame) -> DataFrame:
-    """The answer for every address that has a usable point; see :func:`look_up`."""
+def address_index(usable: DataFrame) -> DataFrame:
+    """The answer for every address of the :func:`usable_points`; see :func:`look_up`."""
     # Comparing extremes needs no distinct count, which Spark then drops unless it is selected.
     is_single = "min(lat) = max(lat) AND min(lon) = max(lon)"
-    # Keys that cannot be null keep the join from pushing the text rules into a second filter.
-    keys = [F.expr(f"coalesce({field}, '') AS point_{field}") for field in ADDRESS]
     point = [
         F.expr(f"if({is_single}, min_by({name}, point_id), NULL) AS {name}")
         for name in ("lat", "lon", "tiger_line_id", "side")
     ]
-    return (
-        usable_points(address_points)
-        .groupBy(*keys)
-        .agg(
-            F.expr(f"if({is_single}, '{MATCH}', '{TIE}') AS match"),
-            F.expr("count(DISTINCT lat, lon) AS candidates"),
-            *point,
-        )
+    return usable.groupBy(*(F.expr(f"{field} AS point_{field}") for field in ADDRESS)).agg(
+        F.expr(f"if({is_single}, '{MATCH}', '{TIE}') AS match"),
+        F.expr("count(DISTINCT lat, lon) AS candidates"),
+        *point,
     )
 
 
@@ -90,8 +85,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
             false
         ) AS accepted
     """
-    # Behind a generator the line is parsed once, however many fields later filters look at.
-    parsed = responses.withColumn("fields", F.explode(F.array(fields))).selectExpr("*", accepted)
+    parsed = with_columns_once(responses, {"fields": fields}).selectExpr("*", accepted)
     kept = (f"if(accepted, fields.{name}, NULL) AS {name}" for name in RESULT_FIELDS)
     return split_lonlat(parsed.selectExpr("*", *kept).drop("fields"))
 
@@ -117,7 +111,7 @@ def unanswered(requests: DataFrame, answers: DataFrame) -> DataFrame:
 
 def answer_requests(requests: DataFrame, index: DataFrame) -> DataFrame:
     """Answer uncleaned requests from an :func:`address_index`, as a batch service would."""
-    addresses = requests.withColumns(cleaned_address("street", "city", "state", "zip"))
+    addresses = with_columns_once(requests, cleaned_address("street", "city", "state", "zip"))
     match_type = F.expr(f"if(match = '{MATCH}', 'Exact', NULL)")
     answers = look_up(addresses, index).withColumn("match_type", match_type)
     return answers.drop("street", *ADDRESS, "candidates")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geospend.operators.joins import splittable
+from geospend.operators.frames import splittable
 from geospend.schemas import ADDRESS
 from geospend.workspace import materialize
 

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geospend.functions.text import trim_spaces
-from geospend.operators.addresses import with_location_fields
-from geospend.operators.cleaning import with_calendar
+from geospend.operators.cleaning import cleaned_address, with_calendar
+from geospend.operators.frames import splittable, with_columns_once
 from geospend.operators.graphs import connected_components, follow_to_roots
-from geospend.operators.joins import splittable
-from geospend.schemas import ADDRESS
+from geospend.schemas import ADDRESS, RECIPIENT_ADDRESS
 from geospend.workspace import materialize
 
 
@@ -57,19 +56,20 @@ def address_history(transactions: DataFrame) -> DataFrame:
     A day's address is the one with the most rows. The windows run over one row per vendor and
     day, so the calendar bounds their size even for the busiest vendor.
     """
-    fields = ("uei", *ADDRESS)
-    counts = (
-        with_location_fields(with_calendar(transactions))
-        .groupBy(*fields, "action_day")
+    spellings = (
+        with_calendar(transactions)
+        .groupBy(F.expr("clean_uei AS uei"), "action_day", *RECIPIENT_ADDRESS)
         .agg(F.expr("count(*) AS actions"))
     )
-    # Tested as part of the aggregate; as a filter it would run the text rules a second time.
-    complete = " AND ".join(["action_day IS NOT NULL", *(f"{field} != ''" for field in fields)])
-    commonest = f"min(struct(-actions, struct({', '.join(ADDRESS)}) AS place))"
+    is_complete = " AND ".join(f"{field} != ''" for field in ("uei", *ADDRESS))
+    commonest = f"min(struct(-actions, struct({', '.join(ADDRESS)}) AS place)).place"
     days = (
-        counts.groupBy("uei", "action_day")
-        .agg(F.expr(f"({commonest} FILTER (WHERE {complete})).place AS place"))
-        .where("place IS NOT NULL")
+        with_columns_once(spellings, cleaned_address(*RECIPIENT_ADDRESS))
+        .where(f"action_day IS NOT NULL AND {is_complete}")
+        .groupBy("uei", "action_day", *ADDRESS)
+        .agg(F.expr("sum(actions) AS actions"))
+        .groupBy("uei", "action_day")
+        .agg(F.expr(f"{commonest} AS place"))
     )
     in_order = "OVER (PARTITION BY uei ORDER BY action_day)"
     periods = (

@@ -12,7 +12,7 @@ from geospend.jobs.address_batches import DEFAULT_COLUMN_MAPPING, accept_respons
 from geospend.jobs.geocoded import update_geocoded
 from geospend.operators import addresses, fallback, geocoding, inexact_matching
 from geospend.operators.cleaning import clean_recipient, map_columns
-from geospend.operators.joins import splittable
+from geospend.operators.frames import splittable
 from geospend.plans.inputs import RUN_TIMES, Inputs
 from geospend.reports import geocoding_quality
 from geospend.schemas import ADDRESS, CLEAN_COLUMNS, LOCATION, REQUEST_FIELDS, TRANSACTION_KEY
@@ -204,5 +204,7 @@ def _geocoding_run(
 
 
 def _unmatched_and_points(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    unmatched = inputs.geocoded_addresses.where(F.col("match") == geocoding.NO_MATCH)
-    return unmatched, geocoding.usable_points(inputs.address_points)
+    points = materialize(geocoding.usable_points(inputs.address_points))
+    known = addresses.activity_by(inputs.domestic, ADDRESS)
+    answers = geocoding.look_up(known, geocoding.address_index(points))
+    return answers.where(F.col("match") == geocoding.NO_MATCH), points

@@ -64,7 +64,7 @@ def simplify_district_outlines(
 ) -> DataFrame:
     """District outlines thinned by ``tolerance`` degrees, without new gaps or overlaps."""
     features = Inputs(spark, data_dir).features.select("objectid", "geoid", "rings")
-    return simplify_layer(spread(features), "objectid", tolerance)
+    return simplify_layer(spread(features, min_rows=100), "objectid", tolerance)
 
 
 def assign_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def installations_in_districts(
 ) -> DataFrame:
     """Each installation with every district that it meets; also written as a map layer."""
     inputs = Inputs(spark, data_dir)
-    pairs = intersection.sites_in_districts(inputs.table("installations"), inputs.districts)
+    pairs = intersection.sites_in_districts(inputs.sites, inputs.districts)
     layer = write_layer(rings.tidy_layer(pairs), target or scratch_folder(spark, "installations"))
     return layer.select("site_id", "geoid", "site_name", "districts")
 
@@ -89,11 +89,11 @@ def clip_installations_to_districts(
 ) -> DataFrame:
     """Installations cut along district borders, with each piece's share; also as a map layer."""
     inputs = Inputs(spark, data_dir)
-    pieces = overlay.clip_to_districts(inputs.table("installations"), inputs.districts)
+    pieces = overlay.clip_to_districts(inputs.sites, inputs.districts)
     return write_layer(pieces, target or scratch_folder(spark, "clipped-installations"))
 
 
 def _shapes(inputs: Inputs) -> DataFrame:
     features = inputs.features.selectExpr("'district' AS layer", "objectid AS shape_id", "rings")
     sites = inputs.table("installations").selectExpr("'installation'", "site_id", "rings")
-    return spread(features.union(sites))
+    return spread(features.union(sites), min_rows=100)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geospend.functions.keys import fingerprint
 from geospend.operators import addresses, attribution, cleaning, districts, fallback, geocoding
 from geospend.schemas import ADDRESS, LOCATION
-from geospend.sources.tables import read_input
+from geospend.sources.tables import read_input, spread
 
 # The defaults of the named queries.
 CONGRESS = 118
@@ -47,7 +47,7 @@ class Inputs:
     @cached_property
     def address_points(self) -> DataFrame:
         """The known house positions."""
-        return self.table("address_points")
+        return spread(self.table("address_points"), min_rows=50_000)
 
     @cached_property
     def geocoded_addresses(self) -> DataFrame:
@@ -75,6 +75,11 @@ class Inputs:
         """The features of the mapped districts."""
         return districts.mapped(self.features)
 
+    @cached_property
+    def sites(self) -> DataFrame:
+        """The military installations."""
+        return spread(self.table("installations"), min_rows=1_000)
+
     def matched_locations(self) -> DataFrame:
         """Every location with its exact point, its ``transactions`` and its ``obligation``."""
         locations = addresses.activity_by(self.domestic, LOCATION)

@@ -8,7 +8,7 @@ from geospend.functions.dates import fiscal_years_until
 from geospend.models.forecast import forecast_obligations
 from geospend.operators import vendors
 from geospend.operators.districts import mapped
-from geospend.operators.joins import pivot_values
+from geospend.operators.frames import pivot_values
 from geospend.plans.inputs import AS_OF, CONGRESS, DEFENSE_AGENCY, Inputs
 from geospend.reports import (
     agency_pivot,
@@ -168,5 +168,5 @@ def installation_district_spending(
 ) -> DataFrame:
     """Each district's defense obligations beside its number of military installations."""
     inputs = Inputs(spark, data_dir)
-    sites = sites_in_districts(inputs.table("installations"), inputs.districts)
+    sites = sites_in_districts(inputs.sites, inputs.districts)
     return installations.sites_and_spending(inputs.facts(congress), sites, inputs.districts, agency)

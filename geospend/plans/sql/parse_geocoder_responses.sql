@@ -3,7 +3,7 @@ WITH split AS (
         [nullif(replace(field, '""', '"'), '')
             FOR field IN regexp_extract_all(line, '"((?:[^"]|"")*)"', 1)] AS fields
     FROM geocoder_responses
-), judged AS (
+), checked AS (
     SELECT response_id,
         coalesce(length(regexp_replace(line, '[^"]', '', 'g')) % 2 = 0 AND fields[1] IS NOT NULL
             AND fields[3] IN ('Match', 'No_Match', 'Tie'), false) AS accepted,
@@ -15,4 +15,4 @@ WITH split AS (
 )
 SELECT response_id, accepted, f[1] AS id, f[2] AS input_address, f[3] AS match, f[4] AS match_type,
     f[5] AS matched_address, point[1] AS lon, point[2] AS lat, f[7] AS tiger_line_id, f[8] AS side
-FROM judged
+FROM checked

@@ -59,6 +59,12 @@ PUBLISHED_COLUMNS = (
 
 TRANSACTION_KEY = "contract_transaction_unique_key"
 AWARD_KEY = "contract_award_unique_key"
+RECIPIENT_ADDRESS = (
+    "recipient_address_line_1",
+    "recipient_city_name",
+    "recipient_state_code",
+    "recipient_zip_4_code",
+)
 
 CLEAN_COLUMNS = (
     "clean_uei",

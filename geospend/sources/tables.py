@@ -32,11 +32,12 @@ def read_table_if_finished(spark: SparkSession, path: str) -> DataFrame | None:
     return None if latest is None else spark.read.parquet(latest)
 
 
-def spread(scan: DataFrame, *by: str) -> DataFrame:
+def spread(scan: DataFrame, *by: str, min_rows: int = 10_000) -> DataFrame:
     """Deal the rows of a Parquet scan out to all cores, if it has too few row groups for them.
 
-    A row group is read by one task. This is for small inputs with costly work per row; it leaves
-    large tables, which have row groups enough, as they are. Rows equal in ``by`` stay together.
+    A row group is read by one task. This is for inputs of at least ``min_rows`` with costly work
+    per row; it leaves large tables, which have row groups enough, as they are. Rows that are equal
+    in ``by`` stay together.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     files = scan.inputFiles()
@@ -45,7 +46,8 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
     locations = (arrow_path(unquote(file)) for file in files)
     footers = [pq.read_metadata(path, filesystem=file_system) for file_system, path in locations]
     row_groups = sum(footer.num_row_groups for footer in footers)
-    return scan if 2 * row_groups > cores else scan.repartition(cores, *by)
+    rows = sum(footer.num_rows for footer in footers)
+    return scan if 2 * row_groups > cores or rows < min_rows else scan.repartition(cores, *by)
 
 
 def table_properties(table: DataFrame) -> dict[str, str]:

@@ -54,8 +54,8 @@ def open_archive(uri: str) -> Iterator[zipfile.ZipFile]:
 
 def read_header(archive: zipfile.ZipFile, member: zipfile.ZipInfo, separator: str) -> list[str]:
     """The names in a member's first non-blank line; none if it is not delimited text."""
-    with archive.open(member) as stream:
-        return _take_header(stream, separator)
+    with _open_text(archive, member) as text:
+        return _take_header(text, separator)
 
 
 def verify(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> None:
@@ -75,12 +75,10 @@ def read_records(
         ragged.append(row.text)
         return "skip"
 
-    with archive.open(member) as stream:
-        header = _take_header(stream, layout.separator)
-        if not stream.peek(1):
-            return
+    with _open_text(archive, member) as text:
+        header = _take_header(text, layout.separator)
         blocks = pa.csv.open_csv(
-            _ValidUtf8(stream),
+            _Utf8Bytes(text),
             pa.csv.ReadOptions(column_names=header, block_size=_BLOCK_BYTES, use_threads=False),
             pa.csv.ParseOptions(
                 delimiter=layout.separator, newlines_in_values=True, invalid_row_handler=set_aside
@@ -99,24 +97,30 @@ def read_records(
         yield from _padded(ragged, header, layout)
 
 
-class _ValidUtf8(io.RawIOBase):
-    """A byte stream in which whatever is not UTF-8 becomes the replacement character."""
+class _Utf8Bytes(io.RawIOBase):
+    """The rest of a text as bytes, after a blank line since Arrow rejects an empty input."""
 
-    def __init__(self, stream: io.BufferedIOBase):
-        self._text = io.TextIOWrapper(stream, "utf-8", errors="replace", newline="")
+    def __init__(self, text: io.TextIOBase):
+        self._text = text
+        self._lead = b"\n"
 
     def readable(self) -> bool:
         return True
 
     def read(self, size: int = -1) -> bytes:
+        lead, self._lead = self._lead, b""
         # A character takes up to four bytes.
-        return self._text.read(size // 4).encode()
+        return lead + self._text.read((size - len(lead)) // 4).encode()
+
+
+def _open_text(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> io.TextIOBase:
+    """Bytes that are not UTF-8 become the replacement character, and so cost no record."""
+    return io.TextIOWrapper(archive.open(member), "utf-8-sig", errors="replace", newline="")
 
 
-def _take_header(stream: io.BufferedIOBase, separator: str) -> list[str]:
-    lines = iter(lambda: stream.readline(_BLOCK_BYTES).decode("utf-8-sig", "replace"), "")
+def _take_header(text: io.TextIOBase, separator: str) -> list[str]:
+    rows = csv.reader(iter(lambda: text.readline(_BLOCK_BYTES), ""), delimiter=separator)
     try:
-        rows = csv.reader(lines, delimiter=separator)
         return next((row for row in rows if separator.join(row).strip(" \t")), [])
     except csv.Error:
         return []

@@ -25,44 +25,31 @@ def simplify_layer(shapes: DataFrame, key: str, tolerance: float) -> DataFrame:
     refined until it no longer does (Saalfeld, 1999), so no overlap arises either.
     """
     ring_key = [key, "ring_no"]
-
-    def thin(rings: pa.Array, pins: pa.Array) -> pa.Array:
-        kept = [
-            _kept_positions(ring.values.flatten().to_numpy().reshape(-1, 2), pinned, tolerance)
-            for ring, pinned in zip(rings, pins.to_pylist())
-        ]
-        return pa.array(kept, pa.list_(pa.int32()))
-
-    thinned = F.arrow_udf(thin, "array<int>")("ring", "kept")
     rings = materialize(explode_rings(shapes, [key]))
-    rings = materialize(rings.join(_junctions(rings, ring_key), ring_key).withColumn("kept", thinned))
-    while True:
-        repairs = materialize(_vertices_to_restore(rings, ring_key, tolerance))
-        if repairs.isEmpty():
-            break
-        restored = F.expr("sort_array(array_union(kept, coalesce(restored, array())))")
-        rings = rings.join(repairs, ring_key, "left").withColumn("kept", restored)
-        rings = materialize(rings.drop("restored"))
+    rings = _thin(rings.join(_junctions(rings, ring_key), ring_key), tolerance, min_splits=1)
+    while not (conflicts := materialize(_conflicts(rings, ring_key, tolerance))).isEmpty():
+        rings = _thin(_restore(rings.join(conflicts, ring_key, "left")), tolerance, min_splits=0)
 
+    thinned = "struct(ring_no, transform(kept, at -> ring[at]) AS ring)"
     outlines = rings.groupBy(key).agg(
-        F.expr("sort_array(collect_list((ring_no, transform(kept, at -> ring[at]) AS ring))).ring")
-        .alias("rings"),
+        F.expr(f"sort_array(collect_list({thinned})).ring AS rings"),
         F.expr("sum(size(ring)) AS vertices"),
         F.expr("sum(size(kept)) AS kept_vertices"),
     )
-    thinned_shapes = shapes.drop("rings", "bbox").join(outlines, key, "left")
-    return thinned_shapes.withColumn("rings", F.expr("coalesce(rings, array())")).fillna(
-        {"vertices": 0, "kept_vertices": 0}
+    return (
+        shapes.drop("rings", "bbox")
+        .join(outlines, key, "left")
+        .withColumn("rings", F.expr("coalesce(rings, array())"))
+        .fillna({"vertices": 0, "kept_vertices": 0})
     )
 
 
 def _junctions(rings: DataFrame, ring_key: list[str]) -> DataFrame:
     """Per ring, the positions that must be ``kept``: where any ring starts, or borders fork."""
-    visit = """named_struct('x', v[0], 'y', v[1], 'at', i, 'between',
-        if(i IN (0, size(ring) - 1), NULL, sort_array(array(ring[i - 1], ring[i + 1]))))
-    """
+    beside = "if(i IN (0, size(ring) - 1), NULL, sort_array(array(ring[i - 1], ring[i + 1])))"
+    visit = f"named_struct('x', v[0], 'y', v[1], 'at', i, 'beside', {beside})"
     here = "OVER (PARTITION BY x, y)"
-    is_junction = f"any(`between` IS NULL) {here} OR min(`between`) {here} != max(`between`) {here}"
+    is_junction = f"any(beside IS NULL) {here} OR min(beside) {here} != max(beside) {here}"
     return (
         rings.selectExpr(*ring_key, f"inline(transform(ring, (v, i) -> {visit}))")
         .withColumn("is_junction", F.expr(is_junction))
@@ -72,51 +59,71 @@ def _junctions(rings: DataFrame, ring_key: list[str]) -> DataFrame:
     )
 
 
-def _vertices_to_restore(rings: DataFrame, ring_key: list[str], tolerance: float) -> DataFrame:
-    """Per ring, the positions skipped by shortcuts that have passed over a kept vertex."""
-    shortcut_key = [*ring_key, "first", "last", "ends"]
-    spans = "zip_with(kept, slice(kept, 2, size(kept)), (first, last) -> (first, last))"
-    swept = (
-        rings.selectExpr(*ring_key, "ring", f"inline({spans}) AS (first, last)")
+def _conflicts(rings: DataFrame, ring_key: list[str], tolerance: float) -> DataFrame:
+    """Per ring, the kept vertices that lie between one of its arcs and that arc's shortcut."""
+    arcs = "transform(slice(kept, 2, size(kept)), (at, i) -> struct(kept[i] AS first, at AS last))"
+    arc_key = [*ring_key, "first", "last", "ends"]
+    slivers = (
+        rings.selectExpr(*ring_key, "ring", f"inline({arcs})")
         .where("last > first + 1")
         .selectExpr(
-            *ring_key,
-            "first",
-            "last",
+            "*",
             "array(ring[first], ring[last]) AS ends",
             "array_append(slice(ring, first + 1, last - first + 1), ring[first]) AS sliver",
         )
-        .selectExpr(*shortcut_key, f"explode({geo.edges_of('sliver')}) AS edge")
+        .selectExpr(*arc_key, f"explode({geo.edges_of('sliver')}) AS edge")
     )
     kept = rings.selectExpr("inline(transform(kept, at -> (ring[at][0] lon, ring[at][1] lat)))")
     side = max(8 * tolerance, 1 / 64)
     grid = Grid(width=2 * side, height=side)
-    passed_over = covering_pairs(kept, outline_index(swept, shortcut_key, grid), shortcut_key, grid)
     return (
-        passed_over.where("NOT array_contains(ends, array(lon, lat))")
+        covering_pairs(kept, outline_index(slivers, arc_key, grid), arc_key, grid)
+        .where("NOT array_contains(ends, array(lon, lat))")
         .groupBy(*ring_key)
-        .agg(F.expr("flatten(collect_set(sequence(first, last))) AS restored"))
+        .agg(F.expr("collect_set(struct(first, last, lon, lat)) AS conflicts"))
     )
 
 
-def _kept_positions(ring: np.ndarray, junctions: list[int], tolerance: float) -> list[int]:
-    """Thin each arc between two junctions of a ring."""
-    kept = set(junctions)
-    for first, last in itertools.pairwise(junctions):
-        arc = np.arange(first, last + 1)
-        if ring[arc[::-1][:2]].tolist() < ring[arc[:2]].tolist():
-            arc = arc[::-1]
-        # Arcs keep a vertex, and loops one more on either side, so that no ring collapses.
-        pending = [(arc, 2 if np.array_equal(ring[first], ring[last]) else 1)]
-        while pending:
-            arc, forced = pending.pop()
-            if len(arc) > 2:
-                distances = _distances_to_chord(ring[arc])[1:-1]
-                farthest = int(distances.argmax()) + 1
-                if forced > 0 or distances[farthest - 1] > tolerance:
-                    kept.add(int(arc[farthest]))
-                    pending += [(arc[: farthest + 1], forced - 1), (arc[farthest:], forced - 1)]
-    return sorted(kept)
+def _restore(rings: DataFrame) -> DataFrame:
+    """For each of the ``conflicts``, keep the two skipped vertices that are nearest to it."""
+    ranked = "struct(hypot(ring[at][0] - c.lon, ring[at][1] - c.lat), ring[at], at AS at)"
+    skipped = f"sort_array(transform(sequence(c.first + 1, c.last - 1), at -> {ranked})).at"
+    restored = f"flatten(transform(coalesce(conflicts, array()), c -> slice({skipped}, 1, 2)))"
+    kept = F.expr(f"sort_array(array_union(kept, {restored}))")
+    return rings.withColumn("kept", kept).drop("conflicts")
+
+
+def _thin(rings: DataFrame, tolerance: float, min_splits: int) -> DataFrame:
+    """Add to ``kept`` the positions that the arcs between them need to stay within tolerance."""
+
+    def complete(ring_column: pa.Array, kept_column: pa.Array) -> pa.Array:
+        completed = []
+        for ring, kept in zip(ring_column, kept_column.to_pylist()):
+            points = ring.values.flatten().to_numpy().reshape(-1, 2)
+            arcs = (np.arange(first, last + 1) for first, last in itertools.pairwise(kept))
+            added = [at for arc in arcs for at in _splits(points, arc, tolerance, min_splits)]
+            completed.append(sorted(kept + added))
+        return pa.array(completed, pa.list_(pa.int32()))
+
+    kept = F.arrow_udf(complete, "array<int>")("ring", "kept")
+    return materialize(rings.withColumn("kept", kept))
+
+
+def _splits(points: np.ndarray, arc: np.ndarray, tolerance: float, depth: int) -> list[int]:
+    """The positions within an arc to keep, whichever way the ring runs through it."""
+    if points[arc[::-1][:2]].tolist() < points[arc[:2]].tolist():
+        arc = arc[::-1]
+    # A loop is split one level deeper, so that no ring collapses.
+    pending = [(arc, depth + np.array_equal(points[arc[0]], points[arc[-1]]))]
+    kept = []
+    while pending:
+        arc, forced = pending.pop()
+        distances = _distances_to_chord(points[arc])[1:-1]
+        if len(distances) and (forced > 0 or distances.max() > tolerance):
+            farthest = distances.argmax() + 1
+            kept.append(int(arc[farthest]))
+            pending += [(arc[: farthest + 1], forced - 1), (arc[farthest:], forced - 1)]
+    return kept
 
 
 def _distances_to_chord(points: np.ndarray) -> np.ndarray:

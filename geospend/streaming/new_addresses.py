@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geospend.operators.addresses import with_location_fields
 from geospend.operators.cleaning import clean_transactions
-from geospend.operators.geocoding import address_index, look_up
+from geospend.operators.geocoding import address_index, look_up, usable_points
 from geospend.schemas import ADDRESS, text_schema
 from geospend.streaming.runner import start
 from geospend.workspace import materialize
@@ -25,7 +25,7 @@ def geocode_new_addresses(
     The state holds the addresses seen. It has no watermark, because an address must not be looked
     up again however late it returns. The file sink's log makes each batch appear exactly once.
     """
-    index = materialize(address_index(address_points))
+    index = materialize(address_index(usable_points(address_points)))
     addresses = with_location_fields(clean_transactions(actions)).selectExpr(*ADDRESS)
     answers = look_up(addresses.dropDuplicates(), index)
     writer = answers.selectExpr(*ADDRESS, "match", "lat", "lon").writeStream.format("parquet")
