@@ -13,12 +13,13 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geospend.jobs import address_batches, downloads, end_to_end, geocoded, loads
+from geospend.jobs import address_batches, downloads, end_to_end, loads
 from geospend.jobs.district_layer import build_district_layer
+from geospend.jobs.geocoded import request_unseen, update_geocoded
 from geospend.jobs.master import build_master
 from geospend.operators.cleaning import clean_transactions
 from geospend.operators.fallback import gazetteer_centroids
-from geospend.operators.geocoding import geocode
+from geospend.operators.geocoding import geocode, geocode_from_responses
 from geospend.plans import geocoding, geography, maps, procurement, spending, transactions
 from geospend.plans.inputs import Inputs
 from geospend.schemas import INPUT_SCHEMAS
@@ -63,23 +64,38 @@ def geocode_file(
     )
 
 
+def request_geocodes(spark: SparkSession, master: str, geocoded: str, target: str) -> None:
+    """Write request files for an outside geocoder, for what the geocoded table has not seen."""
+    request_unseen(read_table(spark, master), geocoded, target)
+
+
 def geocode_master(
     spark: SparkSession,
     master: str,
-    address_points: str,
     county_gazetteer: str,
     zcta_gazetteer: str,
     target: str,
+    address_points: str | None = None,
+    responses: str | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
-    """Build or refresh the geocoded table from the master table and the zipped gazetteers."""
-    points = _input_at(spark, address_points, "address_points")
-    geocoder = functools.partial(geocode, address_points=points)
+    """Build or refresh the geocoded table from the master table and the zipped gazetteers.
+
+    New addresses are looked up in a table of address points, or in the folder of an outside
+    geocoder's responses to the files of request-geocodes.
+    """
+    if bool(address_points) == bool(responses):
+        raise ValueError("give either --address-points or --responses")
+    if responses:
+        lines = read_response_lines(spark, responses)
+        geocoder = functools.partial(geocode_from_responses, responses=lines)
+    else:
+        points = _input_at(spark, address_points, "address_points")
+        geocoder = functools.partial(geocode, address_points=points)
     centroids = gazetteer_centroids(
         read_county_gazetteer(spark, county_gazetteer), read_zcta_gazetteer(spark, zcta_gazetteer)
     )
-    stored = read_table(spark, master)
-    return geocoded.update_geocoded(stored, geocoder, centroids, target, null_safe)
+    return update_geocoded(read_table(spark, master), geocoder, centroids, target, null_safe)
 
 
 def load_snapshots(spark: SparkSession, actions: str, target: str) -> DataFrame:

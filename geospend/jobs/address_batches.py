@@ -14,9 +14,9 @@ from geospend.schemas import REQUEST_FIELDS
 from geospend.sinks.exports import REQUEST_BATCH_ROWS, write_csv, write_request_batches
 from geospend.sinks.tables import write_version
 from geospend.sources.delimited import read_delimited
-from geospend.sources.files import finished_versions
 from geospend.sources.geocoder_files import read_requests
-from geospend.workspace import materialize
+from geospend.sources.tables import empty_table, read_appended
+from geospend.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
@@ -53,23 +53,25 @@ def geocode_address_file(
     Returns the results, with the overall ``match_rate`` in every row.
     """
     requests = map_columns(read_delimited(spark, source), mapping, REQUEST_FIELDS)
-    requests = materialize(requests.hint("rebalance"))
-    saved = None
-    if responses is not None:
-        accepted = geocoding.latest_answers(geocoding.parse_responses(responses))
-        saved = materialize(accepted.withColumn("source", F.lit("saved")))
-
-    def answers() -> DataFrame:
-        folders = finished_versions(spark, f"{target}/results")
-        own = spark.read.schema(_ANSWER_SCHEMA).parquet(*folders)
-        return own if saved is None else geocoding.unanswered(own, saved).unionByName(saved)
-
-    pending = request_pending(requests, answers(), f"{target}/requests", batch_rows)
-    _answer_batches(pending, address_points, f"{target}/results")
-
-    results = materialize(requests.select("id").join(answers(), "id", "left"))
-    write_csv(results, f"{target}/geocoded")
-    rate = geocoding.match_rate(results, "exact").first()
+    requests, saved, index = concurrently(
+        spark,
+        lambda: materialize(requests.hint("rebalance")),
+        lambda: _saved_answers(spark, responses),
+        lambda: materialize(geocoding.address_index(geocoding.usable_points(address_points))),
+    )
+    unsaved = geocoding.unanswered(requests, saved)
+    looked_up = read_appended(spark, f"{target}/results", _ANSWER_SCHEMA)
+    pending = request_pending(unsaved, looked_up, f"{target}/requests", batch_rows)
+    _answer_batches(pending, index, f"{target}/results")
+
+    looked_up = read_appended(spark, f"{target}/results", _ANSWER_SCHEMA)
+    answers = geocoding.unanswered(looked_up, saved).unionByName(saved)
+    results = materialize(requests.select("id").join(answers, "id", "left"))
+    rate, _ = concurrently(
+        spark,
+        geocoding.match_rate(results, "exact").first,
+        lambda: write_csv(results, f"{target}/geocoded"),
+    )
     log.info("%d addresses, %d matched (%.1f%%)", rate.rows, rate.matched, 100 * (rate.share or 0))
     return results.withColumn("match_rate", F.lit(rate.share).cast("double"))
 
@@ -89,13 +91,18 @@ def accept_responses(responses: DataFrame, quarantine: str) -> DataFrame:
     return parsed
 
 
-def _answer_batches(pending: DataFrame, address_points: DataFrame, target: str) -> None:
+def _saved_answers(spark: SparkSession, responses: DataFrame | None) -> DataFrame:
+    if responses is None:
+        return empty_table(spark, _ANSWER_SCHEMA)
+    answers = geocoding.latest_answers(geocoding.parse_responses(responses))
+    return materialize(answers.withColumn("source", F.lit("saved")))
+
+
+def _answer_batches(pending: DataFrame, index: DataFrame, target: str) -> None:
     """Answer the request files, committing as many at a time as keep the cluster busy."""
     spark = pending.sparkSession
     at_a_time = _BATCHES_PER_CORE * spark.sparkContext.defaultParallelism
     groups = list(itertools.batched(sorted(map(unquote, pending.inputFiles())), at_a_time))
-    index = geocoding.address_index(geocoding.usable_points(address_points))
-    index = materialize(index) if len(groups) > 1 else index
     for number, files in enumerate(groups, start=1):
         answers = geocoding.answer_requests(read_requests(spark, list(files)), index)
         write_version(answers.withColumn("source", F.lit("lookup")), target)

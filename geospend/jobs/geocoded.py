@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from geospend.operators import refresh
 from geospend.operators.addresses import spelled_locations, with_location_columns
 from geospend.operators.fallback import fill_coordinates
-from geospend.operators.geocoding import match_rate
+from geospend.operators.geocoding import as_requests, match_rate
 from geospend.schemas import LOCATION
+from geospend.sinks.exports import write_request_batches
 from geospend.sinks.tables import write_table
 from geospend.sources.tables import read_table_if_finished, table_properties
 from geospend.workspace import concurrently, materialize
@@ -32,8 +33,12 @@ def update_geocoded(
     spark = master.sparkSession
     previous = read_table_if_finished(spark, target)
     locations = refresh.with_history(spelled_locations(master), previous)
-    matched = refresh.match_incrementally(locations, geocoder)
-    filled = materialize(fill_coordinates(matched, centroids))
+    matched, offers = concurrently(
+        spark,
+        lambda: refresh.match_incrementally(locations, geocoder),
+        lambda: materialize(centroids),
+    )
+    filled = materialize(fill_coordinates(matched, offers))
 
     geocoded = with_location_columns(master, refresh.points_to_store(filled, null_safe))
     stored, rate = concurrently(
@@ -43,3 +48,16 @@ def update_geocoded(
     )
     log.info("%d locations, %d located (%.1f%%)", rate.rows, rate.matched, 100 * (rate.share or 0))
     return stored
+
+
+def request_unseen(master: DataFrame, geocoded: str, target: str) -> str:
+    """Write request files for the addresses that the table at ``geocoded`` lacks, if it exists.
+
+    An outside geocoder's responses to them can then serve :func:`update_geocoded`. Returns the
+    folder of the files.
+    """
+    previous = read_table_if_finished(master.sparkSession, geocoded)
+    unseen = refresh.unseen_addresses(refresh.with_history(spelled_locations(master), previous))
+    folder = write_request_batches(as_requests(unseen), target)
+    log.info("wrote the requests to %s", folder)
+    return folder

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geospend.operators.archives import latest_snapshot
+from geospend.operators.archives import latest_snapshot, mark_current
 from geospend.operators.cleaning import clean_transactions, with_typed_values
 from geospend.sinks.exports import write_csv
 from geospend.sinks.tables import write_table, write_version
@@ -15,12 +15,14 @@ from geospend.workspace import concurrently
 log = logging.getLogger(__name__)
 
 
-def build_master(spark: SparkSession, source: str, target: str, rebuild: bool = False) -> DataFrame:
+def build_master(
+    spark: SparkSession, source: str, target: str, rebuild: bool = False, current_only: bool = False
+) -> DataFrame:
     """Turn the ZIP archives under ``source`` into the cleaned table of domestic transactions.
 
-    The table is stamped with the latest date in the archives' names. A finished ``target`` is
-    left alone unless ``rebuild`` is set. Skipped archives and members are listed in
-    ``<target>/skipped``.
+    All archives are read, or with ``current_only`` just the newest of each feed and fiscal year.
+    The table is stamped with the latest date in their names. A finished ``target`` is left alone
+    unless ``rebuild`` is set. Skipped archives and members are listed in ``<target>/skipped``.
     """
     finished = None if rebuild else read_table_if_finished(spark, target)
     if finished is not None:
@@ -28,6 +30,8 @@ def build_master(spark: SparkSession, source: str, target: str, rebuild: bool =
         return finished
 
     archives = list_archives(spark, source)
+    if current_only:
+        archives = mark_current(archives, "path").where("is_current")
     members, stamp = concurrently(
         spark, lambda: inspect_archives(archives), lambda: latest_snapshot(archives)
     )

@@ -2,21 +2,37 @@
 
 from pyspark.sql import DataFrame
 
-from geospend.operators.addresses import spelled_locations, with_location_columns
+from geospend.operators.addresses import SPELLING, spelled_locations, with_location_columns
 from geospend.operators.cleaning import clean_vendor, with_amount, with_calendar
 from geospend.operators.fallback import located_points, matched_locations
 from geospend.operators.geocoding import geocode
-from geospend.schemas import LOCATION_SOURCES
-from geospend.spatial.containment import assign_district
-from geospend.workspace import materialize
+from geospend.schemas import AWARD_KEY, LOCATION_SOURCES, TRANSACTION_KEY
+from geospend.spatial.containment import district_cells, look_up_district
+from geospend.workspace import concurrently, materialize
+
+# The published columns that :func:`attribute` reads.
+ATTRIBUTED_COLUMNS = (
+    TRANSACTION_KEY,
+    AWARD_KEY,
+    "awarding_agency_name",
+    "naics_code",
+    "federal_action_obligation",
+    "action_date",
+    *SPELLING,
+)
 
 
 def place_locations(
     transactions: DataFrame, address_points: DataFrame, centroids: DataFrame, districts: DataFrame
 ) -> DataFrame:
     """A stored table of ``lat``, ``lon``, ``match`` and ``geoid`` by located ``location_id``."""
-    matched = matched_locations(geocode(spelled_locations(transactions), address_points))
-    placed = assign_district(located_points(matched, centroids), districts)
+    matched, offers, cells = concurrently(
+        transactions.sparkSession,
+        lambda: matched_locations(geocode(spelled_locations(transactions), address_points)),
+        lambda: materialize(centroids),
+        lambda: materialize(district_cells(districts)),
+    )
+    placed = look_up_district(located_points(matched, offers), cells)
     return materialize(placed.drop("tier", "candidates"))
 
 
@@ -29,8 +45,8 @@ def attribute(transactions: DataFrame, placed: DataFrame) -> DataFrame:
     """
     typed = with_calendar(with_amount(clean_vendor(transactions)))
     return with_location_columns(typed, placed).selectExpr(
-        "contract_transaction_unique_key AS transaction_key",
-        "contract_award_unique_key AS award",
+        f"{TRANSACTION_KEY} AS transaction_key",
+        f"{AWARD_KEY} AS award",
         "awarding_agency_name AS agency",
         "clean_uei AS uei",
         "clean_name AS vendor",

@@ -122,29 +122,40 @@ def centroid_offers(centroids: DataFrame, tiers: Sequence[Tier] = TIERS) -> Data
     return centroids.selectExpr(tier, "lookup_key AS key", "lat", "lon")
 
 
-def located_points(
+def fill_coordinates(
     matched: DataFrame, centroids: DataFrame, tiers: Sequence[Tier] = TIERS
 ) -> DataFrame:
-    """``location_id``, ``lat``, ``lon``, ``tier`` and ``match`` of every location with a point."""
-    offers = donor_lookups(matched, tiers).selectExpr("tier", "key", "lat", "lon")
-    offers = offers.unionByName(centroid_offers(centroids, tiers))
-    wanted = tier_keys(matched.where("lat IS NULL"), tiers).selectExpr("location_id", "tier", "key")
-    # Spark underestimates exploded rows, and would broadcast a side that grows with the data.
-    borrowed = (
-        wanted.join(offers.hint("merge"), ["key", "tier"])
-        .groupBy("location_id")
-        .agg(F.expr("min_by(lat, tier)"), F.expr("min_by(lon, tier)"), F.expr("min(tier)"))
+    """Every matched location with its exact point, or else that of the first tier to offer one.
+
+    ``tier`` and ``match`` tell which it is, and are null like the point if there is none.
+    """
+    borrowed = _borrowed_points(matched, centroids, tiers)
+    point = "if(lat IS NULL, borrowed, struct(lat, lon, 0 AS tier)) AS point"
+    return (
+        matched.join(borrowed, "location_id", "left")
+        .selectExpr("* EXCEPT (lat, lon, borrowed)", point)
+        .selectExpr("* EXCEPT (point)", "point.*")
+        .withColumn("match", tier_label(tiers))
     )
-    exact = matched.where("lat IS NOT NULL").selectExpr("location_id", "lat", "lon", "0 AS tier")
-    return exact.union(borrowed).withColumn("match", tier_label(tiers))
 
 
-def fill_coordinates(
+def located_points(
     matched: DataFrame, centroids: DataFrame, tiers: Sequence[Tier] = TIERS
 ) -> DataFrame:
-    """Every matched location with its exact point, or else that of the first tier to offer one."""
-    points = located_points(matched, centroids, tiers)
-    return matched.drop("lat", "lon").join(points, "location_id", "left")
+    """The points of :func:`fill_coordinates` by ``location_id`` alone, which saves a join."""
+    exact = matched.where("lat IS NOT NULL").selectExpr("location_id", "lat", "lon", "0 AS tier")
+    borrowed = _borrowed_points(matched, centroids, tiers).selectExpr("location_id", "borrowed.*")
+    return exact.union(borrowed).withColumn("match", tier_label(tiers))
+
+
+def _borrowed_points(matched: DataFrame, centroids: DataFrame, tiers: Sequence[Tier]) -> DataFrame:
+    offers = donor_lookups(matched, tiers).selectExpr("tier", "key", "lat", "lon")
+    offers = offers.unionByName(centroid_offers(centroids, tiers))
+    wanted = tier_keys(matched.where("lat IS NULL"), tiers).selectExpr("location_id", "tier", "key")
+    # Spark underestimates exploded rows, and would broadcast a side that grows with the data.
+    offered = wanted.join(offers.hint("merge"), ["key", "tier"])
+    first = "struct(min_by(lat, tier) AS lat, min_by(lon, tier) AS lon, min(tier) AS tier)"
+    return offered.groupBy("location_id").agg(F.expr(f"{first} AS borrowed"))
 
 
 def _zcta_entries(gazetteer: DataFrame) -> DataFrame:

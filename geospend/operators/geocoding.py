@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geospend.functions.geometry import on_globe
+from geospend.functions.keys import public_id
 from geospend.functions.numbers import parse_number
 from geospend.operators.cleaning import cleaned_address
 from geospend.operators.frames import splittable, with_columns_once
-from geospend.schemas import ADDRESS, RESULT_FIELDS, text_schema
+from geospend.schemas import ADDRESS, REQUEST_FIELDS, RESULT_FIELDS, text_schema
 
 # What a geocoder can say about an address.
 MATCH, TIE, NO_MATCH = "Match", "Tie", "No_Match"
@@ -106,7 +107,23 @@ def latest_answers(parsed: DataFrame) -> DataFrame:
 
 def unanswered(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """The requests whose ``id`` has no answer yet. A No_Match or a Tie is an answer."""
-    return requests.join(answers.select("id").distinct(), "id", "left_anti")
+    return requests.join(answers.select("id"), "id", "left_anti")
+
+
+def as_requests(addresses: DataFrame) -> DataFrame:
+    """Cleaned addresses as requests. The id is a digest, so an answer stays valid across runs."""
+    return addresses.select(public_id(ADDRESS), *ADDRESS).toDF(*REQUEST_FIELDS)
+
+
+def geocode_from_responses(addresses: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add to each address what an outside geocoder answered to its :func:`as_requests` row.
+
+    A missing answer is an error, since the address would count as tried and never be sent again.
+    """
+    answers = latest_answers(parse_responses(responses))
+    match = F.expr("coalesce(match, raise_error('the geocoder has not answered request ' || id))")
+    asked = addresses.withColumn("id", public_id(ADDRESS))
+    return asked.join(answers, "id", "left").withColumn("match", match).drop("id")
 
 
 def answer_requests(requests: DataFrame, index: DataFrame) -> DataFrame:

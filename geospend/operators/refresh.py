@@ -34,14 +34,19 @@ def with_history(locations: DataFrame, previous: DataFrame | None) -> DataFrame:
     return join_null_safe(locations, known, ADDRESS, "left").fillna({"seen": False})
 
 
+def unseen_addresses(locations: DataFrame) -> DataFrame:
+    """The distinct addresses of locations with history that still have to be geocoded."""
+    return locations.where("NOT seen").selectExpr(*ADDRESS).distinct()
+
+
 def match_incrementally(locations: DataFrame, geocoder: Geocoder) -> DataFrame:
     """Give locations with history their exact points, geocoding each unseen address once.
 
     An address that has been seen keeps its exact point. If it has none, it is not tried again.
     """
     locations = materialize(locations.selectExpr("location_id", *LOCATION, "earlier", "seen"))
-    unseen = locations.where("NOT seen").selectExpr(*ADDRESS).distinct()
-    found = by_match(geocoder(unseen), "exact").selectExpr(*ADDRESS, "lat", "lon")
+    answers = geocoder(unseen_addresses(locations))
+    found = by_match(answers, "exact").selectExpr(*ADDRESS, "lat", "lon")
     exact = {
         axis: F.expr(f"if(earlier.match = '{MATCH}', earlier.{axis}, {axis})")
         for axis in ("lat", "lon")

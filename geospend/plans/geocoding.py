@@ -78,7 +78,8 @@ def pending_geocode_requests(
     """Write request batches for the addresses that an interrupted run has not answered."""
     inputs = Inputs(spark, data_dir)
     requests = map_columns(inputs.table("address_list"), DEFAULT_COLUMN_MAPPING, REQUEST_FIELDS)
-    answers = geocoding.parse_responses(inputs.table("geocoder_responses")).where("accepted")
+    responses = geocoding.parse_responses(inputs.table("geocoder_responses"))
+    answers = geocoding.latest_answers(responses)
     return request_pending(requests, answers, target or scratch_folder(spark, "requests"))
 
 

@@ -1,5 +1,6 @@
 """The input tables of a data folder, and the stages that most queries start from."""
 
+import logging
 from datetime import UTC, date, datetime
 from functools import cached_property
 
@@ -8,7 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from geospend.functions.keys import fingerprint
 from geospend.operators import addresses, attribution, cleaning, districts, fallback, geocoding
 from geospend.schemas import ADDRESS, LOCATION
-from geospend.sources.tables import read_input, spread
+from geospend.sources.tables import read_input, read_table_if_finished, spread
+
+log = logging.getLogger(__name__)
+
+FACT_TABLE = "transaction_districts"
 
 # The defaults of the named queries.
 CONGRESS = 118
@@ -98,6 +103,14 @@ class Inputs:
         )
 
     def facts(self, congress: int | None = None) -> DataFrame:
-        """The attributed transactions of one Congress or of all. Donors come from all years."""
+        """The attributed transactions of one Congress or of all. Donors come from all years.
+
+        If they have been published as ``<data_dir>/transaction_districts``, that table is read,
+        so that many reports can share one geocoding run.
+        """
+        stored = read_table_if_finished(self._spark, f"{self._data_dir}/{FACT_TABLE}")
+        if stored is not None:
+            log.info("reading the published table %s/%s", self._data_dir, FACT_TABLE)
+            return stored if congress is None else stored.where(stored.congress == congress)
         rows = self.domestic if congress is None else cleaning.in_congress(self.domestic, congress)
         return attribution.attribute(rows, self.placed_locations())

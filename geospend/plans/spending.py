@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from geospend.functions.dates import fiscal_years_until
 from geospend.models.forecast import forecast_obligations
 from geospend.operators import vendors
+from geospend.operators.attribution import ATTRIBUTED_COLUMNS, attribute
+from geospend.operators.cleaning import in_congress, keep_domestic
 from geospend.operators.districts import mapped
 from geospend.operators.frames import pivot_values
+from geospend.operators.snapshots import current_actions, distinct_actions
 from geospend.plans.inputs import AS_OF, CONGRESS, DEFENSE_AGENCY, Inputs
 from geospend.reports import (
     agency_pivot,
@@ -30,7 +33,9 @@ def transaction_districts(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Write the fact table: every transaction with its point and its district."""
-    return write_table(Inputs(spark, data_dir).facts(), target or scratch_folder(spark, "facts"))
+    inputs = Inputs(spark, data_dir)
+    facts = attribute(inputs.domestic, inputs.placed_locations())
+    return write_table(facts, target or scratch_folder(spark, "facts"))
 
 
 def district_summary(
@@ -44,6 +49,23 @@ def district_summary(
     return summary
 
 
+def current_district_summary(
+    spark: SparkSession, data_dir: str, congress: int = CONGRESS
+) -> DataFrame:
+    """The district summary without double counting: current snapshots only, each row once."""
+    inputs = Inputs(spark, data_dir)
+    current = in_congress(keep_domestic(current_actions(inputs.actions)), congress)
+    facts = attribute(distinct_actions(current, ATTRIBUTED_COLUMNS), inputs.placed_locations())
+    return district_spending.district_summary(facts, inputs.districts)
+
+
+def district_geocode_confidence(
+    spark: SparkSession, data_dir: str, congress: int = CONGRESS
+) -> DataFrame:
+    """How much of each district's money is placed exactly, and how much by rougher methods."""
+    return geocoding_quality.district_confidence(Inputs(spark, data_dir).facts(congress))
+
+
 def district_agency_pivot(
     spark: SparkSession, data_dir: str, congress: int = CONGRESS, target: str | None = None
 ) -> DataFrame:

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geospend.functions.dates import FISCAL_YEAR_START_MONTH
-from geospend.functions.keys import fingerprint
 from geospend.functions.numbers import total
 from geospend.operators.cleaning import with_amount, with_calendar, with_typed_values
-from geospend.schemas import AWARD_KEY, PUBLISHED_COLUMNS, TOTAL_TYPE
+from geospend.operators.snapshots import distinct_actions
+from geospend.schemas import AWARD_KEY, TOTAL_TYPE
 
 
 def award_totals(transactions: DataFrame) -> DataFrame:
     """Each award's summed actions against the total that its latest action reports.
 
-    Rows that are equal in all published columns count once. Only their digests are shuffled.
+    Rows that are equal in all published columns count once.
     """
     used = [AWARD_KEY, "action_day", "modification_number", "amount", "award_obligated"]
     typed = with_typed_values(transactions.dropna(subset=AWARD_KEY))
-    actions = typed.select(*used, fingerprint(PUBLISHED_COLUMNS).alias("digest")).distinct()
+    actions = distinct_actions(typed, used)
     latest = "max(struct(action_day, modification_number, award_obligated))"
     awards = actions.groupBy(AWARD_KEY).agg(
         F.expr("count(*) AS actions"),

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from geospend.functions.addresses import clean_street
 from geospend.functions.numbers import total
-from geospend.operators.cleaning import has_domestic_recipient, with_amount, with_calendar
+from geospend.operators.cleaning import (
+    has_domestic_recipient,
+    keep_domestic,
+    with_amount,
+    with_calendar,
+)
 from geospend.operators.geocoding import MATCH
+from geospend.operators.snapshots import archive_standing, distinct_actions
 from geospend.schemas import PUBLISHED_COLUMNS
 
 
@@ -47,6 +53,27 @@ def column_profile(actions: DataFrame, columns: Sequence[str] = PUBLISHED_COLUMN
     return profile.selectExpr("archive_name", name, "* EXCEPT (archive_name, at)")
 
 
+def double_counting(actions: DataFrame) -> DataFrame:
+    """Per fiscal year of the archives, the domestic rows and dollars that should not be added up.
+
+    A row is ``replaced`` if a newer snapshot of its year exists, ``repeated`` if it is a further
+    copy of a row of that year's current archives, and otherwise ``current``.
+    """
+    marked = with_amount(keep_domestic(actions)).join(archive_standing(actions), "archive_name")
+    standings = """
+        stack(3, 'current', if(is_current, 1L, 0),
+                 'repeated', if(is_current, copies - 1, 0),
+                 'replaced', if(is_current, 0, copies)) AS (standing, rows)
+    """
+    return (
+        distinct_actions(marked, ["fiscal_year", "is_current", "amount"])
+        .selectExpr("fiscal_year", "amount", standings)
+        .where("rows > 0")
+        .groupBy("fiscal_year", "standing")
+        .agg(F.expr("sum(rows) AS transactions"), total("amount * rows").alias("obligation"))
+    )
+
+
 def reconciliation(actions: DataFrame, facts: DataFrame) -> DataFrame:
     """Every raw action and dollar per fiscal year, by the ``outcome`` of its way to the map."""
     outcome = f"""

@@ -145,6 +145,29 @@ def review_sample(filled: DataFrame, size: int, seed: int) -> DataFrame:
     return sample.selectExpr("match", "draw", "group_size", *LOCATION, "lat", "lon")
 
 
+def district_confidence(facts: DataFrame, tiers: Sequence[Tier] = TIERS) -> DataFrame:
+    """Each district's obligation by how it was placed, and the ``exact_share`` of its turnover.
+
+    A point is ``exact``, borrowed from the ``same_vendor``, or known only by its ``area``. The
+    share is of amounts without their sign, so that refunds cannot push it beyond 0 to 1.
+    """
+    vendor_labels = [tier.label for tier in tiers if "uei" in tier.fields]
+    basis = (
+        F.when(F.col("match") == MATCH, "exact")
+        .when(F.col("match").isin(vendor_labels), "same_vendor")
+        .otherwise("area")
+    )
+    parts = [
+        total(where=f"basis = '{name}'").alias(f"{name}_obligation")
+        for name in ("exact", "same_vendor", "area")
+    ]
+    share = ratio("sum(if(basis = 'exact', abs(amount), 0))", "sum(abs(amount))")
+    placed = facts.where("geoid IS NOT NULL").withColumn("basis", basis)
+    return placed.groupBy("geoid").agg(
+        F.expr("count(*) AS transactions"), *parts, share.alias("exact_share")
+    )
+
+
 def district_crosswalk(facts: DataFrame) -> DataFrame:
     """Reported districts (``cd``) against assigned ones (``geoid``), with each one's main pair."""
     pairs = facts.groupBy("cd", "geoid").agg(

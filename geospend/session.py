@@ -15,7 +15,20 @@ SETTINGS = {
     # Iterative operators checkpoint every pass; let Spark drop the passes that are done with.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Stream state has an entry per distinct action, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Code for the master table's sixty columns can outgrow what the JVM is willing to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs share most of their stages, so generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Describing every plan in full, and noting the Python call site of every expression, takes
+    # longer than the small stages themselves.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from geospend.schemas import PUBLISHED_COLUMNS, text_schema
 from geospend.sources.files import exists, qualified
+from geospend.sources.tables import empty_table
 from geospend.sources.zip_members import (
     DAMAGE,
     MemberLayout,
@@ -100,8 +101,9 @@ def inspect_archives(archives: DataFrame, layout: MemberLayout = CONTRACT_MEMBER
     """One row per member, with its size and whether it can be read.
 
     ``status`` is ``read``, ``not_csv`` (another ending), ``no_columns`` (no header that names a
-    wanted column) or ``bad_member`` (damaged data). An archive that cannot be opened gives one
-    row, ``bad_archive``. Members are verified here so that none is ever taken in by half.
+    wanted column) or ``bad_member`` (damaged data). An archive that cannot be opened or is empty
+    gives one row, ``bad_archive`` or ``no_members``. Members are verified here so that none is
+    ever taken in by half.
     """
 
     def list_members(batches: Batches) -> Batches:
@@ -145,7 +147,7 @@ def read_members(
     readable = members.where("status = 'read'")
     readable = readable.withColumn("oversized", F.col("bytes") > _OVERSIZED * task_bytes)
     sizes = readable.groupBy("oversized").agg(F.count("*"), F.sum("bytes")).collect()
-    records = spark.createDataFrame([], schema).limit(0)
+    records = empty_table(spark, schema)
     for oversized, count, size in sizes:
         busy_cores = min(size // _MIN_TASK_BYTES + 1, spark.sparkContext.defaultParallelism)
         tasks = max(math.ceil(size / task_bytes), busy_cores)
@@ -190,12 +192,15 @@ def _listing(spark: SparkSession, root: str, suffix: str) -> pa.Table:
 def _members_of(row: dict) -> list[dict]:
     try:
         with open_archive(row["uri"]) as archive:
-            return [
-                {**row, "member": member.filename, "member_no": number, "bytes": member.file_size}
-                for number, member in enumerate(archive.infolist())
-            ]
+            members = archive.infolist()
     except DAMAGE:
         return [{**row, "status": "bad_archive"}]
+    if not members:
+        return [{**row, "status": "no_members"}]
+    return [
+        {**row, "member": member.filename, "member_no": number, "bytes": member.file_size}
+        for number, member in enumerate(members)
+    ]
 
 
 def _opened(members: list[dict]) -> Iterator[tuple[dict, ZipFile, ZipInfo]]:

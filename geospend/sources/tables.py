@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from geospend.schemas import INPUT_SCHEMAS
-from geospend.sources.files import latest_version, readable_path
+from geospend.sources.files import finished_versions, latest_version, readable_path
 from geospend.sources.zip_members import arrow_path
 
 PROPERTIES_KEY = "table_properties"
@@ -32,6 +32,17 @@ def read_table_if_finished(spark: SparkSession, path: str) -> DataFrame | None:
     return None if latest is None else spark.read.parquet(latest)
 
 
+def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All finished versions together, for a table in which each version only adds rows."""
+    folders = finished_versions(spark, path)
+    return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that the planner knows to be empty, so that joins and unions with it vanish."""
+    return spark.range(1).selectExpr(f"CAST(NULL AS struct<{schema}>) AS r").select("r.*").limit(0)
+
+
 def spread(scan: DataFrame, *by: str, min_rows: int = 10_000) -> DataFrame:
     """Deal the rows of a Parquet scan out to all cores, if it has too few row groups for them.
 

@@ -17,20 +17,27 @@ def district_index(districts: DataFrame, grid: Grid = DISTRICT_GRID) -> DataFram
     return outline_index(explode_edges(districts, keys), keys, grid)
 
 
+def district_cells(districts: DataFrame, grid: Grid = DISTRICT_GRID) -> DataFrame:
+    """The index with one row per cell. Districts tile the land, so a cell holds only a few."""
+    bands = F.expr("collect_list(struct(geoid, min_x, max_x, edges)) AS bands")
+    return district_index(districts, grid).groupBy(*CELL).agg(bands)
+
+
 def assign_district(
     points: DataFrame, districts: DataFrame, grid: Grid = DISTRICT_GRID
 ) -> DataFrame:
     """Add to each ``lon``, ``lat`` the ``geoid`` of its district and the number of ``candidates``.
 
-    Where districts overlap the smallest geoid wins; outside all of them it is null. Districts
-    tile the land, so a cell holds only a few. They are packed into one row per cell, which makes
-    this a single left join that keeps one row per point and needs no regrouping.
+    Where districts overlap the smallest geoid wins; outside all of them it is null.
+    """
+    return look_up_district(points, district_cells(districts, grid), grid)
+
+
+def look_up_district(points: DataFrame, cells: DataFrame, grid: Grid = DISTRICT_GRID) -> DataFrame:
+    """Do what :func:`assign_district` does, with prepared :func:`district_cells`.
+
+    This is a single left join that keeps one row per point, so nothing has to be regrouped.
     """
-    cells = (
-        district_index(districts, grid)
-        .groupBy(*CELL)
-        .agg(F.expr("collect_list(struct(geoid, min_x, max_x, edges)) AS bands"))
-    )
     holds = f"band.min_x <= lon AND lon < band.max_x AND {geo.covers('band.edges', 'lon', 'lat')}"
     holders = f"array_distinct(filter(bands, band -> {holds}).geoid) AS holders"
     return (

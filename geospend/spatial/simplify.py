@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geospend.functions import geometry as geo
+from geospend.operators.frames import with_columns_once
 from geospend.spatial.containment import covering_pairs
 from geospend.spatial.grid import Grid, outline_index
 from geospend.spatial.rings import explode_rings
@@ -90,7 +91,8 @@ def _restore(rings: DataFrame) -> DataFrame:
     skipped = f"sort_array(transform(sequence(c.first + 1, c.last - 1), at -> {ranked})).at"
     restored = f"flatten(transform(coalesce(conflicts, array()), c -> slice({skipped}, 1, 2)))"
     kept = F.expr(f"sort_array(array_union(kept, {restored}))")
-    return rings.withColumn("kept", kept).drop("conflicts")
+    # Spark cannot evaluate these lambdas once they are inlined into the Python call that follows.
+    return with_columns_once(rings, {"kept": kept}).drop("conflicts")
 
 
 def _thin(rings: DataFrame, tolerance: float, min_splits: int) -> DataFrame:

@@ -34,15 +34,26 @@ def maintain_district_totals(
     typed = with_location_id(with_calendar(with_amount(keep_domestic(actions))))
     digest = fingerprint(PUBLISHED_COLUMNS).alias("digest")
     rows = typed.select(digest, "location_id", "fiscal_year", "amount")
-    first_sightings = rows.dropDuplicates(["digest"])
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        add_to_totals(batch, batch_id, districts, target)
+        _add_to_totals(batch, batch_id, districts, target)
 
-    return start(first_sightings.writeStream.foreachBatch(add), checkpoint, interval)
+    writer = _first_sightings(rows).writeStream.outputMode("update").foreachBatch(add)
+    return start(writer, checkpoint, interval)
 
 
-def add_to_totals(batch: DataFrame, batch_id: int, districts: DataFrame, target: str) -> None:
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first holds it.
+
+    Unlike ``dropDuplicates``, an aggregation combines copies before it shuffles them, so a row
+    that is repeated without end does not load a single task.
+    """
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
+    return stamped.groupBy(*rows.columns).agg(is_new).where("is_new").drop("is_new")
+
+
+def _add_to_totals(batch: DataFrame, batch_id: int, districts: DataFrame, target: str) -> None:
     """Write the stored totals plus one batch as the next version, unless they include it."""
     stored = read_table_if_finished(batch.sparkSession, target)
     if stored is not None and int(table_properties(stored)[_BATCH_PROPERTY]) >= batch_id:

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from geospend.operators.addresses import with_location_fields
-from geospend.operators.cleaning import clean_transactions
+from geospend.operators.addresses import SPELLING, spelled_locations
+from geospend.operators.cleaning import keep_domestic
+from geospend.operators.frames import join_null_safe
 from geospend.operators.geocoding import address_index, look_up, usable_points
 from geospend.schemas import ADDRESS, text_schema
+from geospend.sinks.tables import write_version
+from geospend.sources.tables import read_appended
 from geospend.streaming.runner import start
 from geospend.workspace import materialize
 
@@ -20,13 +23,19 @@ def geocode_new_addresses(
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append one row per address of the streamed ``actions`` to the Parquet table ``target``.
+    """Append one row per address of the streamed ``actions`` to the table ``target``.
 
-    The state holds the addresses seen. It has no watermark, because an address must not be looked
-    up again however late it returns. The file sink's log makes each batch appear exactly once.
+    The table itself, which ``read_appended`` reads, records what has been seen. An address is
+    therefore never looked up twice, however late it returns, and a replayed batch adds nothing.
     """
     index = materialize(address_index(usable_points(address_points)))
-    addresses = with_location_fields(clean_transactions(actions)).selectExpr(*ADDRESS)
-    answers = look_up(addresses.dropDuplicates(), index)
-    writer = answers.selectExpr(*ADDRESS, "match", "lat", "lon").writeStream.format("parquet")
-    return start(writer.option("path", target), checkpoint, interval)
+
+    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        known = read_appended(batch.sparkSession, target, RESULT_SCHEMA)
+        addresses = spelled_locations(batch).selectExpr(*ADDRESS).distinct()
+        unseen = join_null_safe(addresses, known, ADDRESS, "left_anti")
+        write_version(look_up(unseen, index).selectExpr(*known.columns), target)
+
+    # Columns are not pruned across foreachBatch, so the stream selects what the batches need.
+    spellings = keep_domestic(actions).selectExpr(*SPELLING)
+    return start(spellings.writeStream.foreachBatch(append_unseen), checkpoint, interval)

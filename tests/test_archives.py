@@ -150,6 +150,16 @@ def test_master_without_records_has_all_columns_and_no_stamp(spark, tmp_path):
     assert (master.columns, master.count(), table_stamp(master)) == (list(MASTER_COLUMNS), 0, None)
 
 
+def test_master_can_be_rebuilt_from_the_newest_snapshots_only(spark, tmp_path):
+    for month in (1, 4):
+        name = f"FY2024_097_Contracts_Full_20260{month}06.zip"
+        write_zip(tmp_path / "in" / name, {"data.csv": csv_text(action(key=f"T{month}"))})
+    folders = f"{tmp_path}/in", f"{tmp_path}/master"
+    assert build_master(spark, *folders).count() == 2
+    newest = build_master(spark, *folders, rebuild=True, current_only=True)
+    assert tuples(newest, TRANSACTION_KEY) == [("T4",)]
+
+
 def test_master_needs_archives(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="does not exist"):
         build_master(spark, f"{tmp_path}/missing", f"{tmp_path}/master")

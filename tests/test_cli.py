@@ -3,9 +3,11 @@
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 
 from geospend import cli
 from geospend.sources.delimited import read_delimited
+from geospend.sources.geocoder_files import read_requests
 from geospend.sources.tables import read_table, table_stamp
 from tests.builders import (
     action,
@@ -55,12 +57,37 @@ def test_a_query_takes_its_parameters_as_options(spark, run, tmp_path):
         assert read_table(spark, f"{tmp_path}/new").count() == count
 
 
-def test_archives_are_cleaned_and_geocoded(spark, run, downloads, tmp_path):
+@pytest.fixture
+def geocode_master(run, downloads, tmp_path) -> str:
+    """Builds the master table, and gives the start of the command that geocodes it."""
     write_zip(tmp_path / "counties.zip", {"c.txt": "USPS|GEOID|NAME|INTPTLAT|INTPTLONG\n"})
     write_zip(tmp_path / "zctas.zip", {"z.txt": "GEOID|INTPTLAT|INTPTLONG\n55555|5|5\n"})
     run("build-master --source @archives --target @master")
-    run("""geocode-master --master @master --address-points @address_points.parquet
-           --county-gazetteer @counties.zip --zcta-gazetteer @zctas.zip --target @geocoded""")
+    return """geocode-master --master @master --target @geocoded
+              --county-gazetteer @counties.zip --zcta-gazetteer @zctas.zip"""
+
+
+def test_an_outside_geocoder_must_answer_every_request(spark, run, geocode_master, tmp_path):
+    def requested() -> list[str]:
+        run("request-geocodes --master @master --geocoded @geocoded --target @requests")
+        requests = read_requests(spark, str(max(tmp_path.glob("requests/v*"))))
+        return [request_id for _, request_id in tuples(requests, "zip", "id")]
+
+    first, second = requested()
+    (tmp_path / "responses").mkdir()
+    (tmp_path / "responses" / "1.csv").write_text(f'"{first}","x","Match","Exact","y","3,2"\n')
+    with pytest.raises(PySparkException, match=f"has not answered request {second}"):
+        run(f"{geocode_master} --responses @responses")
+
+    (tmp_path / "responses" / "2.csv").write_text(f'"{second}","x","No_Match"\n')
+    run(f"{geocode_master} --responses @responses")
+    geocoded = read_table(spark, f"{tmp_path}/geocoded")
+    assert tuples(geocoded, "lat", "match") == [(2, "Match"), (5, "ZCTA Centroid")]
+    assert requested() == []
+
+
+def test_archives_are_cleaned_and_geocoded(spark, run, geocode_master, tmp_path):
+    run(f"{geocode_master} --address-points @address_points.parquet")
     geocoded = read_table(spark, f"{tmp_path}/geocoded")
     assert tuples(geocoded, "lat", "match") == [(1, "Match"), (5, "ZCTA Centroid")]
     assert (len(geocoded.columns), str(table_stamp(geocoded))) == (60, "2026-01-06")

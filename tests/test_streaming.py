@@ -7,11 +7,11 @@ from geospend.jobs.loads import YearlyMaster
 from geospend.operators.attribution import place_locations
 from geospend.schemas import TRANSACTION_KEY
 from geospend.sources.delimited import read_delimited
-from geospend.sources.tables import read_table
+from geospend.sources.tables import read_appended, read_table
 from geospend.streaming.archive_ingest import ingest_archives
 from geospend.streaming.district_totals import maintain_district_totals
 from geospend.streaming.geocoder_progress import monitor_geocoder
-from geospend.streaming.new_addresses import geocode_new_addresses
+from geospend.streaming.new_addresses import RESULT_SCHEMA, geocode_new_addresses
 from geospend.streaming.runner import stream_input
 from tests.builders import (
     action,
@@ -61,7 +61,7 @@ def test_archives_are_taken_in_once(spark, tmp_path):
     arrive("", 2021, 1, "older")
     arrive("", 2021, 8, "unfinished", ending=".zip.part")
     arrive("", 2021, 9).write_bytes(b"PK, cut short for this test")
-    arrive("", 2022, 7)
+    write_zip(arrive("", 2022, 7), members={})
     assert run() == ["kept", "kept", "newer"]
     skipped = tuples(read_delimited(spark, f"{target}/skipped"))
     assert skipped == [("FY2021_097_Contracts_Full_20260906.zip", None, "bad_archive")]
@@ -75,7 +75,7 @@ def test_each_address_is_looked_up_once(spark, tmp_path):
         actions(spark, *(action(street=s) for s in streets)).write.parquet(source, "append")
         stream = stream_input(spark, source, "contract_actions")
         geocode_new_addresses(stream, points, target, checkpoint).awaitTermination()
-        return tuples(read_table(spark, target), "address", "match", "lat")
+        return tuples(read_appended(spark, target, RESULT_SCHEMA), "address", "match", "lat")
 
     first = run("1 Main Street", None, None)
     assert first == [(None, "No_Match", None), ("1 MAIN ST", "Match", 1)]
