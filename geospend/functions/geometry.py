@@ -152,10 +152,9 @@ def on_globe(lat: str, lon: str) -> str:
 
 def distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     """The great-circle distance between two points; null if a coordinate is null."""
-    haversine = (
-        f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
-        f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
-    )
+    northward = f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
+    eastward = f"pow(sin(radians({lon2} - {lon1}) / 2), 2)"
+    haversine = f"{northward} + cos(radians({lat1})) * cos(radians({lat2})) * {eastward}"
     arc = f"2 * {EARTH_RADIUS_KM}D * asin(sqrt(least({haversine}, 1)))"
     return f"if(isnull({lat1} + {lon1} + {lat2} + {lon2}), NULL, {arc})"
 

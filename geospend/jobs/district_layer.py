@@ -10,8 +10,9 @@ from geospend.operators.districts import (
     district_layer,
     district_profile,
 )
+from geospend.schemas import NAD83
 from geospend.sinks.exports import write_csv, write_geojson
-from geospend.sinks.tables import NAD83, write_layer
+from geospend.sinks.tables import write_layer
 from geospend.sources.geography import read_features, read_states
 from geospend.sources.tables import spread
 from geospend.spatial.geojson import geojson_features

@@ -7,8 +7,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geospend.frames import pivot_values
 from geospend.operators.cleaning import with_calendar
-from geospend.operators.frames import pivot_values
 from geospend.schemas import AWARD_KEY
 from geospend.workspace import materialize
 

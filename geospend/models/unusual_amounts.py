@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geospend.frames import join_null_safe
 from geospend.operators.cleaning import with_amount, with_calendar
-from geospend.operators.frames import join_null_safe
 from geospend.schemas import LOCATION_SOURCES, TRANSACTION_KEY
 from geospend.workspace import materialize
 

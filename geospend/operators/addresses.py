@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geospend.frames import broadcast_if_small, with_columns_once
 from geospend.functions.keys import fingerprint, public_id
 from geospend.functions.numbers import total
 from geospend.operators.cleaning import clean_vendor, cleaned_address, with_amount
-from geospend.operators.frames import broadcast_if_small, with_columns_once
 from geospend.schemas import ADDRESS, LOCATION_SOURCES, RECIPIENT_ADDRESS
 
 # The published columns from which a location is derived.

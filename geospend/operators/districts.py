@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geospend.frames import pivot_values
 from geospend.functions.text import district_label, full_name, slug
-from geospend.operators.frames import pivot_values
 from geospend.spatial.rings import tidy_layer
 
 # Ends the geoid of water and other areas that elect nobody.

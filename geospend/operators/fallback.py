@@ -83,7 +83,7 @@ def matched_locations(geocoded: DataFrame, *carried: str) -> DataFrame:
 def tier_keys(
     locations: DataFrame, tiers: Sequence[Tier] = TIERS, donor_tiers_only: bool = False
 ) -> DataFrame:
-    """Each location once per ``tier``, with its ``key`` there. Keys with a null part are skipped."""
+    """Each location once per ``tier`` in which it has a ``key`` without a null part."""
     if not donor_tiers_only:
         locations = locations.withColumn("county_key", county_key("state", "county"))
     keys = [

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geospend.frames import splittable, with_columns_once
 from geospend.functions.geometry import on_globe
 from geospend.functions.keys import public_id
 from geospend.functions.numbers import parse_number
 from geospend.operators.cleaning import cleaned_address
-from geospend.operators.frames import splittable, with_columns_once
 from geospend.schemas import ADDRESS, REQUEST_FIELDS, RESULT_FIELDS, text_schema
 
 # What a geocoder can say about an address.
@@ -67,7 +67,7 @@ def by_match(df: DataFrame, kind: str) -> DataFrame:
 
 
 def match_rate(df: DataFrame, kind: str) -> DataFrame:
-    """One row: the number of ``rows``, how many are ``matched`` in that way, and their ``share``."""
+    """One row: the number of ``rows``, those ``matched`` in that way, and their ``share``."""
     counts = df.selectExpr("count(*) AS rows", f"count_if({_MATCH_KINDS[kind]}) AS matched")
     return counts.selectExpr("*", "try_divide(matched, rows) AS share")
 
@@ -119,11 +119,15 @@ def geocode_from_responses(addresses: DataFrame, responses: DataFrame) -> DataFr
     """Add to each address what an outside geocoder answered to its :func:`as_requests` row.
 
     A missing answer is an error, since the address would count as tried and never be sent again.
+    A Match with broken coordinates gets no point, which leaves it to the fallback.
     """
     answers = latest_answers(parse_responses(responses))
-    match = F.expr("coalesce(match, raise_error('the geocoder has not answered request ' || id))")
     asked = addresses.withColumn("id", public_id(ADDRESS))
-    return asked.join(answers, "id", "left").withColumn("match", match).drop("id")
+    return asked.join(answers, "id", "left").selectExpr(
+        *addresses.columns,
+        "coalesce(match, raise_error('the geocoder has not answered request ' || id)) AS match",
+        *(f"if({on_globe('lat', 'lon')}, {axis}, NULL) AS {axis}" for axis in ("lat", "lon")),
+    )
 
 
 def answer_requests(requests: DataFrame, index: DataFrame) -> DataFrame:

@@ -1,14 +1,13 @@
 """What a full geocoder does beyond exact matches: forgive typos and interpolate house numbers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geospend.operators.frames import splittable
+from geospend.frames import splittable
 from geospend.schemas import ADDRESS
 from geospend.workspace import materialize
 
-MAX_EDITS = 2
-
+_MAX_EDITS = 2
 _HOUSE = ("state", "zip", "house")
 _STREET_SIDE = ("street", "city", "state", "zip", "parity")
 
@@ -16,49 +15,27 @@ _STREET_SIDE = ("street", "city", "state", "zip", "parity")
 def fuzzy_matches(unmatched: DataFrame, points: DataFrame, crowded_from: int = 64) -> DataFrame:
     """For each unmatched address, the usable point whose street is the fewest edits away.
 
-    Candidates have the same state, ZIP code and house number, and lie within ``MAX_EDITS``.
+    Candidates have the same state, ZIP code and house number, and lie within two edits.
     Where ``crowded_from`` or more streets share those three, only streets with a common
     signature are compared. That keeps the work linear and misses none.
     """
     streets = materialize(
         _with_house(points)
         .groupBy(*_HOUSE, F.col("address").alias("matched_street"))
-        .agg(F.expr("min(struct(point_id, lat, lon)) AS point"))
+        .agg(*_first_point())
     )
     crowded = streets.groupBy(*_HOUSE).agg(F.expr("count(*) AS streets"))
     crowded = crowded.where(f"streets >= {crowded_from:d}")
 
-    def signed(df: DataFrame, street: str) -> DataFrame:
-        letters = f"transform(split({street}, ''), letter -> shiftright(xxhash64(letter), 24))"
-        return (
-            df.join(splittable(crowded), list(_HOUSE), "left")
-            .withColumn("letters", F.expr(f"if(streets IS NULL, array(), {letters})"))
-            .withColumn("whole", F.expr("aggregate(letters, 0L, (sum, letter) -> sum + letter)"))
-            .withColumn("removable", F.expr("array_union(letters, array(0L))"))
-            .withColumn("signature", F.explode(F.expr(_SIGNATURES)))
-            .select(*df.columns, "signature")
-        )
-
     candidates = (
-        signed(_with_house(unmatched.select(*ADDRESS)), "address")
-        .join(signed(streets, "matched_street"), [*_HOUSE, "signature"])
-        .withColumn("edits", F.levenshtein("address", "matched_street", MAX_EDITS))
+        _with_signatures(_with_house(unmatched.select(*ADDRESS)), "address", crowded)
+        .join(_with_signatures(streets, "matched_street", crowded), [*_HOUSE, "signature"])
+        .withColumn("edits", F.levenshtein("address", "matched_street", _MAX_EDITS))
         .where("edits >= 0")
     )
-    best = "min(struct(edits, point.point_id, matched_street, point.lat, point.lon)) AS best"
-    return (
-        candidates.groupBy(*ADDRESS)
-        .agg(F.expr(best))
-        .select(*ADDRESS, "best.point_id", "best.matched_street", "best.edits", "best.lat", "best.lon")
-    )
-
-
-# Two texts within two edits have the same letters, in any order, once at most two are taken from
-# each. A signature is the sum of the hashes of the letters that such a removal leaves.
-_SIGNATURES = """
-    flatten(transform(removable, (first, i) ->
-        transform(slice(removable, 1, i + 1), second -> whole - first - second)))
-"""
+    best = F.expr("min(struct(edits, point_id, matched_street, lat, lon)) AS best")
+    winners = candidates.groupBy(*ADDRESS).agg(best).select(*ADDRESS, "best.*")
+    return winners.select(*ADDRESS, "point_id", "matched_street", "edits", "lat", "lon")
 
 
 def interpolate_houses(
@@ -73,7 +50,8 @@ def interpolate_houses(
     known = (
         _on_street(points)
         .groupBy(*_STREET_SIDE, "number")
-        .agg(F.expr("struct(number, min_by(lat, point_id) lat, min_by(lon, point_id) lon) AS house"))
+        .agg(*_first_point())
+        .selectExpr(*_STREET_SIDE, "number", "struct(number, lat, lon) AS house")
     )
     wanted = _on_street(unmatched).select(*_STREET_SIDE, "number", "address")
     houses = known.unionByName(wanted, allowMissingColumns=True)
@@ -110,6 +88,32 @@ def interpolate_houses(
     )
 
 
+def _first_point() -> list[Column]:
+    """Aggregates: the smallest ``point_id`` with its position."""
+    position = (F.expr(f"min_by({axis}, point_id) AS {axis}") for axis in ("lat", "lon"))
+    return [F.expr("min(point_id) AS point_id"), *position]
+
+
+def _with_signatures(df: DataFrame, street: str, crowded: DataFrame) -> DataFrame:
+    """Each row once per ``signature`` of its street; outside ``crowded`` houses that is just 0.
+
+    Two texts within two edits have the same letters, in any order, once at most two are taken from
+    each. A signature is the sum of the hashes of the letters that such a removal leaves.
+    """
+    letters = f"transform(split({street}, ''), letter -> shiftright(xxhash64(letter), 24))"
+    signatures = """
+        flatten(transform(removable, (first, i) ->
+            transform(slice(removable, 1, i + 1), second -> whole - first - second)))
+    """
+    return (
+        df.join(splittable(crowded), list(_HOUSE), "left")
+        .withColumn("letters", F.expr(f"if(streets IS NULL, array(), {letters})"))
+        .withColumn("whole", F.expr("aggregate(letters, 0L, (sum, letter) -> sum + letter)"))
+        .withColumn("removable", F.expr("array_union(letters, array(0L))"))
+        .selectExpr(*df.columns, f"explode({signatures}) AS signature")
+    )
+
+
 def _with_house(df: DataFrame) -> DataFrame:
     numbered = df.withColumn("house", F.regexp_extract("address", r"\A([0-9]+) ", 1))
     return numbered.where("house != '' AND state != '' AND zip != ''")
@@ -121,8 +125,12 @@ def _on_street(df: DataFrame) -> DataFrame:
     return (
         df.where("city != '' AND state != '' AND zip != ''")
         .withColumn("digits", digits)
-        .selectExpr("*", "bigint(digits) AS number", "substr(address, length(digits) + 2) AS street")
-        .withColumn("parity", F.expr("number % 2"))
+        .selectExpr(
+            "*",
+            "bigint(digits) AS number",
+            "bigint(digits) % 2 AS parity",
+            "substr(address, length(digits) + 2) AS street",
+        )
     )
 
 

@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geospend.frames import join_null_safe, splittable
 from geospend.operators.addresses import with_location_fields
 from geospend.operators.fallback import matched_locations, tier_number
-from geospend.operators.frames import join_null_safe, splittable
 from geospend.operators.geocoding import MATCH, by_match
 from geospend.schemas import ADDRESS, LOCATION
 from geospend.workspace import materialize

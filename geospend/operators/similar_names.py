@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geospend.operators.frames import splittable
+from geospend.frames import splittable
 from geospend.workspace import materialize
 
 # Names with more trigrams than this are joined on single ones: they have rare ones to spare, and
@@ -26,30 +26,10 @@ def similar_names(transactions: DataFrame, threshold: float = 0.7) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-    least = Fraction(str(threshold))
+    least = Fraction(threshold).limit_denominator()
     names = _trigrams_rarest_first(_distinct_names(transactions))
 
-    # The overlap that a name needs with a partner that is no smaller, and with any partner.
-    with_larger = _ceil_times("size", 2 * least / (1 + least))
-    with_any = _ceil_times("size", least)
-    is_paired = f"size <= {_PAIRED_UP_TO} AND {with_larger} >= 2"
-    smaller = names.selectExpr(
-        "*", f"explode(if({is_paired}, {_pairs(with_larger)}, {_singles(with_larger)})) AS entry"
-    ).selectExpr("state", "name", "trigrams", "size", "entry.signature", "entry.possible")
-    may_meet_paired = f"{with_any} <= {_PAIRED_UP_TO}"
-    may_meet_single = f"size > {_PAIRED_UP_TO} OR {_ceil_times(with_any, 2 * least / (1 + least))} < 2"
-    probes = (
-        f"concat(if({may_meet_paired}, {_pairs(with_any)}, array()),"
-        f" if({may_meet_single}, {_singles(with_any)}, array()))"
-    )
-    larger = names.selectExpr("*", f"explode({probes}) AS entry").selectExpr(
-        "state",
-        "name AS other",
-        "trigrams AS other_trigrams",
-        "size AS other_size",
-        "entry.signature",
-        "entry.possible AS other_possible",
-    )
+    smaller, larger = _as_smaller(names, least), _as_larger(names, least)
 
     needed = _ceil_times("(size + other_size)", least / (1 + least))
     shared = "size(array_intersect(trigrams, other_trigrams))"
@@ -65,6 +45,31 @@ def similar_names(transactions: DataFrame, threshold: float = 0.7) -> DataFrame:
     ).distinct()
 
 
+def _as_smaller(names: DataFrame, least: Fraction) -> DataFrame:
+    """Each name once per ``signature`` under which it must meet the names that are no smaller."""
+    overlap = _overlap_with_larger("size", least)
+    is_paired = f"size <= {_PAIRED_UP_TO} AND {overlap} >= 2"
+    return names.selectExpr("*", f"inline(if({is_paired}, {_pairs(overlap)}, {_singles(overlap)}))")
+
+
+def _as_larger(names: DataFrame, least: Fraction) -> DataFrame:
+    """Each name once per ``signature``, of either kind, that a smaller partner may have."""
+    overlap = smallest_partner = _ceil_times("size", least)
+    meets_paired = f"{smallest_partner} <= {_PAIRED_UP_TO}"
+    meets_single = f"size > {_PAIRED_UP_TO} OR {_overlap_with_larger(smallest_partner, least)} < 2"
+    signatures = f"""concat(
+        if({meets_paired}, {_pairs(overlap)}, array()),
+        if({meets_single}, {_singles(overlap)}, array()))
+    """
+    return names.selectExpr(
+        "state",
+        "name AS other",
+        "trigrams AS other_trigrams",
+        "size AS other_size",
+        f"inline({signatures}) AS (signature, other_possible)",
+    )
+
+
 def _distinct_names(transactions: DataFrame) -> DataFrame:
     spellings = transactions.selectExpr("clean_state AS state", "clean_name").distinct()
     name = F.regexp_replace(F.upper("clean_name"), "[^A-Z0-9]", "").alias("name")
@@ -85,21 +90,27 @@ def _trigrams_rarest_first(names: DataFrame) -> DataFrame:
     return materialize(ordered.withColumn("size", F.size("trigrams")))
 
 
-def _ceil_times(count: str, factor: Fraction) -> str:
-    """SQL for a whole number times a fraction, rounded up without floating-point error."""
-    return f"int(({count} * {factor.numerator}L + {factor.denominator - 1}) DIV {factor.denominator})"
-
-
 def _singles(overlap: str) -> str:
-    """SQL for the trigrams of which one must be the first shared, with the overlap still possible."""
+    """SQL for the trigrams that can be the first shared one, with the overlap then ``possible``."""
     entry = "named_struct('signature', -1L - trigram, 'possible', size - i)"
     return f"transform(slice(trigrams, 1, size - {overlap} + 1), (trigram, i) -> {entry})"
 
 
 def _pairs(overlap: str) -> str:
     """SQL like :func:`_singles`, for the first two shared trigrams together."""
-    entry = "named_struct('signature', shiftleft(bigint(first), 16) + second, 'possible', size - i + 1)"
+    entry = "named_struct('signature', first * 65536L + second, 'possible', size - i + 1)"
     return f"""
         flatten(transform(slice(trigrams, 1, size - {overlap} + 2), (second, i) ->
             transform(slice(trigrams, 1, i), first -> {entry})))
     """
+
+
+def _overlap_with_larger(size: str, least: Fraction) -> str:
+    """SQL for the trigrams that a name of some size must share with one that is no smaller."""
+    return _ceil_times(size, 2 * least / (1 + least))
+
+
+def _ceil_times(count: str, factor: Fraction) -> str:
+    """SQL for a whole number times a fraction, rounded up without floating-point error."""
+    above, below = factor.as_integer_ratio()
+    return f"int(({count} * {above}L + {below - 1}) DIV {below})"

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geospend.frames import splittable, with_columns_once
 from geospend.functions.text import trim_spaces
 from geospend.operators.cleaning import cleaned_address, with_calendar
-from geospend.operators.frames import splittable, with_columns_once
 from geospend.operators.graphs import connected_components, follow_to_roots
 from geospend.schemas import ADDRESS, RECIPIENT_ADDRESS
 from geospend.workspace import materialize
@@ -34,8 +34,8 @@ def identity_groups(transactions: DataFrame) -> DataFrame:
     Both kinds of identifier are nodes of one graph, so that a widely shared older identifier
     costs one edge per vendor and not one per pair of vendors.
     """
-    vendors = transactions.where("clean_uei != ''").withColumn("duns", trim_spaces("recipient_duns"))
-    edges = vendors.selectExpr(
+    vendors = transactions.withColumn("duns", trim_spaces("recipient_duns"))
+    edges = vendors.where("clean_uei != ''").selectExpr(
         "concat('U', clean_uei) AS a",
         "if(duns != '', concat('D', duns), concat('U', clean_uei)) AS b",
     )

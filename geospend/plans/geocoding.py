@@ -6,13 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geospend.frames import splittable
 from geospend.functions.addresses import clean_zip
 from geospend.functions.geometry import on_globe
 from geospend.jobs.address_batches import DEFAULT_COLUMN_MAPPING, accept_responses, request_pending
 from geospend.jobs.geocoded import update_geocoded
 from geospend.operators import addresses, fallback, geocoding, inexact_matching
 from geospend.operators.cleaning import clean_recipient, map_columns
-from geospend.operators.frames import splittable
 from geospend.plans.inputs import RUN_TIMES, Inputs
 from geospend.reports import geocoding_quality
 from geospend.schemas import ADDRESS, CLEAN_COLUMNS, LOCATION, REQUEST_FIELDS, TRANSACTION_KEY

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from geospend.jobs.district_layer import district_geojson
 from geospend.operators import districts
 from geospend.plans.inputs import Inputs
+from geospend.schemas import WEB_MERCATOR, WGS84
 from geospend.sinks.exports import write_geojson
-from geospend.sinks.tables import WEB_MERCATOR, WGS84, write_layer
+from geospend.sinks.tables import write_layer
 from geospend.sources.tables import spread
 from geospend.spatial import intersection, overlay, rings
 from geospend.spatial.containment import assign_district

@@ -4,13 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geospend.frames import pivot_values
 from geospend.functions.dates import fiscal_years_until
 from geospend.models.forecast import forecast_obligations
 from geospend.operators import vendors
 from geospend.operators.attribution import ATTRIBUTED_COLUMNS, attribute
 from geospend.operators.cleaning import in_congress, keep_domestic
 from geospend.operators.districts import mapped
-from geospend.operators.frames import pivot_values
 from geospend.operators.snapshots import current_actions, distinct_actions
 from geospend.plans.inputs import AS_OF, CONGRESS, DEFENSE_AGENCY, Inputs
 from geospend.reports import (
@@ -21,8 +21,9 @@ from geospend.reports import (
     installations,
     representation,
 )
+from geospend.schemas import WEB_MERCATOR
 from geospend.sinks.exports import write_csv
-from geospend.sinks.tables import WEB_MERCATOR, write_table
+from geospend.sinks.tables import write_table
 from geospend.sources.delimited import read_csv_export
 from geospend.spatial.intersection import neighbour_pairs, sites_in_districts
 from geospend.spatial.rings import to_lonlat

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geospend.frames import union_all
 from geospend.functions.numbers import total
-from geospend.operators.frames import union_all
 from geospend.reports.district_spending import leader, subtotals
 from geospend.schemas import TOTAL_TYPE
 

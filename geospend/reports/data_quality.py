@@ -36,8 +36,9 @@ def country_spellings(actions: DataFrame) -> DataFrame:
 
 def column_profile(actions: DataFrame, columns: Sequence[str] = PUBLISHED_COLUMNS) -> DataFrame:
     """Per archive and column: null, blank and distinct values, and the greatest length."""
+    values = f"posexplode(array({', '.join(columns)})) AS (at, value)"
     profile = (
-        actions.selectExpr("archive_name", f"posexplode(array({', '.join(columns)})) AS (at, value)")
+        actions.selectExpr("archive_name", values)
         .groupBy("archive_name", "at", "value")
         .count()
         .groupBy("archive_name", "at")

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geospend.frames import union_all
 from geospend.functions.numbers import ratio, total
-from geospend.operators.frames import union_all
 from geospend.operators.ranking import top_per_group
 from geospend.schemas import TOTAL_TYPE
 from geospend.workspace import materialize

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geospend.frames import join_null_safe, union_all
 from geospend.functions.geometry import distance_km
 from geospend.functions.keys import fingerprint
 from geospend.functions.numbers import ratio, total
 from geospend.operators.addresses import with_location_id
 from geospend.operators.cleaning import with_amount
 from geospend.operators.fallback import TIERS, Tier, centroid_offers, tier_keys, tier_label
-from geospend.operators.frames import join_null_safe, union_all
 from geospend.operators.geocoding import MATCH
 from geospend.schemas import ADDRESS, LOCATION
 from geospend.workspace import materialize

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geospend.frames import union_all
 from geospend.functions.numbers import total
-from geospend.operators.frames import union_all
 from geospend.spatial.containment import covering_pairs
 from geospend.spatial.grid import SITE_GRID, outline_index
 from geospend.spatial.nearest import nearest_within

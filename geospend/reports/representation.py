@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geospend.frames import pivot_values, union_all
 from geospend.functions.numbers import total
 from geospend.operators.districts import drop_unassigned, mapped, with_committees
-from geospend.operators.frames import pivot_values, union_all
 from geospend.schemas import TOTAL_TYPE
 from geospend.spatial.containment import assign_district
 from geospend.workspace import materialize

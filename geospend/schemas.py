@@ -121,6 +121,11 @@ AMOUNT_TYPE = "decimal(20,2)"
 TOTAL_TYPE = "decimal(30,2)"
 RINGS_TYPE = "array<array<array<double>>>"
 
+# The coordinate systems in which outlines are published.
+NAD83 = "EPSG:4269"
+WGS84 = "EPSG:4326"
+WEB_MERCATOR = "EPSG:3857"
+
 
 def text_schema(names: Iterable[str]) -> str:
     """A DDL schema in which every named column is text."""

@@ -9,13 +9,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from geospend.schemas import NAD83
 from geospend.sources.files import next_version
 from geospend.sources.tables import PROPERTIES_KEY
 
-NAD83 = "EPSG:4269"
-WGS84 = "EPSG:4326"
-WEB_MERCATOR = "EPSG:3857"
-
 
 def committing(df: DataFrame) -> DataFrameWriter:
     """A writer that leaves the ``_SUCCESS`` mark, even on clusters that turn it off."""

@@ -82,7 +82,7 @@ Batches = Iterator[pa.RecordBatch]
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file at or under ``root``, if that exists: its relative ``path`` and its full ``uri``.
 
-    Unlike Spark's file sources this also finds empty files and names that start with ``_`` or ``.``.
+    Unlike Spark's file sources, this also finds empty files and hidden names (``_x``, ``.x``).
     """
     return spark.createDataFrame(_listing(spark, root, suffix=""))
 

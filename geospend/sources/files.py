@@ -1,6 +1,7 @@
 """Folder listings through Hadoop, so that they work wherever Spark can read and write."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -19,13 +20,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def make_session_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that did not exist before, and have it removed when the application ends."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
+def make_session_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a folder with a new, random name, which is removed when the application ends."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return folder
 
 
 def finished_versions(spark: SparkSession, target: str) -> list[str]:

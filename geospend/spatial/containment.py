@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geospend.frames import splittable
 from geospend.functions import geometry as geo
-from geospend.operators.frames import splittable
 from geospend.spatial.grid import CELL, DISTRICT_GRID, Grid, outline_index
 from geospend.spatial.rings import explode_edges
 

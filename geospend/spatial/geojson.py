@@ -38,7 +38,7 @@ def geojson_features(layer: DataFrame, key: str, properties: Sequence[str]) -> D
         transform(filter(parts, part -> part.hole_of = shell.no),
             hole -> reverse(hole.counter_clockwise))))
     """
-    geometry_type = "CASE size(shapes) WHEN 0 THEN NULL WHEN 1 THEN 'Polygon' ELSE 'MultiPolygon' END"
+    kind = "CASE size(shapes) WHEN 0 THEN NULL WHEN 1 THEN 'Polygon' ELSE 'MultiPolygon' END"
     return (
         layer.selectExpr(
             key,
@@ -47,7 +47,7 @@ def geojson_features(layer: DataFrame, key: str, properties: Sequence[str]) -> D
         )
         .selectExpr(key, "properties", f"{nested} AS parts")
         .selectExpr(key, "properties", f"{polygons} AS shapes")
-        .selectExpr("*", f"{geometry_type} AS geometry_type")
+        .selectExpr("*", f"{kind} AS geometry_type")
         .selectExpr(
             key,
             "geometry_type",

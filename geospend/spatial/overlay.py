@@ -121,9 +121,9 @@ def _overlay(edges: DataFrame, keys: Sequence[str], masked: bool) -> DataFrame:
         "int(subject_left) - int(subject_right) AS subject_direction",
         f"(x1 + x2 - 2 * min(x1) OVER (PARTITION BY {', '.join(keys)})) * (y2 - y1) / 2 AS swept",
     )
-    directed = "CASE direction WHEN 1 THEN array(x1, y1, x2, y2) WHEN -1 THEN array(x2, y2, x1, y1) END"
+    directed = "if(direction = 1, array(x1, y1, x2, y2), array(x2, y2, x1, y1))"
     regions = turned.groupBy(*keys).agg(
-        F.expr(f"flatten(collect_list({directed})) AS boundary"),
+        F.expr(f"flatten(collect_list({directed}) FILTER (WHERE direction != 0)) AS boundary"),
         F.expr("greatest(sum(direction * swept), 0) AS area"),
         F.expr("greatest(sum(subject_direction * swept), 0) AS whole_area"),
     )
@@ -199,8 +199,11 @@ def _sides(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.expr("count(*) % 2 = 1 AS far_side"),
         )
     )
-    # Segments run upwards, so the ray leaves to their right; from a level one it leaves to the left.
-    covered = {"left": "if(y1 = y2, ray_side, far_side)", "right": "if(y1 = y2, far_side, ray_side)"}
+    # Segments run upwards, so the ray leaves to their right; it leaves a level one to its left.
+    covered = {
+        "left": "if(y1 = y2, ray_side, far_side)",
+        "right": "if(y1 = y2, far_side, ray_side)",
+    }
     operands = {"subject": "mask IS NULL", "masked": "mask IS NOT NULL"}
     return rays.groupBy("band", *keys, *_SEGMENT).agg(
         *(

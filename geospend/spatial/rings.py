@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geospend.functions import geometry as geo
-from geospend.sinks.tables import NAD83, WEB_MERCATOR, WGS84
+from geospend.schemas import NAD83, WEB_MERCATOR, WGS84
 from geospend.spatial.grid import nearby_edge_pairs
 
 
@@ -59,7 +59,8 @@ def audit_layer(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
         f"aggregate(raw_rings, 0L, (so_far, r) -> so_far + {repeats}) AS repeated_vertices",
     )
     audited = flaws.join(_self_crossings(shapes, keys), list(keys), "left").fillna({"crossings": 0})
-    return audited.selectExpr("*", "rings > 0 AND open_rings + short_rings + crossings = 0 AS valid")
+    is_valid = F.expr("rings > 0 AND open_rings + short_rings + crossings = 0")
+    return audited.withColumn("valid", is_valid)
 
 
 def to_lonlat(shapes: DataFrame, crs: str) -> DataFrame:

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geospend.frames import with_columns_once
 from geospend.functions import geometry as geo
-from geospend.operators.frames import with_columns_once
 from geospend.spatial.containment import covering_pairs
 from geospend.spatial.grid import Grid, outline_index
 from geospend.spatial.rings import explode_rings

@@ -33,9 +33,9 @@ def _outline(boundary: Sequence[float]) -> str:
     polygons = [[ring] for ring in sorted(rings, key=_area) if _area(ring) > 0]
     for hole in (ring for ring in rings if _area(ring) < 0):
         # A hole may touch its shell in a vertex, but never in the middle of an edge.
-        (x1, y1), (x2, y2) = hole[:2]
-        around = (polygon for polygon in polygons if _holds(polygon[0], (x1 + x2) / 2, (y1 + y2) / 2))
-        next(around, []).append(hole)
+        x, y = ((start + end) / 2 for start, end in zip(*hole[:2]))
+        if smallest := next((polygon for polygon in polygons if _holds(polygon[0], x, y)), None):
+            smallest.append(hole)
 
     texts = [f"({', '.join(map(_ring_text, polygon))})" for polygon in reversed(polygons)]
     if len(texts) > 1:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from geospend.frames import broadcast_if_small
 from geospend.functions.keys import fingerprint
 from geospend.functions.numbers import total
 from geospend.operators.addresses import with_location_id
 from geospend.operators.cleaning import keep_domestic, with_amount, with_calendar
-from geospend.operators.frames import broadcast_if_small
 from geospend.schemas import PUBLISHED_COLUMNS
 from geospend.sinks.tables import write_table
 from geospend.sources.tables import read_table_if_finished, table_properties

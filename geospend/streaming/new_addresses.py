@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from geospend.frames import join_null_safe
 from geospend.operators.addresses import SPELLING, spelled_locations
 from geospend.operators.cleaning import keep_domestic
-from geospend.operators.frames import join_null_safe
 from geospend.operators.geocoding import address_index, look_up, usable_points
 from geospend.schemas import ADDRESS, text_schema
 from geospend.sinks.tables import write_version

@@ -1,8 +1,7 @@
-"""Intermediate results, kept on shared storage so that they outlive any executor."""
+"""Running on a cluster: intermediate results that outlive any executor, and code for tasks."""
 
 import sys
 import tempfile
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -46,15 +45,13 @@ def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    make_session_folder(spark, folder)
-    return folder
+    return make_session_folder(spark, shared_folder(spark), label)
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that call it.
 
     Executors then need no installed copy of this package, as long as the shipped functions call
-    nothing else from it.
+    only other shipped ones.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

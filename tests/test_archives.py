@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from geospend.jobs.downloads import plan_downloads
 from geospend.jobs.master import build_master, type_transactions
@@ -79,11 +80,13 @@ def test_a_member_of_many_blocks_keeps_every_record():
 
 
 def test_every_member_is_accounted_for(spark, tmp_path):
-    members = {"DATA.CSV": "b\n1\nNA\n", "none.csv": "a,b\n", "x.txt": "a", "e.csv": "", "c.csv": "A"}
-    write_zip(tmp_path / "_old" / "50% off [1].zip", members | {"._x.csv": b"\x00\xff\r\x80"})
+    members = {"DATA.CSV": "b\n1\nNA\n", "none.csv": "a,b\n", "x.txt": "a"}
+    members |= {"e.csv": "", "c.csv": "A", "._x.csv": b"\x00\xff\r\x80"}
+    write_zip(tmp_path / "_old" / "50% off [1].zip", members)
     write_zip(tmp_path / "upper.ZIP", members)
     (tmp_path / "empty.zip").touch()
-    flawed = write_zip(tmp_path / "flawed.zip", {"d.csv": "a,b\n" + "1,2\n" * 9999}, zipfile.ZIP_STORED)
+    flawed = tmp_path / "flawed.zip"
+    write_zip(flawed, {"d.csv": "a,b\n" + "1,2\n" * 9999}, zipfile.ZIP_STORED)
     flawed.write_bytes(flawed.read_bytes().replace(b"1,2\nPK", b"1,3\nPK"))
 
     found = archives.inspect_archives(archives.list_archives(spark, str(tmp_path)), LAYOUT)
@@ -132,8 +135,9 @@ def test_master_is_built_once_and_never_taken_half_written(spark, tmp_path):
     master = build_master(spark, str(source), str(target))
     assert master.columns == list(MASTER_COLUMNS)
     assert tuples(master, "clean_address", "clean_zip") == [("1 MAIN ST", "01234")] * 2
-    assert tuples(read_delimited(spark, f"{target}/skipped"), "status") == [("bad_archive",), ("not_csv",)]
-    written = pq.read_metadata(max(target.glob("v*/*.parquet"), key=lambda file: file.stat().st_size))
+    skipped = read_delimited(spark, f"{target}/skipped")
+    assert tuples(skipped, "status") == [("bad_archive",), ("not_csv",)]
+    written = pq.read_metadata(max(target.glob("v*/*.parquet"), key=lambda f: f.stat().st_size))
     assert written.row_group(0).column(0).compression == "SNAPPY"
 
     write_zip(source / "later.zip", {"two.csv": csv_text(action(key="T3"))})
@@ -187,7 +191,7 @@ def test_only_whole_json_objects_with_a_file_list_are_listings(spark):
         "<html>": None,
     }
     parsed = table(spark, "body string", [(body,) for body in bodies])
-    counted = parsed.withColumn("files", listed_files("body")).selectExpr("body", "array_size(files)")
+    counted = parsed.select("body", F.array_size(listed_files("body")))
     assert dict(counted.collect()) == bodies
 
 

@@ -10,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from geospend.frames import union_all
 from geospend.functions import addresses, archive_names, dates, keys, numbers, text
 from geospend.operators import cleaning
-from geospend.operators.frames import union_all
 from geospend.schemas import PUBLISHED_COLUMNS
 from tests.builders import action, actions, table, tuples
 
@@ -59,7 +59,7 @@ TEXT_CASES = {
         "County": "COUNTY",
         None: None,
     },
-    addresses.county_key: {(" md", "Kent County"): "MD|KENT", ("MD", None): None, (None, "A"): None},
+    addresses.county_key: {(" md", "Kent city"): "MD|KENT", ("MD", None): None, (None, "A"): None},
     addresses.is_domestic: {"\u2003usa\t": True, "United States": True, "U.S.": False, None: None},
     text.slug: {" Ways & Means!": "ways_means", "Año 2040": "a_o_2040", "--": ""},
     text.full_name: {("Sam", None, " Lee\xa0\tJr "): "Sam Lee Jr", (None, None, None): ""},
@@ -82,12 +82,14 @@ TEXT_CASES = {
         "7.": Decimal("7"),
         "1e-999999999": Decimal("0"),
         "9" * 18 + ".99": Decimal("9" * 18 + ".99"),
-        **dict.fromkeys(["1,250.00", "$9", "(7)", "TBD", "", "NaN", "٣", "1e18", "1e99999999", None]),
+        **dict.fromkeys(["1,250.00", "$9", "(7)", "TBD", "", "NaN", "٣", None]),
+        **dict.fromkeys(["1e18", "1e99999999"]),
     },
     numbers.parse_number: {" -76.5  ": -76.5, "+1e2": 100.0, "1d": None, "NaN": None, "1,0": None},
     dates.parse_day: {
         "2024-02-29 00:00:00": date(2024, 2, 29),
-        **dict.fromkeys(["2023-02-29", "2024-2-9", "03/14/2021", "0000-01-01", " 2024-01-01", None]),
+        **dict.fromkeys(["2023-02-29", "0000-01-01", None]),
+        **dict.fromkeys(["2024-2-9", "03/14/2021", " 2024-01-01"]),
     },
     archive_names.snapshot_date: {
         "x/a_20250106.ZIP": date(2025, 1, 6),
@@ -122,7 +124,8 @@ def test_street_rules_agree_with_a_word_by_word_model(spark, lines):
 
 
 def test_county_tokens_keep_what_unicode_decomposition_keeps(spark):
-    blocks = [range(0xA0, 0x250), range(0x1E00, 0x2200), range(0xFB00, 0xFB07), range(0xFF00, 0xFF60)]
+    latin, symbols = [range(0xA0, 0x250), range(0x1E00, 0x1F00)], [range(0x1F00, 0x2200)]
+    blocks = [*latin, *symbols, range(0xFB00, 0xFB07), range(0xFF00, 0xFF60)]
     names = [f"A{chr(code)}B" for block in blocks for code in block]
     expected = {
         name: re.sub("[^A-Z0-9]", "", unicodedata.normalize("NFKD", name.upper())) for name in names
@@ -178,7 +181,8 @@ def test_frames_are_conformed_mapped_and_appended_by_name(spark):
     assert tuples(conformed, "naics_code", "action_type") == [("54", None)]
 
     second = table(spark, "`zip.5` string, extra string", [("01234", "y")])
-    assert tuples(cleaning.map_columns(second, {"zip.5": "zip"}, ["extra", "zip"])) == [("y", "01234")]
+    renamed = cleaning.map_columns(second, {"zip.5": "zip"}, ["extra", "zip"])
+    assert tuples(renamed) == [("y", "01234")]
     with pytest.raises(ValueError, match="id, city"):
         cleaning.map_columns(second, {"zip.5": "zip"}, ["id", "zip", "city"])
     appended = union_all([first, first, second.select("extra")])

@@ -43,7 +43,8 @@ def test_an_address_matches_only_a_single_position(spark):
     )
     streets = ["1 Main St", "2 Main St", "3 Main St", "", None]
     locations = spelled_locations(actions(spark, *(action(street=street) for street in streets)))
-    assert tuples(geocoding.geocode(locations, points), "address", "match", "candidates", "lat", "side") == [
+    geocoded = geocoding.geocode(locations, points)
+    assert tuples(geocoded, "address", "match", "candidates", "lat", "side") == [
         (None, "No_Match", 0, None, None),
         ("", "No_Match", 0, None, None),
         ("1 MAIN ST", "Match", 1, 1.0, None),
@@ -153,7 +154,8 @@ def test_result_lines_are_parsed_or_quarantined(spark, tmp_path):
         '"1","a","Match","Exact","c","-76.5,39.25,0"': ("1", -76.5, None),
         '"2","a","Match","Exact","c","x,3"': ("2", None, 3.0),
         '"3","","Tie"': ("3", None, None),
-        **dict.fromkeys(['"4","a","Match","Ex', '"","a","Tie"', '"5","a","match"', "<p>", "", None]),
+        **dict.fromkeys(['"4","a","Match","Ex', '"","a","Tie"', '"5","a","match"']),
+        **dict.fromkeys(["<p>", "", None]),
     }
     responses = table(spark, "line string", [(line,) for line in lines])
     parsed = address_batches.accept_responses(responses, str(tmp_path)).collect()

@@ -37,7 +37,8 @@ def test_fuzzy_matching_misses_no_candidate(spark, crowded_from):
     chance = random.Random(1)
 
     def street() -> str:
-        return f"{chance.choice(['1', '01'])} {''.join(chance.choices('AÉX', k=chance.randint(1, 9)))}"
+        letters = chance.choices("AÉX", k=chance.randint(1, 9))
+        return f"{chance.choice(['1', '01'])} {''.join(letters)}"
 
     known, wanted = [street() for _ in range(80)], {street() for _ in range(200)}
     expected = []

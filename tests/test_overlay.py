@@ -42,7 +42,8 @@ class Jts:
         return functools.reduce(self.one_only, parts, self.parse("POLYGON EMPTY"))
 
     def _combine(self, operation: int, a, b):
-        polygons = self._package.geom.util.PolygonExtracter.getPolygons(self._overlay(a, b, operation))
+        result = self._overlay(a, b, operation)
+        polygons = self._package.geom.util.PolygonExtracter.getPolygons(result)
         return a.getFactory().buildGeometry(polygons)
 
 
@@ -127,7 +128,8 @@ def sample_outlines(data_dir: str) -> tuple[dict, list]:
 
 def test_repair_of_the_sample_layers(spark, jts, tiny_dir):
     sites, seats = sample_outlines(tiny_dir)
-    outlines = {"installation": sites, "district": {s["objectid"]: s["geometry.rings"] for s in seats}}
+    borders = {seat["objectid"]: seat["geometry.rings"] for seat in seats}
+    outlines = {"installation": sites, "district": borders}
     for row in geography.repair_geometry(spark, tiny_dir).collect():
         assert_repaired(jts, outlines[row.layer][row.shape_id], row)
 
@@ -146,13 +148,15 @@ def test_thinning_does_not_sweep_a_border_over_an_enclave(spark, jts):
     enclave = [[0.04 + 0.005 * math.cos(n), 2.35 + 0.005 * math.sin(n)] for n in range(6)]
     west, east = [*border, [-5, 10], [-5, 0]], [[5, 0], [5, 10], *border[::-1]]
     outlines = [[west, enclave], [east], [enclave[::-1]], None]
-    rows = sorted(simplify_layer(table(spark, SHAPES, list(enumerate(outlines))), "id", 0.2).collect())
+    shapes = table(spark, SHAPES, list(enumerate(outlines)))
+    rows = sorted(simplify_layer(shapes, "id", tolerance=0.2).collect())
 
     assert rows[1].kept_vertices < rows[1].vertices / 4 and rows[3].rings == []
     regions = [jts.region(row.rings) for row in rows]
     together = functools.reduce(jts.either, regions)
     assert together.getNumInteriorRing() == 0
-    assert together.getArea() == pytest.approx(sum(region.getArea() for region in regions), abs=1e-9)
+    areas = [region.getArea() for region in regions]
+    assert together.getArea() == pytest.approx(sum(areas), abs=1e-9)
     assert jts.polygon(rows[0].rings[0]).contains(regions[2]) and regions[2].getArea() > 0
 
 
@@ -161,7 +165,8 @@ def test_thinned_districts_still_share_their_borders(spark, jts, tiny_dir):
         edges = (edge for rings in outlines for ring in rings for edge in itertools.pairwise(ring))
         return Counter(frozenset(map(tuple, edge)) for edge in edges)
 
-    before = {seat["objectid"]: seat["geometry.rings"] or [] for seat in sample_outlines(tiny_dir)[1]}
+    _, seats = sample_outlines(tiny_dir)
+    before = {seat["objectid"]: seat["geometry.rings"] or [] for seat in seats}
     rows = geography.simplify_district_outlines(spark, tiny_dir, tolerance=0.02).collect()
     assert sum(row.kept_vertices for row in rows) < sum(row.vertices for row in rows) / 3
 

@@ -3,7 +3,10 @@
 import pytest
 
 from geospend.cli import QUERIES
+from geospend.operators.districts import district_layer, layer_overview
+from geospend.plans import spending
 from geospend.plans.geocoding import pending_geocode_requests
+from geospend.plans.inputs import FACT_TABLE, Inputs
 from geospend.plans.sql import SqlCatalog
 from tests.comparison import assert_same_rows
 
@@ -24,3 +27,17 @@ def test_pending_requests_are_the_unanswered_addresses(spark, data_dir, duck):
     expected = duck.sql(CATALOG.statement("unanswered_requests")).to_arrow_table()
     assert pending["batch_file"].null_count == 0
     assert_same_rows(pending.drop_columns("batch_file"), expected)
+
+
+def test_centroids_and_district_layer_return_the_rows_of_their_sql(spark, data_dir, duck):
+    inputs = Inputs(spark, data_dir)
+    layer = district_layer(inputs.table("district_features"), inputs.table("state_codes"))
+    stages = {"centroid_lookup": inputs.centroids, "district_overview": layer_overview(layer)}
+    for name, rows in stages.items():
+        assert_same_rows(rows.toArrow(), duck.sql(CATALOG.statement(name)).to_arrow_table())
+
+
+def test_reports_read_a_published_fact_table(spark, data_dir, duck, tmp_path):
+    spending.transaction_districts(spark, data_dir, target=f"{tmp_path}/{FACT_TABLE}")
+    expected = duck.sql(CATALOG.statement("top_vendors_by_district")).to_arrow_table()
+    assert_same_rows(spending.top_vendors_by_district(spark, str(tmp_path)).toArrow(), expected)

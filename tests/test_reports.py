@@ -6,8 +6,8 @@ from decimal import Decimal
 
 import pytest
 
+from geospend.frames import pivot_values
 from geospend.operators.districts import district_layer
-from geospend.operators.frames import pivot_values
 from geospend.reports import agency_pivot, awards, district_spending, map_layers
 from geospend.reports.installations import spending_near_sites
 from tests.builders import action, actions, box, features, table, tuples

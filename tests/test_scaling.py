@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from geospend.operators import frames
+from geospend import frames
 from geospend.operators.addresses import with_location_columns, with_location_id
 from geospend.operators.geocoding import geocode
 from geospend.plans import geography, spending

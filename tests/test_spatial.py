@@ -11,8 +11,7 @@ import pytest
 from geospend.jobs.district_layer import publish_districts
 from geospend.operators.districts import layer_overview
 from geospend.plans.geography import export_district_geojson
-from geospend.schemas import RINGS_TYPE
-from geospend.sinks.tables import NAD83, WEB_MERCATOR
+from geospend.schemas import NAD83, RINGS_TYPE, WEB_MERCATOR
 from geospend.sources.delimited import read_delimited
 from geospend.sources.tables import read_table, table_properties
 from geospend.spatial import intersection, rings
@@ -45,9 +44,11 @@ def test_flawed_rings_are_tidied_and_counted(spark):
     shapes = table(spark, SHAPES, list(enumerate(outlines)))
 
     tidy = rings.tidy_layer(shapes)
-    assert tuples(tidy, "id", "rings")[:3] == [(0, []), (1, []), (2, [[[0, 0], [0, 1], [1, 1], [0, 0]]])]
+    triangle = [[0, 0], [0, 1], [1, 1], [0, 0]]
+    assert tuples(tidy, "id", "rings")[:3] == [(0, []), (1, []), (2, [triangle])]
     assert tuples(rings.tidy_layer(tidy)) == tuples(tidy)
-    assert tuples(rings.describe_rings(shapes, ["id"]))[0] == (2, 3, 4, True, 2 + 2**0.5, 0, 0, 1, 1)
+    described = tuples(rings.describe_rings(shapes, ["id"]))
+    assert described[0] == (2, 3, 4, True, 2 + 2**0.5, 0, 0, 1, 1)
     assert tuples(rings.audit_layer(shapes, ["id"])) == [
         (0, 0, 0, 0, 0, 0, False),
         (1, 0, 0, 0, 0, 0, False),
@@ -60,7 +61,8 @@ def test_flawed_rings_are_tidied_and_counted(spark):
 def test_only_known_coordinate_systems_are_converted(spark):
     shapes = table(spark, SHAPES, [(1, [[[20037508.342789244, 20037508.342789244], [0], None]])])
     vertices = rings.explode_vertices(rings.to_lonlat(shapes, WEB_MERCATOR), ["id"])
-    assert tuples(vertices, "lon", "lat") == [(None, None), (0, None), pytest.approx((180, 85.051129))]
+    corner = pytest.approx((180, 85.051129))
+    assert tuples(vertices, "lon", "lat") == [(None, None), (0, None), corner]
     assert rings.to_lonlat(shapes, NAD83) is shapes
     with pytest.raises(ValueError, match="EPSG:27700"):
         rings.to_lonlat(shapes, "EPSG:27700")
@@ -165,9 +167,11 @@ def test_holes_go_to_the_smallest_shell_that_holds_them(spark):
     stray = box(20, 0, 21, 1)
     outlines = [[pond[::-1], land, lake[::-1], isle, stray[::-1]], [land], []]
     rows = tuples(geojson_features(table(spark, SHAPES, list(enumerate(outlines))), "id", ["id"]))
-    assert [row[1:5] for row in rows] == [("MultiPolygon", 3, 2, 25), ("Polygon", 1, 0, 5), (None, 0, 0, 0)]
+    counts = [row[1:5] for row in rows]
+    assert counts == [("MultiPolygon", 3, 2, 25), ("Polygon", 1, 0, 5), (None, 0, 0, 0)]
+    nested = [[land[::-1], lake], [isle[::-1], pond], [stray[::-1]]]
     assert [json.loads(row[5])["geometry"] for row in rows] == [
-        {"type": "MultiPolygon", "coordinates": [[land[::-1], lake], [isle[::-1], pond], [stray[::-1]]]},
+        {"type": "MultiPolygon", "coordinates": nested},
         {"type": "Polygon", "coordinates": [land[::-1]]},
         None,
     ]
@@ -175,7 +179,7 @@ def test_holes_go_to_the_smallest_shell_that_holds_them(spark):
 
 def test_exported_features_follow_the_right_hand_rule(spark, tiny_dir, tmp_path):
     rows = export_district_geojson(spark, tiny_dir, str(tmp_path)).collect()
-    lines = [line for file in tmp_path.glob("v*/part*") for line in file.read_text("utf-8").splitlines()]
+    lines = "".join(file.read_text("utf-8") for file in tmp_path.glob("v*/part*")).splitlines()
     assert sorted(lines) == sorted(row.feature for row in rows)
     for row in rows:
         geometry = json.loads(row.feature)["geometry"] or {"coordinates": []}
@@ -195,10 +199,12 @@ def test_the_district_layer_is_published_in_three_forms(spark, tmp_path):
     )
     states = table(spark, "state_codes", [("01", "XA", "Xanadu")])
     layer = publish_districts(downloaded, states, str(tmp_path))
-    assert tuples(layer_overview(layer), "rep_name", "district_pretty", "committees", "has_geometry") == [
+    overview = layer_overview(layer)
+    assert tuples(overview, "rep_name", "district_pretty", "committees", "has_geometry") == [
         ("", None, "", False),
         ("Lee", "Xanadu 1st", "2040;party;rules", True),
     ]
     assert table_properties(read_table(spark, f"{tmp_path}/layer")) == {"crs": NAD83}
-    assert read_delimited(spark, f"{tmp_path}/csv").columns[-4:] == ["bioguide_id", "2040", "party_", "rules"]
+    header = read_delimited(spark, f"{tmp_path}/csv").columns
+    assert header[-4:] == ["bioguide_id", "2040", "party_", "rules"]
     assert tuples(spark.read.json(f"{tmp_path}/geojson/v*"), "properties.rules") == [(0,), (1,)]

@@ -7,16 +7,20 @@ import pytest
 from pyspark.errors import PySparkException
 
 from geospend import workspace
-from geospend.schemas import REQUEST_FIELDS, text_schema
+from geospend.schemas import REQUEST_FIELDS, WGS84, text_schema
 from geospend.sinks.exports import write_csv, write_request_batches
-from geospend.sinks.tables import WGS84, write_layer, write_table
+from geospend.sinks.tables import write_layer, write_table
 from geospend.sources import geography
 from geospend.sources.delimited import read_csv_export, read_delimited
 from geospend.sources.geocoder_files import read_requests
 from geospend.sources.tables import read_table, read_table_if_finished, spread, table_properties
 from tests.builders import box, interrupt_latest_write, table, tuples, write_zip
 
-AWKWARD_TEXT = [" a, b ", 'say "x"', '"', "back\\", "\\\"", "a\nb", "a\r\nb", "a\rb", "#1", "é", "007"]
+AWKWARD_TEXT = [
+    *(" a, b ", "#1", "é", "007"),
+    *('say "x"', '"', "back\\", '\\"'),
+    *("a\nb", "a\r\nb", "a\rb"),
+]
 
 
 def test_a_table_can_be_replaced_from_itself_and_survives_a_stopped_write(spark, tmp_path):
@@ -70,9 +74,11 @@ def test_published_geography_files(spark, tmp_path):
     ]
 
     (tmp_path / "states.txt").write_text("STATE|STATEFP|STATENS|STATE_NAME\nXA|01|9|Xanadu\n")
-    assert tuples(geography.read_states(spark, f"{tmp_path}/states.txt")) == [("01", "XA", "Xanadu")]
+    states = geography.read_states(spark, f"{tmp_path}/states.txt")
+    assert tuples(states) == [("01", "XA", "Xanadu")]
 
-    zipped = write_zip(tmp_path / "zcta.zip", {"z.txt": "GEOID|ALAND|INTPTLAT|INTPTLONG\n00601|1|2|-3 "})
+    gazetteer = "GEOID|ALAND|INTPTLAT|INTPTLONG\n00601|1|2|-3 "
+    zipped = write_zip(tmp_path / "zcta.zip", {"z.txt": gazetteer})
     assert tuples(geography.read_zcta_gazetteer(spark, str(zipped))) == [("00601", "2", "-3 ")]
     with pytest.raises(PySparkException, match="must hold .txt files"):
         geography.read_county_gazetteer(spark, str(zipped)).collect()

@@ -108,7 +108,10 @@ def test_progress_counts_lines_however_late(spark, tmp_path):
     source, target, checkpoint = folders(tmp_path)
 
     def run(*lines: tuple[int, int, str | None]) -> list[tuple]:
-        rows = [(0, "f", datetime(2026, 1, day, 0, at, tzinfo=UTC), text) for day, at, text in lines]
+        rows = [
+            (0, "results.csv", datetime(2026, 1, day, 0, minute, tzinfo=UTC), text)
+            for day, minute, text in lines
+        ]
         table(spark, "geocoder_responses", rows).write.parquet(source, "append")
         stream = stream_input(spark, source, "geocoder_responses")
         monitor_geocoder(stream, target, checkpoint).awaitTermination()
