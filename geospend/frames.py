@@ -41,6 +41,15 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
 
 
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Make the join of ``side`` a sort-merge join, for when both sides grow with the data.
+
+    Spark estimates sizes from compressed files and overlooks exploded rows, so left to itself it
+    would broadcast millions of them.
+    """
+    return side.hint("merge")
+
+
 def splittable(aggregate: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its own keys with a side that may have a hot key.
 

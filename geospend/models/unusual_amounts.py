@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geospend.frames import join_null_safe
+from geospend.frames import join_null_safe, never_broadcast, splittable
 from geospend.operators.cleaning import with_amount, with_calendar
 from geospend.schemas import LOCATION_SOURCES, TRANSACTION_KEY
 from geospend.workspace import materialize
@@ -49,8 +49,8 @@ def unusual_amounts(transactions: DataFrame, min_score: float) -> DataFrame:
             f"({level}_sum - size + {_PRIOR_ACTIONS} * {expected})"
             f" / ({level}_actions - 1 + {_PRIOR_ACTIONS})"
         )
-    scored = join_null_safe(actions, _peer_sums(actions), _PEER_GROUPS["vendor"], "inner")
-    scored = scored.selectExpr(
+    peers = never_broadcast(_peer_sums(actions))
+    scored = join_null_safe(actions, peers, _PEER_GROUPS["vendor"], "inner").selectExpr(
         *actions.columns,
         f"pow(10, {expected}) AS typical_amount",
         f"(size - {expected}) / sqrt(greatest({variance}, {_MIN_SPREAD**2}D)) AS score",
@@ -70,5 +70,5 @@ def _peer_sums(actions: DataFrame) -> DataFrame:
     for level in ("agency", "sector"):
         measures = (f"sum(vendor_{of}) AS {level}_{of}" for of in ("actions", "sum", "squares"))
         wider = narrowest.groupBy(*_PEER_GROUPS[level]).agg(*map(F.expr, measures))
-        sums = join_null_safe(sums, wider, _PEER_GROUPS[level], "inner")
+        sums = join_null_safe(sums, splittable(wider), _PEER_GROUPS[level], "left")
     return sums

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geospend.frames import splittable, with_columns_once
+from geospend.frames import never_broadcast, splittable, with_columns_once
 from geospend.functions.geometry import on_globe
 from geospend.functions.keys import public_id
 from geospend.functions.numbers import parse_number
@@ -56,7 +56,7 @@ def address_index(usable: DataFrame) -> DataFrame:
 def look_up(addresses: DataFrame, index: DataFrame) -> DataFrame:
     """Do what :func:`geocode` does, with an :func:`address_index` that is built only once."""
     fits = " AND ".join(f"nullif({field}, '') = point_{field}" for field in ADDRESS)
-    answers = addresses.join(splittable(index), F.expr(fits), "left")
+    answers = addresses.join(never_broadcast(splittable(index)), F.expr(fits), "left")
     unknown = {"match": NO_MATCH, "candidates": 0}
     return answers.drop(*(f"point_{field}" for field in ADDRESS)).fillna(unknown)
 
@@ -107,7 +107,7 @@ def latest_answers(parsed: DataFrame) -> DataFrame:
 
 def unanswered(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """The requests whose ``id`` has no answer yet. A No_Match or a Tie is an answer."""
-    return requests.join(answers.select("id"), "id", "left_anti")
+    return requests.join(never_broadcast(answers.select("id")), "id", "left_anti")
 
 
 def as_requests(addresses: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geospend.frames import splittable
+from geospend.frames import never_broadcast, splittable
 from geospend.schemas import ADDRESS
 from geospend.workspace import materialize
 
@@ -27,9 +27,10 @@ def fuzzy_matches(unmatched: DataFrame, points: DataFrame, crowded_from: int = 6
     crowded = streets.groupBy(*_HOUSE).agg(F.expr("count(*) AS streets"))
     crowded = crowded.where(f"streets >= {crowded_from:d}")
 
+    known = _with_signatures(streets, "matched_street", crowded)
     candidates = (
         _with_signatures(_with_house(unmatched.select(*ADDRESS)), "address", crowded)
-        .join(_with_signatures(streets, "matched_street", crowded), [*_HOUSE, "signature"])
+        .join(never_broadcast(known), [*_HOUSE, "signature"])
         .withColumn("edits", F.levenshtein("address", "matched_street", _MAX_EDITS))
         .where("edits >= 0")
     )

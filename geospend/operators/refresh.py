@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geospend.frames import join_null_safe, splittable
+from geospend.frames import join_null_safe, never_broadcast, splittable
 from geospend.operators.addresses import with_location_fields
 from geospend.operators.fallback import matched_locations, tier_number
 from geospend.operators.geocoding import MATCH, by_match
@@ -30,7 +30,7 @@ def with_history(locations: DataFrame, previous: DataFrame | None) -> DataFrame:
     """Add whether the ``previous`` table has ``seen`` the address, and its ``earlier`` point."""
     if previous is None:
         return locations.selectExpr("*", f"{_NO_POINT} AS earlier", "false AS seen")
-    known = splittable(known_addresses(previous)).selectExpr("*", "true AS seen")
+    known = never_broadcast(splittable(known_addresses(previous))).selectExpr("*", "true AS seen")
     return join_null_safe(locations, known, ADDRESS, "left").fillna({"seen": False})
 
 
@@ -51,8 +51,8 @@ def match_incrementally(locations: DataFrame, geocoder: Geocoder) -> DataFrame:
         axis: F.expr(f"if(earlier.match = '{MATCH}', earlier.{axis}, {axis})")
         for axis in ("lat", "lon")
     }
-    answered = join_null_safe(locations, splittable(found), ADDRESS, "left").withColumns(exact)
-    return matched_locations(answered, "earlier")
+    answered = join_null_safe(locations, never_broadcast(splittable(found)), ADDRESS, "left")
+    return matched_locations(answered.withColumns(exact), "earlier")
 
 
 def points_to_store(filled: DataFrame, null_safe: bool) -> DataFrame:

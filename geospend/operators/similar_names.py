@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geospend.frames import splittable
+from geospend.frames import never_broadcast, splittable
 from geospend.workspace import materialize
 
 # Names with more trigrams than this are joined on single ones: they have rare ones to spare, and
@@ -33,7 +33,7 @@ def similar_names(transactions: DataFrame, threshold: float = 0.7) -> DataFrame:
 
     needed = _ceil_times("(size + other_size)", least / (1 + least))
     shared = "size(array_intersect(trigrams, other_trigrams))"
-    similar = smaller.join(larger.hint("merge"), ["signature", "state"]).where(
+    similar = smaller.join(never_broadcast(larger), ["signature", "state"]).where(
         "(size < other_size OR (size = other_size AND name < other))"
         f" AND least(possible, other_possible) >= {needed} AND {shared} >= {needed}"
     )

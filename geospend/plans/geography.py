@@ -7,7 +7,7 @@ from geospend.operators import districts
 from geospend.plans.inputs import Inputs
 from geospend.schemas import WEB_MERCATOR, WGS84
 from geospend.sinks.exports import write_geojson
-from geospend.sinks.tables import write_layer
+from geospend.sinks.tables import write_layer, write_table
 from geospend.sources.tables import spread
 from geospend.spatial import intersection, overlay, rings
 from geospend.spatial.containment import assign_district
@@ -17,10 +17,11 @@ from geospend.workspace import materialize, scratch_folder
 _SHAPE = ("layer", "shape_id")
 
 
-def committee_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of the wide table that has one 0/1 column per committee for every district."""
+def committee_flags(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the wide table of districts with one 0/1 column per committee, and list its cells."""
     seats = districts.drop_unassigned(Inputs(spark, data_dir).features)
-    return districts.committee_cells(districts.with_committee_flags(seats, ["objectid", "geoid"]))
+    wide = districts.with_committee_flags(seats, keep=["objectid", "geoid"])
+    return districts.committee_cells(write_table(wide, target or scratch_folder(spark, "flags")))
 
 
 def normalize_rings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Folder listings through Hadoop, so that they work wherever Spark can read and write."""
+"""File system access through Hadoop, so that it works wherever Spark can read and write."""
 
+import contextlib
 import re
 import uuid
 
@@ -20,6 +21,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def parquet_size(spark: SparkSession, file: str) -> tuple[int, int]:
+    """The numbers of row groups and of rows in a Parquet file's footer."""
+    _, location = _locate(spark, file)
+    opener = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with contextlib.closing(opener.open(spark._jsc.hadoopConfiguration(), location)) as reader:
+        return reader.getRowGroups().size(), reader.getRecordCount()
+
+
 def make_session_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a folder with a new, random name, which is removed when the application ends."""
     folder = f"{parent}/{label}-{uuid.uuid4().hex}"

@@ -3,13 +3,11 @@
 from datetime import date
 from urllib.parse import unquote
 
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from geospend.schemas import INPUT_SCHEMAS
-from geospend.sources.files import finished_versions, latest_version, readable_path
-from geospend.sources.zip_members import arrow_path
+from geospend.sources.files import finished_versions, latest_version, parquet_size, readable_path
 
 PROPERTIES_KEY = "table_properties"
 STAMP_PROPERTY = "last_modified_date"
@@ -40,7 +38,7 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the planner knows to be empty, so that joins and unions with it vanish."""
-    return spark.range(1).selectExpr(f"CAST(NULL AS struct<{schema}>) AS r").select("r.*").limit(0)
+    return spark.sql(f"SELECT r.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS r) WHERE false")
 
 
 def spread(scan: DataFrame, *by: str, min_rows: int = 10_000) -> DataFrame:
@@ -50,14 +48,12 @@ def spread(scan: DataFrame, *by: str, min_rows: int = 10_000) -> DataFrame:
     per row; it leaves large tables, which have row groups enough, as they are. Rows that are equal
     in ``by`` stay together.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     files = scan.inputFiles()
     if not files or 2 * len(files) > cores or not all(f.endswith(".parquet") for f in files):
         return scan
-    locations = (arrow_path(unquote(file)) for file in files)
-    footers = [pq.read_metadata(path, filesystem=file_system) for file_system, path in locations]
-    row_groups = sum(footer.num_row_groups for footer in footers)
-    rows = sum(footer.num_rows for footer in footers)
+    row_groups, rows = map(sum, zip(*(parquet_size(spark, unquote(file)) for file in files)))
     return scan if 2 * row_groups > cores or rows < min_rows else scan.repartition(cores, *by)
 
 

@@ -19,6 +19,7 @@ from geospend.workspace import ship_with_tasks
 ship_with_tasks(__name__)
 
 _BLOCK_BYTES = 8 << 20
+_SMALL_ARCHIVE_BYTES = 1 << 20
 
 # Signs of a damaged, encrypted or exotic archive. I/O errors are not among them: those fail the
 # task, so that Spark tries it again and a passing outage never costs records.
@@ -46,10 +47,12 @@ def arrow_path(uri: str) -> tuple[pa.fs.FileSystem, str]:
 
 @contextlib.contextmanager
 def open_archive(uri: str) -> Iterator[zipfile.ZipFile]:
-    """Open an archive for ranged reads, wherever it is stored."""
+    """Open an archive wherever it is stored: a small one in one request, a large one by ranges."""
     file_system, path = arrow_path(uri)
-    with file_system.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
-        yield archive
+    with file_system.open_input_file(path) as file:
+        source = io.BytesIO(file.read()) if file.size() <= _SMALL_ARCHIVE_BYTES else file
+        with zipfile.ZipFile(source) as archive:
+            yield archive
 
 
 def read_header(archive: zipfile.ZipFile, member: zipfile.ZipInfo, separator: str) -> list[str]:

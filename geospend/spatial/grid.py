@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geospend.frames import never_broadcast
 from geospend.functions import geometry as geo
 
 CELL = ["grid_row", "grid_column"]
@@ -101,8 +102,10 @@ def nearby_edge_pairs(edges: DataFrame, keys: Sequence[str], tolerance: float =
         )
 
     # Of the cells that two boxes share, only the lower left one reports the pair.
-    pairs = as_side("a").join(as_side("b").hint("merge"), [*CELL, *keys]).where(
-        "(a_bottom OR b_bottom) AND (a_left OR b_left)"
-        f" AND a < b AND {geo.boxes_meet('a', 'b', tolerance)}"
+    return (
+        as_side("a")
+        .join(never_broadcast(as_side("b")), [*CELL, *keys])
+        .where("(a_bottom OR b_bottom) AND (a_left OR b_left)")
+        .where(f"a < b AND {geo.boxes_meet('a', 'b', tolerance)}")
+        .selectExpr(*keys, "a", "b")
     )
-    return pairs.selectExpr(*keys, "a", "b")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geospend.frames import never_broadcast
 from geospend.functions import geometry as geo
 from geospend.spatial.containment import covering_pairs, district_index
 from geospend.spatial.grid import CELL, DISTRICT_GRID, SITE_GRID, outline_index
@@ -25,7 +26,7 @@ def meeting_pairs(sites: DataFrame, districts: DataFrame) -> DataFrame:
         f"edge_no = 0 AND grid_row = {grid.row('edge.y1')}"
         f" AND {geo.covers('edges', 'edge.x1', 'edge.y1')}"
     )
-    reaching_in = in_cells.join(district_index(districts, grid), CELL).where(
+    reaching_in = in_cells.join(never_broadcast(district_index(districts, grid)), CELL).where(
         f"min_x <= {geo.east('edge')} AND {geo.west('edge')} <= max_x"
         f" AND ({ring_starts_inside} OR exists(edges, e -> {geo.edges_meet('e', 'edge')}))"
     )
@@ -57,6 +58,6 @@ def sites_in_districts(sites: DataFrame, districts: DataFrame) -> DataFrame:
 def neighbour_pairs(districts: DataFrame) -> DataFrame:
     """Each ``geoid`` with every ``neighbor`` that has one of its edges; a corner is not enough."""
     owners = explode_edges(districts, ["geoid"]).selectExpr("edge.*", "geoid")
-    across = owners.withColumnRenamed("geoid", "neighbor").hint("merge")
+    across = never_broadcast(owners.withColumnRenamed("geoid", "neighbor"))
     shared = owners.join(across, ["x1", "y1", "x2", "y2"]).where("geoid != neighbor")
     return shared.select("geoid", "neighbor").distinct()

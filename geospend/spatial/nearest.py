@@ -1,4 +1,10 @@
-"""The nearest target within a radius, exactly, anywhere on the globe."""
+"""The nearest target within a radius, exactly, anywhere on the globe.
+
+Positions are placed in space, where neither the poles nor the 180th meridian are special. Points
+are gathered in small *boxes*, and each box keeps only the targets that can be the nearest for some
+point in it. A crowded city thus costs its points plus its targets, where comparing everything
+within the radius would cost their product. Boxes find their targets through larger *blocks*.
+"""
 
 import itertools
 import math
@@ -6,75 +12,67 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geospend.frames import never_broadcast
 from geospend.functions.geometry import EARTH_RADIUS_KM, distance_km
-from geospend.workspace import materialize
+from geospend.workspace import concurrently, materialize
 
-_AXES = ("x", "y", "z")
-_BOX = [f"box_{axis}" for axis in _AXES]
-_BLOCK = [f"block_{axis}" for axis in _AXES]
+_BOX = ["box_x", "box_y", "box_z"]
+_BLOCK = ["block_x", "block_y", "block_z"]
 _BOXES_PER_RADIUS = 16
 
 
 def nearest_within(points: DataFrame, targets: DataFrame, key: str, radius_km: float) -> DataFrame:
     """For each distinct ``lat``, ``lon`` with a target in reach: its ``key`` and ``distance_km``.
 
-    Ties go to the smallest key. Positions are placed in space, where neither the poles nor the
-    180th meridian are special. Points are gathered in small boxes, and each box keeps only the
-    targets that can be the nearest for some point in it. A crowded city thus costs its points
-    plus its targets, where comparing everything within the radius would cost their product.
+    Ties go to the smallest key.
     """
-    box = radius_km / _BOXES_PER_RADIUS
-    # No point is further than this from the centre of its box, with room for rounding.
-    slack = box * math.sqrt(3) / 2 * 1.001
-    reach = radius_km + slack
-
-    positions = _in_space(points.select("lat", "lon").distinct())
-    numbers = (f"floor({axis} / {box}D) AS box_{axis}" for axis in _AXES)
-    positions = materialize(positions.selectExpr("lat", "lon", *numbers))
-
-    # A block is twice the reach wide, so all that a box can reach lies in eight of them.
-    corners = ", ".join(map(str, itertools.product((0, 1), repeat=3)))
-    boxes = (
-        positions.select(*_BOX)
-        .distinct()
-        .selectExpr("*", *(f"(box_{axis} + 0.5D) * {box}D AS centre_{axis}" for axis in _AXES))
-        .selectExpr("*", f"inline(array({corners})) AS (step_x, step_y, step_z)")
-    )
-    boxes = boxes.selectExpr(
-        "*",
-        *(
-            f"floor((centre_{axis} - {reach}D) / {2 * reach}D) + step_{axis} AS block_{axis}"
-            for axis in _AXES
-        ),
+    box_km = radius_km / _BOXES_PER_RADIUS
+    boxed = _in_space(points.select("lat", "lon").distinct()).selectExpr(
+        "lat", "lon", *(f"floor({axis} / {box_km}D) AS box_{axis}" for axis in "xyz")
     )
-    spots = _in_space(targets.groupBy("lat", "lon").agg(F.min(key).alias(key))).selectExpr(
-        key,
-        "lat AS target_lat",
-        "lon AS target_lon",
-        *_AXES,
-        *(f"floor({axis} / {2 * reach}D) AS block_{axis}" for axis in _AXES),
+    placed = _in_space(targets.groupBy("lat", "lon").agg(F.min(key).alias(key)))
+    positions, spots = concurrently(
+        points.sparkSession,
+        lambda: materialize(boxed),
+        lambda: materialize(placed.withColumnsRenamed({"lat": "target_lat", "lon": "target_lon"})),
     )
-    squares = " + ".join(f"({axis} - centre_{axis}) * ({axis} - centre_{axis})" for axis in _AXES)
-    chord = f"sqrt({squares})"
-
-    spots = materialize(spots)
-    closest = (
-        boxes.join(spots, _BLOCK)
-        .where(f"{chord} <= {reach}D")
-        .groupBy(*_BOX)
-        .agg(F.expr(f"least(min({chord}) + {2 * slack}D, {reach}D) AS horizon"))
-    )
-    contenders = boxes.join(closest, _BOX).join(spots, _BLOCK).where(f"{chord} <= horizon")
+    contenders = _contenders(positions.select(*_BOX).distinct(), spots, box_km, radius_km)
     distance = distance_km("lat", "lon", "target_lat", "target_lon")
     return (
-        positions.join(contenders.select(*_BOX, key, "target_lat", "target_lon"), _BOX)
+        positions.join(never_broadcast(contenders), _BOX)
         .groupBy("lat", "lon")
         .agg(F.expr(f"min(struct({distance} AS distance_km, {key})) AS nearest"))
         .select("lat", "lon", f"nearest.{key}", "nearest.distance_km")
-        .where(f"distance_km <= {float(radius_km)}D")
+        .where(F.col("distance_km") <= radius_km)
     )
 
 
+def _contenders(boxes: DataFrame, spots: DataFrame, box_km: float, radius_km: float) -> DataFrame:
+    """Each box with the targets that are at most a box's diagonal further than its closest."""
+    # No point is further than this from the centre of its box, with room for rounding.
+    slack = box_km * math.sqrt(3) / 2 * 1.001
+    reach = radius_km + slack
+    # A block is twice the reach wide, so all that a box can reach lies in eight of them.
+    block_km = 2 * reach
+    steps = ", ".join(map(str, itertools.product((0, 1), repeat=3)))
+    centre = {axis: f"(box_{axis} + 0.5D) * {box_km}D" for axis in "xyz"}
+    reached = [f"floor(({centre[a]} - {reach}D) / {block_km}D) + step_{a} block_{a}" for a in "xyz"]
+    squares = " + ".join(f"({a} - {centre[a]}) * ({a} - {centre[a]})" for a in "xyz")
+    in_blocks = spots.selectExpr("*", *(f"floor({a} / {block_km}D) AS block_{a}" for a in "xyz"))
+
+    def with_targets(rows: DataFrame) -> DataFrame:
+        return (
+            rows.selectExpr("*", f"inline(array({steps})) AS (step_x, step_y, step_z)")
+            .selectExpr("*", *reached)
+            .join(never_broadcast(in_blocks), _BLOCK)
+            .withColumn("chord", F.expr(f"sqrt({squares})"))
+        )
+
+    horizon = F.expr(f"least(min(chord) + {2 * slack}D, {reach}D) AS horizon")
+    horizons = with_targets(boxes).where(f"chord <= {reach}D").groupBy(*_BOX).agg(horizon)
+    return with_targets(horizons).where("chord <= horizon")
+
+
 def _in_space(df: DataFrame) -> DataFrame:
     """Add ``x``, ``y`` and ``z`` in kilometres from the centre of the Earth."""
     return df.selectExpr(

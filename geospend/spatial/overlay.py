@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geospend.frames import never_broadcast
 from geospend.functions import geometry as geo
 from geospend.spatial.grid import DISTRICT_GRID, nearby_edge_pairs
 from geospend.spatial.intersection import meeting_pairs
@@ -191,7 +192,7 @@ def _sides(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
     itself = f"obstacle = {segment}"
     ahead = geo.crosses_ray("obstacle", "((x1 + x2) / 2)", "((y1 + y2) / 2)")
     rays = (
-        probes.join(obstacles.hint("merge"), ["band", *keys])
+        probes.join(never_broadcast(obstacles), ["band", *keys])
         .where(f"{itself} OR {ahead}")
         .groupBy("band", *keys, *_SEGMENT, "mask")
         .agg(

@@ -8,7 +8,7 @@ from geospend.jobs.loads import YearlyMaster
 from geospend.jobs.master import report_skipped
 from geospend.sources.archives import ARCHIVE_SUFFIX, inspect_archives, read_members
 from geospend.sources.files import qualified
-from geospend.streaming.runner import start
+from geospend.streaming.runner import arriving_files, start
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -27,13 +27,11 @@ def ingest_archives(
     parsed at all, and unreadable archives are listed in ``<target>/skipped``. Unfinished
     downloads have another ending and are not seen until they are renamed.
     """
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{ARCHIVE_SUFFIX}")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = arriving_files(spark, files_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
+    files = reader.load(source, pathGlobFilter=f"*{ARCHIVE_SUFFIX}")
     below_root = len(qualified(spark, source).rstrip("/")) + 2
     # Only paths are streamed: ``content`` is never selected, so it is never loaded.
-    arrivals = reader.load(source).selectExpr(f"substr(path, {below_root}) AS path", "path AS uri")
+    arrivals = files.selectExpr(f"substr(path, {below_root}) AS path", "path AS uri")
 
     def take_in(archives: DataFrame, batch_id: int) -> None:
         _take_in(archives, target)

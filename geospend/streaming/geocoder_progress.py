@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from geospend.functions.numbers import ratio
 from geospend.operators.geocoding import MATCH, NO_MATCH, TIE, parse_responses
 from geospend.sinks.tables import write_version
-from geospend.streaming.runner import start
+from geospend.streaming.runner import start, state_partitions
+
+_STATE_PARTITIONS = 2
 
 
 def progress_by_window(responses: DataFrame, window: str = "15 minutes") -> DataFrame:
@@ -37,4 +39,5 @@ def monitor_geocoder(
         write_version(progress, target)
 
     writer = progress_by_window(responses).writeStream.outputMode("complete").foreachBatch(publish)
-    return start(writer, checkpoint, interval)
+    with state_partitions(responses.sparkSession, _STATE_PARTITIONS):
+        return start(writer, checkpoint, interval)

@@ -1,19 +1,28 @@
 """What the streaming jobs share: their file source and how they are started."""
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from geospend.schemas import INPUT_SCHEMAS
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of new files in all subfolders, in order of their modification time."""
+    # By default Spark ignores a new file that is dated a week before the newest, as a copy may be.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
 
 def stream_input(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in ``folder``, with the declared schema of an input table."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return arriving_files(spark, files_per_batch).schema(INPUT_SCHEMAS[name]).parquet(folder)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -23,3 +32,17 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Streams that are first started within this block keep their state in ``count`` partitions.
+
+    A stream copies the session's number of shuffle partitions and is never coalesced at run time.
+    """
+    before = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)

@@ -116,6 +116,15 @@ def test_damage_anywhere_in_an_archive_never_stops_the_job_or_alters_records(spa
     assert records == [("1", "2")] * found.where("status = 'read'").count()
 
 
+def test_a_large_archive_is_read_by_ranges(spark, tmp_path):
+    padding = random.Random(0).randbytes(2 << 20)
+    whole = write_zip(tmp_path / "whole.zip", {"padding.bin": padding, "d.csv": "a,b\n1,2\n"})
+    (tmp_path / "headless.zip").write_bytes(whole.read_bytes().replace(b"PK\x03\x04", b"????"))
+    (tmp_path / "cut.zip").write_bytes(whole.read_bytes()[:-9])
+    found = archives.inspect_archives(archives.list_archives(spark, str(tmp_path)), LAYOUT)
+    assert tuples(archives.read_members(found, LAYOUT)) == [("whole.zip", 1, "1", "2")]
+
+
 def test_an_oversized_member_is_spread_over_tasks(spark, tmp_path):
     large = "a,b\n" + "".join(f"{number},x\n" for number in range(1000))
     write_zip(tmp_path / "a.zip", {"large.csv": large, "small.csv": "a\n-1\n"})

@@ -1,5 +1,7 @@
 """Every named query that SQL can state returns the rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from geospend.cli import QUERIES
@@ -8,36 +10,52 @@ from geospend.plans import spending
 from geospend.plans.geocoding import pending_geocode_requests
 from geospend.plans.inputs import FACT_TABLE, Inputs
 from geospend.plans.sql import SqlCatalog
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, duckdb_over
 
 CATALOG = SqlCatalog()
+STATED = {query.__name__: query for query in QUERIES if query.__name__ in CATALOG}
+
+
+def rows_of_sql(name: str, data_dir: str):
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(CATALOG.statement(name)).to_arrow_table()
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, data_dir, request):
+    """The selected queries and their SQL, run a few at a time since each leaves most cores idle."""
+
+    def run(name: str) -> tuple:
+        return STATED[name](spark, data_dir).toArrow(), rows_of_sql(name, data_dir)
+
+    tests = (item for item in request.session.items if "outcomes" in item.fixturenames)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in (t.callspec.params["name"] for t in tests)}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "query", [query for query in QUERIES if query.__name__ in CATALOG], ids=lambda q: q.__name__
-)
-def test_query_returns_the_rows_of_its_sql(spark, data_dir, duck, query):
-    expected = duck.sql(CATALOG.statement(query.__name__)).to_arrow_table()
+@pytest.mark.parametrize("name", STATED)
+def test_query_returns_the_rows_of_its_sql(outcomes, name):
+    actual, expected = outcomes[name].result()
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir).toArrow(), expected)
+    assert_same_rows(actual, expected)
 
 
-def test_pending_requests_are_the_unanswered_addresses(spark, data_dir, duck):
+def test_pending_requests_are_the_unanswered_addresses(spark, data_dir):
     pending = pending_geocode_requests(spark, data_dir).toArrow()
-    expected = duck.sql(CATALOG.statement("unanswered_requests")).to_arrow_table()
     assert pending["batch_file"].null_count == 0
+    expected = rows_of_sql("unanswered_requests", data_dir)
     assert_same_rows(pending.drop_columns("batch_file"), expected)
 
 
-def test_centroids_and_district_layer_return_the_rows_of_their_sql(spark, data_dir, duck):
+def test_centroids_and_district_layer_return_the_rows_of_their_sql(spark, data_dir):
     inputs = Inputs(spark, data_dir)
+    assert_same_rows(inputs.centroids.toArrow(), rows_of_sql("centroid_lookup", data_dir))
     layer = district_layer(inputs.table("district_features"), inputs.table("state_codes"))
-    stages = {"centroid_lookup": inputs.centroids, "district_overview": layer_overview(layer)}
-    for name, rows in stages.items():
-        assert_same_rows(rows.toArrow(), duck.sql(CATALOG.statement(name)).to_arrow_table())
+    assert_same_rows(layer_overview(layer).toArrow(), rows_of_sql("district_overview", data_dir))
 
 
-def test_reports_read_a_published_fact_table(spark, data_dir, duck, tmp_path):
+def test_reports_read_a_published_fact_table(spark, data_dir, tmp_path):
     spending.transaction_districts(spark, data_dir, target=f"{tmp_path}/{FACT_TABLE}")
-    expected = duck.sql(CATALOG.statement("top_vendors_by_district")).to_arrow_table()
-    assert_same_rows(spending.top_vendors_by_district(spark, str(tmp_path)).toArrow(), expected)
+    report = spending.top_vendors_by_district(spark, str(tmp_path))
+    assert_same_rows(report.toArrow(), rows_of_sql("top_vendors_by_district", data_dir))

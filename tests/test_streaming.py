@@ -63,8 +63,10 @@ def test_archives_are_taken_in_once(spark, tmp_path):
     arrive("", 2021, 9).write_bytes(b"PK, cut short for this test")
     write_zip(arrive("", 2022, 7), members={})
     assert run() == ["kept", "kept", "newer"]
-    skipped = tuples(read_delimited(spark, f"{target}/skipped"))
-    assert skipped == [("FY2021_097_Contracts_Full_20260906.zip", None, "bad_archive")]
+    assert tuples(read_delimited(spark, f"{target}/skipped")) == [
+        ("FY2021_097_Contracts_Full_20260906.zip", None, "bad_archive"),
+        ("FY2022_097_Contracts_Full_20260706.zip", None, "no_members"),
+    ]
 
 
 def test_each_address_is_looked_up_once(spark, tmp_path):
