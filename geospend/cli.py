@@ -60,8 +60,13 @@ def geocode_file(
     target: str,
     responses: str | None = None,
     columns: Sequence[str] = (),
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """Geocode an address CSV in batches. Map its columns with ``--columns theirs=ours ...``."""
+    """Geocode an address CSV in batches, resuming from saved results.
+
+    Map its columns with ``--columns theirs=ours ...``. If no field holds a line break, say
+    ``--no-line-breaks`` so that a large file is read in parallel.
+    """
     mapping = dict(pair.rsplit("=", 1) for pair in columns)
     return address_batches.geocode_address_file(
         spark,
@@ -70,6 +75,7 @@ def geocode_file(
         _input_at(spark, address_points, "address_points"),
         read_response_lines(spark, responses) if responses else None,
         mapping or address_batches.DEFAULT_COLUMN_MAPPING,
+        line_breaks=line_breaks,
     )
 
 
@@ -193,6 +199,7 @@ QUERIES = tuple(
 def build_parser() -> argparse.ArgumentParser:
     """The parser, with a subcommand for every job and, under ``query``, for every named query."""
     parser = argparse.ArgumentParser(prog="geospend", allow_abbrev=False)
+    parser.add_argument("--conf", action="append", metavar="NAME=VALUE", help="a Spark setting")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         _add_command(jobs, job)
@@ -210,8 +217,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     function, save = options.pop("function"), options.pop("save", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("geospend").setLevel(logging.INFO)
+    settings = dict(pair.split("=", 1) for pair in options.pop("conf") or ())
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
     try:
-        result = function(SparkSession.getActiveSession() or build_session(), **options)
+        result = function(spark, **options)
     except (FileNotFoundError, ValueError) as error:
         raise SystemExit(f"geospend: {error}") from error
     if save:

@@ -33,12 +33,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
+def is_small(narrow: DataFrame) -> bool:
+    """Count a stored table of short rows, and tell whether it can be broadcast."""
+    return narrow.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """Count a stored table of short rows, and mark it for broadcast only if it is small.
+    """Mark a stored table of short rows for broadcast if it :func:`is_small`.
 
     Spark would notice a small side too, but only after shuffling the large one.
     """
-    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
+    return F.broadcast(narrow) if is_small(narrow) else narrow
 
 
 def never_broadcast(side: DataFrame) -> DataFrame:

@@ -44,6 +44,7 @@ def geocode_address_file(
     responses: DataFrame | None = None,
     mapping: Mapping[str, str] = DEFAULT_COLUMN_MAPPING,
     batch_rows: int = REQUEST_BATCH_ROWS,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Geocode the address CSV at ``source``, whose ids are unique, into ``<target>/geocoded``.
 
@@ -52,10 +53,11 @@ def geocode_address_file(
     are committed as their batches finish, so a restart asks only for what is still open.
     Returns the results, with the overall ``match_rate`` in every row.
     """
-    requests = map_columns(read_delimited(spark, source), mapping, REQUEST_FIELDS)
+    addresses = read_delimited(spark, source, line_breaks=line_breaks)
+    mapped = map_columns(addresses, mapping, REQUEST_FIELDS)
     requests, saved, index = concurrently(
         spark,
-        lambda: materialize(requests.hint("rebalance")),
+        lambda: materialize(mapped.hint("rebalance")),
         lambda: _saved_answers(spark, responses),
         lambda: materialize(geocoding.address_index(geocoding.usable_points(address_points))),
     )

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geospend.frames import broadcast_if_small, with_columns_once
+from geospend.frames import broadcast_if_small, is_small, never_broadcast, with_columns_once
 from geospend.functions.keys import fingerprint, public_id
 from geospend.functions.numbers import total
 from geospend.operators.cleaning import clean_vendor, cleaned_address, with_amount
-from geospend.schemas import ADDRESS, LOCATION_SOURCES, RECIPIENT_ADDRESS
+from geospend.schemas import ADDRESS, LOCATION_SOURCES, RECIPIENT_ADDRESS, TRANSACTION_KEY
 
 # The published columns from which a location is derived.
 SPELLING = (
@@ -78,12 +78,25 @@ def first_sightings(transactions: DataFrame) -> DataFrame:
     )
 
 
-def with_location_columns(transactions: DataFrame, by_location: DataFrame) -> DataFrame:
+def with_location_columns(
+    transactions: DataFrame, by_location: DataFrame, rows_per_salt: int = 250_000
+) -> DataFrame:
     """Add to each transaction what the stored table ``by_location`` has for its ``location_id``.
 
-    This is the only join that touches all transactions. If the locations are few, the
-    transactions are not shuffled at all. Otherwise the right side is unique and the key is never
-    null, so adaptive execution can split the partition of a dominant vendor.
+    This is the only join that touches all transactions. If the locations are few, they are
+    broadcast and the transactions are not shuffled at all. Otherwise a location is repeated once
+    per ``rows_per_salt`` of its ``transactions``, which are dealt out among the copies, so that
+    a dominant vendor is spread over as many tasks as it needs.
     """
     keyed = with_location_id(transactions)
-    return keyed.join(broadcast_if_small(by_location), "location_id", "left").drop("location_id")
+    if is_small(by_location):
+        lookup = F.broadcast(by_location.drop("transactions"))
+        return keyed.join(lookup, "location_id", "left").drop("location_id")
+
+    sized = by_location.withColumn("salts", F.expr(f"ceil(transactions / {rows_per_salt:d})"))
+    busy = broadcast_if_small(sized.where("salts > 1").select("location_id", "salts"))
+    salt = F.expr(f"pmod(xxhash64({TRANSACTION_KEY}, action_date), coalesce(salts, 1))")
+    salted = keyed.join(busy, "location_id", "left").withColumn("salt", salt)
+    copies = sized.withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
+    joined = salted.join(never_broadcast(copies), ["location_id", "salt"], "left")
+    return joined.drop("location_id", "salt", "salts", "transactions")

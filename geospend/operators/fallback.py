@@ -44,6 +44,9 @@ TIERS = (
     Tier("CD Only", ("cd",)),
 )
 
+# What stands for a location in the narrow tables; its size tells how far to salt its join.
+_ROW = ["location_id", "transactions"]
+
 
 def tier_label(tiers: Sequence[Tier] = TIERS) -> Column:
     """The ``match`` label of the column ``tier``."""
@@ -76,9 +79,10 @@ def gazetteer_centroids(counties: DataFrame, zctas: DataFrame) -> DataFrame:
 def matched_locations(geocoded: DataFrame, *carried: str) -> DataFrame:
     """Store geocoded locations for the fallback, which reads them as donors and as takers.
 
-    Each row needs a unique ``location_id``. The columns named in ``carried`` are kept too.
+    Each row needs a unique ``location_id`` and its number of ``transactions``. The columns named
+    in ``carried`` are kept too.
     """
-    return materialize(geocoded.selectExpr("location_id", *LOCATION, "lat", "lon", *carried))
+    return materialize(geocoded.selectExpr(*_ROW, *LOCATION, "lat", "lon", *carried))
 
 
 def tier_keys(
@@ -133,7 +137,7 @@ def fill_coordinates(
     borrowed = _borrowed_points(matched, centroids, tiers)
     point = "if(lat IS NULL, borrowed, struct(lat, lon, 0 AS tier)) AS point"
     return (
-        matched.join(borrowed, "location_id", "left")
+        matched.join(borrowed, _ROW, "left")
         .selectExpr("* EXCEPT (lat, lon, borrowed)", point)
         .selectExpr("* EXCEPT (point)", "point.*")
         .withColumn("match", tier_label(tiers))
@@ -143,19 +147,19 @@ def fill_coordinates(
 def located_points(
     matched: DataFrame, centroids: DataFrame, tiers: Sequence[Tier] = TIERS
 ) -> DataFrame:
-    """The points of :func:`fill_coordinates` by ``location_id`` alone, which saves a join."""
-    exact = matched.where("lat IS NOT NULL").selectExpr("location_id", "lat", "lon", "0 AS tier")
-    borrowed = _borrowed_points(matched, centroids, tiers).selectExpr("location_id", "borrowed.*")
+    """The points of :func:`fill_coordinates` without the location fields, which saves a join."""
+    exact = matched.where("lat IS NOT NULL").selectExpr(*_ROW, "lat", "lon", "0 AS tier")
+    borrowed = _borrowed_points(matched, centroids, tiers).selectExpr(*_ROW, "borrowed.*")
     return exact.union(borrowed).withColumn("match", tier_label(tiers))
 
 
 def _borrowed_points(matched: DataFrame, centroids: DataFrame, tiers: Sequence[Tier]) -> DataFrame:
     offers = donor_lookups(matched, tiers).selectExpr("tier", "key", "lat", "lon")
     offers = offers.unionByName(centroid_offers(centroids, tiers))
-    wanted = tier_keys(matched.where("lat IS NULL"), tiers).selectExpr("location_id", "tier", "key")
+    wanted = tier_keys(matched.where("lat IS NULL"), tiers).selectExpr(*_ROW, "tier", "key")
     offered = wanted.join(never_broadcast(offers), ["key", "tier"])
     first = "struct(min_by(lat, tier) AS lat, min_by(lon, tier) AS lon, min(tier) AS tier)"
-    return offered.groupBy("location_id").agg(F.expr(f"{first} AS borrowed"))
+    return offered.groupBy(*_ROW).agg(F.expr(f"{first} AS borrowed"))
 
 
 def _zcta_entries(gazetteer: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def match_incrementally(locations: DataFrame, geocoder: Geocoder) -> DataFrame:
 
     An address that has been seen keeps its exact point. If it has none, it is not tried again.
     """
-    locations = materialize(locations.selectExpr("location_id", *LOCATION, "earlier", "seen"))
+    needed = ("location_id", "transactions", *LOCATION, "earlier", "seen")
+    locations = materialize(locations.selectExpr(*needed))
     answers = geocoder(unseen_addresses(locations))
     found = by_match(answers, "exact").selectExpr(*ADDRESS, "lat", "lon")
     exact = {
@@ -71,4 +72,4 @@ def points_to_store(filled: DataFrame, null_safe: bool) -> DataFrame:
              WHEN earlier.match != '{MATCH}' AND {is_complete(ADDRESS)} THEN earlier END
     """
     located = filled.withColumn("point", F.expr(point)).where("point IS NOT NULL")
-    return located.selectExpr("location_id", "point.lat", "point.lon", "point.match")
+    return located.selectExpr("location_id", "transactions", "point.*").drop("tier")

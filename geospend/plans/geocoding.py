@@ -12,6 +12,7 @@ from geospend.functions.geometry import on_globe
 from geospend.jobs.address_batches import DEFAULT_COLUMN_MAPPING, accept_responses, request_pending
 from geospend.jobs.geocoded import update_geocoded
 from geospend.operators import addresses, fallback, geocoding, inexact_matching
+from geospend.operators.attribution import ATTRIBUTED_COLUMNS
 from geospend.operators.cleaning import clean_recipient, map_columns
 from geospend.plans.inputs import RUN_TIMES, Inputs
 from geospend.reports import geocoding_quality
@@ -122,8 +123,7 @@ def geocode_run_changes(
 ) -> DataFrame:
     """Which match methods gave way to which in a refresh, and how far points moved."""
     inputs, target = Inputs(spark, data_dir), scratch_folder(spark, "geocoded")
-    compared = (*addresses.SPELLING, *CLEAN_COLUMNS, "federal_action_obligation", "loaded_at")
-    master = inputs.transactions.selectExpr(*compared)
+    master = inputs.transactions.selectExpr(*ATTRIBUTED_COLUMNS, *CLEAN_COLUMNS, "loaded_at")
     before = _geocoding_run(inputs, master, target, previous_run)
     return geocoding_quality.run_changes(before, _geocoding_run(inputs, master, target))
 

@@ -90,7 +90,7 @@ class Inputs:
         locations = addresses.activity_by(self.domestic, LOCATION)
         locations = locations.withColumn("location_id", fingerprint(LOCATION))
         geocoded = geocoding.geocode(locations, self.address_points)
-        return fallback.matched_locations(geocoded, "transactions", "obligation")
+        return fallback.matched_locations(geocoded, "obligation")
 
     def filled_locations(self) -> DataFrame:
         """The matched locations after the fallback."""

@@ -12,7 +12,7 @@ from zipfile import ZipFile, ZipInfo
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -58,11 +58,11 @@ NULL_TOKENS = (
 )
 CONTRACT_MEMBERS = MemberLayout(PUBLISHED_COLUMNS, null_values=NULL_TOKENS)
 
-# Unpacked bytes that are worth a task, that one task should take on at most, and how many times
-# that makes a member oversized.
+# The unpacked bytes that one task should take on at least and at most.
 _MIN_TASK_BYTES = 1 << 20
-TASK_BYTES = 256 << 20
-_OVERSIZED = 4
+MAX_TASK_BYTES = 256 << 20
+# A member is oversized if it would fill this many tasks.
+_OVERSIZED = 2
 
 _MEMBERS = pa.schema(
     {
@@ -125,7 +125,9 @@ def inspect_archives(archives: DataFrame, layout: MemberLayout = CONTRACT_MEMBER
 
 
 def read_members(
-    members: DataFrame, layout: MemberLayout = CONTRACT_MEMBERS, task_bytes: int = TASK_BYTES
+    members: DataFrame,
+    layout: MemberLayout = CONTRACT_MEMBERS,
+    max_task_bytes: int = MAX_TASK_BYTES,
 ) -> DataFrame:
     """The records of the readable ``members``: ``path``, ``member_no`` and the wanted columns.
 
@@ -145,15 +147,20 @@ def read_members(
 
     spark = members.sparkSession
     readable = members.where("status = 'read'")
-    readable = readable.withColumn("oversized", F.col("bytes") > _OVERSIZED * task_bytes)
-    sizes = readable.groupBy("oversized").agg(F.count("*"), F.sum("bytes")).collect()
-    records = empty_table(spark, schema)
-    for oversized, count, size in sizes:
-        busy_cores = min(size // _MIN_TASK_BYTES + 1, spark.sparkContext.defaultParallelism)
-        tasks = max(math.ceil(size / task_bytes), busy_cores)
-        part = readable.where(F.col("oversized") == oversized).repartition(min(tasks, count))
-        part = part.mapInArrow(read, schema)
-        records = records.union(part.repartition(tasks) if oversized else part)
+    size, largest = readable.selectExpr("sum(bytes)", "max(bytes)").first()
+    if not size:
+        return empty_table(spark, schema)
+    share = max(size / spark.sparkContext.defaultParallelism, _MIN_TASK_BYTES)
+    task_bytes = min(share, max_task_bytes)
+    tasks = math.ceil(size / task_bytes)
+
+    def records_of(chosen: Column) -> DataFrame:
+        return readable.where(chosen).repartition(tasks).mapInArrow(read, schema)
+
+    limit = _OVERSIZED * task_bytes
+    records = records_of(F.col("bytes") <= limit)
+    if largest > limit:
+        records = records.union(records_of(F.col("bytes") > limit).repartition(tasks))
     return records
 
 

@@ -17,11 +17,18 @@ CSV_DIALECT = {
 
 
 def read_delimited(
-    spark: SparkSession, path: str, separator: str = ",", null_values: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    separator: str = ",",
+    null_values: Sequence[str] = (),
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """Files of one layout, with a header. Empty fields and ``null_values`` become null."""
-    reader = spark.read.options(**CSV_DIALECT, header=True, multiLine=True, enforceSchema=False)
-    rows = reader.csv(readable_path(spark, path), sep=separator)
+    """Files of one layout, with a header. Empty fields and ``null_values`` become null.
+
+    If fields may hold ``line_breaks``, a file cannot be split and is parsed by one task.
+    """
+    reader = spark.read.options(**CSV_DIALECT, header=True, enforceSchema=False)
+    rows = reader.csv(readable_path(spark, path), sep=separator, multiLine=line_breaks)
     return rows.replace(list(null_values), None) if null_values else rows
 
 

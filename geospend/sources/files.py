@@ -6,7 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_VERSION_NAME = re.compile(r"v[0-9]{8}")
+# Both a glob and a regular expression.
+_VERSION_NAME = "v" + "[0-9]" * 8
+_COMMIT_MARK = "/_SUCCESS"
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -24,7 +26,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def parquet_size(spark: SparkSession, file: str) -> tuple[int, int]:
     """The numbers of row groups and of rows in a Parquet file's footer."""
     _, location = _locate(spark, file)
-    opener = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    opener = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
     with contextlib.closing(opener.open(spark._jsc.hadoopConfiguration(), location)) as reader:
         return reader.getRowGroups().size(), reader.getRecordCount()
 
@@ -40,13 +42,13 @@ def make_session_folder(spark: SparkSession, parent: str, label: str) -> str:
 
 def finished_versions(spark: SparkSession, target: str) -> list[str]:
     """The version folders of a target whose write was committed, oldest first."""
-    return [folder for folder in _versions(spark, target) if _is_finished(spark, folder)]
+    return _versions(spark, target, holding=_COMMIT_MARK)
 
 
 def latest_version(spark: SparkSession, target: str) -> str | None:
     """The newest committed version folder of a target, if it has one."""
     newest_first = reversed(_versions(spark, target))
-    return next((folder for folder in newest_first if _is_finished(spark, folder)), None)
+    return next((folder for folder in newest_first if exists(spark, folder + _COMMIT_MARK)), None)
 
 
 def next_version(spark: SparkSession, target: str) -> str:
@@ -64,18 +66,20 @@ def readable_path(spark: SparkSession, path: str) -> str:
     return latest or path
 
 
-def _versions(spark: SparkSession, target: str) -> list[str]:
-    file_system, location = _locate(spark, target)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(f"{target}/{name}" for name in names if _VERSION_NAME.fullmatch(name))
-
-
-def _is_finished(spark: SparkSession, folder: str) -> bool:
-    return exists(spark, f"{folder}/_SUCCESS")
+def _versions(spark: SparkSession, target: str, holding: str = "") -> list[str]:
+    file_system, pattern = _locate(spark, f"{target}/{_VERSION_NAME}{holding}")
+    found = file_system.globStatus(pattern)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    # Streams leave thousands of versions, so their paths are fetched from the JVM as one text.
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    names = re.findall(f"/({_VERSION_NAME}){holding}[,}}]", listing)
+    return sorted(f"{target}/{name}" for name in names)
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

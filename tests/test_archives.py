@@ -129,7 +129,7 @@ def test_an_oversized_member_is_spread_over_tasks(spark, tmp_path):
     large = "a,b\n" + "".join(f"{number},x\n" for number in range(1000))
     write_zip(tmp_path / "a.zip", {"large.csv": large, "small.csv": "a\n-1\n"})
     found = archives.inspect_archives(archives.list_archives(spark, str(tmp_path)), LAYOUT)
-    records = archives.read_members(found, LAYOUT, task_bytes=1000)
+    records = archives.read_members(found, LAYOUT, max_task_bytes=1000)
     rows = records.selectExpr("int(a)", "spark_partition_id()").collect()
     assert sorted(number for number, _ in rows) == list(range(-1, 1000))
     assert len({task for _, task in rows}) > 5

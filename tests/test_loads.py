@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 from decimal import Decimal
 
+from geospend import frames
 from geospend.jobs.loads import YearlyMaster, upsert_load
 from geospend.operators import snapshots
 from geospend.operators.cleaning import clean_transactions
@@ -63,11 +64,12 @@ def test_corrections_win_and_late_old_snapshots_do_not(spark, tmp_path):
     assert read_table(spark, f"{tmp_path}/quarantine").count() == 1
 
 
-def test_a_load_too_large_to_broadcast_merges_alike(spark):
+def test_a_load_too_large_to_broadcast_merges_alike(spark, monkeypatch):
     stored = snapshots.as_candidates(actions(spark, *(published(key, 2020, 4, 1) for key in "ab")))
     load = snapshots.as_candidates(actions(spark, *(published(key, 2020, 7, 2) for key in "bc")))
-    shuffled = snapshots.merge_candidates(stored, load, max_broadcast_rows=1)
-    assert tuples(shuffled, *stored.columns) == tuples(snapshots.merge_candidates(stored, load))
+    broadcast = tuples(snapshots.merge_candidates(stored, load))
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 1)
+    assert tuples(snapshots.merge_candidates(stored, load), *stored.columns) == broadcast
 
 
 def test_changes_between_snapshots_ignore_mere_repeats(spark):

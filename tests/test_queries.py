@@ -1,4 +1,4 @@
-"""Every named query that SQL can state returns the rows of that SQL."""
+"""Every named query that SQL can state returns the rows of that SQL, also on very odd rows."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,6 +11,7 @@ from geospend.plans.geocoding import pending_geocode_requests
 from geospend.plans.inputs import FACT_TABLE, Inputs
 from geospend.plans.sql import SqlCatalog
 from tests.comparison import assert_same_rows, duckdb_over
+from tests.odd_rows import write_odd_copy
 
 CATALOG = SqlCatalog()
 STATED = {query.__name__: query for query in QUERIES if query.__name__ in CATALOG}
@@ -22,11 +23,16 @@ def rows_of_sql(name: str, data_dir: str):
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, data_dir, request):
+def odd_dir(data_dir, tmp_path_factory) -> str:
+    return write_odd_copy(data_dir, tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, odd_dir, request):
     """The selected queries and their SQL, run a few at a time since each leaves most cores idle."""
 
     def run(name: str) -> tuple:
-        return STATED[name](spark, data_dir).toArrow(), rows_of_sql(name, data_dir)
+        return STATED[name](spark, odd_dir).toArrow(), rows_of_sql(name, odd_dir)
 
     tests = (item for item in request.session.items if "outcomes" in item.fixturenames)
     pool = ThreadPoolExecutor(4)
@@ -41,18 +47,18 @@ def test_query_returns_the_rows_of_its_sql(outcomes, name):
     assert_same_rows(actual, expected)
 
 
-def test_pending_requests_are_the_unanswered_addresses(spark, data_dir):
-    pending = pending_geocode_requests(spark, data_dir).toArrow()
+def test_pending_requests_are_the_unanswered_addresses(spark, odd_dir):
+    pending = pending_geocode_requests(spark, odd_dir).toArrow()
     assert pending["batch_file"].null_count == 0
-    expected = rows_of_sql("unanswered_requests", data_dir)
+    expected = rows_of_sql("unanswered_requests", odd_dir)
     assert_same_rows(pending.drop_columns("batch_file"), expected)
 
 
-def test_centroids_and_district_layer_return_the_rows_of_their_sql(spark, data_dir):
-    inputs = Inputs(spark, data_dir)
-    assert_same_rows(inputs.centroids.toArrow(), rows_of_sql("centroid_lookup", data_dir))
+def test_centroids_and_district_layer_return_the_rows_of_their_sql(spark, odd_dir):
+    inputs = Inputs(spark, odd_dir)
+    assert_same_rows(inputs.centroids.toArrow(), rows_of_sql("centroid_lookup", odd_dir))
     layer = district_layer(inputs.table("district_features"), inputs.table("state_codes"))
-    assert_same_rows(layer_overview(layer).toArrow(), rows_of_sql("district_overview", data_dir))
+    assert_same_rows(layer_overview(layer).toArrow(), rows_of_sql("district_overview", odd_dir))
 
 
 def test_reports_read_a_published_fact_table(spark, data_dir, tmp_path):

@@ -5,14 +5,16 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from geospend import frames
 from geospend.operators.addresses import with_location_columns, with_location_id
 from geospend.operators.geocoding import geocode
 from geospend.plans import geography, spending
+from geospend.schemas import TRANSACTION_KEY
 from geospend.spatial.containment import assign_district
 from geospend.workspace import materialize
-from tests.builders import action, box, districts, house, houses
+from tests.builders import action, box, districts, house, houses, tuples
 
 # These make a few thousand rows look large: nothing is broadcast, and partitions are tiny.
 AS_IF_LARGE = {
@@ -52,13 +54,20 @@ def test_spatial_joins_are_equi_joins_in_the_jvm(spark, tiny_dir, query):
     assert not re.search("Cartesian|NestedLoop|Python", executed_plan(query(spark, tiny_dir)))
 
 
-def test_a_dominant_vendor_is_split_over_tasks(spark, with_settings, monkeypatch):
-    with_settings(AS_IF_LARGE)
+def test_a_dominant_vendor_is_salted_over_tasks(spark, with_settings, monkeypatch):
+    with_settings(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    fields = (f"string({'r' if name == TRANSACTION_KEY else 'n'}) AS {name}" for name in action())
+    rows = one_third_equal(spark).selectExpr("n", *fields)
+    located = with_location_id(rows).where("n != 1").groupBy("location_id")
+    by_location = materialize(located.agg(F.expr("count(*) transactions"), F.expr("min(n) found")))
+
+    broadcast = with_location_columns(rows, by_location)
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 100)
-    rows = one_third_equal(spark).selectExpr("r", *(f"string(n) AS {name}" for name in action()))
-    by_location = materialize(with_location_id(rows).groupBy("location_id").count())
-    plan = executed_plan(with_location_columns(rows, by_location).select("r", "count"))
-    assert "skew=true" in plan and "Broadcast" not in plan
+    salted = with_location_columns(rows, by_location, rows_per_salt=50)
+    assert salted.columns == broadcast.columns
+    assert tuples(salted, "n", "found") == tuples(broadcast, "n", "found")
+    per_task = salted.groupBy(F.spark_partition_id()).agg(F.count("found")).collect()
+    assert max(count for _, count in per_task) < 12_000 / 10
 
 
 def test_a_dominant_address_is_split_over_tasks(spark, with_settings):
