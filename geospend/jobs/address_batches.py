@@ -57,7 +57,7 @@ def geocode_address_file(
     mapped = map_columns(addresses, mapping, REQUEST_FIELDS)
     requests, saved, index = concurrently(
         spark,
-        lambda: materialize(mapped.hint("rebalance")),
+        lambda: _checked_requests(mapped),
         lambda: _saved_answers(spark, responses),
         lambda: materialize(geocoding.address_index(geocoding.usable_points(address_points))),
     )
@@ -93,6 +93,14 @@ def accept_responses(responses: DataFrame, quarantine: str) -> DataFrame:
     return parsed
 
 
+def _checked_requests(mapped: DataFrame) -> DataFrame:
+    """The requests, stored. Answers come back by id, so a repeated id is an error."""
+    requests = materialize(mapped.hint("rebalance"))
+    if repeated := requests.groupBy("id").count().where("count > 1").first():
+        raise ValueError(f"the id {repeated.id!r} occurs {repeated['count']} times")
+    return requests
+
+
 def _saved_answers(spark: SparkSession, responses: DataFrame | None) -> DataFrame:
     if responses is None:
         return empty_table(spark, _ANSWER_SCHEMA)

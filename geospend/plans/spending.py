@@ -27,7 +27,7 @@ from geospend.sinks.tables import write_table
 from geospend.sources.delimited import read_csv_export
 from geospend.spatial.intersection import neighbour_pairs, sites_in_districts
 from geospend.spatial.rings import to_lonlat
-from geospend.workspace import materialize, scratch_folder
+from geospend.workspace import concurrently, materialize, scratch_folder
 
 
 def transaction_districts(
@@ -55,9 +55,11 @@ def current_district_summary(
 ) -> DataFrame:
     """The district summary without double counting: current snapshots only, each row once."""
     inputs = Inputs(spark, data_dir)
-    current = in_congress(keep_domestic(current_actions(inputs.actions)), congress)
-    facts = attribute(distinct_actions(current, ATTRIBUTED_COLUMNS), inputs.placed_locations())
-    return district_spending.district_summary(facts, inputs.districts)
+    placed, current = concurrently(
+        spark, inputs.placed_locations, lambda: current_actions(inputs.actions)
+    )
+    counted = distinct_actions(in_congress(keep_domestic(current), congress), ATTRIBUTED_COLUMNS)
+    return district_spending.district_summary(attribute(counted, placed), inputs.districts)
 
 
 def district_geocode_confidence(
@@ -124,8 +126,10 @@ def district_top_parents(
 ) -> DataFrame:
     """The corporate families that received the most in each district."""
     inputs = Inputs(spark, data_dir)
-    parents = vendors.ultimate_parents(inputs.transactions)
-    return district_spending.top_families(inputs.facts(congress), parents, count)
+    facts, parents = concurrently(
+        spark, lambda: inputs.facts(congress), lambda: vendors.ultimate_parents(inputs.transactions)
+    )
+    return district_spending.top_families(facts, parents, count)
 
 
 def district_vendor_concentration(

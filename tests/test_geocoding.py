@@ -212,6 +212,19 @@ def test_an_address_file_resumes_from_saved_results(spark, tmp_path):
         address_batches.geocode_address_file(spark, str(source), str(target), houses(spark))
 
 
+def test_an_address_file_may_match_nothing_but_may_not_repeat_an_id(spark, tmp_path):
+    def run(*ids: str):
+        lines = ["id,street,city,state,zip", *(f"{request_id},,,," for request_id in ids)]
+        (tmp_path / "list.csv").write_text("\n".join(lines))
+        return address_batches.geocode_address_file(
+            spark, f"{tmp_path}/list.csv", f"{tmp_path}/run", houses(spark), line_breaks=False
+        )
+
+    assert tuples(run("1"), "id", "match", "match_rate") == [("1", "No_Match", 0)]
+    with pytest.raises(ValueError, match="'2' occurs 2 times"):
+        run("1", "2", "2")
+
+
 def test_the_review_sample_is_a_repeatable_draw_from_each_method(spark, tiny_dir):
     columns = ("match", *LOCATION, "lat", "lon")
     population = tuples(fill_coordinates(spark, tiny_dir), *columns)
