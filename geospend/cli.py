@@ -17,17 +17,16 @@ from geospend.jobs import address_batches, downloads, end_to_end, loads
 from geospend.jobs.district_layer import build_district_layer
 from geospend.jobs.geocoded import request_unseen, update_geocoded
 from geospend.jobs.master import build_master
-from geospend.operators.archives import member_report
 from geospend.operators.cleaning import clean_transactions
 from geospend.operators.fallback import gazetteer_centroids
 from geospend.operators.geocoding import geocode, geocode_from_responses
 from geospend.plans import geocoding, geography, maps, procurement, spending, transactions
 from geospend.plans.inputs import Inputs
-from geospend.schemas import INPUT_SCHEMAS, PUBLISHED_COLUMNS
+from geospend.schemas import INPUT_SCHEMAS
 from geospend.session import build_session
 from geospend.sinks.exports import write_csv
 from geospend.sinks.tables import write_version
-from geospend.sources.archives import inspect_archives, list_archives, list_files, read_members
+from geospend.sources.archives import inspect_archives, list_archives, list_files, member_report
 from geospend.sources.geocoder_files import read_response_lines
 from geospend.sources.geography import read_county_gazetteer, read_zcta_gazetteer
 from geospend.sources.listings import read_listings
@@ -48,8 +47,7 @@ def plan_downloads(
 
 def report_archives(spark: SparkSession, source: str, target: str) -> None:
     """Write a CSV of what can be read from every member of every archive in a folder."""
-    members = inspect_archives(list_archives(spark, source))
-    report = member_report(members, read_members(members), PUBLISHED_COLUMNS)
+    report = member_report(inspect_archives(list_archives(spark, source)))
     log.info("wrote %s", write_csv(report, target))
 
 

@@ -25,7 +25,7 @@ _PREVIEW_ROWS = 5
 
 
 def build_district_layer(spark: SparkSession, features: str, states: str, target: str) -> DataFrame:
-    """Run :func:`publish_districts` on saved feature JSON and a pipe-delimited state file."""
+    """Publish the district layer from saved feature JSON and a pipe-delimited state file."""
     parsed = materialize(read_features(spark, features))
     return publish_districts(parsed, read_states(spark, states), target)
 

@@ -36,7 +36,7 @@ def build_master(
         spark, lambda: inspect_archives(archives), lambda: latest_snapshot(archives)
     )
     report_skipped(members, f"{target}/skipped")
-    transactions = clean_transactions(read_members(members).drop("path", "member_no"))
+    transactions = clean_transactions(read_members(members).drop("path"))
     master = write_table(transactions, target, {STAMP_PROPERTY: stamp.isoformat()} if stamp else {})
     log.info("wrote %s; last modified date: %s", target, stamp)
     return master

@@ -12,7 +12,7 @@ from zipfile import ZipFile, ZipInfo
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -23,10 +23,10 @@ from geospend.sources.zip_members import (
     DAMAGE,
     MemberLayout,
     arrow_path,
+    count_records,
     open_archive,
     read_header,
     read_records,
-    verify,
 )
 from geospend.workspace import materialize, ship_with_tasks
 
@@ -72,7 +72,9 @@ _MEMBERS = pa.schema(
         "member_no": pa.int32(),
         "bytes": pa.int64(),
         "status": pa.string(),
+        "records": pa.int64(),
         "missing_columns": pa.int32(),
+        "null_values": pa.int64(),
     }
 )
 
@@ -98,12 +100,12 @@ def list_archives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inspect_archives(archives: DataFrame, layout: MemberLayout = CONTRACT_MEMBERS) -> DataFrame:
-    """One row per member, with its size and whether it can be read.
+    """One row per member, with its size, whether it can be read, and if so what it holds.
 
     ``status`` is ``read``, ``not_csv`` (another ending), ``no_columns`` (no header that names a
     wanted column) or ``bad_member`` (damaged data). An archive that cannot be opened or is empty
-    gives one row, ``bad_archive`` or ``no_members``. Members are verified here so that none is
-    ever taken in by half.
+    gives one row, ``bad_archive`` or ``no_members``. Members are parsed to their end here, which
+    costs little beside storing them, so that none is ever taken in by half.
     """
 
     def list_members(batches: Batches) -> Batches:
@@ -115,7 +117,7 @@ def inspect_archives(archives: DataFrame, layout: MemberLayout = CONTRACT_MEMBER
         for batch in batches:
             rows = batch.to_pylist()
             for row, archive, member in _opened([row for row in rows if row["status"] is None]):
-                row["status"], row["missing_columns"] = _verdict(archive, member, layout)
+                row.update(_verdict(archive, member, layout))
             yield pa.RecordBatch.from_pylist(rows, _MEMBERS)
 
     schema = from_arrow_schema(_MEMBERS)
@@ -124,44 +126,55 @@ def inspect_archives(archives: DataFrame, layout: MemberLayout = CONTRACT_MEMBER
     return materialize(members.repartition(cores).mapInArrow(check_members, schema))
 
 
+def member_report(members: DataFrame) -> DataFrame:
+    """What was read, skipped or missing in each of the inspected ``members``."""
+    shown = ("path", "member", "status", "records", "missing_columns", "null_values")
+    return members.where("status != 'no_members'").select(*shown)
+
+
 def read_members(
     members: DataFrame,
     layout: MemberLayout = CONTRACT_MEMBERS,
     max_task_bytes: int = MAX_TASK_BYTES,
 ) -> DataFrame:
-    """The records of the readable ``members``: ``path``, ``member_no`` and the wanted columns.
+    """The records of the readable ``members``: their archive's ``path`` and the wanted columns.
 
     A compressed member cannot be split. The task that inflates an oversized one therefore only
-    parses it, and its records are spread over the cluster for whatever follows.
+    parses it, and deals out the parsed blocks; all work on single rows is spread over the cluster.
     """
-    names = ["path", "member_no", *layout.columns]
-    schema = f"path string, member_no int, {text_schema(layout.columns)}"
+    spark = members.sparkSession
+    names = ["path", *layout.columns]
+    schema, arrow_schema = text_schema(names), pa.schema(dict.fromkeys(names, pa.string()))
 
     def read(batches: Batches) -> Batches:
         for batch in batches:
             for row, archive, member in _opened(batch.to_pylist()):
-                origin = pa.scalar(row["path"]), pa.scalar(row["member_no"], pa.int32())
                 for columns in read_records(archive, member, layout):
-                    repeated = [pa.repeat(value, len(columns[0])) for value in origin]
-                    yield pa.record_batch(repeated + columns, names=names)
+                    paths = pa.repeat(row["path"], len(columns[0]))
+                    yield pa.record_batch([paths, *columns], arrow_schema)
+
+    def read_packed(batches: Batches) -> Batches:
+        for block in read(batches):
+            yield pa.record_batch({"block": [block.serialize().to_pybytes()]})
+
+    def unpack(batches: Batches) -> Batches:
+        for block in itertools.chain.from_iterable(batch["block"] for batch in batches):
+            yield pa.ipc.read_record_batch(block.as_buffer(), arrow_schema)
 
-    spark = members.sparkSession
     readable = members.where("status = 'read'")
     size, largest = readable.selectExpr("sum(bytes)", "max(bytes)").first()
     if not size:
         return empty_table(spark, schema)
     share = max(size / spark.sparkContext.defaultParallelism, _MIN_TASK_BYTES)
     task_bytes = min(share, max_task_bytes)
-    tasks = math.ceil(size / task_bytes)
-
-    def records_of(chosen: Column) -> DataFrame:
-        return readable.where(chosen).repartition(tasks).mapInArrow(read, schema)
+    tasks, limit = math.ceil(size / task_bytes), _OVERSIZED * task_bytes
 
-    limit = _OVERSIZED * task_bytes
-    records = records_of(F.col("bytes") <= limit)
-    if largest > limit:
-        records = records.union(records_of(F.col("bytes") > limit).repartition(tasks))
-    return records
+    records = readable.where(F.col("bytes") <= limit).repartition(tasks).mapInArrow(read, schema)
+    if largest <= limit:
+        return records
+    oversized = readable.where(F.col("bytes") > limit).repartition(tasks)
+    blocks = oversized.mapInArrow(read_packed, "block binary").repartition(tasks)
+    return records.union(blocks.mapInArrow(unpack, schema))
 
 
 def read_zipped_text(spark: SparkSession, root: str, layout: MemberLayout) -> DataFrame:
@@ -171,8 +184,7 @@ def read_zipped_text(spark: SparkSession, root: str, layout: MemberLayout) -> Da
         for uri in itertools.chain.from_iterable(batch["uri"].to_pylist() for batch in batches):
             with open_archive(uri) as archive:
                 members = [member for member in archive.infolist() if _is_wanted(member, layout)]
-                verdicts = {_verdict(archive, member, layout) for member in members}
-                if verdicts != {("read", 0)}:
+                if not members or any(_missing(archive, member, layout) for member in members):
                     raise ValueError(f"{uri} must hold {layout.suffix} files with {layout.columns}")
                 for member in members:
                     for columns in read_records(archive, member, layout):
@@ -222,15 +234,19 @@ def _is_wanted(member: ZipInfo, layout: MemberLayout) -> bool:
     return member.filename.lower().endswith(layout.suffix)
 
 
-def _verdict(archive: ZipFile, member: ZipInfo, layout: MemberLayout) -> tuple[str, int | None]:
-    """A member's status and, if it can be read, the number of wanted columns that it lacks."""
+def _missing(archive: ZipFile, member: ZipInfo, layout: MemberLayout) -> int:
+    return len(set(layout.columns) - set(read_header(archive, member, layout.separator)))
+
+
+def _verdict(archive: ZipFile, member: ZipInfo, layout: MemberLayout) -> dict:
+    """A member's status and, if it can be read, its counts."""
     if not _is_wanted(member, layout):
-        return "not_csv", None
+        return {"status": "not_csv"}
     try:
-        missing = set(layout.columns) - set(read_header(archive, member, layout.separator))
-        if len(missing) == len(layout.columns):
-            return "no_columns", None
-        verify(archive, member)
+        missing = _missing(archive, member, layout)
+        if missing == len(layout.columns):
+            return {"status": "no_columns"}
+        records, nulls = count_records(archive, member, layout)
     except DAMAGE:
-        return "bad_member", None
-    return "read", len(missing)
+        return {"status": "bad_member"}
+    return {"status": "read", "records": records, "missing_columns": missing, "null_values": nulls}

@@ -61,11 +61,15 @@ def read_header(archive: zipfile.ZipFile, member: zipfile.ZipInfo, separator: st
         return _take_header(text, separator)
 
 
-def verify(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> None:
-    """Inflate a member to its end, which raises if its checksum is wrong."""
-    with archive.open(member) as stream:
-        while stream.read(_BLOCK_BYTES):
-            pass
+def count_records(
+    archive: zipfile.ZipFile, member: zipfile.ZipInfo, layout: MemberLayout
+) -> tuple[int, int]:
+    """A member's records and their null values. Raises if its checksum or its text is broken."""
+    records = nulls = 0
+    for columns in read_records(archive, member, layout):
+        records += len(columns[0])
+        nulls += sum(column.null_count for column in columns)
+    return records, nulls
 
 
 def read_records(

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from geospend.jobs.downloads import plan_downloads
 from geospend.jobs.master import build_master, type_transactions
-from geospend.operators.archives import member_report
 from geospend.schemas import MASTER_COLUMNS, TRANSACTION_KEY
 from geospend.sources import archives
 from geospend.sources.delimited import read_delimited
@@ -84,13 +83,14 @@ def test_every_member_is_accounted_for(spark, tmp_path):
     members |= {"e.csv": "", "c.csv": "A", "._x.csv": b"\x00\xff\r\x80"}
     write_zip(tmp_path / "_old" / "50% off [1].zip", members)
     write_zip(tmp_path / "upper.ZIP", members)
+    write_zip(tmp_path / "runaway.zip", {"q.csv": 'a,b\n1,"never closed' + "1,2\n" * 2_000_000})
     (tmp_path / "empty.zip").touch()
     flawed = tmp_path / "flawed.zip"
     write_zip(flawed, {"d.csv": "a,b\n" + "1,2\n" * 9999}, zipfile.ZIP_STORED)
     flawed.write_bytes(flawed.read_bytes().replace(b"1,2\nPK", b"1,3\nPK"))
 
     found = archives.inspect_archives(archives.list_archives(spark, str(tmp_path)), LAYOUT)
-    report = member_report(found, archives.read_members(found, LAYOUT), LAYOUT.columns)
+    report = archives.member_report(found)
     odd = "_old/50% off [1].zip"
     assert tuples(report) == [
         (odd, "._x.csv", "no_columns", None, None, None),
@@ -101,6 +101,7 @@ def test_every_member_is_accounted_for(spark, tmp_path):
         (odd, "x.txt", "not_csv", None, None, None),
         ("empty.zip", None, "bad_archive", None, None, None),
         ("flawed.zip", "d.csv", "bad_member", None, None, None),
+        ("runaway.zip", "q.csv", "bad_member", None, None, None),
     ]
 
 
@@ -122,14 +123,14 @@ def test_a_large_archive_is_read_by_ranges(spark, tmp_path):
     (tmp_path / "headless.zip").write_bytes(whole.read_bytes().replace(b"PK\x03\x04", b"????"))
     (tmp_path / "cut.zip").write_bytes(whole.read_bytes()[:-9])
     found = archives.inspect_archives(archives.list_archives(spark, str(tmp_path)), LAYOUT)
-    assert tuples(archives.read_members(found, LAYOUT)) == [("whole.zip", 1, "1", "2")]
+    assert tuples(archives.read_members(found, LAYOUT)) == [("whole.zip", "1", "2")]
 
 
 def test_an_oversized_member_is_spread_over_tasks(spark, tmp_path):
-    large = "a,b\n" + "".join(f"{number},x\n" for number in range(1000))
+    large = "a,b\n" + "".join(f"{number},{'x' * 16_000}\n" for number in range(1000))
     write_zip(tmp_path / "a.zip", {"large.csv": large, "small.csv": "a\n-1\n"})
     found = archives.inspect_archives(archives.list_archives(spark, str(tmp_path)), LAYOUT)
-    records = archives.read_members(found, LAYOUT, max_task_bytes=1000)
+    records = archives.read_members(found, LAYOUT, max_task_bytes=2 << 20)
     rows = records.selectExpr("int(a)", "spark_partition_id()").collect()
     assert sorted(number for number, _ in rows) == list(range(-1, 1000))
     assert len({task for _, task in rows}) > 5

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from geospend import cli
+from geospend.jobs.loads import YearlyMaster
 from geospend.sources.delimited import read_delimited
 from geospend.sources.geocoder_files import read_requests
 from geospend.sources.tables import read_table, table_stamp
@@ -93,6 +94,40 @@ def test_archives_are_cleaned_and_geocoded(spark, run, geocode_master, tmp_path)
     assert (len(geocoded.columns), str(table_stamp(geocoded))) == (60, "2026-01-06")
 
 
+def test_the_download_folder_is_planned_and_reported(spark, run, downloads, tmp_path):
+    listing = {"monthly_files": [{"file_name": "FY2008_097_Contracts_Full_20260106.zip"}]}
+    (tmp_path / "listings").mkdir()
+    (tmp_path / "listings" / "FY2008_097.json").write_text(json.dumps(listing))
+    run("plan-downloads --listings @listings --archives @archives --target @ --as-of 2008-01-01")
+    assert tuples(read_delimited(spark, f"{tmp_path}/pending"), "fiscal_year") == [("2008",)]
+    run("report-archives --source @archives --target @report")
+    assert tuples(read_delimited(spark, f"{tmp_path}/report"), "records") == [("2",)]
+
+
+def test_loads_are_applied_by_year_and_by_key(spark, run, tmp_path):
+    actions(spark, action(), action()).write.parquet(f"{tmp_path}/load")
+    run("load-snapshots --actions @load --target @yearly")
+    assert YearlyMaster(spark, f"{tmp_path}/yearly").read().count() == 2
+    run("merge-load --actions @load --target @keyed")
+    assert read_table(spark, f"{tmp_path}/keyed").count() == 1
+
+
+def test_an_address_file_is_geocoded_under_its_own_column_names(spark, run, downloads, tmp_path):
+    (tmp_path / "list.csv").write_text("no,line,city,state,zip\n7,1 Main Street,Town,XA,01234\n")
+    run("""geocode-file --source @list.csv --address-points @address_points.parquet --target @
+           --columns no=id line=street""")
+    assert tuples(read_delimited(spark, f"{tmp_path}/geocoded"), "id", "lat") == [("7", "1.0")]
+
+
+@pytest.mark.parametrize(
+    "job", ["archives", "geocoder", "addresses --address-points @address_points.parquet"]
+)
+def test_a_watcher_without_new_files_ends_quietly(run, downloads, tmp_path, job):
+    (tmp_path / "arrivals").mkdir()
+    run(f"watch-{job} --source @arrivals --target @table --checkpoint @checkpoint")
+    assert (tmp_path / "checkpoint").is_dir() and not (tmp_path / "table").exists()
+
+
 def test_the_district_layer_is_built_from_saved_files(spark, run, tmp_path):
     attributes = {"OBJECTID": 1, "GEOID": "0100", "STATEFP": "01", "OFFICE_ID": "XA00"}
     (tmp_path / "page.json").write_text(json.dumps({"features": [{"attributes": attributes}]}))
