@@ -7,16 +7,19 @@ import os
 
 import pytest
 
+from geospend.functions.keys import fingerprint
 from geospend.jobs import address_batches
 from geospend.jobs.geocoded import update_geocoded
 from geospend.operators import fallback, geocoding
 from geospend.operators.addresses import spelled_locations
 from geospend.operators.cleaning import clean_transactions
 from geospend.plans.geocoding import fill_coordinates, geocode_review_sample
+from geospend.reports.geocoding_quality import review_sample
 from geospend.schemas import LOCATION, TRANSACTION_KEY
 from geospend.sources.delimited import read_delimited
 from geospend.sources.geocoder_files import read_requests, read_response_lines
 from geospend.sources.tables import read_table
+from geospend.workspace import materialize
 from tests.builders import (
     action,
     actions,
@@ -227,7 +230,8 @@ def test_an_address_file_may_match_nothing_but_may_not_repeat_an_id(spark, tmp_p
 
 def test_the_review_sample_is_a_repeatable_draw_from_each_method(spark, tiny_dir):
     columns = ("match", *LOCATION, "lat", "lon")
-    population = tuples(fill_coordinates(spark, tiny_dir), *columns)
+    filled = materialize(fill_coordinates(spark, tiny_dir))
+    population = tuples(filled, *columns)
     sample = geocode_review_sample(spark, tiny_dir).collect()
     drawn = {tuple(row[name] for name in columns) for row in sample}
     assert len(drawn) == len(sample) and drawn <= set(population)
@@ -235,5 +239,7 @@ def test_the_review_sample_is_a_repeatable_draw_from_each_method(spark, tiny_dir
         size = sum(row[0] == method for row in population)
         draws = sorted((row.draw, row.group_size) for row in sample if row.match == method)
         assert draws == [(draw, size) for draw in range(1, min(size, 10) + 1)]
-    assert set(geocode_review_sample(spark, tiny_dir).collect()) == set(sample)
-    assert set(geocode_review_sample(spark, tiny_dir, seed=1).collect()) != set(sample)
+
+    reordered = filled.withColumn("location_id", fingerprint(LOCATION)).repartition(3)
+    assert set(review_sample(reordered, size=10, seed=0).collect()) == set(sample)
+    assert set(review_sample(reordered, size=10, seed=1).collect()) != set(sample)
