@@ -1,9 +1,9 @@
 """General DataFrame helpers, several of which steer the planner away from a known trap."""
 
 import functools
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
@@ -26,6 +26,11 @@ def with_columns_once(df: DataFrame, costly: Mapping[str, Column]) -> DataFrame:
     return packed.selectExpr("* EXCEPT (_once)", "_once.*")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body or its lambdas use it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null. The key columns of ``left`` are the ones kept."""
     aliases = {key: f"right_{key}" for key in keys}
@@ -65,6 +70,32 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_group_totals(
+    df: DataFrame, keys: Sequence[str], salt_by: str, **totals: tuple[str, str]
+) -> DataFrame:
+    """Give every row totals of its group, as a window would, but never a whole group to one task.
+
+    A total is ``name=(function, expression)``, where the function is sum, min or max. Groups are
+    cut into slices by the hash of ``salt_by``; only one row per slice meets the rest of its group.
+    Null keys form a group. ``df`` is read twice, so it should be stored.
+    """
+    salt = F.pmod(F.xxhash64(salt_by), shuffle_partitions(df.sparkSession))
+    salted, slice_keys = df.withColumn("_salt", salt), [*keys, "_salt"]
+    slices = salted.groupBy(*slice_keys).agg(
+        *(F.expr(f"{function}({value})").alias(name) for name, (function, value) in totals.items())
+    )
+    group = Window.partitionBy(*keys)
+    merged = slices.withColumns(
+        {name: F.expr(f"{function}({name})").over(group) for name, (function, _) in totals.items()}
+    )
+    return join_null_safe(salted, never_broadcast(merged), slice_keys, "inner").drop("_salt")
+
+
 def pivot_values(df: DataFrame, column: str) -> list[str]:
     """The distinct non-null values that are to become columns, in code point order.
 

@@ -1,6 +1,7 @@
 """Graph algorithms whose number of passes grows with the logarithm of the graph's size."""
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,9 +15,11 @@ ship_with_tasks(__name__)
 
 # Arrow batches that a task merges at a time; this bounds its memory.
 _BATCHES_PER_MERGE = 200
+# The more edges a task sees, the fewer passes it takes, so thin partitions are put together.
+EDGES_PER_TASK = 250_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``component`` for every end of an undirected edge ``(a, b)``.
 
     A component is named after one of its nodes. Each pass lets every task merge the nodes that
@@ -28,15 +31,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = materialize(edges.select("a", "b").distinct())
     contractions = []
     for seed in itertools.count():
-        merged = materialize(_merge_neighbours(remaining, seed))
+        tasks = max(math.ceil(remaining.count() / edges_per_task), 1)
+        merged = materialize(_merge_neighbours(remaining.coalesce(tasks), seed))
         contractions.append(merged)
+        if tasks == 1:
+            break
         for end in ("a", "b"):
             remaining = remaining.join(merged.withColumnRenamed("node", end), end)
             remaining = remaining.drop(end).withColumnRenamed("component", end)
         ordered = remaining.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         remaining = materialize(ordered.distinct())
-        if remaining.isEmpty():
-            break
 
     # Undone from the last and smallest graph back, so that the largest is joined only once.
     components = contractions.pop()

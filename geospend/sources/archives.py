@@ -19,10 +19,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from geospend.schemas import PUBLISHED_COLUMNS, text_schema
 from geospend.sources.files import exists, qualified
 from geospend.sources.tables import empty_table
+from geospend.sources.task_files import arrow_path
 from geospend.sources.zip_members import (
     DAMAGE,
     MemberLayout,
-    arrow_path,
     count_records,
     open_archive,
     read_header,

@@ -8,12 +8,11 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.csv
-import pyarrow.fs
 
+from geospend.sources.task_files import open_file
 from geospend.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -36,20 +35,10 @@ class MemberLayout:
     null_values: tuple[str, ...] = ("",)
 
 
-def arrow_path(uri: str) -> tuple[pa.fs.FileSystem, str]:
-    """The Arrow file system and path for a qualified Hadoop path."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return pa.fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
-    return pa.fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
-
-
 @contextlib.contextmanager
 def open_archive(uri: str) -> Iterator[zipfile.ZipFile]:
     """Open an archive wherever it is stored: a small one in one request, a large one by ranges."""
-    file_system, path = arrow_path(uri)
-    with file_system.open_input_file(path) as file:
+    with open_file(uri) as file:
         source = io.BytesIO(file.read()) if file.size() <= _SMALL_ARCHIVE_BYTES else file
         with zipfile.ZipFile(source) as archive:
             yield archive

@@ -1,8 +1,8 @@
 """Running on a cluster: intermediate results that outlive any executor, and code for tasks."""
 
+import contextlib
 import sys
-import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
@@ -12,20 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from geospend.sources.files import make_session_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session without that setting falls back on a temporary folder.
+    A session without that setting uses its warehouse, provided that all executors can reach it.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="geospend-")
     if not in_use or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -37,6 +38,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, for results that are wide or that took a large shuffle.
+
+    They are kept as compressed Parquet, of which readers take only the columns they need, and the
+    shuffle files behind them are released at once.
+    """
+    spark = df.sparkSession
+    folder = f"{scratch_folder(spark, label)}/rows"
+    with _setting(spark, _SHUFFLE_CLEANUP, "true"):
+        df.write.parquet(folder, compression="zstd")
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions side by side, so that small ones do not leave the cluster idle."""
     in_this_session = inheritable_thread_target(spark)
@@ -57,3 +71,13 @@ def ship_with_tasks(module_name: str) -> None:
     only other shipped ones.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+@contextlib.contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
