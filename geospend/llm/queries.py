@@ -1,12 +1,23 @@
 """The operators applied, with production settings, to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geospend.llm.exact_duplicates import exact_duplicates
 from geospend.llm.mixing import plan_mixture
+from geospend.llm.personal_data import BASE_KINDS, find_personal_data
 from geospend.llm.quality import judge_quality
+from geospend.llm.sentence_pieces import encode_pieces
+from geospend.llm.token_store import write_token_store
 from geospend.llm.url_filter import RULE_SCHEMA, build_rule_index, judge_urls
 from geospend.sources.tables import spread
+from geospend.workspace import scratch_folder
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+END_OF_DOCUMENT = 2
 
 URL_RULES = (
     ("com", "/", "allow"),
@@ -22,11 +33,27 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     return plan_mixture(read_documents(spark, data_dir))
 
 
+def stored_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's place and checksum, as fetched by key from a newly written token store."""
+    folder = f"{scratch_folder(spark, 'tokens')}/store"
+    vocabulary = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    store = write_token_store(read_documents(spark, data_dir), folder, vocabulary, END_OF_DOCUMENT)
+    fetched = store.fetch(store.keys(spark), raw_as="<u4")
+    return fetched.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     index = build_rule_index(spark.createDataFrame(URL_RULES, RULE_SCHEMA))
@@ -39,6 +66,30 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_documents(spark, data_dir))
 
 
+def sentence_piece_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return encode_pieces(read_documents(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition measures, and whether it survives the loss of its boilerplate."""
     return judge_quality(read_documents(spark, data_dir)).drop("removed_lines")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the base kinds, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+
+    return find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
