@@ -1,20 +1,29 @@
 """The operators applied, with production settings, to the tables of a data folder."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geospend.frames import broadcast_if_small
 from geospend.llm.exact_duplicates import exact_duplicates
+from geospend.llm.minhash import Similarity
 from geospend.llm.mixing import plan_mixture
+from geospend.llm.near_duplicates import near_duplicates
 from geospend.llm.personal_data import BASE_KINDS, find_personal_data
 from geospend.llm.quality import judge_quality
+from geospend.llm.repeats import remove_repeats
 from geospend.llm.sentence_pieces import encode_pieces
 from geospend.llm.token_store import write_token_store
+from geospend.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from geospend.llm.url_filter import RULE_SCHEMA, build_rule_index, judge_urls
 from geospend.sources.tables import spread
 from geospend.workspace import scratch_folder
 
+# Plain SQL that states what the queries of the same names return.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
@@ -38,11 +47,41 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth of the documents that models never learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def fit_toxicity(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model from the documents that the folder's ``labels`` mark as toxic, and all others.
+
+    Held-out documents and their labels are not used. The remaining labels of either value give
+    the prior; one more clean label is assumed, so that it stays below 1.
+    """
+    labels = docs.sparkSession.read.parquet(f"{data_dir}/labels.parquet").where(~held_out())
+    prior = labels.selectExpr("count_if(toxic = 1) / (count(toxic) + 1)").first()[0]
+    toxic = broadcast_if_small(labels.where("toxic = 1").select("doc_id"))
+    unlabelled = docs.select("doc_id", "text").where(~held_out())
+    return train_toxicity_model(unlabelled.join(toxic, "doc_id", "left_semi"), unlabelled, prior)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether it was held out from training."""
+    docs = read_documents(spark, data_dir)
+    scored = score_toxicity(docs, fit_toxicity(docs, data_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     return plan_mixture(read_documents(spark, data_dir))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, at 80 percent similarity of four-word shingles."""
+    return near_duplicates(read_documents(spark, data_dir), Similarity(shingle_words=4))
+
+
 def stored_tokens(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -54,6 +93,17 @@ def stored_tokens(
     return fetched.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text of 100 bytes, and a digest of the rest."""
+    return remove_repeats(read_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     index = build_rule_index(spark.createDataFrame(URL_RULES, RULE_SCHEMA))
