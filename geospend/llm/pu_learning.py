@@ -14,7 +14,6 @@ from geospend.llm.weak_supervision import sigmoid
 
 _STEPS = 200
 _LEARNING_RATE = 0.2
-_REVERSE_DISCOUNT = 0.25
 _MOMENTUM, _SCALE_MOMENTUM = 0.9, 0.99
 
 
@@ -46,8 +45,9 @@ def fit(examples: Examples, prior: float, penalties: np.ndarray) -> tuple[np.nda
     """Weights and a bias that minimise the non-negative risk, by full-batch Adam.
 
     Each weight has its own L2 penalty. Features are evidence for the positive class, so weights
-    stay at zero or above. The bias stays within 1 of the prior's log odds: the sigmoid loss has no
-    gradient far from the border, and would lose positives with few features for good.
+    stay at zero or above. Every negative therefore costs at least what the bias alone does, and it
+    is the risk beyond that which may not turn negative. The bias stays within 1 of the prior's log
+    odds: far from the border the sigmoid loss has no gradient, and would lose positives for good.
     """
     as_positive = prior * examples.positive / examples.positive.sum()
     as_negative = examples.unlabelled / examples.unlabelled.sum() - as_positive
@@ -56,10 +56,10 @@ def fit(examples: Examples, prior: float, penalties: np.ndarray) -> tuple[np.nda
     direction, scale = np.zeros((2, len(parameters)))
 
     for step in range(1, _STEPS + 1):
-        weights = parameters[:-1]
-        margins = examples.margins(weights, parameters[-1])
-        overfitting = risk_terms(margins, examples, prior)[1] < 0
-        pull = -_REVERSE_DISCOUNT * as_negative if overfitting else as_negative - as_positive
+        weights, bias = parameters[:-1], parameters[-1]
+        margins = examples.margins(weights, bias)
+        overfitting = risk_terms(margins, examples, prior)[1] < (1 - prior) * sigmoid(bias)
+        pull = -as_negative if overfitting else as_negative - as_positive
         slopes = pull * sigmoid(margins) * sigmoid(-margins)
         by_weight = np.bincount(examples.columns, slopes[examples.rows], len(weights))
         gradient = np.append(by_weight + penalties * weights, slopes.sum())

@@ -46,7 +46,7 @@ class Training:
     max_terms: int = 20_000
     min_evidence: float = 5.0
     min_precision: float = 0.6
-    penalty: float = 50.0
+    penalty: float = 20.0
 
 
 @dataclass(frozen=True)
