@@ -50,7 +50,9 @@ def repeated_fragments(
     """
     named = pieces.withColumn("piece", F.xxhash64("key", "start"))
     expected = 2 * total_bytes / (window - anchor_bytes + 2)
-    shards = max(math.ceil(expected / _RECORDS_PER_SHARD), 4 * shuffle_partitions(pieces.sparkSession))
+    # Several shards per partition even out the luck of hashing them.
+    fewest = 4 * shuffle_partitions(pieces.sparkSession)
+    shards = max(math.ceil(expected / _RECORDS_PER_SHARD), fewest)
 
     def deal(batches: Batches) -> Batches:
         for batch in batches:

@@ -99,7 +99,8 @@ class Similarity:
         or if the seeker has ``per_seeker`` closer ones: each bit in which two parity bitmaps
         differ proves a shingle that only one set has (Sandes, Teodoro and Melo, Inf. Syst. 2020).
         """
-        nodes, components, sizes = (tiles[x].to_numpy() for x in ("node", "component", "n_shingles"))
+        nodes, components = tiles["node"].to_numpy(), tiles["component"].to_numpy()
+        sizes = tiles["n_shingles"].to_numpy()
         data, borders = flat_bytes(tiles["parity"])
         words, borders = data.view(np.uint64), borders // 8
         seeks, (starts, rows) = np.asarray(tiles["seeks"]), runs(tiles["tile"].to_numpy())
@@ -117,7 +118,8 @@ class Similarity:
             close = close[np.lexsort((nodes[b[close]], distances[close], a[close]))]
             firsts, found = runs(a[close])
             best = close[ranges(firsts, np.minimum(found, per_seeker))]
-            yield pa.record_batch({"a": nodes[a[best]], "b": nodes[b[best]], "gap": distances[best]})
+            pairs = {"a": nodes[a[best]], "b": nodes[b[best]], "gap": distances[best]}
+            yield pa.record_batch(pairs)
 
 
 def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

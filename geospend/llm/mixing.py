@@ -85,7 +85,8 @@ def source_rates(sized: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     levels = sources.withColumn("level", F.try_divide(unspent, open_weight))
     target = F.least(cap, weight * F.max("level").over(everything))
     rates = levels.select("source", "source_size", "weight", target.alias("target"))
-    return materialize(rates.selectExpr("*", "coalesce(try_divide(target, source_size), 0) AS rate"))
+    rate = "coalesce(try_divide(target, source_size), 0) AS rate"
+    return materialize(rates.selectExpr("*", rate))
 
 
 def _with_copies(rows: DataFrame, rates: DataFrame) -> DataFrame:

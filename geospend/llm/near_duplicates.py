@@ -111,7 +111,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     the pivot is the member with the fewest half keys of its own.
     """
     halves = nodes.select("node", F.posexplode("halves").alias("place", "half"))
-    owners = halves.groupBy("place", "half").agg(F.min("node").alias("node"), F.count("*").alias("n"))
+    owners = halves.groupBy("place", "half").agg(F.expr("min(node) node"), F.expr("count(*) n"))
     own = owners.where("n = 1").groupBy("node").agg(F.expr("bit_or(shiftleft(1L, place)) AS own"))
     shared = nodes.join(never_broadcast(own), "node", "left").selectExpr(
         f"shiftleft(bigint(bit_count(coalesce(own, 0))), {_NODE_BITS}) + node AS rank",

@@ -90,7 +90,8 @@ class MergeScoring:
             gains[pending[crosses]] = -np.inf
             going = ~crosses & np.isfinite(np.maximum(in_left, in_right))
             left_first = in_left >= in_right
-            left_step, right_step = (left_step + left_first)[going], (right_step + ~left_first)[going]
+            left_step = (left_step + left_first)[going]
+            right_step = (right_step + ~left_first)[going]
             pending, left, right = pending[going], left[going], right[going]
         return gains[lanes]
 

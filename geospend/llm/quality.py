@@ -189,5 +189,7 @@ def _repeated_words(words: Column) -> Column:
     hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
     exact = let(let(F.sort_array(F.transform(starts, placed)), repeated_starts), covered)
     return (
-        F.when(F.size(words) <= _WINDOW_WORDS, 0).when(let(hashes, _surplus) == 0, 0).otherwise(exact)
+        F.when(F.size(words) <= _WINDOW_WORDS, 0)
+        .when(let(hashes, _surplus) == 0, 0)
+        .otherwise(exact)
     )

@@ -120,7 +120,8 @@ def sentence_piece_ids(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    return encode_pieces(read_documents(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    model_file = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    return encode_pieces(read_documents(spark, data_dir), model_file)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     return find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",

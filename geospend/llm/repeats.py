@@ -119,7 +119,8 @@ def _fragments(docs: DataFrame, min_bytes: int, fragments_per_anchor: int) -> Da
         size = _WINDOWS_PER_PIECE + min_bytes - 1
         starts = F.sequence(F.lit(0), F.length(data) - min_bytes, F.lit(_WINDOWS_PER_PIECE))
         return F.transform(
-            starts, lambda at: F.struct(at.alias("start"), F.substring(data, at + 1, size).alias("data"))
+            starts,
+            lambda at: F.struct(at.alias("start"), F.substring(data, at + 1, size).alias("data")),
         )
 
     texts = keyed_texts(docs).where(F.octet_length("text") >= min_bytes)
@@ -196,7 +197,8 @@ def _union(covers: Column) -> Column:
 
     def spans(starts: Column, ends: Column) -> Column:
         opening = F.filter(starts, lambda start, at: (at == 0) | (start > F.get(ends, at - 1)))
-        closing = F.filter(ends, lambda end, at: F.coalesce(F.get(starts, at + 1) > end, F.lit(True)))
+        last = F.size(ends) - 1
+        closing = F.filter(ends, lambda end, at: (at == last) | (F.get(starts, at + 1) > end))
         return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
 
     ends = F.sort_array(F.transform(covers, lambda cover: cover["at"] + cover["length"]))
@@ -209,7 +211,8 @@ def _without(data: Column, spans: Column) -> Column:
     def gaps(whole: Column) -> Column:
         starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
         ends = F.array_append(spans["start"], F.length(whole).cast("long"))
-        between = F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a).cast("string"))
+        between = F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a))
+        between = between.cast("array<string>")
         return F.array_join(between, "").cast("binary")
 
     return let(data, gaps)

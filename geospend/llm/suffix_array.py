@@ -73,7 +73,8 @@ def maximal_repeats(
         found = list(left_diverse_intervals(common.tolist(), before[rows[order]].tolist()))
         if found:
             depths, lefts, rights = np.array(found).T
-            yield Repeats(depths, rights - lefts, suffixes[rows[order]][ranges(lefts, rights - lefts)])
+            members = rows[order][ranges(lefts, rights - lefts)]
+            yield Repeats(depths, rights - lefts, suffixes[members])
 
 
 def left_diverse_intervals(common: list[int], before: list[int]) -> Iterator[tuple[int, int, int]]:

@@ -103,7 +103,8 @@ class TokenStore:
 
     def _read(self, batches: Batches, raw_as: str | None) -> Batches:
         for wanted in _per_value(batches, "shard"):
-            name = _file(self.folder, "ids", wanted["shard"][0].as_py(), wanted["attempt"][0].as_py())
+            shard, attempt = wanted["shard"][0].as_py(), wanted["attempt"][0].as_py()
+            name = _file(self.folder, "ids", shard, attempt)
             starts, sizes = wanted["offset"].to_numpy(), wanted["n_tokens"].to_numpy()
             with open_file(name) as file:
                 for rows in portions(sizes, _TOKENS_PER_READ):
@@ -111,7 +112,10 @@ class TokenStore:
                     data = _read_ranges(file, starts[rows] * self.id_bytes, ends * self.id_bytes)
                     ids = np.frombuffer(data, f"<u{self.id_bytes}").astype(raw_as or np.int32)
                     borders = offsets_of(sizes[rows])
-                    cut = cut_bytes(ids, borders * ids.itemsize) if raw_as else lists_of(ids, borders)
+                    if raw_as:
+                        cut = cut_bytes(ids, borders * ids.itemsize)
+                    else:
+                        cut = lists_of(ids, borders)
                     described = wanted[rows].select(["doc_id", "start", "n_tokens"])
                     yield described.append_column("ids", cut)
 
@@ -218,12 +222,13 @@ def _write_index(hashed: DataFrame, folder: str) -> DataFrame:
 
 def _hashed(keys: DataFrame, n_parts: int) -> DataFrame:
     key = "doc_id IS NULL, bigint(doc_id), bigint(twin)"
-    hashed = keys.selectExpr("*", f"xxhash64(1, {key}) AS hash", f"xxhash64(2, {key}) AS fingerprint")
+    hashed = keys.selectExpr("*", f"xxhash64(1, {key}) hash", f"xxhash64(2, {key}) fingerprint")
     return hashed.drop("twin").withColumn("part", F.pmod("hash", n_parts))
 
 
 def _key_array(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([rows["hash"].to_numpy(), rows["fingerprint"].to_numpy()]).view(np.uint64)
+    halves = [rows["hash"].to_numpy(), rows["fingerprint"].to_numpy()]
+    return np.column_stack(halves).view(np.uint64)
 
 
 def _per_value(batches: Batches, column: str) -> Batches:

@@ -178,7 +178,8 @@ def _term_matrix(
     coded = split.flatten().dictionary_encode()
     words = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pN]+", "")
     words = pc.binary_join_element_wise(words, _WORD_END, "")
-    forms = pa.concat_arrays([words, *(pc.utf8_slice_codeunits(words, 0, n) for n in _STEM_LENGTHS)])
+    stems = (pc.utf8_slice_codeunits(words, 0, length) for length in _STEM_LENGTHS)
+    forms = pa.concat_arrays([words, *stems])
     if terms is None:
         terms = forms.filter(pc.not_equal(forms, _WORD_END)).unique()
 

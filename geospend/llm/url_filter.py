@@ -64,7 +64,8 @@ def build_rule_index(
     """
     spark = rules.sparkSession
     host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
-    sound = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)") & rules.verdict.isin("allow", "block")
+    is_place = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)")
+    sound = is_place & rules.verdict.isin("allow", "block")
     distinct = rules.groupBy(F.concat(host, path).alias("rule")).agg(
         F.max(rules.verdict == "block").alias("blocks"),
         F.max(F.size(F.split(host, r"\."))).alias("labels"),

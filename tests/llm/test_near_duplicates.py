@@ -24,7 +24,7 @@ def all_pairs_classes(texts: list[str], width: int) -> list[tuple]:
     sets = [{tuple(w[at : at + width]) for at in range(max(len(w) - width, 0) + 1)} for w in split]
     component = list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):
-        if component[a] != component[b] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
             low, high = sorted((component[a], component[b]))
             component = [low if label == high else label for label in component]
     return [(n, len(sets[n]), label, label == n) for n, label in enumerate(component)]
@@ -49,7 +49,8 @@ def test_a_link_is_found_behind_any_number_of_closer_looking_candidates(spark):
 
         def sketch(self, texts):
             halves = pa.array([[1, 2]] * len(texts))
-            return {**super().sketch(texts), "halves": halves, "parity": pa.repeat(bytes(8), len(texts))}
+            parity = pa.repeat(bytes(8), len(texts))
+            return {**super().sketch(texts), "halves": halves, "parity": parity}
 
     draw = random.Random(0)
     texts = [edited(prose(n % 20, 100), 1, draw) for n in range(40)]

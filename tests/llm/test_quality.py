@@ -29,7 +29,8 @@ def test_measures_equal_a_direct_count_on_odd_and_repetitive_rows(spark):
     rows = odd_rows() + [(10 + n, "".join(draw.choices(parts, k=n)), "c") for n in range(120)]
     rows.append((200, "again and " * 20_000, "c"))
     judged = judge_quality(documents(spark, rows, clashing=True))
-    assert tally(judged, *judged.columns[:7]) == Counter((row[0], *measures(row[1])) for row in rows)
+    expected = Counter((doc_id, *measures(text)) for doc_id, text, _ in rows)
+    assert tally(judged, *judged.columns[:7]) == expected
     assert judged.where("kept AND base_failed").isEmpty()
 
 

@@ -67,7 +67,8 @@ def test_removal_equals_a_scan_of_all_windows(spark, window, fragments_per_ancho
 
     def part() -> str:
         start = draw.randrange(200)
-        quoted, periodic = passage[start : start + draw.randint(60, 140)], prose(start, 3)[:start % 9]
+        quoted = passage[start : start + draw.randint(60, 140)]
+        periodic = prose(start, 3)[: start % 9]
         return draw.choice([quoted, periodic * draw.randint(5, 60), prose(draw.random(), 9), "\0"])
 
     texts = ["".join(part() for _ in range(draw.randint(0, 6))) for _ in range(150)]

@@ -30,11 +30,12 @@ def pages_of(spark, urls):
 
 
 def test_the_longest_fitting_rule_wins_on_odd_and_repeated_urls(spark):
-    pages = pages_of(spark, [*CASES, None]).selectExpr("*", "1 AS host", "2 AS probes", "3 AS `a.b`")
+    urls = [*CASES, None]
+    pages = pages_of(spark, urls).selectExpr("*", "1 AS host", "2 AS probes", "3 AS `a.b`")
     index = index_of(spark, URL_RULES)
     judged = judge_urls(pages, index)
     assert judged.columns == ["url", "probes", "a.b", "host", "path", "rule", "verdict"]
-    assert list(map(tuple, judged.collect())) == [(url, 2, 3, *CASES[url]) for url in [*CASES, None]]
+    assert list(map(tuple, judged.collect())) == [(url, 2, 3, *CASES[url]) for url in urls]
     assert judge_urls(pages_of(spark, []), index).collect() == []
 
 
@@ -42,7 +43,8 @@ def test_colliding_digests_in_several_files_are_told_apart(spark):
     rules = [(f"h{n}.org", None, "block" if n % 4 else "allow") for n in range(0, 400, 2)]
     index = index_of(spark, rules, rules_per_file=70, digest_bits=4)
     assert len(index.files) == 3
-    judged = judge_urls(pages_of(spark, [f"http://w.h{n}.org" for n in range(400)]), index, "review")
+    pages = pages_of(spark, [f"http://w.h{n}.org" for n in range(400)])
+    judged = judge_urls(pages, index, default="review")
     expected = ["review" if n % 2 else "block" if n % 4 else "allow" for n in range(400)]
     assert [row.verdict for row in judged.collect()] == expected
 
