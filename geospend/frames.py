@@ -27,7 +27,7 @@ def with_columns_once(df: DataFrame, costly: Mapping[str, Column]) -> DataFrame:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often the body or its lambdas use it."""
+    """``body(value)``, with the value computed once however often the body's lambdas use it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
@@ -38,17 +38,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
-def is_small(narrow: DataFrame) -> bool:
-    """Count a stored table of short rows, and tell whether it can be broadcast."""
-    return narrow.count() <= BROADCAST_ROWS
+def is_small(narrow: DataFrame, weight: str = "1") -> bool:
+    """Count a stored table of short rows, and tell whether it can be broadcast.
+
+    A row that holds a list counts as many rows as the SQL expression ``weight`` says.
+    """
+    return (narrow.selectExpr(f"sum({weight})").first()[0] or 0) <= BROADCAST_ROWS
 
 
-def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """Mark a stored table of short rows for broadcast if it :func:`is_small`.
+def broadcast_if_small(narrow: DataFrame, weight: str = "1") -> DataFrame:
+    """Mark a stored table for broadcast if it :func:`is_small`, and for a shuffle if not.
 
     Spark would notice a small side too, but only after shuffling the large one.
     """
-    return F.broadcast(narrow) if is_small(narrow) else narrow
+    return F.broadcast(narrow) if is_small(narrow, weight) else never_broadcast(narrow)
 
 
 def never_broadcast(side: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Build the master table, the source of truth for all contract transactions."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from geospend.operators.archives import latest_snapshot, mark_current
-from geospend.operators.cleaning import clean_transactions, with_typed_values
+from geospend.operators.cleaning import clean_transactions, with_fiscal_year, with_typed_values
 from geospend.sinks.exports import write_csv
 from geospend.sinks.tables import write_table, write_version
-from geospend.sources.archives import inspect_archives, list_archives, read_members
+from geospend.sources.archives import list_archives, list_members, parse_members
 from geospend.sources.tables import STAMP_PROPERTY, read_table_if_finished, table_stamp
 from geospend.workspace import concurrently
 
@@ -32,22 +33,30 @@ def build_master(
     archives = list_archives(spark, source)
     if current_only:
         archives = mark_current(archives, "path").where("is_current")
-    members, stamp = concurrently(
-        spark, lambda: inspect_archives(archives), lambda: latest_snapshot(archives)
+    parsed, stamp = concurrently(
+        spark, lambda: parse_members(list_members(archives)), lambda: latest_snapshot(archives)
     )
-    report_skipped(members, f"{target}/skipped")
-    transactions = clean_transactions(read_members(members).drop("path"))
-    master = write_table(transactions, target, {STAMP_PROPERTY: stamp.isoformat()} if stamp else {})
+    report_skipped(parsed.members, f"{target}/skipped")
+    transactions = clean_transactions(parsed.records.drop("path"))
+    master = write_master(transactions, target, {STAMP_PROPERTY: str(stamp)} if stamp else {})
     log.info("wrote %s; last modified date: %s", target, stamp)
     return master
 
 
+def write_master(
+    transactions: DataFrame, target: str, properties: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Replace a table of transactions, partitioned by the added ``fiscal_year`` of their dates."""
+    return write_table(with_fiscal_year(transactions), target, properties, "fiscal_year")
+
+
 def report_skipped(members: DataFrame, target: str) -> None:
-    """List the inspected archives and members that are not read, if there are any."""
-    skipped = members.where("status != 'read'").select("path", "member", "status")
+    """List the archives and members that are not read, or whose unclosed quote had to be closed."""
+    status = "if(unclosed_quotes > 0, 'read_with_unclosed_quote', status) AS status"
+    skipped = members.selectExpr("path", "member", status).where("status != 'read'")
     if counts := dict(skipped.groupBy("status").count().collect()):
         folder = write_csv(skipped.hint("rebalance"), target)
-        log.warning("skipped %s; see %s", counts, folder)
+        log.warning("not read as they stand: %s; see %s", counts, folder)
 
 
 def type_transactions(transactions: DataFrame, quarantine: str) -> DataFrame:

@@ -88,6 +88,11 @@ def with_amount(actions: DataFrame) -> DataFrame:
     return actions.withColumn("amount", parse_amount(F.col(AMOUNT_SOURCES["amount"])))
 
 
+def with_fiscal_year(actions: DataFrame) -> DataFrame:
+    """Add the ``fiscal_year`` of each action's date, whatever year the action itself claims."""
+    return actions.withColumn("fiscal_year", fiscal_year(parse_day(DAY_SOURCES["action_day"])))
+
+
 def with_calendar(actions: DataFrame) -> DataFrame:
     """Add ``action_day`` and, derived from it, ``fiscal_year`` and ``congress``."""
     dated = actions.withColumn("action_day", parse_day(DAY_SOURCES["action_day"]))

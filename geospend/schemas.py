@@ -120,6 +120,8 @@ FEATURE_ATTRIBUTES = (
 AMOUNT_TYPE = "decimal(20,2)"
 TOTAL_TYPE = "decimal(30,2)"
 RINGS_TYPE = "array<array<array<double>>>"
+# Each polygon is its counter-clockwise shell, followed by its clockwise holes.
+POLYGONS_TYPE = f"array<{RINGS_TYPE}>"
 
 # The coordinate systems in which outlines are published.
 NAD83 = "EPSG:4269"
@@ -132,6 +134,8 @@ def text_schema(names: Iterable[str]) -> str:
     return ", ".join(f"`{name}` string" for name in names)
 
 
+_RESPONSE_SCHEMA = "response_id bigint, result_file string, received_at timestamp, line string"
+
 INPUT_SCHEMAS = {
     "contract_actions": (
         f"{text_schema(PUBLISHED_COLUMNS)}, archive_name string, loaded_at timestamp"
@@ -148,9 +152,11 @@ INPUT_SCHEMAS = {
         "location_id string, recipient_address_line_1 string, recipient_city_name string, "
         "recipient_state_code string, zip5 string"
     ),
-    "geocoder_responses": (
-        "response_id bigint, result_file string, received_at timestamp, line string"
+    "geocoder_responses": _RESPONSE_SCHEMA,
+    "master_requests": (
+        f"request_id bigint, request_file string, address_id string, {text_schema(ADDRESS)}"
     ),
+    "master_responses": _RESPONSE_SCHEMA,
     "installations": f"site_id bigint, site_name string, rings {RINGS_TYPE}",
     "district_features": (
         f"objectid bigint, attributes struct<{text_schema(FEATURE_ATTRIBUTES)}>, "

@@ -14,7 +14,7 @@ REQUEST_BATCH_ROWS = 10_000
 def write_csv(df: DataFrame, target: str) -> str:
     """Write UTF-8 CSV with a header. The geometry of a layer is left out."""
     folder = next_version(df.sparkSession, target)
-    writer = committing(df.drop("rings", "bbox")).options(**CSV_DIALECT)
+    writer = committing(df.drop("rings", "bbox", "geometry")).options(**CSV_DIALECT)
     writer.csv(folder, header=True, lineSep="\n")
     return folder
 

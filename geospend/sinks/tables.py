@@ -10,13 +10,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from geospend.schemas import NAD83
-from geospend.sources.files import next_version
+from geospend.sources.files import has_partitions, mark_committed, next_version
 from geospend.sources.tables import PROPERTIES_KEY
 
+_MARK_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def committing(df: DataFrame) -> DataFrameWriter:
     """A writer that leaves the ``_SUCCESS`` mark, even on clusters that turn it off."""
-    return df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return df.write.option(_MARK_OPTION, "true")
 
 
 def with_properties(df: DataFrame, properties: Mapping[str, str] | None) -> DataFrame:
@@ -28,17 +30,27 @@ def with_properties(df: DataFrame, properties: Mapping[str, str] | None) -> Data
 
 def write_version(df: DataFrame, target: str, partition_by: str | None = None) -> str:
     """Write the next version of a table as Snappy Parquet, and return its folder."""
-    folder = next_version(df.sparkSession, target)
-    committing(df).parquet(folder, partitionBy=partition_by, compression="snappy")
+    spark = df.sparkSession
+    folder = next_version(spark, target)
+    writer = df.write.option(_MARK_OPTION, "false")
+    writer.parquet(folder, partitionBy=partition_by, compression="snappy")
+    if partition_by and not has_partitions(spark, folder):
+        # Without rows, a partitioned write leaves no file that could tell the columns.
+        df.limit(0).write.parquet(folder, "append", compression="snappy")
+    mark_committed(spark, folder)
     return folder
 
 
 def write_table(
-    df: DataFrame, target: str, properties: Mapping[str, str] | None = None
+    df: DataFrame,
+    target: str,
+    properties: Mapping[str, str] | None = None,
+    partition_by: str | None = None,
 ) -> DataFrame:
-    """Replace a table with ``df``, and return its rows as stored."""
+    """Replace a table with ``df``, and return its rows as stored. Partitions are of an integer."""
     df = with_properties(df, properties)
-    return df.sparkSession.read.schema(df.schema).parquet(write_version(df, target))
+    stored = df.sparkSession.read.schema(df.schema).parquet(write_version(df, target, partition_by))
+    return stored.select(*(f"`{name}`" for name in df.columns)) if partition_by else stored
 
 
 def write_layer(df: DataFrame, target: str, crs: str = NAD83) -> DataFrame:

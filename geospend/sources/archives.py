@@ -1,34 +1,27 @@
 """Folders of ZIP archives whose members are delimited text.
 
 Archives can be many gigabytes, so tasks open them by path; their bytes never become a column
-value. The unit of work is the member, and each member is read by its own header.
+value. The unit of work is the member, and each is unpacked and parsed once, by its own header.
 """
 
 import itertools
-import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from operator import itemgetter
 from zipfile import ZipFile, ZipInfo
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from geospend.frames import broadcast_if_small
 from geospend.schemas import PUBLISHED_COLUMNS, text_schema
 from geospend.sources.files import exists, qualified
-from geospend.sources.tables import empty_table
 from geospend.sources.task_files import arrow_path
-from geospend.sources.zip_members import (
-    DAMAGE,
-    MemberLayout,
-    count_records,
-    open_archive,
-    read_header,
-    read_records,
-)
-from geospend.workspace import materialize, ship_with_tasks
+from geospend.sources.zip_members import DamagedArchive, MemberLayout, MemberReader, open_archive
+from geospend.workspace import materialize, ship_with_tasks, store
 
 ship_with_tasks(__name__)
 
@@ -58,11 +51,15 @@ NULL_TOKENS = (
 )
 CONTRACT_MEMBERS = MemberLayout(PUBLISHED_COLUMNS, null_values=NULL_TOKENS)
 
+LISTING_SCHEMA = "path string, uri string, modified_at timestamp"
+
 # The unpacked bytes that one task should take on at least and at most.
 _MIN_TASK_BYTES = 1 << 20
-MAX_TASK_BYTES = 256 << 20
-# A member is oversized if it would fill this many tasks.
-_OVERSIZED = 2
+_MAX_TASK_BYTES = 256 << 20
+# Opening a member costs about as much as parsing this many bytes.
+_OPENING_BYTES = 64 << 10
+# Staged blocks are large values. Small row groups let many tasks share one member's.
+STAGING_OPTIONS = {"parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "1"}
 
 _MEMBERS = pa.schema(
     {
@@ -75,18 +72,28 @@ _MEMBERS = pa.schema(
         "records": pa.int64(),
         "missing_columns": pa.int32(),
         "null_values": pa.int64(),
+        "unclosed_quotes": pa.int32(),
     }
 )
+_STAGED = _MEMBERS.append(pa.field("block", pa.binary()))
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file at or under ``root``, if that exists: its relative ``path`` and its full ``uri``.
+@dataclass(frozen=True)
+class ParsedMembers:
+    """The ``members`` with their final status and counts, and the ``records`` of those read."""
+
+    members: DataFrame
+    records: DataFrame
+
+
+def list_files(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
+    """Each file with that ending under ``root``: relative ``path``, ``uri`` and ``modified_at``.
 
     Unlike Spark's file sources, this also finds empty files and hidden names (``_x``, ``.x``).
     """
-    return spark.createDataFrame(_listing(spark, root, suffix=""))
+    return spark.createDataFrame(_listing(spark, root, suffix))
 
 
 def list_archives(spark: SparkSession, root: str) -> DataFrame:
@@ -99,82 +106,71 @@ def list_archives(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(listing)
 
 
-def inspect_archives(archives: DataFrame, layout: MemberLayout = CONTRACT_MEMBERS) -> DataFrame:
-    """One row per member, with its size, whether it can be read, and if so what it holds.
+def list_members(archives: DataFrame, layout: MemberLayout = CONTRACT_MEMBERS) -> DataFrame:
+    """One row per member with its unpacked ``bytes``, from the archives' directories alone.
 
-    ``status`` is ``read``, ``not_csv`` (another ending), ``no_columns`` (no header that names a
-    wanted column) or ``bad_member`` (damaged data). An archive that cannot be opened or is empty
-    gives one row, ``bad_archive`` or ``no_members``. Members are parsed to their end here, which
-    costs little beside storing them, so that none is ever taken in by half.
+    ``status`` is ``not_csv`` for another ending, and null for a member that is still to be parsed.
+    An archive that cannot be opened or is empty gives one row, ``bad_archive`` or ``no_members``.
     """
 
-    def list_members(batches: Batches) -> Batches:
+    def read_directories(batches: Batches) -> Batches:
         for batch in batches:
-            members = [member for archive in batch.to_pylist() for member in _members_of(archive)]
+            members = [member for row in batch.to_pylist() for member in _members_of(row, layout)]
             yield pa.RecordBatch.from_pylist(members, _MEMBERS)
 
-    def check_members(batches: Batches) -> Batches:
-        for batch in batches:
-            rows = batch.to_pylist()
-            for row, archive, member in _opened([row for row in rows if row["status"] is None]):
-                row.update(_verdict(archive, member, layout))
-            yield pa.RecordBatch.from_pylist(rows, _MEMBERS)
-
-    schema = from_arrow_schema(_MEMBERS)
-    members = archives.select("path", "uri").mapInArrow(list_members, schema)
     cores = archives.sparkSession.sparkContext.defaultParallelism
-    return materialize(members.repartition(cores).mapInArrow(check_members, schema))
-
-
-def member_report(members: DataFrame) -> DataFrame:
-    """What was read, skipped or missing in each of the inspected ``members``."""
-    shown = ("path", "member", "status", "records", "missing_columns", "null_values")
-    return members.where("status != 'no_members'").select(*shown)
+    dealt = archives.select("path", "uri").repartition(cores)
+    return materialize(dealt.mapInArrow(read_directories, from_arrow_schema(_MEMBERS)))
 
 
-def read_members(
-    members: DataFrame,
-    layout: MemberLayout = CONTRACT_MEMBERS,
-    max_task_bytes: int = MAX_TASK_BYTES,
-) -> DataFrame:
-    """The records of the readable ``members``: their archive's ``path`` and the wanted columns.
+def parse_members(
+    members: DataFrame, layout: MemberLayout = CONTRACT_MEMBERS, keep_records: bool = True
+) -> ParsedMembers:
+    """Parse the listed ``members`` that have no status yet.
 
-    A compressed member cannot be split. The task that inflates an oversized one therefore only
-    parses it, and deals out the parsed blocks; all work on single rows is spread over the cluster.
+    They become ``read``, ``no_columns`` (no header that names a wanted column) or ``bad_member``
+    (unpacking or the checksum fails). The checksum comes last, so parsed blocks are staged in the
+    shared folder under their member's name, and only those of sound members are passed on. That
+    also spreads a huge member, which only one task can unpack, over the cluster.
     """
-    spark = members.sparkSession
     names = ["path", *layout.columns]
-    schema, arrow_schema = text_schema(names), pa.schema(dict.fromkeys(names, pa.string()))
+    block_schema = pa.schema(dict.fromkeys(layout.columns, pa.string()))
 
-    def read(batches: Batches) -> Batches:
+    def parse(batches: Batches) -> Batches:
         for batch in batches:
-            for row, archive, member in _opened(batch.to_pylist()):
-                for columns in read_records(archive, member, layout):
-                    paths = pa.repeat(row["path"], len(columns[0]))
-                    yield pa.record_batch([paths, *columns], arrow_schema)
-
-    def read_packed(batches: Batches) -> Batches:
-        for block in read(batches):
-            yield pa.record_batch({"block": [block.serialize().to_pybytes()]})
+            rows = batch.to_pylist()
+            for row, archive, member in _opened([row for row in rows if row["status"] is None]):
+                reader = MemberReader(archive, member, layout)
+                try:
+                    for block in reader.records():
+                        if keep_records:
+                            staged_row = row | {"block": block.serialize().to_pybytes()}
+                            yield pa.RecordBatch.from_pylist([staged_row], _STAGED)
+                    row.update(reader.counts, status="read" if reader.counts else "no_columns")
+                except DamagedArchive:
+                    row.update(status="bad_member")
+            yield pa.RecordBatch.from_pylist(rows, _STAGED)
 
     def unpack(batches: Batches) -> Batches:
-        for block in itertools.chain.from_iterable(batch["block"] for batch in batches):
-            yield pa.ipc.read_record_batch(block.as_buffer(), arrow_schema)
-
-    readable = members.where("status = 'read'")
-    size, largest = readable.selectExpr("sum(bytes)", "max(bytes)").first()
-    if not size:
-        return empty_table(spark, schema)
-    share = max(size / spark.sparkContext.defaultParallelism, _MIN_TASK_BYTES)
-    task_bytes = min(share, max_task_bytes)
-    tasks, limit = math.ceil(size / task_bytes), _OVERSIZED * task_bytes
-
-    records = readable.where(F.col("bytes") <= limit).repartition(tasks).mapInArrow(read, schema)
-    if largest <= limit:
-        return records
-    oversized = readable.where(F.col("bytes") > limit).repartition(tasks)
-    blocks = oversized.mapInArrow(read_packed, "block binary").repartition(tasks)
-    return records.union(blocks.mapInArrow(unpack, schema))
+        for batch in batches:
+            blocks = [pa.ipc.read_record_batch(x.as_buffer(), block_schema) for x in batch["block"]]
+            paths = (pa.repeat(path, len(block)) for path, block in zip(batch["path"], blocks))
+            yield pa.concat_batches(blocks).add_column(0, "path", pa.concat_arrays(paths))
+
+    parsed = _packed_by_bytes(members).mapInArrow(parse, from_arrow_schema(_STAGED))
+    staged = store(parsed, "members", STAGING_OPTIONS)
+    settled = staged.where("status IS NOT NULL").drop("block")
+    damaged = broadcast_if_small(settled.where("status = 'bad_member'"))
+    sound = staged.where("status IS NULL").join(damaged, ["uri", "member_no"], "left_anti")
+    records = sound.select("path", "block").mapInArrow(unpack, text_schema(names))
+    return ParsedMembers(settled, records)
+
+
+def member_report(archives: DataFrame, layout: MemberLayout = CONTRACT_MEMBERS) -> DataFrame:
+    """What can be read, is skipped or is missing in each member of the listed ``archives``."""
+    members = parse_members(list_members(archives, layout), layout, keep_records=False).members
+    shown = ("path", "member", "status", "records", "missing_columns", "null_values")
+    return members.where("status != 'no_members'").select(*shown, "unclosed_quotes")
 
 
 def read_zipped_text(spark: SparkSession, root: str, layout: MemberLayout) -> DataFrame:
@@ -183,12 +179,12 @@ def read_zipped_text(spark: SparkSession, root: str, layout: MemberLayout) -> Da
     def read(batches: Batches) -> Batches:
         for uri in itertools.chain.from_iterable(batch["uri"].to_pylist() for batch in batches):
             with open_archive(uri) as archive:
-                members = [member for member in archive.infolist() if _is_wanted(member, layout)]
-                if not members or any(_missing(archive, member, layout) for member in members):
-                    raise ValueError(f"{uri} must hold {layout.suffix} files with {layout.columns}")
-                for member in members:
-                    for columns in read_records(archive, member, layout):
-                        yield pa.record_batch(columns, names=layout.columns)
+                members = filter(layout.wants, archive.infolist())
+                readers = [MemberReader(archive, member, layout) for member in members]
+                for reader in readers:
+                    yield from reader.records()
+            if {reader.counts.get("missing_columns") for reader in readers} != {0}:
+                raise ValueError(f"{uri} must hold {layout.suffix} files with {layout.columns}")
 
     return list_archives(spark, root).mapInArrow(read, text_schema(layout.columns))
 
@@ -196,30 +192,51 @@ def read_zipped_text(spark: SparkSession, root: str, layout: MemberLayout) -> Da
 def _listing(spark: SparkSession, root: str, suffix: str) -> pa.Table:
     uri = qualified(spark, root)
     file_system, location = arrow_path(uri)
-    found = file_system.get_file_info(location)
-    if found.is_file:
-        uri, paths = uri.rpartition("/")[0], [found.base_name]
+    found = [file_system.get_file_info(location)]
+    if found[0].is_file:
+        uri, location = uri.rpartition("/")[0], location.rpartition("/")[0]
     else:
         everything = pa.fs.FileSelector(location, allow_not_found=True, recursive=True)
-        files = (file for file in file_system.get_file_info(everything) if file.is_file)
-        paths = [file.path.removeprefix(location).lstrip("/") for file in files]
-    paths = sorted(path for path in paths if path.endswith(suffix))
-    uris = [f"{uri.rstrip('/')}/{path}" for path in paths]
-    return pa.table({"path": pa.array(paths, pa.string()), "uri": pa.array(uris, pa.string())})
+        found = file_system.get_file_info(everything)
+    files = [file for file in found if file.is_file and file.path.endswith(suffix)]
+    paths = [file.path.removeprefix(location).lstrip("/") for file in files]
+    columns = {
+        "path": pa.array(paths, pa.string()),
+        "uri": pa.array([f"{uri.rstrip('/')}/{path}" for path in paths], pa.string()),
+        "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
+    }
+    return pa.table(columns).sort_by("path")
 
 
-def _members_of(row: dict) -> list[dict]:
+def _members_of(row: dict, layout: MemberLayout) -> list[dict]:
     try:
         with open_archive(row["uri"]) as archive:
             members = archive.infolist()
-    except DAMAGE:
-        return [{**row, "status": "bad_archive"}]
-    if not members:
-        return [{**row, "status": "no_members"}]
-    return [
-        {**row, "member": member.filename, "member_no": number, "bytes": member.file_size}
+    except DamagedArchive:
+        return [row | {"status": "bad_archive"}]
+    described = [
+        {
+            "member": member.filename,
+            "member_no": number,
+            # A damaged directory can claim any size.
+            "bytes": min(member.file_size, 1 << 48),
+            "status": None if layout.wants(member) else "not_csv",
+        }
         for number, member in enumerate(members)
     ]
+    return [row | member for member in described or [{"status": "no_members"}]]
+
+
+def _packed_by_bytes(members: DataFrame) -> DataFrame:
+    """Deal the members out in their order, so that tasks get about equally many bytes."""
+    cost = F.when(F.isnull("status"), F.col("bytes") + _OPENING_BYTES).otherwise(0)
+    total = members.select(F.sum(F.least(cost, F.lit(_MAX_TASK_BYTES)))).first()[0] or 0
+    share = total // members.sparkSession.sparkContext.defaultParallelism + 1
+    task_bytes = min(max(share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+    cost = F.least(cost, F.lit(task_bytes))
+    before = F.sum(cost).over(Window.orderBy("uri", "member_no")) - cost
+    numbered = members.withColumn("task", F.floor(before / task_bytes).cast("int"))
+    return numbered.repartitionById(total // task_bytes + 1, "task").drop("task")
 
 
 def _opened(members: list[dict]) -> Iterator[tuple[dict, ZipFile, ZipInfo]]:
@@ -228,25 +245,3 @@ def _opened(members: list[dict]) -> Iterator[tuple[dict, ZipFile, ZipInfo]]:
         with open_archive(uri) as archive:
             for row in rows:
                 yield row, archive, archive.infolist()[row["member_no"]]
-
-
-def _is_wanted(member: ZipInfo, layout: MemberLayout) -> bool:
-    return member.filename.lower().endswith(layout.suffix)
-
-
-def _missing(archive: ZipFile, member: ZipInfo, layout: MemberLayout) -> int:
-    return len(set(layout.columns) - set(read_header(archive, member, layout.separator)))
-
-
-def _verdict(archive: ZipFile, member: ZipInfo, layout: MemberLayout) -> dict:
-    """A member's status and, if it can be read, its counts."""
-    if not _is_wanted(member, layout):
-        return {"status": "not_csv"}
-    try:
-        missing = _missing(archive, member, layout)
-        if missing == len(layout.columns):
-            return {"status": "no_columns"}
-        records, nulls = count_records(archive, member, layout)
-    except DAMAGE:
-        return {"status": "bad_member"}
-    return {"status": "read", "records": records, "missing_columns": missing, "null_values": nulls}

@@ -31,6 +31,24 @@ def parquet_size(spark: SparkSession, file: str) -> tuple[int, int]:
         return reader.getRowGroups().size(), reader.getRecordCount()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def has_partitions(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has subfolders named ``column=value``."""
+    file_system, pattern = _locate(spark, f"{folder}/*=*")
+    return bool(file_system.globStatus(pattern))
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Leave the mark by which readers know that a version is complete."""
+    file_system, location = _locate(spark, folder + _COMMIT_MARK)
+    file_system.create(location).close()
+
+
 def make_session_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a folder with a new, random name, which is removed when the application ends."""
     folder = f"{parent}/{label}-{uuid.uuid4().hex}"

@@ -10,7 +10,7 @@ from geospend.sources.delimited import CSV_DIALECT
 def read_requests(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The rows of headerless request files, each with the name of its ``batch_file``."""
     reader = spark.read.schema(text_schema(REQUEST_FIELDS)).options(**CSV_DIALECT)
-    rows = reader.csv(paths, multiLine=True, lineSep="\n")
+    rows = reader.csv(paths, multiLine=True, lineSep="\n", recursiveFileLookup=True)
     return rows.withColumn("batch_file", F.col("_metadata.file_name"))
 
 

@@ -1,5 +1,6 @@
 """Parquet tables: the inputs in a data folder, and the outputs of earlier jobs."""
 
+from collections.abc import Sequence
 from datetime import date
 from urllib.parse import unquote
 
@@ -20,20 +21,23 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """The newest finished version of a table, or a plain Parquet file or folder."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(readable_path(spark, path))
+    folder = readable_path(spark, path)
+    if schema is None:
+        return _read_folder(spark, folder)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def read_table_if_finished(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest finished version of a table, or None before its first finished write."""
     latest = latest_version(spark, path)
-    return None if latest is None else spark.read.parquet(latest)
+    return None if latest is None else _read_folder(spark, latest)
 
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All finished versions together, for a table in which each version only adds rows."""
     folders = finished_versions(spark, path)
-    return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(*folders) if folders else empty_table(spark, schema)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -62,7 +66,28 @@ def table_properties(table: DataFrame) -> dict[str, str]:
     return table.schema[0].metadata.get(PROPERTIES_KEY, {})
 
 
+def latest_property(spark: SparkSession, path: str, name: str) -> str | None:
+    """A property of a table's newest finished version; None if either is missing."""
+    table = read_table_if_finished(spark, path)
+    return None if table is None else table_properties(table).get(name)
+
+
+def inputs_digest(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A digest of the names, sizes and times of input tables' files, which any change alters."""
+    paths = [f"{data_dir}/{name}.parquet" for name in names]
+    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    each = "xxhash64(substring_index(path, '/', -1), length, modificationTime)"
+    return str(files.selectExpr(f"sum(CAST({each} AS decimal(20)))").first()[0])
+
+
 def table_stamp(table: DataFrame) -> date | None:
     """The date of the newest archive behind a table; None if it has no stamp."""
     stamp = table_properties(table).get(STAMP_PROPERTY)
     return date.fromisoformat(stamp) if stamp else None
+
+
+def _read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    table = spark.read.parquet(folder)
+    # A partition column that is null throughout comes back without a type.
+    untyped = {name: table[name].cast("int") for name, kind in table.dtypes if kind == "void"}
+    return table.withColumns(untyped) if untyped else table

@@ -1,28 +1,44 @@
 """What a task does with a ZIP archive. Members are streamed and never held in memory whole."""
 
 import contextlib
-import csv
 import io
 import lzma
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-import pyarrow.csv
 
+from geospend.sources.csv_blocks import BLOCK_BYTES, CsvBlocks
 from geospend.sources.task_files import open_file
 from geospend.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BLOCK_BYTES = 8 << 20
 _SMALL_ARCHIVE_BYTES = 1 << 20
 
-# Signs of a damaged, encrypted or exotic archive. I/O errors are not among them: those fail the
-# task, so that Spark tries it again and a passing outage never costs records.
-DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+# What zipfile and its decompressors raise for a damaged, encrypted or exotic archive.
+_UNPACKING_ERRORS = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
+
+
+class DamagedArchive(Exception):
+    """An archive or member cannot be unpacked, and never will be."""
+
+
+class StorageError(Exception):
+    """An archive's bytes could not be fetched. This fails the task, so that Spark tries again."""
 
 
 @dataclass(frozen=True)
@@ -34,108 +50,78 @@ class MemberLayout:
     separator: str = ","
     null_values: tuple[str, ...] = ("",)
 
+    def wants(self, member: zipfile.ZipInfo) -> bool:
+        """Whether a member has the ending, in any case."""
+        return member.filename.lower().endswith(self.suffix)
+
+
+class _Relabelled:
+    """A file whose failures of some ``kinds`` are raised as ``label`` where they arise."""
+
+    def __init__(self, file, kinds: tuple[type[Exception], ...], label: type[Exception]):
+        self._file, self._kinds, self._label = file, kinds, label
+        self.tell, self.seekable = file.tell, file.seekable
+
+    def read(self, size: int | None = None) -> bytes:
+        with _relabelling(self._kinds, self._label):
+            return self._file.read(size)
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
 
 @contextlib.contextmanager
 def open_archive(uri: str) -> Iterator[zipfile.ZipFile]:
     """Open an archive wherever it is stored: a small one in one request, a large one by ranges."""
     with open_file(uri) as file:
-        source = io.BytesIO(file.read()) if file.size() <= _SMALL_ARCHIVE_BYTES else file
-        with zipfile.ZipFile(source) as archive:
+        stored = _Relabelled(file, (OSError,), StorageError)
+        source = io.BytesIO(stored.read()) if file.size() <= _SMALL_ARCHIVE_BYTES else stored
+        with _relabelling(_UNPACKING_ERRORS, DamagedArchive):
+            archive = zipfile.ZipFile(source)
+        with archive:
             yield archive
 
 
-def read_header(archive: zipfile.ZipFile, member: zipfile.ZipInfo, separator: str) -> list[str]:
-    """The names in a member's first non-blank line; none if it is not delimited text."""
-    with _open_text(archive, member) as text:
-        return _take_header(text, separator)
-
-
-def count_records(
-    archive: zipfile.ZipFile, member: zipfile.ZipInfo, layout: MemberLayout
-) -> tuple[int, int]:
-    """A member's records and their null values. Raises if its checksum or its text is broken."""
-    records = nulls = 0
-    for columns in read_records(archive, member, layout):
-        records += len(columns[0])
-        nulls += sum(column.null_count for column in columns)
-    return records, nulls
-
-
-def read_records(
-    archive: zipfile.ZipFile, member: zipfile.ZipInfo, layout: MemberLayout
-) -> Iterator[list[pa.Array]]:
-    """A member's records in blocks, as one text array per wanted column."""
-    ragged: list[str] = []
-
-    def set_aside(row: pa.csv.InvalidRow) -> str:
-        ragged.append(row.text)
-        return "skip"
-
-    with _open_text(archive, member) as text:
-        header = _take_header(text, layout.separator)
-        blocks = pa.csv.open_csv(
-            _Utf8Bytes(text),
-            pa.csv.ReadOptions(column_names=header, block_size=_BLOCK_BYTES, use_threads=False),
-            pa.csv.ParseOptions(
-                delimiter=layout.separator, newlines_in_values=True, invalid_row_handler=set_aside
-            ),
-            pa.csv.ConvertOptions(
-                column_types=dict.fromkeys(layout.columns, pa.string()),
-                include_columns=layout.columns,
-                include_missing_columns=True,
-                null_values=layout.null_values,
-                strings_can_be_null=True,
-            ),
-        )
-        for block in blocks:
-            yield block.columns
-            yield from _padded(ragged, header, layout)
-        yield from _padded(ragged, header, layout)
-
-
-class _Utf8Bytes(io.RawIOBase):
-    """The rest of a text as bytes, after a blank line since Arrow rejects an empty input."""
-
-    def __init__(self, text: io.TextIOBase):
-        self._text = text
-        self._lead = b"\n"
-
-    def readable(self) -> bool:
-        return True
-
-    def read(self, size: int = -1) -> bytes:
-        lead, self._lead = self._lead, b""
-        # A character takes up to four bytes.
-        return lead + self._text.read((size - len(lead)) // 4).encode()
-
-
-def _open_text(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> io.TextIOBase:
-    """Bytes that are not UTF-8 become the replacement character, and so cost no record."""
-    return io.TextIOWrapper(archive.open(member), "utf-8-sig", errors="replace", newline="")
-
-
-def _take_header(text: io.TextIOBase, separator: str) -> list[str]:
-    rows = csv.reader(iter(lambda: text.readline(_BLOCK_BYTES), ""), delimiter=separator)
+class MemberReader:
+    """One pass over a member. Its counts are complete once :meth:`records` has run out."""
+
+    def __init__(self, archive: zipfile.ZipFile, member: zipfile.ZipInfo, layout: MemberLayout):
+        self._archive, self._member, self._layout = archive, member, layout
+        self.counts: dict[str, int] = {}
+
+    def records(self) -> Iterator[pa.RecordBatch]:
+        """The records in blocks. Without a wanted column there are none, and no counts either.
+
+        Raises :class:`DamagedArchive` if unpacking or the checksum fails, possibly at the very end.
+        """
+        layout = self._layout
+        with _relabelling(_UNPACKING_ERRORS, DamagedArchive):
+            unpacked = self._archive.open(self._member)
+        with unpacked:
+            stream = _Relabelled(unpacked, _UNPACKING_ERRORS, DamagedArchive)
+            text = CsvBlocks(stream, layout.separator)
+            header = text.header()
+            missing = len(set(layout.columns) - set(header))
+            if missing == len(layout.columns):
+                while stream.read(BLOCK_BYTES):
+                    pass
+                return
+            records = nulls = 0
+            for block in text.records(header, layout.columns, layout.null_values):
+                records += len(block)
+                nulls += sum(column.null_count for column in block.columns)
+                yield block
+        self.counts = {
+            "records": records,
+            "missing_columns": missing,
+            "null_values": nulls,
+            "unclosed_quotes": text.unclosed_quotes,
+        }
+
+
+@contextlib.contextmanager
+def _relabelling(kinds: tuple[type[Exception], ...], label: type[Exception]) -> Iterator[None]:
     try:
-        return next((row for row in rows if separator.join(row).strip(" \t")), [])
-    except csv.Error:
-        return []
-
-
-def _padded(ragged: list[str], header: list[str], layout: MemberLayout) -> Iterator[list[pa.Array]]:
-    """Take the records with too few or too many fields, which Arrow's parser does not accept."""
-    # The parser reads ahead on another thread, so the list may grow while it is emptied.
-    lines = [ragged.pop() for _ in range(len(ragged))]
-    csv.field_size_limit(_BLOCK_BYTES)
-    records = [
-        # Reversed, so that the first of two columns of one name counts, as it does for Arrow.
-        dict(reversed(list(zip(header, next(csv.reader([line], delimiter=layout.separator))))))
-        for line in lines
-        if line.strip(" \t")
-    ]
-    if records:
-        fields = ([record.get(name) for record in records] for name in layout.columns)
-        yield [
-            pa.array([None if text in layout.null_values else text for text in field], pa.string())
-            for field in fields
-        ]
+        yield
+    except kinds as error:
+        raise label(str(error)) from error

@@ -2,7 +2,7 @@
 
 import contextlib
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
@@ -38,7 +38,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store(df: DataFrame, label: str) -> DataFrame:
+def materialize_in_buckets(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`materialize`, but later joins on ``keys`` neither shuffle nor sort these rows."""
+    # An adaptive plan would not tell the checkpoint how it is partitioned.
+    with _setting(df.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return materialize(df.repartition(*keys).sortWithinPartitions(*keys))
+
+
+def store(df: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Like :func:`materialize`, for results that are wide or that took a large shuffle.
 
     They are kept as compressed Parquet, of which readers take only the columns they need, and the
@@ -47,7 +54,7 @@ def store(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     folder = f"{scratch_folder(spark, label)}/rows"
     with _setting(spark, _SHUFFLE_CLEANUP, "true"):
-        df.write.parquet(folder, compression="zstd")
+        df.write.options(**options or {}).parquet(folder, compression="zstd")
     return spark.read.schema(df.schema).parquet(folder)
 
 
@@ -75,7 +82,11 @@ def ship_with_tasks(module_name: str) -> None:
 
 @contextlib.contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for a while. Of overlapping threads, only the first one changes it back."""
     before = spark.conf.get(name)
+    if before == value:
+        yield
+        return
     spark.conf.set(name, value)
     try:
         yield

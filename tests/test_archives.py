@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from geospend.jobs.downloads import plan_downloads
 from geospend.jobs.master import build_master, type_transactions
 from geospend.schemas import MASTER_COLUMNS, TRANSACTION_KEY
-from geospend.sources import archives
+from geospend.sources import archives, zip_members
+from geospend.sources.csv_blocks import BLOCK_BYTES, CsvBlocks
 from geospend.sources.delimited import read_delimited
+from geospend.sources.large_csv import read_large_csv
 from geospend.sources.listings import listed_files, read_listings
 from geospend.sources.tables import read_table, table_stamp
-from geospend.sources.zip_members import MemberLayout, read_records
+from geospend.sources.zip_members import MemberLayout, MemberReader
 from tests.builders import (
     action,
     actions,
@@ -34,13 +36,22 @@ from tests.builders import (
 LAYOUT = MemberLayout(("a", "b"), null_values=archives.NULL_TOKENS)
 
 
-def records_of(content: str | bytes) -> list[tuple]:
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w") as archive:
-        archive.writestr("data.csv", content)
-        blocks = read_records(archive, archive.infolist()[0], LAYOUT)
-        rows = [row for block in blocks for row in zip(*(field.to_pylist() for field in block))]
-    return sorted(rows, key=repr)
+def parse_text(content: str | bytes, block_bytes: int = BLOCK_BYTES) -> tuple[list[tuple], int]:
+    """The sorted records of a text, and its number of unclosed quotes."""
+    stream = io.BytesIO(content.encode() if isinstance(content, str) else content)
+    text = CsvBlocks(stream, block_bytes=block_bytes)
+    blocks = text.records(text.header(), LAYOUT.columns, LAYOUT.null_values)
+    rows = [row for block in blocks for row in zip(*block.to_pydict().values())]
+    return sorted(rows, key=repr), text.unclosed_quotes
+
+
+def records_of(content: str | bytes, block_bytes: int = BLOCK_BYTES) -> list[tuple]:
+    return parse_text(content, block_bytes)[0]
+
+
+def parse_folder(spark, folder) -> archives.ParsedMembers:
+    members = archives.list_members(archives.list_archives(spark, str(folder)), LAYOUT)
+    return archives.parse_members(members, LAYOUT)
 
 
 @pytest.mark.parametrize(
@@ -59,7 +70,7 @@ def records_of(content: str | bytes) -> list[tuple]:
     ],
 )
 def test_member_text(content, expected):
-    assert records_of(content) == expected
+    assert records_of(content) == records_of(content, block_bytes=1) == expected
 
 
 @settings(deadline=None, derandomize=True)
@@ -71,6 +82,34 @@ def test_members_read_back_what_was_written(rows):
     assert records_of(text.getvalue()) == sorted(expected, key=repr)
 
 
+@settings(deadline=None, derandomize=True, max_examples=500)
+@given(st.text('x,""\n\r', max_size=30), st.integers(1, 9))
+def test_any_text_reads_alike_in_blocks_of_any_size(body, block_bytes):
+    rows, unclosed = parse_text(f"a,b\n{body}")
+    assert parse_text(f"a,b\n{body}", block_bytes) == (rows, unclosed)
+    if not unclosed:
+        plain = filter(None, csv.reader(io.StringIO(body, newline="")))
+        padded = (tuple(field or None for field in (row + [""])[:2]) for row in plain)
+        assert rows == sorted(padded, key=repr)
+
+
+def test_a_field_of_fifty_mebibytes_costs_no_record(spark, tmp_path):
+    field = 'a line, with ""quotes""\n' * ((50 << 20) // 24 + 1)
+    text = "a,b\n" + "1,2\n" * 1000 + f'3,"{field}"\n' + "4,5\n" * 1000
+    write_zip(tmp_path / "a.zip", {"d.csv": text})
+    parsed = parse_folder(spark, tmp_path)
+    assert tuples(parsed.members, "status", "records") == [("read", 2001)]
+    lengths = parsed.records.groupBy("a", F.length("b")).count()
+    assert tuples(lengths) == [("1", 1, 1000), ("3", len(field) * 22 // 24, 1), ("4", 1, 1000)]
+
+
+@pytest.mark.parametrize("size", [10_000, 50_000_000])
+def test_an_unclosed_quote_ends_with_its_line_at_any_size(size):
+    line, count = "y" * 997, size // 1000
+    rows, unclosed = parse_text('a,b\n0,before\n1,"never closed\n' + f"2,{line}\n" * count)
+    assert (rows, unclosed) == ([("0", "before"), ("1", "never closed"), *[("2", line)] * count], 1)
+
+
 def test_a_member_of_many_blocks_keeps_every_record():
     long_text = "é\n" * 2000
     lines = (f'{number},"{long_text}"' if number % 7 else str(number) for number in range(3000))
@@ -86,13 +125,13 @@ def test_every_member_is_accounted_for(spark, tmp_path):
     write_zip(tmp_path / "runaway.zip", {"q.csv": 'a,b\n1,"never closed' + "1,2\n" * 2_000_000})
     (tmp_path / "empty.zip").touch()
     flawed = tmp_path / "flawed.zip"
-    write_zip(flawed, {"d.csv": "a,b\n" + "1,2\n" * 9999}, zipfile.ZIP_STORED)
+    write_zip(flawed, {"d.csv": "a,b\n" + "1,2\n" * 9999, "e.csv": "x\n1,2\n"}, zipfile.ZIP_STORED)
     flawed.write_bytes(flawed.read_bytes().replace(b"1,2\nPK", b"1,3\nPK"))
 
-    found = archives.inspect_archives(archives.list_archives(spark, str(tmp_path)), LAYOUT)
-    report = archives.member_report(found)
+    report = archives.member_report(archives.list_archives(spark, str(tmp_path)), LAYOUT)
+    assert tuples(report.where("unclosed_quotes = 1"), "path") == [("runaway.zip",)]
     odd = "_old/50% off [1].zip"
-    assert tuples(report) == [
+    assert tuples(report.drop("unclosed_quotes")) == [
         (odd, "._x.csv", "no_columns", None, None, None),
         (odd, "DATA.CSV", "read", 2, 1, 3),
         (odd, "c.csv", "no_columns", None, None, None),
@@ -101,20 +140,59 @@ def test_every_member_is_accounted_for(spark, tmp_path):
         (odd, "x.txt", "not_csv", None, None, None),
         ("empty.zip", None, "bad_archive", None, None, None),
         ("flawed.zip", "d.csv", "bad_member", None, None, None),
-        ("runaway.zip", "q.csv", "bad_member", None, None, None),
+        ("flawed.zip", "e.csv", "bad_member", None, None, None),
+        ("runaway.zip", "q.csv", "read", 2_000_000, 0, 0),
     ]
 
 
 def test_damage_anywhere_in_an_archive_never_stops_the_job_or_alters_records(spark, tmp_path):
-    sound = write_zip(tmp_path / "sound.zip", {"d.csv": "a,b\n1,2\n"}).read_bytes()
     chance = random.Random(0)
-    for at in range(len(sound)):
-        flipped = bytes([sound[at] ^ chance.randrange(1, 256)])
-        (tmp_path / f"flipped{at}.zip").write_bytes(sound[:at] + flipped + sound[at + 1 :])
-        (tmp_path / f"cut{at}.zip").write_bytes(sound[:at])
-    found = archives.inspect_archives(archives.list_archives(spark, str(tmp_path)), LAYOUT)
-    records = tuples(archives.read_members(found, LAYOUT), "a", "b")
-    assert records == [("1", "2")] * found.where("status = 'read'").count()
+    for method in (zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA):
+        sound = write_zip(tmp_path / f"{method}.zip", {"d.csv": "a,b\n1,2\n"}, method).read_bytes()
+        for at in range(len(sound)):
+            flipped = sound[:at] + bytes([sound[at] ^ chance.randrange(1, 256)]) + sound[at + 1 :]
+            (tmp_path / f"{method}-flipped{at}.zip").write_bytes(flipped)
+            (tmp_path / f"{method}-cut{at}.zip").write_bytes(sound[:at])
+    parsed = parse_folder(spark, tmp_path)
+    statuses = dict(parsed.members.groupBy("status").count().collect())
+    assert statuses["bad_member"] > 50
+    assert tuples(parsed.records, "a", "b") == [("1", "2")] * statuses["read"]
+
+
+def test_a_member_that_fails_its_checksum_leaves_none_of_its_blocks(spark, tmp_path):
+    members = {"large.csv": "a,b\n" + f"1,{'x' * 9999}\n" * 1000, "small.csv": "a\n2\n"}
+    flawed = write_zip(tmp_path / "a.zip", members, zipfile.ZIP_STORED)
+    flawed.write_bytes(flawed.read_bytes().replace(b"x\nPK", b"y\nPK"))
+    assert tuples(parse_folder(spark, tmp_path).records, "a") == [("2",)]
+
+
+def test_an_outage_of_the_storage_is_not_taken_for_damage(tmp_path, monkeypatch):
+    class Unreachable(io.BytesIO):
+        def size(self):
+            return 1 << 30
+
+        def read(self, size=None):
+            if size and size > 1000:
+                raise OSError("connection reset")
+            return super().read(size)
+
+    sound = write_zip(tmp_path / "a.zip", {"d.csv": "a,b\n" * 9999}, zipfile.ZIP_STORED)
+    monkeypatch.setattr(zip_members, "open_file", lambda uri: Unreachable(sound.read_bytes()))
+    with pytest.raises(zip_members.StorageError), zip_members.open_archive("") as archive:
+        list(MemberReader(archive, archive.infolist()[0], LAYOUT).records())
+
+
+def test_each_member_is_unpacked_and_parsed_once(spark, tmp_path, monkeypatch):
+    passes = spark.sparkContext.accumulator(0)
+
+    class Counting(MemberReader):
+        def records(self):
+            passes.add(1)
+            return super().records()
+
+    monkeypatch.setattr(archives, "MemberReader", Counting)
+    write_zip(tmp_path / "in" / "a.zip", {f"{name}.csv": csv_text(action()) for name in "abc"})
+    assert build_master(spark, f"{tmp_path}/in", f"{tmp_path}/master").count() == passes.value == 3
 
 
 def test_a_large_archive_is_read_by_ranges(spark, tmp_path):
@@ -122,20 +200,34 @@ def test_a_large_archive_is_read_by_ranges(spark, tmp_path):
     whole = write_zip(tmp_path / "whole.zip", {"padding.bin": padding, "d.csv": "a,b\n1,2\n"})
     (tmp_path / "headless.zip").write_bytes(whole.read_bytes().replace(b"PK\x03\x04", b"????"))
     (tmp_path / "cut.zip").write_bytes(whole.read_bytes()[:-9])
-    found = archives.inspect_archives(archives.list_archives(spark, str(tmp_path)), LAYOUT)
-    assert tuples(archives.read_members(found, LAYOUT)) == [("whole.zip", "1", "2")]
+    assert tuples(parse_folder(spark, tmp_path).records) == [("whole.zip", "1", "2")]
 
 
-def test_an_oversized_member_is_spread_over_tasks(spark, tmp_path):
-    large = "a,b\n" + "".join(f"{number},{'x' * 16_000}\n" for number in range(1000))
-    write_zip(tmp_path / "a.zip", {"large.csv": large, "small.csv": "a\n-1\n"})
-    found = archives.inspect_archives(archives.list_archives(spark, str(tmp_path)), LAYOUT)
-    records = archives.read_members(found, LAYOUT, max_task_bytes=2 << 20)
+def test_an_oversized_member_is_spread_over_tasks(spark, tmp_path, with_settings, monkeypatch):
+    with_settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    monkeypatch.setitem(archives.STAGING_OPTIONS, "parquet.block.size", str(1 << 20))
+    chance = random.Random(0)
+    large = "a,b\n" + "".join(f"{n},{chance.randbytes(14_000).hex()}\n" for n in range(1000))
+    write_zip(tmp_path / "a.zip", {"large.csv": large, "small.csv": "a\n-1\n"}, zipfile.ZIP_STORED)
+    records = parse_folder(spark, tmp_path).records
     rows = records.selectExpr("int(a)", "spark_partition_id()").collect()
     assert sorted(number for number, _ in rows) == list(range(-1, 1000))
     assert len({task for _, task in rows}) > 5
 
 
+def test_a_large_csv_is_read_by_several_tasks_without_losing_quoted_line_breaks(spark, tmp_path):
+    chance = random.Random(0)
+    rows = [(str(n), "".join(chance.choices('x,"\n\r é', k=9)), "y") for n in range(300)]
+    text = io.StringIO()
+    csv.writer(text).writerows([("a", "b `x`", "c"), *rows])
+    text.write('300,12" pipe\n301,"z')
+    (tmp_path / "the list.csv").write_bytes(text.getvalue().encode("utf-8-sig"))
+    found = read_large_csv(spark, str(tmp_path), split_bytes=500)
+    assert found.columns == ["a", "b `x`", "c"]
+    assert tuples(found) == sorted([*rows, ("300", '12" pipe', None), ("301", "z", None)])
+    assert found.select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_master_is_built_once_and_never_taken_half_written(spark, tmp_path):
     source, target = tmp_path / "in", tmp_path / "master"
     rows = csv_text(action(), action(), action(key="T2", country="CAN"))
@@ -143,11 +235,11 @@ def test_master_is_built_once_and_never_taken_half_written(spark, tmp_path):
     (source / "cut_20260706.zip").write_bytes(b"PK")
 
     master = build_master(spark, str(source), str(target))
-    assert master.columns == list(MASTER_COLUMNS)
+    assert master.columns == [*MASTER_COLUMNS, "fiscal_year"]
     assert tuples(master, "clean_address", "clean_zip") == [("1 MAIN ST", "01234")] * 2
     skipped = read_delimited(spark, f"{target}/skipped")
     assert tuples(skipped, "status") == [("bad_archive",), ("not_csv",)]
-    written = pq.read_metadata(max(target.glob("v*/*.parquet"), key=lambda f: f.stat().st_size))
+    written = pq.read_metadata(next(target.glob("v*/fiscal_year=2024/*.parquet")))
     assert written.row_group(0).column(0).compression == "SNAPPY"
 
     write_zip(source / "later.zip", {"two.csv": csv_text(action(key="T3"))})
@@ -161,7 +253,8 @@ def test_master_without_records_has_all_columns_and_no_stamp(spark, tmp_path):
     write_zip(tmp_path / "in" / "undated.zip", {"notes.txt": ""})
     build_master(spark, f"{tmp_path}/in", f"{tmp_path}/master")
     master = read_table(spark, f"{tmp_path}/master")
-    assert (master.columns, master.count(), table_stamp(master)) == (list(MASTER_COLUMNS), 0, None)
+    assert master.columns == [*MASTER_COLUMNS, "fiscal_year"]
+    assert (master.count(), table_stamp(master)) == (0, None)
 
 
 def test_master_can_be_rebuilt_from_the_newest_snapshots_only(spark, tmp_path):

@@ -101,8 +101,9 @@ def test_only_scans_with_too_few_row_groups_are_spread(spark, tmp_path):
 
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": "file:/one/machine"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        workspace.shared_folder(SimpleNamespace(conf=settings, sparkContext=context))
 
 
 def test_scratch_folders_are_new_and_shared(spark):
