@@ -1,6 +1,6 @@
 """Keys derived from content, which stay the same across runs and partitionings.
 
-In both, null differs from empty text, and no text can be mistaken for a separator.
+In all of them, null differs from empty text, and no text can be mistaken for a separator.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,12 @@ def fingerprint(names: Sequence[str]) -> Column:
     return F.expr(f"unhex(concat({', '.join(halves)}))")
 
 
+def content_digest(names: Sequence[str]) -> Column:
+    """Aggregate: a digest of a group's rows that counts their repeats but not their order."""
+    fields = ", ".join(f"`{name}` IS NULL, `{name}`" for name in names)
+    return F.expr(f"concat(count(*), ':', sum(CAST(xxhash64({fields}) AS decimal(20))))")
+
+
 def public_id(names: Sequence[str]) -> Column:
     """32 hexadecimal digits of a SHA-256 of text columns, which other tools can reproduce."""
     fields = ", ".join(f"string(coalesce(octet_length(`{name}`), -1)), `{name}`" for name in names)

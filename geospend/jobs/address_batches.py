@@ -1,9 +1,7 @@
 """Geocode a file of addresses in batches, resuming from whatever has been answered."""
 
-import itertools
 import logging
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +13,7 @@ from geospend.sinks.exports import REQUEST_BATCH_ROWS, write_csv, write_request_
 from geospend.sinks.tables import write_version
 from geospend.sources.delimited import read_delimited
 from geospend.sources.geocoder_files import read_requests
+from geospend.sources.large_csv import read_large_csv
 from geospend.sources.tables import empty_table, read_appended
 from geospend.workspace import concurrently, materialize
 
@@ -50,10 +49,15 @@ def geocode_address_file(
 
     Ids that an outside geocoder's ``responses`` have answered keep that answer (``saved``). The
     others are written to request files and looked up in ``address_points`` (``lookup``). Results
-    are committed as their batches finish, so a restart asks only for what is still open.
+    are saved by batch, so a restart asks only for what is still open. Without ``line_breaks`` in
+    its fields the file goes to Spark's own reader, which also takes compressed files.
     Returns the results, with the overall ``match_rate`` in every row.
     """
-    addresses = read_delimited(spark, source, line_breaks=line_breaks)
+    addresses = (
+        read_large_csv(spark, source)
+        if line_breaks
+        else read_delimited(spark, source, line_breaks=False)
+    )
     mapped = map_columns(addresses, mapping, REQUEST_FIELDS)
     requests, saved, index = concurrently(
         spark,
@@ -109,11 +113,6 @@ def _saved_answers(spark: SparkSession, responses: DataFrame | None) -> DataFram
 
 
 def _answer_batches(pending: DataFrame, index: DataFrame, target: str) -> None:
-    """Answer the request files, committing as many at a time as keep the cluster busy."""
-    spark = pending.sparkSession
-    at_a_time = _BATCHES_PER_CORE * spark.sparkContext.defaultParallelism
-    groups = list(itertools.batched(sorted(map(unquote, pending.inputFiles())), at_a_time))
-    for number, files in enumerate(groups, start=1):
-        answers = geocoding.answer_requests(read_requests(spark, list(files)), index)
-        write_version(answers.withColumn("source", F.lit("lookup")), target)
-        log.info("answered batch group %d of %d", number, len(groups))
+    """Answer all request files in one join, and save the results of each in a folder of its own."""
+    answers = geocoding.answer_requests(pending, index).withColumn("source", F.lit("lookup"))
+    write_version(answers.hint("rebalance", "batch_file"), target, partition_by="batch_file")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geospend.frames import never_broadcast, splittable, with_columns_once
+from geospend.frames import join_null_safe, never_broadcast, splittable, with_columns_once
 from geospend.functions.geometry import on_globe
 from geospend.functions.keys import public_id
 from geospend.functions.numbers import parse_number
@@ -15,6 +15,8 @@ MATCH, TIE, NO_MATCH = "Match", "Tie", "No_Match"
 
 ANSWER_COLUMNS = ("match", "match_type", "lon", "lat", "tiger_line_id", "side")
 
+INDEX_KEY = tuple(f"point_{field}" for field in ADDRESS)
+
 _MATCH_KINDS = {
     "exact": f"match = '{MATCH}'",
     "located": "lat IS NOT NULL",
@@ -55,10 +57,14 @@ def address_index(usable: DataFrame) -> DataFrame:
 
 def look_up(addresses: DataFrame, index: DataFrame) -> DataFrame:
     """Do what :func:`geocode` does, with an :func:`address_index` that is built only once."""
-    fits = " AND ".join(f"nullif({field}, '') = point_{field}" for field in ADDRESS)
-    answers = addresses.join(never_broadcast(splittable(index)), F.expr(fits), "left")
-    unknown = {"match": NO_MATCH, "candidates": 0}
-    return answers.drop(*(f"point_{field}" for field in ADDRESS)).fillna(unknown)
+    return look_up_distinct(addresses, splittable(index))
+
+
+def look_up_distinct(addresses: DataFrame, index: DataFrame) -> DataFrame:
+    """Like :func:`look_up` for addresses that do not repeat; an index in buckets stays in place."""
+    fits = " AND ".join(f"nullif({field}, '') = {key}" for field, key in zip(ADDRESS, INDEX_KEY))
+    answers = addresses.join(never_broadcast(index), F.expr(fits), "left")
+    return answers.drop(*INDEX_KEY).fillna({"match": NO_MATCH, "candidates": 0})
 
 
 def by_match(df: DataFrame, kind: str) -> DataFrame:
@@ -130,6 +136,25 @@ def geocode_from_responses(addresses: DataFrame, responses: DataFrame) -> DataFr
     )
 
 
+def geocode_from_log(addresses: DataFrame, requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add to each address the latest answer to any of the sent ``requests`` that spell it.
+
+    An address may have been sent under several ids, which may be any text. ``match`` is null
+    without an answer, and only a Match with possible coordinates has a point.
+    """
+    latest = "max(struct(received_at, response_id, match, lat, lon)) AS answer"
+    by_id = parse_responses(responses).where("accepted").groupBy("id").agg(F.expr(latest))
+    sent = requests.select(*REQUEST_FIELDS).toDF("id", *ADDRESS)
+    answered = sent.join(never_broadcast(splittable(by_id)), "id").groupBy(*ADDRESS)
+    answers = never_broadcast(answered.agg(F.max("answer").alias("answer")))
+    is_exact = f"answer.match = '{MATCH}' AND {on_globe('answer.lat', 'answer.lon')}"
+    return join_null_safe(addresses, answers, ADDRESS, "left").selectExpr(
+        *addresses.columns,
+        "answer.match",
+        *(f"if({is_exact}, answer.{axis}, NULL) AS {axis}" for axis in ("lat", "lon")),
+    )
+
+
 def answer_requests(requests: DataFrame, index: DataFrame) -> DataFrame:
     """Answer uncleaned requests from an :func:`address_index`, as a batch service would."""
     addresses = with_columns_once(requests, cleaned_address("street", "city", "state", "zip"))

@@ -4,13 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from geospend.frames import union_all
 from geospend.jobs.loads import YearlyMaster
 from geospend.jobs.master import report_skipped
-from geospend.sources.archives import ARCHIVE_SUFFIX, inspect_archives, read_members
-from geospend.sources.files import qualified
+from geospend.sources.archives import (
+    ARCHIVE_SUFFIX,
+    LISTING_SCHEMA,
+    list_files,
+    list_members,
+    parse_members,
+)
+from geospend.sources.files import make_folder
 from geospend.streaming.runner import arriving_files, start
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+from geospend.workspace import materialize
 
 
 def ingest_archives(
@@ -23,35 +29,62 @@ def ingest_archives(
 ) -> StreamingQuery:
     """Keep the :class:`YearlyMaster` at ``target`` current with the archives under ``source``.
 
-    A readable newer snapshot replaces its fiscal year. Copies and late older snapshots are not
-    parsed at all, and unreadable archives are listed in ``<target>/skipped``. Unfinished
-    downloads have another ending and are not seen until they are renamed.
+    A readable newer snapshot replaces its fiscal year. Each year's newest snapshot is tried first,
+    so copies and older ones are parsed only if it turns out damaged. Unreadable archives are listed
+    in ``<target>/skipped``. Unfinished downloads have another ending and are not seen.
+
+    Spark's file source overlooks empty files and hidden names. The stream therefore runs over a
+    manifest in the checkpoint, to which the batch jobs' listing adds what is new.
     """
-    reader = arriving_files(spark, files_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.load(source, pathGlobFilter=f"*{ARCHIVE_SUFFIX}")
-    below_root = len(qualified(spark, source).rstrip("/")) + 2
-    # Only paths are streamed: ``content`` is never selected, so it is never loaded.
-    arrivals = files.selectExpr(f"substr(path, {below_root}) AS path", "path AS uri")
+    manifest = f"{checkpoint}/manifest"
+    make_folder(spark, manifest)
+    _extend_manifest(spark, source, manifest, files_per_batch)
+    arrivals = arriving_files(spark, files_per_batch=1).schema(LISTING_SCHEMA).parquet(manifest)
+    if interval:
+        # Only a source with news starts a batch. This one always has, and adds no rows.
+        clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        arrivals = union_all([arrivals, clock.where("value < 0")]).select(*arrivals.columns)
 
     def take_in(archives: DataFrame, batch_id: int) -> None:
         _take_in(archives, target)
+        if interval:
+            _extend_manifest(archives.sparkSession, source, manifest, files_per_batch)
 
     return start(arrivals.writeStream.foreachBatch(take_in), checkpoint, interval)
 
 
+def _extend_manifest(spark: SparkSession, source: str, manifest: str, per_file: int | None) -> None:
+    """Append the unlisted archives in order of arrival, as one manifest file per batch."""
+    listed = spark.read.schema(LISTING_SCHEMA).parquet(manifest)
+    present = list_files(spark, source, ARCHIVE_SUFFIX)
+    unlisted = materialize(present.join(listed, ["path", "modified_at"], "left_anti"))
+    if not unlisted.isEmpty():
+        in_order = unlisted.coalesce(1).sortWithinPartitions("modified_at", "path")
+        in_order.write.option("maxRecordsPerFile", per_file or 0).parquet(manifest, "append")
+
+
 def _take_in(archives: DataFrame, target: str) -> None:
     master = YearlyMaster(archives.sparkSession, target)
     # A batch that is replayed after a stop finds its archives listed already.
     listed = master.archives().selectExpr("archive_name AS path")
-    members = inspect_archives(archives.join(listed, "path", "left_anti"))
-    report_skipped(members, f"{target}/skipped")
+    fresh = materialize(archives.join(listed, "path", "left_anti"))
+    if fresh.isEmpty():
+        return
 
-    def read(wanted: DataFrame) -> DataFrame:
-        chosen = members.join(wanted, F.expr("path = archive_name"), "left_semi")
-        return read_members(chosen).selectExpr("*", "path AS archive_name", "now() AS loaded_at")
+    members, records = list_members(fresh), []
+    while True:
+        damaged = members.where("status LIKE 'bad%'")
+        sound = fresh.join(damaged, "path", "left_anti").selectExpr("path AS archive_name")
+        leading = master.would_be_current(sound).selectExpr("archive_name AS path")
+        untried = materialize(members.where("status IS NULL").join(leading, "path", "left_semi"))
+        parsed = parse_members(untried)
+        records.append(parsed.records)
+        others = members.join(untried, ["path", "member_no"], "left_anti")
+        members = materialize(others.unionByName(parsed.members))
+        if parsed.members.where("status = 'bad_member'").isEmpty():
+            break
 
-    sound = members.groupBy("path").agg(F.expr("every(status NOT LIKE 'bad%') AS is_sound"))
-    deliveries = sound.where("is_sound").selectExpr(
-        "path AS archive_name", "now() AS first_loaded_at", "now() AS last_loaded_at"
-    )
-    master.add(deliveries, read)
+    report_skipped(members, f"{target}/skipped")
+    deliveries = sound.withColumns({"first_loaded_at": F.now(), "last_loaded_at": F.now()})
+    rows = union_all(records).selectExpr("*", "path AS archive_name", "now() AS loaded_at")
+    master.add(deliveries, rows)

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from geospend.frames import join_null_safe
-from geospend.operators.addresses import SPELLING, spelled_locations
-from geospend.operators.cleaning import keep_domestic
-from geospend.operators.geocoding import address_index, look_up, usable_points
-from geospend.schemas import ADDRESS, text_schema
-from geospend.sinks.tables import write_version
-from geospend.sources.tables import read_appended
+from geospend.operators.cleaning import cleaned_address, keep_domestic
+from geospend.operators.geocoding import INDEX_KEY, address_index, look_up_distinct, usable_points
+from geospend.schemas import ADDRESS, RECIPIENT_ADDRESS, text_schema
+from geospend.sinks.tables import write_table
+from geospend.sources.files import exists, latest_version
+from geospend.sources.tables import latest_property
 from geospend.streaming.runner import start
-from geospend.workspace import materialize
+from geospend.workspace import materialize_in_buckets
 
 RESULT_SCHEMA = f"{text_schema(ADDRESS)}, match string, lat double, lon double"
 
+_SALTS = 16
+
 
 def geocode_new_addresses(
     actions: DataFrame,
@@ -25,17 +26,26 @@ def geocode_new_addresses(
 ) -> StreamingQuery:
     """Append one row per address of the streamed ``actions`` to the table ``target``.
 
-    The table itself, which ``read_appended`` reads, records what has been seen. An address is
-    therefore never looked up twice, however late it returns, and a replayed batch adds nothing.
+    The stream's keyed state remembers every address, however late it returns, so the table and the
+    checkpoint belong together. The address points are dealt into buckets once; a batch shuffles
+    only its own new addresses. Each version names its batch, so a replayed batch adds nothing.
     """
-    index = materialize(address_index(usable_points(address_points)))
-
-    def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        known = read_appended(batch.sparkSession, target, RESULT_SCHEMA)
-        addresses = spelled_locations(batch).selectExpr(*ADDRESS).distinct()
-        unseen = join_null_safe(addresses, known, ADDRESS, "left_anti")
-        write_version(look_up(unseen, index).selectExpr(*known.columns), target)
-
-    # Columns are not pruned across foreachBatch, so the stream selects what the batches need.
-    spellings = keep_domestic(actions).selectExpr(*SPELLING)
-    return start(spellings.writeStream.foreachBatch(append_unseen), checkpoint, interval)
+    spark = actions.sparkSession
+    if latest_version(spark, target) and not exists(spark, checkpoint):
+        raise ValueError(f"{target} was filled under another checkpoint than {checkpoint}")
+    index = materialize_in_buckets(address_index(usable_points(address_points)), INDEX_KEY)
+
+    def append(unseen: DataFrame, batch_id: int) -> None:
+        if latest_property(spark, target, "batch") == str(batch_id):
+            # The batch still has to run, or its addresses would be missing from the state.
+            unseen.write.format("noop").mode("append").save()
+        else:
+            answers = look_up_distinct(unseen, index).select(*ADDRESS, "match", "lat", "lon")
+            write_table(answers, target, {"batch": str(batch_id)})
+
+    # Dropping repeated spellings first spares the costly text rules. Stateful operators combine
+    # nothing before their shuffle, so the salt keeps a dominant vendor out of a single task.
+    salt = f"spark_partition_id() % {_SALTS} AS salt"
+    spellings = keep_domestic(actions).selectExpr(*RECIPIENT_ADDRESS, salt).dropDuplicates()
+    addresses = spellings.withColumns(cleaned_address(*RECIPIENT_ADDRESS)).select(*ADDRESS)
+    return start(addresses.dropDuplicates().writeStream.foreachBatch(append), checkpoint, interval)

@@ -1,9 +1,14 @@
 """Streams that are stopped, made to replay their last batch, and resumed."""
 
+import time
+import zipfile
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pytest
+
 from geospend.jobs.loads import YearlyMaster
+from geospend.jobs.master import build_master
 from geospend.operators.attribution import place_locations
 from geospend.schemas import TRANSACTION_KEY
 from geospend.sources.delimited import read_delimited
@@ -69,6 +74,42 @@ def test_archives_are_taken_in_once(spark, tmp_path):
     ]
 
 
+def test_stream_and_batch_find_the_same_archives(spark, tmp_path):
+    source, target, checkpoint = folders(tmp_path)
+    names = [".x.zip", "_old/x.zip", "_x.zip", "x.zip"]
+    for name in names:
+        write_zip(Path(source, name), {"data.csv": csv_text(action(key=name))})
+    Path(source, "empty.zip").touch()
+
+    ingest_archives(spark, source, target, checkpoint, files_per_batch=3).awaitTermination()
+    streamed = YearlyMaster(spark, target).read()
+    built = build_master(spark, source, f"{tmp_path}/b")
+    assert tuples(streamed, TRANSACTION_KEY) == tuples(built, TRANSACTION_KEY) == list(zip(names))
+    for folder in (target, f"{tmp_path}/b"):
+        skipped = read_delimited(spark, f"{folder}/skipped")
+        assert tuples(skipped) == [("empty.zip", None, "bad_archive")]
+
+
+def test_a_running_stream_falls_back_on_the_newest_sound_snapshot(spark, tmp_path):
+    source, target, checkpoint = folders(tmp_path)
+    for month in (1, 4, 7):
+        members = {name: csv_text(action(key=f"{name}{month}")) for name in ("a.csv", "b.csv")}
+        path = tmp_path / "ready" / f"FY2020_097_Contracts_Full_20260{month}06.zip"
+        packed = write_zip(path, members, zipfile.ZIP_STORED).read_bytes()
+        # The damage to the oldest and the newest snapshot is made up for this test.
+        path.write_bytes(packed.replace(b"b.csv7,", b"b.csv?,").replace(b"b.csv1,", b"b.csv?,"))
+
+    stream = ingest_archives(spark, source, target, checkpoint, interval="1 second")
+    master, deadline = YearlyMaster(spark, target), time.monotonic() + 180
+    (tmp_path / "ready").rename(source)
+    while not master.version() and time.monotonic() < deadline:
+        stream.awaitTermination(0.5)
+    stream.stop()
+    assert tuples(master.read(), TRANSACTION_KEY) == [("a.csv4",), ("b.csv4",)]
+    skipped = read_delimited(spark, f"{target}/skipped")
+    assert tuples(skipped) == [(path.name, "b.csv", "bad_member")]
+
+
 def test_each_address_is_looked_up_once(spark, tmp_path):
     source, target, checkpoint = folders(tmp_path)
     points = houses(spark, house("1 Main St", 1, 1), house("2 Main St", 2, 2))
@@ -83,6 +124,9 @@ def test_each_address_is_looked_up_once(spark, tmp_path):
     assert first == [(None, "No_Match", None), ("1 MAIN ST", "Match", 1)]
     lose_last_commit(checkpoint)
     assert run("1 Main St.", None, "2 Main St") == [*first, ("2 MAIN ST", "Match", 2)]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        stream = stream_input(spark, source, "contract_actions")
+        geocode_new_addresses(stream, points, target, f"{tmp_path}/fresh")
 
 
 def test_totals_count_each_distinct_row_once(spark, tmp_path):
