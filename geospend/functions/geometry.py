@@ -77,6 +77,41 @@ def edges_of(vertices: str) -> str:
     return _along(vertices, f"if({rising}, {forward}, {backward})")
 
 
+def nested_polygons(rings: str) -> str:
+    """Polygons from simple rings that never meet. One inside an odd number of others is a hole."""
+    holds = covers("every[j]", "r[0][0]", "r[0][1]")
+    holders = f"filter(sequence(0, size(every) - 1), j -> j != i AND {holds})"
+    counter_clockwise = f"if({signed_area('r')} > 0, r, reverse(r))"
+    part = f"named_struct('no', i, 'ring', {counter_clockwise}, 'holders', {holders})"
+    is_its_hole = "size(h.holders) = size(s.holders) + 1 AND array_contains(h.holders, s.no)"
+    holes = f"transform(filter(parts, h -> {is_its_hole}), h -> reverse(h.ring))"
+    polygon = f"concat(array(s.ring), {holes})"
+    edge_lists = f"transform({rings}, r -> if(size({rings}) > 1, {edges_of('r')}, NULL))"
+    parts = f"transform(array({edge_lists}), every -> transform({rings}, (r, i) -> {part}))"
+    shells = "filter(parts, s -> size(s.holders) % 2 = 0)"
+    return f"transform({parts}, parts -> transform({shells}, s -> {polygon}))[0]"
+
+
+def polygons_area(polygons: str) -> str:
+    """The area of polygons whose shells run counter-clockwise and whose holes run clockwise."""
+    return f"aggregate(flatten({polygons}), 0D, (area, r) -> area + {signed_area('r')})"
+
+
+def well_known_text(polygons: str) -> str:
+    """A POLYGON, which may be empty, or a MULTIPOLYGON."""
+
+    def listed(items: str, name: str, text: str) -> str:
+        return f"concat('(', array_join(transform({items}, {name} -> {text}), ', '), ')')"
+
+    def polygon(rings: str) -> str:
+        return listed(rings, "r", listed("r", "v", "concat_ws(' ', string(v[0]), string(v[1]))"))
+
+    return f"""CASE size({polygons})
+        WHEN 0 THEN 'POLYGON EMPTY'
+        WHEN 1 THEN 'POLYGON ' || {polygon(f"{polygons}[0]")}
+        ELSE 'MULTIPOLYGON ' || {listed(polygons, "one", polygon("one"))} END"""
+
+
 def side(edge: str, x: str, y: str) -> str:
     """Positive for a point left of an edge's line, negative right of it, and zero on it."""
     return (

@@ -3,19 +3,23 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from geospend.functions import geometry as geo
 from geospend.operators.districts import (
     LAYER_ATTRIBUTES,
     committee_columns,
     district_layer,
     district_profile,
+    flatten_features,
 )
 from geospend.schemas import NAD83
 from geospend.sinks.exports import write_csv, write_geojson
 from geospend.sinks.tables import write_layer
 from geospend.sources.geography import read_features, read_states
 from geospend.sources.tables import spread
-from geospend.spatial.geojson import geojson_features
+from geospend.spatial.geojson import features_of_geometries, geojson_features, geometry_text
+from geospend.spatial.overlay import valid_polygons
 from geospend.spatial.rings import audit_layer
 from geospend.workspace import concurrently, materialize
 
@@ -24,30 +28,43 @@ log = logging.getLogger(__name__)
 _PREVIEW_ROWS = 5
 
 
-def build_district_layer(spark: SparkSession, features: str, states: str, target: str) -> DataFrame:
-    """Publish the district layer from saved feature JSON and a pipe-delimited state file."""
+def build_district_layer(
+    spark: SparkSession, features: str, states: str, target: str, repair: bool = False
+) -> DataFrame:
+    """Publish the district layer from saved feature JSON and a pipe-delimited state file.
+
+    With ``repair``, every outline is rebuilt as valid polygons.
+    """
     parsed = materialize(read_features(spark, features))
-    return publish_districts(parsed, read_states(spark, states), target)
+    return publish_districts(parsed, read_states(spark, states), target, repair)
 
 
-def publish_districts(features: DataFrame, states: DataFrame, target: str) -> DataFrame:
+def publish_districts(
+    features: DataFrame, states: DataFrame, target: str, repair: bool = False
+) -> DataFrame:
     """Write the district layer under ``target`` as ``geojson``, ``csv`` and ``layer``; return it.
 
     ``layer`` is the Parquet table for spatial joins. It is written last, so that if it is
-    finished, all three are.
+    finished, all three are. A repaired layer also tells whether each outline ``was_valid``, and
+    has its ``geometry`` as GeoJSON text and its ``area`` in square degrees.
     """
     layer = materialize(district_layer(spread(features, min_rows=100), states))
+    if repair:
+        layer = materialize(_repaired(layer, flatten_features(features)))
+        exported = features_of_geometries(layer, _properties(layer))
+    else:
+        exported = district_geojson(layer)
     invalid, preview, profile, *_ = concurrently(
         layer.sparkSession,
-        lambda: audit_layer(layer, ["objectid"]).where("NOT valid").count(),
+        lambda: audit_layer(layer, ["objectid"]).where("rings > 0 AND NOT valid").count(),
         lambda: layer.orderBy("objectid").selectExpr(*LAYER_ATTRIBUTES).take(_PREVIEW_ROWS),
         lambda: district_profile(layer).first(),
-        lambda: write_geojson(district_geojson(layer), f"{target}/geojson"),
+        lambda: write_geojson(exported, f"{target}/geojson"),
         lambda: write_csv(layer.hint("rebalance"), f"{target}/csv"),
     )
     stored = write_layer(layer, f"{target}/layer", NAD83)
 
-    log.info("outlines that remain invalid after tidying: %d", invalid)
+    log.info("outlines that remain invalid: %d", invalid)
     for row in preview:
         log.info("%r", row.asDict())
     log.info("%d districts, %d geoids, %d members", *profile)
@@ -56,5 +73,22 @@ def publish_districts(features: DataFrame, states: DataFrame, target: str) -> Da
 
 def district_geojson(layer: DataFrame) -> DataFrame:
     """The layer as GeoJSON features, whose properties are its attributes and committee flags."""
-    properties = [*LAYER_ATTRIBUTES, *committee_columns(layer).values()]
-    return geojson_features(layer, "objectid", properties)
+    return geojson_features(layer, "objectid", _properties(layer))
+
+
+def _properties(layer: DataFrame) -> list[str]:
+    return [*LAYER_ATTRIBUTES, *committee_columns(layer).values()]
+
+
+def _repaired(layer: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The layer with valid outlines, whose shells run clockwise in ``rings`` as in any layer."""
+    audited = audit_layer(drawn, ["objectid"]).selectExpr("objectid", "valid AS was_valid")
+    outlines = audited.join(valid_polygons(layer, ["objectid"]), "objectid", "left").selectExpr(
+        "objectid",
+        "coalesce(transform(flatten(polygons), ring -> reverse(ring)), array()) AS rings",
+        "was_valid",
+        f"{geometry_text('polygons')} AS geometry",
+        "coalesce(area, 0) AS area",
+    )
+    outlines = outlines.withColumn("bbox", F.expr(geo.bounds("flatten(rings)")))
+    return layer.drop("rings", "bbox").join(outlines, "objectid")

@@ -14,6 +14,8 @@ UNASSIGNED_SUFFIX = "ZZ"
 
 LAYER_ATTRIBUTES = ("geoid", "cdsessn", "rep_name", "district_pretty", "party", "bioguide_id")
 _LAYER_COLUMNS = ("objectid", *LAYER_ATTRIBUTES, "rings", "bbox")
+# A repaired layer has these too.
+_RESERVED = (*_LAYER_COLUMNS, "was_valid", "geometry", "area")
 
 
 def flatten_features(features: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def with_committee_flags(districts: DataFrame, keep: Sequence[str]) -> DataFrame
     listed = with_committees(districts)
     committees = pivot_values(listed.selectExpr("explode(committees) AS committee"), "committee")
     flags = (
-        f"int(array_contains(committees, '{name}')) AS `{name}{'_' * (name in _LAYER_COLUMNS)}`"
+        f"int(array_contains(committees, '{name}')) AS `{name}{'_' * (name in _RESERVED)}`"
         for name in committees
     )
     return listed.selectExpr(*keep, *flags)
@@ -53,7 +55,7 @@ def with_committee_flags(districts: DataFrame, keep: Sequence[str]) -> DataFrame
 
 def committee_columns(wide: DataFrame) -> dict[str, str]:
     """The names of a layer's flag columns by committee slug, in order."""
-    return {name.rstrip("_"): name for name in wide.columns if name not in _LAYER_COLUMNS}
+    return {name.rstrip("_"): name for name in wide.columns if name not in _RESERVED}
 
 
 def committee_cells(wide: DataFrame) -> DataFrame:
@@ -78,14 +80,16 @@ def district_layer(features: DataFrame, states: DataFrame) -> DataFrame:
     return with_committee_flags(described, keep=_LAYER_COLUMNS)
 
 
-def layer_overview(layer: DataFrame) -> DataFrame:
-    """The layer at a glance: its attributes, its committees as one text, and ``has_geometry``."""
+def layer_overview(
+    layer: DataFrame, outline: Sequence[str] = ("size(rings) > 0 AS has_geometry",)
+) -> DataFrame:
+    """The layer at a glance: attributes, committees as one text, and the ``outline`` columns."""
     seats = [f"if(`{flag}` = 1, '{name}', NULL)" for name, flag in committee_columns(layer).items()]
     return layer.selectExpr(
         "objectid",
         *LAYER_ATTRIBUTES,
         f"array_join(array({', '.join(seats)}), ';') AS committees",
-        "size(rings) > 0 AS has_geometry",
+        *outline,
     )
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geospend.frames import union_all
+from geospend.frames import broadcast_if_small, splittable, union_all
 from geospend.functions.numbers import total
 from geospend.spatial.containment import covering_pairs
-from geospend.spatial.grid import SITE_GRID, outline_index
+from geospend.spatial.grid import SITE_GRID
 from geospend.spatial.nearest import nearest_within
-from geospend.spatial.rings import explode_edges, explode_rings
+from geospend.spatial.rings import explode_rings
 from geospend.workspace import materialize
 
 
@@ -25,10 +25,8 @@ def spending_near_sites(addresses: DataFrame, sites: DataFrame, radius_km: float
             total("obligation").alias("amount"),
         )
     )
-    # Of equal outlines only the smallest id can win a tie, so copies need not be tested.
-    outlines = sites.groupBy("rings").agg(F.min("site_id").alias("site_id"))
-    index = outline_index(explode_edges(outlines, ["site_id"]), ["site_id"], SITE_GRID)
-    on_site = covering_pairs(points.select("lat", "lon"), index, ["site_id"], SITE_GRID)
+    outlines = _without_copies(sites)
+    on_site = covering_pairs(points.select("lat", "lon"), outlines, "site_id", SITE_GRID)
 
     corners = explode_rings(outlines, ["site_id"]).selectExpr("site_id", "explode(ring) AS vertex")
     corners = corners.selectExpr("site_id", "vertex[1] AS lat", "vertex[0] AS lon")
@@ -68,3 +66,11 @@ def sites_and_spending(
     )
     share = "if(obligation > 0, double(defense_obligation) / double(obligation), NULL)"
     return totals.withColumn("defense_share", F.expr(share))
+
+
+def _without_copies(sites: DataFrame) -> DataFrame:
+    """Of equal outlines only the smallest id can win a tie. Only their digests are shuffled."""
+    digests = materialize(sites.selectExpr("site_id", "sha2(to_json(rings), 256) AS digest"))
+    firsts = digests.groupBy("digest").agg(F.min("site_id").alias("first"))
+    copies = digests.join(splittable(firsts), "digest").where("site_id != first").select("site_id")
+    return sites.join(broadcast_if_small(materialize(copies)), "site_id", "left_anti")

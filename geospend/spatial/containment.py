@@ -1,14 +1,19 @@
 """Point-in-polygon joins."""
 
-from collections.abc import Sequence
+import dataclasses
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geospend.frames import splittable
+from geospend.frames import broadcast_if_small, never_broadcast, splittable
 from geospend.functions import geometry as geo
 from geospend.spatial.grid import CELL, DISTRICT_GRID, Grid, outline_index
-from geospend.spatial.rings import explode_edges
+from geospend.spatial.rings import explode_edges, tidy_layer
+from geospend.workspace import materialize
+
+_MAX_CELLS_PER_SHAPE = 1024
+# At the last of these, the whole globe has fewer cells than that.
+_SCALES = tuple(4**level for level in range(7))
 
 
 def district_index(districts: DataFrame, grid: Grid = DISTRICT_GRID) -> DataFrame:
@@ -49,12 +54,38 @@ def look_up_district(points: DataFrame, cells: DataFrame, grid: Grid = DISTRICT_
     )
 
 
-def covering_pairs(
-    points: DataFrame, index: DataFrame, keys: Sequence[str], grid: Grid
-) -> DataFrame:
-    """Each point once per indexed shape that covers it, with that shape's ``keys``.
+def assign_by_point(rows: DataFrame, districts: DataFrame) -> DataFrame:
+    """Add ``geoid`` to stored rows of which many share a point, testing each point only once."""
+    points = rows.select("lat", "lon").where("lat IS NOT NULL").distinct()
+    assigned = materialize(assign_district(points, districts).drop("candidates"))
+    return rows.join(broadcast_if_small(assigned), ["lat", "lon"], "left")
+
+
+def scaled_index(shapes: DataFrame, key: str, grid: Grid) -> DataFrame:
+    """The :func:`outline_index` of shapes, each at the finest ``scale`` that gives it few cells."""
+
+    def fits(scale: int) -> str:
+        scaled = dataclasses.replace(grid, scale=str(scale))
+        columns = f"{scaled.column('bbox.max_x')} - {scaled.column('bbox.min_x')} + 1L"
+        rows = f"{scaled.row('bbox.max_y')} - {scaled.row('bbox.min_y')} + 1L"
+        return f"WHEN ({columns}) * ({rows}) <= {_MAX_CELLS_PER_SHAPE} THEN {scale}"
+
+    scale = f"CASE {' '.join(map(fits, _SCALES[:-1]))} ELSE {_SCALES[-1]} END AS scale"
+    rings = tidy_layer(shapes).selectExpr(key, scale, "explode_outer(rings) AS ring")
+    edges = rings.selectExpr(key, "scale", f"explode({geo.edges_of('ring')}) AS edge")
+    return outline_index(edges, [key, "scale"], dataclasses.replace(grid, scale="scale"))
+
+
+def covering_pairs(points: DataFrame, shapes: DataFrame, key: str, grid: Grid) -> DataFrame:
+    """Each point once per shape that covers it, with that shape's ``key``.
 
-    This suits layers that grow or whose shapes pile up, since no row holds more than one shape.
+    This suits layers that grow or whose shapes pile up: no row holds more than one shape, and
+    neither side is broadcast. A point looks into its cell at every scale that is in use.
     """
+    index = materialize(scaled_index(shapes, key, grid))
+    scales = index.select(F.collect_set("scale")).first()[0]
+    probes = points.withColumn("scale", F.explode(F.lit(scales).cast("array<int>")))
+    probes = dataclasses.replace(grid, scale="scale").locate(probes)
     inside = f"min_x <= lon AND lon < max_x AND {geo.covers('edges', 'lon', 'lat')}"
-    return grid.locate(points).join(index, CELL).where(inside).select(*points.columns, *keys)
+    pairs = probes.join(never_broadcast(index), ["scale", *CELL]).where(inside)
+    return pairs.select(*points.columns, key)

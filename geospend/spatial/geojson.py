@@ -38,31 +38,41 @@ def geojson_features(layer: DataFrame, key: str, properties: Sequence[str]) -> D
         transform(filter(parts, part -> part.hole_of = shell.no),
             hole -> reverse(hole.counter_clockwise))))
     """
-    kind = "CASE size(shapes) WHEN 0 THEN NULL WHEN 1 THEN 'Polygon' ELSE 'MultiPolygon' END"
     return (
-        layer.selectExpr(
-            key,
-            f"struct({', '.join(f'`{name}`' for name in properties)}) AS properties",
-            f"transform(rings, (r, i) -> {part}) AS parts",
-        )
+        layer.selectExpr(key, _properties(properties), f"transform(rings, (r, i) -> {part}) parts")
         .selectExpr(key, "properties", f"{nested} AS parts")
         .selectExpr(key, "properties", f"{polygons} AS shapes")
-        .selectExpr("*", f"{kind} AS geometry_type")
         .selectExpr(
             key,
-            "geometry_type",
+            "CASE size(shapes) WHEN 0 THEN NULL WHEN 1 THEN 'Polygon' ELSE 'MultiPolygon' END"
+            " AS geometry_type",
             "size(shapes) AS polygons",
             "size(flatten(shapes)) - size(shapes) AS holes",
             "bigint(size(flatten(flatten(shapes)))) AS vertices",
-            f"if(size(shapes) = 1, {_feature('shapes[0]')}, {_feature('shapes')}) AS feature",
+            _feature(geometry_text("shapes")),
         )
     )
 
 
-def _feature(coordinates: str) -> str:
-    geometry = f"named_struct('type', geometry_type, 'coordinates', {coordinates})"
-    return f"""to_json(
-        named_struct('type', 'Feature', 'properties', properties,
-                     'geometry', if(geometry_type IS NULL, NULL, {geometry})),
-        map('ignoreNullFields', 'false'))
+def features_of_geometries(layer: DataFrame, properties: Sequence[str]) -> DataFrame:
+    """One ``feature`` text per row of a layer whose ``geometry`` is GeoJSON text already."""
+    return layer.selectExpr(_properties(properties), "geometry").selectExpr(_feature("geometry"))
+
+
+def geometry_text(polygons: str) -> str:
+    """SQL for the text of a Polygon or MultiPolygon; null without any polygon."""
+    return f"""CASE
+        WHEN size({polygons}) = 1 THEN to_json(struct('Polygon' type, {polygons}[0] coordinates))
+        WHEN size({polygons}) > 1 THEN to_json(struct('MultiPolygon' type, {polygons} coordinates))
+    END"""
+
+
+def _properties(names: Sequence[str]) -> str:
+    return f"struct({', '.join(f'`{name}`' for name in names)}) AS properties"
+
+
+def _feature(geometry: str) -> str:
+    return f"""concat(
+        '{{"type":"Feature","properties":', to_json(properties, map('ignoreNullFields', 'false')),
+        ',"geometry":', coalesce({geometry}, 'null'), '}}') AS feature
     """

@@ -14,7 +14,7 @@ CELL = ["grid_row", "grid_column"]
 
 @dataclass(frozen=True)
 class Grid:
-    """Cells of ``width`` by ``height`` degrees.
+    """Cells of ``width`` by ``height`` degrees, both times the SQL expression ``scale``.
 
     Coordinates beyond the globe fall into the outermost cells, so that one wild vertex cannot
     make an edge span an unbounded number of them.
@@ -22,14 +22,15 @@ class Grid:
 
     width: float
     height: float
+    scale: str = "1"
 
     def column(self, x: str) -> str:
         """SQL for the number of the column that holds ``x``."""
-        return f"int(floor(greatest(least({x}, 181D), -181D) / {self.width}D))"
+        return f"int(floor(greatest(least({x}, 181D), -181D) / ({self.width}D * {self.scale})))"
 
     def row(self, y: str) -> str:
         """SQL for the number of the row that holds ``y``."""
-        return f"int(floor(greatest(least({y}, 91D), -91D) / {self.height}D))"
+        return f"int(floor(greatest(least({y}, 91D), -91D) / ({self.height}D * {self.scale})))"
 
     def columns_between(self, west: str, east: str) -> str:
         """A SQL generator of each ``grid_column`` from ``west`` to ``east``."""
@@ -45,6 +46,29 @@ class Grid:
             "*", f"{self.row('lat')} AS grid_row", f"{self.column('lon')} AS grid_column"
         )
 
+    def cut_into_rows(self, edges: DataFrame) -> DataFrame:
+        """Each ``edge`` once per ``grid_row`` it reaches, with its ``west`` and ``east`` there.
+
+        A long slanted edge thus occupies the cells along it, and not those of its bounding box.
+        """
+
+        def x_at(end: int, border: str) -> str:
+            rise = f"{border} * {self.height}D * {self.scale} - edge.y1"
+            between = f"edge.x1 + (edge.x2 - edge.x1) * try_divide({rise}, edge.y2 - edge.y1)"
+            return f"if(grid_row = {self.row(f'edge.y{end}')}, edge.x{end}, {between})"
+
+        slack = "1e-9 * (1 + abs(edge.x1) + abs(edge.x2))"
+        west, east = geo.west("edge"), geo.east("edge")
+        return (
+            edges.selectExpr("*", self.rows_between("edge.y1", "edge.y2"))
+            .selectExpr("*", f"{x_at(1, 'grid_row')} low", f"{x_at(2, '(grid_row + 1)')} high")
+            .selectExpr(
+                "* EXCEPT (low, high)",
+                f"greatest({west}, nanvl(least(low, high) - {slack}, {west})) AS west",
+                f"least({east}, greatest(low, high) + {slack}) AS east",
+            )
+        )
+
 
 # Rows are low, so that a point meets few edges; columns are about as wide as a shape, so that
 # those edges are repeated in few cells.
@@ -56,16 +80,12 @@ def outline_index(edges: DataFrame, keys: Sequence[str], grid: Grid) -> DataFram
     """One row per shape and cell that it may cover, with the shape's ``edges`` in that grid row.
 
     Those are all the edges that a ray from a point in the cell can cross, so a point is never
-    tested against a whole coastline. ``min_x`` and ``max_x`` bound them.
+    tested against a whole coastline. ``min_x`` and ``max_x`` bound their parts within the row.
     """
-    bands = (
-        edges.selectExpr(*keys, "edge", grid.rows_between("edge.y1", "edge.y2"))
-        .groupBy(*keys, "grid_row")
-        .agg(
-            F.expr("collect_list(edge) AS edges"),
-            F.expr(f"min({geo.west('edge')}) AS min_x"),
-            F.expr(f"max({geo.east('edge')}) AS max_x"),
-        )
+    bands = grid.cut_into_rows(edges).groupBy(*keys, "grid_row").agg(
+        F.expr("collect_list(edge) AS edges"),
+        F.expr("min(west) AS min_x"),
+        F.expr("max(east) AS max_x"),
     )
     return bands.selectExpr("*", grid.columns_between("min_x", "max_x"))
 

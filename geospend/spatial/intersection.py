@@ -3,41 +3,56 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geospend.frames import never_broadcast
+from geospend.frames import broadcast_if_small, never_broadcast, union_all
 from geospend.functions import geometry as geo
-from geospend.spatial.containment import covering_pairs, district_index
-from geospend.spatial.grid import CELL, DISTRICT_GRID, SITE_GRID, outline_index
+from geospend.spatial.containment import district_index
+from geospend.spatial.grid import CELL, DISTRICT_GRID
 from geospend.spatial.rings import explode_edges, explode_rings
+from geospend.workspace import concurrently, materialize
 
 
 def meeting_pairs(sites: DataFrame, districts: DataFrame) -> DataFrame:
-    """The distinct ``site_id`` and ``geoid`` of regions that share a point; touching counts.
+    """Each ``site_id`` and ``geoid`` whose regions share a point; touching counts.
 
-    Two regions meet if their borders do, or else if a ring of one lies inside the other.
+    Two regions meet if their borders do, or else if a ring of one lies inside the other. A site
+    ``is_cut`` if any of the district's border lies on or in it, and otherwise has some number of
+    ``rings_inside``. Sites grow with the data and districts do not, so only the districts are
+    indexed, and the sites' edges stream past them.
     """
-    grid = DISTRICT_GRID
-    site_edges = explode_rings(sites, ["site_id"]).selectExpr(
-        "site_id", f"posexplode({geo.edges_of('ring')}) AS (edge_no, edge)"
+    grid, pair = DISTRICT_GRID, ["site_id", "geoid"]
+    starts = explode_rings(districts, ["geoid"]).selectExpr(
+        "geoid", "ring[0][0] AS lon", "ring[0][1] AS lat", f"{grid.row('ring[0][1]')} AS grid_row"
     )
-    in_cells = site_edges.selectExpr("*", grid.rows_between("edge.y1", "edge.y2")).selectExpr(
-        "*", grid.columns_between(geo.west("edge"), geo.east("edge"))
+    index, ring_starts = concurrently(
+        sites.sparkSession,
+        lambda: broadcast_if_small(materialize(district_index(districts, grid)), "size(edges)"),
+        lambda: broadcast_if_small(materialize(starts.distinct())),
     )
-    ring_starts_inside = (
+    edges = explode_rings(sites, ["site_id"]).selectExpr(
+        "site_id", "ring_no", f"posexplode({geo.edges_of('ring')}) AS (edge_no, edge)"
+    )
+    in_rows = grid.cut_into_rows(edges)
+
+    starts_inside = (
         f"edge_no = 0 AND grid_row = {grid.row('edge.y1')}"
         f" AND {geo.covers('edges', 'edge.x1', 'edge.y1')}"
     )
-    reaching_in = in_cells.join(never_broadcast(district_index(districts, grid)), CELL).where(
-        f"min_x <= {geo.east('edge')} AND {geo.west('edge')} <= max_x"
-        f" AND ({ring_starts_inside} OR exists(edges, e -> {geo.edges_meet('e', 'edge')}))"
-    )
-
-    ring_starts = explode_rings(districts, ["geoid"]).selectExpr(
-        "geoid", "ring[0][0] AS lon", "ring[0][1] AS lat"
+    reaching_in = (
+        in_rows.selectExpr("*", grid.columns_between("west", "east"))
+        .join(index, CELL)
+        .where("min_x <= east AND west <= max_x")
+        .selectExpr(
+            *pair,
+            f"if({starts_inside}, ring_no, NULL) AS ring_inside",
+            f"exists(edges, e -> {geo.edges_meet('e', 'edge')}) AS is_cut",
+        )
+        .where("ring_inside IS NOT NULL OR is_cut")
     )
-    site_index = outline_index(site_edges, ["site_id"], SITE_GRID)
-    enclosing = covering_pairs(ring_starts, site_index, ["site_id"], SITE_GRID)
-    pair = ["site_id", "geoid"]
-    return reaching_in.select(*pair).union(enclosing.select(*pair)).distinct()
+    crossings = in_rows.join(ring_starts, "grid_row").where(geo.crosses_ray("edge", "lon", "lat"))
+    enclosing = crossings.groupBy(*pair, "lon", "lat").count().where("count % 2 = 1")
+    met = union_all([reaching_in, enclosing.selectExpr(*pair, "true AS is_cut")]).groupBy(*pair)
+    rings_inside = F.size(F.collect_set("ring_inside")).alias("rings_inside")
+    return met.agg(F.bool_or("is_cut").alias("is_cut"), rings_inside)
 
 
 def sites_in_districts(sites: DataFrame, districts: DataFrame) -> DataFrame:

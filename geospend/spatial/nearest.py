@@ -1,24 +1,28 @@
 """The nearest target within a radius, exactly, anywhere on the globe.
 
 Positions are placed in space, where neither the poles nor the 180th meridian are special. Points
-are gathered in small *boxes*, and each box keeps only the targets that can be the nearest for some
-point in it. A crowded city thus costs its points plus its targets, where comparing everything
-within the radius would cost their product. Boxes find their targets through larger *blocks*.
+are gathered in *boxes*, and each box keeps only the *contenders*: targets that beat its most
+central one somewhere within its points' bounds (the filter of Kanungo et al., PAMI 2002). A box
+with many points and many contenders is split, and its parts filter that list further. A crowded
+city is therefore never compared point by point with all of its targets.
 """
 
 import itertools
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geospend.frames import never_broadcast
+from geospend.frames import never_broadcast, splittable, union_all
 from geospend.functions.geometry import EARTH_RADIUS_KM, distance_km
 from geospend.workspace import concurrently, materialize
 
-_BOX = ["box_x", "box_y", "box_z"]
-_BLOCK = ["block_x", "block_y", "block_z"]
-_BOXES_PER_RADIUS = 16
+# A box is split while it has more than this many points and contenders, by this factor per side.
+_FEW = 8
+_SPLIT = 8
+# Boxes are then far smaller than a millimetre, so that only ties could still crowd them.
+_MAX_SPLITS = 9
+# Room for rounding: in kilometres for positions, and in their square for squared distances.
+_SLACK = 1e-7
 
 
 def nearest_within(points: DataFrame, targets: DataFrame, key: str, radius_km: float) -> DataFrame:
@@ -26,51 +30,77 @@ def nearest_within(points: DataFrame, targets: DataFrame, key: str, radius_km: f
 
     Ties go to the smallest key.
     """
-    box_km = radius_km / _BOXES_PER_RADIUS
-    boxed = _in_space(points.select("lat", "lon").distinct()).selectExpr(
-        "lat", "lon", *(f"floor({axis} / {box_km}D) AS box_{axis}" for axis in "xyz")
-    )
-    placed = _in_space(targets.groupBy("lat", "lon").agg(F.min(key).alias(key)))
-    positions, spots = concurrently(
-        points.sparkSession,
-        lambda: materialize(boxed),
-        lambda: materialize(placed.withColumnsRenamed({"lat": "target_lat", "lon": "target_lon"})),
-    )
-    contenders = _contenders(positions.select(*_BOX).distinct(), spots, box_km, radius_km)
-    distance = distance_km("lat", "lon", "target_lat", "target_lon")
+    distance = distance_km("lat", "lon", "target.lat", "target.lon")
     return (
-        positions.join(never_broadcast(contenders), _BOX)
+        candidate_pairs(points, targets, key, radius_km)
         .groupBy("lat", "lon")
-        .agg(F.expr(f"min(struct({distance} AS distance_km, {key})) AS nearest"))
+        .agg(F.expr(f"min(struct({distance} AS distance_km, target.{key})) AS nearest"))
         .select("lat", "lon", f"nearest.{key}", "nearest.distance_km")
         .where(F.col("distance_km") <= radius_km)
     )
 
 
-def _contenders(boxes: DataFrame, spots: DataFrame, box_km: float, radius_km: float) -> DataFrame:
-    """Each box with the targets that are at most a box's diagonal further than its closest."""
-    # No point is further than this from the centre of its box, with room for rounding.
-    slack = box_km * math.sqrt(3) / 2 * 1.001
-    reach = radius_km + slack
-    # A block is twice the reach wide, so all that a box can reach lies in eight of them.
-    block_km = 2 * reach
-    steps = ", ".join(map(str, itertools.product((0, 1), repeat=3)))
-    centre = {axis: f"(box_{axis} + 0.5D) * {box_km}D" for axis in "xyz"}
-    reached = [f"floor(({centre[a]} - {reach}D) / {block_km}D) + step_{a} block_{a}" for a in "xyz"]
-    squares = " + ".join(f"({a} - {centre[a]}) * ({a} - {centre[a]})" for a in "xyz")
-    in_blocks = spots.selectExpr("*", *(f"floor({a} / {block_km}D) AS block_{a}" for a in "xyz"))
-
-    def with_targets(rows: DataFrame) -> DataFrame:
-        return (
-            rows.selectExpr("*", f"inline(array({steps})) AS (step_x, step_y, step_z)")
-            .selectExpr("*", *reached)
-            .join(never_broadcast(in_blocks), _BLOCK)
-            .withColumn("chord", F.expr(f"sqrt({squares})"))
-        )
-
-    horizon = F.expr(f"least(min(chord) + {2 * slack}D, {reach}D) AS horizon")
-    horizons = with_targets(boxes).where(f"chord <= {reach}D").groupBy(*_BOX).agg(horizon)
-    return with_targets(horizons).where("chord <= horizon")
+def candidate_pairs(points: DataFrame, targets: DataFrame, key: str, radius_km: float) -> DataFrame:
+    """Each distinct point with a few values of ``target``, among which is its nearest in reach."""
+    spots = _in_space(targets.groupBy("lat", "lon").agg(F.min(key).alias(key)))
+    positions, spots = concurrently(
+        points.sparkSession,
+        lambda: materialize(_in_space(points.select("lat", "lon").distinct())),
+        lambda: materialize(spots.select(F.struct("*").alias("target"))),
+    )
+    # The first boxes are twice the reach wide, so all that a target can reach lies in eight.
+    reach = radius_km + _SLACK
+    size = 2 * reach
+    corner = [f"floor((target.{axis} - {reach}D) / {size}D)" for axis in "xyz"]
+    reached = ", ".join(
+        f"xxhash64({', '.join(f'{first} + {step}' for first, step in zip(corner, steps))})"
+        for steps in itertools.product((0, 1), repeat=3)
+    )
+    offers = spots.selectExpr("target", f"explode(array({reached})) AS parent")
+    positions, pairs = positions.withColumn("parent", F.expr(_box(size))), []
+
+    for splits in range(_MAX_SPLITS + 1):
+        positions = positions.withColumn("box", F.expr(_box(size / _SPLIT**splits)))
+        contenders = materialize(_contenders(positions, offers, reach))
+        many = contenders.where(F.col("points") > _FEW).groupBy("box").count()
+        crowded = splittable(many.where(F.col("count") > _FEW).select("box"))
+        if splits == _MAX_SPLITS or crowded.isEmpty():
+            break
+        settled = contenders.join(crowded, "box", "left_anti")
+        pairs.append(positions.join(never_broadcast(settled), "box"))
+        positions = positions.join(crowded, "box", "left_semi").withColumn("parent", F.col("box"))
+        positions = materialize(positions)
+        offers = contenders.join(crowded, "box", "left_semi").selectExpr("target", "box AS parent")
+    pairs.append(positions.join(never_broadcast(contenders), "box"))
+    return union_all(pairs).select("lat", "lon", "target")
+
+
+def _contenders(positions: DataFrame, offers: DataFrame, reach: float) -> DataFrame:
+    """Each ``box`` with its number of ``points``, and those offers to its parent that can win."""
+    boxes = positions.groupBy("parent", "box").agg(
+        F.expr("count(*) AS points"),
+        *(F.expr(f"(min({axis}) + max({axis})) / 2 AS mid_{axis}") for axis in "xyz"),
+        *(F.expr(f"(max({axis}) - min({axis})) / 2 AS half_{axis}") for axis in "xyz"),
+    )
+
+    def summed(term: str) -> str:
+        return f"({' + '.join(term.format(axis) for axis in 'xyz')})"
+
+    def with_offers(rows: DataFrame) -> DataFrame:
+        beyond = summed("pow(greatest(abs(target.{0} - mid_{0}) - half_{0}, 0), 2)")
+        offered = rows.join(never_broadcast(offers), "parent").where(f"{beyond} <= {reach**2}D")
+        return offered.withColumn("square", F.expr(summed("pow(target.{0} - mid_{0}, 2)")))
+
+    central = F.expr("min(struct(square, target.x, target.y, target.z)) AS central")
+    # The most that a move from the middle to a corner can gain against the central target.
+    gain = summed("2 * half_{0} * abs(target.{0} - central.{0})")
+    rivals = with_offers(with_offers(boxes).groupBy(*boxes.columns).agg(central))
+    can_win = f"square - central.square <= {gain} + {_SLACK}D"
+    return rivals.where(can_win).select("box", "points", "target")
+
+
+def _box(size: float) -> str:
+    return f"xxhash64({', '.join(f'floor({axis} / {size}D)' for axis in 'xyz')})"
 
 
 def _in_space(df: DataFrame) -> DataFrame:

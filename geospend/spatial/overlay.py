@@ -7,7 +7,8 @@ Both are one overlay, made of joins on edges:
 3. cast a ray from the middle of each segment, to learn on which of its sides the region lies;
 4. link the segments that have the region on exactly one side into rings.
 
-Only the last step runs in Python, on the boundary of one outline at a time.
+Only the last step runs in Python, on the boundary of one outline at a time. Outlines that nothing
+cuts, which is nearly all of them, skip the overlay and stay in the JVM.
 """
 
 from collections.abc import Sequence
@@ -19,8 +20,8 @@ from geospend.frames import never_broadcast
 from geospend.functions import geometry as geo
 from geospend.spatial.grid import DISTRICT_GRID, nearby_edge_pairs
 from geospend.spatial.intersection import meeting_pairs
-from geospend.spatial.rings import explode_edges, sized_edges, tidy_layer
-from geospend.spatial.tracing import EMPTY_OUTLINE, boundary_to_wkt
+from geospend.spatial.rings import explode_edges, tidy_layer
+from geospend.spatial.tracing import boundary_to_polygons
 from geospend.workspace import materialize
 
 # Vertices are snapped to this many steps per degree (about a micrometre), so that crossings that
@@ -32,39 +33,55 @@ _SEGMENT = ["x1", "y1", "x2", "y2"]
 
 
 def repair_layer(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each shape with a tidy ring as a valid WKT ``outline`` of the same region, with its ``area``.
+    """The :func:`valid_polygons` of each shape as a WKT ``outline``, with its ``area``."""
+    outline = f"{geo.well_known_text('polygons')} AS outline"
+    return valid_polygons(shapes, keys).selectExpr(*keys, outline, "area")
 
-    A bow-tie becomes two triangles, and an island a polygon of its own. Most shapes are one ring
-    that never meets itself; those are valid as they are and skip the overlay.
+
+def valid_polygons(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each shape with a tidy ring as valid ``polygons`` of the same region, with its ``area``.
+
+    A bow-tie becomes two triangles, and an island a polygon of its own. Rings that never meet
+    themselves or each other only have to be sorted into shells and holes.
     """
     keys = list(keys)
     drawn = materialize(tidy_layer(shapes).select(*keys, "rings")).where("size(rings) > 0")
-    distinct_vertices = "size(array_distinct(transform(rings[0], v -> xxhash64(v))))"
-    is_plain = f"size(rings) = 1 AND {distinct_vertices} = size(rings[0]) - 1 AND is_cut IS NULL"
-    ring_edges = sized_edges(drawn.selectExpr(*keys, "rings[0] AS ring"), keys)
-    cut = _cuts(ring_edges, keys).selectExpr(*keys, "true AS is_cut").distinct()
-    drawn = materialize(drawn.join(cut, keys, "left").withColumn("is_plain", F.expr(is_plain)))
-
-    positions = "transform(rings[0], v -> concat_ws(' ', string(v[0]), string(v[1])))"
-    plain = drawn.where("is_plain").selectExpr(
-        *keys,
-        f"concat('POLYGON ((', array_join({positions}, ', '), '))') AS outline",
-        f"abs({geo.signed_area('rings[0]')}) AS area",
+    n_edges = "(size(flatten(rings)) - size(rings))"
+    squares = geo.sum_over_edges("r", "pow(q[0] - p[0], 2) + pow(q[1] - p[1], 2)")
+    cell_size = f"sqrt(aggregate(rings, 0D, (sum, r) -> sum + {squares}) / {n_edges}) AS cell_size"
+    edges = drawn.selectExpr("*", cell_size).selectExpr(
+        *keys, "cell_size", f"explode(flatten(transform(rings, r -> {geo.edges_of('r')}))) AS edge"
     )
+    cut = _cuts(edges, keys).selectExpr(*keys, "true AS is_cut").distinct()
+    n_vertices = "size(array_distinct(transform(flatten(rings), v -> xxhash64(v))))"
+    is_plain = F.expr(f"{n_vertices} = {n_edges} AND is_cut IS NULL")
+    drawn = materialize(drawn.join(cut, keys, "left").withColumn("is_plain", is_plain))
+
+    plain = drawn.where("is_plain").selectExpr(*keys, f"{geo.nested_polygons('rings')} AS polygons")
     tangled = drawn.where("NOT is_plain")
     regions = _overlay(_as_subject(tangled, keys), keys, masked=False)
-    rebuilt = tangled.join(regions, keys, "left").select(*keys, "outline", "area")
-    return plain.union(rebuilt.fillna({"outline": EMPTY_OUTLINE, "area": 0.0}))
+    rebuilt = tangled.join(regions, keys, "left").selectExpr(
+        *keys, "coalesce(polygons, array())", "coalesce(area, 0)"
+    )
+    return plain.selectExpr("*", f"{geo.polygons_area('polygons')} AS area").union(rebuilt)
 
 
 def clip_to_districts(sites: DataFrame, districts: DataFrame) -> DataFrame:
     """For each site and district that meet, the WKT ``outline`` and ``share`` of the site in it.
 
-    The share is 0 where they only touch, and null for a site without area.
+    The share is 0 where they only touch, and null for a site without area. A site that lies wholly
+    inside a district is not clipped.
     """
     keys = ["site_id", "geoid"]
     pairs = materialize(tidy_layer(sites).join(meeting_pairs(sites, districts), "site_id"))
+    is_inside = F.expr("NOT is_cut AND rings_inside = size(rings)")
+    whole = valid_polygons(pairs.where(is_inside), keys)
+    whole = whole.selectExpr(*keys, "if(area > 0, 1D, NULL) AS share", "polygons")
+    pieces = whole.union(_clipped(pairs.where(~is_inside), districts, keys))
+    return pieces.selectExpr(*keys, "share", f"{geo.well_known_text('polygons')} AS outline")
+
 
+def _clipped(pairs: DataFrame, districts: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Of a district, only the edges that a ray from within the site's box can reach are needed.
     grid = DISTRICT_GRID
     windows = pairs.selectExpr(*keys, "bbox", grid.rows_between("bbox.min_y", "bbox.max_y"))
@@ -72,7 +89,7 @@ def clip_to_districts(sites: DataFrame, districts: DataFrame) -> DataFrame:
     borders = borders.selectExpr("*", grid.rows_between("edge.y1", "edge.y2"))
     margin = f"{10 * _TOUCHING}D"
     border_edges = (
-        windows.join(borders, ["geoid", "grid_row"])
+        windows.join(broadcast_if_small(materialize(borders)), ["geoid", "grid_row"])
         .where(
             f"grid_row = {grid.row('greatest(edge.y1, bbox.min_y)')}"
             " AND edge.y1 <= bbox.max_y AND edge.y2 >= bbox.min_y"
@@ -86,7 +103,7 @@ def clip_to_districts(sites: DataFrame, districts: DataFrame) -> DataFrame:
     return pairs.select(*keys).join(regions, keys, "left").selectExpr(
         *keys,
         "if(whole_area > 0, least(area / whole_area, 1), NULL) AS share",
-        f"coalesce(outline, '{EMPTY_OUTLINE}') AS outline",
+        "coalesce(polygons, array()) AS polygons",
     )
 
 
@@ -128,7 +145,7 @@ def _overlay(edges: DataFrame, keys: Sequence[str], masked: bool) -> DataFrame:
         F.expr("greatest(sum(direction * swept), 0) AS area"),
         F.expr("greatest(sum(subject_direction * swept), 0) AS whole_area"),
     )
-    return regions.withColumn("outline", boundary_to_wkt("boundary")).drop("boundary")
+    return regions.withColumn("polygons", boundary_to_polygons("boundary")).drop("boundary")
 
 
 def _cuts(edges: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Linking the boundary of one region into polygons, written as well-known text."""
+"""Linking the boundary of one region into polygons."""
 
 import itertools
 import math
@@ -9,26 +9,26 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from geospend.schemas import POLYGONS_TYPE
 from geospend.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-EMPTY_OUTLINE = "POLYGON EMPTY"
-
 Point = tuple[float, float]
 Ring = list[Point]
 
 
-def boundary_to_wkt(boundary: Column | str) -> Column:
-    """WKT for an array of ``x1, y1, x2, y2, ...``: segments that have the region on their left."""
+def boundary_to_polygons(boundary: Column | str) -> Column:
+    """Polygons from an array of ``x1, y1, x2, y2, ...``: segments with the region on their left."""
 
     def convert(boundaries: pa.Array) -> pa.Array:
-        return pa.array([_outline(row.values.to_pylist()) for row in boundaries], pa.string())
+        polygons = [_polygons(row.values.to_pylist()) for row in boundaries]
+        return pa.array(polygons, pa.list_(pa.list_(pa.list_(pa.list_(pa.float64())))))
 
-    return F.arrow_udf(convert, "string")(boundary)
+    return F.arrow_udf(convert, POLYGONS_TYPE)(boundary)
 
 
-def _outline(boundary: Sequence[float]) -> str:
+def _polygons(boundary: Sequence[float]) -> list[list[Ring]]:
     rings = list(_rings(boundary))
     polygons = [[ring] for ring in sorted(rings, key=_area) if _area(ring) > 0]
     for hole in (ring for ring in rings if _area(ring) < 0):
@@ -36,11 +36,7 @@ def _outline(boundary: Sequence[float]) -> str:
         x, y = ((start + end) / 2 for start, end in zip(*hole[:2]))
         if smallest := next((polygon for polygon in polygons if _holds(polygon[0], x, y)), None):
             smallest.append(hole)
-
-    texts = [f"({', '.join(map(_ring_text, polygon))})" for polygon in reversed(polygons)]
-    if len(texts) > 1:
-        return f"MULTIPOLYGON ({', '.join(texts)})"
-    return f"POLYGON {texts[0]}" if texts else EMPTY_OUTLINE
+    return polygons[::-1]
 
 
 def _rings(boundary: Sequence[float]) -> Iterator[Ring]:
@@ -89,7 +85,3 @@ def _holds(ring: Ring, x: float, y: float) -> bool:
         for (x1, y1), (x2, y2) in itertools.pairwise(ring)
     )
     return crossed % 2 == 1
-
-
-def _ring_text(ring: Ring) -> str:
-    return f"({', '.join(f'{x!r} {y!r}' for x, y in ring)})"

@@ -2,15 +2,23 @@
 
 import functools
 import itertools
+import json
 import math
 import random
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from geospend.functions.geometry import polygons_area
+from geospend.jobs.district_layer import publish_districts
 from geospend.plans import geography
-from geospend.schemas import RINGS_TYPE
+from geospend.schemas import POLYGONS_TYPE, RINGS_TYPE
+from geospend.sources.delimited import read_delimited
+from geospend.sources.tables import read_input
+from geospend.spatial import overlay
 from geospend.spatial.overlay import clip_to_districts, repair_layer
 from geospend.spatial.simplify import simplify_layer
 from tests.builders import box, districts, table
@@ -120,6 +128,50 @@ def test_clipping_of_degenerate_scribbles(spark, jts):
         assert_clipped(jts, sites[row.site_id], masks, row)
 
 
+def test_shapes_that_nothing_cuts_never_reach_python(spark, jts, monkeypatch):
+    never = F.raise_error(F.lit("traced")).cast(POLYGONS_TYPE)
+    monkeypatch.setattr(overlay, "boundary_to_polygons", lambda boundary: never)
+    nested = [box(0, 0, 9, 9), box(1, 1, 8, 8), box(2, 2, 7, 7), box(3, 3, 4, 4), box(20, 0, 21, 1)]
+    assert_repaired(jts, nested, repair_layer(table(spark, SHAPES, [(1, nested)]), ["id"]).first())
+
+    land = [[[-1, -1], [-1, 10], [10, 10], [10, 2], [22, 2], [22, -1]]]
+    site = table(spark, "installations", [(1, None, nested)])
+    (row,) = clip_to_districts(site, districts(spark, ("A", land))).collect()
+    assert_clipped(jts, nested, [land], row)
+
+
+def test_islands_in_two_districts_are_shared_out(spark, jts):
+    site, west, east = [box(1, 1, 2, 2), box(5, 1, 8, 2)], [box(0, 0, 4, 4)], [box(4, 0, 9, 4)]
+    layer = districts(spark, ("A", west), ("B", east))
+    rows = clip_to_districts(table(spark, "installations", [(1, None, site)]), layer).collect()
+    assert sorted(row.share for row in rows) == [0.25, 0.75]
+
+
+def test_the_published_layer_has_only_valid_outlines(spark, jts, tiny_dir, tmp_path):
+    def as_wkt(geometry: dict) -> str:
+        nested = re.sub(r"\[([^][,]+),([^][,]+)\]", r"\1\2", json.dumps(geometry["coordinates"]))
+        return geometry["type"].upper() + nested.replace("[", "(").replace("]", ")")
+
+    inputs = (read_input(spark, tiny_dir, name) for name in ("district_features", "state_codes"))
+    layer = publish_districts(*inputs, str(tmp_path), repair=True)
+    drawn = {seat["objectid"]: seat["geometry.rings"] for seat in sample_outlines(tiny_dir)[1]}
+    rows = layer.select("objectid", "geometry", "area", "was_valid").collect()
+    assert any(row.geometry and not row.was_valid for row in rows)
+    assert all(row.area == 0 for row in rows if row.geometry is None)
+    for row in (row for row in rows if row.geometry):
+        published = jts.parse(as_wkt(json.loads(row.geometry)))
+        assert published.isValid() and row.area == pytest.approx(published.getArea())
+        if not row.was_valid or len(drawn[row.objectid]) > 1:
+            assert jts.one_only(published, jts.region(drawn[row.objectid])).getArea() < 1e-9
+
+    shells_first = F.expr(f"abs({polygons_area('array(rings)')} + area) < 1e-9")
+    assert layer.where(~shells_first).isEmpty()
+    lines = (line for file in tmp_path.glob("geojson/v*/*.txt") for line in file.open())
+    exported = Counter(json.dumps(json.loads(line)["geometry"]) for line in lines)
+    assert exported == Counter(json.dumps(json.loads(row.geometry or "null")) for row in rows)
+    assert "geometry" not in read_delimited(spark, f"{tmp_path}/csv").columns
+
+
 def sample_outlines(data_dir: str) -> tuple[dict, list]:
     sites = pq.read_table(f"{data_dir}/installations.parquet").to_pylist()
     seats = pq.read_table(f"{data_dir}/district_features.parquet").flatten().to_pylist()
