@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geospend.jobs import address_batches, downloads, end_to_end, loads
 from geospend.jobs.district_layer import build_district_layer
-from geospend.jobs.geocoded import request_unseen, update_geocoded
+from geospend.jobs.geocoded import geocode_by_exchange, request_unseen, update_geocoded
 from geospend.jobs.master import build_master
+from geospend.jobs.recurring_update import run_update
 from geospend.operators.cleaning import clean_transactions
 from geospend.operators.fallback import gazetteer_centroids
 from geospend.operators.geocoding import geocode, geocode_from_responses
@@ -26,8 +27,9 @@ from geospend.schemas import INPUT_SCHEMAS
 from geospend.session import build_session
 from geospend.sinks.exports import write_csv
 from geospend.sinks.tables import write_version
-from geospend.sources.archives import inspect_archives, list_archives, list_files, member_report
-from geospend.sources.geocoder_files import read_response_lines
+from geospend.sources.archives import list_archives, list_files, member_report
+from geospend.sources.files import make_folder
+from geospend.sources.geocoder_files import read_requests, read_response_lines
 from geospend.sources.geography import read_county_gazetteer, read_zcta_gazetteer
 from geospend.sources.listings import read_listings
 from geospend.sources.tables import read_table
@@ -47,7 +49,7 @@ def plan_downloads(
 
 def report_archives(spark: SparkSession, source: str, target: str) -> None:
     """Write a CSV of what can be read from every member of every archive in a folder."""
-    report = member_report(inspect_archives(list_archives(spark, source)))
+    report = member_report(list_archives(spark, source))
     log.info("wrote %s", write_csv(report, target))
 
 
@@ -62,8 +64,8 @@ def geocode_file(
 ) -> DataFrame:
     """Geocode an address CSV in batches, resuming from saved results.
 
-    Map its columns with ``--columns theirs=ours ...``. If no field holds a line break, say
-    ``--no-line-breaks`` so that a large file is read in parallel.
+    Map its columns with ``--columns theirs=ours ...``. A compressed file needs
+    ``--no-line-breaks``, and then no field may hold one.
     """
     mapping = dict(pair.rsplit("=", 1) for pair in columns)
     return address_batches.geocode_address_file(
@@ -91,11 +93,13 @@ def geocode_master(
     address_points: str | None = None,
     responses: str | None = None,
     null_safe: bool = False,
+    seed: str | None = None,
 ) -> DataFrame:
     """Build or refresh the geocoded table from the master table and the zipped gazetteers.
 
     New addresses are looked up in a table of address points, or in the folder of an outside
-    geocoder's responses to the files of request-geocodes.
+    geocoder's responses to the files of request-geocodes. A first run can start from the geocoded
+    Parquet table at ``--seed``.
     """
     if bool(address_points) == bool(responses):
         raise ValueError("give either --address-points or --responses")
@@ -105,10 +109,36 @@ def geocode_master(
     else:
         points = _input_at(spark, address_points, "address_points")
         geocoder = functools.partial(geocode, address_points=points)
-    centroids = gazetteer_centroids(
-        read_county_gazetteer(spark, county_gazetteer), read_zcta_gazetteer(spark, zcta_gazetteer)
+    centroids = _centroids(spark, county_gazetteer, zcta_gazetteer)
+    state = read_table(spark, seed) if seed else None
+    return update_geocoded(read_table(spark, master), geocoder, centroids, target, null_safe, state)
+
+
+def exchange_geocodes(
+    spark: SparkSession,
+    master: str,
+    responses: str,
+    county_gazetteer: str,
+    zcta_gazetteer: str,
+    target: str,
+    sent: str | None = None,
+    earlier: str | None = None,
+) -> DataFrame:
+    """Geocode the master table from the result files so far, and request what is unanswered.
+
+    Send the newest files under ``<target>/requests`` to a batch geocoder, put its results in the
+    ``--responses`` folder, and run this again. ``--sent`` is a folder of further request files.
+    ``--earlier`` is a geocoded Parquet table whose addresses need no request.
+    """
+    make_folder(spark, f"{target}/requests")
+    return geocode_by_exchange(
+        read_table(spark, master),
+        read_requests(spark, [f"{target}/requests", *filter(None, [sent])]),
+        read_response_lines(spark, responses),
+        _centroids(spark, county_gazetteer, zcta_gazetteer),
+        target,
+        read_table(spark, earlier) if earlier else None,
     )
-    return update_geocoded(read_table(spark, master), geocoder, centroids, target, null_safe)
 
 
 def load_snapshots(spark: SparkSession, actions: str, target: str) -> DataFrame:
@@ -120,8 +150,15 @@ def load_snapshots(spark: SparkSession, actions: str, target: str) -> DataFrame:
 
 def merge_load(spark: SparkSession, actions: str, target: str) -> DataFrame:
     """Merge a load of raw actions into the table that has one row per transaction key."""
-    load = clean_transactions(_input_at(spark, actions, "contract_actions"))
-    return loads.upsert_load(load, target)
+    master = loads.KeyedMaster(spark, target)
+    master.apply_load(clean_transactions(_input_at(spark, actions, "contract_actions")))
+    return master.read()
+
+
+def update_totals(spark: SparkSession, actions: str, data_dir: str, target: str) -> DataFrame:
+    """Apply a load of raw actions, refresh the geocoded table, and restate the district totals."""
+    inputs, load = Inputs(spark, data_dir), _input_at(spark, actions, "contract_actions")
+    return run_update(load, inputs.address_points, inputs.centroids, inputs.districts, target)
 
 
 def watch_archives(
@@ -179,6 +216,8 @@ JOBS = (
     geocode_file,
     request_geocodes,
     geocode_master,
+    exchange_geocodes,
+    update_totals,
     build_district_layer,
     end_to_end.summarize_archives,
     watch_archives,
@@ -260,5 +299,11 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _centroids(spark: SparkSession, county_gazetteer: str, zcta_gazetteer: str) -> DataFrame:
+    return gazetteer_centroids(
+        read_county_gazetteer(spark, county_gazetteer), read_zcta_gazetteer(spark, zcta_gazetteer)
+    )
+
+
 def _input_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_table(spark, path, INPUT_SCHEMAS[name])

@@ -45,7 +45,8 @@ def summarize_archives(
     def build_facts() -> DataFrame:
         centroids = gazetteer_centroids(table("county_gazetteer"), table("zcta_gazetteer"))
         placed = place_locations(master, table("address_points"), centroids, mapped(layer))
-        return write_table(attribute(master, placed), f"{target}/transactions")
+        facts = attribute(master, placed)
+        return write_table(facts, f"{target}/transactions", partition_by="congress")
 
     master, layer = concurrently(
         spark,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from geospend.operators import refresh
 from geospend.operators.addresses import spelled_locations, with_location_columns
 from geospend.operators.fallback import fill_coordinates
-from geospend.operators.geocoding import as_requests, match_rate
+from geospend.operators.geocoding import as_requests, geocode_from_log, match_rate
 from geospend.schemas import LOCATION
 from geospend.sinks.exports import write_request_batches
 from geospend.sinks.tables import write_table
@@ -23,15 +23,68 @@ def update_geocoded(
     centroids: DataFrame,
     target: str,
     null_safe: bool = False,
+    seed: DataFrame | None = None,
 ) -> DataFrame:
     """Geocode the master table into ``target``, for the first time or again, and return it.
 
     The table at ``target`` is the only state. Only addresses that it lacks go to the geocoder, its
     exact points are kept, and the fallback is done afresh. It stays readable until the new version
     is complete. Unless ``null_safe``, transactions with a null location field get no new point.
+    Before the first run, a geocoded table from elsewhere can serve as the ``seed`` of the state.
     """
+    stored = read_table_if_finished(master.sparkSession, target)
+    previous = seed if stored is None else stored
+    return _write_geocoded(master, previous, geocoder, centroids, target, null_safe)
+
+
+def geocode_by_exchange(
+    master: DataFrame,
+    requests: DataFrame,
+    responses: DataFrame,
+    centroids: DataFrame,
+    target: str,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """Geocode the master table into ``target`` from what an outside geocoder has answered so far.
+
+    Addresses without an answer are left to the fallback, and written as request files to a new
+    folder under ``<target>/requests``. Every run starts from all ``responses`` to the sent
+    ``requests``, so it takes up late answers and never asks again for an answered address.
+    Addresses of an ``earlier`` geocoded table keep their state, as in :func:`update_geocoded`.
+    """
+
+    def geocoder(unseen: DataFrame) -> DataFrame:
+        answers = materialize(geocode_from_log(unseen, requests, responses))
+        pending = as_requests(answers.where("match IS NULL"))
+        folder = write_request_batches(pending, f"{target}/requests")
+        log.info("%d addresses are still unanswered; see %s", pending.count(), folder)
+        return answers
+
+    return _write_geocoded(master, earlier, geocoder, centroids, target, null_safe=False)
+
+
+def request_unseen(master: DataFrame, geocoded: str, target: str) -> str:
+    """Write request files for the addresses that the table at ``geocoded`` lacks, if it exists.
+
+    An outside geocoder's responses to them can then serve :func:`update_geocoded`. Returns the
+    folder of the files.
+    """
+    previous = read_table_if_finished(master.sparkSession, geocoded)
+    unseen = refresh.unseen_addresses(refresh.with_history(spelled_locations(master), previous))
+    folder = write_request_batches(as_requests(unseen), target)
+    log.info("wrote the requests to %s", folder)
+    return folder
+
+
+def _write_geocoded(
+    master: DataFrame,
+    previous: DataFrame | None,
+    geocoder: refresh.Geocoder,
+    centroids: DataFrame,
+    target: str,
+    null_safe: bool,
+) -> DataFrame:
     spark = master.sparkSession
-    previous = read_table_if_finished(spark, target)
     locations = refresh.with_history(spelled_locations(master), previous)
     matched, offers = concurrently(
         spark,
@@ -48,16 +101,3 @@ def update_geocoded(
     )
     log.info("%d locations, %d located (%.1f%%)", rate.rows, rate.matched, 100 * (rate.share or 0))
     return stored
-
-
-def request_unseen(master: DataFrame, geocoded: str, target: str) -> str:
-    """Write request files for the addresses that the table at ``geocoded`` lacks, if it exists.
-
-    An outside geocoder's responses to them can then serve :func:`update_geocoded`. Returns the
-    folder of the files.
-    """
-    previous = read_table_if_finished(master.sparkSession, geocoded)
-    unseen = refresh.unseen_addresses(refresh.with_history(spelled_locations(master), previous))
-    folder = write_request_batches(as_requests(unseen), target)
-    log.info("wrote the requests to %s", folder)
-    return folder

@@ -95,7 +95,8 @@ def with_location_columns(
 
     sized = by_location.withColumn("salts", F.expr(f"ceil(transactions / {rows_per_salt:d})"))
     busy = broadcast_if_small(sized.where("salts > 1").select("location_id", "salts"))
-    salt = F.expr(f"pmod(xxhash64({TRANSACTION_KEY}, action_date), coalesce(salts, 1))")
+    # The partition's number also separates rows that are equal in everything.
+    salt = F.expr(f"pmod(xxhash64({TRANSACTION_KEY}, spark_partition_id()), coalesce(salts, 1))")
     salted = keyed.join(busy, "location_id", "left").withColumn("salt", salt)
     copies = sized.withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
     joined = salted.join(never_broadcast(copies), ["location_id", "salt"], "left")

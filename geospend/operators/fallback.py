@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geospend.frames import never_broadcast
+from geospend.frames import never_broadcast, splittable
 from geospend.functions.addresses import county_key
 from geospend.functions.numbers import parse_number
 from geospend.operators.geocoding import MATCH
@@ -157,7 +157,7 @@ def _borrowed_points(matched: DataFrame, centroids: DataFrame, tiers: Sequence[T
     offers = donor_lookups(matched, tiers).selectExpr("tier", "key", "lat", "lon")
     offers = offers.unionByName(centroid_offers(centroids, tiers))
     wanted = tier_keys(matched.where("lat IS NULL"), tiers).selectExpr(*_ROW, "tier", "key")
-    offered = wanted.join(never_broadcast(offers), ["key", "tier"])
+    offered = wanted.join(never_broadcast(splittable(offers)), ["key", "tier"])
     first = "struct(min_by(lat, tier) AS lat, min_by(lon, tier) AS lon, min(tier) AS tier)"
     return offered.groupBy(*_ROW).agg(F.expr(f"{first} AS borrowed"))
 

@@ -10,7 +10,7 @@ from geospend.frames import splittable
 from geospend.functions.addresses import clean_zip
 from geospend.functions.geometry import on_globe
 from geospend.jobs.address_batches import DEFAULT_COLUMN_MAPPING, accept_responses, request_pending
-from geospend.jobs.geocoded import update_geocoded
+from geospend.jobs.geocoded import geocode_by_exchange, update_geocoded
 from geospend.operators import addresses, fallback, geocoding, inexact_matching
 from geospend.operators.attribution import ATTRIBUTED_COLUMNS
 from geospend.operators.cleaning import clean_recipient, map_columns
@@ -18,11 +18,11 @@ from geospend.plans.inputs import RUN_TIMES, Inputs
 from geospend.reports import geocoding_quality
 from geospend.schemas import ADDRESS, CLEAN_COLUMNS, LOCATION, REQUEST_FIELDS, TRANSACTION_KEY
 from geospend.sinks.exports import write_csv
-from geospend.sources.tables import spread
+from geospend.sources.tables import read_table, spread
 from geospend.spatial.nearest import nearest_within
 from geospend.workspace import materialize, scratch_folder
 
-_GEOCODED_COLUMNS = (
+GEOCODED_COLUMNS = (
     TRANSACTION_KEY,
     "archive_name",
     "federal_action_obligation",
@@ -102,7 +102,39 @@ def geocode_transactions(
     """Write the geocoded table, in which each transaction has a point and a match method."""
     inputs, target = Inputs(spark, data_dir), target or scratch_folder(spark, "geocoded")
     geocoded = _geocoding_run(inputs, _master(inputs), target, null_safe=null_safe)
-    return geocoded.selectExpr(*_GEOCODED_COLUMNS)
+    return geocoded.selectExpr(*GEOCODED_COLUMNS)
+
+
+def geocode_transactions_from_responses(
+    spark: SparkSession, data_dir: str, earlier: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Write the geocoded table from an outside geocoder's answers, and request what is missing."""
+    inputs = Inputs(spark, data_dir)
+    geocoded = geocode_by_exchange(
+        _master(inputs),
+        inputs.sent_requests,
+        inputs.table("master_responses"),
+        inputs.centroids,
+        target or scratch_folder(spark, "geocoded"),
+        read_table(spark, earlier) if earlier else None,
+    )
+    return geocoded.selectExpr(*GEOCODED_COLUMNS)
+
+
+def geocoder_agreement(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The outside geocoder against the known house positions; a CSV sums up where they differ."""
+    inputs = Inputs(spark, data_dir)
+    responses = inputs.table("master_responses")
+    compared = geocoding_quality.compare_geocoders(
+        addresses.activity_by(inputs.domestic, ADDRESS),
+        lambda rows: geocoding.geocode_from_log(rows, inputs.sent_requests, responses),
+        lambda rows: geocoding.geocode(rows, inputs.address_points),
+        inputs.districts,
+    )
+    compared = materialize(compared)
+    summary = geocoding_quality.disagreements(compared)
+    write_csv(summary, target or scratch_folder(spark, "agreement"))
+    return compared.drop("outside_located")
 
 
 def refresh_geocodes(
@@ -115,7 +147,7 @@ def refresh_geocodes(
     inputs, target = Inputs(spark, data_dir), target or scratch_folder(spark, "geocoded")
     master = _master(inputs)
     _geocoding_run(inputs, master, target, previous_run)
-    return _geocoding_run(inputs, master, target).selectExpr(*_GEOCODED_COLUMNS)
+    return _geocoding_run(inputs, master, target).selectExpr(*GEOCODED_COLUMNS)
 
 
 def geocode_run_changes(

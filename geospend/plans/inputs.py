@@ -1,6 +1,5 @@
 """The input tables of a data folder, and the stages that most queries start from."""
 
-import logging
 from datetime import UTC, date, datetime
 from functools import cached_property
 
@@ -8,16 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geospend.functions.keys import fingerprint
 from geospend.operators import addresses, attribution, cleaning, districts, fallback, geocoding
-from geospend.schemas import ADDRESS, LOCATION
-from geospend.sources.tables import read_input, read_table_if_finished, spread
-
-log = logging.getLogger(__name__)
-
-FACT_TABLE = "transaction_districts"
+from geospend.schemas import ADDRESS, LOCATION, REQUEST_FIELDS
+from geospend.sinks.tables import write_table
+from geospend.sources.tables import inputs_digest, read_input, read_table, spread, table_properties
+
+# The tables from which the attributed transactions derive.
+_FACT_INPUTS = (
+    "contract_actions",
+    "address_points",
+    "county_gazetteer",
+    "zcta_gazetteer",
+    "district_features",
+)
 
 # The defaults of the named queries.
 CONGRESS = 118
 AS_OF = date(2026, 7, 31)
+LAST_ACTION_DAY = date(2026, 6, 30)
 DEFENSE_AGENCY = "Department of Defense"
 # When the first and the second run of the incremental jobs took place.
 RUN_TIMES = (datetime(2026, 3, 1, tzinfo=UTC), datetime(2026, 7, 15, tzinfo=UTC))
@@ -64,6 +70,11 @@ class Inputs:
         """The geocoded addresses that are a Match."""
         return geocoding.by_match(self.geocoded_addresses, "exact")
 
+    @cached_property
+    def sent_requests(self) -> DataFrame:
+        """The master table's addresses as they were sent to the outside geocoder."""
+        return self.table("master_requests").select("address_id", *ADDRESS).toDF(*REQUEST_FIELDS)
+
     @cached_property
     def centroids(self) -> DataFrame:
         """The points of both gazetteers."""
@@ -80,6 +91,11 @@ class Inputs:
         """The features of the mapped districts."""
         return districts.mapped(self.features)
 
+    @cached_property
+    def prior_features(self) -> DataFrame:
+        """The districts before redistricting, in Web Mercator metres."""
+        return self.table("prior_districts").withColumnRenamed("shape_id", "objectid")
+
     @cached_property
     def sites(self) -> DataFrame:
         """The military installations."""
@@ -102,15 +118,22 @@ class Inputs:
             self.domestic, self.address_points, self.centroids, self.districts
         )
 
-    def facts(self, congress: int | None = None) -> DataFrame:
+    def publish_facts(self, target: str) -> DataFrame:
+        """Write all :meth:`facts`, partitioned by Congress and stamped with their inputs."""
+        stamp = {"inputs": inputs_digest(self._spark, self._data_dir, _FACT_INPUTS)}
+        return write_table(self.facts(), target, stamp, partition_by="congress")
+
+    def facts(self, congress: int | None = None, table: str | None = None) -> DataFrame:
         """The attributed transactions of one Congress or of all. Donors come from all years.
 
-        If they have been published as ``<data_dir>/transaction_districts``, that table is read,
-        so that many reports can share one geocoding run.
+        Many reports can share one geocoding run by naming a ``table`` of :meth:`publish_facts`.
+        It is refused if any of the input files has changed since.
         """
-        stored = read_table_if_finished(self._spark, f"{self._data_dir}/{FACT_TABLE}")
-        if stored is not None:
-            log.info("reading the published table %s/%s", self._data_dir, FACT_TABLE)
-            return stored if congress is None else stored.where(stored.congress == congress)
-        rows = self.domestic if congress is None else cleaning.in_congress(self.domestic, congress)
-        return attribution.attribute(rows, self.placed_locations())
+        if table is None:
+            rows = cleaning.in_congress(self.domestic, congress) if congress else self.domestic
+            return attribution.attribute(rows, self.placed_locations())
+        stored = read_table(self._spark, table)
+        present = inputs_digest(self._spark, self._data_dir, _FACT_INPUTS)
+        if table_properties(stored).get("inputs") != present:
+            raise ValueError(f"{table} is stale: it was not made from what {self._data_dir} holds")
+        return stored.where(stored.congress == congress) if congress else stored

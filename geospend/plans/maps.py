@@ -26,19 +26,26 @@ def district_map_view(
     committee: str = "armed_services",
     congress: int = CONGRESS,
     target: str | None = None,
+    fact_table: str | None = None,
 ) -> DataFrame:
     """Write the map layer of districts with one committee's flag and one agency's obligation."""
     inputs = Inputs(spark, data_dir)
+    facts = inputs.facts(congress, fact_table)
     layer = district_layer(inputs.table("district_features"), inputs.table("state_codes"))
-    view = map_layers.district_view(layer, inputs.facts(congress), agency, committee)
+    view = map_layers.district_view(layer, facts, agency, committee)
     return write_layer(view, target or scratch_folder(spark, "map-view")).drop("rings", "bbox")
 
 
 def agency_legend_classes(
-    spark: SparkSession, data_dir: str, congress: int = CONGRESS, classes: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    congress: int = CONGRESS,
+    classes: int = 5,
+    fact_table: str | None = None,
 ) -> DataFrame:
     """The colour class and legend label of each district on every agency's map layer."""
-    totals = agency_totals(Inputs(spark, data_dir).facts(congress))
+    facts = Inputs(spark, data_dir).facts(congress, fact_table)
+    totals = agency_totals(facts)
     return map_layers.legend_classes(totals, classes)
 
 

@@ -1,29 +1,44 @@
-"""Queries on spending by congressional district. Today's borders apply to all years."""
+"""Queries on spending by congressional district, on today's borders unless they say otherwise.
 
-from datetime import date
+Most of them geocode the transactions afresh, or read the ``fact_table`` that
+:func:`transaction_districts` has written from the same data.
+"""
+
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geospend.frames import pivot_values
 from geospend.functions.dates import fiscal_years_until
+from geospend.jobs.congress_summaries import Borders, publish_congress_summaries
+from geospend.jobs.recurring_update import run_update
 from geospend.models.forecast import forecast_obligations
 from geospend.operators import vendors
 from geospend.operators.attribution import ATTRIBUTED_COLUMNS, attribute
 from geospend.operators.cleaning import in_congress, keep_domestic
 from geospend.operators.districts import mapped
-from geospend.operators.snapshots import current_actions, distinct_actions
-from geospend.plans.inputs import AS_OF, CONGRESS, DEFENSE_AGENCY, Inputs
+from geospend.operators.snapshots import current_actions, distinct_actions, split_into_loads
+from geospend.plans.inputs import (
+    AS_OF,
+    CONGRESS,
+    DEFENSE_AGENCY,
+    LAST_ACTION_DAY,
+    RUN_TIMES,
+    Inputs,
+)
 from geospend.reports import (
     agency_pivot,
+    awards,
     data_quality,
     district_spending,
     geocoding_quality,
     installations,
     representation,
 )
-from geospend.schemas import WEB_MERCATOR
+from geospend.schemas import NAD83, WEB_MERCATOR
 from geospend.sinks.exports import write_csv
-from geospend.sinks.tables import write_table
 from geospend.sources.delimited import read_csv_export
 from geospend.spatial.intersection import neighbour_pairs, sites_in_districts
 from geospend.spatial.rings import to_lonlat
@@ -34,17 +49,20 @@ def transaction_districts(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Write the fact table: every transaction with its point and its district."""
-    inputs = Inputs(spark, data_dir)
-    facts = attribute(inputs.domestic, inputs.placed_locations())
-    return write_table(facts, target or scratch_folder(spark, "facts"))
+    return Inputs(spark, data_dir).publish_facts(target or scratch_folder(spark, "facts"))
 
 
 def district_summary(
-    spark: SparkSession, data_dir: str, congress: int = CONGRESS, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    congress: int = CONGRESS,
+    target: str | None = None,
+    fact_table: str | None = None,
 ) -> DataFrame:
     """One Congress per district: total, counts, top agency and top vendor; also as CSV."""
     inputs = Inputs(spark, data_dir)
-    summary = district_spending.district_summary(inputs.facts(congress), inputs.districts)
+    facts = inputs.facts(congress, fact_table)
+    summary = district_spending.district_summary(facts, inputs.districts)
     summary = materialize(summary)
     write_csv(summary, target or scratch_folder(spark, "district-summary"))
     return summary
@@ -62,123 +80,208 @@ def current_district_summary(
     return district_spending.district_summary(attribute(counted, placed), inputs.districts)
 
 
+def summaries_on_own_borders(
+    spark: SparkSession,
+    data_dir: str,
+    prior_congress: int = CONGRESS,
+    target: str | None = None,
+    fact_table: str | None = None,
+) -> DataFrame:
+    """The Congresses before and after redistricting, each on its own districts; also as CSV."""
+    inputs = Inputs(spark, data_dir)
+    borders = {
+        prior_congress: Borders(inputs.prior_features, WEB_MERCATOR),
+        prior_congress + 1: Borders(inputs.features, NAD83),
+    }
+    target = target or scratch_folder(spark, "congress-summaries")
+    return publish_congress_summaries(inputs.facts(table=fact_table), borders, target)
+
+
+def update_district_totals(
+    spark: SparkSession,
+    data_dir: str,
+    run_times: Sequence[datetime] = RUN_TIMES,
+    target: str | None = None,
+) -> DataFrame:
+    """Replay the recurring update load by load, and show how each run restated the totals."""
+    inputs, target = Inputs(spark, data_dir), target or scratch_folder(spark, "update")
+    loads = zip(split_into_loads(inputs.actions, run_times), [*sorted(run_times), None])
+    for run_no, (load, run_time) in enumerate(loads, start=1):
+        known = inputs.address_points
+        known = known.where(F.col("added_at") < run_time) if run_time else known
+        history = run_update(load, known, inputs.centroids, inputs.districts, target, run_no)
+    return history
+
+
+def district_award_backlog(
+    spark: SparkSession, data_dir: str, as_of: date = LAST_ACTION_DAY
+) -> DataFrame:
+    """Each district's running awards, the room under their ceilings, and what expires in a year."""
+    inputs = Inputs(spark, data_dir)
+    placed, current = concurrently(
+        spark, inputs.placed_locations, lambda: current_actions(inputs.actions)
+    )
+    return awards.award_backlog(keep_domestic(current), placed, as_of)
+
+
 def district_geocode_confidence(
-    spark: SparkSession, data_dir: str, congress: int = CONGRESS
+    spark: SparkSession, data_dir: str, congress: int = CONGRESS, fact_table: str | None = None
 ) -> DataFrame:
     """How much of each district's money is placed exactly, and how much by rougher methods."""
-    return geocoding_quality.district_confidence(Inputs(spark, data_dir).facts(congress))
+    facts = Inputs(spark, data_dir).facts(congress, fact_table)
+    return geocoding_quality.district_confidence(facts)
 
 
 def district_agency_pivot(
-    spark: SparkSession, data_dir: str, congress: int = CONGRESS, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    congress: int = CONGRESS,
+    target: str | None = None,
+    fact_table: str | None = None,
 ) -> DataFrame:
     """Write the wide CSV of districts by agencies, and return its cells as they were written."""
     inputs = Inputs(spark, data_dir)
-    cells = materialize(agency_pivot.agency_cells(inputs.facts(congress)))
+    facts = inputs.facts(congress, fact_table)
+    cells = materialize(agency_pivot.agency_cells(facts))
     agencies = pivot_values(cells, "agency")
     wide = agency_pivot.pivot(cells, inputs.districts, agencies)
     folder = write_csv(wide, target or scratch_folder(spark, "agency-pivot"))
     return agency_pivot.unpivot(read_csv_export(spark, folder, wide.schema), agencies)
 
 
-def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_totals(
+    spark: SparkSession, data_dir: str, fact_table: str | None = None
+) -> DataFrame:
     """Every raw action and dollar per fiscal year: filtered out, unlocated, outside, or mapped."""
     inputs = Inputs(spark, data_dir)
-    return data_quality.reconciliation(inputs.actions, inputs.facts())
+    facts = inputs.facts(table=fact_table)
+    return data_quality.reconciliation(inputs.actions, facts)
 
 
-def reported_district_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_district_crosswalk(
+    spark: SparkSession, data_dir: str, fact_table: str | None = None
+) -> DataFrame:
     """The district that transactions report against the one in which their point lies."""
-    return geocoding_quality.district_crosswalk(Inputs(spark, data_dir).facts())
+    facts = Inputs(spark, data_dir).facts(table=fact_table)
+    return geocoding_quality.district_crosswalk(facts)
 
 
-def district_totals_by_congress(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_totals_by_congress(
+    spark: SparkSession, data_dir: str, fact_table: str | None = None
+) -> DataFrame:
     """The districts' obligations and ranks in every Congress of the history."""
-    return district_spending.totals_by_congress(Inputs(spark, data_dir).facts())
+    facts = Inputs(spark, data_dir).facts(table=fact_table)
+    return district_spending.totals_by_congress(facts)
 
 
 def district_fiscal_year_trend(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, fact_table: str | None = None
 ) -> DataFrame:
     """Each district's obligations through the fiscal years, with changes and running totals."""
     inputs = Inputs(spark, data_dir)
+    facts = inputs.facts(table=fact_table)
     years = fiscal_years_until(as_of)
-    return district_spending.fiscal_year_trend(inputs.facts(), inputs.districts, years)
+    return district_spending.fiscal_year_trend(facts, inputs.districts, years)
 
 
 def forecast_district_obligations(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, fact_table: str | None = None
 ) -> DataFrame:
     """Each district's obligation in the last complete fiscal year, forecast from earlier years."""
-    trend = district_fiscal_year_trend(spark, data_dir, as_of)
+    trend = district_fiscal_year_trend(spark, data_dir, as_of, fact_table)
     return forecast_obligations(trend, year=fiscal_years_until(as_of)[-1] - 1)
 
 
 def top_vendors_by_district(
-    spark: SparkSession, data_dir: str, congress: int = CONGRESS, count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    congress: int = CONGRESS,
+    count: int = 10,
+    fact_table: str | None = None,
 ) -> DataFrame:
     """The vendors that received the most in each district."""
-    return district_spending.top_vendors(Inputs(spark, data_dir).facts(congress), count)
+    facts = Inputs(spark, data_dir).facts(congress, fact_table)
+    return district_spending.top_vendors(facts, count)
 
 
 def district_top_parents(
-    spark: SparkSession, data_dir: str, congress: int = CONGRESS, count: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    congress: int = CONGRESS,
+    count: int = 3,
+    fact_table: str | None = None,
 ) -> DataFrame:
     """The corporate families that received the most in each district."""
     inputs = Inputs(spark, data_dir)
     facts, parents = concurrently(
-        spark, lambda: inputs.facts(congress), lambda: vendors.ultimate_parents(inputs.transactions)
+        spark,
+        lambda: inputs.facts(congress, fact_table),
+        lambda: vendors.ultimate_parents(inputs.transactions),
     )
     return district_spending.top_families(facts, parents, count)
 
 
 def district_vendor_concentration(
-    spark: SparkSession, data_dir: str, congress: int = CONGRESS
+    spark: SparkSession, data_dir: str, congress: int = CONGRESS, fact_table: str | None = None
 ) -> DataFrame:
     """How much each district's contract money depends on a few vendors."""
-    return district_spending.vendor_concentration(Inputs(spark, data_dir).facts(congress))
+    facts = Inputs(spark, data_dir).facts(congress, fact_table)
+    return district_spending.vendor_concentration(facts)
 
 
-def spending_rollup(spark: SparkSession, data_dir: str, congress: int = CONGRESS) -> DataFrame:
+def spending_rollup(
+    spark: SparkSession, data_dir: str, congress: int = CONGRESS, fact_table: str | None = None
+) -> DataFrame:
     """Totals for the nation, each state and each district, over all agencies and per agency."""
     inputs = Inputs(spark, data_dir)
-    return district_spending.spending_rollup(inputs.facts(congress), inputs.table("state_codes"))
+    facts = inputs.facts(congress, fact_table)
+    return district_spending.spending_rollup(facts, inputs.table("state_codes"))
 
 
 def district_industry_mix(
-    spark: SparkSession, data_dir: str, congress: int = CONGRESS
+    spark: SparkSession, data_dir: str, congress: int = CONGRESS, fact_table: str | None = None
 ) -> DataFrame:
     """The industries that each district's money goes to, and where it is specialised."""
-    return district_spending.industry_mix(Inputs(spark, data_dir).facts(congress))
+    facts = Inputs(spark, data_dir).facts(congress, fact_table)
+    return district_spending.industry_mix(facts)
 
 
 def district_neighbor_spending(
-    spark: SparkSession, data_dir: str, congress: int = CONGRESS
+    spark: SparkSession, data_dir: str, congress: int = CONGRESS, fact_table: str | None = None
 ) -> DataFrame:
     """Each district's obligation beside that of the districts bordering it."""
     inputs = Inputs(spark, data_dir)
-    totals = district_spending.district_totals(inputs.facts(congress), inputs.districts)
+    facts = inputs.facts(congress, fact_table)
+    totals = district_spending.district_totals(facts, inputs.districts)
     return district_spending.neighbour_spending(totals, neighbour_pairs(inputs.districts))
 
 
-def committee_spending(spark: SparkSession, data_dir: str, congress: int = CONGRESS) -> DataFrame:
+def committee_spending(
+    spark: SparkSession, data_dir: str, congress: int = CONGRESS, fact_table: str | None = None
+) -> DataFrame:
     """Per committee and agency, the money in members' districts against that in all others."""
     inputs = Inputs(spark, data_dir)
-    return representation.committee_spending(inputs.facts(congress), inputs.features)
+    facts = inputs.facts(congress, fact_table)
+    return representation.committee_spending(facts, inputs.features)
 
 
-def party_spending(spark: SparkSession, data_dir: str, congress: int = CONGRESS) -> DataFrame:
+def party_spending(
+    spark: SparkSession, data_dir: str, congress: int = CONGRESS, fact_table: str | None = None
+) -> DataFrame:
     """Each agency's obligations in the districts that each party holds."""
     inputs = Inputs(spark, data_dir)
-    return representation.party_spending(inputs.facts(congress), inputs.features)
+    facts = inputs.facts(congress, fact_table)
+    return representation.party_spending(facts, inputs.features)
 
 
-def redistricting_shift(spark: SparkSession, data_dir: str, congress: int = CONGRESS) -> DataFrame:
+def redistricting_shift(
+    spark: SparkSession, data_dir: str, congress: int = CONGRESS, fact_table: str | None = None
+) -> DataFrame:
     """How much spending lies in another district on today's map than on the earlier one."""
     inputs = Inputs(spark, data_dir)
-    prior = to_lonlat(inputs.table("prior_districts"), WEB_MERCATOR)
-    prior = mapped(prior.withColumnRenamed("shape_id", "objectid"))
-    return representation.redistricting_shift(inputs.facts(congress), prior)
+    facts = inputs.facts(congress, fact_table)
+    prior = mapped(to_lonlat(inputs.prior_features, WEB_MERCATOR))
+    return representation.redistricting_shift(facts, prior)
 
 
 def spending_near_installations(
@@ -191,9 +294,14 @@ def spending_near_installations(
 
 
 def installation_district_spending(
-    spark: SparkSession, data_dir: str, congress: int = CONGRESS, agency: str = DEFENSE_AGENCY
+    spark: SparkSession,
+    data_dir: str,
+    congress: int = CONGRESS,
+    agency: str = DEFENSE_AGENCY,
+    fact_table: str | None = None,
 ) -> DataFrame:
     """Each district's defense obligations beside its number of military installations."""
     inputs = Inputs(spark, data_dir)
+    facts = inputs.facts(congress, fact_table)
     sites = sites_in_districts(inputs.sites, inputs.districts)
-    return installations.sites_and_spending(inputs.facts(congress), sites, inputs.districts, agency)
+    return installations.sites_and_spending(facts, sites, inputs.districts, agency)

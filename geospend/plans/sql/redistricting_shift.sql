@@ -1,16 +1,6 @@
--- uses: congress_facts, tidy_edges
-WITH holders AS (
-    SELECT lat, lon, geoid
-    FROM (SELECT DISTINCT lat, lon FROM congress_facts)
-    JOIN (FROM tidy_edges WHERE layer = 'prior') ON y1 <= lat AND lat < y2
-    JOIN prior_districts USING (shape_id)
-    WHERE geoid NOT LIKE '%ZZ' AND lon < x1 + (lat - y1) * (x2 - x1) / (y2 - y1)
-    GROUP BY lat, lon, geoid, shape_id
-    HAVING count(*) % 2 = 1
-)
+-- uses: congress_facts, prior_point_districts
 SELECT prior_geoid, geoid, count(*) AS transactions, count(DISTINCT (lat, lon)) AS points,
     sum(amount)::DECIMAL(30, 2) AS obligation
-FROM congress_facts
-LEFT JOIN (SELECT lat, lon, min(geoid) AS prior_geoid FROM holders GROUP BY ALL) USING (lat, lon)
+FROM congress_facts LEFT JOIN prior_point_districts USING (lat, lon)
 WHERE lat IS NOT NULL
 GROUP BY ALL

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geospend.functions.dates import FISCAL_YEAR_START_MONTH
 from geospend.functions.numbers import total
+from geospend.operators.addresses import with_location_columns
 from geospend.operators.cleaning import with_amount, with_calendar, with_typed_values
 from geospend.operators.snapshots import distinct_actions
 from geospend.schemas import AWARD_KEY, TOTAL_TYPE
@@ -76,6 +77,31 @@ def active_awards(transactions: DataFrame, years: range) -> DataFrame:
     ).where("active > 0")
 
 
+def award_backlog(transactions: DataFrame, placed: DataFrame, as_of: date) -> DataFrame:
+    """Per district, the awards that run on a day and the ``headroom`` left under their ceilings.
+
+    An award is what its latest action up to that day says, and lies where that action is
+    ``placed``. The ``expiring`` ones end within a year.
+    """
+    typed = with_typed_values(transactions.dropna(subset=AWARD_KEY))
+    actions = with_location_columns(typed.where(F.col("action_day") <= as_of), placed)
+    standing = "action_day, modification_number, award_potential, award_obligated, end_day, geoid"
+    latest = actions.groupBy(AWARD_KEY).agg(F.expr(f"max(struct({standing})) AS latest"))
+    unspent = "award_potential - award_obligated"
+    running = latest.select("latest.*").where(F.col("end_day") >= as_of).selectExpr(
+        "geoid",
+        f"if({unspent} < 0, 0, {unspent}) AS room",
+        f"end_day < add_months(DATE '{as_of}', 12) AS expires",
+    )
+    return running.groupBy("geoid").agg(
+        F.expr("count(*) AS awards"),
+        F.expr("count_if(room IS NULL) AS unknown_awards"),
+        total("room").alias("headroom"),
+        F.expr("count_if(expires) AS expiring_awards"),
+        total("room", where="expires").alias("expiring_headroom"),
+    )
+
+
 def funding_flows(transactions: DataFrame) -> DataFrame:
     """Per fiscal year, what each funding agency pays through each awarding agency's contracts."""
     typed = with_calendar(with_amount(transactions))

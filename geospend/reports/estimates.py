@@ -5,13 +5,17 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geospend.frames import broadcast_if_small, join_null_safe
 from geospend.operators.cleaning import with_amount, with_calendar
-from geospend.schemas import AWARD_KEY, LOCATION_SOURCES
+from geospend.schemas import AMOUNT_TYPE, AWARD_KEY, LOCATION_SOURCES, TOTAL_TYPE
+from geospend.workspace import materialize
 
 # A theta sketch of 2^13 entries is exact up to that many values and has a 1.1% error beyond.
 # Unlike a HyperLogLog estimate, it does not depend on the order in which rows are merged.
 _THETA_BITS = 13
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# Below this many dollars, a double tells every cent from the next.
+_EXACT_AS_DOUBLE = 1e13
 
 
 def distinct_estimates(transactions: DataFrame) -> DataFrame:
@@ -39,18 +43,45 @@ def distinct_estimates(transactions: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(transactions: DataFrame, rank_error: float = 2e-4) -> DataFrame:
-    """The extremes and estimated median and upper quantiles of amounts, per agency and year."""
+    """The extremes and estimated median and upper quantiles of amounts, per agency and year.
+
+    Every estimate is an amount of its group. The sketch holds doubles, so where an estimate is
+    too large to have cents, a second sketch ranks the amounts that round to it by their offsets.
+    """
+    group, accuracy = ["agency", "fiscal_year"], math.ceil(1 / rank_error)
     typed = with_calendar(with_amount(transactions))
-    estimates = F.percentile_approx("amount", list(_QUANTILES.values()), math.ceil(1 / rank_error))
-    groups = typed.groupBy(F.expr("awarding_agency_name AS agency"), "fiscal_year").agg(
+    amounts = typed.selectExpr("awarding_agency_name AS agency", "fiscal_year", "amount")
+    estimates = F.percentile_approx(F.expr("double(amount)"), list(_QUANTILES.values()), accuracy)
+    sketched = amounts.groupBy(*group).agg(
         F.expr("count(amount) AS transactions"),
         F.expr("min(amount) AS min_amount"),
         F.expr("max(amount) AS max_amount"),
-        estimates.alias("estimates"),
+        F.map_from_arrays(F.lit(list(_QUANTILES.values())), estimates).alias("estimates"),
+    )
+    rough = materialize(sketched.selectExpr("*", "explode(estimates) AS (share, estimate)"))
+
+    base = f"CAST(estimate AS {TOTAL_TYPE})"
+    blurred = broadcast_if_small(rough.where(F.abs("estimate") >= _EXACT_AS_DOUBLE))
+    offset = F.expr(f"if(double(amount) = estimate, double(amount - {base}), NULL)")
+    shares = F.expr(f"array({', '.join(f'{step / accuracy}D' for step in range(accuracy + 1))})")
+    rank = "ceil(share * max(transactions)) - count_if(double(amount) < estimate) - 0.5"
+    place = f"({rank}) / count_if(double(amount) = estimate)"
+    step = f"int({accuracy} * greatest(least({place}, 1), 0))"
+    offsets = (
+        join_null_safe(amounts, blurred, group, "inner")
+        .groupBy(*group, "share")
+        .agg(F.get(F.percentile_approx(offset, shares, accuracy), F.expr(step)).alias("cents"))
+    )
+
+    exact = f"CAST({base} + CAST(coalesce(cents, 0) AS {AMOUNT_TYPE}) AS {AMOUNT_TYPE})"
+    quantiles = (
+        F.expr(f"max({exact}) FILTER (WHERE share = {share}D) AS {name}")
+        for name, share in _QUANTILES.items()
     )
-    quantiles = (f"estimates[{at}] AS {name}" for at, name in enumerate(_QUANTILES))
-    return groups.where("transactions > 0").selectExpr(
-        "agency", "fiscal_year", "transactions", "min_amount", *quantiles, "max_amount"
+    return (
+        join_null_safe(rough, offsets, [*group, "share"], "left")
+        .groupBy(*group, "transactions", "min_amount")
+        .agg(*quantiles, F.max("max_amount").alias("max_amount"))
     )
 
 

@@ -13,7 +13,9 @@ from geospend.operators.addresses import with_location_id
 from geospend.operators.cleaning import with_amount
 from geospend.operators.fallback import TIERS, Tier, centroid_offers, tier_keys, tier_label
 from geospend.operators.geocoding import MATCH
+from geospend.operators.refresh import Geocoder
 from geospend.schemas import ADDRESS, LOCATION
+from geospend.spatial.containment import district_cells, look_up_district
 from geospend.workspace import materialize
 
 
@@ -124,6 +126,44 @@ def fallback_accuracy(
     )
 
 
+def compare_geocoders(
+    addresses: DataFrame, outside: Geocoder, lookup: Geocoder, districts: DataFrame
+) -> DataFrame:
+    """Each address with both geocoders' answers, their districts, and the distance between them."""
+    cells, rows = materialize(district_cells(districts)), addresses
+    for source, geocoder in (("outside", outside), ("lookup", lookup)):
+        answered = geocoder(rows).select(*rows.columns, "match", "lat", "lon")
+        found = (f"{name} AS {source}_{name}" for name in ("match", "lat", "lon", "geoid"))
+        rows = look_up_district(answered, cells).selectExpr(*rows.columns, *found)
+    distance = distance_km("outside_lat", "outside_lon", "lookup_lat", "lookup_lon")
+    return rows.withColumn("distance_km", F.expr(distance)).selectExpr(
+        *ADDRESS,
+        "outside_match",
+        "lookup_match",
+        "outside_geoid",
+        "lookup_geoid",
+        "distance_km",
+        "nvl2(distance_km, outside_geoid <=> lookup_geoid, NULL) AS same_district",
+        "transactions",
+        "obligation",
+        "outside_lat IS NOT NULL AS outside_located",
+    )
+
+
+def disagreements(compared: DataFrame) -> DataFrame:
+    """The ``addresses`` and ``obligation`` of each ``outcome`` of :func:`compare_geocoders`."""
+    outcome = f"""
+        CASE WHEN same_district THEN 'same_district'
+             WHEN NOT same_district THEN 'different_districts'
+             WHEN lookup_match = '{MATCH}' THEN 'lookup_only'
+             WHEN outside_located THEN 'outside_only'
+             ELSE 'neither' END AS outcome
+    """
+    return compared.groupBy(F.expr(outcome)).agg(
+        F.expr("count(*) AS addresses"), total("obligation").alias("obligation")
+    )
+
+
 def far_from_zip(exact: DataFrame, zctas: DataFrame, limit_km: float) -> DataFrame:
     """The exact matches whose ``distance_km`` from their ZIP area's centroid exceeds the limit."""
     centres = zctas.selectExpr("lookup_key AS zip", "lat AS zip_lat", "lon AS zip_lon")

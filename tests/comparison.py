@@ -1,5 +1,7 @@
-"""Comparing a query's rows with those that DuckDB gives for its plain SQL."""
+"""Comparing a query's rows with those that DuckDB gives for its plain SQL, and reading its plan."""
 
+import contextlib
+import io
 import math
 
 import duckdb
@@ -26,6 +28,14 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert all(_same(got[name], wanted[name]) for name in got), f"{got} != {wanted}"
 
 
+def executed_plan(df) -> str:
+    """The physical plan of a DataFrame, as adaptive execution has left it after a run."""
+    df.toArrow()
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -17,6 +17,8 @@ _LEFT_ALONE = {
     "archive_listings": {"feed_code", "body"},
     "address_list": {"location_id"},
     "geocoder_responses": {"result_file", "line"},
+    "master_requests": {"request_file", "address_id"},
+    "master_responses": {"result_file", "line"},
     "county_gazetteer": {"geoid", "usps", "name"},
     "zcta_gazetteer": {"geoid"},
     "state_codes": {"statefp", "state", "state_name"},

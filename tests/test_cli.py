@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from geospend import cli
-from geospend.jobs.loads import YearlyMaster
+from geospend.jobs.loads import KeyedMaster, YearlyMaster
+from geospend.schemas import MASTER_COLUMNS
 from geospend.sources.delimited import read_delimited
 from geospend.sources.geocoder_files import read_requests
 from geospend.sources.tables import read_table, table_stamp
@@ -91,7 +92,33 @@ def test_archives_are_cleaned_and_geocoded(spark, run, geocode_master, tmp_path)
     run(f"{geocode_master} --address-points @address_points.parquet")
     geocoded = read_table(spark, f"{tmp_path}/geocoded")
     assert tuples(geocoded, "lat", "match") == [(1, "Match"), (5, "ZCTA Centroid")]
-    assert (len(geocoded.columns), str(table_stamp(geocoded))) == (60, "2026-01-06")
+    assert geocoded.columns == [*MASTER_COLUMNS, "fiscal_year", "lat", "lon", "match"]
+    assert str(table_stamp(geocoded)) == "2026-01-06"
+
+
+def test_an_exchange_takes_up_late_answers_and_a_plain_earlier_table(
+    spark, run, geocode_master, tmp_path
+):
+    def exchange(options: str = "") -> tuple[list[tuple], list[str]]:
+        command = geocode_master.replace("geocode-master", "exchange-geocodes")
+        run(f"{command} --responses @responses {options}")
+        requests = read_requests(spark, str(max(tmp_path.glob("geocoded/requests/v*"))))
+        points = tuples(read_table(spark, f"{tmp_path}/geocoded"), "lat", "match")
+        return points, [request_id for _, request_id in tuples(requests, "zip", "id")]
+
+    for folder in ("responses", "none"):
+        (tmp_path / folder).mkdir()
+    points, (first, second) = exchange()
+    assert points == [(None, None), (5, "ZCTA Centroid")]
+    lines = f'"{first}","x","Match","Exact","y","3,2"\n"{second}","x","Tie"\n'
+    (tmp_path / "responses" / "1.csv").write_text(lines)
+    answered = [(2, "Match"), (5, "ZCTA Centroid")]
+    assert exchange() == (answered, [])
+
+    read_table(spark, f"{tmp_path}/geocoded").write.parquet(f"{tmp_path}/plain")
+    assert exchange("--responses @none --earlier @plain") == (answered, [])
+    run(f"{geocode_master} --responses @none --seed @plain --target @seeded")
+    assert tuples(read_table(spark, f"{tmp_path}/seeded"), "lat", "match") == answered
 
 
 def test_the_download_folder_is_planned_and_reported(spark, run, downloads, tmp_path):
@@ -109,7 +136,7 @@ def test_loads_are_applied_by_year_and_by_key(spark, run, tmp_path):
     run("load-snapshots --actions @load --target @yearly")
     assert YearlyMaster(spark, f"{tmp_path}/yearly").read().count() == 2
     run("merge-load --actions @load --target @keyed")
-    assert read_table(spark, f"{tmp_path}/keyed").count() == 1
+    assert KeyedMaster(spark, f"{tmp_path}/keyed").read().count() == 1
 
 
 def test_an_address_file_is_geocoded_under_its_own_column_names(spark, run, downloads, tmp_path):

@@ -73,6 +73,16 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir, typed_r
             assert bisect.bisect_right(amounts, estimate) >= (share - 0.001) * size - 1
 
 
+def test_quantiles_of_eighteen_digit_amounts_keep_their_cents(spark):
+    rows = [action(agency="a", amount=f"1234567890123456.{cents:02d}") for cents in range(1, 100)]
+    rows += [action(agency="a", amount="5"), action(agency="b", amount="999999999999999999.99")]
+    found = tuples(estimates.amount_quantiles(actions(spark, *rows)), "p50", "p90", "p99")
+    assert [list(map(str, row)) for row in found] == [
+        [f"1234567890123456.{cents}" for cents in (49, 89, 98)],
+        ["999999999999999999.99"] * 3,
+    ]
+
+
 def test_frequent_vendors_are_all_found(spark, data_dir, typed_rows):
     pairs = [(row["fiscal_year"], row["uei"]) for row in typed_rows]
     counts = Counter(pair for pair in pairs if all(pair))

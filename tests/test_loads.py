@@ -3,13 +3,26 @@
 from datetime import UTC, datetime
 from decimal import Decimal
 
+import pytest
+
 from geospend import frames
-from geospend.jobs.loads import YearlyMaster, upsert_load
+from geospend.jobs.loads import KeyedMaster, YearlyMaster
+from geospend.jobs.recurring_update import run_update
 from geospend.operators import snapshots
 from geospend.operators.cleaning import clean_transactions
 from geospend.schemas import MASTER_COLUMNS, TRANSACTION_KEY
 from geospend.sources.tables import read_table
-from tests.builders import action, actions, interrupt_latest_write, tuples
+from tests.builders import (
+    action,
+    actions,
+    box,
+    centroids,
+    districts,
+    house,
+    houses,
+    interrupt_latest_write,
+    tuples,
+)
 
 
 def published(key: str | None, year: int, month: int, arrival: int, **fields) -> dict:
@@ -48,9 +61,62 @@ def test_snapshots_replace_their_year_only(spark, tmp_path):
     assert written == {file: file.stat().st_mtime_ns for file in written}
 
 
-def test_corrections_win_and_late_old_snapshots_do_not(spark, tmp_path):
+def test_loads_that_share_their_time_store_what_one_load_does(spark, tmp_path):
+    master = YearlyMaster(spark, str(tmp_path))
+    first, second = ([published(key, 2020, 4, 1) for key in keys] for keys in ("ab", "bcc"))
+    for rows in (first, second, first, second[::-1]):
+        master.apply_load(actions(spark, *rows))
+    assert "".join(key for (key,) in tuples(master.read(), TRANSACTION_KEY)) == "abbcc"
+
+
+def test_a_load_that_extends_an_earlier_one_adds_only_its_new_rows(spark, tmp_path):
+    master = YearlyMaster(spark, str(tmp_path))
+    rows = [published("a", 2020, 4, day) for day in (1, 2)]
+    master.apply_load(actions(spark, rows[0]))
+    master.apply_load(actions(spark, *rows))
+    assert tuples(master.read().selectExpr("day(loaded_at)")) == [(1,), (2,)]
+
+
+def test_an_update_is_finished_by_a_restart_and_not_repeated(spark, tmp_path):
+    points = houses(spark, house("1 Main St", 1, 1), house("2 Main St", 1, 3))
+    layer = districts(spark, ("01", [box(0, 0, 2, 2)]), ("02", [box(2, 0, 4, 2)]))
+
+    def update(*rows: dict) -> list[tuple]:
+        load = actions(spark, *rows)
+        return tuples(run_update(load, points, centroids(spark), layer, str(tmp_path)))
+
+    first = update(published("a", 2024, 1, 1))
+    moved = published("a", 2024, 4, 2, street="2 Main St")
+    restated = [*first, (2, 118, "01", 0, 0, -10), (2, 118, "02", 1, 10, 10)]
+    assert update(moved) == restated
+    interrupt_latest_write(tmp_path / "totals")
+    assert tuples(read_table(spark, f"{tmp_path}/totals")) == first == [(1, 118, "01", 1, 10, 10)]
+    assert update(moved) == update(moved) == restated
+    assert [len(list(tmp_path.glob(f"{name}/v*"))) for name in ("geocoded", "totals")] == [2, 3]
+
+
+def test_a_small_load_leaves_the_stored_files_in_use(spark, tmp_path):
+    master = KeyedMaster(spark, str(tmp_path))
+
+    def files_after(keys: str, month: int) -> set[str]:
+        load = actions(spark, *(published(key, 2020, month, 1) for key in keys))
+        master.apply_load(clean_transactions(load))
+        return set(master.read().inputFiles())
+
+    base = files_after("abcdefgh", 1)
+    assert base < files_after("a", 4)
+    assert read_table(spark, f"{tmp_path}/changes").count() == 1
+    assert not base & files_after("bcdz", 7)
+    months = tuples(master.read().selectExpr(TRANSACTION_KEY, "month(snapshot_date)"))
+    assert [month for _, month in months] == [4, 7, 7, 7, 1, 1, 1, 1, 7]
+
+
+@pytest.mark.parametrize("compact_at", [0, 9])
+def test_corrections_win_and_late_old_snapshots_do_not(spark, tmp_path, compact_at):
     def merge(*rows: dict) -> list[tuple]:
-        merged = upsert_load(clean_transactions(actions(spark, *rows)), str(tmp_path))
+        master = KeyedMaster(spark, str(tmp_path), compact_at)
+        master.apply_load(clean_transactions(actions(spark, *rows)))
+        merged = master.read()
         return tuples(merged.selectExpr(TRANSACTION_KEY, "int(amount)", "day(first_loaded_at)"))
 
     merge(*(published(key, 2020, 4, 1, amount="1") for key in "abc"))

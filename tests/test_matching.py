@@ -96,7 +96,8 @@ def test_components_of_chains_hubs_and_loners(spark, with_settings):
     chain = list(itertools.pairwise(random.Random(3).sample(range(200), 200)))
     hub = [(1000, spoke) for spoke in range(1001, 1100)]
     edges = table(spark, "a long, b long", [*chain, *hub, *hub, (-1, -1)])
-    found = graphs.connected_components(edges).groupBy("component").agg({"node": "collect_list"})
+    found = graphs.connected_components(edges, edges_per_task=20)
+    found = found.groupBy("component").agg({"node": "collect_list"})
     members = sorted(sorted(nodes) for _, nodes in found.collect())
     assert members == [[-1], list(range(200)), list(range(1000, 1100))]
 

@@ -1,5 +1,6 @@
 """Every named query that SQL can state returns the rows of that SQL, also on very odd rows."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -8,9 +9,9 @@ from geospend.cli import QUERIES
 from geospend.operators.districts import district_layer, layer_overview
 from geospend.plans import spending
 from geospend.plans.geocoding import pending_geocode_requests
-from geospend.plans.inputs import FACT_TABLE, Inputs
+from geospend.plans.inputs import Inputs
 from geospend.plans.sql import SqlCatalog
-from tests.comparison import assert_same_rows, duckdb_over
+from tests.comparison import assert_same_rows, duckdb_over, executed_plan
 from tests.odd_rows import write_odd_copy
 
 CATALOG = SqlCatalog()
@@ -61,7 +62,8 @@ def test_centroids_and_district_layer_return_the_rows_of_their_sql(spark, odd_di
     assert_same_rows(layer_overview(layer).toArrow(), rows_of_sql("district_overview", odd_dir))
 
 
-def test_reports_read_a_published_fact_table(spark, data_dir, tmp_path):
-    spending.transaction_districts(spark, data_dir, target=f"{tmp_path}/{FACT_TABLE}")
-    report = spending.top_vendors_by_district(spark, str(tmp_path))
+def test_reports_read_one_partition_of_a_published_fact_table(spark, data_dir, tmp_path):
+    spending.transaction_districts(spark, data_dir, target=str(tmp_path))
+    report = spending.top_vendors_by_district(spark, data_dir, fact_table=str(tmp_path))
+    assert re.search(r"PartitionFilters: .*congress#\d+ = 118", executed_plan(report))
     assert_same_rows(report.toArrow(), rows_of_sql("top_vendors_by_district", data_dir))

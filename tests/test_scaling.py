@@ -1,20 +1,25 @@
 """Properties of the physical plans that matter on large and skewed data."""
 
-import contextlib
-import io
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from geospend import frames
+from geospend.models.unusual_amounts import unusual_amounts
+from geospend.operators import fallback
 from geospend.operators.addresses import with_location_columns, with_location_id
-from geospend.operators.geocoding import geocode
+from geospend.operators.geocoding import INDEX_KEY, address_index, geocode, look_up_distinct
 from geospend.plans import geography, spending
-from geospend.schemas import TRANSACTION_KEY
-from geospend.spatial.containment import assign_district
-from geospend.workspace import materialize
-from tests.builders import action, box, districts, house, houses, tuples
+from geospend.schemas import ADDRESS, LOCATION, TRANSACTION_KEY
+from geospend.spatial.containment import assign_district, covering_pairs, scaled_index
+from geospend.spatial.grid import DISTRICT_GRID, SITE_GRID
+from geospend.spatial.intersection import meeting_pairs
+from geospend.spatial.nearest import candidate_pairs
+from geospend.spatial.rings import explode_edges
+from geospend.workspace import materialize, materialize_in_buckets
+from tests.builders import action, box, centroids, districts, house, houses, table, tuples
+from tests.comparison import executed_plan
 
 # These make a few thousand rows look large: nothing is broadcast, and partitions are tiny.
 AS_IF_LARGE = {
@@ -26,13 +31,6 @@ AS_IF_LARGE = {
 }
 
 
-def executed_plan(df) -> str:
-    df.toArrow()
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
-
-
 def one_third_equal(spark):
     """Rows in which ``n`` is 0 for a third of them and otherwise unique."""
     return spark.range(12_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) n", "rand(0) r")
@@ -83,3 +81,79 @@ def test_a_crowded_city_is_split_over_tasks(spark, with_settings):
     points = one_third_equal(spark).selectExpr("n % 80 + r AS lon", "n / 200 AS lat")
     assigned = assign_district(points, districts(spark, ("01", [box(0, 0, 9, 9)])))
     assert "skew=true" in executed_plan(assigned)
+
+
+def test_a_dominant_vendor_is_scored_by_many_tasks(spark, with_settings):
+    with_settings(AS_IF_LARGE)
+    named = [*action(), "clean_uei", "clean_name", "naics_code", "modification_number"]
+    fields = (f"string({'r' if 'obligation' in name else 'n'}) AS {name}" for name in named)
+    scored = unusual_amounts(one_third_equal(spark).selectExpr(*fields), min_score=0)
+    assert "SortMergeJoin(skew=true) Inner" in executed_plan(scored)
+
+
+def test_a_dominant_zip_code_borrows_its_point_in_many_tasks(spark, with_settings):
+    with_settings(AS_IF_LARGE)
+    fields = (f"string({'n' if name in ('cd', 'zip') else 'NULL'}) AS {name}" for name in LOCATION)
+    rest = ("r AS location_id", "1 AS transactions", "if(r < 0.1, r, NULL) AS lat", "r AS lon")
+    matched = fallback.matched_locations(one_third_equal(spark).selectExpr(*fields, *rest))
+    assert "skew=true" in executed_plan(fallback.located_points(matched, centroids(spark)))
+
+
+def test_only_the_districts_are_broadcast_or_else_a_crowded_cell_is_split(
+    spark, with_settings, monkeypatch
+):
+    corners = ", ".join(f"array(x + {dx}, y + {dy})" for dx, dy in ((0, 0), (0, 0.01), (0.01, 0)))
+    spots = one_third_equal(spark).selectExpr("r AS site_id", "n % 80 + r AS x", "n / 200 AS y")
+    sites = materialize(spots.selectExpr("site_id", f"array(array({corners})) AS rings"))
+    layer = districts(spark, ("01", [box(0, 0, 9, 9)]))
+    broadcast = meeting_pairs(sites, layer)
+    sent = re.findall(r"BroadcastExchange\nInput.*", executed_plan(broadcast))
+    assert sent and all("geoid" in columns and "site_id" not in columns for columns in sent)
+
+    with_settings(AS_IF_LARGE)
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    shuffled = meeting_pairs(sites, layer)
+    assert "skew=true" in executed_plan(shuffled)
+    assert tuples(shuffled) == tuples(broadcast)
+
+
+def test_a_stray_vertex_costs_few_cells_and_no_pair(spark):
+    outline = [[[-120, 45], [-120, 45.1], [-119.9, 45.1], [0, 0], [-119.9, 45]]]
+    site = table(spark, "installations", [(1, None, outline)])
+    assert scaled_index(site, "site_id", SITE_GRID).count() < 200
+    in_rows = DISTRICT_GRID.cut_into_rows(explode_edges(site, ["site_id"]))
+    assert in_rows.selectExpr(DISTRICT_GRID.columns_between("west", "east")).count() < 1000
+
+    places = [(-119.95, 45.05), (-59.95, 22.52), (-59.95, 22.6)]
+    points = table(spark, "lon double, lat double", places)
+    found = covering_pairs(points, site, "site_id", SITE_GRID)
+    assert tuples(found, "lon", "lat") == places[:2]
+    outlines = {"on the way": [box(-61, 22, -59, 23)], "beside": [box(-61, 9, -59, 10)]}
+    layer = districts(spark, *outlines.items())
+    assert tuples(meeting_pairs(site, layer), "geoid") == [("on the way",)]
+
+
+@pytest.mark.parametrize("count", [300, 3000])
+def test_candidates_for_the_nearest_target_grow_with_the_points_alone(spark, count):
+    def city(seed: int):
+        position = f"rand({seed}) / 9 AS lat", f"rand({seed + 9}) / 9 AS lon"
+        return spark.range(count).selectExpr("id", *position)
+
+    assert count <= candidate_pairs(city(100), city(200), "id", radius_km=10).count() < 12 * count
+
+
+def test_an_index_in_buckets_is_neither_shuffled_nor_sorted_again(spark):
+    fields = [f"string(id) AS {name}" for name in (*ADDRESS, "tiger_line_id", "side")]
+    points = spark.range(99).selectExpr(*fields, "id AS point_id", "1D AS lat", "2D AS lon")
+    index = materialize_in_buckets(address_index(points), INDEX_KEY)
+    answers = look_up_distinct(points.select(*ADDRESS), index)
+    assert not re.search(r"(Exchange|Sort\b).*\nInput.*point_address", executed_plan(answers))
+    assert answers.where("match = 'Match'").count() == 99
+
+
+def test_group_totals_never_give_a_task_a_whole_group(spark, with_settings):
+    with_settings(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    rows = materialize(one_third_equal(spark).selectExpr("nullif(n, 0) AS n", "r"))
+    totalled = frames.with_group_totals(rows, ["n"], salt_by="r", size=("sum", "1"))
+    assert tuples(totalled.groupBy("size").count()) == [(1, 8000), (4000, 4000)]
+    assert max(row[1] for row in totalled.groupBy(F.spark_partition_id()).count().collect()) < 1200
