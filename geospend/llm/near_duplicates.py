@@ -3,10 +3,11 @@
 A text gets a few dozen half keys, and every pair of them is the key of one hash table. Texts that
 share a bucket are candidates, and every link is confirmed on the full sets of shingles.
 
-Buckets can hold a third of the corpus, so their pairs are never listed. Each text is first compared
-with one central member, which joins most of a class. After that, only pairs from different classes
-can change the result. They are searched in tiles of bounded size, closest first, until no text has
-an untried candidate left. The classes are those that trying every candidate pair would give.
+Buckets can hold a third of the corpus, so their pairs are never listed. Each bucket has a central
+member, its pivot, and one pivot's buckets, which largely overlap, are merged into its *circle*.
+Comparing every text with one pivot joins most of a class. After that, only pairs from different
+classes can change the result. Circles are searched for those in tiles of bounded size, closest
+first, until no text has an untried candidate left, so no candidate pair's link is lost.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -52,7 +53,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _classes(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
     rows = _sketches(docs, similarity)
     nodes = rows.where("node = row_id AND n_shingles > 0")
-    members = store(_bucket_members(nodes), "buckets")
+    members = store(_circle_members(nodes), "circles")
     involved = store(nodes.join(members.select("node").distinct(), "node"), "candidates")
     wanted = broadcast_if_small(involved.select("key", "node"))
     texts = keyed_texts(docs).join(wanted, "key").select("node", F.col("text").cast("binary"))
@@ -103,8 +104,8 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return store(copies.select("key", "row_id", node, "n_shingles", "halves", "parity"), "nodes")
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and the bucket's ``pivot``, once for each distinct set of members.
+def _circle_members(nodes: DataFrame) -> DataFrame:
+    """Each ``pivot`` with every ``node`` of its buckets, and in how many ``buckets`` they meet.
 
     A half key that no other text has cannot be part of a shared table key. Most texts have hardly
     any other, so finding those first spares nearly all table rows. It also shows who is central:
@@ -128,25 +129,25 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
         F.expr("bit_xor(xxhash64(rank)) AS members"),
     )
     distinct = buckets.where("size > 1").groupBy("pivot", "size", "members")
-    chosen = materialize(distinct.agg(F.min("bucket").alias("bucket")).select("bucket", "pivot"))
+    distinct = distinct.agg(F.min("bucket").alias("bucket"), F.count("*").alias("alike"))
+    chosen = materialize(distinct.select("bucket", "pivot", "alike"))
     node_bits = (1 << _NODE_BITS) - 1
-    return entries.join(broadcast_if_small(chosen), "bucket").selectExpr(
-        "bucket", f"rank & {node_bits} AS node", f"pivot & {node_bits} AS pivot"
+    meetings = entries.join(broadcast_if_small(chosen), "bucket").groupBy(
+        F.expr(f"pivot & {node_bits} AS pivot"), F.expr(f"rank & {node_bits} AS node")
     )
+    return meetings.agg(F.sum("alike").alias("buckets"))
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
     """Each node with the pivot that it meets most often."""
-    meetings = members.where("node != pivot").groupBy("node", "pivot").count()
-    return meetings.groupBy(F.col("node").alias("a")).agg(
-        F.expr("max(struct(count, pivot)).pivot AS b")
-    )
+    by_node = members.where("node != pivot").groupBy(F.col("node").alias("a"))
+    return by_node.agg(F.expr("max(struct(buckets, pivot)).pivot AS b"))
 
 
 def _tiles(
     members: DataFrame, components: DataFrame, unfinished: DataFrame, tile_size: int
 ) -> DataFrame:
-    """Seekers and members of the buckets that span several components, dealt out into tiles.
+    """Seekers and members of the circles that span several components, dealt out into tiles.
 
     A seeker is an unfinished node outside its pivot's component. Every pair of members from
     different components has such an outsider, since components only grow.
@@ -157,25 +158,25 @@ def _tiles(
         .join(labels.toDF("pivot", "main"), "pivot", "left")
         .join(broadcast_if_small(unfinished.withColumn("open", F.lit(True))), "node", "left")
         .selectExpr(
-            "bucket",
+            "pivot",
             "node",
             "coalesce(component, node) AS component",
             "open IS NOT NULL AND coalesce(component, node) != coalesce(main, pivot) AS outside",
         )
     )
-    shapes = labelled.groupBy("bucket").agg(
+    shapes = labelled.groupBy("pivot").agg(
         F.ceil(F.count_if("outside") / tile_size).alias("n_rows"),
         F.ceil(F.count("*") / tile_size).alias("n_columns"),
     )
-    mixed = labelled.join(broadcast_if_small(materialize(shapes.where("n_rows > 0"))), "bucket")
+    mixed = labelled.join(broadcast_if_small(materialize(shapes.where("n_rows > 0"))), "pivot")
     return mixed.selectExpr(
         "node",
         "component",
         """inline(concat(
             transform(sequence(0L, n_rows - 1), row -> struct(
-                xxhash64(bucket, row, pmod(xxhash64(node), n_columns)) AS tile, false AS seeks)),
+                xxhash64(pivot, row, pmod(xxhash64(node), n_columns)) AS tile, false AS seeks)),
             transform(if(outside, sequence(0L, n_columns - 1), array()), column -> struct(
-                xxhash64(bucket, pmod(xxhash64(node), n_rows), column) AS tile, true AS seeks))
+                xxhash64(pivot, pmod(xxhash64(node), n_rows), column) AS tile, true AS seeks))
         ))""",
     )
 

@@ -147,6 +147,8 @@ def _joined_to_copies(copies: DataFrame, describe, more_columns: str) -> DataFra
         F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("doubled")
     )
     schema = f"anchor long, digest long, first {_place_type(copies)}, offset long, length long"
+    # Storing them releases the largest shuffle, that of all copies, before the next ones begin.
+    distinct = store(distinct, "distinct-fragments")
     ordered = distinct.repartition("anchor").sortWithinPartitions("anchor", "first")
     described = ordered.mapInArrow(describe, f"{schema}, {more_columns}")
     return copies.drop("data").join(never_broadcast(described), ["anchor", "digest"])
