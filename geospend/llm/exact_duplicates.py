@@ -94,7 +94,8 @@ def chunk_recipes(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
         F.sha2("text", 256).alias("text_sha256"),
         F.transform("chunks", digest).alias("digests"),
     )
-    return listed.join(broadcast_if_small(_variants(uses)), "key", "left").select(
+    variants = broadcast_if_small(_variants(uses), weight="size(variants)")
+    return listed.join(variants, "key", "left").select(
         "key", "text_sha256", F.transform("digests", identifier).alias("recipe")
     )
 

@@ -91,15 +91,12 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 described = described.append_column(name, column)
             yield described
 
-    texts = keyed_texts(docs).withColumn("digest", F.xxhash64(F.lit(1), "text"))
+    texts = keyed_texts(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
     key_type = texts.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, digest long, n_shingles long, halves array<long>, parity binary"
-    sketches = texts.mapInArrow(sketch, schema).withColumns(
-        {"version": F.col("key.version"), "row_id": F.monotonically_increasing_id()}
-    )
-    copies = with_group_totals(
-        store(sketches, "sketches"), ["version", "digest"], "row_id", first=("min", "row_id")
-    )
+    schema = f"key {key_type}, digest binary, n_shingles long, halves array<long>, parity binary"
+    sketches = texts.mapInArrow(sketch, schema)
+    sketches = store(sketches.withColumn("row_id", F.monotonically_increasing_id()), "sketches")
+    copies = with_group_totals(sketches, ["digest"], salt_by="row_id", first=("min", "row_id"))
     node = F.expr("if(n_shingles > 0, first, row_id) AS node")
     return store(copies.select("key", "row_id", node, "n_shingles", "halves", "parity"), "nodes")
 
