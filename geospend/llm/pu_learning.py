@@ -6,12 +6,14 @@ the positives negative. A true risk cannot fall below zero, so where this estima
 memorising its positives, and the step is turned around to undo that.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
 from geospend.llm.weak_supervision import sigmoid
 
+_MAX_BIAS = -2.0
 _STEPS = 200
 _LEARNING_RATE = 0.2
 _MOMENTUM, _SCALE_MOMENTUM = 0.9, 0.99
@@ -42,31 +44,30 @@ def risk_terms(margins: np.ndarray, examples: Examples, prior: float) -> tuple[f
 
 
 def fit(examples: Examples, prior: float, penalties: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and a bias that minimise the non-negative risk, by full-batch Adam.
+    """Weights that minimise the non-negative risk by full-batch Adam, and their bias.
 
     Each weight has its own L2 penalty. Features are evidence for the positive class, so weights
-    stay at zero or above. Every negative therefore costs at least what the bias alone does, and it
-    is the risk beyond that which may not turn negative. The bias stays within 1 of the prior's log
-    odds: far from the border the sigmoid loss has no gradient, and would lose positives for good.
+    stay at zero or above, and the bias is fixed such that a row without evidence is negative.
+    Every negative therefore costs at least what the bias alone does, and it is the risk beyond
+    that which may not turn negative by more than the sampling error of the positives.
     """
     as_positive = prior * examples.positive / examples.positive.sum()
     as_negative = examples.unlabelled / examples.unlabelled.sum() - as_positive
-    parameters = np.append(np.zeros(len(penalties)), np.log(prior / (1 - prior)))
-    floor = np.append(np.zeros(len(penalties)), parameters[-1] - 1)
-    direction, scale = np.zeros((2, len(parameters)))
+    bias = min(math.log(prior / (1 - prior)), _MAX_BIAS)
+    least_risk = (1 - prior) * sigmoid(bias) - prior / math.sqrt(examples.positive.sum())
+    weights, direction, scale = np.zeros((3, len(penalties)))
 
     for step in range(1, _STEPS + 1):
-        weights, bias = parameters[:-1], parameters[-1]
         margins = examples.margins(weights, bias)
-        overfitting = risk_terms(margins, examples, prior)[1] < (1 - prior) * sigmoid(bias)
+        overfitting = risk_terms(margins, examples, prior)[1] < max(least_risk, 0)
         pull = -as_negative if overfitting else as_negative - as_positive
         slopes = pull * sigmoid(margins) * sigmoid(-margins)
         by_weight = np.bincount(examples.columns, slopes[examples.rows], len(weights))
-        gradient = np.append(by_weight + penalties * weights, slopes.sum())
+        gradient = by_weight + penalties * weights
 
         direction += (1 - _MOMENTUM) * (gradient - direction)
         scale += (1 - _SCALE_MOMENTUM) * (gradient**2 - scale)
         size = _LEARNING_RATE * (1 - step / _STEPS) / (1 - _MOMENTUM**step)
         move = size * direction / (np.sqrt(scale / (1 - _SCALE_MOMENTUM**step)) + 1e-9)
-        parameters = np.maximum(parameters - move, floor)
-    return parameters[:-1], float(parameters[-1])
+        weights = np.maximum(weights - move, 0)
+    return weights, bias

@@ -46,12 +46,15 @@ class Training:
     max_terms: int = 20_000
     min_evidence: float = 5.0
     min_precision: float = 0.6
-    penalty: float = 20.0
+    penalty: float = 5.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each term, where ``$`` ends a whole word, and the margin of a text with none."""
+    """A weight for each term, and the margin of a text with none.
+
+    A term that ends in ``$`` is a whole word; any other is the beginning of a longer word.
+    """
 
     terms: pa.Array
     weights: np.ndarray
@@ -177,9 +180,11 @@ def _term_matrix(
     split = pc.utf8_split_whitespace(cut_bytes(_FOLDED[data], borders).view(pa.string()))
     coded = split.flatten().dictionary_encode()
     words = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pN]+", "")
-    words = pc.binary_join_element_wise(words, _WORD_END, "")
-    stems = (pc.utf8_slice_codeunits(words, 0, length) for length in _STEM_LENGTHS)
-    forms = pa.concat_arrays([words, *stems])
+    stems = (
+        pc.if_else(pc.greater(pc.utf8_length(words), n), pc.utf8_slice_codeunits(words, 0, n), None)
+        for n in _STEM_LENGTHS
+    )
+    forms = pa.concat_arrays([pc.binary_join_element_wise(words, _WORD_END, ""), *stems])
     if terms is None:
         terms = forms.filter(pc.not_equal(forms, _WORD_END)).unique()
 

@@ -53,6 +53,15 @@ def test_the_corrected_risk_does_not_go_negative_when_positives_can_be_memorised
     assert pu_learning.risk_terms(memorised, examples, 0.3)[1] == pytest.approx(-0.3)
 
 
+@pytest.mark.parametrize("prior", [0.08, 0.1, 0.14, 0.3, 0.7])
+def test_a_misjudged_prior_does_not_turn_rows_without_evidence_positive(prior):
+    marked, every = np.arange(100), np.ones(1000, bool)
+    examples = pu_learning.Examples(marked, marked % 4, np.arange(1000) < 40, every)
+    margins = examples.margins(*pu_learning.fit(examples, prior, penalties=np.zeros(4)))
+    assert (margins[100:] < 0).all()
+    assert prior > 0.14 or (margins[:100] > 0).all()
+
+
 def test_without_examples_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "blorg"), (2, None)])
     untrained = train_toxicity_model(documents(spark, []), docs, 0.1)
