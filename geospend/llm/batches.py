@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from geospend.workspace import ship_with_tasks
 
@@ -12,6 +13,19 @@ ship_with_tasks(__name__)
 
 Batches = Iterator[pa.RecordBatch]
 
+# The text that a task works on at a time. Its arrays take some thirty times as much.
+_WORKING_BYTES = 3 << 20
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Have Spark send texts to Python in small batches, unless the session has chosen a size.
+
+    By default a task holds several copies of 64 MB, all of them outside the executor's heap.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, "8m")
+
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to at most ``limit``; a larger item stands alone."""
@@ -23,12 +37,18 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def bounded(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Batches:
-    """The same rows, in batches that hold at most ``max_bytes`` of a text column, or one row."""
+def bounded(
+    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = _WORKING_BYTES
+) -> Batches:
+    """The same rows, in batches that hold at most ``max_bytes`` of a text column, or one row.
+
+    Workers outlive their tasks, so the memory that Arrow keeps in reserve is given back at the end.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for rows in portions(sizes, max_bytes):
             yield batch[rows]
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], column: str, min_rows: int = 1) -> Batches:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geospend.frames import broadcast_if_small, never_broadcast, splittable, with_group_totals
-from geospend.llm.batches import Batches, bounded, whole_groups
+from geospend.llm.batches import Batches, bounded, limit_transfers, whole_groups
 from geospend.llm.documents import keep_documents, keyed_texts
 from geospend.llm.minhash import Similarity
 from geospend.operators.graphs import connected_components
@@ -24,7 +24,6 @@ ship_with_tasks(__name__)
 
 TILE_SIZE = 1000
 
-_BATCH_BYTES = 3 << 20
 # Spark's row ids fit in this many bits, for up to 16 million partitions.
 _NODE_BITS = 57
 _FIRST_TRIES, _MORE_TRIES = 8, 16
@@ -51,6 +50,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _classes(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
+    limit_transfers(docs.sparkSession)
     rows = _sketches(docs, similarity)
     nodes = rows.where("node = row_id AND n_shingles > 0")
     members = store(_circle_members(nodes), "circles")
@@ -85,7 +85,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's sketch, ``row_id`` and ``node``: the first row with the same text."""
 
     def sketch(batches: Batches) -> Batches:
-        for batch in bounded(batches, "text", _BATCH_BYTES):
+        for batch in bounded(batches, "text"):
             described = batch.drop_columns("text")
             for name, column in similarity.sketch(batch["text"]).items():
                 described = described.append_column(name, column)

@@ -16,11 +16,19 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from geospend.llm.batches import Batches, bounded, cut_bytes, flat_bytes, lists_of, offsets_of
+from geospend.llm.batches import (
+    Batches,
+    bounded,
+    cut_bytes,
+    flat_bytes,
+    limit_transfers,
+    lists_of,
+    offsets_of,
+)
 from geospend.llm.documents import whole_text
 from geospend.llm.piece_automaton import NO_PIECE, PieceAutomaton
 from geospend.llm.piece_scoring import MergeScoring, UnigramScoring
-from geospend.llm.word_cache import BATCH_BYTES, WordCache
+from geospend.llm.word_cache import WordCache
 from geospend.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -41,7 +49,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     def encode(batches: Batches) -> Batches:
         encode_texts = model.encoder()
-        for batch in bounded(batches, "text", BATCH_BYTES):
+        for batch in bounded(batches, "text"):
             ids = encode_texts(batch["text"])
             yield pa.record_batch(
                 {
@@ -52,6 +60,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
                 }
             )
 
+    limit_transfers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     return texts.mapInArrow(encode, "doc_id long, ids array<int>, n_tokens long, lossless boolean")
 
@@ -68,6 +77,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": model.decode(batch["ids"])})
 
+    limit_transfers(encoded.sparkSession)
     ids = F.coalesce(F.col("ids").try_cast("array<int>"), F.array()).alias("ids")
     rows = encoded.select(F.col("doc_id").cast("long"), ids)
     return rows.mapInArrow(decode, "doc_id long, text string")

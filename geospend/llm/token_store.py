@@ -25,11 +25,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from geospend.frames import broadcast_if_small, with_group_totals
-from geospend.llm.batches import Batches, bounded, cut_bytes, lists_of, offsets_of, portions, runs
+from geospend.llm.batches import (
+    Batches,
+    bounded,
+    cut_bytes,
+    limit_transfers,
+    lists_of,
+    offsets_of,
+    portions,
+    runs,
+)
 from geospend.llm.byte_bpe import text_encoder
 from geospend.llm.documents import corpus_bytes, keyed_texts
 from geospend.llm.perfect_hash import PerfectHash
-from geospend.llm.word_cache import BATCH_BYTES
 from geospend.sinks.tables import committing
 from geospend.sources.files import exists, qualified
 from geospend.sources.task_files import create_file, open_file
@@ -174,7 +182,7 @@ def _write_shards(
         task, encode, written = TaskContext.get(), text_encoder(definition), 0
         shard, attempt = task.partitionId(), task.taskAttemptId()
         with create_file(_file(folder, "ids", shard, attempt)) as file:
-            for batch in bounded(batches, "text", BATCH_BYTES):
+            for batch in bounded(batches, "text"):
                 encoded = encode(batch["text"])
                 ids, borders = encoded.values.to_numpy(), encoded.offsets.to_numpy()
                 file.write(np.insert(ids.astype(f"<u{id_bytes}"), borders[1:], end_id))
@@ -190,6 +198,7 @@ def _write_shards(
                 )
                 written += int(sizes.sum())
 
+    limit_transfers(docs.sparkSession)
     texts = keyed_texts(docs).selectExpr("bigint(key.doc_id) AS doc_id", "key.version", "text")
     order = ("doc_id", "version")
     ordered = texts.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)

@@ -16,7 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geospend.llm import pu_learning
-from geospend.llm.batches import Batches, bounded, cut_bytes, flat_bytes, lists_of, ranges, runs
+from geospend.llm.batches import (
+    Batches,
+    bounded,
+    cut_bytes,
+    flat_bytes,
+    limit_transfers,
+    lists_of,
+    ranges,
+    runs,
+)
 from geospend.llm.documents import whole_text
 from geospend.workspace import ship_with_tasks, store
 
@@ -24,7 +33,6 @@ ship_with_tasks(__name__)
 
 THRESHOLD = 0.5
 
-_BATCH_BYTES = 3 << 20
 _STEM_LENGTHS = range(3, 9)
 _WORD_END = "$"
 # ASCII letters go to lower case, and all other ASCII but digits to a space.
@@ -66,7 +74,7 @@ class ToxicityModel:
 
         def weigh(texts: pa.Array) -> pa.Array:
             sums = []
-            for batch in bounded([pa.record_batch({"text": texts})], "text", _BATCH_BYTES):
+            for batch in bounded([pa.record_batch({"text": texts})], "text"):
                 rows, columns, _ = _term_matrix(batch["text"], terms)
                 sums.append(np.bincount(rows, weights[columns], len(batch)))
             return pa.array(np.concatenate(sums), pa.float64())
@@ -85,6 +93,7 @@ def train_toxicity_model(
     """
     if not 0 <= prior < 1:
         raise ValueError("the prior must be at least 0 and below 1")
+    limit_transfers(confirmed.sparkSession)
     both = _sample(confirmed, training.max_confirmed, positive=True).union(
         _sample(unlabelled, training.max_unlabelled, positive=False)
     )
@@ -108,12 +117,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text scores like any text without a known term. Rows are independent, so null
     ids, repeats and empty tables pass through, and no column but ``text`` affects a score.
     """
+    limit_transfers(docs.sparkSession)
     scored = docs.select("doc_id", model.score(whole_text()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that are not predicted to be toxic, with all their columns unchanged."""
+    limit_transfers(docs.sparkSession)
     return docs.where(model.score(whole_text()) < THRESHOLD)
 
 
@@ -130,7 +141,7 @@ def _telling_terms(
     """``term`` and ``evidence`` of the terms that mark the confirmed texts most clearly."""
 
     def count(batches: Batches) -> Batches:
-        for batch in bounded(batches, "text", _BATCH_BYTES):
+        for batch in bounded(batches, "text"):
             rows, columns, terms = _term_matrix(batch["text"])
             counts = {
                 name: np.bincount(columns[np.asarray(batch[name])[rows]], minlength=len(terms))
@@ -155,7 +166,7 @@ def _examples(sample: DataFrame, terms: pa.Array) -> pu_learning.Examples:
     """Collect which of the chosen terms each sampled text has."""
 
     def describe(batches: Batches) -> Batches:
-        for batch in bounded(batches, "text", _BATCH_BYTES):
+        for batch in bounded(batches, "text"):
             rows, columns, _ = _term_matrix(batch["text"], terms)
             offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
             yield batch.drop_columns("text").append_column("terms", lists_of(columns, offsets))

@@ -4,15 +4,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from geospend.llm.batches import cut_bytes, flat_bytes, lists_of
 from geospend.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The text that a task tokenizes at a time, and the words and ids that it remembers.
-BATCH_BYTES = 6 << 20
-_CACHE_BYTES = 48 << 20
+# The words and ids that a task remembers.
+_CACHE_BYTES = 32 << 20
 
 
 class WordCache:
@@ -42,17 +42,23 @@ class WordCache:
         first_words = np.searchsorted(word_borders, text_borders)
         return lists_of(by_word.values, by_word.offsets.to_numpy()[first_words])
 
-    def _learn(self, words: pa.Array) -> pa.Array:
+    def _learn(self, words: pa.Array) -> np.ndarray:
         """Encode the words that are new, and return every word's place in the cache."""
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        fresh = coded.dictionary[known:].cast(pa.string()).to_numpy(zero_copy_only=False)
-        if len(fresh):
-            self._words = coded.dictionary
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(fresh.tolist())])
-        return coded.indices[known:]
+        coded = words.dictionary_encode()
+        # The cache is looked up in the batch, whose hash table is the smaller one.
+        in_batch = pc.index_in(self._words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[in_batch.drop_null().to_numpy()] = np.flatnonzero(in_batch.is_valid())
+        unknown = np.flatnonzero(places < 0)
+        if len(unknown):
+            places[unknown] = len(self._words) + np.arange(len(unknown))
+            fresh = coded.dictionary.take(unknown)
+            spellings = fresh.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+            self._words = pa.concat_arrays([self._words, fresh])
+            self._ids = pa.concat_arrays([self._ids, self._encode_words(spellings)])
+        return places[coded.indices.to_numpy()]
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
