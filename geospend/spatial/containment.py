@@ -85,7 +85,14 @@ def covering_pairs(points: DataFrame, shapes: DataFrame, key: str, grid: Grid) -
     index = materialize(scaled_index(shapes, key, grid))
     scales = index.select(F.collect_set("scale")).first()[0]
     probes = points.withColumn("scale", F.explode(F.lit(scales).cast("array<int>")))
-    probes = dataclasses.replace(grid, scale="scale").locate(probes)
-    inside = f"min_x <= lon AND lon < max_x AND {geo.covers('edges', 'lon', 'lat')}"
-    pairs = probes.join(never_broadcast(index), ["scale", *CELL]).where(inside)
+    pairs = join_covering(probes, index, dataclasses.replace(grid, scale="scale"), "scale")
     return pairs.select(*points.columns, key)
+
+
+def join_covering(points: DataFrame, index: DataFrame, grid: Grid, *shared: str) -> DataFrame:
+    """Join points to the rows of an :func:`outline_index` whose shape covers them.
+
+    Both sides must also agree in the ``shared`` columns.
+    """
+    inside = f"min_x <= lon AND lon < max_x AND {geo.covers('edges', 'lon', 'lat')}"
+    return grid.locate(points).join(never_broadcast(index), [*shared, *CELL]).where(inside)

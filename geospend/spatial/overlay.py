@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geospend.frames import never_broadcast
+from geospend.frames import broadcast_if_small, never_broadcast
 from geospend.functions import geometry as geo
 from geospend.spatial.grid import DISTRICT_GRID, nearby_edge_pairs
 from geospend.spatial.intersection import meeting_pairs

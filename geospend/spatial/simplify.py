@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geospend.frames import with_columns_once
 from geospend.functions import geometry as geo
-from geospend.spatial.containment import covering_pairs
+from geospend.spatial.containment import join_covering
 from geospend.spatial.grid import Grid, outline_index
 from geospend.spatial.rings import explode_rings
 from geospend.workspace import materialize, ship_with_tasks
@@ -78,7 +78,7 @@ def _conflicts(rings: DataFrame, ring_key: list[str], tolerance: float) -> DataF
     side = max(8 * tolerance, 1 / 64)
     grid = Grid(width=2 * side, height=side)
     return (
-        covering_pairs(kept, outline_index(slivers, arc_key, grid), arc_key, grid)
+        join_covering(kept, outline_index(slivers, arc_key, grid), grid)
         .where("NOT array_contains(ends, array(lon, lat))")
         .groupBy(*ring_key)
         .agg(F.expr("collect_set(struct(first, last, lon, lat)) AS conflicts"))
