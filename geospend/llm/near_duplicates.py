@@ -13,7 +13,7 @@ first, until no text has an untried candidate left, so no candidate pair's link
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geospend.frames import broadcast_if_small, never_broadcast, splittable, with_group_totals
+from geospend.frames import broadcast_if_small, never_broadcast, with_group_totals
 from geospend.llm.batches import Batches, bounded, limit_transfers, whole_groups
 from geospend.llm.documents import keep_documents, keyed_texts
 from geospend.llm.minhash import Similarity

@@ -3,7 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose, tally
 
 LABELS = "doc_id long, toxic int"
 
@@ -31,6 +31,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids[5] == ids[4] and docs.where("NOT lossless").isEmpty()
 
 
+def test_a_small_corpus_keeps_its_clean_documents_and_loses_most_toxic_ones(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    staying = labels.join(corpus_pipeline.remove_toxic(spark, docs, data_dir), "doc_id")
+    before, after = tally(labels, "toxic"), tally(staying, "toxic")
+    assert after[0,] >= 0.99 * before[0,] and after[1,] <= 0.25 * before[1,]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
