@@ -32,7 +32,6 @@ _ANSWER_SCHEMA = (
     "id string, source string, match string, match_type string, lon double, lat double, "
     "tiger_line_id string, side string"
 )
-_BATCHES_PER_CORE = 4
 
 
 def geocode_address_file(

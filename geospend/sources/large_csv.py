@@ -59,7 +59,7 @@ def _record_stretches(
 ) -> list[tuple[str, int, int]]:
     """Each file cut into byte ranges of whole records. One small row per range is collected."""
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri, start, end in _rows(batches):
             with open_file(uri) as file:
                 start, end = _next_line(file, start), _next_line(file, end)
@@ -75,11 +75,11 @@ def _record_stretches(
         for start, end in itertools.pairwise(range(0, size, split_bytes))
     ]
     if splits:
-        surveyed = _tasks(spark, splits).mapInArrow(
-            survey, "uri string, end long, endings array<boolean>"
+        scanned = _tasks(spark, splits).mapInArrow(
+            scan, "uri string, end long, endings array<boolean>"
         )
         in_quotes = dict.fromkeys(borders, False)
-        for uri, end, endings in sorted(surveyed.collect()):
+        for uri, end, endings in sorted(scanned.collect()):
             in_quotes[uri] = endings[in_quotes[uri]]
             if not in_quotes[uri]:
                 borders[uri].add(end)
