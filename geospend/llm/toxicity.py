@@ -129,9 +129,17 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _sample(docs: DataFrame, bound: int, positive: bool) -> DataFrame:
+    """The texts with the ``bound`` smallest hashes.
+
+    Hashes are uniform, so their number tells where these end. Only the few below twice that point
+    are ranked; otherwise one task would get ``bound`` hashes from every partition.
+    """
     hashed = docs.select(whole_text()).withColumn("hash", F.xxhash64("text"))
-    smallest = hashed.select("hash").distinct().orderBy("hash").limit(bound)
-    last = F.lit(smallest.select(F.max("hash")).first()[0]).cast("long")
+    distinct = hashed.select(F.approx_count_distinct("hash")).first()[0]
+    enough = 2 * bound + 100
+    ceiling = (2**64 - 1) * enough // max(distinct, enough) - 2**63
+    ranked = hashed.select("hash").where(F.col("hash") <= ceiling).distinct().orderBy("hash")
+    last = F.lit(ranked.limit(bound).select(F.max("hash")).first()[0]).cast("long")
     return hashed.where(F.col("hash") <= last).select("text", F.lit(positive).alias("positive"))
 
 
