@@ -4,8 +4,8 @@ Texts are cut into fragments whose anchors bring equal passages together. Identi
 counted and kept once, so a passage that a third of the corpus shares costs its task one row. Each
 task then builds the suffix array of its anchors' fragments and scans it for maximal repeats.
 
-A repeat is maximal within its fragments, which are less than twice ``min_bytes`` long. A longer
-passage comes as a chain of overlapping repeats, which together cover it exactly.
+Fragments are less than twice ``min_bytes`` long, so a longer passage is found as a chain of
+overlapping repeats. Removal takes the chain as it is; reports join it into the whole passage.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,8 @@ from geospend.frames import broadcast_if_small, let, never_broadcast
 from geospend.llm.batches import Batches, flat_bytes, portions, runs, whole_groups
 from geospend.llm.documents import corpus_bytes, keyed_texts
 from geospend.llm.fragments import repeated_fragments
-from geospend.llm.suffix_array import Repeats, maximal_repeats
+from geospend.llm.passages import whole_passages
+from geospend.llm.suffix_array import Repeats, maximal_repeats, window_counts
 from geospend.workspace import materialize, ship_with_tasks, store
 
 ship_with_tasks(__name__)
@@ -81,15 +82,22 @@ def remove_repeats(
 def repeat_groups(
     docs: DataFrame, min_bytes: int = MIN_BYTES, fragments_per_anchor: int = FRAGMENTS_PER_ANCHOR
 ) -> DataFrame:
-    """Every occurrence of every maximal repeat: ``group``, ``doc_id``, ``start`` and ``length``.
+    """Maximal repeats with all their occurrences: ``group``, ``doc_id``, ``start`` and ``length``.
 
-    ``group`` is a struct of the repeat's first occurrence, with ``doc_id``, ``version`` (a hash of
-    that text), ``start`` and ``length``. :func:`remove_repeats` removes all other occurrences.
+    For every string of ``min_bytes`` that occurs twice or more, there is one group: the longest
+    passage around it that all those occurrences share, however long. Any other maximal repeat only
+    combines these, and leaving them out keeps the result linear in the size of the corpus.
+
+    ``group`` is a struct of the passage's first occurrence, with ``doc_id``, ``version`` (a hash of
+    that text), ``start`` and ``length``. :func:`remove_repeats` removes exactly the other
+    occurrences, and treats odd rows alike; a repeated row is listed once.
     """
 
     def members(batches: Batches) -> Batches:
         for fragments, borders, repeats in _scan(batches, min_bytes):
-            for found in repeats:
+            counts = window_counts(*flat_bytes(fragments["data"]), min_bytes)
+            for every in repeats:
+                found = every.with_own_window(counts, min_bytes)
                 lengths, firsts = found.each(found.lengths), found.each(found.first_positions())
                 origin = _in_fragments(fragments, borders, firsts, lengths)
                 listed = _in_fragments(fragments, borders, found.positions, lengths)
@@ -98,12 +106,20 @@ def repeat_groups(
 
     copies = _fragments(docs, min_bytes, fragments_per_anchor)
     listed = _joined_to_copies(copies, members, f"origin {_place_type(copies)}, origin_offset long")
-    return listed.selectExpr(
-        "struct(origin.key.*, origin.start + origin_offset AS start, length) AS group",
+    first = F.col("origin.start") + F.col("origin_offset")
+    chains = listed.select(
+        F.col("origin.key").alias("origin"),
+        first.alias("start"),
+        (first + F.col("length")).alias("end"),
         "key",
-        "start + offset AS start",
-        "length",
-    ).distinct().select("group", "key.doc_id", "start", "length")
+        (F.col("start") + F.col("offset") - first).alias("shift"),
+    )
+    return whole_passages(chains, keyed_texts(docs)).selectExpr(
+        "struct(origin.*, start, end - start AS length) AS group",
+        "key.doc_id",
+        "start + shift AS start",
+        "end - start AS length",
+    )
 
 
 def _fragments(docs: DataFrame, min_bytes: int, fragments_per_anchor: int) -> DataFrame:

@@ -37,6 +37,24 @@ class Repeats:
         """The smallest position of each repeat."""
         return np.minimum.reduceat(self.positions, offsets_of(self.sizes)[:-1])
 
+    def with_own_window(self, counts: np.ndarray, width: int) -> "Repeats":
+        """The repeats with a window that occurs only in them, given :func:`window_counts`."""
+        windows = self.lengths - width + 1
+        inside = counts[ranges(self.first_positions(), windows)]
+        rarest = np.minimum.reduceat(inside, offsets_of(windows)[:-1])
+        listed = np.unique(self.each(np.arange(len(self.sizes))) * len(counts) + self.positions)
+        own = np.bincount(listed // len(counts)) == rarest
+        return Repeats(self.lengths[own], self.sizes[own], self.positions[self.each(own)])
+
+
+def window_counts(data: np.ndarray, borders: np.ndarray, width: int) -> np.ndarray:
+    """How often the ``width`` bytes from each position on occur inside the strings."""
+    starts = ranges(borders[:-1], np.diff(borders) - width + 1)
+    _, windows = factorize(window_hashes(data, width)[starts])
+    counts = np.zeros(len(data), np.int64)
+    counts[starts] = np.bincount(windows)[windows]
+    return counts
+
 
 def maximal_repeats(
     data: np.ndarray, borders: np.ndarray, doubled: np.ndarray, min_length: int

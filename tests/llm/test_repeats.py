@@ -29,6 +29,51 @@ def window_by_window(texts: list[str | None], window: int) -> list[tuple]:
     return results
 
 
+def grown_windows(rows: list[tuple], window: int) -> Counter:
+    """For each repeated window, the length and places of what all its occurrences share."""
+    places, groups = defaultdict(list), set()
+    for doc_id, text in set(rows):
+        data = (text or "").encode()
+        for at in range(len(data) - window + 1):
+            places[data[at : at + window]].append((doc_id, data, at))
+
+    def agree(found: list[tuple], step: int) -> bool:
+        there = {data[at + step] if 0 <= at + step < len(data) else None for _, data, at in found}
+        return len(there) == 1 and None not in there
+
+    for found in (found for found in places.values() if len(found) > 1):
+        start, end = 0, window
+        while agree(found, start - 1):
+            start -= 1
+        while agree(found, end):
+            end += 1
+        groups.add((end - start, frozenset((doc_id, at + start) for doc_id, _, at in found)))
+    return Counter(groups)
+
+
+def listed_groups(found: list) -> Counter:
+    places = defaultdict(list)
+    for row in found:
+        places[row.group].append((row.doc_id, row.start))
+    for group, listed in places.items():
+        assert len(set(listed)) == len(listed)
+        assert (group.doc_id, group.start) == min(listed, key=lambda at: (at[0] is not None, at))
+    return Counter((group.length, frozenset(listed)) for group, listed in places.items())
+
+
+def patchwork(seed: int, count: int) -> list[str]:
+    """Texts of quotations from one passage, periodic runs, zero bytes and words of their own."""
+    draw, passage = random.Random(seed), prose(0, 60)
+
+    def part() -> str:
+        start = draw.randrange(200)
+        quoted = passage[start : start + draw.randint(60, 140)]
+        periodic = prose(start, 3)[: start % 9]
+        return draw.choice([quoted, periodic * draw.randint(5, 60), prose(draw.random(), 9), "\0"])
+
+    return ["".join(part() for _ in range(draw.randint(0, 6))) for _ in range(count)]
+
+
 def outcome(row) -> tuple:
     return row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)
 
@@ -63,15 +108,7 @@ def test_the_stack_scan_finds_exactly_the_maximal_repeats(seed):
 
 @pytest.mark.parametrize(("window", "fragments_per_anchor"), [(100, 1000), (100, 2), (12, 5)])
 def test_removal_equals_a_scan_of_all_windows(spark, window, fragments_per_anchor):
-    draw, passage = random.Random(window), prose(0, 60)
-
-    def part() -> str:
-        start = draw.randrange(200)
-        quoted = passage[start : start + draw.randint(60, 140)]
-        periodic = prose(start, 3)[: start % 9]
-        return draw.choice([quoted, periodic * draw.randint(5, 60), prose(draw.random(), 9), "\0"])
-
-    texts = ["".join(part() for _ in range(draw.randint(0, 6))) for _ in range(150)]
+    texts = patchwork(window, 150)
     rows = list(enumerate(texts))[::-1]
     found = remove_repeats(documents(spark, rows), window, fragments_per_anchor).collect()
     assert [outcome(row) for row in sorted(found)] == window_by_window(texts, window)
@@ -101,6 +138,19 @@ def test_a_group_lists_all_occurrences_and_not_only_neighbours(spark):
     }
 
 
+@pytest.mark.parametrize(("window", "fragments_per_anchor"), [(100, 1000), (12, 5)])
+def test_groups_are_whole_passages_with_all_their_occurrences(spark, window, fragments_per_anchor):
+    # Two texts share a long passage, whose middle and end are also quoted by others.
+    long = prose(7, 300)
+    rows = list(enumerate(patchwork(window, 60), start=20))
+    rows += [(10, f"a{long}"), (11, f"bb{long}"), (12, long[300:1500]), (13, long[-700:])]
+    rows += [row[:2] for row in odd_rows() if row[0] not in (7, 8)] + [(14, prose(1, 40))]
+    found = repeat_groups(documents(spark, rows, clashing=True), window, fragments_per_anchor)
+    groups = listed_groups(found.collect())
+    assert groups == grown_windows(rows, window)
+    assert (len(long.encode()), frozenset({(10, 1), (11, 2)})) in groups
+
+
 def test_the_query_digests_what_is_kept(spark, tiny_dir):
     ids, texts = zip(*sorted(read_documents(spark, tiny_dir).select("doc_id", "text").collect()))
     expected = [
@@ -112,3 +162,4 @@ def test_the_query_digests_what_is_kept(spark, tiny_dir):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+    assert repeat_groups(documents(spark, [])).collect() == []
