@@ -68,25 +68,34 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 def source_rates(sized: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """``source``, ``source_size``, ``weight``, ``target`` and ``rate``, from rows with a ``size``.
 
-    Targets are ``min(cap, level * weight)`` at the level that spends the budget. That level has a
-    closed form: with the sources in the order in which they fill up, it is the largest of the
-    levels that follow from taking the first k as full. The windows see one row per source.
+    Targets are ``min(cap, level * weight)`` at the level that spends the budget. Sources are never
+    gathered in one place, so they may be as many as the hosts of a web crawl.
     """
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = sources.withColumn("weight", _weight(mixture.weights).cast("double"))
-    size, weight = F.col("source_size"), F.col("weight")
-    cap = F.when(weight > 0, size * float(mixture.max_rate)).otherwise(0.0)
-
-    filling = Window.orderBy(F.try_divide(cap, weight), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = filling.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    unspent = F.sum(size).over(everything) * float(mixture.budget) - F.sum(cap).over(so_far) + cap
-    open_weight = F.sum(weight).over(everything) - F.sum(weight).over(so_far) + weight
-    levels = sources.withColumn("level", F.try_divide(unspent, open_weight))
-    target = F.least(cap, weight * F.max("level").over(everything))
-    rates = levels.select("source", "source_size", "weight", target.alias("target"))
-    rate = "coalesce(try_divide(target, source_size), 0) AS rate"
-    return materialize(rates.selectExpr("*", rate))
+    weight = F.col("weight")
+    cap = F.when(weight > 0, F.col("source_size") * float(mixture.max_rate)).otherwise(0.0)
+    sources = materialize(_with_weights(sources, mixture.weights).withColumn("cap", cap))
+    target = F.least("cap", weight * _level(sources, mixture.budget))
+    rates = sources.select("source", "source_size", "weight", target.alias("target"))
+    return rates.selectExpr("*", "coalesce(try_divide(target, source_size), 0) AS rate")
+
+
+def _level(sources: DataFrame, budget: float) -> float:
+    """The words per unit of weight at which the budget is spent, or every source is full.
+
+    Each pass shares among the other sources what those that are full by now leave over. That is
+    Newton's method on a concave, piecewise linear function, and is exact after a few passes.
+    """
+    level = 0.0
+    while True:
+        full = F.col("cap") <= F.col("weight") * level
+        spent = F.sum(F.when(full, F.col("cap")).otherwise(0.0))
+        open_weight = F.sum(F.when(~full, F.col("weight")))
+        reshared = (F.sum("source_size") * float(budget) - spent) / open_weight
+        raised = sources.select(reshared).first()[0]
+        if raised is None or raised <= level:
+            return level
+        level = raised
 
 
 def _with_copies(rows: DataFrame, rates: DataFrame) -> DataFrame:
@@ -94,16 +103,31 @@ def _with_copies(rows: DataFrame, rates: DataFrame) -> DataFrame:
     return rated.withColumn("copies", F.expr("floor(rate) + int(draw < rate - floor(rate))"))
 
 
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+def _with_weights(
+    sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]
+) -> DataFrame:
     if isinstance(weights, Mapping):
         named = {name: float(weight) for name, weight in weights.items() if name is not None}
         table = F.map_from_arrays(
             F.lit(list(named)).cast("array<string>"), F.lit(list(named.values()))
         )
         by_name = F.coalesce(F.try_element_at(table, "source"), F.lit(0.0))
-        return F.when(F.isnull("source"), float(weights.get(None, 0))).otherwise(by_name)
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.get(F.lit([float(weight) for weight in weights]), place % len(weights))
+        weight = F.when(F.isnull("source"), float(weights.get(None, 0))).otherwise(by_name)
+        return sources.withColumn("weight", weight)
+    pattern = F.lit([float(weight) for weight in weights])
+    return _numbered(sources).withColumn("weight", F.get(pattern, F.col("place") % len(weights)))
+
+
+def _numbered(sources: DataFrame) -> DataFrame:
+    """Each source's ``place`` from 0 in code point order: within its range, plus those before."""
+    order = F.asc_nulls_last("source")
+    ranged = sources.repartitionByRange(order).withColumn("range", F.spark_partition_id())
+    ranged = materialize(ranged)
+    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    starts = ranged.groupBy("range").count().select("range", before.alias("before"))
+    within = F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    # There is one start for each partition.
+    return ranged.join(F.broadcast(starts), "range").withColumn("place", F.col("before") + within)
 
 
 def _size() -> Column:

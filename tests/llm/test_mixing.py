@@ -1,5 +1,6 @@
 """Mixing sources to target weights."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -19,6 +20,26 @@ def test_the_excess_of_full_sources_is_reshared_until_none_is_over(spark):
     assert found == pytest.approx({"B": 20, None: 800, "a": 680 * 2 / 3, "c": 680 / 3})
 
 
+@pytest.mark.parametrize("budget", [0, 1.5, 1.99, 3])
+def test_many_sources_over_several_ranges_get_what_plain_resharing_gives(
+    spark, with_settings, budget
+):
+    with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    draw = random.Random(0)
+    names = [*sorted(f"{draw.choice('aZé😀ｚ')}{n}" for n in range(1000)), None]
+    sizes = {name: int(draw.lognormvariate(4, 3)) for name in names}
+    weights = {name: (5, 2, 1)[place % 3] for place, name in enumerate(names)}
+
+    expected, unspent = {}, budget * sum(sizes.values())
+    while weights:
+        level = unspent / sum(weights.values())
+        over = [name for name in weights if weights[name] * level > 2 * sizes[name]]
+        for name in over or list(weights):
+            expected[name] = min(weights.pop(name) * level, 2 * sizes[name])
+            unspent -= expected[name]
+    assert targets(spark, sizes, Mixture(budget=budget)) == pytest.approx(expected)
+
+
 def test_weights_by_name_leave_out_other_sources(spark):
     mixture = Mixture({"a": 1, None: 3}, budget=10)
     assert targets(spark, {"a": 5, "b": 7, None: 9}, mixture) == {"a": 10, "b": 0, None: 18}
