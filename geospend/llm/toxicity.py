@@ -1,8 +1,9 @@
 """Toxicity scores, learned from confirmed toxic examples and unlabelled text.
 
 Moderation yields texts that are known to be toxic, but none that are known to be clean. The model
-is linear in the presence of terms (words and their beginnings), so a slur counts the same wherever
-it stands in a long text, and its weights can be read like a lexicon.
+is linear in how a text uses terms (words and their beginnings): at all, often, or densely. A slur
+thus counts wherever it stands in a long text, a word that is also used innocently counts once it
+piles up, and the weights can be read like a lexicon.
 """
 
 import math
@@ -32,6 +33,8 @@ from geospend.workspace import ship_with_tasks, store
 ship_with_tasks(__name__)
 
 THRESHOLD = 0.5
+# The ways to use a term, each with its least count and its least share of the text's words.
+USES = {"at all": (1, 0.0), "often": (4, 0.0), "densely": (2, 0.01)}
 
 _STEM_LENGTHS = range(3, 9)
 _WORD_END = "$"
@@ -44,22 +47,22 @@ class Training:
     """The bounds on what is fitted, and its regularisation.
 
     At most ``max_confirmed`` and ``max_unlabelled`` distinct texts take part, those with the
-    smallest hashes. Of their terms, at most ``max_terms`` become features. A term needs a log
-    likelihood ratio of ``min_evidence`` for being more frequent in confirmed texts, and an
+    smallest hashes. Of their uses of terms, at most ``max_terms`` become features. Each needs a
+    log likelihood ratio of ``min_evidence`` for being more frequent in confirmed texts, and an
     estimated share of ``min_precision`` of the texts that have it must be toxic.
     """
 
     max_confirmed: int = 20_000
     max_unlabelled: int = 40_000
     max_terms: int = 20_000
-    min_evidence: float = 5.0
+    min_evidence: float = 8.0
     min_precision: float = 0.6
     penalty: float = 5.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each term, and the margin of a text with none.
+    """A row of weights for each term, one for each of :data:`USES`, and the margin without any.
 
     A term that ends in ``$`` is a whole word; any other is the beginning of a longer word.
     """
@@ -70,7 +73,7 @@ class ToxicityModel:
 
     def score(self, text: Column) -> Column:
         """A score from 0 to 1 for a non-null text; higher is more likely toxic."""
-        terms, weights = self.terms, self.weights
+        terms, weights = self.terms, self.weights.ravel()
 
         def weigh(texts: pa.Array) -> pa.Array:
             sums = []
@@ -104,11 +107,15 @@ def train_toxicity_model(
     if not prior or not all(sizes):
         return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -math.inf)
 
-    chosen = _telling_terms(sample, *sizes, prior, training).toArrow()
-    terms = chosen["term"].combine_chunks()
-    # The weaker the evidence for a term, the more it takes to give it weight.
-    penalties = training.penalty / sizes[1] / chosen["evidence"].to_numpy() ** 2
-    return ToxicityModel(terms, *pu_learning.fit(_examples(sample, terms), prior, penalties))
+    chosen = _telling_uses(sample, *sizes, prior, training).toArrow()
+    coded = chosen["term"].combine_chunks().dictionary_encode()
+    terms = coded.dictionary
+    features = coded.indices.to_numpy() * len(USES) + chosen["use"].to_numpy()
+    # The weaker the evidence for a feature, the more it takes to give it weight.
+    penalties = np.zeros(len(terms) * len(USES))
+    penalties[features] = training.penalty / sizes[1] / chosen["evidence"].to_numpy() ** 2
+    weights, bias = pu_learning.fit(_examples(sample, terms, features), prior, penalties)
+    return ToxicityModel(terms, weights.reshape(-1, len(USES)), bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -143,46 +150,51 @@ def _sample(docs: DataFrame, bound: int, positive: bool) -> DataFrame:
     return hashed.where(F.col("hash") <= last).select("text", F.lit(positive).alias("positive"))
 
 
-def _telling_terms(
+def _telling_uses(
     sample: DataFrame, positives: int, unlabelled: int, total: int, prior: float, training: Training
 ) -> DataFrame:
-    """``term`` and ``evidence`` of the terms that mark the confirmed texts most clearly."""
+    """``term``, ``use`` and ``evidence`` of what marks the confirmed texts most clearly."""
 
     def count(batches: Batches) -> Batches:
         for batch in bounded(batches, "text"):
             rows, columns, terms = _term_matrix(batch["text"])
+            texts = np.bincount(columns)
+            seen = np.flatnonzero(texts)
             counts = {
-                name: np.bincount(columns[np.asarray(batch[name])[rows]], minlength=len(terms))
+                name: np.bincount(columns[np.asarray(batch[name])[rows]], None, len(texts))[seen]
                 for name in ("positive", "unlabelled")
             }
-            texts = np.bincount(columns, minlength=len(terms))
-            yield pa.record_batch({"term": terms, **counts, "texts": texts})
+            named = {"term": terms.take(seen // len(USES)), "use": seen % len(USES)}
+            yield pa.record_batch({**named, **counts, "texts": texts[seen]})
 
     def surprise(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
 
-    counts = sample.mapInArrow(count, "term string, positive long, unlabelled long, texts long")
+    schema = "term string, use long, positive long, unlabelled long, texts long"
+    counts = sample.mapInArrow(count, schema)
     hits, texts, share = F.sum("positive"), F.sum("texts"), positives / total
     evidence = surprise(hits, texts * share) + surprise(texts - hits, texts * (1 - share))
     precise = prior * hits / positives >= training.min_precision * F.sum("unlabelled") / unlabelled
-    rated = counts.groupBy("term").agg(evidence.alias("evidence"), precise.alias("precise"))
+    rated = counts.groupBy("term", "use").agg(evidence.alias("evidence"), precise.alias("precise"))
     telling = rated.where(F.col("precise") & (F.col("evidence") >= training.min_evidence))
-    return telling.orderBy(F.desc("evidence"), "term").limit(training.max_terms)
+    return telling.orderBy(F.desc("evidence"), "term", "use").limit(training.max_terms)
 
 
-def _examples(sample: DataFrame, terms: pa.Array) -> pu_learning.Examples:
-    """Collect which of the chosen terms each sampled text has."""
+def _examples(sample: DataFrame, terms: pa.Array, features: np.ndarray) -> pu_learning.Examples:
+    """Collect which of the chosen features each sampled text has."""
 
     def describe(batches: Batches) -> Batches:
         for batch in bounded(batches, "text"):
             rows, columns, _ = _term_matrix(batch["text"], terms)
-            offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
-            yield batch.drop_columns("text").append_column("terms", lists_of(columns, offsets))
+            chosen = np.isin(columns, features)
+            offsets = np.searchsorted(rows[chosen], np.arange(len(batch) + 1))
+            lists = lists_of(columns[chosen], offsets)
+            yield batch.drop_columns("text").append_column("features", lists)
 
     hashed = sample.select("text", F.xxhash64("text").alias("hash"), "positive", "unlabelled")
-    schema = "hash long, positive boolean, unlabelled boolean, terms array<int>"
+    schema = "hash long, positive boolean, unlabelled boolean, features array<int>"
     table = hashed.mapInArrow(describe, schema).toArrow().sort_by("hash")
-    lists = table["terms"].combine_chunks()
+    lists = table["features"].combine_chunks()
     return pu_learning.Examples(
         rows=pc.list_parent_indices(lists).to_numpy(),
         columns=lists.flatten().to_numpy(),
@@ -194,7 +206,22 @@ def _examples(sample: DataFrame, terms: pa.Array) -> pu_learning.Examples:
 def _term_matrix(
     texts: pa.Array, terms: pa.Array | None = None
 ) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The sorted, distinct (text, term) pairs, and the terms: the given ones, or all that occur."""
+    """The sorted (text, feature) pairs, and the terms: the given ones, or all that occur.
+
+    Features are numbered term by term, and within a term in the order of :data:`USES`.
+    """
+    pairs, n_words, terms = _occurrences(texts, terms)
+    starts, counts = runs(pairs)
+    rows, used = (pairs[starts] >> 32).astype(np.int32), pairs[starts].astype(np.int32)
+    least = np.column_stack([np.maximum(count, share * n_words) for count, share in USES.values()])
+    pair, use = np.nonzero(counts[:, None] >= np.ceil(least).astype(np.int32)[rows])
+    return rows[pair], used[pair] * len(USES) + use.astype(np.int32), terms
+
+
+def _occurrences(
+    texts: pa.Array, terms: pa.Array | None
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """``text << 32 | term`` for every occurrence, sorted; each text's word count; and the terms."""
     data, borders = flat_bytes(texts)
     split = pc.utf8_split_whitespace(cut_bytes(_FOLDED[data], borders).view(pa.string()))
     coded = split.flatten().dictionary_encode()
@@ -209,10 +236,9 @@ def _term_matrix(
 
     term_of = pc.index_in(forms, terms).fill_null(-1).to_numpy()
     term_of = term_of.reshape(1 + len(_STEM_LENGTHS), len(words)).T
-    per_word, uses = np.count_nonzero(term_of >= 0, axis=1), coded.indices.to_numpy()
-    places = ranges((np.cumsum(per_word) - per_word)[uses], per_word[uses])
-    pairs = np.repeat(pc.list_parent_indices(split).to_numpy() << 32, per_word[uses])
+    per_word, spoken = np.count_nonzero(term_of >= 0, axis=1), coded.indices.to_numpy()
+    places = ranges((np.cumsum(per_word) - per_word)[spoken], per_word[spoken])
+    pairs = np.repeat(pc.list_parent_indices(split).to_numpy() << 32, per_word[spoken])
     pairs |= term_of[term_of >= 0][places]
     pairs.sort()
-    pairs = pairs[runs(pairs)[0]]
-    return pairs >> 32, pairs.astype(np.int32), terms
+    return pairs, split.value_lengths().to_numpy(), terms

@@ -44,6 +44,17 @@ def test_odd_rows_are_scored_on_their_whole_text(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_a_word_with_innocent_uses_counts_only_where_it_piles_up(spark):
+    def text(number: int) -> str:
+        return prose(number, 60) + " gribble" * (3 if number % 5 == 0 else number % 2)
+
+    unlabelled = documents(spark, [(n, text(n)) for n in range(600)])
+    model = train_toxicity_model(unlabelled.where("doc_id % 15 = 0"), unlabelled, 0.2)
+    rows = [(n, text(n)) for n in range(1000, 1100)] + [(1, f"gribble {prose(1, 5000)} gribble")]
+    scored = score_toxicity(documents(spark, rows), model).collect()
+    assert {row.doc_id for row in scored if row.predicted} == set(range(1000, 1100, 5))
+
+
 def test_the_corrected_risk_does_not_go_negative_when_positives_can_be_memorised():
     positive = np.arange(400) < 40
     examples = pu_learning.Examples(np.arange(400), np.arange(400), positive, ~positive)
