@@ -14,7 +14,7 @@ ship_with_tasks(__name__)
 Batches = Iterator[pa.RecordBatch]
 
 # The text that a task works on at a time. Its arrays take some thirty times as much.
-_WORKING_BYTES = 3 << 20
+_WORKING_BYTES = 1 << 20
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 

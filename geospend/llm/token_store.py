@@ -52,6 +52,8 @@ _ADDRESS = ("shard", "attempt", "offset", "n_tokens", "start")
 _SLOT = np.dtype(
     {"names": ("fingerprint", *_ADDRESS), "formats": ("<i8", "<u4", "<u4", "<i8", "<u4", "<i8")}
 )
+# Every batch of texts costs one pass over the cache of words.
+_TEXT_BYTES_PER_BATCH = 3 << 20
 _TOKENS_PER_READ = 2 << 20
 # Ranges that are at most this many bytes apart are fetched in one request.
 _READ_GAP = 16 << 10
@@ -182,7 +184,7 @@ def _write_shards(
         task, encode, written = TaskContext.get(), text_encoder(definition), 0
         shard, attempt = task.partitionId(), task.taskAttemptId()
         with create_file(_file(folder, "ids", shard, attempt)) as file:
-            for batch in bounded(batches, "text"):
+            for batch in bounded(batches, "text", _TEXT_BYTES_PER_BATCH):
                 encoded = encode(batch["text"])
                 ids, borders = encoded.values.to_numpy(), encoded.offsets.to_numpy()
                 file.write(np.insert(ids.astype(f"<u{id_bytes}"), borders[1:], end_id))
