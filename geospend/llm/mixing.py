@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from geospend.frames import broadcast_if_small, join_null_safe
 from geospend.llm.documents import WORD, whole_text
-from geospend.workspace import materialize
+from geospend.workspace import materialize, store
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ def source_rates(sized: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weight = F.col("weight")
     cap = F.when(weight > 0, F.col("source_size") * float(mixture.max_rate)).otherwise(0.0)
-    sources = materialize(_with_weights(sources, mixture.weights).withColumn("cap", cap))
+    sources = store(_with_weights(sources, mixture.weights).withColumn("cap", cap), "sources")
     target = F.least("cap", weight * _level(sources, mixture.budget))
     rates = sources.select("source", "source_size", "weight", target.alias("target"))
     return rates.selectExpr("*", "coalesce(try_divide(target, source_size), 0) AS rate")
@@ -122,7 +122,7 @@ def _numbered(sources: DataFrame) -> DataFrame:
     """Each source's ``place`` from 0 in code point order: within its range, plus those before."""
     order = F.asc_nulls_last("source")
     ranged = sources.repartitionByRange(order).withColumn("range", F.spark_partition_id())
-    ranged = materialize(ranged)
+    ranged = store(ranged, "source-ranges")
     before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
     starts = ranged.groupBy("range").count().select("range", before.alias("before"))
     within = F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
