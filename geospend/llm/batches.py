@@ -1,5 +1,6 @@
 """Arrow and NumPy helpers for the work inside tasks."""
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,6 +17,8 @@ Batches = Iterator[pa.RecordBatch]
 # The text that a task works on at a time. Its arrays take some thirty times as much.
 _WORKING_BYTES = 1 << 20
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Up to the last word's end, or failing that up to the start of the last character.
+_SECTION = re.compile(rb".*\S(?=\s)|.+(?=[^\x80-\xbf])|.+", re.DOTALL)
 
 
 def limit_transfers(spark: SparkSession) -> None:
@@ -51,6 +54,30 @@ def bounded(
     pa.default_memory_pool().release_unused()
 
 
+def sections(
+    texts: pa.Array, max_bytes: int = _WORKING_BYTES
+) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Non-null texts in portions of at most ``max_bytes``, each with the numbers of its rows.
+
+    A longer text comes on its own, as consecutive sections that all have its row's number. They
+    end with a word, unless that word alone is too long. Cuts never depend on the other texts.
+    """
+    data, offsets = flat_bytes(texts)
+    for rows in portions(np.diff(offsets), max_bytes):
+        start, end = offsets[rows.start], offsets[rows.stop]
+        if end - start <= max_bytes:
+            yield np.arange(rows.start, rows.stop), texts[rows]
+            continue
+        while start < end:
+            section = data[start:end]
+            if len(section) > max_bytes:
+                section = section[: _SECTION.match(section[: max_bytes + 1].tobytes()).end()]
+            text = cut_bytes(section, np.array([0, len(section)])).view(pa.string())
+            yield np.array([rows.start]), text
+            start += len(section)
+    pa.default_memory_pool().release_unused()
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], column: str, min_rows: int = 1) -> Batches:
     """Rows that are sorted by an integer column, in batches that never split one of its values."""
     held: list[pa.RecordBatch] = []
