@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 
 from geospend.frames import broadcast_if_small
 from geospend.llm.exact_duplicates import exact_duplicates
+from geospend.llm.fill_in_middle import Infilling, fill_in_middle, restore_text
 from geospend.llm.minhash import Similarity
 from geospend.llm.mixing import plan_mixture
 from geospend.llm.near_duplicates import near_duplicates
 from geospend.llm.personal_data import BASE_KINDS, find_personal_data
 from geospend.llm.quality import judge_quality
+from geospend.llm.quality_classifier import score_quality, train_quality_model
 from geospend.llm.repeats import remove_repeats
 from geospend.llm.sentence_pieces import encode_pieces
 from geospend.llm.token_store import write_token_store
 from geospend.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from geospend.llm.url_filter import RULE_SCHEMA, build_rule_index, judge_urls
+from geospend.llm.whitening import fit_whitening, identity_error, is_usable, whiten
 from geospend.sources.tables import spread
-from geospend.workspace import scratch_folder
+from geospend.workspace import scratch_folder, store
 
 # Plain SQL that states what the queries of the same names return.
 SQL_FOLDER = Path(__file__).parent / "sql"
@@ -27,6 +30,10 @@ SQL_FOLDER = Path(__file__).parent / "sql"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
+GOOD_QUALITY = 0.3
+LINE_INFILLING = Infilling(percent=100, seed=7)
+# Embeddings are rounded down to this many steps per unit, and reduced to this many components.
+EMBEDDING_STEPS, COMPONENTS = 256, 4
 
 URL_RULES = (
     ("com", "/", "allow"),
@@ -88,8 +95,8 @@ def stored_tokens(
     """Each document's place and checksum, as fetched by key from a newly written token store."""
     folder = f"{scratch_folder(spark, 'tokens')}/store"
     vocabulary = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    store = write_token_store(read_documents(spark, data_dir), folder, vocabulary, END_OF_DOCUMENT)
-    fetched = store.fetch(store.keys(spark), raw_as="<u4")
+    tokens = write_token_store(read_documents(spark, data_dir), folder, vocabulary, END_OF_DOCUMENT)
+    fetched = tokens.fetch(tokens.keys(spark), raw_as="<u4")
     return fetched.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -145,3 +152,65 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality, its decisive passage, and whether it was held out."""
+    docs = read_documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out())
+    known = broadcast_if_small(labels.selectExpr("doc_id", "quality AS label"))
+    model = train_quality_model(docs.select("doc_id", "text").join(known, "doc_id"))
+    return score_quality(docs, model, GOOD_QUALITY).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        "predicted",
+        "n_passages",
+        "focus_byte",
+        "focus_weight",
+    )
+
+
+def infilled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's lines are rearranged, with digests of the result and of its reversal."""
+    restored = restore_text(F.col("text"), F.col("form"), LINE_INFILLING)
+    digests = {"output_sha256": F.sha2("text", 256), "restored_sha256": F.sha2(restored, 256)}
+    infilled = fill_in_middle(read_documents(spark, data_dir), LINE_INFILLING)
+    return infilled.withColumns(digests).drop("text")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rounded embedding's leading whitened components, fitted on the distinct ones.
+
+    ``deviation`` is the squared distance from the mean, times the square of the ``n`` distinct
+    vectors. It is exact, and null where it exceeds 64 bits.
+    """
+    vector = F.col("embedding")
+    steps = F.transform(vector, lambda entry: F.floor(entry.cast("double") * EMBEDDING_STEPS))
+    stored = spark.read.parquet(f"{data_dir}/embeddings.parquet").where(is_usable(vector))
+    rounded = stored.select("vec_id", steps.alias("embedding"))
+    distinct = store(rounded.select("embedding").distinct(), "distinct-vectors")
+    model = fit_whitening(distinct, COMPONENTS)
+    error = identity_error(whiten(distinct, model))
+
+    n = F.lit(model.n).cast("long")
+    exact_sums = [int(total) if abs(total) < 2**53 else None for total in model.sums]
+    gaps = F.zip_with(
+        vector,
+        F.lit(exact_sums).cast("array<long>"),
+        lambda entry, total: F.try_subtract(F.try_multiply(n, F.ifnull(entry, F.lit(0))), total),
+    )
+    deviation = F.aggregate(
+        gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
+    )
+    whitened = whiten(rounded.withColumn("deviation", deviation), model)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return whitened.select("*", F.posexplode(vector).alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
