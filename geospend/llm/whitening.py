@@ -239,7 +239,7 @@ def _scatter(blocks: _Blocks, mean: np.ndarray) -> np.ndarray:
 
 def _projected(blocks: _Blocks, whitening: Whitening) -> DataFrame:
     """The square of centred blocks, times a diagonal of copies of the whitening matrix."""
-    side, matrix = math.ceil(math.sqrt(blocks.parts * blocks.per_part)), whitening.matrix
+    side, matrix = math.ceil(math.sqrt(blocks.numbers)), whitening.matrix
 
     def copies(batches: Batches) -> Batches:
         for batch in batches:
