@@ -1,5 +1,6 @@
 """Days, fiscal years and Congresses."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -38,3 +39,9 @@ def congress_of(day: Column | str) -> Column:
 def congress_start(number: int) -> date:
     """The first day of a Congress."""
     return date(_CONGRESS_BASE_YEAR + 2 * number, 1, _CONGRESS_START_DAY)
+
+
+def in_years(years: Collection[int | None]) -> Column:
+    """Whether the column ``fiscal_year`` is one of these, in a form that prunes partitions."""
+    known = F.col("fiscal_year").isin([year for year in years if year is not None])
+    return known | F.isnull("fiscal_year") if None in years else known

@@ -2,17 +2,27 @@
 
 Every write goes to a new folder, ``<target>/v00000001`` and so on, and readers take the newest
 one that Spark has marked as committed. A job may therefore derive a table from its own last
-version, and a stopped write harms nothing. A target has one writer at a time.
+version, and a stopped write harms nothing. A target has one writer at a time. Replaced versions
+stay until :mod:`geospend.jobs.expiry` gives them up.
 """
 
-from collections.abc import Mapping
+import contextlib
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from geospend.schemas import NAD83
-from geospend.sources.files import has_partitions, mark_committed, next_version
+from geospend.sources.files import (
+    has_partitions,
+    make_own_folder,
+    mark_committed,
+    next_version,
+    write_text,
+)
 from geospend.sources.tables import PROPERTIES_KEY
 
+# Marks a version that stands for the whole table, unlike one that adds rows to earlier ones.
+REPLACES = "_REPLACES"
 _MARK_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -28,16 +38,43 @@ def with_properties(df: DataFrame, properties: Mapping[str, str] | None) -> Data
     return df.withMetadata(df.columns[0], {PROPERTIES_KEY: dict(properties)})
 
 
-def write_version(df: DataFrame, target: str, partition_by: str | None = None) -> str:
-    """Write the next version of a table as Snappy Parquet, and return its folder."""
-    spark = df.sparkSession
+@contextlib.contextmanager
+def new_version(spark: SparkSession, target: str, replaces: bool = True) -> Iterator[str]:
+    """The folder of a table's next version, which is committed if the block ends without error."""
     folder = next_version(spark, target)
-    writer = df.write.option(_MARK_OPTION, "false")
-    writer.parquet(folder, partitionBy=partition_by, compression="snappy")
-    if partition_by and not has_partitions(spark, folder):
-        # Without rows, a partitioned write leaves no file that could tell the columns.
-        df.limit(0).write.parquet(folder, "append", compression="snappy")
+    make_own_folder(spark, folder)
+    yield folder
+    if replaces:
+        write_text(spark, f"{folder}/{REPLACES}")
     mark_committed(spark, folder)
+
+
+def write_files(
+    df: DataFrame, folder: str, *partition_by: str, options: Mapping[str, object] | None = None
+) -> None:
+    """Write Snappy Parquet into an uncommitted version."""
+    writer = df.write.options(**options or {}).option(_MARK_OPTION, "false")
+    writer.parquet(folder, "append", list(partition_by), compression="snappy")
+
+
+def keep_columns_known(df: DataFrame, folder: str) -> None:
+    """Without rows, a partitioned write leaves no file that could tell the columns; add one."""
+    if not has_partitions(df.sparkSession, folder):
+        write_files(df.limit(0), folder)
+
+
+def write_version(
+    df: DataFrame,
+    target: str,
+    partition_by: str | None = None,
+    replaces: bool = False,
+    options: Mapping[str, object] | None = None,
+) -> str:
+    """Write the next version of a table, and return its folder."""
+    with new_version(df.sparkSession, target, replaces) as folder:
+        write_files(df, folder, *filter(None, [partition_by]), options=options)
+        if partition_by:
+            keep_columns_known(df, folder)
     return folder
 
 
@@ -46,10 +83,12 @@ def write_table(
     target: str,
     properties: Mapping[str, str] | None = None,
     partition_by: str | None = None,
+    options: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Replace a table with ``df``, and return its rows as stored. Partitions are of an integer."""
     df = with_properties(df, properties)
-    stored = df.sparkSession.read.schema(df.schema).parquet(write_version(df, target, partition_by))
+    folder = write_version(df, target, partition_by, replaces=True, options=options)
+    stored = df.sparkSession.read.schema(df.schema).parquet(folder)
     return stored.select(*(f"`{name}`" for name in df.columns)) if partition_by else stored
 
 

@@ -3,13 +3,18 @@
 import contextlib
 import re
 import uuid
+from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Both a glob and a regular expression.
 _VERSION_NAME = "v" + "[0-9]" * 8
 _COMMIT_MARK = "/_SUCCESS"
 
+# The folders that this run has created. Nothing outside them is ever removed.
+_made_in_this_run: set[str] = set()
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with the scheme and authority that Spark would give it."""
@@ -17,6 +22,25 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """Where an existing path really lies, once mount tables such as ``viewfs`` are applied."""
+    file_system, location = _locate(spark, path)
+    try:
+        return file_system.resolvePath(location).toString()
+    except Py4JJavaError:
+        return qualified(spark, path)
+
+
+def entries(spark: SparkSession, path: str) -> Iterator[tuple[str, bool, int, int]]:
+    """What a folder holds, page by page: path, whether it is a folder, bytes and microseconds."""
+    file_system, location = _locate(spark, path)
+    found = file_system.listStatusIterator(location)
+    while found.hasNext():
+        entry = found.next()
+        modified_at = entry.getModificationTime() * 1000
+        yield entry.getPath().toString(), not entry.isFile(), entry.getLen(), modified_at
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _locate(spark, path)
@@ -27,7 +51,7 @@ def parquet_size(spark: SparkSession, file: str) -> tuple[int, int]:
     """The numbers of row groups and of rows in a Parquet file's footer."""
     _, location = _locate(spark, file)
     opener = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
-    with contextlib.closing(opener.open(spark._jsc.hadoopConfiguration(), location)) as reader:
+    with contextlib.closing(opener.open(_settings(spark), location)) as reader:
         return reader.getRowGroups().size(), reader.getRecordCount()
 
 
@@ -37,6 +61,59 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_own_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that does not exist yet, and that this run may therefore remove again."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    _made_in_this_run.add(file_system.makeQualified(location).toString())
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this run has made it or one above it, and tell whether that is so."""
+    file_system, location = _locate(spark, path)
+    names = file_system.makeQualified(location).toString().split("/")
+    if _made_in_this_run.isdisjoint("/".join(names[:end]) for end in range(len(names) + 1)):
+        return False
+    if not file_system.delete(location, True) and file_system.exists(location):
+        raise OSError(f"could not remove {path}")
+    return True
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path on the same storage, and make its parent if need be."""
+    (file_system, old), (_, new) = _locate(spark, path), _locate(spark, new_path)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
+def copy_file(spark: SparkSession, path: str, new_path: str) -> None:
+    """Stream one file to another place, on any storage."""
+    places = *_locate(spark, path), *_locate(spark, new_path)
+    _java(spark, "org.apache.hadoop.fs.FileUtil").copy(*places, False, _settings(spark))
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with contextlib.closing(file_system.create(location)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with contextlib.closing(file_system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
 def has_partitions(spark: SparkSession, folder: str) -> bool:
     """Whether a folder has subfolders named ``column=value``."""
     file_system, pattern = _locate(spark, f"{folder}/*=*")
@@ -45,8 +122,7 @@ def has_partitions(spark: SparkSession, folder: str) -> bool:
 
 def mark_committed(spark: SparkSession, folder: str) -> None:
     """Leave the mark by which readers know that a version is complete."""
-    file_system, location = _locate(spark, folder + _COMMIT_MARK)
-    file_system.create(location).close()
+    write_text(spark, folder + _COMMIT_MARK)
 
 
 def make_session_folder(spark: SparkSession, parent: str, label: str) -> str:
@@ -58,6 +134,21 @@ def make_session_folder(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+def version_folder(target: str, number: int) -> str:
+    """The folder of a target's version."""
+    return f"{target}/v{number:08d}"
+
+
+def version_number(folder: str) -> int:
+    """The reverse of :func:`version_folder`."""
+    return int(folder.rpartition("v")[2])
+
+
+def all_versions(spark: SparkSession, target: str) -> list[str]:
+    """The version folders of a target, oldest first, with stopped and running writes."""
+    return _versions(spark, target)
+
+
 def finished_versions(spark: SparkSession, target: str) -> list[str]:
     """The version folders of a target whose write was committed, oldest first."""
     return _versions(spark, target, holding=_COMMIT_MARK)
@@ -72,8 +163,7 @@ def latest_version(spark: SparkSession, target: str) -> str | None:
 def next_version(spark: SparkSession, target: str) -> str:
     """The folder for a target's next write. Folders of stopped writes are passed over."""
     taken = _versions(spark, target)
-    number = int(taken[-1].rpartition("/v")[2]) + 1 if taken else 1
-    return f"{target}/v{number:08d}"
+    return version_folder(target, version_number(taken[-1]) + 1 if taken else 1)
 
 
 def readable_path(spark: SparkSession, path: str) -> str:
@@ -96,7 +186,12 @@ def _versions(spark: SparkSession, target: str, holding: str = "") -> list[str]:
 
 def _locate(spark: SparkSession, path: str):
     location = _java(spark, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(_settings(spark)), location
+
+
+def _settings(spark: SparkSession):
+    """Hadoop's settings as the session's own readers have them, with those made at run time."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
 
 
 def _java(spark: SparkSession, class_name: str):

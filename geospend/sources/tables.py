@@ -1,17 +1,78 @@
 """Parquet tables: the inputs in a data folder, and the outputs of earlier jobs."""
 
-from collections.abc import Sequence
+import itertools
+import json
+import re
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from geospend.frames import union_all
 from geospend.schemas import INPUT_SCHEMAS
-from geospend.sources.files import finished_versions, latest_version, parquet_size, readable_path
+from geospend.sources.files import (
+    exists,
+    finished_versions,
+    latest_version,
+    parquet_size,
+    read_text,
+    readable_path,
+    version_folder,
+)
 
 PROPERTIES_KEY = "table_properties"
 STAMP_PROPERTY = "last_modified_date"
+# The column through which a writer's notes pass. It is null in a table's rows, and never shown.
+NOTE = "_note"
+YEAR_LIST = "_years.json"
+# A table's subfolder with one empty file, named like its folder, for each expired version.
+EXPIRED = "_expired"
+
+Year = int | None
+
+
+class ExpiredVersion(FileNotFoundError):
+    """A version was given up, and its rows may be gone."""
+
+
+@dataclass(frozen=True)
+class YearList:
+    """What a version of a table by fiscal year consists of; see :mod:`geospend.sinks.yearly`.
+
+    Every year has the signature of what it was made from and, if it has rows, a folder below the
+    ``table``, which may be that of an earlier version.
+    """
+
+    table: str
+    schema: StructType
+    signatures: dict[Year, str]
+    folders: dict[Year, str]
+
+    @classmethod
+    def of(cls, spark: SparkSession, version: str | None) -> "YearList | None":
+        """The list in a version's folder, if it has one."""
+        if version is None or not exists(spark, f"{version}/{YEAR_LIST}"):
+            return None
+        stored = json.loads(read_text(spark, f"{version}/{YEAR_LIST}"))
+        table, schema = version.rpartition("/")[0], StructType.fromJson(stored["schema"])
+        return cls(table, schema, dict(stored["signatures"]), dict(stored["folders"]))
+
+    def to_json(self) -> str:
+        """The form that :meth:`of` reads."""
+        years = {"signatures": [*self.signatures.items()], "folders": [*self.folders.items()]}
+        return json.dumps({"schema": self.schema.jsonValue(), **years})
+
+    def paths(self, years: Iterable[Year] | None = None) -> list[str]:
+        """The folders of some years, by default of all."""
+        wanted = self.folders.keys() if years is None else self.folders.keys() & years
+        return [f"{self.table}/{self.folders[year]}" for year in wanted]
+
+    def read(self, spark: SparkSession, years: Iterable[Year] | None = None) -> DataFrame:
+        """The rows of some years, by default of all."""
+        return read_partitions(spark, self.schema, self.paths(years))
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,11 +81,32 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """The newest finished version of a table, or a plain Parquet file or folder."""
-    folder = readable_path(spark, path)
-    if schema is None:
-        return _read_folder(spark, folder)
-    return spark.read.schema(schema).parquet(folder)
+    """A table's newest finished version, the version in a folder, or plain Parquet."""
+    if version := re.fullmatch(r"(.+)/v([0-9]{8})/?", path):
+        path = kept_version(spark, version[1], int(version[2]))
+    return _read_folder(spark, readable_path(spark, path), schema)
+
+
+def kept_version(spark: SparkSession, table: str, number: int) -> str:
+    """The folder of a finished version. Raises :class:`ExpiredVersion` if it was given up."""
+    if exists(spark, version_folder(f"{table}/{EXPIRED}", number)):
+        raise ExpiredVersion(f"version {number} of {table} has expired")
+    if (folder := version_folder(table, number)) not in finished_versions(spark, table):
+        raise FileNotFoundError(f"{table} has no finished version {number}")
+    return folder
+
+
+def read_partitions(spark: SparkSession, schema: StructType, folders: Iterable[str]) -> DataFrame:
+    """The rows of ``column=value`` folders from several writes. Any missing file is an error."""
+
+    def root(folder: str) -> str:
+        return re.sub(r"(/[^/=]+=[^/]+)+$", "", folder)
+
+    parts = [
+        spark.read.schema(schema).options(basePath=base, ignoreMissingFiles=False).parquet(*some)
+        for base, some in itertools.groupby(sorted(folders), root)
+    ]
+    return union_all(parts).to(schema) if parts else spark.createDataFrame([], schema).limit(0)
 
 
 def read_table_if_finished(spark: SparkSession, path: str) -> DataFrame | None:
@@ -66,10 +148,10 @@ def table_properties(table: DataFrame) -> dict[str, str]:
     return table.schema[0].metadata.get(PROPERTIES_KEY, {})
 
 
-def latest_property(spark: SparkSession, path: str, name: str) -> str | None:
-    """A property of a table's newest finished version; None if either is missing."""
+def latest_properties(spark: SparkSession, path: str) -> dict[str, str]:
+    """The properties of a table's newest finished version; none if there is no such version."""
     table = read_table_if_finished(spark, path)
-    return None if table is None else table_properties(table).get(name)
+    return {} if table is None else table_properties(table)
 
 
 def inputs_digest(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
@@ -86,8 +168,16 @@ def table_stamp(table: DataFrame) -> date | None:
     return date.fromisoformat(stamp) if stamp else None
 
 
-def _read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    table = spark.read.parquet(folder)
+def _read_folder(
+    spark: SparkSession, folder: str, schema: StructType | str | None = None
+) -> DataFrame:
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if years := YearList.of(spark, folder):
+        return read_partitions(spark, schema or years.schema, years.paths())
+    reader = spark.read.option("ignoreMissingFiles", False)
+    if schema:
+        return reader.schema(schema).parquet(folder)
+    table = reader.parquet(folder).drop(NOTE)
     # A partition column that is null throughout comes back without a type.
     untyped = {name: table[name].cast("int") for name, kind in table.dtypes if kind == "void"}
     return table.withColumns(untyped) if untyped else table

@@ -1,5 +1,6 @@
 """File access from inside tasks, which have no JVM to ask and so go through Arrow."""
 
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -10,6 +11,15 @@ from geospend.workspace import ship_with_tasks
 ship_with_tasks(__name__)
 
 
+class Entry(NamedTuple):
+    """A file or folder. Its time is in microseconds since 1970."""
+
+    uri: str
+    is_folder: bool
+    bytes: int
+    modified_at: int
+
+
 def arrow_path(uri: str) -> tuple[pa.fs.FileSystem, str]:
     """The Arrow file system and path for a qualified Hadoop path."""
     scheme, _, rest = uri.partition(":")
@@ -19,6 +29,30 @@ def arrow_path(uri: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
 
 
+def can_reach(uri: str) -> bool:
+    """Whether Arrow knows the storage of an existing path, and is let in."""
+    try:
+        file_system, path = arrow_path(uri)
+        return file_system.get_file_info(path).type != pa.fs.FileType.NotFound
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def entries_at(uri: str) -> list[Entry]:
+    """What a folder holds, hidden names included; for a file, itself; and nothing if neither."""
+    file_system, path = arrow_path(uri)
+    if (own := file_system.get_file_info(path)).is_file:
+        return [Entry(uri, False, own.size, own.mtime_ns // 1000)]
+    found = file_system.get_file_info(pa.fs.FileSelector(path, allow_not_found=True))
+    return [
+        Entry(f"{uri}/{info.base_name}", False, info.size, info.mtime_ns // 1000)
+        if info.is_file
+        else Entry(f"{uri}/{info.base_name}", True, 0, 0)
+        for info in found
+        if info.is_file or info.type == pa.fs.FileType.Directory
+    ]
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading by ranges."""
     file_system, path = arrow_path(uri)

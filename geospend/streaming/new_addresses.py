@@ -8,7 +8,7 @@ from geospend.operators.geocoding import INDEX_KEY, address_index, look_up_disti
 from geospend.schemas import ADDRESS, RECIPIENT_ADDRESS, text_schema
 from geospend.sinks.tables import write_table
 from geospend.sources.files import exists, latest_version
-from geospend.sources.tables import latest_property
+from geospend.sources.tables import latest_properties
 from geospend.streaming.runner import start
 from geospend.workspace import materialize_in_buckets
 
@@ -36,7 +36,7 @@ def geocode_new_addresses(
     index = materialize_in_buckets(address_index(usable_points(address_points)), INDEX_KEY)
 
     def append(unseen: DataFrame, batch_id: int) -> None:
-        if latest_property(spark, target, "batch") == str(batch_id):
+        if latest_properties(spark, target).get("batch") == str(batch_id):
             # The batch still has to run, or its addresses would be missing from the state.
             unseen.write.format("noop").mode("append").save()
         else:

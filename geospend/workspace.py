@@ -2,18 +2,21 @@
 
 import contextlib
 import sys
+import weakref
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from geospend.sources.files import make_session_folder
+from geospend.sources.files import make_own_folder, make_session_folder, remove_own_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_stored_in: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -38,6 +41,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def measured[T](df: DataFrame, action: Callable[[DataFrame], T], *totals: Column) -> tuple[T, dict]:
+    """Run an ``action`` that writes ``df``, and take named aggregates of its rows on the way."""
+    observation = Observation()
+    return action(df.observe(observation, *totals)), observation.get
+
+
 def materialize_in_buckets(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like :func:`materialize`, but later joins on ``keys`` neither shuffle nor sort these rows."""
     # An adaptive plan would not tell the checkpoint how it is partitioned.
@@ -53,9 +62,19 @@ def store(df: DataFrame, label: str, options: Mapping[str, str] | None = None) -
     """
     spark = df.sparkSession
     folder = f"{scratch_folder(spark, label)}/rows"
+    make_own_folder(spark, folder)
     with _setting(spark, _SHUFFLE_CLEANUP, "true"):
-        df.write.options(**options or {}).parquet(folder, compression="zstd")
-    return spark.read.schema(df.schema).parquet(folder)
+        df.write.options(**options or {}).parquet(folder, "append", compression="zstd")
+    stored = spark.read.schema(df.schema).parquet(folder)
+    _stored_in[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of :func:`store` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if folder := _stored_in.pop(table, None):
+            remove_own_folder(table.sparkSession, folder)
 
 
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
