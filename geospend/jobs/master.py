@@ -5,25 +5,33 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geospend.jobs.intake import report_skipped, write_transactions
 from geospend.operators.archives import latest_snapshot, mark_current
-from geospend.operators.cleaning import clean_transactions, with_fiscal_year, with_typed_values
-from geospend.sinks.exports import write_csv
-from geospend.sinks.tables import write_table, write_version
-from geospend.sources.archives import list_archives, list_members, parse_members
-from geospend.sources.tables import STAMP_PROPERTY, read_table_if_finished, table_stamp
+from geospend.operators.cleaning import with_fiscal_year, with_typed_values
+from geospend.sinks.tables import new_version, with_properties, write_table, write_version
+from geospend.sources.archives import list_archives, list_members
+from geospend.sources.tables import STAMP_PROPERTY, read_table, read_table_if_finished, table_stamp
 from geospend.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
 
 def build_master(
-    spark: SparkSession, source: str, target: str, rebuild: bool = False, current_only: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    rebuild: bool = False,
+    current_only: bool = False,
+    trust_width: bool = False,
 ) -> DataFrame:
     """Turn the ZIP archives under ``source`` into the cleaned table of domestic transactions.
 
     All archives are read, or with ``current_only`` just the newest of each feed and fiscal year.
     The table is stamped with the latest date in their names. A finished ``target`` is left alone
     unless ``rebuild`` is set. Skipped archives and members are listed in ``<target>/skipped``.
+
+    Faulty records are taken in as far as they go, and their verbatim text is kept with the table.
+    With ``trust_width``, a quote is also stray if it joins two lines that each have all fields.
     """
     finished = None if rebuild else read_table_if_finished(spark, target)
     if finished is not None:
@@ -33,14 +41,19 @@ def build_master(
     archives = list_archives(spark, source)
     if current_only:
         archives = mark_current(archives, "path").where("is_current")
-    parsed, stamp = concurrently(
-        spark, lambda: parse_members(list_members(archives)), lambda: latest_snapshot(archives)
+    members, stamp = concurrently(
+        spark, lambda: list_members(archives), lambda: latest_snapshot(archives)
     )
-    report_skipped(parsed.members, f"{target}/skipped")
-    transactions = clean_transactions(parsed.records.drop("path"))
-    master = write_master(transactions, target, {STAMP_PROPERTY: str(stamp)} if stamp else {})
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        properties = {STAMP_PROPERTY: str(stamp)} if stamp else {}
+        return with_properties(with_fiscal_year(rows.drop("path")), properties)
+
+    with new_version(spark, target) as folder:
+        notes = write_transactions(members, folder, arrange, trust_width=trust_width)
+        report_skipped(notes.members, f"{target}/skipped")
     log.info("wrote %s; last modified date: %s", target, stamp)
-    return master
+    return read_table(spark, target)
 
 
 def write_master(
@@ -50,15 +63,6 @@ def write_master(
     return write_table(with_fiscal_year(transactions), target, properties, "fiscal_year")
 
 
-def report_skipped(members: DataFrame, target: str) -> None:
-    """List the archives and members that are not read, or whose unclosed quote had to be closed."""
-    status = "if(unclosed_quotes > 0, 'read_with_unclosed_quote', status) AS status"
-    skipped = members.selectExpr("path", "member", status).where("status != 'read'")
-    if counts := dict(skipped.groupBy("status").count().collect()):
-        folder = write_csv(skipped.hint("rebalance"), target)
-        log.warning("not read as they stand: %s; see %s", counts, folder)
-
-
 def type_transactions(transactions: DataFrame, quarantine: str) -> DataFrame:
     """Add typed amounts and days. Rows with unreadable values stay, and go to quarantine too."""
     typed = with_typed_values(transactions)

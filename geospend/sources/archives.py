@@ -1,25 +1,27 @@
 """Folders of ZIP archives whose members are delimited text.
 
 Archives can be many gigabytes, so tasks open them by path; their bytes never become a column
-value. The unit of work is the member, and each is unpacked and parsed once, by its own header.
+value. The unit of work is the member. Each is parsed once, by its own header, and gives its records
+only after its checksum has passed, so they can go straight on to a filter and a writer. What there
+is to say about members and faulty records travels along as *notes*, in rows of their own.
 """
 
 import itertools
-from collections.abc import Iterator
+import json
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from operator import itemgetter
 from zipfile import ZipFile, ZipInfo
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from geospend.frames import broadcast_if_small
 from geospend.schemas import PUBLISHED_COLUMNS, text_schema
-from geospend.sources.files import exists, qualified
-from geospend.sources.task_files import arrow_path
+from geospend.sources.csv_blocks import BLOCK_BYTES
+from geospend.sources.folders import Batches, list_files, within_reach
+from geospend.sources.tables import NOTE
 from geospend.sources.zip_members import DamagedArchive, MemberLayout, MemberReader, open_archive
 from geospend.workspace import materialize, ship_with_tasks, store
 
@@ -51,15 +53,14 @@ NULL_TOKENS = (
 )
 CONTRACT_MEMBERS = MemberLayout(PUBLISHED_COLUMNS, null_values=NULL_TOKENS)
 
-LISTING_SCHEMA = "path string, uri string, modified_at timestamp"
+NOTE_SCHEMA = f"{NOTE} struct<facts string, raw string>"
+FAULT_COUNTS = ("stray_quotes", "short_records", "long_records")
 
 # The unpacked bytes that one task should take on at least and at most.
-_MIN_TASK_BYTES = 1 << 20
-_MAX_TASK_BYTES = 256 << 20
+MIN_TASK_BYTES = 1 << 20
+MAX_TASK_BYTES = 256 << 20
 # Opening a member costs about as much as parsing this many bytes.
 _OPENING_BYTES = 64 << 10
-# Staged blocks are large values. Small row groups let many tasks share one member's.
-STAGING_OPTIONS = {"parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "1"}
 
 _MEMBERS = pa.schema(
     {
@@ -69,41 +70,46 @@ _MEMBERS = pa.schema(
         "member_no": pa.int32(),
         "bytes": pa.int64(),
         "status": pa.string(),
-        "records": pa.int64(),
-        "missing_columns": pa.int32(),
-        "null_values": pa.int64(),
-        "unclosed_quotes": pa.int32(),
     }
 )
-_STAGED = _MEMBERS.append(pa.field("block", pa.binary()))
-
-Batches = Iterator[pa.RecordBatch]
+_NOTE = pa.struct({"facts": pa.string(), "raw": pa.string()})
+_MEMBER_FACTS = (
+    "path string, member string, member_no int, status string, records long, missing_columns int, "
+    "null_values long, stray_quotes long, short_records long, long_records long"
+)
+_FAULT_FACTS = (
+    "path string, member string, record_no long, fault string, fields int, header_fields int"
+)
 
 
 @dataclass(frozen=True)
 class ParsedMembers:
-    """The ``members`` with their final status and counts, and the ``records`` of those read."""
+    """The stored result of :func:`scan_members`, or just its notes."""
 
-    members: DataFrame
-    records: DataFrame
+    scanned: DataFrame
 
+    @property
+    def records(self) -> DataFrame:
+        """The records of the members that were read, faulty ones included, with their ``path``."""
+        return self.scanned.where(F.isnull(NOTE)).drop(NOTE)
 
-def list_files(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
-    """Each file with that ending under ``root``: relative ``path``, ``uri`` and ``modified_at``.
+    @property
+    def members(self) -> DataFrame:
+        """Every member with its final ``status``, and with counts if that is ``read``."""
+        notes = self.scanned.where(f"{NOTE}.facts IS NOT NULL AND {NOTE}.raw IS NULL")
+        return notes.select(F.inline(F.array(F.from_json(f"{NOTE}.facts", _MEMBER_FACTS))))
 
-    Unlike Spark's file sources, this also finds empty files and hidden names (``_x``, ``.x``).
-    """
-    return spark.createDataFrame(_listing(spark, root, suffix))
+    @property
+    def faults(self) -> DataFrame:
+        """Every record with a stray quote or the wrong number of fields, with its ``raw`` text."""
+        notes = self.scanned.where(f"{NOTE}.raw IS NOT NULL")
+        facts = F.inline(F.array(F.from_json(f"{NOTE}.facts", _FAULT_FACTS)))
+        return notes.select(facts, f"{NOTE}.raw")
 
 
 def list_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Like :func:`list_files`, for ``.zip`` files only. Finding none is an error."""
-    if not exists(spark, root):
-        raise FileNotFoundError(f"archive folder {root} does not exist")
-    listing = _listing(spark, root, ARCHIVE_SUFFIX)
-    if not listing.num_rows:
-        raise FileNotFoundError(f"no {ARCHIVE_SUFFIX} file under {root}")
-    return spark.createDataFrame(listing)
+    """The ``.zip`` files in all subfolders of ``root``. Finding none is an error."""
+    return list_files(spark, root, ARCHIVE_SUFFIX, required=True)
 
 
 def list_members(archives: DataFrame, layout: MemberLayout = CONTRACT_MEMBERS) -> DataFrame:
@@ -119,58 +125,71 @@ def list_members(archives: DataFrame, layout: MemberLayout = CONTRACT_MEMBERS) -
             yield pa.RecordBatch.from_pylist(members, _MEMBERS)
 
     cores = archives.sparkSession.sparkContext.defaultParallelism
-    dealt = archives.select("path", "uri").repartition(cores)
+    dealt = within_reach(archives).select("path", "uri").repartition(cores)
     return materialize(dealt.mapInArrow(read_directories, from_arrow_schema(_MEMBERS)))
 
 
-def parse_members(
+def scan_members(
     members: DataFrame, layout: MemberLayout = CONTRACT_MEMBERS, keep_records: bool = True
-) -> ParsedMembers:
-    """Parse the listed ``members`` that have no status yet.
-
-    They become ``read``, ``no_columns`` (no header that names a wanted column) or ``bad_member``
-    (unpacking or the checksum fails). The checksum comes last, so parsed blocks are staged in the
-    shared folder under their member's name, and only those of sound members are passed on. That
-    also spreads a huge member, which only one task can unpack, over the cluster.
+) -> DataFrame:
+    """The records of the listed ``members`` with their ``path``, and rows that hold only a note.
+
+    There is a note on every member and on every faulty record. Members without a status become
+    ``read``, ``no_columns`` (no header that names a wanted column) or ``bad_member`` (unpacking or
+    the checksum fails). Nothing is stored, so write the result once and give that to
+    :class:`ParsedMembers`. Only the records of a member that is too large for one task are
+    shuffled, to spread the work that follows.
     """
-    names = ["path", *layout.columns]
-    block_schema = pa.schema(dict.fromkeys(layout.columns, pa.string()))
+    columns = layout.columns if keep_records else ()
+    schema = pa.schema({"path": pa.string(), **dict.fromkeys(columns, pa.string()), NOTE: _NOTE})
+
+    def as_records(path: str, records: pa.RecordBatch) -> pa.RecordBatch:
+        paths, no_notes = pa.repeat(path, len(records)), pa.nulls(len(records), _NOTE)
+        return pa.record_batch([paths, *records.columns, no_notes], schema=schema)
+
+    def as_notes(notes: list[dict]) -> pa.RecordBatch:
+        texts = [(json.dumps(note | {"raw": None}), note.get("raw")) for note in notes]
+        empty = [pa.nulls(len(notes), pa.string())] * (len(schema) - 1)
+        return pa.record_batch([*empty, pa.array(texts, _NOTE)], schema=schema)
+
+    def parse(rows: list[dict]) -> Batches:
+        for row, archive, member in _opened([row for row in rows if row["status"] is None]):
+            reader = MemberReader(archive, member, layout)
+            origin = {"path": row["path"], "member": row["member"]}
+            try:
+                for records, faults in reader.records():
+                    if keep_records:
+                        yield as_records(row["path"], records)
+                    if faults:
+                        yield as_notes([origin | fault._asdict() for fault in faults])
+                row.update(reader.counts, status="read" if reader.counts else "no_columns")
+            except DamagedArchive:
+                row.update(status="bad_member")
+        yield as_notes(rows)
+
+    def scanned(some: DataFrame) -> DataFrame:
+        def scan(batches: Batches) -> Batches:
+            return _gathered(part for batch in batches for part in parse(batch.to_pylist()))
+
+        return some.mapInArrow(scan, from_arrow_schema(schema))
+
+    ordinary, oversized, tasks_for_oversized = _packed_by_bytes(members, set_apart=keep_records)
+    if not tasks_for_oversized:
+        return scanned(ordinary)
+    return scanned(ordinary).union(scanned(oversized).repartition(tasks_for_oversized))
 
-    def parse(batches: Batches) -> Batches:
-        for batch in batches:
-            rows = batch.to_pylist()
-            for row, archive, member in _opened([row for row in rows if row["status"] is None]):
-                reader = MemberReader(archive, member, layout)
-                try:
-                    for block in reader.records():
-                        if keep_records:
-                            staged_row = row | {"block": block.serialize().to_pybytes()}
-                            yield pa.RecordBatch.from_pylist([staged_row], _STAGED)
-                    row.update(reader.counts, status="read" if reader.counts else "no_columns")
-                except DamagedArchive:
-                    row.update(status="bad_member")
-            yield pa.RecordBatch.from_pylist(rows, _STAGED)
-
-    def unpack(batches: Batches) -> Batches:
-        for batch in batches:
-            blocks = [pa.ipc.read_record_batch(x.as_buffer(), block_schema) for x in batch["block"]]
-            paths = (pa.repeat(path, len(block)) for path, block in zip(batch["path"], blocks))
-            yield pa.concat_batches(blocks).add_column(0, "path", pa.concat_arrays(paths))
 
-    parsed = _packed_by_bytes(members).mapInArrow(parse, from_arrow_schema(_STAGED))
-    staged = store(parsed, "members", STAGING_OPTIONS)
-    settled = staged.where("status IS NOT NULL").drop("block")
-    damaged = broadcast_if_small(settled.where("status = 'bad_member'"))
-    sound = staged.where("status IS NULL").join(damaged, ["uri", "member_no"], "left_anti")
-    records = sound.select("path", "block").mapInArrow(unpack, text_schema(names))
-    return ParsedMembers(settled, records)
+def parse_members(
+    members: DataFrame, layout: MemberLayout = CONTRACT_MEMBERS, keep_records: bool = True
+) -> ParsedMembers:
+    """Scan the listed ``members`` into the shared folder, to look at the result in several ways."""
+    return ParsedMembers(store(scan_members(members, layout, keep_records), "members"))
 
 
 def member_report(archives: DataFrame, layout: MemberLayout = CONTRACT_MEMBERS) -> DataFrame:
-    """What can be read, is skipped or is missing in each member of the listed ``archives``."""
-    members = parse_members(list_members(archives, layout), layout, keep_records=False).members
-    shown = ("path", "member", "status", "records", "missing_columns", "null_values")
-    return members.where("status != 'no_members'").select(*shown, "unclosed_quotes")
+    """What can be read, is skipped, missing or faulty in each member of the listed ``archives``."""
+    notes = scan_members(list_members(archives, layout), layout, keep_records=False)
+    return ParsedMembers(notes).members.where("status != 'no_members'").drop("member_no")
 
 
 def read_zipped_text(spark: SparkSession, root: str, layout: MemberLayout) -> DataFrame:
@@ -182,30 +201,11 @@ def read_zipped_text(spark: SparkSession, root: str, layout: MemberLayout) -> Da
                 members = filter(layout.wants, archive.infolist())
                 readers = [MemberReader(archive, member, layout) for member in members]
                 for reader in readers:
-                    yield from reader.records()
+                    yield from (block.rows for block in reader.records())
             if {reader.counts.get("missing_columns") for reader in readers} != {0}:
                 raise ValueError(f"{uri} must hold {layout.suffix} files with {layout.columns}")
 
-    return list_archives(spark, root).mapInArrow(read, text_schema(layout.columns))
-
-
-def _listing(spark: SparkSession, root: str, suffix: str) -> pa.Table:
-    uri = qualified(spark, root)
-    file_system, location = arrow_path(uri)
-    found = [file_system.get_file_info(location)]
-    if found[0].is_file:
-        uri, location = uri.rpartition("/")[0], location.rpartition("/")[0]
-    else:
-        everything = pa.fs.FileSelector(location, allow_not_found=True, recursive=True)
-        found = file_system.get_file_info(everything)
-    files = [file for file in found if file.is_file and file.path.endswith(suffix)]
-    paths = [file.path.removeprefix(location).lstrip("/") for file in files]
-    columns = {
-        "path": pa.array(paths, pa.string()),
-        "uri": pa.array([f"{uri.rstrip('/')}/{path}" for path in paths], pa.string()),
-        "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
-    }
-    return pa.table(columns).sort_by("path")
+    return within_reach(list_archives(spark, root)).mapInArrow(read, text_schema(layout.columns))
 
 
 def _members_of(row: dict, layout: MemberLayout) -> list[dict]:
@@ -227,16 +227,45 @@ def _members_of(row: dict, layout: MemberLayout) -> list[dict]:
     return [row | member for member in described or [{"status": "no_members"}]]
 
 
-def _packed_by_bytes(members: DataFrame) -> DataFrame:
-    """Deal the members out in their order, so that tasks get about equally many bytes."""
-    cost = F.when(F.isnull("status"), F.col("bytes") + _OPENING_BYTES).otherwise(0)
-    total = members.select(F.sum(F.least(cost, F.lit(_MAX_TASK_BYTES)))).first()[0] or 0
-    share = total // members.sparkSession.sparkContext.defaultParallelism + 1
-    task_bytes = min(max(share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
-    cost = F.least(cost, F.lit(task_bytes))
-    before = F.sum(cost).over(Window.orderBy("uri", "member_no")) - cost
-    numbered = members.withColumn("task", F.floor(before / task_bytes).cast("int"))
-    return numbered.repartitionById(total // task_bytes + 1, "task").drop("task")
+def _packed_by_bytes(members: DataFrame, set_apart: bool) -> tuple[DataFrame, DataFrame, int]:
+    """Ordinary members in tasks of about equally many bytes, and oversized ones in a task each.
+
+    The number tells how many tasks the records of the oversized ones are worth. Running totals are
+    taken per *shelf*, a hash bucket of archives, so that no task has to order all members.
+    """
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    size = f"if(status IS NULL, bytes + {_OPENING_BYTES}, 0)"
+    sized = members.selectExpr(
+        "*",
+        f"int(pmod(xxhash64(uri), {cores})) AS shelf",
+        f"{set_apart} AND {size} > {MAX_TASK_BYTES} AS oversized",
+        f"if(oversized, 0, least({size}, {MAX_TASK_BYTES})) AS cost",
+        f"if(oversized, least(ceil({size} / {MAX_TASK_BYTES}), {cores}), 0) AS worth",
+    )
+    shelves = sized.groupBy("shelf").agg(F.sum("cost"), F.count_if("oversized"), F.sum("worth"))
+    by_shelf = {shelf: totals for shelf, *totals in shelves.collect()}
+    costs, counts, worths = zip(*(by_shelf.get(shelf, (0, 0, 0)) for shelf in range(cores)))
+
+    task_bytes = min(max(sum(costs) // cores + 1, MIN_TASK_BYTES), MAX_TASK_BYTES)
+    starts = ", ".join(f"{start}L" for start in itertools.accumulate(costs, initial=0))
+    within = "sum(cost) OVER (PARTITION BY shelf ORDER BY uri, member_no) - cost"
+    task = F.expr(f"int((array({starts})[shelf] + {within}) DIV {task_bytes})")
+    ordinary = sized.where("NOT oversized").withColumn("task", task)
+    ordinary = ordinary.repartitionById(sum(costs) // task_bytes + 1, "task")
+    oversized = sized.where("oversized").repartition(max(sum(counts), 1))
+    return ordinary.select(*members.columns), oversized.select(*members.columns), sum(worths)
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Batches:
+    """Small batches joined, since each costs a fixed time per column on its way to Spark."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch.get_total_buffer_size()) >= BLOCK_BYTES // 2:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _opened(members: list[dict]) -> Iterator[tuple[dict, ZipFile, ZipInfo]]:

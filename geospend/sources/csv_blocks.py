@@ -1,16 +1,21 @@
 """Parsing a stream of delimited text inside a task, block by block, whatever a record's length.
 
-A quote is special only at the start of a field. If nothing in the rest of the text closes it, it
-is closed at the end of its own line, so that it cannot swallow the records behind it. Bytes that
-are not UTF-8 become the replacement character. No text is ever an error, and no record is dropped.
+Only a field's first character can open a quote, and the next undoubled quote closes it. The opening
+quote is *stray* if nothing closes it, or if the closing one lies on a later line and does not end
+its field, as when it really opens a field of another record. The record then ends with the stray
+quote's line, and the next line starts afresh.
+
+Every record is returned, cut or filled up to the wanted columns, and those with a stray quote or
+the wrong number of fields are reported as well. No text is ever an error: bytes that are not UTF-8
+become the replacement character.
 """
 
 import codecs
 import csv
 import re
 import sys
-from collections.abc import Iterator, Sequence
-from typing import BinaryIO
+from collections.abc import Collection, Iterator, Sequence
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 import pyarrow.csv
@@ -22,10 +27,81 @@ ship_with_tasks(__name__)
 BLOCK_BYTES = 4 << 20
 
 _LINE_END = re.compile(rb"[\r\n]")
+_UP_TO_LONE_QUOTE = re.compile(rb'(?:[^"]++|"")*+')
+
+
+class Fault(NamedTuple):
+    """A record with a ``stray_quote``, or else too ``short`` or ``long``, and its verbatim text.
+
+    Records are numbered from 1, without the header and blank lines.
+    """
+
+    record_no: int
+    fault: str
+    fields: int
+    header_fields: int
+    raw: str
+
+
+class Block(NamedTuple):
+    """Consecutive records, and the faults among them."""
+
+    rows: pa.RecordBatch
+    faults: list[Fault]
+
+
+class Syntax:
+    """The rules for quotes, as patterns for one separator."""
+
+    def __init__(self, separator: str):
+        self._separator = re.escape(separator.encode())
+        self._field_ends = (separator.encode(), b"\r", b"\n", b"")
+        on_one_line = rb'[^"\r\n]++|(?<=[^%s\r\n])"|"(?:[^"\r\n]++|"")*+"' % self._separator
+        across_lines = rb'"%s"(?=[%s\r\n])' % (_UP_TO_LONE_QUOTE.pattern, self._separator)
+        self._line = rb"(?:%s)*+" % on_one_line
+        # Matches a record up to its line end, or up to a quote that is not soundly closed.
+        self.fields = re.compile(rb"(?:%s|%s)*+" % (on_one_line, across_lines))
+        self.one_record = re.compile(rb"(?:%s[\r\n])?" % self.fields.pattern)
+
+    def records(self, unless: re.Pattern | None = None) -> re.Pattern:
+        """Matches whole, sound records. It stops at one of several lines that fits ``unless``."""
+        record = self.fields.pattern
+        if unless:
+            record = rb"(?:%s|(?!%s)%s)" % (self._line, unless.pattern, record)
+        return re.compile(rb"(?:%s[\r\n])*+" % record)
+
+    def two_full_lines(self, width: int) -> re.Pattern:
+        """Matches two lines that each have the separators for ``width`` fields."""
+        field = rb"[^%s\r\n]*+%s" % (self._separator, self._separator)
+        return re.compile(rb"(?:(?:%s){%d}[^\r\n]*+[\r\n]++){2}" % (field, width - 1))
+
+    def ends_field(self, following: bytes) -> bool:
+        """Whether the byte after a closing quote, or the end of the text, ends a field."""
+        return following in self._field_ends
+
+    def would_close(self, lines: bytes) -> bool | None:
+        """Whether whole lines soundly close a quote of an earlier line; None if they leave it."""
+        quote = _UP_TO_LONE_QUOTE.match(lines).end()
+        return None if quote == len(lines) else self.ends_field(lines[quote + 1 : quote + 2])
+
+    def leaves_open(self, lines: bytes) -> bool:
+        """Whether whole lines, of which the first starts a record, end inside a quote."""
+        sound, start, lines = self.records(), 0, lines + b"\n"
+        while True:
+            quote = self.fields.match(lines, sound.match(lines, start).end()).end()
+            if quote == len(lines):
+                return False
+            if _UP_TO_LONE_QUOTE.match(lines, quote + 1).end() == len(lines):
+                return True
+            start = _LINE_END.search(lines, quote).end()
 
 
 class CsvBlocks:
-    """The records of a seekable ``stream``, in the next ``size`` bytes or up to its end."""
+    """The records of a seekable ``stream``, in the next ``size`` bytes or up to its end.
+
+    A quote that stays open for a whole block is followed up without keeping the text. Where going
+    back is costly, as in a compressed stream, give a second stream of the same text as ``scout``.
+    """
 
     def __init__(
         self,
@@ -33,87 +109,135 @@ class CsvBlocks:
         separator: str = ",",
         size: int = sys.maxsize,
         block_bytes: int = BLOCK_BYTES,
+        scout: BinaryIO | None = None,
     ):
-        self._stream, self._separator, self._block_bytes = stream, separator, block_bytes
-        self._end = stream.tell() + size
-        self._fields = re.compile(_fields_pattern(separator))
-        self._records = re.compile(rb"(?:%s[\r\n])*+" % self._fields.pattern)
-        self._blocks, self._after_header = self._whole_records(), b""
-        self.unclosed_quotes = 0
+        self._stream, self._scout = stream, stream if scout is None else scout
+        self._separator, self._syntax = separator, Syntax(separator)
+        self._block_bytes, self._end = block_bytes, stream.tell() + size
+        self._text, self._start, self._is_complete = b"", 0, False
+        self._lone_quote_ahead, self._it_ends_a_field = -1, False
+        if stream.tell() == 0:
+            self._text = self._read(stream, len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
 
     def header(self) -> list[str]:
         """Take the first record that is not blank, and return its fields."""
-        for block in self._blocks:
-            for record in self._fields.finditer(block):
-                if record[0].strip(b" \t"):
-                    self._after_header = block[record.end() :]
-                    return self._split(record[0].decode(errors="replace"))
+        for record, is_stray in self._pieces(self._syntax.one_record):
+            if record.strip(b" \t\r\n"):
+                return self._split((record + b'"' if is_stray else record[:-1]).decode())
         return []
 
     def records(
-        self, header: Sequence[str], columns: Sequence[str], null_values: Sequence[str]
-    ) -> Iterator[pa.RecordBatch]:
-        """The wanted ``columns`` of all further records. Missing columns and fields are null."""
-        if self._after_header:
-            yield from self._parse(self._after_header, header, columns, null_values)
-        for block in self._blocks:
-            yield from self._parse(block, header, columns, null_values)
-
-    def _whole_records(self) -> Iterator[bytes]:
-        rest = b""
-        if self._stream.tell() == 0:
-            rest = self._read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
-        # Reading as much again as is held keeps the searches of one long record linear.
-        while (more := self._read(max(self._block_bytes, len(rest)))) or rest:
-            text = rest + (more or b"\n")
-            border = self._records.match(text).end()
-            if border:
-                yield text[:border]
-            rest = text[border:]
-            if not border:
-                rest = self._with_runaway_quote_closed(rest)
-
-    def _with_runaway_quote_closed(self, record: bytes) -> bytes:
-        """The start of a record, in which a quote that would never end is closed with its line."""
-        quote = self._fields.match(record).end()
-        if quote == len(record) or self._has_lone_quote_ahead():
-            return record
-        while not (line_end := _LINE_END.search(record, quote)):
-            record += self._read(len(record)) or b"\n"
-        self.unclosed_quotes += 1
-        return record[: line_end.start()] + b'"' + record[line_end.start() :]
-
-    def _has_lone_quote_ahead(self) -> bool:
-        """Look through the unread text without keeping it, and go back."""
-        position, lone = self._stream.tell(), b""
-        while more := self._read(self._block_bytes):
-            unpaired = (lone + more).replace(b'""', b"")
-            lone = b'"' * (b'"' in unpaired)
-            if b'"' in unpaired[:-1]:
-                break
-        self._stream.seek(position)
-        return bool(lone)
-
-    def _read(self, size: int) -> bytes:
-        return self._stream.read(min(size, self._end - self._stream.tell()))
+        self,
+        header: Sequence[str],
+        columns: Sequence[str],
+        null_values: Sequence[str],
+        trust_width: bool = False,
+    ) -> Iterator[Block]:
+        """The wanted ``columns`` of all further records. Missing columns and fields are null.
+
+        A stray quote can meet a lone one that happens to end a field, such as an inch mark. With
+        ``trust_width`` that is caught too: a quote that a record's first line leaves open is stray
+        if that line and the next each have as many separators as the header. That suits wide
+        files, in which no free text has so many.
+        """
+        by_width = trust_width and len(header) > 1
+        full_lines = self._syntax.two_full_lines(len(header)) if by_width else None
+        before = 0
+        for text, strays in self._repaired(self._syntax.records(full_lines), full_lines):
+            rows, ragged = self._parse(text, header, columns, null_values)
+            faults = self._faults(text, strays, ragged, before, len(header))
+            before += len(rows)
+            if len(rows):
+                yield Block(rows.combine_chunks().to_batches()[0], faults)
+
+    def _repaired(
+        self, sound: re.Pattern, full_lines: re.Pattern | None
+    ) -> Iterator[tuple[bytes, set[int]]]:
+        """Blocks of whole records in which stray quotes are closed, and where those records end."""
+        block, strays = bytearray(), set()
+        for piece, is_stray in self._pieces(sound, full_lines):
+            block += piece
+            if is_stray:
+                block += b'"\n'
+                strays.add(len(block) - 1)
+            if 2 * len(block) > self._block_bytes:
+                yield bytes(block), strays
+                block, strays = bytearray(), set()
+        if block:
+            yield bytes(block), strays
+
+    def _pieces(
+        self, sound: re.Pattern, full_lines: re.Pattern | None = None
+    ) -> Iterator[tuple[bytes, bool]]:
+        """Stretches of sound records, and those with a stray quote singly, without a line end."""
+        while True:
+            start = self._start
+            if (end := sound.match(self._text, start).end()) > start:
+                self._start = end
+                yield _as_utf8(self._text[start:end]), False
+            elif end := self._end_of_stray_line(full_lines):
+                self._start = end + 1
+                yield _as_utf8(self._text[start:end]), True
+            elif self._is_complete:
+                return
+            else:
+                # Reading as much again as is held keeps the searches of one long record linear.
+                more = self._read(self._stream, max(self._block_bytes, len(self._text) - start))
+                self._text, self._start = self._text[start:] + (more or b"\n"), 0
+                self._is_complete = not more
+
+    def _end_of_stray_line(self, full_lines: re.Pattern | None) -> int | None:
+        """Where the next record ends if it has a stray quote, or None if it needs more text."""
+        text = self._text
+        if full_lines and full_lines.match(text, self._start):
+            return _LINE_END.search(text, self._start).start()
+        quote = self._syntax.fields.match(text, self._start).end()
+        if not (line_end := _LINE_END.search(text, quote)):
+            return None
+        unread = len(text) - _UP_TO_LONE_QUOTE.match(text, quote + 1).end()
+        is_long = len(text) - quote >= self._block_bytes
+        if unread > 1 or self._is_complete or (is_long and not self._closes_later(unread)):
+            return line_end.start()
+        return None
+
+    def _closes_later(self, unread: int) -> bool:
+        """Whether the next lone quote ends a field, from the last ``unread`` held bytes on."""
+        resume = self._stream.tell()
+        if self._lone_quote_ahead < resume - unread:
+            self._scout.seek(resume - unread)
+            tail = b""
+            while len(tail) < 2 and (more := self._read(self._scout, self._block_bytes)):
+                tail += more
+                tail = tail[_UP_TO_LONE_QUOTE.match(tail).end() :]
+            self._lone_quote_ahead = self._scout.tell() - len(tail)
+            self._it_ends_a_field = bool(tail) and self._syntax.ends_field(tail[1:2])
+            self._stream.seek(resume)
+        return self._it_ends_a_field
+
+    def _read(self, stream: BinaryIO, size: int) -> bytes:
+        return stream.read(min(size, self._end - stream.tell()))
 
     def _parse(
         self, block: bytes, header: Sequence[str], columns: Sequence[str], nulls: Sequence[str]
-    ) -> list[pa.RecordBatch]:
-        ragged: list[dict] = []
+    ) -> tuple[pa.Table, set[bytes]]:
+        """A block's rows, and the texts of those with too few or too many fields."""
+        padded: list[dict] = []
+        ragged: set[bytes] = set()
 
         def pad(row: pa.csv.InvalidRow) -> str:
             if row.text.strip(" \t"):
                 # Reversed, so that the first of two columns of one name counts, as for Arrow.
                 fields = reversed(list(zip(header, self._split(row.text))))
-                ragged.append({name: None if text in nulls else text for name, text in fields})
+                padded.append({name: None if text in nulls else text for name, text in fields})
+                ragged.add(row.text.encode())
             return "skip"
 
+        if len(header) == 1:
+            block = b"".join(record[0] + b"\n" for record in self._without_blanks(block))
         # After a blank line, Arrow takes nothing for a byte order mark.
-        text = b"\n" + (block if block.isascii() else block.decode(errors="replace").encode())
         table = pa.csv.read_csv(
-            pa.BufferReader(text),
-            pa.csv.ReadOptions(column_names=header, block_size=len(text) + 1, use_threads=False),
+            pa.BufferReader(b"\n" + block),
+            pa.csv.ReadOptions(column_names=header, block_size=len(block) + 2, use_threads=False),
             pa.csv.ParseOptions(
                 delimiter=self._separator, newlines_in_values=True, invalid_row_handler=pad
             ),
@@ -125,21 +249,30 @@ class CsvBlocks:
                 strings_can_be_null=True,
             ),
         )
-        if ragged:
-            table = pa.concat_tables([table, pa.Table.from_pylist(ragged, table.schema)])
-        return [batch for batch in table.combine_chunks().to_batches() if len(batch)]
+        if padded:
+            table = pa.concat_tables([table, pa.Table.from_pylist(padded, table.schema)])
+        return table, ragged
+
+    def _faults(
+        self, block: bytes, strays: Collection[int], ragged: set[bytes], before: int, width: int
+    ) -> list[Fault]:
+        faults = []
+        suspects = self._without_blanks(block) if strays or ragged else ()
+        for number, record in enumerate(suspects, start=before + 1):
+            if (is_stray := record.end() in strays) or record[0] in ragged:
+                text = record[0].decode()
+                fields = len(self._split(text))
+                kind = "stray_quote" if is_stray else "short" if fields < width else "long"
+                faults.append(Fault(number, kind, fields, width, text[:-1] if is_stray else text))
+        return faults
+
+    def _without_blanks(self, block: bytes) -> Iterator[re.Match]:
+        return (record for record in self._syntax.fields.finditer(block) if record[0].strip(b" \t"))
 
     def _split(self, record: str) -> list[str]:
         csv.field_size_limit(sys.maxsize)
         return next(csv.reader([record], delimiter=self._separator))
 
 
-def ends_in_quotes(lines: bytes, separator: str) -> bool:
-    """Whether whole lines, of which the first starts a record, leave a quoted field open."""
-    return not re.fullmatch(rb"(?:%s[\r\n]?)*+" % _fields_pattern(separator), lines)
-
-
-def _fields_pattern(separator: str) -> bytes:
-    """Matches a record up to its line end, or up to a quote that is not closed."""
-    inside_field = rb"[^%s\r\n]" % re.escape(separator.encode())
-    return rb'(?:[^"\r\n]++|(?<=%s)"|"(?:[^"]++|"")*+")*+' % inside_field
+def _as_utf8(text: bytes) -> bytes:
+    return text if text.isascii() else text.decode(errors="replace").encode()

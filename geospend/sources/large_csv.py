@@ -1,8 +1,9 @@
 """CSV files that many tasks read at once, although their fields may hold line breaks.
 
 Spark reads such a file in one task, because a line end may lie inside quotes. But a line starts
-either inside quotes or outside. Tasks work out for both cases how their stretch of lines ends;
-chaining those answers from the top of the file shows which stretches begin with a record.
+either inside quotes or outside. Tasks work out for both cases how their stretch of lines ends, and
+whether it would soundly close an earlier quote. Chaining those answers shows which open quotes are
+stray, and so which stretches begin with a record.
 """
 
 import codecs
@@ -13,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from geospend.schemas import text_schema
-from geospend.sources.csv_blocks import CsvBlocks, ends_in_quotes
+from geospend.sources.csv_blocks import CsvBlocks, Syntax
 from geospend.sources.files import readable_path
-from geospend.sources.task_files import open_file
+from geospend.sources.folders import list_files, within_reach
+from geospend.sources.task_files import can_reach, open_file
 from geospend.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -23,6 +25,7 @@ ship_with_tasks(__name__)
 SPLIT_BYTES = 32 << 20
 
 _LINE_SEARCH_BYTES = 64 << 10
+_IS_DATA = "bytes > 0 AND path NOT RLIKE '(^|/)[_.]'"
 
 
 def read_large_csv(
@@ -34,7 +37,10 @@ def read_large_csv(
     """
     listing = spark.read.format("binaryFile").load(readable_path(spark, path))
     files = sorted(listing.select("path", "length").collect())
-    columns = list(dict.fromkeys(_header(files[0].path, separator))) if files else []
+    if files and not can_reach(files[0].path):
+        listing = within_reach(list_files(spark, readable_path(spark, path)).where(_IS_DATA))
+        files = [file[1:] for file in sorted(listing.select("path", "uri", "bytes").collect())]
+    columns = list(dict.fromkeys(_header(files[0][0], separator))) if files else []
     if not columns:
         raise ValueError(f"{path} holds no CSV file with a header")
 
@@ -47,7 +53,7 @@ def read_large_csv(
                 if not set(columns) <= set(header):
                     raise ValueError(f"{uri} has the columns {header} instead of {columns}")
                 for block in text.records(header, columns, null_values=[""]):
-                    yield block.rename_columns(numbered)
+                    yield block.rows.rename_columns(numbered)
 
     numbered = [f"field_{place}" for place in range(len(columns))]
     stretches = _tasks(spark, _record_stretches(spark, files, separator, split_bytes))
@@ -65,24 +71,30 @@ def _record_stretches(
                 start, end = _next_line(file, start), _next_line(file, end)
                 lines = file.read_at(end - start, start)
             lines = lines if start else lines.removeprefix(codecs.BOM_UTF8)
-            endings = [ends_in_quotes(opening + lines, separator) for opening in (b"", b'"')]
-            yield pa.record_batch({"uri": [uri], "end": [end], "endings": [endings]})
+            syntax = Syntax(separator)
+            endings = [syntax.leaves_open(opening + lines) for opening in (b"", b'"\n')]
+            answers = [[syntax.would_close(lines), *endings]]
+            yield pa.record_batch({"uri": [uri], "span": [[start, end]], "answers": answers})
 
     borders = {uri: {0, size} for uri, size in files}
     splits = [
         (uri, start, end)
         for uri, size in files
-        for start, end in itertools.pairwise(range(0, size, split_bytes))
+        if size > split_bytes
+        for start, end in itertools.pairwise([*range(0, size, split_bytes), size])
     ]
-    if splits:
-        scanned = _tasks(spark, splits).mapInArrow(
-            scan, "uri string, end long, endings array<boolean>"
-        )
-        in_quotes = dict.fromkeys(borders, False)
-        for uri, end, endings in sorted(scanned.collect()):
-            in_quotes[uri] = endings[in_quotes[uri]]
-            if not in_quotes[uri]:
-                borders[uri].add(end)
+    schema = "uri string, span array<long>, answers array<boolean>"
+    scanned = sorted(_tasks(spark, splits).mapInArrow(scan, schema).collect()) if splits else []
+    for uri, stretches in itertools.groupby(scanned, lambda stretch: stretch.uri):
+        undecided: list[int] = []
+        for _, (_, end), (closes, *endings) in stretches:
+            if undecided and closes is None:
+                undecided.append(end)
+                continue
+            in_quotes = bool(undecided and closes)
+            borders[uri].update(() if in_quotes else undecided, () if endings[in_quotes] else [end])
+            undecided = [end] if endings[in_quotes] else []
+        borders[uri].update(undecided)
     return [(uri, *span) for uri in borders for span in itertools.pairwise(sorted(borders[uri]))]
 
 

@@ -1,4 +1,4 @@
-"""What a task does with a ZIP archive. Members are streamed and never held in memory whole."""
+"""What a task does with a ZIP archive. Large members are streamed, not held in memory."""
 
 import contextlib
 import io
@@ -6,18 +6,19 @@ import lzma
 import struct
 import zipfile
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
-import pyarrow as pa
-
-from geospend.sources.csv_blocks import BLOCK_BYTES, CsvBlocks
+from geospend.sources.csv_blocks import BLOCK_BYTES, Block, CsvBlocks
 from geospend.sources.task_files import open_file
 from geospend.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _SMALL_ARCHIVE_BYTES = 1 << 20
+_SMALL_MEMBER_BYTES = 32 << 20
 
 # What zipfile and its decompressors raise for a damaged, encrypted or exotic archive.
 _UNPACKING_ERRORS = (
@@ -43,12 +44,16 @@ class StorageError(Exception):
 
 @dataclass(frozen=True)
 class MemberLayout:
-    """Which members hold records, and which of their columns are wanted."""
+    """Which members hold records, and which of their columns are wanted.
+
+    With ``trust_width``, the number of fields per line also helps to tell stray quotes.
+    """
 
     columns: tuple[str, ...]
     suffix: str = ".csv"
     separator: str = ","
     null_values: tuple[str, ...] = ("",)
+    trust_width: bool = False
 
     def wants(self, member: zipfile.ZipInfo) -> bool:
         """Whether a member has the ending, in any case."""
@@ -89,35 +94,58 @@ class MemberReader:
         self._archive, self._member, self._layout = archive, member, layout
         self.counts: dict[str, int] = {}
 
-    def records(self) -> Iterator[pa.RecordBatch]:
+    def records(self) -> Iterator[Block]:
         """The records in blocks. Without a wanted column there are none, and no counts either.
 
-        Raises :class:`DamagedArchive` if unpacking or the checksum fails, possibly at the very end.
+        Raises :class:`DamagedArchive`, before the first block, if unpacking or the checksum fails.
         """
         layout = self._layout
-        with _relabelling(_UNPACKING_ERRORS, DamagedArchive):
-            unpacked = self._archive.open(self._member)
-        with unpacked:
-            stream = _Relabelled(unpacked, _UNPACKING_ERRORS, DamagedArchive)
-            text = CsvBlocks(stream, layout.separator)
+        with self._verified() as (stream, scout):
+            text = CsvBlocks(stream, layout.separator, scout=scout)
             header = text.header()
             missing = len(set(layout.columns) - set(header))
             if missing == len(layout.columns):
-                while stream.read(BLOCK_BYTES):
-                    pass
                 return
-            records = nulls = 0
-            for block in text.records(header, layout.columns, layout.null_values):
-                records += len(block)
-                nulls += sum(column.null_count for column in block.columns)
+            records, nulls, faults = 0, 0, Counter()
+            blocks = text.records(header, layout.columns, layout.null_values, layout.trust_width)
+            for block in blocks:
+                records += len(block.rows)
+                nulls += sum(column.null_count for column in block.rows.columns)
+                faults.update(fault.fault for fault in block.faults)
                 yield block
         self.counts = {
             "records": records,
             "missing_columns": missing,
             "null_values": nulls,
-            "unclosed_quotes": text.unclosed_quotes,
+            "stray_quotes": faults["stray_quote"],
+            "short_records": faults["short"],
+            "long_records": faults["long"],
         }
 
+    @contextlib.contextmanager
+    def _verified(self) -> Iterator[tuple[BinaryIO, BinaryIO | None]]:
+        """Streams of the member's text, once all of it has passed its checksum.
+
+        The checksum comes last, so a large member is unpacked twice. That costs a small part of
+        what parsing it does, and far less than storing its records and taking them back.
+        """
+        with self._unpacked(DamagedArchive) as stream:
+            whole = stream.read(_SMALL_MEMBER_BYTES)
+            while stream.read(BLOCK_BYTES):
+                whole = None
+        if whole is not None:
+            yield io.BytesIO(whole), None
+            return
+        with self._unpacked(StorageError) as stream, self._unpacked(StorageError) as scout:
+            yield stream, scout
+
+    @contextlib.contextmanager
+    def _unpacked(self, failure: type[Exception]) -> Iterator[_Relabelled]:
+        with _relabelling(_UNPACKING_ERRORS, failure):
+            unpacked = self._archive.open(self._member)
+        with unpacked:
+            yield _Relabelled(unpacked, _UNPACKING_ERRORS, failure)
+
 
 @contextlib.contextmanager
 def _relabelling(kinds: tuple[type[Exception], ...], label: type[Exception]) -> Iterator[None]:

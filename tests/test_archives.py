@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import random
+import re
 import zipfile
 from datetime import date
 
@@ -14,11 +15,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from geospend.jobs.downloads import plan_downloads
+from geospend.jobs.intake import quarantine_records, read_notes
 from geospend.jobs.master import build_master, type_transactions
 from geospend.schemas import MASTER_COLUMNS, TRANSACTION_KEY
 from geospend.sources import archives, zip_members
 from geospend.sources.csv_blocks import BLOCK_BYTES, CsvBlocks
 from geospend.sources.delimited import read_delimited
+from geospend.sources.folders import list_files
 from geospend.sources.large_csv import read_large_csv
 from geospend.sources.listings import listed_files, read_listings
 from geospend.sources.tables import read_table, table_stamp
@@ -32,17 +35,26 @@ from tests.builders import (
     tuples,
     write_zip,
 )
+from tests.comparison import executed_plan
+from tests.plain_csv import faults_of, records_in
 
 LAYOUT = MemberLayout(("a", "b"), null_values=archives.NULL_TOKENS)
 
 
-def parse_text(content: str | bytes, block_bytes: int = BLOCK_BYTES) -> tuple[list[tuple], int]:
-    """The sorted records of a text, and its number of unclosed quotes."""
+def parse_text(
+    content: str | bytes, block_bytes: int = BLOCK_BYTES, trust_width: bool = False
+) -> tuple[list[tuple], list[tuple]]:
+    """The sorted records of a text, and its faults."""
     stream = io.BytesIO(content.encode() if isinstance(content, str) else content)
     text = CsvBlocks(stream, block_bytes=block_bytes)
-    blocks = text.records(text.header(), LAYOUT.columns, LAYOUT.null_values)
-    rows = [row for block in blocks for row in zip(*block.to_pydict().values())]
-    return sorted(rows, key=repr), text.unclosed_quotes
+    blocks = list(text.records(text.header(), LAYOUT.columns, LAYOUT.null_values, trust_width))
+    rows = [row for block in blocks for row in zip(*block.rows.to_pydict().values())]
+    return sorted(rows, key=repr), [fault for block in blocks for fault in block.faults]
+
+
+def plain_rows(text: str) -> list[tuple]:
+    padded = ([*record.fields, ""][:2] for record in records_in(text)[1:])
+    return sorted((tuple(field or None for field in row) for row in padded), key=repr)
 
 
 def records_of(content: str | bytes, block_bytes: int = BLOCK_BYTES) -> list[tuple]:
@@ -82,15 +94,14 @@ def test_members_read_back_what_was_written(rows):
     assert records_of(text.getvalue()) == sorted(expected, key=repr)
 
 
-@settings(deadline=None, derandomize=True, max_examples=500)
-@given(st.text('x,""\n\r', max_size=30), st.integers(1, 9))
-def test_any_text_reads_alike_in_blocks_of_any_size(body, block_bytes):
-    rows, unclosed = parse_text(f"a,b\n{body}")
-    assert parse_text(f"a,b\n{body}", block_bytes) == (rows, unclosed)
-    if not unclosed:
-        plain = filter(None, csv.reader(io.StringIO(body, newline="")))
-        padded = (tuple(field or None for field in (row + [""])[:2]) for row in plain)
-        assert rows == sorted(padded, key=repr)
+@settings(deadline=None, derandomize=True, max_examples=1500)
+@given(st.text('x,""\n\r ', max_size=30), st.integers(1, 9))
+def test_any_text_reads_as_it_does_letter_by_letter_in_blocks_of_any_size(body, block_bytes):
+    text = f"a,b\n{body}"
+    assert parse_text(text) == parse_text(text, block_bytes) == (plain_rows(text), faults_of(text))
+    if not any(record.is_stray for record in records_in(text)) and " " not in text:
+        usual = filter(None, csv.reader(io.StringIO(text, newline="")))
+        assert [record.fields for record in records_in(text)] == list(usual)
 
 
 def test_a_field_of_fifty_mebibytes_costs_no_record(spark, tmp_path):
@@ -106,8 +117,38 @@ def test_a_field_of_fifty_mebibytes_costs_no_record(spark, tmp_path):
 @pytest.mark.parametrize("size", [10_000, 50_000_000])
 def test_an_unclosed_quote_ends_with_its_line_at_any_size(size):
     line, count = "y" * 997, size // 1000
-    rows, unclosed = parse_text('a,b\n0,before\n1,"never closed\n' + f"2,{line}\n" * count)
-    assert (rows, unclosed) == ([("0", "before"), ("1", "never closed"), *[("2", line)] * count], 1)
+    rows, faults = parse_text('a,b\n0,before\n1,"never closed\n' + f"2,{line}\n" * count)
+    assert rows == [("0", "before"), ("1", "never closed"), *[("2", line)] * count]
+    assert faults == [(2, "stray_quote", 2, 2, '1,"never closed')]
+
+
+@pytest.mark.parametrize("block_bytes", [1, 100, BLOCK_BYTES])
+def test_a_stray_quote_before_quoted_fields_costs_no_other_record(block_bytes):
+    text = 'a,b\nUSA,"BROKEN\n' + "USA,PLAIN\n" * 1000 + 'USA,"ACME, INC"\nUSA,"TWO\nLINES"'
+    rows, faults = parse_text(text, block_bytes)
+    assert [name for _, name in rows] == ["ACME, INC", "BROKEN", *["PLAIN"] * 1000, "TWO\nLINES"]
+    assert faults == [(1, "stray_quote", 2, 2, 'USA,"BROKEN')]
+
+
+@pytest.mark.parametrize("block_bytes", [1, 7, BLOCK_BYTES])
+def test_the_width_of_lines_tells_a_stray_quote_that_an_inch_mark_would_close(block_bytes):
+    text = 'a,b,c\r\n1,"open,x\r\n2,plain,x\r\n3,12",x\r\n4,"two, real\r\nlines",x\r\n'
+    assert [key for key, _ in parse_text(text, block_bytes)[0]] == ["1", "4"]
+    rows, faults = parse_text(text, block_bytes, trust_width=True)
+    assert rows == [("1", "open,x"), ("2", "plain"), ("3", '12"'), ("4", "two, real\r\nlines")]
+    assert faults == [(1, "stray_quote", 2, 3, '1,"open,x')]
+
+
+def test_many_stray_quotes_never_make_a_compressed_stream_go_back():
+    class Forward(io.BytesIO):
+        def seek(self, position):
+            assert position >= self.tell()
+            return super().seek(position)
+
+    content = b"a,b\n" + (b'1,"stray\n' + b"2,plain\n" * 500) * 20
+    text = CsvBlocks(Forward(content), block_bytes=300, scout=Forward(content))
+    blocks = list(text.records(text.header(), LAYOUT.columns, LAYOUT.null_values))
+    assert [sum(map(len, parts)) for parts in zip(*blocks)] == [20 * 501, 20]
 
 
 def test_a_member_of_many_blocks_keeps_every_record():
@@ -129,9 +170,9 @@ def test_every_member_is_accounted_for(spark, tmp_path):
     flawed.write_bytes(flawed.read_bytes().replace(b"1,2\nPK", b"1,3\nPK"))
 
     report = archives.member_report(archives.list_archives(spark, str(tmp_path)), LAYOUT)
-    assert tuples(report.where("unclosed_quotes = 1"), "path") == [("runaway.zip",)]
+    assert tuples(report.where("stray_quotes = 1"), "path") == [("runaway.zip",)]
     odd = "_old/50% off [1].zip"
-    assert tuples(report.drop("unclosed_quotes")) == [
+    assert tuples(report.drop(*archives.FAULT_COUNTS)) == [
         (odd, "._x.csv", "no_columns", None, None, None),
         (odd, "DATA.CSV", "read", 2, 1, 3),
         (odd, "c.csv", "no_columns", None, None, None),
@@ -160,7 +201,7 @@ def test_damage_anywhere_in_an_archive_never_stops_the_job_or_alters_records(spa
 
 
 def test_a_member_that_fails_its_checksum_leaves_none_of_its_blocks(spark, tmp_path):
-    members = {"large.csv": "a,b\n" + f"1,{'x' * 9999}\n" * 1000, "small.csv": "a\n2\n"}
+    members = {"large.csv": "a,b\n" + f"1,{'x' * 9999}\n" * 4000, "small.csv": "a\n2\n"}
     flawed = write_zip(tmp_path / "a.zip", members, zipfile.ZIP_STORED)
     flawed.write_bytes(flawed.read_bytes().replace(b"x\nPK", b"y\nPK"))
     assert tuples(parse_folder(spark, tmp_path).records, "a") == [("2",)]
@@ -203,13 +244,13 @@ def test_a_large_archive_is_read_by_ranges(spark, tmp_path):
     assert tuples(parse_folder(spark, tmp_path).records) == [("whole.zip", "1", "2")]
 
 
-def test_an_oversized_member_is_spread_over_tasks(spark, tmp_path, with_settings, monkeypatch):
-    with_settings({"spark.sql.files.maxPartitionBytes": "1m"})
-    monkeypatch.setitem(archives.STAGING_OPTIONS, "parquet.block.size", str(1 << 20))
+def test_an_oversized_member_is_spread_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "MAX_TASK_BYTES", 1 << 20)
     chance = random.Random(0)
     large = "a,b\n" + "".join(f"{n},{chance.randbytes(14_000).hex()}\n" for n in range(1000))
     write_zip(tmp_path / "a.zip", {"large.csv": large, "small.csv": "a\n-1\n"}, zipfile.ZIP_STORED)
-    records = parse_folder(spark, tmp_path).records
+    members = archives.list_members(archives.list_archives(spark, str(tmp_path)), LAYOUT)
+    records = archives.ParsedMembers(archives.scan_members(members, LAYOUT)).records
     rows = records.selectExpr("int(a)", "spark_partition_id()").collect()
     assert sorted(number for number, _ in rows) == list(range(-1, 1000))
     assert len({task for _, task in rows}) > 5
@@ -228,6 +269,55 @@ def test_a_large_csv_is_read_by_several_tasks_without_losing_quoted_line_breaks(
     assert found.select(F.spark_partition_id()).distinct().count() > 3
 
 
+def test_a_large_csv_with_stray_quotes_reads_alike_however_it_is_split(spark, tmp_path):
+    chance, pieces = random.Random(1), ["x", "y,", '"', '""', "\n", "\r\n", "plain,line\n" * 9]
+    texts = ["a,b\n" + "".join(chance.choices(pieces, k=25)) for _ in range(12)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    found = map(tuple, read_large_csv(spark, str(tmp_path), split_bytes=70).collect())
+    expected = [row for text in texts for row in plain_rows(text)]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
+def test_records_cross_from_python_once_on_their_way_to_the_table(spark, tmp_path):
+    write_zip(tmp_path / "a.zip", {"d.csv": "a,b\n1,2\n"})
+    members = archives.list_members(archives.list_archives(spark, str(tmp_path)), LAYOUT)
+    plan = executed_plan(archives.scan_members(members, LAYOUT)).partition("== Initial Plan")[0]
+    assert re.findall("MapInArrow|Exchange|Scan parquet", plan)[:2] == ["MapInArrow", "Exchange"]
+    assert plan.count("MapInArrow") == 1
+
+
+def test_faulty_records_are_quarantined_verbatim_and_cost_the_master_nothing(spark, tmp_path):
+    header = "recipient_country_code,recipient_name\r\n"
+    faulty = header + 'USA,"BROKEN\r\n\r\nUSA\r\nUSA,"A\r\nB",extra\r\nUSA,"ACME, INC"'
+    write_zip(tmp_path / "in" / "a.zip", {"faulty.csv": faulty, "sound.csv": header + "USA,C"})
+    (tmp_path / "in" / "cut.zip").write_bytes(b"PK")
+    expected = [
+        ("a.zip", "faulty.csv", 1, "stray_quote", 2, 2, 'USA,"BROKEN'),
+        ("a.zip", "faulty.csv", 2, "short", 1, 2, "USA"),
+        ("a.zip", "faulty.csv", 3, "long", 3, 2, 'USA,"A\r\nB",extra'),
+    ]
+    assert tuples(quarantine_records(spark, f"{tmp_path}/in", f"{tmp_path}/out")) == expected
+    report = read_delimited(spark, f"{tmp_path}/out/members")
+    assert tuples(report, "status", "records", *archives.FAULT_COUNTS) == [
+        ("bad_archive", None, None, None, None),
+        ("read", "1", "0", "0", "0"),
+        ("read", "4", "1", "1", "1"),
+    ]
+
+    assert build_master(spark, f"{tmp_path}/in", f"{tmp_path}/master").count() == 5
+    assert tuples(read_notes(spark, f"{tmp_path}/master").faults) == expected
+    skipped = read_delimited(spark, f"{tmp_path}/master/skipped")
+    assert tuples(skipped, "status") == [("bad_archive",), ("read_with_stray_quote",)]
+
+
+def test_the_quarantine_is_written_even_without_faults(spark, tmp_path):
+    write_zip(tmp_path / "in" / "a.zip", {"d.csv": csv_text(action())})
+    quarantine_records(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    stored = read_table(spark, f"{tmp_path}/out/records")
+    assert (stored.count(), stored.columns[-1]) == (0, "raw")
+
+
 def test_master_is_built_once_and_never_taken_half_written(spark, tmp_path):
     source, target = tmp_path / "in", tmp_path / "master"
     rows = csv_text(action(), action(), action(key="T2", country="CAN"))
@@ -304,7 +394,7 @@ def test_download_plan_skips_what_has_arrived(spark, tmp_path):
         (tmp_path / name).write_text(json.dumps({"monthly_files": entries}))
 
     def plan() -> list[tuple]:
-        fetched = archives.list_files(spark, f"{tmp_path}/downloads")
+        fetched = list_files(spark, f"{tmp_path}/downloads")
         listings = read_listings(spark, str(tmp_path))
         planned = plan_downloads(listings, fetched, date(2009, 10, 1), f"{tmp_path}/_plan")
         return tuples(planned, "fiscal_year", "status")
