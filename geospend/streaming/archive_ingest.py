@@ -1,21 +1,20 @@
 """Watch the download folder and take in each new archive once."""
 
+import itertools
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geospend.frames import union_all
+from geospend.jobs.expiry import expire_versions
+from geospend.jobs.intake import report_skipped, write_transactions
 from geospend.jobs.loads import YearlyMaster
-from geospend.jobs.master import report_skipped
-from geospend.sources.archives import (
-    ARCHIVE_SUFFIX,
-    LISTING_SCHEMA,
-    list_files,
-    list_members,
-    parse_members,
-)
-from geospend.sources.files import make_folder
-from geospend.streaming.runner import arriving_files, start
+from geospend.sources.archives import ARCHIVE_SUFFIX, list_members
+from geospend.sources.arrivals import watch_folder
+from geospend.streaming.runner import start
 from geospend.workspace import materialize
 
 
@@ -26,6 +25,7 @@ def ingest_archives(
     checkpoint: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    keep_versions: int | None = None,
 ) -> StreamingQuery:
     """Keep the :class:`YearlyMaster` at ``target`` current with the archives under ``source``.
 
@@ -33,58 +33,63 @@ def ingest_archives(
     so copies and older ones are parsed only if it turns out damaged. Unreadable archives are listed
     in ``<target>/skipped``. Unfinished downloads have another ending and are not seen.
 
-    Spark's file source overlooks empty files and hidden names. The stream therefore runs over a
-    manifest in the checkpoint, to which the batch jobs' listing adds what is new.
+    A backlog is worked off in order of arrival, and published after about every ``files_per_batch``
+    archives. With ``keep_versions``, older versions expire after each. Without an ``interval``, the
+    stream is returned once it has caught up and ended.
     """
-    manifest = f"{checkpoint}/manifest"
-    make_folder(spark, manifest)
-    _extend_manifest(spark, source, manifest, files_per_batch)
-    arrivals = arriving_files(spark, files_per_batch=1).schema(LISTING_SCHEMA).parquet(manifest)
-    if interval:
-        # Only a source with news starts a batch. This one always has, and adds no rows.
-        clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        arrivals = union_all([arrivals, clock.where("value < 0")]).select(*arrivals.columns)
-
-    def take_in(archives: DataFrame, batch_id: int) -> None:
-        _take_in(archives, target)
-        if interval:
-            _extend_manifest(archives.sparkSession, source, manifest, files_per_batch)
-
-    return start(arrivals.writeStream.foreachBatch(take_in), checkpoint, interval)
-
-
-def _extend_manifest(spark: SparkSession, source: str, manifest: str, per_file: int | None) -> None:
-    """Append the unlisted archives in order of arrival, as one manifest file per batch."""
-    listed = spark.read.schema(LISTING_SCHEMA).parquet(manifest)
-    present = list_files(spark, source, ARCHIVE_SUFFIX)
-    unlisted = materialize(present.join(listed, ["path", "modified_at"], "left_anti"))
-    if not unlisted.isEmpty():
-        in_order = unlisted.coalesce(1).sortWithinPartitions("modified_at", "path")
-        in_order.write.option("maxRecordsPerFile", per_file or 0).parquet(manifest, "append")
-
-
-def _take_in(archives: DataFrame, target: str) -> None:
-    master = YearlyMaster(archives.sparkSession, target)
-    # A batch that is replayed after a stop finds its archives listed already.
+
+    def take_in(arrivals: DataFrame, batch_id: int) -> None:
+        master = YearlyMaster(arrivals.sparkSession, target)
+        for archives in _unknown_in_batches(materialize(arrivals), master, files_per_batch):
+            _take_in(archives, master, f"{target}/skipped")
+            if keep_versions:
+                expire_versions(arrivals.sparkSession, target, keep_versions)
+
+    writer = watch_folder(spark, source, ARCHIVE_SUFFIX).writeStream.foreachBatch(take_in)
+    # For a Python source, "available now" would end right after redoing a stopped batch.
+    stream = start(writer, checkpoint, interval or "0 seconds")
+    if not interval:
+        stream.processAllAvailable()
+        stream.stop()
+    return stream
+
+
+def _unknown_in_batches(
+    arrivals: DataFrame, master: YearlyMaster, per_batch: int | None
+) -> Iterator[DataFrame]:
+    """The archives that the master does not list. The source may offer others again."""
     listed = master.archives().selectExpr("archive_name AS path")
-    fresh = materialize(archives.join(listed, "path", "left_anti"))
-    if fresh.isEmpty():
+    fresh = materialize(arrivals.join(listed, "path", "left_anti"))
+    if not (files := fresh.count()):
         return
+    batches, arrival = math.ceil(files / (per_batch or files)), F.unix_micros("modified_at")
+    shares = [number / batches for number in range(1, batches + 1)]
+    ends, last = fresh.select(F.percentile_approx(arrival, shares), F.max(arrival)).first()
+    for since, until in itertools.pairwise([-math.inf, *sorted({*ends, last})]):
+        yield fresh.where((arrival > since) & (arrival <= until))
+
+
+def _take_in(fresh: DataFrame, master: YearlyMaster, skipped: str) -> None:
+    """Write the leading archives' rows once, and publish those whose members were all sound."""
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        named = rows.withColumnRenamed("path", "archive_name").withColumn("loaded_at", F.now())
+        return master.arrange(named)
 
-    members, records = list_members(fresh), []
+    members, writes = list_members(fresh), []
     while True:
         damaged = members.where("status LIKE 'bad%'")
         sound = fresh.join(damaged, "path", "left_anti").selectExpr("path AS archive_name")
         leading = master.would_be_current(sound).selectExpr("archive_name AS path")
         untried = materialize(members.where("status IS NULL").join(leading, "path", "left_semi"))
-        parsed = parse_members(untried)
-        records.append(parsed.records)
+        with master.new_write() as folder:
+            tried = write_transactions(untried, folder, arrange, "archive").members
+        writes.append(folder)
         others = members.join(untried, ["path", "member_no"], "left_anti")
-        members = materialize(others.unionByName(parsed.members))
-        if parsed.members.where("status = 'bad_member'").isEmpty():
+        members = materialize(union_all([others, tried]))
+        if tried.where("status = 'bad_member'").isEmpty():
             break
 
-    report_skipped(members, f"{target}/skipped")
-    deliveries = sound.withColumns({"first_loaded_at": F.now(), "last_loaded_at": F.now()})
-    rows = union_all(records).selectExpr("*", "path AS archive_name", "now() AS loaded_at")
-    master.add(deliveries, rows)
+    report_skipped(members, skipped)
+    times = {"first_loaded_at": F.now(), "last_loaded_at": F.now()}
+    master.publish(sound.withColumns(times), writes)

@@ -74,6 +74,13 @@ def action(**fields) -> dict:
     return {_SHORT_NAMES.get(name, name): value for name, value in (_USUAL_ACTION | fields).items()}
 
 
+def published(key: str | None, year: int, month: int, arrival: int, **fields) -> dict:
+    """An action of a year's snapshot from a ``month``, which came on the day ``arrival``."""
+    name = f"FY{year}_All_Contracts_Full_2026{month:02d}06.zip"
+    loaded_at = datetime(2026, 8, arrival, tzinfo=UTC)
+    return action(**{"key": key, "archive_name": name, "loaded_at": loaded_at} | fields)
+
+
 def actions(spark: SparkSession, *rows: dict) -> DataFrame:
     return frame(spark, "contract_actions", list(rows))
 

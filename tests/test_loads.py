@@ -1,6 +1,5 @@
 """Snapshots that replace years or update keys."""
 
-from datetime import UTC, datetime
 from decimal import Decimal
 
 import pytest
@@ -21,16 +20,11 @@ from tests.builders import (
     house,
     houses,
     interrupt_latest_write,
+    published,
     tuples,
 )
 
 
-def published(key: str | None, year: int, month: int, arrival: int, **fields) -> dict:
-    name = f"FY{year}_All_Contracts_Full_2026{month:02d}06.zip"
-    loaded_at = datetime(2026, 8, arrival, tzinfo=UTC)
-    return action(**{"key": key, "archive_name": name, "loaded_at": loaded_at} | fields)
-
-
 def test_snapshots_replace_their_year_only(spark, tmp_path):
     master = YearlyMaster(spark, str(tmp_path))
 
