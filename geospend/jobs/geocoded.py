@@ -1,16 +1,24 @@
-"""Build and refresh the geocoded table: the master table plus ``lat``, ``lon`` and ``match``."""
+"""Build and refresh the geocoded table: the master table plus ``lat``, ``lon`` and ``match``.
+
+The table is stored by fiscal year, and a refresh writes only the years whose rows or points have
+changed. Each version carries its distinct spellings and their points as attachments, so the next
+one learns all that it needs about it without reading its transactions.
+"""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from geospend.operators import refresh
 from geospend.operators.addresses import spelled_locations, with_location_columns
+from geospend.operators.cleaning import with_fiscal_year
 from geospend.operators.fallback import fill_coordinates
 from geospend.operators.geocoding import as_requests, geocode_from_log, match_rate
+from geospend.operators.year_changes import all_locations, year_signatures, yearly_spellings
 from geospend.schemas import LOCATION
 from geospend.sinks.exports import write_request_batches
-from geospend.sinks.tables import write_table
+from geospend.sinks.tables import new_version
+from geospend.sinks.yearly import Signatures, read_attachment, write_attachment, write_years
 from geospend.sources.tables import read_table_if_finished, table_properties
 from geospend.workspace import concurrently, materialize
 
@@ -24,6 +32,7 @@ def update_geocoded(
     target: str,
     null_safe: bool = False,
     seed: DataFrame | None = None,
+    signatures: Signatures | None = None,
 ) -> DataFrame:
     """Geocode the master table into ``target``, for the first time or again, and return it.
 
@@ -31,10 +40,13 @@ def update_geocoded(
     exact points are kept, and the fallback is done afresh. It stays readable until the new version
     is complete. Unless ``null_safe``, transactions with a null location field get no new point.
     Before the first run, a geocoded table from elsewhere can serve as the ``seed`` of the state.
+
+    Years are those of the master's column ``fiscal_year``, or else of its dates. The master is read
+    once to find the changed ones, unless it can tell ``signatures`` of its years.
     """
-    stored = read_table_if_finished(master.sparkSession, target)
+    stored = _stored_points(master.sparkSession, target)
     previous = seed if stored is None else stored
-    return _write_geocoded(master, previous, geocoder, centroids, target, null_safe)
+    return _write_geocoded(master, previous, geocoder, centroids, target, null_safe, signatures)
 
 
 def geocode_by_exchange(
@@ -69,13 +81,19 @@ def request_unseen(master: DataFrame, geocoded: str, target: str) -> str:
     An outside geocoder's responses to them can then serve :func:`update_geocoded`. Returns the
     folder of the files.
     """
-    previous = read_table_if_finished(master.sparkSession, geocoded)
+    previous = _stored_points(master.sparkSession, geocoded)
     unseen = refresh.unseen_addresses(refresh.with_history(spelled_locations(master), previous))
     folder = write_request_batches(as_requests(unseen), target)
     log.info("wrote the requests to %s", folder)
     return folder
 
 
+def _stored_points(spark: SparkSession, table: str) -> DataFrame | None:
+    """The addresses and points of a geocoded table, if there is one."""
+    points = read_attachment(spark, table, "points")
+    return read_table_if_finished(spark, table) if points is None else points
+
+
 def _write_geocoded(
     master: DataFrame,
     previous: DataFrame | None,
@@ -83,21 +101,30 @@ def _write_geocoded(
     centroids: DataFrame,
     target: str,
     null_safe: bool,
+    signatures: Signatures | None = None,
 ) -> DataFrame:
     spark = master.sparkSession
-    locations = refresh.with_history(spelled_locations(master), previous)
-    matched, offers = concurrently(
-        spark,
-        lambda: refresh.match_incrementally(locations, geocoder),
-        lambda: materialize(centroids),
-    )
-    filled = materialize(fill_coordinates(matched, offers))
-
-    geocoded = with_location_columns(master, refresh.points_to_store(filled, null_safe))
-    stored, rate = concurrently(
-        spark,
-        lambda: write_table(geocoded, target, table_properties(master)),
-        match_rate(filled.selectExpr(*LOCATION, "lat").distinct(), "located").first,
-    )
+    hidden = [] if "fiscal_year" in master.columns else ["fiscal_year"]
+    dated = with_fiscal_year(master) if hidden else master
+    earlier = None if signatures is None else read_attachment(spark, target, "spellings")
+    counted = yearly_spellings(dated, signatures, earlier)
+
+    with new_version(spark, target) as folder:
+        spellings, offers = concurrently(
+            spark,
+            lambda: write_attachment(counted, folder, "spellings"),
+            lambda: materialize(centroids),
+        )
+        locations = refresh.with_history(all_locations(spellings), previous)
+        filled = fill_coordinates(refresh.match_incrementally(locations, geocoder), offers)
+        points = write_attachment(refresh.points_to_store(filled, null_safe), folder, "points")
+        located = points.where("lat IS NOT NULL").drop(*LOCATION, "fresh_lat")
+        digests, rows, rate = concurrently(
+            spark,
+            lambda: year_signatures(spellings, points.drop("fresh_lat")),
+            lambda: with_location_columns(dated, located),
+            match_rate(points.selectExpr(*LOCATION, "fresh_lat lat").distinct(), "located").first,
+        )
+        years = write_years(rows, folder, digests, table_properties(master), hidden)
     log.info("%d locations, %d located (%.1f%%)", rate.rows, rate.matched, 100 * (rate.share or 0))
-    return stored
+    return years.read(spark)

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geospend.frames import union_all
+from geospend.functions.keys import content_digest
 from geospend.functions.numbers import total
+from geospend.jobs.expiry import expire_versions
 from geospend.jobs.geocoded import update_geocoded
 from geospend.jobs.loads import YearlyMaster
 from geospend.operators.cleaning import with_amount, with_calendar
 from geospend.operators.geocoding import geocode
 from geospend.schemas import TOTAL_TYPE
 from geospend.sinks.tables import with_properties, write_table
-from geospend.sources.tables import empty_table, latest_property, read_table
+from geospend.sinks.yearly import current_years, derive_years
+from geospend.sources.tables import empty_table, latest_properties, read_table
 from geospend.spatial.containment import assign_district
 
 HISTORY_SCHEMA = (
@@ -29,40 +32,62 @@ def run_update(
     districts: DataFrame,
     target: str,
     run_no: int | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
-    """Bring ``master``, ``geocoded`` and ``totals`` under ``target`` up to date with a load.
+    """Bring the tables under ``target`` up to date with a load, and return its ``totals``.
 
-    Returns ``totals``: every run's obligation per Congress and district, with its ``change`` from
-    the run before. Each table is stamped with the version of the master that it reflects, so a
-    restart does only the missing steps and a repeated load none. A load that changes nothing
-    makes no run, unless a scheduler names a ``run_no`` that is still to come.
+    They hold every run's obligation per Congress and district, with its ``change`` from the run
+    before. On the way lie ``master``, ``geocoded`` and ``subtotals``. The transactions of a fiscal
+    year are read and written only if its rows, its points or the districts have changed.
+
+    Tables are stamped with the run and the version of the master that they reflect, so a restart
+    does only the missing steps and a repeated load none. A load that changes nothing makes no run,
+    unless a scheduler names a ``run_no`` that is still to come. With ``keep_versions``, older
+    versions of all four tables expire at the end.
     """
     spark, geocoded, totals = load.sparkSession, f"{target}/geocoded", f"{target}/totals"
     master = YearlyMaster(spark, f"{target}/master")
-    master.apply_load(load)
-    stamp = {"master": master.version()}
+    master.apply_load(load, always_publish=not master.version())
+    last, version = latest_properties(spark, totals), str(master.version())
+    last_run = int(last.get("run_no", 0))
+    history = read_table(spark, totals) if last_run else empty_table(spark, HISTORY_SCHEMA)
 
-    if latest_property(spark, geocoded, "master") != stamp["master"]:
-        geocoder = functools.partial(geocode, address_points=address_points)
-        update_geocoded(with_properties(master.read(), stamp), geocoder, centroids, geocoded)
+    if last.get("master") != version or (run_no or 0) > last_run:
+        run_no = max(run_no or 0, last_run + 1)
+        stamp = {"master": version, "run_no": str(run_no)}
+        if latest_properties(spark, geocoded) != stamp:
+            geocoder = functools.partial(geocode, address_points=address_points)
+            rows = with_properties(master.read(), stamp)
+            update_geocoded(rows, geocoder, centroids, geocoded, signatures=master.signatures())
+        subtotals = _update_subtotals(geocoded, districts, f"{target}/subtotals")
+        restated = _restated(subtotals, history.where(history.run_no == last_run))
+        history = history.unionByName(restated.withColumn("run_no", F.lit(run_no)))
+        history = write_table(history, totals, stamp)
+    if keep_versions:
+        for name in ("master", "geocoded", "subtotals", "totals"):
+            expire_versions(spark, f"{target}/{name}", keep_versions)
+    return history
 
-    last_run = int(latest_property(spark, totals, "run_no") or 0)
-    history = read_table(spark, totals) if last_run else empty_table(spark, HISTORY_SCHEMA)
-    if latest_property(spark, totals, "master") == stamp["master"] and (run_no or 0) <= last_run:
-        return history
-    run_no = max(run_no or 0, last_run + 1)
-    before = history.where(history.run_no == last_run)
-    restated = _restated(read_table(spark, geocoded), districts, before)
-    history = history.unionByName(restated.withColumn("run_no", F.lit(run_no)))
-    return write_table(history, totals, stamp | {"run_no": str(run_no)})
+
+def _update_subtotals(geocoded: str, districts: DataFrame, target: str) -> DataFrame:
+    """Sum up the changed years of the geocoded table by Congress and district; return all years."""
+
+    def sum_up(rows: DataFrame) -> DataFrame:
+        typed = with_calendar(with_amount(rows.withColumnRenamed("fiscal_year", "stored")))
+        points = typed.groupBy(F.col("stored").alias("fiscal_year"), "congress", "lat", "lon")
+        points = points.agg(F.expr("count(*) AS transactions"), total().alias("amount"))
+        by_district = assign_district(points, districts).groupBy("fiscal_year", "congress", "geoid")
+        return by_district.agg(F.expr("sum(transactions) AS transactions"), total().alias("amount"))
+
+    spark = districts.sparkSession
+    borders = str(districts.select(content_digest(["geoid", "rings"])).first()[0])
+    return derive_years(spark, current_years(spark, geocoded), sum_up, target, borders).read(spark)
 
 
-def _restated(geocoded: DataFrame, districts: DataFrame, before: DataFrame) -> DataFrame:
-    """The totals of a geocoded table against those ``before``; a vanished one is restated as 0."""
-    points = with_calendar(with_amount(geocoded)).groupBy("congress", "lat", "lon")
-    points = points.agg(F.expr("count(*) AS transactions"), total().alias("amount"))
+def _restated(subtotals: DataFrame, before: DataFrame) -> DataFrame:
+    """The totals of all years against those ``before``; a vanished one is restated as 0."""
     earlier = before.where("transactions > 0").selectExpr("congress", "geoid", "obligation AS was")
-    rows = union_all([assign_district(points, districts), earlier])
+    rows = union_all([subtotals, earlier])
     return rows.groupBy("congress", "geoid").agg(
         F.expr("coalesce(sum(transactions), 0) AS transactions"),
         total().alias("obligation"),

@@ -44,7 +44,12 @@ def spelled_locations(transactions: DataFrame, *measures: Column) -> DataFrame:
     Several spellings can clean to one location. ``measures`` are further aggregates to compute.
     """
     counted = transactions.groupBy(*SPELLING).agg(F.expr("count(*) AS transactions"), *measures)
-    named = with_location_fields(clean_vendor(with_location_id(counted)))
+    return clean_spellings(counted)
+
+
+def clean_spellings(spellings: DataFrame) -> DataFrame:
+    """Add the ``location_id`` and the cleaned location fields to distinct spellings."""
+    named = with_location_fields(clean_vendor(with_location_id(spellings)))
     return with_columns_once(named, cleaned_address(*RECIPIENT_ADDRESS))
 
 

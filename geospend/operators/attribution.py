@@ -26,9 +26,16 @@ def place_locations(
     transactions: DataFrame, address_points: DataFrame, centroids: DataFrame, districts: DataFrame
 ) -> DataFrame:
     """A stored table of ``lat``, ``lon``, ``match`` and ``geoid`` by located ``location_id``."""
+    return place_spellings(spelled_locations(transactions), address_points, centroids, districts)
+
+
+def place_spellings(
+    locations: DataFrame, address_points: DataFrame, centroids: DataFrame, districts: DataFrame
+) -> DataFrame:
+    """Like :func:`place_locations`, for locations that are already distinct and cleaned."""
     matched, offers, cells = concurrently(
-        transactions.sparkSession,
-        lambda: matched_locations(geocode(spelled_locations(transactions), address_points)),
+        locations.sparkSession,
+        lambda: matched_locations(geocode(locations, address_points)),
         lambda: materialize(centroids),
         lambda: materialize(district_cells(districts)),
     )
@@ -36,12 +43,12 @@ def place_locations(
     return materialize(placed.drop("tier", "candidates"))
 
 
-def attribute(transactions: DataFrame, placed: DataFrame) -> DataFrame:
+def attribute(transactions: DataFrame, placed: DataFrame, *carried: str) -> DataFrame:
     """One typed fact per transaction, with the point and district of its placed location.
 
     A location with null fields is a location like any other here, so that every address with a
     point reaches the map. ``cd`` is the district that the vendor reported; ``geoid`` is never
-    taken from it.
+    taken from it. The ``carried`` columns are passed on as they are.
     """
     typed = with_calendar(with_amount(clean_vendor(transactions)))
     return with_location_columns(typed, placed).selectExpr(
@@ -60,4 +67,5 @@ def attribute(transactions: DataFrame, placed: DataFrame) -> DataFrame:
         "lon",
         "match",
         "geoid",
+        *carried,
     )

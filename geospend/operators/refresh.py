@@ -61,7 +61,8 @@ def points_to_store(filled: DataFrame, null_safe: bool) -> DataFrame:
 
     That is the location's fresh point, or failing that an earlier approximate point of its
     address. Unless ``null_safe``, a location with a null field gets no fresh point, and an
-    address with a null field no earlier one.
+    address with a null field no earlier one. All locations are returned with their fields, and
+    with the ``fresh_lat`` that this run has found for them, whether they get it or not.
     """
 
     def is_complete(fields: tuple[str, ...]) -> str:
@@ -71,5 +72,5 @@ def points_to_store(filled: DataFrame, null_safe: bool) -> DataFrame:
         CASE WHEN lat IS NOT NULL AND {is_complete(LOCATION)} THEN {_POINT}
              WHEN earlier.match != '{MATCH}' AND {is_complete(ADDRESS)} THEN earlier END
     """
-    located = filled.withColumn("point", F.expr(point)).where("point IS NOT NULL")
-    return located.selectExpr("location_id", "transactions", "point.*").drop("tier")
+    kept = ("location_id", "transactions", *LOCATION, "lat AS fresh_lat")
+    return filled.withColumn("point", F.expr(point)).selectExpr(*kept, "point.*").drop("tier")
