@@ -15,9 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geospend.jobs import address_batches, downloads, end_to_end, loads
 from geospend.jobs.district_layer import build_district_layer
+from geospend.jobs.expiry import expire_versions
 from geospend.jobs.geocoded import geocode_by_exchange, request_unseen, update_geocoded
+from geospend.jobs.intake import quarantine_records
+from geospend.jobs.map_store import MapStore
 from geospend.jobs.master import build_master
 from geospend.jobs.recurring_update import run_update
+from geospend.jobs.summary_feed import SummaryFeed
 from geospend.operators.cleaning import clean_transactions
 from geospend.operators.fallback import gazetteer_centroids
 from geospend.operators.geocoding import geocode, geocode_from_responses
@@ -27,12 +31,14 @@ from geospend.schemas import INPUT_SCHEMAS
 from geospend.session import build_session
 from geospend.sinks.exports import write_csv
 from geospend.sinks.tables import write_version
-from geospend.sources.archives import list_archives, list_files, member_report
+from geospend.sources.archives import list_archives, member_report
 from geospend.sources.files import make_folder
+from geospend.sources.folders import list_files
 from geospend.sources.geocoder_files import read_requests, read_response_lines
 from geospend.sources.geography import read_county_gazetteer, read_zcta_gazetteer
 from geospend.sources.listings import read_listings
 from geospend.sources.tables import read_table
+from geospend.spatial.windows import Window
 from geospend.streaming import archive_ingest, district_totals, geocoder_progress, new_addresses
 from geospend.streaming.runner import stream_input
 
@@ -161,12 +167,48 @@ def update_totals(spark: SparkSession, actions: str, data_dir: str, target: str)
     return run_update(load, inputs.address_points, inputs.centroids, inputs.districts, target)
 
 
+def update_summaries(spark: SparkSession, actions: str, data_dir: str, target: str) -> None:
+    """Apply a load of raw actions to the summaries, and append what it changes to their feed."""
+    inputs, load = Inputs(spark, data_dir), _input_at(spark, actions, "contract_actions")
+    feed = SummaryFeed(spark, target)
+    feed.apply_load(load, inputs.address_points, inputs.centroids, inputs.districts)
+
+
+def expire(
+    spark: SparkSession, table: str, report: str, keep: int = 1, held: Sequence[int] = ()
+) -> None:
+    """Give up a table's old versions, and write a CSV of the folders that are no longer needed."""
+    log.info("wrote %s", write_csv(expire_versions(spark, table, keep, held).coalesce(1), report))
+
+
+def fetch_map(
+    spark: SparkSession,
+    layers: str,
+    target: str,
+    window: Sequence[float] = (),
+    windows: str | None = None,
+) -> None:
+    """Store what the layers of map-window-features show in one window, or in a table of them.
+
+    Give ``--window WEST SOUTH EAST NORTH``, or Parquet with ``min_x, min_y, max_x, max_y``.
+    """
+    if len(window) != (0 if windows else len(Window._fields)):
+        raise ValueError("give either --window with four numbers or --windows")
+    view = read_table(spark, windows) if windows else Window(*window)
+    log.info("wrote %s", write_version(MapStore(spark, layers).fetch(view), target))
+
+
 def watch_archives(
-    spark: SparkSession, source: str, target: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    interval: str | None = None,
+    keep_versions: int | None = None,
 ) -> None:
     """Take in each new archive of a download folder once."""
-    stream = archive_ingest.ingest_archives(spark, source, target, checkpoint, interval=interval)
-    stream.awaitTermination()
+    options = {"interval": interval, "keep_versions": keep_versions}
+    archive_ingest.ingest_archives(spark, source, target, checkpoint, **options).awaitTermination()
 
 
 def watch_addresses(
@@ -210,6 +252,7 @@ def watch_geocoder(
 JOBS = (
     plan_downloads,
     report_archives,
+    quarantine_records,
     build_master,
     load_snapshots,
     merge_load,
@@ -218,7 +261,10 @@ JOBS = (
     geocode_master,
     exchange_geocodes,
     update_totals,
+    update_summaries,
+    expire,
     build_district_layer,
+    fetch_map,
     end_to_end.summarize_archives,
     watch_archives,
     watch_addresses,

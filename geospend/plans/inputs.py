@@ -27,6 +27,8 @@ LAST_ACTION_DAY = date(2026, 6, 30)
 DEFENSE_AGENCY = "Department of Defense"
 # When the first and the second run of the incremental jobs took place.
 RUN_TIMES = (datetime(2026, 3, 1, tzinfo=UTC), datetime(2026, 7, 15, tzinfo=UTC))
+# When the versions of the master table were published, but for the last.
+LOAD_TIMES = tuple(datetime(2026, *day, tzinfo=UTC) for day in ((3, 1), (7, 1), (7, 9), (7, 10)))
 
 
 class Inputs:

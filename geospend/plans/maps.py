@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geospend.jobs.map_store import MapStore
 from geospend.models.hubs import cluster_hubs
 from geospend.operators.addresses import spelled_locations
 from geospend.operators.cleaning import is_in_congress
@@ -14,6 +15,7 @@ from geospend.operators.geocoding import geocode
 from geospend.plans.inputs import CONGRESS, DEFENSE_AGENCY, Inputs
 from geospend.reports import map_layers
 from geospend.reports.representation import agency_totals
+from geospend.schemas import ADDRESS
 from geospend.sinks.exports import write_csv
 from geospend.sinks.tables import write_layer
 from geospend.workspace import materialize, scratch_folder
@@ -58,6 +60,17 @@ def address_pins(
     return pins
 
 
+def map_window_features(
+    spark: SparkSession, data_dir: str, congress: int = CONGRESS, target: str | None = None
+) -> DataFrame:
+    """Store the map's layers for reading by window, and fetch what each district's window shows."""
+    inputs = Inputs(spark, data_dir)
+    layers = MapStore(spark, target or scratch_folder(spark, "map-layers"))
+    layers.publish(_pins(inputs, congress), inputs.sites, inputs.features)
+    shown = layers.fetch(layers.district_windows())
+    return shown.select("geoid", "layer", "shape_id", *ADDRESS, "inside")
+
+
 def pin_density_grid(
     spark: SparkSession,
     data_dir: str,

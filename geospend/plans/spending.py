@@ -14,6 +14,7 @@ from geospend.frames import pivot_values
 from geospend.functions.dates import fiscal_years_until
 from geospend.jobs.congress_summaries import Borders, publish_congress_summaries
 from geospend.jobs.recurring_update import run_update
+from geospend.jobs.summary_feed import SummaryFeed
 from geospend.models.forecast import forecast_obligations
 from geospend.operators import vendors
 from geospend.operators.attribution import ATTRIBUTED_COLUMNS, attribute
@@ -113,6 +114,20 @@ def update_district_totals(
     return history
 
 
+def summary_change_feed(
+    spark: SparkSession,
+    data_dir: str,
+    run_times: Sequence[datetime] = RUN_TIMES,
+    target: str | None = None,
+) -> DataFrame:
+    """Keep the summaries current load by load, and list the cells that each run has changed."""
+    inputs = Inputs(spark, data_dir)
+    feed = SummaryFeed(spark, target or scratch_folder(spark, "summary-feed"))
+    for run_no, load in enumerate(split_into_loads(inputs.actions, run_times), start=1):
+        feed.apply_load(load, inputs.address_points, inputs.centroids, inputs.districts, run_no)
+    return feed.changes()
+
+
 def district_award_backlog(
     spark: SparkSession, data_dir: str, as_of: date = LAST_ACTION_DAY
 ) -> DataFrame:
@@ -184,6 +199,15 @@ def district_fiscal_year_trend(
     return district_spending.fiscal_year_trend(facts, inputs.districts, years)
 
 
+def district_vendor_turnover(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, fact_table: str | None = None
+) -> DataFrame:
+    """Each district's vendors through the fiscal years: kept, lost, arriving and wholly new."""
+    inputs = Inputs(spark, data_dir)
+    facts = inputs.facts(table=fact_table)
+    return district_spending.vendor_turnover(facts, inputs.districts, fiscal_years_until(as_of))
+
+
 def forecast_district_obligations(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, fact_table: str | None = None
 ) -> DataFrame:

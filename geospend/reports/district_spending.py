@@ -250,3 +250,34 @@ def neighbour_spending(totals: DataFrame, neighbours: DataFrame) -> DataFrame:
         total("subtotal", where="neighbor IS NOT NULL").alias("neighbor_obligation"),
         leader("neighbor")["name"].alias("top_neighbor"),
     )
+
+
+def vendor_turnover(facts: DataFrame, districts: DataFrame, years: range) -> DataFrame:
+    """Every district's ``vendors`` in each of the ``years``, by where they were the year before.
+
+    ``retained`` ones were active in that district, ``entrants`` had no row in any earlier one of
+    the years, with or without a district, and ``arrivals`` are the rest. ``lost`` vendors were
+    active there the year before, but not now. A vendor is a ``uei`` that is not empty.
+
+    A vendor's years are the bits of one number, so its rows merge within each task, and only one
+    row per vendor and district is ever shuffled.
+    """
+    if len(years) > 62:
+        raise ValueError("at most 62 years can be followed")
+    first, last = years[0], years[-1]
+    counted = facts.where(f"uei != '' AND fiscal_year >= {first} AND fiscal_year <= {last}")
+    active = F.expr(f"bit_or(shiftleft(1L, fiscal_year - {first})) AS active")
+    vendors = counted.groupBy("uei", "geoid").agg(active)
+    vendors = vendors.selectExpr("geoid", "active", "bit_or(active) OVER (PARTITION BY uei) ever")
+    bits = vendors.where("geoid IS NOT NULL").selectExpr(
+        "geoid",
+        "active AS vendors",
+        "active & shiftleft(active, 1) AS retained",
+        "active & ever & -ever AS entrants",
+        "active & ~shiftleft(active, 1) & ~(ever & -ever) AS arrivals",
+        "~active & shiftleft(active, 1) AS lost",
+    )
+    calendar = f"explode(sequence({first}, {last})) AS fiscal_year"
+    rows = union_all([bits, districts.select("geoid")]).selectExpr("*", calendar)
+    counts = (f"count_if(getbit({x}, fiscal_year - {first}) = 1) AS {x}" for x in bits.columns[1:])
+    return rows.groupBy("geoid", "fiscal_year").agg(*map(F.expr, counts))
