@@ -10,8 +10,16 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from geospend.llm.weak_supervision import sigmoid
+from geospend.llm.batches import Batches
+from geospend.llm.gated_attention import logistic
+from geospend.workspace import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _MAX_BIAS = -2.0
 _STEPS = 200
@@ -21,29 +29,71 @@ _MOMENTUM, _SCALE_MOMENTUM = 0.9, 0.99
 
 @dataclass(frozen=True)
 class Examples:
-    """Binary features as (``rows``, ``columns``) pairs, and the samples that each row is in."""
+    """Binary features as (``rows``, ``columns``) pairs, and each row's count in both samples."""
 
     rows: np.ndarray
     columns: np.ndarray
     positive: np.ndarray
     unlabelled: np.ndarray
 
+    @classmethod
+    def of(cls, patterns: pa.RecordBatch) -> "Examples":
+        """From lists of ``features`` with their counts."""
+        lists, counts = patterns["features"], patterns.select(["positive", "unlabelled"]).columns
+        parts = pc.list_parent_indices(lists), lists.flatten(), *counts
+        return cls(*(part.to_numpy() for part in parts))
+
     def margins(self, weights: np.ndarray, bias: float) -> np.ndarray:
         """Each row's sum of weights, plus the bias."""
         return np.bincount(self.rows, weights[self.columns], len(self.positive)) + bias
 
+    def totals(self, weights: np.ndarray, bias: float) -> np.ndarray:
+        """A row for each sample: its size, its sum of scores, and that sum's slope by each weight.
+
+        The totals of parts add up to those of the whole.
+        """
+        scores = logistic(self.margins(weights, bias))
+
+        def over(counts: np.ndarray) -> np.ndarray:
+            slopes = (counts * scores * (1 - scores))[self.rows]
+            by_weight = np.bincount(self.columns, slopes, len(weights))
+            return np.append([counts.sum(), counts @ scores], by_weight)
+
+        return np.stack([over(self.positive), over(self.unlabelled)])
+
+
+@dataclass(frozen=True)
+class StoredExamples:
+    """Examples that are too many for one place: a table of what :meth:`Examples.of` takes."""
+
+    patterns: DataFrame
+
+    def totals(self, weights: np.ndarray, bias: float) -> np.ndarray:
+        """What :meth:`Examples.totals` gives, summed up by tasks."""
+
+        def add_up(batches: Batches) -> Batches:
+            parts = (Examples.of(batch).totals(weights, bias).ravel() for batch in batches)
+            own = sum(parts, np.zeros(2 * (2 + len(weights))))
+            yield pa.record_batch({"place": np.arange(len(own)), "total": own})
+
+        by_place = self.patterns.mapInArrow(add_up, "place long, total double").groupBy("place")
+        summed = by_place.agg(F.sum("total").alias("total")).toArrow().sort_by("place")
+        return summed["total"].to_numpy().reshape(2, -1)
+
 
 def risk_terms(margins: np.ndarray, examples: Examples, prior: float) -> tuple[float, float]:
     """The risk on positives and the corrected one on negatives, under the sigmoid loss.
 
     The non-negative estimator is the first plus the larger of the second and zero.
     """
-    called_positive = sigmoid(margins)
-    recall = called_positive[examples.positive].mean()
-    return prior * (1 - recall), called_positive[examples.unlabelled].mean() - prior * recall
+    recall = np.average(logistic(margins), weights=examples.positive)
+    called = np.average(logistic(margins), weights=examples.unlabelled)
+    return _risks(recall, called, prior)
 
 
-def fit(examples: Examples, prior: float, penalties: np.ndarray) -> tuple[np.ndarray, float]:
+def fit(
+    examples: Examples | StoredExamples, prior: float, penalties: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Weights that minimise the non-negative risk by full-batch Adam, and their bias.
 
     Each weight has its own L2 penalty. Features are evidence for the positive class, so weights
@@ -51,18 +101,16 @@ def fit(examples: Examples, prior: float, penalties: np.ndarray) -> tuple[np.nda
     Every negative therefore costs at least what the bias alone does, and it is the risk beyond
     that which may not turn negative by more than the sampling error of the positives.
     """
-    as_positive = prior * examples.positive / examples.positive.sum()
-    as_negative = examples.unlabelled / examples.unlabelled.sum() - as_positive
     bias = min(math.log(prior / (1 - prior)), _MAX_BIAS)
-    least_risk = (1 - prior) * sigmoid(bias) - prior / math.sqrt(examples.positive.sum())
     weights, direction, scale = np.zeros((3, len(penalties)))
 
     for step in range(1, _STEPS + 1):
-        margins = examples.margins(weights, bias)
-        overfitting = risk_terms(margins, examples, prior)[1] < max(least_risk, 0)
-        pull = -as_negative if overfitting else as_negative - as_positive
-        slopes = pull * sigmoid(margins) * sigmoid(-margins)
-        by_weight = np.bincount(examples.columns, slopes[examples.rows], len(weights))
+        totals = examples.totals(weights, bias)
+        recall, called = totals[:, 1:] / totals[:, :1]
+        least_risk = (1 - prior) * logistic(bias) - prior / math.sqrt(totals[0, 0])
+        overfitting = _risks(recall[0], called[0], prior)[1] < max(least_risk, 0)
+        on_negatives = called[1:] - prior * recall[1:]
+        by_weight = -on_negatives if overfitting else on_negatives - prior * recall[1:]
         gradient = by_weight + penalties * weights
 
         direction += (1 - _MOMENTUM) * (gradient - direction)
@@ -71,3 +119,7 @@ def fit(examples: Examples, prior: float, penalties: np.ndarray) -> tuple[np.nda
         move = size * direction / (np.sqrt(scale / (1 - _SCALE_MOMENTUM**step)) + 1e-9)
         weights = np.maximum(weights - move, 0)
     return weights, bias
+
+
+def _risks(recall: float, called_positive: float, prior: float) -> tuple[float, float]:
+    return prior * (1 - recall), called_positive - prior * recall

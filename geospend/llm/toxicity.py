@@ -6,8 +6,10 @@ thus counts wherever it stands in a long text, a word that is also used innocent
 piles up, and the weights can be read like a lexicon.
 """
 
+import itertools
 import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,19 +18,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geospend.frames import is_small
 from geospend.llm import pu_learning
 from geospend.llm.batches import (
     Batches,
-    bounded,
     cut_bytes,
     flat_bytes,
     limit_transfers,
     lists_of,
     ranges,
     runs,
+    sections,
 )
 from geospend.llm.documents import whole_text
-from geospend.workspace import ship_with_tasks, store
+from geospend.workspace import materialize, release, ship_with_tasks, store
 
 ship_with_tasks(__name__)
 
@@ -36,6 +39,10 @@ THRESHOLD = 0.5
 # The ways to use a term, each with its least count and its least share of the text's words.
 USES = {"at all": (1, 0.0), "often": (4, 0.0), "densely": (2, 0.01)}
 
+# Up to this many features of distinct patterns are summed up in one place, and more by tasks.
+LOCAL_FEATURES = 5_000_000
+
+_MAX_EVIDENCE_PER_TEXT = 3.0
 _STEM_LENGTHS = range(3, 9)
 _WORD_END = "$"
 # ASCII letters go to lower case, and all other ASCII but digits to a space.
@@ -44,20 +51,18 @@ _FOLDED = np.frombuffer(re.sub(rb"[^a-z0-9\x80-\xff]", b" ", bytes(range(256)).l
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds on what is fitted, and its regularisation.
+    """Which features are fitted, and their regularisation.
 
-    At most ``max_confirmed`` and ``max_unlabelled`` distinct texts take part, those with the
-    smallest hashes. Of their uses of terms, at most ``max_terms`` become features. Each needs a
-    log likelihood ratio of ``min_evidence`` for being more frequent in confirmed texts, and an
-    estimated share of ``min_precision`` of the texts that have it must be toxic.
+    All unlabelled texts take part, and of the confirmed ones the ``max_confirmed`` with the
+    smallest hashes. Every use of a term becomes a feature if it has a log likelihood ratio of
+    ``min_evidence`` for being more frequent in confirmed texts, to which no single text adds more
+    than 3, and if an estimated share of ``min_precision`` of the texts that have it are toxic.
     """
 
     max_confirmed: int = 20_000
-    max_unlabelled: int = 40_000
-    max_terms: int = 20_000
     min_evidence: float = 5.0
     min_precision: float = 0.6
-    penalty: float = 5.0
+    penalty: float = 2.0
 
 
 @dataclass(frozen=True)
@@ -76,11 +81,10 @@ class ToxicityModel:
         terms, weights = self.terms, self.weights.ravel()
 
         def weigh(texts: pa.Array) -> pa.Array:
-            sums = []
-            for batch in bounded([pa.record_batch({"text": texts})], "text"):
-                rows, columns, _ = _term_matrix(batch["text"], terms)
-                sums.append(np.bincount(rows, weights[columns], len(batch)))
-            return pa.array(np.concatenate(sums), pa.float64())
+            sums = np.zeros(len(texts))
+            for rows, features in _uses(texts, terms):
+                sums += np.bincount(rows, weights[features], len(texts))
+            return pa.array(sums)
 
         return 1 / (1 + F.exp(-(F.arrow_udf(weigh, "double")(text) + self.bias)))
 
@@ -93,28 +97,29 @@ def train_toxicity_model(
     ``prior`` is the share of toxic texts among the unlabelled ones, which may include the confirmed
     ones. Copies of a text count once. If either table is empty, or the prior is 0, nothing can be
     learned and every text scores 0. The result depends only on the sets of texts.
+
+    Term counts and the risk cover every unlabelled text. Texts with the same features are one
+    weighted *pattern*, and most have none, so the steps of the fit do not read the corpus again.
     """
     if not 0 <= prior < 1:
         raise ValueError("the prior must be at least 0 and below 1")
     limit_transfers(confirmed.sparkSession)
-    both = _sample(confirmed, training.max_confirmed, positive=True).union(
-        _sample(unlabelled, training.max_unlabelled, positive=False)
-    )
-    roles = F.max("positive").alias("positive"), (~F.min("positive")).alias("unlabelled")
-    cores = confirmed.sparkSession.sparkContext.defaultParallelism
-    sample = store(both.groupBy("text").agg(*roles), "toxicity-sample").repartition(cores)
-    sizes = sample.selectExpr("count_if(positive)", "count_if(unlabelled)", "count(*)").first()
+    sample = store(_sample(confirmed, training.max_confirmed), "confirmed-texts")
+    texts, merged = _distinct_texts(sample, unlabelled)
+    sizes = texts.selectExpr("count_if(positive)", "count_if(unlabelled)", "count(*)").first()
     if not prior or not all(sizes):
         return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -math.inf)
 
-    chosen = _telling_uses(sample, *sizes, prior, training).toArrow()
-    coded = chosen["term"].combine_chunks().dictionary_encode()
-    terms = coded.dictionary
-    features = coded.indices.to_numpy() * len(USES) + chosen["use"].to_numpy()
+    candidates = _candidate_terms(sample, training.min_evidence / _MAX_EVIDENCE_PER_TEXT)
+    chosen = _telling_uses(texts, candidates, *sizes, prior, training).toArrow().sort_by("feature")
+    term, use = np.divmod(chosen["feature"].to_numpy(), len(USES))
+    used, place = np.unique(term, return_inverse=True)
+    terms, features = candidates.take(used), place * len(USES) + use
     # The weaker the evidence for a feature, the more it takes to give it weight.
     penalties = np.zeros(len(terms) * len(USES))
-    penalties[features] = training.penalty / sizes[1] / chosen["evidence"].to_numpy() ** 2
-    weights, bias = pu_learning.fit(_examples(sample, terms, features), prior, penalties)
+    penalties[features] = training.penalty * prior / sizes[0] / chosen["evidence"].to_numpy() ** 2
+    weights, bias = pu_learning.fit(_examples(texts, terms, features), prior, penalties)
+    release(sample, merged)
     return ToxicityModel(terms, weights.reshape(-1, len(USES)), bias)
 
 
@@ -122,7 +127,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: ``doc_id``, its whole text's ``score``, and ``predicted`` 0 or 1.
 
     A null or empty text scores like any text without a known term. Rows are independent, so null
-    ids, repeats and empty tables pass through, and no column but ``text`` affects a score.
+    ids, repeats and empty tables pass through, and no column but ``text`` affects a score. The
+    terms of a very long text are counted a megabyte at a time.
     """
     limit_transfers(docs.sparkSession)
     scored = docs.select("doc_id", model.score(whole_text()).alias("score"))
@@ -135,8 +141,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.score(whole_text()) < THRESHOLD)
 
 
-def _sample(docs: DataFrame, bound: int, positive: bool) -> DataFrame:
-    """The texts with the ``bound`` smallest hashes.
+def _sample(docs: DataFrame, bound: int) -> DataFrame:
+    """The distinct texts with the ``bound`` smallest hashes.
 
     Hashes are uniform, so their number tells where these end. Only the few below twice that point
     are ranked; otherwise one task would get ``bound`` hashes from every partition.
@@ -147,75 +153,113 @@ def _sample(docs: DataFrame, bound: int, positive: bool) -> DataFrame:
     ceiling = (2**64 - 1) * enough // max(distinct, enough) - 2**63
     ranked = hashed.select("hash").where(F.col("hash") <= ceiling).distinct().orderBy("hash")
     last = F.lit(ranked.limit(bound).select(F.max("hash")).first()[0]).cast("long")
-    return hashed.where(F.col("hash") <= last).select("text", F.lit(positive).alias("positive"))
+    return hashed.where(F.col("hash") <= last).select("text").distinct()
+
+
+def _distinct_texts(confirmed: DataFrame, unlabelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``text`` once, as ``positive``, ``unlabelled`` or both; and what was stored for that.
+
+    As long as few texts have copies, only those are shuffled.
+    """
+    rows = confirmed.withColumn("positive", F.lit(True)).union(
+        unlabelled.select(whole_text(), F.lit(False))
+    )
+    rows = rows.withColumns({"unlabelled": ~F.col("positive"), "hash": F.xxhash64("text")})
+    roles = [F.max(name).alias(name) for name in ("positive", "unlabelled")]
+    repeated = materialize(rows.groupBy("hash").count().where("count > 1").select("hash"))
+    if not is_small(repeated):
+        merged = store(rows.groupBy("text").agg(*roles), "distinct-texts")
+        return merged, merged
+    copies, single = (rows.join(F.broadcast(repeated), "hash", how) for how in ("semi", "anti"))
+    merged = store(copies.groupBy("text").agg(*roles), "distinct-texts")
+    return single.drop("hash").union(merged), merged
+
+
+def _candidate_terms(confirmed: DataFrame, min_texts: float) -> pa.Array:
+    """The terms of the bounded sample that occur often enough to have any chance, sorted."""
+
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
+            for _, portion in sections(batch["text"]):
+                pairs, _, terms = _occurrences(portion, None)
+                texts = np.bincount(pairs[runs(pairs)[0]].astype(np.int32), minlength=len(terms))
+                yield pa.record_batch({"term": terms, "texts": texts})
+
+    counts = confirmed.mapInArrow(count, "term string, texts long").groupBy("term")
+    frequent = counts.agg(F.sum("texts").alias("texts")).where(F.col("texts") >= min_texts)
+    return frequent.select("term").toArrow()["term"].combine_chunks().sort()
 
 
 def _telling_uses(
-    sample: DataFrame, positives: int, unlabelled: int, total: int, prior: float, training: Training
+    corpus: DataFrame,
+    terms: pa.Array,
+    positives: int,
+    unlabelled: int,
+    total: int,
+    prior: float,
+    training: Training,
 ) -> DataFrame:
-    """``term``, ``use`` and ``evidence`` of what marks the confirmed texts most clearly."""
+    """Every ``feature`` of these terms that marks the confirmed texts, with its ``evidence``."""
 
     def count(batches: Batches) -> Batches:
-        for batch in bounded(batches, "text"):
-            rows, columns, terms = _term_matrix(batch["text"])
-            texts = np.bincount(columns)
-            seen = np.flatnonzero(texts)
-            counts = {
-                name: np.bincount(columns[np.asarray(batch[name])[rows]], None, len(texts))[seen]
-                for name in ("positive", "unlabelled")
-            }
-            named = {"term": terms.take(seen // len(USES)), "use": seen % len(USES)}
-            yield pa.record_batch({**named, **counts, "texts": texts[seen]})
+        size = len(terms) * len(USES)
+        counts = {name: np.zeros(size, np.int64) for name in ("positive", "unlabelled", "texts")}
+        for batch in batches:
+            for rows, features in _uses(batch["text"], terms):
+                np.add.at(counts["texts"], features, 1)
+                for name in ("positive", "unlabelled"):
+                    np.add.at(counts[name], features[np.asarray(batch[name])[rows]], 1)
+        seen = np.flatnonzero(counts["texts"])
+        yield pa.record_batch({"feature": seen} | {name: counts[name][seen] for name in counts})
 
     def surprise(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
 
-    schema = "term string, use long, positive long, unlabelled long, texts long"
-    counts = sample.mapInArrow(count, schema)
+    counts = corpus.mapInArrow(count, "feature long, positive long, unlabelled long, texts long")
     hits, texts, share = F.sum("positive"), F.sum("texts"), positives / total
-    evidence = surprise(hits, texts * share) + surprise(texts - hits, texts * (1 - share))
+    ratio = surprise(hits, texts * share) + surprise(texts - hits, texts * (1 - share))
+    # Against a vast corpus, any rare word of one confirmed text would otherwise look telling.
+    evidence = F.least(ratio, hits * _MAX_EVIDENCE_PER_TEXT)
     precise = prior * hits / positives >= training.min_precision * F.sum("unlabelled") / unlabelled
-    rated = counts.groupBy("term", "use").agg(evidence.alias("evidence"), precise.alias("precise"))
-    telling = rated.where(F.col("precise") & (F.col("evidence") >= training.min_evidence))
-    return telling.orderBy(F.desc("evidence"), "term", "use").limit(training.max_terms)
-
-
-def _examples(sample: DataFrame, terms: pa.Array, features: np.ndarray) -> pu_learning.Examples:
-    """Collect which of the chosen features each sampled text has."""
-
-    def describe(batches: Batches) -> Batches:
-        for batch in bounded(batches, "text"):
-            rows, columns, _ = _term_matrix(batch["text"], terms)
-            chosen = np.isin(columns, features)
-            offsets = np.searchsorted(rows[chosen], np.arange(len(batch) + 1))
-            lists = lists_of(columns[chosen], offsets)
-            yield batch.drop_columns("text").append_column("features", lists)
-
-    hashed = sample.select("text", F.xxhash64("text").alias("hash"), "positive", "unlabelled")
-    schema = "hash long, positive boolean, unlabelled boolean, features array<int>"
-    table = hashed.mapInArrow(describe, schema).toArrow().sort_by("hash")
-    lists = table["features"].combine_chunks()
-    return pu_learning.Examples(
-        rows=pc.list_parent_indices(lists).to_numpy(),
-        columns=lists.flatten().to_numpy(),
-        positive=table["positive"].to_numpy(),
-        unlabelled=table["unlabelled"].to_numpy(),
-    )
+    rated = counts.groupBy("feature").agg(evidence.alias("evidence"), precise.alias("precise"))
+    return rated.where(F.col("precise") & (F.col("evidence") >= training.min_evidence))
 
 
-def _term_matrix(
-    texts: pa.Array, terms: pa.Array | None = None
-) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The sorted (text, feature) pairs, and the terms: the given ones, or all that occur.
+def _examples(
+    corpus: DataFrame, terms: pa.Array, wanted: np.ndarray
+) -> pu_learning.Examples | pu_learning.StoredExamples:
+    """Each distinct set of the ``wanted`` features, with its numbers of texts in both samples."""
+
+    def describe(texts: pa.Array) -> pa.Array:
+        rows, features = map(np.concatenate, zip(*_uses(texts, terms)))
+        chosen = np.isin(features, wanted)
+        return lists_of(features[chosen], np.searchsorted(rows[chosen], np.arange(len(texts) + 1)))
+
+    described = corpus.withColumn("features", F.arrow_udf(describe, "array<int>")("text"))
+    counts = (F.count_if(name).alias(name) for name in ("positive", "unlabelled"))
+    patterns = store(described.groupBy("features").agg(*counts), "feature-patterns")
+    if patterns.select(F.sum(F.size("features") + 1)).first()[0] > LOCAL_FEATURES:
+        return pu_learning.StoredExamples(patterns)
+    table = patterns.withColumn("order", F.xxhash64("features")).toArrow().sort_by("order")
+    return pu_learning.Examples.of(table.combine_chunks().to_batches()[0])
+
+
+def _uses(texts: pa.Array, terms: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sorted (text, feature) pairs, for some whole texts at a time.
 
     Features are numbered term by term, and within a term in the order of :data:`USES`.
     """
-    pairs, n_words, terms = _occurrences(texts, terms)
-    starts, counts = runs(pairs)
-    rows, used = (pairs[starts] >> 32).astype(np.int32), pairs[starts].astype(np.int32)
-    least = np.column_stack([np.maximum(count, share * n_words) for count, share in USES.values()])
-    pair, use = np.nonzero(counts[:, None] >= np.ceil(least).astype(np.int32)[rows])
-    return rows[pair], used[pair] * len(USES) + use.astype(np.int32), terms
+    for first, parts in itertools.groupby(sections(texts), lambda part: part[0][0]):
+        pairs, counts, n_words = np.zeros(0, np.int64), np.zeros(0), 0
+        for _, portion in parts:
+            found, more_words, _ = _occurrences(portion, terms)
+            starts, more = runs(found)
+            pairs, places = np.unique(np.append(pairs, found[starts]), return_inverse=True)
+            counts, n_words = np.bincount(places, np.append(counts, more)), n_words + more_words
+        rows, used = pairs >> 32, pairs.astype(np.int32)
+        least = np.column_stack([np.maximum(n, share * n_words) for n, share in USES.values()])
+        pair, use = np.nonzero(counts[:, None] >= least[rows])
+        yield first + rows[pair], used[pair] * len(USES) + use.astype(np.int32)
 
 
 def _occurrences(

@@ -1,12 +1,17 @@
 """Toxicity from positive and unlabelled texts."""
 
+import math
+import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from geospend.llm import pu_learning
+from geospend import frames
+from geospend.llm import pu_learning, toxicity
 from geospend.llm.queries import held_out, toxicity_scores
 from geospend.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.corpus import documents, odd_rows, prose, tally
@@ -23,7 +28,7 @@ def text_of(number: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     unlabelled = documents(spark, [(n, text_of(n)) for n in range(1500)])
-    bounds = Training(max_confirmed=80, max_unlabelled=1000)
+    bounds = Training(max_confirmed=80)
     return train_toxicity_model(unlabelled.where("doc_id % 15 = 0"), unlabelled, 0.2, bounds)
 
 
@@ -44,6 +49,57 @@ def test_odd_rows_are_scored_on_their_whole_text(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def plain_score(model, text: str | None) -> float:
+    chunks = re.split(r"[^A-Za-z0-9\x80-\U0010ffff]+|\s+", text or "")
+    words = ["".join(filter(str.isalnum, chunk.lower())) for chunk in chunks]
+    counts = Counter(f"{word}$" for word in words)
+    counts.update(word[:n] for word in words for n in range(3, min(len(word), 9)))
+    margin = model.bias + sum(
+        weight
+        for term, weights in zip(model.terms.to_pylist(), model.weights)
+        for weight, (count, share) in zip(weights, toxicity.USES.values())
+        if counts[term] >= max(count, share * len(words))
+    )
+    return 1 / (1 + math.exp(-margin))
+
+
+def test_scores_equal_a_plain_version(spark, model):
+    texts = [row[1] for row in odd_rows()] + [text_of(n) for n in range(20)]
+    texts += ["Blorgs, blorg! " * 3, "gribble " + "filler " * 400_000 + "gribble " * 3]
+    scored = sorted(score_toxicity(documents(spark, enumerate(texts)), model).collect())
+    assert [row.score for row in scored] == pytest.approx([plain_score(model, x) for x in texts])
+
+
+def test_a_very_long_text_is_counted_in_bounded_memory(model):
+    texts = pa.array([(prose(1, 30_000) + " ") * 110 + "blorg"])
+    tracemalloc.start()
+    ((_, features),) = toxicity._uses(texts, model.terms)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert "blorg$" in model.terms.take(features // len(toxicity.USES)).to_pylist()
+    assert peak < texts.nbytes
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_the_risk_covers_every_distinct_text_at_any_size(spark, model, monkeypatch, is_large):
+    if is_large:
+        monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+        monkeypatch.setattr(toxicity, "LOCAL_FEATURES", 0)
+    samples = [[text_of(n) for n in numbers] for numbers in (range(280, 330, 5), range(300))]
+    confirmed = documents(spark, enumerate(samples[0])).select("text")
+    unlabelled = documents(spark, enumerate(samples[1] + samples[1][:1] * 150))
+    texts, _ = toxicity._distinct_texts(confirmed, unlabelled)
+    examples = toxicity._examples(texts, model.terms, np.arange(model.weights.size))
+    assert isinstance(examples, pu_learning.StoredExamples) == is_large
+
+    weights, nudge = model.weights.ravel(), np.full(model.weights.size, 1e-6)
+    totals = examples.totals(weights, model.bias)
+    plain = [(len(some), sum(plain_score(model, text) for text in some)) for some in samples]
+    np.testing.assert_allclose(totals[:, :2], plain)
+    nudged = examples.totals(weights + nudge, model.bias)
+    np.testing.assert_allclose(nudged[:, 1] - totals[:, 1], totals[:, 2:] @ nudge, rtol=1e-3)
+
+
 def test_a_word_with_innocent_uses_counts_only_where_it_piles_up(spark):
     def text(number: int) -> str:
         return prose(number, 60) + " gribble" * (3 if number % 5 == 0 else number % 2)
