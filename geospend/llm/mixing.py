@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geospend.frames import broadcast_if_small, join_null_safe
+from geospend.frames import broadcast_if_small, join_null_safe, never_broadcast
 from geospend.llm.documents import WORD, whole_text
 from geospend.workspace import materialize, store
 
@@ -38,10 +38,11 @@ def plan_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     Columns are ``doc_id``, its ``size`` in words, its source's ``source_size`` and ``target``, the
     words ``taken`` from it, ``source``, ``rate`` and ``copies``. A null text has no words, and a
     null source is a source of its own. A source without words has rate 0. Repeated rows each
-    count, and share their draw. An empty table gives no rows; other columns are ignored.
+    count and each have a draw of their own. An empty table gives no rows; other columns are
+    ignored.
     """
-    sized = materialize(docs.select("doc_id", "source", _size(), _draw(mixture)))
-    return _with_copies(sized, source_rates(sized, mixture)).selectExpr(
+    sized = materialize(docs.select("doc_id", "source", _size(), _identity(mixture)))
+    return _with_copies(sized, sized, mixture).selectExpr(
         "doc_id",
         "size",
         "source_size",
@@ -57,11 +58,13 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """The mixed corpus: every row, with all its columns, as often as :func:`plan_mixture` says.
 
     That is ``floor(rate)`` times, and once more with the probability of the rate's fraction. The
-    draw is a hash of the seed, id and text, so reruns and retried tasks agree. Texts are read
-    twice and not shuffled.
+    draw is a hash of the seed, id, text and source, and of the row's number among those that agree
+    in all these, so reruns and retried tasks agree. Texts are read twice, and shuffled only to
+    number such repeats.
     """
-    rates = source_rates(docs.select("source", _size()), mixture)
-    rows = _with_copies(docs.select("source", _draw(mixture), F.struct("*").alias("row")), rates)
+    sized = materialize(docs.select("source", _size(), _identity(mixture)))
+    packed = docs.select("source", _identity(mixture), F.struct("*").alias("row"))
+    rows = _with_copies(packed, sized, mixture)
     return rows.selectExpr("row", "explode(array_repeat(0, int(copies)))").select("row.*")
 
 
@@ -98,9 +101,29 @@ def _level(sources: DataFrame, budget: float) -> float:
         level = raised
 
 
-def _with_copies(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    rated = join_null_safe(rows, broadcast_if_small(rates), ["source"], "left")
-    return rated.withColumn("copies", F.expr("floor(rate) + int(draw < rate - floor(rate))"))
+def _with_copies(rows: DataFrame, sized: DataFrame, mixture: Mixture) -> DataFrame:
+    rates = broadcast_if_small(source_rates(sized, mixture))
+    rated = join_null_safe(_with_occurrence(rows, sized), rates, ["source"], "left")
+    draw = f"shiftrightunsigned(xxhash64(identity, occurrence), 11) / {1 << 53}"
+    return rated.withColumn("copies", F.expr(f"floor(rate) + int({draw} < rate - floor(rate))"))
+
+
+def _with_occurrence(rows: DataFrame, sized: DataFrame) -> DataFrame:
+    """Number the rows of each ``identity`` from 0: within their partition, plus those before it."""
+    repeated = materialize(sized.groupBy("identity").count().where("count > 1").select("identity"))
+    first = F.lit(0).cast("long")
+    if repeated.isEmpty():
+        return rows.withColumn("occurrence", first)
+    repeated, slice_keys = broadcast_if_small(repeated), ["identity", "part"]
+    twins = rows.join(repeated, "identity", "left_semi").withColumn("part", F.spark_partition_id())
+    twins = materialize(twins)
+    so_far = F.sum("count").over(Window.partitionBy("identity").orderBy("part"))
+    slices = twins.groupBy(*slice_keys).count().select(*slice_keys, so_far.alias("so_far"))
+    within = F.row_number().over(Window.partitionBy(*slice_keys).orderBy("part"))
+    numbered = twins.join(never_broadcast(slices), slice_keys)
+    numbered = numbered.withColumn("occurrence", F.col("so_far") - within).drop("part", "so_far")
+    single = rows.join(repeated, "identity", "left_anti").withColumn("occurrence", first)
+    return single.unionByName(numbered)
 
 
 def _with_weights(
@@ -134,6 +157,5 @@ def _size() -> Column:
     return F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
 
 
-def _draw(mixture: Mixture) -> Column:
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id", whole_text()), 11)
-    return (bits / float(1 << 53)).alias("draw")
+def _identity(mixture: Mixture) -> Column:
+    return F.xxhash64(F.lit(mixture.seed), "doc_id", whole_text(), "source").alias("identity")

@@ -4,8 +4,10 @@ import random
 from collections import Counter
 
 import pytest
+import xxhash
 
 from geospend.llm.mixing import Mixture, mix_sources, plan_mixture, source_rates
+from geospend.llm.queries import source_mixture
 from tests.llm.corpus import documents, odd_rows, tally
 
 
@@ -63,6 +65,30 @@ def test_sources_come_near_their_targets_and_reruns_agree(spark):
     assert tally(mix_sources(docs, Mixture(seed=1)), "doc_id") != copies
 
 
+def plain_draw(doc_id: int, text: str, source: str, occurrence: int) -> float:
+    def chained(*parts: bytes) -> int:
+        state = 42
+        for part in parts:
+            state = xxhash.xxh64_intdigest(part, state)
+        return state
+
+    identity = chained(bytes(4), doc_id.to_bytes(8, "little"), text.encode(), source.encode())
+    return chained(identity.to_bytes(8, "little"), occurrence.to_bytes(8, "little")) / 2**64
+
+
+def test_repeated_rows_each_have_their_own_draw(spark, tmp_path):
+    rows = [(1, "w w w w", "a")] * 1000 + [(n, "w", "a") for n in range(2, 50)]
+    documents(spark, rows).repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = Counter(
+        (row[0], 1 + (plain_draw(*row, occurrence) < 0.5))
+        for row, count in Counter(rows).items()
+        for occurrence in range(count)
+    )
+    assert tally(source_mixture(spark, str(tmp_path)), "doc_id", "copies") == expected
+    mixed = mix_sources(documents(spark, rows, clashing=True)).where("doc_id = 1").count()
+    assert mixed == expected[1, 1] + 2 * expected[1, 2] == pytest.approx(1500, rel=0.04)
+
+
 def test_odd_rows_are_each_planned_and_keep_their_columns(spark):
     rows = odd_rows() + [(20, "", "wordless")]
     docs = documents(spark, rows, clashing=True)
