@@ -12,6 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from geospend.llm.batches import (
     cut_bytes,
+    factorize,
     flat_bytes,
     lists_of,
     mix,
@@ -28,6 +29,8 @@ MAX_HALVES = 60
 
 _BITS_PER_SHINGLE = 3
 _WORDS_PER_COMPARISON = 1 << 20
+_BYTES_PER_CONFIRMATION = 1 << 20
+_SHINGLES_PER_SLICE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -56,22 +59,17 @@ class Similarity:
                 return halves, minhashes
         raise ValueError(f"{self.min_percent} percent is too low a threshold for hashing")
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """The full set of a text, without any hashing."""
-        words = text.lower().split()
-        width = min(self.shingle_words, len(words))
-        return set(zip(*(words[skip:] for skip in range(width))))
-
     def confirm(self, left: pa.Array, right: pa.Array) -> pa.Array:
-        """Whether each pair of binary texts is linked. Equal ``right`` texts best come in a row."""
-        linked, known, second = [], None, set()
-        for one, other in zip(left, right):
-            if other != known:
-                known, second = other, self.shingles(other.as_py())
-            first = self.shingles(one.as_py())
-            shared = len(first & second)
-            linked.append(100 * shared >= self.min_percent * (len(first) + len(second) - shared))
-        return pa.array(linked, pa.bool_())
+        """Whether each pair of texts is linked, by their full sets and without trusting a hash."""
+        sizes = pc.binary_length(left).to_numpy() + pc.binary_length(right).to_numpy()
+        parts = portions(sizes, _BYTES_PER_CONFIRMATION)
+        shared, union = np.hstack([_overlaps(left[x], right[x], self.shingle_words) for x in parts])
+        return pa.array(100 * shared >= self.min_percent * union)
+
+    def hashes(self, texts: pa.Array) -> pa.Array:
+        """For each text, the list of its distinct shingles' 64-bit hashes."""
+        hashes, sizes = _shingle_hashes(texts, self.shingle_words)
+        return lists_of(hashes.view(np.int64), offsets_of(sizes))
 
     def sketch(self, texts: pa.Array) -> dict[str, pa.Array]:
         """``n_shingles``, the half keys in ``halves`` and a ``parity`` bitmap for each text."""
@@ -122,14 +120,45 @@ class Similarity:
             yield pa.record_batch(pairs)
 
 
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words, and the texts' borders among them. A text without any has a single empty one."""
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
+    return split.flatten().view(pa.binary()).dictionary_encode(), split.offsets.to_numpy().copy()
+
+
+def _overlaps(left: pa.Array, right: pa.Array, width: int) -> np.ndarray:
+    """For pairs of texts with words, a row of their intersections' sizes and one of their unions'.
+
+    A shingle is numbered by its pair and then word by word, so equal numbers mean equal words. Very
+    long texts are compared in slices, into which equal shingles fall alike.
+    """
+    coded, borders = _words(pa.concat_arrays([left, right]))
+    padded = np.insert(coded.indices.to_numpy() + 1, np.repeat(borders[1:], width), 0)
+    firsts = borders + width * np.arange(len(borders))
+    opens = (padded != 0) & (np.roll(padded, 1 - width) != 0)
+    opens[firsts[:-1]] = True
+    slices = len(padded) // _SHINGLES_PER_SLICE + 1
+    slice_of = sum(np.roll(padded, -skip) for skip in range(width)) % slices
+
+    sizes = np.zeros((2, len(left)), np.int64)
+    for number in range(slices):
+        starts = np.flatnonzero(opens & (slice_of == number))
+        side, pair = np.divmod(np.searchsorted(firsts, starts, "right") - 1, len(left))
+        shingle = pair
+        for skip in range(width):
+            distinct, shingle = factorize(shingle.astype(np.int64) << 32 | padded[starts + skip])
+        present, pair_of = np.zeros((2, len(distinct)), bool), np.zeros(len(distinct), np.int64)
+        present[side, shingle], pair_of[shingle] = True, pair
+        sizes += [np.bincount(x, minlength=len(left)) for x in (pair_of[present.all(0)], pair_of)]
+    return sizes
+
+
 def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct 64-bit hashes of each text's shingles, laid end to end, and their numbers."""
-    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
-    coded = split.flatten().view(pa.binary()).dictionary_encode()
+    coded, borders = _words(texts)
     spellings = coded.dictionary.to_numpy(zero_copy_only=False)
     words = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    words, borders = words[coded.indices.to_numpy()], split.offsets.to_numpy()
-    # A text without words is split into a single empty one.
+    words = words[coded.indices.to_numpy()]
     n_words = np.diff(borders) * (words[borders[:-1]] != xxhash.xxh3_64_intdigest(b""))
 
     counts = np.maximum(n_words - width + 1, n_words > 0)

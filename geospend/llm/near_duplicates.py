@@ -8,6 +8,9 @@ member, its pivot, and one pivot's buckets, which largely overlap, are merged in
 Comparing every text with one pivot joins most of a class. After that, only pairs from different
 classes can change the result. Circles are searched for those in tiles of bounded size, closest
 first, until no text has an untried candidate left, so no candidate pair's link is lost.
+
+Pages that share a template crowd a circle without being linked, which would make that search
+quadratic. Such circles are first taken apart by an exact filter on each text's rarest shingles.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,11 +21,12 @@ from geospend.llm.batches import Batches, bounded, limit_transfers, whole_groups
 from geospend.llm.documents import keep_documents, keyed_texts
 from geospend.llm.minhash import Similarity
 from geospend.operators.graphs import connected_components
-from geospend.workspace import materialize, ship_with_tasks, store
+from geospend.workspace import materialize, release, ship_with_tasks, store
 
 ship_with_tasks(__name__)
 
 TILE_SIZE = 1000
+PAIRS_PER_SALT = 500
 
 # Spark's row ids fit in this many bits, for up to 16 million partitions.
 _NODE_BITS = 57
@@ -37,7 +41,8 @@ def near_duplicates(
     ``component_id`` is the smallest id that a chain of links reaches, and that row is kept. A null
     text, like any without words, is linked with nothing. Texts of any length are used whole. A
     null id ranks after all others, and of repeated rows exactly one is kept. An empty table gives
-    no rows, and other columns are ignored. ``tile_size`` changes only the size of tasks.
+    no rows, and other columns are ignored. ``tile_size`` changes only the size of tasks. A
+    very long text takes its task about fifteen times its size in memory.
     """
     classes = _classes(docs, similarity, tile_size)
     return classes.select("key.doc_id", "n_shingles", "component_id", "kept")
@@ -56,11 +61,12 @@ def _classes(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFra
     members = store(_circle_members(nodes), "circles")
     involved = store(nodes.join(members.select("node").distinct(), "node"), "candidates")
     wanted = broadcast_if_small(involved.select("key", "node"))
-    texts = keyed_texts(docs).join(wanted, "key").select("node", F.col("text").cast("binary"))
+    texts = keyed_texts(docs).join(wanted, "key").select("node", "text")
     texts = store(texts.distinct(), "candidate-texts")
 
     links = _confirmed(_pivot_pairs(members), texts, similarity)
     components = materialize(connected_components(links))
+    members = _without_crowds(members, components, texts, similarity, tile_size)
     unfinished, tries = involved.select("node"), _FIRST_TRIES
     while not unfinished.isEmpty():
         tiles = _tiles(members, components, unfinished, tile_size)
@@ -71,6 +77,7 @@ def _classes(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFra
             components = materialize(connected_components(links))
         unfinished = pairs.groupBy(F.col("a").alias("node")).count().where(F.col("count") == tries)
         unfinished, tries = materialize(unfinished.select("node")), tries * _MORE_TRIES
+    release(texts, involved)
 
     labelled = rows.join(broadcast_if_small(components), "node", "left").select(
         "key", "row_id", "n_shingles", F.coalesce("component", "node").alias("component")
@@ -118,21 +125,76 @@ def _circle_members(nodes: DataFrame) -> DataFrame:
     entries = (
         shared.select("*", F.posexplode_outer("halves").alias("place", "second"))
         .selectExpr("rank", "second", "explode(slice(halves, 1, place)) AS first")
-        .selectExpr("xxhash64(first, second) AS bucket", "rank")
+        .selectExpr("xxhash64(first, second) AS bucket", "rank", "true AS core")
     )
+    return _circles(entries)
+
+
+def _circles(entries: DataFrame) -> DataFrame:
+    """Merge buckets by their member of lowest ``rank``. A link has a ``core`` member at one end."""
     buckets = entries.groupBy("bucket").agg(
         F.min("rank").alias("pivot"),
         F.count("*").alias("size"),
-        F.expr("bit_xor(xxhash64(rank)) AS members"),
+        F.expr("bit_xor(xxhash64(rank, core)) AS members"),
+        F.max("core").alias("has_core"),
     )
-    distinct = buckets.where("size > 1").groupBy("pivot", "size", "members")
+    distinct = buckets.where("size > 1 AND has_core").groupBy("pivot", "size", "members")
     distinct = distinct.agg(F.min("bucket").alias("bucket"), F.count("*").alias("alike"))
     chosen = materialize(distinct.select("bucket", "pivot", "alike"))
     node_bits = (1 << _NODE_BITS) - 1
     meetings = entries.join(broadcast_if_small(chosen), "bucket").groupBy(
         F.expr(f"pivot & {node_bits} AS pivot"), F.expr(f"rank & {node_bits} AS node")
     )
-    return meetings.agg(F.sum("alike").alias("buckets"))
+    return meetings.agg(F.sum("alike").alias("buckets"), F.max("core").alias("core"))
+
+
+def _without_crowds(
+    members: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity, limit: int
+) -> DataFrame:
+    """Replace the circles that have over ``limit`` outsiders by those of their rare shingles."""
+    outsiders = _labelled(members, components).where("outside").groupBy("pivot").count()
+    crowded = materialize(outsiders.where(F.col("count") > limit).select("pivot"))
+    if crowded.isEmpty():
+        return members
+    crowded = broadcast_if_small(crowded)
+    crowd = members.join(crowded, "pivot", "left_semi").select("node").distinct()
+    finer = _circles(_rare_shingles(texts.join(crowd, "node"), similarity))
+    return store(members.join(crowded, "pivot", "left_anti").unionByName(finer), "circles")
+
+
+def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Entries for one bucket per shingle, by the prefix filter (Xiao et al., WWW 2008).
+
+    With all shingles ordered by rarity, two sets with a similarity of ``t`` share one that is among
+    the first ``1 - t`` of either, and among the first ``(1 - t) / (1 + t)`` of the smaller. A
+    template's shingles come last, so they bring together only texts that have little else.
+    """
+
+    def list_shingles(batches: Batches) -> Batches:
+        for batch in bounded(batches, "text"):
+            yield batch.select(["node"]).append_column("all", similarity.hashes(batch["text"]))
+
+    lists = texts.mapInArrow(list_shingles, "node long, all array<long>")
+    shingles = store(lists.selectExpr("node", "size(all) n", "explode(all) bucket"), "shingles")
+    counted = with_group_totals(shingles, ["bucket"], salt_by="node", texts=("sum", "1"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("texts", "bucket"))
+    size, percent = F.col("n").cast("long"), similarity.min_percent
+    rest = F.col("rest")
+    prefixes = counted.withColumn("rest", size - rank + 1).where(100 * rest >= percent * size)
+    core = (100 + percent) * rest >= 2 * percent * size
+    entries = prefixes.where("texts > 1").select("bucket", F.expr("node rank"), core.alias("core"))
+    entries = store(entries, "prefixes")
+    release(shingles)
+    return entries
+
+
+def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each member's ``component``, and whether that lies ``outside`` its pivot's."""
+    labels = broadcast_if_small(components)
+    mains = labels.toDF("pivot", "main")
+    joined = members.join(labels, "node", "left").join(mains, "pivot", "left")
+    labelled = joined.withColumn("component", F.coalesce("component", "node"))
+    return labelled.selectExpr("* EXCEPT (main)", "component != coalesce(main, pivot) AS outside")
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
@@ -147,33 +209,35 @@ def _tiles(
     """Seekers and members of the circles that span several components, dealt out into tiles.
 
     A seeker is an unfinished node outside its pivot's component. Every pair of members from
-    different components has such an outsider, since components only grow.
+    different components has such an outsider, since components only grow. Core seekers meet all
+    members, and the others only the core ones; each kind has a grid of tiles of its own.
     """
-    labels = broadcast_if_small(components)
-    labelled = (
-        members.join(labels, "node", "left")
-        .join(labels.toDF("pivot", "main"), "pivot", "left")
-        .join(broadcast_if_small(unfinished.withColumn("open", F.lit(True))), "node", "left")
+    still_open = broadcast_if_small(unfinished.withColumn("open", F.lit(True)))
+    roles = (
+        _labelled(members, components)
+        .join(still_open, "node", "left")
+        .selectExpr("*", "explode(array(true, false)) AS of_core")
         .selectExpr(
-            "pivot",
+            "xxhash64(pivot, of_core) AS grid",
             "node",
-            "coalesce(component, node) AS component",
-            "open IS NOT NULL AND coalesce(component, node) != coalesce(main, pivot) AS outside",
+            "component",
+            "open IS NOT NULL AND outside AND core = of_core AS is_seeker",
+            "core OR of_core AS is_sought",
         )
     )
-    shapes = labelled.groupBy("pivot").agg(
-        F.ceil(F.count_if("outside") / tile_size).alias("n_rows"),
-        F.ceil(F.count("*") / tile_size).alias("n_columns"),
+    shapes = roles.groupBy("grid").agg(
+        F.ceil(F.count_if("is_seeker") / tile_size).alias("n_rows"),
+        F.ceil(F.count_if("is_sought") / tile_size).alias("n_columns"),
     )
-    mixed = labelled.join(broadcast_if_small(materialize(shapes.where("n_rows > 0"))), "pivot")
-    return mixed.selectExpr(
+    shapes = materialize(shapes.where("n_rows > 0 AND n_columns > 0"))
+    return roles.join(broadcast_if_small(shapes), "grid").selectExpr(
         "node",
         "component",
         """inline(concat(
-            transform(sequence(0L, n_rows - 1), row -> struct(
-                xxhash64(pivot, row, pmod(xxhash64(node), n_columns)) AS tile, false AS seeks)),
-            transform(if(outside, sequence(0L, n_columns - 1), array()), column -> struct(
-                xxhash64(pivot, pmod(xxhash64(node), n_rows), column) AS tile, true AS seeks))
+            transform(if(is_sought, sequence(0L, n_rows - 1), array()), row -> struct(
+                xxhash64(grid, row, pmod(xxhash64(node), n_columns)) AS tile, false AS seeks)),
+            transform(if(is_seeker, sequence(0L, n_columns - 1), array()), column -> struct(
+                xxhash64(grid, pmod(xxhash64(node), n_rows), column) AS tile, true AS seeks))
         ))""",
     )
 
@@ -196,11 +260,21 @@ def _closest_pairs(
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    both = (
-        pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        .distinct()
-        .join(never_broadcast(texts.toDF("b", "left")), "b")
-        .join(never_broadcast(texts.toDF("a", "right")), "a")
-    )
-    linked = F.arrow_udf(similarity.confirm, "boolean")("left", "right")
-    return store(both.where(linked).select("a", "b"), "links")
+    linked = F.arrow_udf(similarity.confirm, "boolean")("text_a", "text_b")
+    return store(_with_texts(pairs, texts).where(linked).select("a", "b"), "links")
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each distinct pair with both texts. One that is in many pairs is dealt out in copies."""
+    pairs = store(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "pairs")
+    uses = pairs.selectExpr("explode(array(a, b)) AS node").groupBy("node")
+    busy = uses.agg(F.ceil(F.count("*") / PAIRS_PER_SALT).alias("salts")).where("salts > 1")
+    busy = broadcast_if_small(store(busy, "busy-texts"))
+    salts = "explode(sequence(0L, coalesce(salts, 1) - 1))"
+    copies = texts.join(busy, "node", "left").selectExpr("node", salts, "text")
+    for end, other in ("ba", "ab"):
+        salted = pairs.join(busy.toDF(end, "salts"), end, "left")
+        salted = salted.withColumn("salt", F.expr(f"pmod(xxhash64({other}), coalesce(salts, 1))"))
+        own = never_broadcast(copies.toDF(end, "salt", f"text_{end}"))
+        pairs = salted.join(own, [end, "salt"]).drop("salt", "salts")
+    return pairs

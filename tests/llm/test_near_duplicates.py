@@ -2,11 +2,15 @@
 
 import itertools
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from geospend.llm import minhash
+from geospend.llm import near_duplicates as search
 from geospend.llm.minhash import Similarity
 from geospend.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tests.llm.corpus import documents, odd_rows, prose, tally
@@ -54,10 +58,58 @@ def test_a_link_is_found_behind_any_number_of_closer_looking_candidates(spark):
 
     draw = random.Random(0)
     texts = [edited(prose(n % 20, 100), 1, draw) for n in range(40)]
-    found = near_duplicates(documents(spark, enumerate(texts)), Unsighted(4), tile_size=15)
+    found = near_duplicates(documents(spark, enumerate(texts)), Unsighted(4), tile_size=40)
     assert sorted(map(tuple, found.collect())) == all_pairs_classes(texts, 4)
 
 
+def test_pages_of_one_template_cost_no_comparisons_and_lose_no_link(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    class Counting(Similarity):
+        def plausible_pairs(self, tiles, per_seeker):
+            sides = Counter(zip(tiles["tile"].to_pylist(), tiles["seeks"].to_pylist()))
+            compared.add(sum(n * sides[tile, False] for (tile, seeks), n in sides.items() if seeks))
+            return super().plausible_pairs(tiles, per_seeker)
+
+    texts = [f"{prose(1, 100)} {prose(100 + n, 15 + n % 11)}" for n in range(800)]
+    texts += [f"{text} more" for text in texts[:40]] + [f"{prose(1, 100)} {prose(2, 8)}"]
+    found = near_duplicates(documents(spark, enumerate(texts)), Counting(4), tile_size=10)
+    assert sorted(map(tuple, found.collect())) == all_pairs_classes(texts, 4)
+    assert compared.value < 20 * len(texts)
+
+
+def test_the_pairs_of_a_hot_text_are_spread_over_tasks(spark, with_settings, monkeypatch):
+    with_settings({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(search, "PAIRS_PER_SALT", 20)
+    texts = spark.range(2001).selectExpr("id AS node", "string(id) AS text")
+    both = search._with_texts(spark.range(1, 2001).selectExpr("id AS a", "0L AS b"), texts)
+    per_task = both.where("text_a = '0' AND text_b = string(b)").groupBy(F.spark_partition_id())
+    sizes = [size for _, size in per_task.count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 500
+
+
+def test_overlaps_equal_those_of_plain_sets_in_any_number_of_slices(monkeypatch):
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices("aAb", k=draw.randint(1, 12))) for _ in range(400)]
+    words = [text.lower().split() for text in texts]
+    sets = [{tuple(w[at : at + 3]) for at in range(max(len(w) - 2, 1))} for w in words]
+    expected = [[len(a & b), len(a | b)] for a, b in zip(sets[::2], sets[1::2])]
+    for per_slice in (100, 10_000):
+        monkeypatch.setattr(minhash, "_SHINGLES_PER_SLICE", per_slice)
+        found = minhash._overlaps(pa.array(texts[::2]), pa.array(texts[1::2]), 3)
+        assert found.T.tolist() == expected
+
+
+def test_very_long_texts_are_confirmed_in_a_few_times_their_size():
+    text = " ".join(map(str, range(3_300_000)))
+    left, right = pa.array([text]), pa.array([text[1000:]])
+    tracemalloc.start()
+    linked = Similarity().confirm(left, right).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert linked == [True] and peak < 4 * (left.nbytes + right.nbytes)
+
+
 def test_half_keys_agree_as_often_as_the_layout_assumes():
     similarity = Similarity(shingle_words=1)
     assert similarity.layout() == (24, 3)
