@@ -13,6 +13,7 @@ Every task attempt writes under a name of its own, and only the names that Spark
 referred to. Lost executors and speculative tasks therefore leave at most an unused file.
 """
 
+import json
 import math
 from dataclasses import dataclass
 from pathlib import Path
@@ -20,8 +21,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 from tokenizers import Tokenizer
 
 from geospend.frames import broadcast_if_small, with_group_totals
@@ -36,10 +38,11 @@ from geospend.llm.batches import (
     runs,
 )
 from geospend.llm.byte_bpe import text_encoder
-from geospend.llm.documents import corpus_bytes, keyed_texts
+from geospend.llm.documents import keyed_texts
 from geospend.llm.perfect_hash import PerfectHash
 from geospend.sinks.tables import committing
-from geospend.sources.files import exists, qualified
+from geospend.sources.files import exists
+from geospend.sources.folders import task_uri
 from geospend.sources.task_files import create_file, open_file
 from geospend.workspace import ship_with_tasks, store
 
@@ -144,18 +147,21 @@ def write_token_store(
     Null ids come first and can be looked up like any other. Rows that share an id are all stored,
     in the order of their texts' hashes: the id finds the first, and :meth:`TokenStore.keys` lists
     the keys of the others. An empty table gives an empty store. Other columns are ignored.
+
+    A shard exceeds ``shard_text_bytes`` by at most its last document, together with that one's
+    repeats in the same partition.
     """
     spark = docs.sparkSession
     if exists(spark, folder):
         raise FileExistsError(f"{folder} exists; a token store needs a new folder")
-    folder = qualified(spark, folder)
+    folder = task_uri(spark, folder)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_bytes = 2 if largest_id < 1 << 16 else 4
 
     cores = spark.sparkContext.defaultParallelism
-    n_shards = cores * max(math.ceil(corpus_bytes(docs) / shard_text_bytes / cores), 1)
-    placed = _write_shards(docs, folder, definition, end_id, id_bytes, n_shards)
+    sharded, n_shards = _in_shards(docs, shard_text_bytes)
+    placed = _write_shards(sharded, folder, definition, end_id, id_bytes)
     catalog = store(_with_starts_and_twins(placed), "token-catalog")
     committing(catalog.select("doc_id", "twin")).parquet(f"{folder}/keys")
 
@@ -172,13 +178,47 @@ def open_token_store(spark: SparkSession, folder: str) -> TokenStore:
         raise FileNotFoundError(f"{folder} holds no finished token store")
     parts = spark.read.parquet(f"{folder}/parts")
     layout = parts.schema["part"].metadata
-    return TokenStore(qualified(spark, folder), attempts=dict(parts.collect()), **layout)
+    return TokenStore(task_uri(spark, folder), attempts=dict(parts.collect()), **layout)
+
+
+def _in_shards(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+    """The texts in order, in partitions of about equally many bytes, and the number of those.
+
+    Borders come from running totals of the sizes, which are taken range by range. Only one number
+    per range and the first key of each shard are collected.
+    """
+    place = "struct(bigint(key.doc_id) AS id, key.version, spark_partition_id() AS part) AS place"
+    texts = keyed_texts(docs).selectExpr(place, "text")
+    sizes = store(texts.selectExpr("place", "octet_length(text) + 1L AS bytes"), "text-sizes")
+    ranged = sizes.repartitionByRange("place").withColumn("range", F.spark_partition_id())
+    ranged = store(ranged, "text-ranges")
+    totals = dict(ranged.groupBy("range").sum("bytes").collect())
+    starts = offsets_of([totals.get(number, 0) for number in range(max(totals, default=0) + 1)])
+
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    shard_bytes = starts[-1] // (cores * max(math.ceil(starts[-1] / max_bytes / cores), 1)) + 1
+    earlier = Window.partitionBy("range").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    start = F.from_json(F.lit(json.dumps(starts.tolist())), "array<long>")[F.col("range")]
+    before = start + F.sum("bytes").over(earlier) - F.col("bytes")
+    by_shard = ranged.withColumn("shard", F.floor(before / int(shard_bytes))).groupBy("shard")
+    firsts = [row[1].asDict() for row in sorted(by_shard.agg(F.min("place")).collect())[1:]]
+
+    borders = F.from_json(F.lit(json.dumps(firsts)), ArrayType(texts.schema["place"].dataType))
+    steps = F.lit([1 << bit for bit in reversed(range(len(firsts).bit_length() + 1))])
+
+    def bisect(passed: Column, step: Column) -> Column:
+        is_beyond = F.try_element_at(borders, passed + step) <= F.col("place")
+        return F.when(is_beyond, passed + step).otherwise(passed)
+
+    numbered = texts.withColumn("shard", F.aggregate(steps, F.lit(0), bisect))
+    ordered = numbered.repartitionById(len(firsts) + 1, "shard").sortWithinPartitions("place")
+    return ordered.selectExpr("place.id AS doc_id", "text"), len(firsts) + 1
 
 
 def _write_shards(
-    docs: DataFrame, folder: str, definition: str, end_id: int, id_bytes: int, n_shards: int
+    texts: DataFrame, folder: str, definition: str, end_id: int, id_bytes: int
 ) -> DataFrame:
-    """Write one shard per range of ids, and return where each document's ids went."""
+    """Write one shard per partition, and return where each document's ids went."""
 
     def write(batches: Batches) -> Batches:
         task, encode, written = TaskContext.get(), text_encoder(definition), 0
@@ -200,11 +240,8 @@ def _write_shards(
                 )
                 written += int(sizes.sum())
 
-    limit_transfers(docs.sparkSession)
-    texts = keyed_texts(docs).selectExpr("bigint(key.doc_id) AS doc_id", "key.version", "text")
-    order = ("doc_id", "version")
-    ordered = texts.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
-    return store(ordered.mapInArrow(write, _longs("doc_id", *_ADDRESS[:-1])), "token-places")
+    limit_transfers(texts.sparkSession)
+    return store(texts.mapInArrow(write, _longs("doc_id", *_ADDRESS[:-1])), "token-places")
 
 
 def _with_starts_and_twins(placed: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Tokenizing word by word, so that a task works out each distinct word only once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +13,15 @@ ship_with_tasks(__name__)
 
 # The words and ids that a task remembers.
 _CACHE_BYTES = 32 << 20
+_WINDOW_BYTES = 3 << 20
+_CONTEXT_BYTES = 8
 
 
 class WordCache:
     """Encodes texts, given where words start and how to encode a list of words.
 
     ``word_starts`` maps UTF-8 bytes to a mask. It must mark only places that no token can span,
-    and across which the text has no influence on tokens.
+    and across which the text has no influence on tokens, and may look a few bytes to either side.
     """
 
     def __init__(
@@ -32,15 +34,31 @@ class WordCache:
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of non-null texts."""
+        """The token ids of non-null texts. Very long ones are worked through in windows."""
         data, text_borders = flat_bytes(texts)
-        is_border = np.append(self._word_starts(data), True)
-        is_border[text_borders] = True
-        word_borders = np.flatnonzero(is_border)
-        numbers = self._learn(cut_bytes(data, word_borders))
-        by_word = self._ids.take(numbers)
-        first_words = np.searchsorted(word_borders, text_borders)
-        return lists_of(by_word.values, by_word.offsets.to_numpy()[first_words])
+        ids, offsets = [np.zeros(0, np.int32)], np.zeros(len(text_borders), np.int64)
+        for word_borders in self._windows(data, text_borders):
+            by_word = self._ids_of(cut_bytes(data, word_borders))
+            words_before = np.searchsorted(word_borders[:-1], text_borders)
+            offsets += by_word.offsets.to_numpy()[words_before]
+            ids.append(by_word.values.to_numpy())
+        return lists_of(np.concatenate(ids), offsets)
+
+    def _windows(self, data: np.ndarray, text_borders: np.ndarray) -> Iterator[np.ndarray]:
+        """The borders of consecutive words; each window's begin with the last of the one before."""
+        last = 0
+        for low in range(0, len(data), _WINDOW_BYTES):
+            high, first = min(low + _WINDOW_BYTES, len(data)), max(low - _CONTEXT_BYTES, 0)
+            is_border = np.append(self._word_starts(data[first : high + _CONTEXT_BYTES]), False)
+            is_border[text_borders[(text_borders > low) & (text_borders <= high)] - first] = True
+            ends = low + 1 + np.flatnonzero(is_border[low + 1 - first : high + 1 - first])
+            if len(ends):
+                yield np.append(last, ends)
+                last = ends[-1]
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        places = self._learn(words)
+        return self._ids.take(places)
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Encode the words that are new, and return every word's place in the cache."""

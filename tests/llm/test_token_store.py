@@ -10,8 +10,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from geospend.llm import token_store, word_cache
 from geospend.llm.byte_bpe import text_encoder
 from geospend.llm.perfect_hash import PerfectHash
 from geospend.llm.queries import BYTE_TOKENIZER, read_documents, stored_tokens, tokenizer_file
@@ -95,3 +97,20 @@ def test_the_query_reads_back_every_document(spark, tiny_dir, ids_of):
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert sorted(map(tuple, stored_tokens(spark, tiny_dir).collect())) == expected
+
+
+def test_shards_are_bounded_by_bytes_where_long_texts_have_adjacent_ids(spark):
+    rows = [(n, "long " * 4000 if 500 <= n < 560 else "short") for n in range(3000)]
+    sharded, n_shards = token_store._in_shards(documents(spark, [(None, "x"), *rows]), 50_000)
+    shards = sharded.groupBy(F.spark_partition_id())
+    found = sorted(shards.agg(F.min("doc_id"), F.max("doc_id"), F.sum(F.length("text"))).collect())
+    assert len(found) == n_shards > 20
+    assert max(size for *_, size in found) <= 50_000 + 20_000
+    assert all(one[2] + 1 == other[1] for one, other in itertools.pairwise(found))
+
+
+def test_texts_longer_than_a_window_get_the_same_ids(ids_of, monkeypatch):
+    monkeypatch.setattr(word_cache, "_WINDOW_BYTES", 37)
+    texts = ["", prose(1, 300).replace("z", ".\n"), "", "x" * 200 + " é  b", "a", ""]
+    encode = text_encoder(Path(tokenizer_file(BYTE_TOKENIZER)).read_text(encoding="utf-8"))
+    assert [(*ids, 2) for ids in encode(pa.array(texts)).to_pylist()] == list(map(ids_of, texts))
