@@ -34,9 +34,14 @@ _BASE = 0x9E3779B97F4A7C15
 # Blocks this small keep the many passes over their hashes inside the processor's cache.
 _BLOCK_BYTES = 64 << 10
 _RECORDS_PER_SHARD = 1 << 20
+# A piece is named by two hashes, since one alone would collide among billions of pieces.
 _RECORD = np.dtype(
-    [("anchor", "<i8"), ("piece", "<i8"), ("offset", "<i4"), ("size", "<i4"), ("repeats", "?")]
+    {
+        "names": ("anchor", "piece", "check", "offset", "size", "repeats"),
+        "formats": ("<i8", "<i8", "<i8", "<i4", "<i4", "?"),
+    }
 )
+_PIECE_NAME = {"piece": "xxhash64(key, start)", "check": "xxhash64(start, key.version, key.doc_id)"}
 
 
 def repeated_fragments(
@@ -48,7 +53,7 @@ def repeated_fragments(
     window long. Fragments have the same columns, their ``anchor`` and a ``digest`` of the data.
     Anchors are counted first, so that the bytes of all other fragments are never cut out.
     """
-    named = pieces.withColumn("piece", F.xxhash64("key", "start"))
+    named = pieces.withColumns({name: F.expr(digest) for name, digest in _PIECE_NAME.items()})
     expected = 2 * total_bytes / (window - anchor_bytes + 2)
     # Several shards per partition even out the luck of hashing them.
     fewest = 4 * shuffle_partitions(pieces.sparkSession)
@@ -59,12 +64,12 @@ def repeated_fragments(
             blocks = bounded([batch], "data", _BLOCK_BYTES)
             yield _by_shard(np.concatenate([_cut(x, window, anchor_bytes) for x in blocks]), shards)
 
-    dealt = named.select("piece", "data").mapInArrow(deal, "shard long, records binary")
+    dealt = named.select(*_PIECE_NAME, "data").mapInArrow(deal, "shard long, records binary")
     repeated = (
         dealt.repartition("shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(_with_twins, "anchor long, piece long, offset int, size int")
-        .groupBy("piece")
+        .mapInArrow(_with_twins, "anchor long, piece long, check long, offset int, size int")
+        .groupBy(*_PIECE_NAME)
         .agg(F.collect_set(F.struct("offset", "size", "anchor")).alias("places"))
     )
 
@@ -78,7 +83,7 @@ def repeated_fragments(
             ),
         )
 
-    placed = named.join(never_broadcast(store(repeated, "anchors")), "piece")
+    placed = named.join(never_broadcast(store(repeated, "anchors")), list(_PIECE_NAME))
     fragments = placed.select("key", F.inline(let(F.col("data"), cut_out)))
     return store(fragments.withColumn("digest", F.xxhash64("data")), "fragments")
 
@@ -123,7 +128,8 @@ def _cut(pieces: pa.RecordBatch, window: int, anchor_bytes: int) -> np.ndarray:
     inside = sliding_window_view(np.pad(hashes, (0, span)), 2 * span - 1)[starts]
     records = np.empty(len(starts), _RECORD)
     records["anchor"] = mix(anchors[starts]).view(np.int64)
-    records["piece"] = pieces["piece"].to_numpy()[piece]
+    for name in _PIECE_NAME:
+        records[name] = pieces[name].to_numpy()[piece]
     records["offset"], records["size"] = starts - borders[piece], ends - starts + window - 1
     records["repeats"] = np.count_nonzero(inside == anchors[starts, None], axis=1) > 1
     return records

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from geospend.llm import fragments
 from geospend.llm.batches import offsets_of
 from geospend.llm.queries import read_documents, repeated_passages
 from geospend.llm.repeats import remove_repeats, repeat_groups
@@ -163,3 +164,11 @@ def test_the_query_digests_what_is_kept(spark, tiny_dir):
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
     assert repeat_groups(documents(spark, [])).collect() == []
+
+
+def test_pieces_whose_first_hashes_collide_stay_apart(spark, monkeypatch):
+    monkeypatch.setitem(fragments._PIECE_NAME, "piece", "xxhash64(key, start) % 2")
+    texts = [f"{prose(n, 5 + 9 * n)} {prose(99, 25)} {prose(-n, n)}" for n in range(12)]
+    found = sorted(remove_repeats(documents(spark, enumerate(texts))).collect())
+    results = [(row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in found]
+    assert results == window_by_window(texts, 100)
