@@ -16,6 +16,7 @@ from geospend.workspace import materialize, store
 _SYMBOL = "[#*$%&|<>]"
 # Every run of digits and white space, unless it is a single space already.
 _FILLER = r"[\x20\x09-\x0D0-9]{2,}|[\x09-\x0D0-9]"
+_WHITE_SPACE = r"[\x20\x09-\x0D]+"
 _WINDOW_WORDS = 5
 
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -48,7 +49,8 @@ def judge_quality(
     whole text and decide ``base_failed``. ``removed_lines`` numbers its boilerplate lines from 0,
     and ``n_removed_words`` decides ``depleted``. A document that fails either way is not kept.
 
-    Lines are compared in lower case, without digits and with white space collapsed. Documents with
+    Lines are compared in lower case, without digits and with white space collapsed. A line without
+    any letter keeps its digits, since a table of figures has no other content. Documents with
     one text count once, so neither repeated rows nor mirrored pages make boilerplate. A null text
     has no words and fails; the null host is a host like any other. The work on a text grows as
     ``n log n``. An empty table gives no rows, and other columns are ignored.
@@ -146,7 +148,9 @@ def _lines() -> Column:
     """The ``number``, ``words`` and host-specific ``digest`` of each line that has a word."""
 
     def described(line: Column, number: Column) -> Column:
-        normalised = F.trim(F.regexp_replace(F.lower(line), _FILLER, " "))
+        worded = F.regexp_replace(F.lower(line), _FILLER, " ")
+        figures = F.regexp_replace(line, _WHITE_SPACE, " ")
+        normalised = F.trim(F.when(line.rlike(r"\p{L}"), worded).otherwise(figures))
         return F.struct(
             number.alias("number"),
             F.regexp_count(line, F.lit(WORD)).alias("words"),

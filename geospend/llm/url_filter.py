@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from geospend.frames import let, with_columns_once
 from geospend.llm.batches import lists_of, offsets_of, ranges
-from geospend.sources.files import qualified
+from geospend.sources.folders import task_uri
 from geospend.sources.task_files import create_file
 from geospend.workspace import materialize, scratch_folder, ship_with_tasks
 
@@ -84,7 +84,7 @@ def build_rule_index(
     if text_bytes + count * _BYTES_BESIDE_A_RULE > max_bytes:
         raise ValueError(f"{count} rules would take over {max_bytes} bytes on every executor")
 
-    folder = qualified(spark, scratch_folder(spark, "url-rules"))
+    folder = task_uri(spark, scratch_folder(spark, "url-rules"))
     n_files = max(math.ceil(count / rules_per_file), 1)
 
     def write(part: pa.Table) -> pa.Table:
@@ -114,10 +114,9 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> Da
     that those with one of the four new names are replaced.
     """
     url = F.coalesce("url", F.lit(""))
-    others = pages.drop("host", "path", "rule", "verdict").columns
-    set_aside = [f"other_{place}" for place in range(len(others))]
+    added = ("host", "path", "rule", "verdict")
     parsed = pages.select(
-        *(F.col(f"`{name}`").alias(alias) for name, alias in zip(others, set_aside)),
+        F.struct("*").dropFields(*added).alias("row"),
         _lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
@@ -129,8 +128,7 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> Da
 
     best = F.array_max(F.zip_with("probes", "answers", if_stored))
     verdict = F.when(best.blocks, "block").when(~best.blocks, "allow").otherwise(default)
-    judged = probed.select(*set_aside, "host", "path", best.rule, verdict)
-    return judged.toDF(*others, "host", "path", "rule", "verdict")
+    return probed.select("row.*", "host", "path", best.rule.alias("rule"), verdict.alias("verdict"))
 
 
 def _probes(index: RuleIndex) -> Column:

@@ -1,6 +1,7 @@
 """Repetition measures and boilerplate lines."""
 
 import random
+import re
 from collections import Counter
 
 from geospend.llm.quality import QualityRules, judge_quality, remove_boilerplate
@@ -61,3 +62,25 @@ def test_a_line_must_pass_both_limits(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert judge_quality(documents(spark, [])).collect() == []
+
+
+def test_lines_go_as_by_plain_counting_and_page_numbers_cost_no_table(spark):
+    def normalised(line: str) -> str:
+        has_letter = any(map(str.isalpha, line))
+        return " ".join((re.sub("[0-9]", " ", line.lower()) if has_letter else line).split())
+
+    draw = random.Random(0)
+    shared = ["Page {} of 9", "HOME  about", "home\tAbout {}", "{}", "{} . {}", "", "rare {} line"]
+    rows = [(0, "\n".join(f"{n} {n + 1} {n * n}" for n in range(100, 120)), "a")]
+    for number in range(1, 40):
+        lines = [line.format(*draw.choices(range(4), k=2)) for line in draw.sample(shared, 3)]
+        rows.append((number, "\n".join([prose(number, 20), *lines]), draw.choice(["a", "b", None])))
+
+    counts = Counter((h, x) for _, text, h in rows for x in set(map(normalised, text.split("\n"))))
+    expected = {
+        number: [n for n, x in enumerate(text.split("\n")) if x and counts[host, normalised(x)] > 4]
+        for number, text, host in rows
+    }
+    judged = {row.doc_id: row for row in judge_quality(documents(spark, rows)).collect()}
+    assert {number: sorted(row.removed_lines) for number, row in judged.items()} == expected
+    assert judged[0].kept and any(expected.values())

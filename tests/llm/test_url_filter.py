@@ -1,5 +1,7 @@
 """URL rules in sorted digest arrays."""
 
+import random
+
 import pytest
 
 from geospend.llm.queries import URL_RULES
@@ -66,3 +68,23 @@ def test_unsound_rules_and_oversized_indexes_are_refused(spark):
         index_of(spark, [(None, "/", "block"), ("a", "b", "block"), ("c", "/", None)])
     with pytest.raises(ValueError, match="every executor"):
         index_of(spark, URL_RULES, max_bytes=50)
+
+
+def test_random_rules_apply_as_by_trying_each_and_any_column_name_stays(spark):
+    def some_place() -> tuple[str, str]:
+        host = ".".join(draw.choices(["a", "b", "ab"], k=draw.randint(1, 3)))
+        return host, "/" + "".join(draw.choices("x/", k=draw.randint(0, 3)))
+
+    def plainly(host: str, path: str) -> tuple:
+        fits = [x for x in rules if f".{host}".endswith(f".{x[0]}") and path.startswith(x[1])]
+        best = max(fits, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
+        return ("".join(best), rules[best]) if best else (None, "allow")
+
+    draw = random.Random(0)
+    rules = {some_place(): draw.choice(["allow", "block"]) for _ in range(40)}
+    places = sorted({some_place() for _ in range(300)})
+    pages = pages_of(spark, [f"http://{host}{path}?q" for host, path in places])
+    pages = pages.withColumns({name: pages.url for name in ("a`b", "c.d", "row", "rule")})
+    judged = judge_urls(pages, index_of(spark, [(*place, rules[place]) for place in rules]))
+    assert judged.columns == ["url", "a`b", "c.d", "row", "host", "path", "rule", "verdict"]
+    assert sorted(row[4:] for row in judged.collect()) == [(*x, *plainly(*x)) for x in places]
