@@ -16,7 +16,7 @@ from geospend.llm.near_duplicates import drop_near_duplicates
 from geospend.llm.queries import PIECE_MODEL, fit_toxicity, read_documents, tokenizer_file
 from geospend.llm.sentence_pieces import encode_pieces
 from geospend.llm.toxicity import drop_toxic
-from geospend.workspace import store
+from geospend.workspace import release, store
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +54,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder."""
+    """Apply all stages to the ``documents`` of a data folder, keeping one stage's copy at a time."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs, spent = store(stage(spark, docs, sf_dir), name), docs
+        release(spent)
     return docs
