@@ -65,18 +65,21 @@ def _classes(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFra
     texts = store(texts.distinct(), "candidate-texts")
 
     links = _confirmed(_pivot_pairs(members), texts, similarity)
-    components = materialize(connected_components(links))
-    members = _without_crowds(members, components, texts, similarity, tile_size)
+    components = store(connected_components(links), "components")
+    mixed = _without_crowds(members, components, texts, similarity, tile_size)
     unfinished, tries = involved.select("node"), _FIRST_TRIES
-    while not unfinished.isEmpty():
-        tiles = _tiles(members, components, unfinished, tile_size)
-        pairs = materialize(_closest_pairs(tiles, involved, similarity, tries))
+    while not mixed.isEmpty():
+        tiles = _tiles(mixed, unfinished, tile_size)
+        pairs = store(_closest_pairs(tiles, involved, similarity, tries), "closest-pairs")
         found = _confirmed(pairs, texts, similarity)
         if not found.isEmpty():
             links = links.union(found)
-            components = materialize(connected_components(links))
+            components = store(connected_components(links), "components")
         unfinished = pairs.groupBy(F.col("a").alias("node")).count().where(F.col("count") == tries)
-        unfinished, tries = materialize(unfinished.select("node")), tries * _MORE_TRIES
+        unfinished, tries = store(unfinished.select("node"), "unfinished"), tries * _MORE_TRIES
+        if unfinished.isEmpty():
+            break
+        mixed = _mixed_circles(mixed, components)
     release(texts, involved)
 
     labelled = rows.join(broadcast_if_small(components), "node", "left").select(
@@ -148,18 +151,22 @@ def _circles(entries: DataFrame) -> DataFrame:
     return meetings.agg(F.sum("alike").alias("buckets"), F.max("core").alias("core"))
 
 
+def _pivot_pairs(members: DataFrame) -> DataFrame:
+    """Each node with the pivot that it meets most often."""
+    by_node = members.where("node != pivot").groupBy(F.col("node").alias("a"))
+    return by_node.agg(F.expr("max(struct(buckets, pivot)).pivot AS b"))
+
+
 def _without_crowds(
     members: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity, limit: int
 ) -> DataFrame:
-    """Replace the circles that have over ``limit`` outsiders by those of their rare shingles."""
-    outsiders = _labelled(members, components).where("outside").groupBy("pivot").count()
-    crowded = materialize(outsiders.where(F.col("count") > limit).select("pivot"))
-    if crowded.isEmpty():
-        return members
-    crowded = broadcast_if_small(crowded)
-    crowd = members.join(crowded, "pivot", "left_semi").select("node").distinct()
-    finer = _circles(_rare_shingles(texts.join(crowd, "node"), similarity))
-    return store(members.join(crowded, "pivot", "left_anti").unionByName(finer), "circles")
+    """The mixed circles, with those of rare shingles for any that has over ``limit`` outsiders."""
+    mixed, is_crowded = _mixed_circles(members, components), F.col("outsiders") > limit
+    if mixed.where(is_crowded).isEmpty():
+        return mixed
+    crowd = texts.join(mixed.where(is_crowded).select("node").distinct(), "node")
+    finer = _mixed_circles(_circles(_rare_shingles(crowd, similarity)), components)
+    return mixed.where(~is_crowded).unionByName(finer)
 
 
 def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -188,24 +195,27 @@ def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return entries
 
 
-def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Add each member's ``component``, and whether that lies ``outside`` its pivot's."""
-    labels = broadcast_if_small(components)
-    mains = labels.toDF("pivot", "main")
-    joined = members.join(labels, "node", "left").join(mains, "pivot", "left")
-    labelled = joined.withColumn("component", F.coalesce("component", "node"))
-    return labelled.selectExpr("* EXCEPT (main)", "component != coalesce(main, pivot) AS outside")
-
+def _mixed_circles(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of circles that have ``outsiders``, whose ``component`` is not their pivot's.
 
-def _pivot_pairs(members: DataFrame) -> DataFrame:
-    """Each node with the pivot that it meets most often."""
-    by_node = members.where("node != pivot").groupBy(F.col("node").alias("a"))
-    return by_node.agg(F.expr("max(struct(buckets, pivot)).pivot AS b"))
+    Components only grow, so all other circles are settled for good.
+    """
+    labels = broadcast_if_small(components)
+    labelled = (
+        members.select("pivot", "node", "core")
+        .join(labels, "node", "left")
+        .join(labels.toDF("pivot", "main"), "pivot", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+        .selectExpr("* EXCEPT (main)", "component != coalesce(main, pivot) AS outside")
+    )
+    labelled = store(labelled, "labelled-circles")
+    outsiders = labelled.where("outside").groupBy("pivot")
+    outsiders = outsiders.agg(F.count("*").alias("outsiders"), F.collect_set("core").alias("kinds"))
+    outsiders = broadcast_if_small(store(outsiders, "outsiders"))
+    return store(labelled.join(outsiders, "pivot"), "mixed-circles")
 
 
-def _tiles(
-    members: DataFrame, components: DataFrame, unfinished: DataFrame, tile_size: int
-) -> DataFrame:
+def _tiles(mixed: DataFrame, unfinished: DataFrame, tile_size: int) -> DataFrame:
     """Seekers and members of the circles that span several components, dealt out into tiles.
 
     A seeker is an unfinished node outside its pivot's component. Every pair of members from
@@ -214,9 +224,8 @@ def _tiles(
     """
     still_open = broadcast_if_small(unfinished.withColumn("open", F.lit(True)))
     roles = (
-        _labelled(members, components)
-        .join(still_open, "node", "left")
-        .selectExpr("*", "explode(array(true, false)) AS of_core")
+        mixed.join(still_open, "node", "left")
+        .selectExpr("*", "explode(kinds) AS of_core")
         .selectExpr(
             "xxhash64(pivot, of_core) AS grid",
             "node",
@@ -229,7 +238,7 @@ def _tiles(
         F.ceil(F.count_if("is_seeker") / tile_size).alias("n_rows"),
         F.ceil(F.count_if("is_sought") / tile_size).alias("n_columns"),
     )
-    shapes = materialize(shapes.where("n_rows > 0 AND n_columns > 0"))
+    shapes = store(shapes.where("n_rows > 0 AND n_columns > 0"), "tile-grids")
     return roles.join(broadcast_if_small(shapes), "grid").selectExpr(
         "node",
         "component",
