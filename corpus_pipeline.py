@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder, keeping one stage's copy at a time."""
+    """Apply all stages to the ``documents`` of a data folder, freeing each copy after use."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs, spent = store(stage(spark, docs, sf_dir), name), docs

@@ -12,7 +12,6 @@ from geospend.operators.cleaning import clean_transactions
 from geospend.schemas import MASTER_COLUMNS, TRANSACTION_KEY
 from geospend.sources.tables import read_table
 from tests.builders import (
-    action,
     actions,
     box,
     centroids,
