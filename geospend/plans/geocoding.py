@@ -216,8 +216,8 @@ def nearest_zcta(spark: SparkSession, data_dir: str, radius_km: float = 50.0) ->
 
 
 def _master(inputs: Inputs) -> DataFrame:
-    # Dealt out by spelling, the rows need no second shuffle to be grouped by it.
-    return clean_recipient(spread(inputs.domestic, *addresses.SPELLING))
+    # Dealt out by archive, a task's rows go to few of the table's years.
+    return clean_recipient(spread(inputs.domestic, "archive_name"))
 
 
 def _geocoding_run(

@@ -231,13 +231,15 @@ def _packed_by_bytes(members: DataFrame, set_apart: bool) -> tuple[DataFrame, Da
     """Ordinary members in tasks of about equally many bytes, and oversized ones in a task each.
 
     The number tells how many tasks the records of the oversized ones are worth. Running totals are
-    taken per *shelf*, a hash bucket of archives, so that no task has to order all members.
+    taken per *shelf*, so that no task has to order all members. Archives whose names begin alike,
+    as those of a fiscal year do, stand together, so a task writes to few partitions.
     """
     cores = members.sparkSession.sparkContext.defaultParallelism
     size = f"if(status IS NULL, bytes + {_OPENING_BYTES}, 0)"
     sized = members.selectExpr(
         "*",
-        f"int(pmod(xxhash64(uri), {cores})) AS shelf",
+        "substring_index(substring_index(path, '/', -1), '_', 1) AS series",
+        f"int(pmod(xxhash64(series), {cores})) AS shelf",
         f"{set_apart} AND {size} > {MAX_TASK_BYTES} AS oversized",
         f"if(oversized, 0, least({size}, {MAX_TASK_BYTES})) AS cost",
         f"if(oversized, least(ceil({size} / {MAX_TASK_BYTES}), {cores}), 0) AS worth",
@@ -248,7 +250,7 @@ def _packed_by_bytes(members: DataFrame, set_apart: bool) -> tuple[DataFrame, Da
 
     task_bytes = min(max(sum(costs) // cores + 1, MIN_TASK_BYTES), MAX_TASK_BYTES)
     starts = ", ".join(f"{start}L" for start in itertools.accumulate(costs, initial=0))
-    within = "sum(cost) OVER (PARTITION BY shelf ORDER BY uri, member_no) - cost"
+    within = "sum(cost) OVER (PARTITION BY shelf ORDER BY series, uri, member_no) - cost"
     task = F.expr(f"int((array({starts})[shelf] + {within}) DIV {task_bytes})")
     ordinary = sized.where("NOT oversized").withColumn("task", task)
     ordinary = ordinary.repartitionById(sum(costs) // task_bytes + 1, "task")
