@@ -9,7 +9,9 @@ WITH texts AS MATERIALIZED (
     SELECT doc_id, count(DISTINCT i + k) AS repeated FROM windows, range(5) AS t(k) GROUP BY doc_id
 ), lines AS MATERIALIZED (
     SELECT doc_id, host, version, line, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS n,
-           trim(regexp_replace(lower(line), '[\x20\x09-\x0D0-9]+', ' ', 'g'), ' ') AS form
+           trim(if(regexp_matches(line, '\pL'),
+                   regexp_replace(lower(line), '[\x20\x09-\x0D0-9]+', ' ', 'g'),
+                   regexp_replace(line, '[\x20\x09-\x0D]+', ' ', 'g')), ' ') AS form
     FROM texts, unnest(string_split(body, chr(10))) AS t(line) WHERE n > 0
 ), hosts AS (
     SELECT host, count(DISTINCT version) AS size FROM texts GROUP BY host
