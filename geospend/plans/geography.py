@@ -10,7 +10,7 @@ from geospend.sinks.exports import write_geojson
 from geospend.sinks.tables import write_layer, write_table
 from geospend.sources.tables import spread
 from geospend.spatial import intersection, overlay, rings
-from geospend.spatial.containment import assign_district
+from geospend.spatial.containment import assign_district, covering_with_counts
 from geospend.spatial.simplify import simplify_layer
 from geospend.workspace import materialize, scratch_folder
 
@@ -76,6 +76,13 @@ def assign_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("point_id", "geoid", "candidates")
 
 
+def district_covering(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write each district as interior and border cells, with the address points in every cell."""
+    inputs = Inputs(spark, data_dir)
+    cells = covering_with_counts(inputs.address_points, inputs.districts)
+    return write_layer(cells, target or scratch_folder(spark, "covering"))
+
+
 def installations_in_districts(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from geospend.frames import broadcast_if_small, never_broadcast, splittable
 from geospend.functions import geometry as geo
 from geospend.spatial.grid import CELL, DISTRICT_GRID, Grid, outline_index
+from geospend.spatial.quadtree import BOUNDS, NODE, Quadtree, holders, is_interior
 from geospend.spatial.rings import explode_edges, tidy_layer
 from geospend.workspace import materialize
 
+_FEATURE = ("objectid", "geoid")
 _MAX_CELLS_PER_SHAPE = 1024
 # At the last of these, the whole globe has fewer cells than that.
 _SCALES = tuple(4**level for level in range(7))
@@ -18,40 +20,59 @@ _SCALES = tuple(4**level for level in range(7))
 
 def district_index(districts: DataFrame, grid: Grid = DISTRICT_GRID) -> DataFrame:
     """The :func:`outline_index` of features with ``objectid``, ``geoid`` and ``rings``."""
-    keys = ["objectid", "geoid"]
-    return outline_index(explode_edges(districts, keys), keys, grid)
+    return outline_index(explode_edges(districts, _FEATURE), _FEATURE, grid)
 
 
-def district_cells(districts: DataFrame, grid: Grid = DISTRICT_GRID) -> DataFrame:
-    """The index with one row per cell. Districts tile the land, so a cell holds only a few."""
-    bands = F.expr("collect_list(struct(geoid, min_x, max_x, edges)) AS bands")
-    return district_index(districts, grid).groupBy(*CELL).agg(bands)
+def district_leaves(districts: DataFrame, tree: Quadtree = Quadtree()) -> DataFrame:
+    """The cells of the districts' covering, in which each part is named by its ``geoid``."""
+    return tree.leaves(explode_edges(districts, _FEATURE), _FEATURE, "geoid")
+
+
+def district_cells(districts: DataFrame, tree: Quadtree = Quadtree()) -> DataFrame:
+    """The covering with one row per root. Districts tile the land, so a root holds only a few."""
+    return tree.index(district_leaves(districts, tree))
 
 
 def assign_district(
-    points: DataFrame, districts: DataFrame, grid: Grid = DISTRICT_GRID
+    points: DataFrame, districts: DataFrame, tree: Quadtree = Quadtree()
 ) -> DataFrame:
     """Add to each ``lon``, ``lat`` the ``geoid`` of its district and the number of ``candidates``.
 
     Where districts overlap the smallest geoid wins; outside all of them it is null.
     """
-    return look_up_district(points, district_cells(districts, grid), grid)
+    return look_up_district(points, district_cells(districts, tree), tree)
 
 
-def look_up_district(points: DataFrame, cells: DataFrame, grid: Grid = DISTRICT_GRID) -> DataFrame:
+def look_up_district(points: DataFrame, cells: DataFrame, tree: Quadtree = Quadtree()) -> DataFrame:
     """Do what :func:`assign_district` does, with prepared :func:`district_cells`.
 
-    This is a single left join that keeps one row per point, so nothing has to be regrouped.
+    A point in an interior cell meets no edge, and any other only those of its own cell.
     """
-    holds = f"band.min_x <= lon AND lon < band.max_x AND {geo.covers('band.edges', 'lon', 'lat')}"
-    holders = f"array_distinct(filter(bands, band -> {holds}).geoid) AS holders"
     return (
-        grid.locate(points)
-        .join(splittable(cells), CELL, "left")
-        .selectExpr("*", holders)
+        tree.find_leaf(points, cells)
+        .selectExpr("*", f"{holders('leaf.parts', 'lon', 'lat')} AS holders")
         .selectExpr("*", "array_min(holders) AS geoid", "nvl(array_size(holders), 0) AS candidates")
-        .drop(*CELL, "bands", "holders")
+        .drop("leaf", "holders")
+    )
+
+
+def covering_with_counts(
+    points: DataFrame, districts: DataFrame, tree: Quadtree = Quadtree()
+) -> DataFrame:
+    """Each district as cells: ``geoid``, node, bounds, ``interior`` and the ``points`` it holds.
+
+    A district covers the whole of an interior cell, and no point outside its cells, so a tool that
+    knows only boxes can count or select by district. A point of two districts counts for both.
+    """
+    leaves = materialize(district_leaves(districts, tree))
+    found = tree.find_leaf(points.select("lon", "lat"), tree.index(leaves))
+    held = found.selectExpr("leaf.*", f"explode({holders('leaf.parts', 'lon', 'lat')}) AS geoid")
+    counts = held.groupBy("geoid", *NODE).agg(F.expr("count(*) AS points"))
+    parts = leaves.selectExpr(*NODE, *BOUNDS, "explode(parts) AS part")
+    cells = parts.groupBy(F.col("part.name").alias("geoid"), *NODE, *BOUNDS).agg(
+        F.expr(f"bool_or({is_interior('part')}) AS interior")
     )
+    return cells.join(counts, ["geoid", *NODE], "left").fillna({"points": 0})
 
 
 def assign_by_point(rows: DataFrame, districts: DataFrame) -> DataFrame:

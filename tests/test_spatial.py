@@ -19,6 +19,7 @@ from geospend.spatial.containment import assign_district
 from geospend.spatial.geojson import geojson_features
 from geospend.spatial.grid import DISTRICT_GRID, Grid
 from geospend.spatial.nearest import nearest_within
+from geospend.spatial.quadtree import Quadtree
 from tests.builders import box, districts, features, table, tuples
 
 SHAPES = f"id long, rings {RINGS_TYPE}"
@@ -68,8 +69,16 @@ def test_only_known_coordinate_systems_are_converted(spark):
         rings.to_lonlat(shapes, "EPSG:27700")
 
 
-@pytest.mark.parametrize("grid", [DISTRICT_GRID, Grid(width=0.5, height=3)])
-def test_points_on_edges_and_vertices_count_as_moved_east_and_north(spark, grid):
+@pytest.mark.parametrize(
+    "tree",
+    [
+        Quadtree(),
+        Quadtree(DISTRICT_GRID, depth=0),
+        Quadtree(Grid(width=0.5, height=3), depth=2, max_edges=1),
+        Quadtree(Grid(width=8, height=8), depth=5, max_edges=0),
+    ],
+)
+def test_points_on_edges_and_vertices_count_as_moved_east_and_north(spark, tree):
     chance = random.Random(5)
 
     def scribble() -> list:
@@ -85,7 +94,7 @@ def test_points_on_edges_and_vertices_count_as_moved_east_and_north(spark, grid)
         expected.append((x, y, min(holders, default=None), len(holders)))
 
     points = table(spark, "lon double, lat double", [(float(x), float(y)) for x, y in lattice])
-    assert tuples(assign_district(points, districts(spark, *outlines), grid)) == expected
+    assert tuples(assign_district(points, districts(spark, *outlines), tree)) == expected
 
 
 def test_odd_points_and_districts(spark):
