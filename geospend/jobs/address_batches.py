@@ -1,9 +1,10 @@
 """Geocode a file of addresses in batches, resuming from whatever has been answered."""
 
+import functools
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from geospend.operators import geocoding
@@ -15,7 +16,7 @@ from geospend.sources.delimited import read_delimited
 from geospend.sources.geocoder_files import read_requests
 from geospend.sources.large_csv import read_large_csv
 from geospend.sources.tables import empty_table, read_appended
-from geospend.workspace import concurrently, materialize
+from geospend.workspace import concurrently, materialize, measured
 
 log = logging.getLogger(__name__)
 
@@ -72,11 +73,8 @@ def geocode_address_file(
     looked_up = read_appended(spark, f"{target}/results", _ANSWER_SCHEMA)
     answers = geocoding.unanswered(looked_up, saved).unionByName(saved)
     results = materialize(requests.select("id").join(answers, "id", "left"))
-    rate, _ = concurrently(
-        spark,
-        geocoding.match_rate(results, "exact").first,
-        lambda: write_csv(results, f"{target}/geocoded"),
-    )
+    export = functools.partial(write_csv, target=f"{target}/geocoded")
+    rate = Row(**measured(results, export, *geocoding.match_totals("exact"))[1])
     log.info("%d addresses, %d matched (%.1f%%)", rate.rows, rate.matched, 100 * (rate.share or 0))
     return results.withColumn("match_rate", F.lit(rate.share).cast("double"))
 

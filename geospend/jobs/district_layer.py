@@ -21,7 +21,7 @@ from geospend.sources.tables import spread
 from geospend.spatial.geojson import features_of_geometries, geojson_features, geometry_text
 from geospend.spatial.overlay import valid_polygons
 from geospend.spatial.rings import audit_layer
-from geospend.workspace import concurrently, materialize
+from geospend.workspace import concurrently, materialize, measured
 
 log = logging.getLogger(__name__)
 
@@ -54,20 +54,21 @@ def publish_districts(
         exported = features_of_geometries(layer, _properties(layer))
     else:
         exported = district_geojson(layer)
-    invalid, preview, profile, *_ = concurrently(
+    invalid, preview, *_ = concurrently(
         layer.sparkSession,
         lambda: audit_layer(layer, ["objectid"]).where("rings > 0 AND NOT valid").count(),
         lambda: layer.orderBy("objectid").selectExpr(*LAYER_ATTRIBUTES).take(_PREVIEW_ROWS),
-        lambda: district_profile(layer).first(),
         lambda: write_geojson(exported, f"{target}/geojson"),
         lambda: write_csv(layer.hint("rebalance"), f"{target}/csv"),
     )
-    stored = write_layer(layer, f"{target}/layer", NAD83)
+    stored, profile = measured(
+        layer, lambda rows: write_layer(rows, f"{target}/layer", NAD83), *district_profile()
+    )
 
     log.info("outlines that remain invalid: %d", invalid)
     for row in preview:
         log.info("%r", row.asDict())
-    log.info("%d districts, %d geoids, %d members", *profile)
+    log.info("%(districts)d districts, %(geoids)d geoids, %(members)d members", profile)
     return stored
 
 

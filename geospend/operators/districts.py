@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geospend.frames import pivot_values
@@ -93,10 +93,14 @@ def layer_overview(
     )
 
 
-def district_profile(layer: DataFrame) -> DataFrame:
-    """One row with the numbers of ``districts``, distinct ``geoids`` and distinct ``members``."""
-    return layer.selectExpr(
-        "count(*) AS districts",
-        "count(DISTINCT geoid) AS geoids",
-        "count(DISTINCT rep_name) AS members",
-    )
+def district_profile() -> list[Column]:
+    """Aggregates of a layer: its ``districts``, distinct ``geoids`` and distinct ``members``.
+
+    A write can take them as its rows pass. It cannot count distinct values, so they are gathered
+    in sets, which the number of seats bounds.
+    """
+    return [
+        F.count("*").alias("districts"),
+        F.size(F.collect_set("geoid")).alias("geoids"),
+        F.size(F.collect_set("rep_name")).alias("members"),
+    ]

@@ -1,6 +1,6 @@
 """Exact geocoding: against a table of known house positions, or from a batch service's answers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geospend.frames import join_null_safe, never_broadcast, splittable, with_columns_once
@@ -74,8 +74,14 @@ def by_match(df: DataFrame, kind: str) -> DataFrame:
 
 def match_rate(df: DataFrame, kind: str) -> DataFrame:
     """One row: the number of ``rows``, those ``matched`` in that way, and their ``share``."""
-    counts = df.selectExpr("count(*) AS rows", f"count_if({_MATCH_KINDS[kind]}) AS matched")
-    return counts.selectExpr("*", "try_divide(matched, rows) AS share")
+    return df.select(*match_totals(kind))
+
+
+def match_totals(kind: str) -> list[Column]:
+    """The aggregates of :func:`match_rate`, which a write can also take as its rows pass."""
+    rows, matched = F.count("*"), F.count_if(F.expr(_MATCH_KINDS[kind]))
+    share = F.try_divide(matched, rows)
+    return [rows.alias("rows"), matched.alias("matched"), share.alias("share")]
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
