@@ -2,8 +2,9 @@
 
 Patterns propose spans. A regex, a gazetteer and a context labeler vote on each; expectation-
 maximisation learns from their agreements how far each can be trusted for each kind; and the
-resulting soft labels train a span classifier, which is applied as a column expression. Texts are
-never shuffled, only the candidate spans.
+resulting soft labels train a span classifier, which is applied as a column expression. It also
+learns the surroundings and shapes of accepted spans, and so finds some on which no labeler votes.
+Texts are never shuffled, only the candidate spans.
 """
 
 from dataclasses import dataclass
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from geospend.frames import let, never_broadcast, splittable, with_columns_once
 from geospend.llm.documents import document_key, keyed_rows, keyed_texts
+from geospend.llm.span_classifier import Likeness, Logistic, hashed_traits
 from geospend.llm.span_kinds import KINDS, SpanKind
-from geospend.llm.weak_supervision import estimate_accuracies, fit_soft_labels, posteriors
+from geospend.llm.weak_supervision import estimate_accuracies, posteriors
 from geospend.workspace import materialize
 
 LABELERS = ("regex", "gazetteer", "context")
@@ -24,27 +26,23 @@ BASE_KINDS = tuple(kind.name for kind in KINDS if kind.base)
 _CONTEXT_CHARACTERS = 40
 # The soft label of a candidate on which no labeler has an opinion.
 _UNVOTED_LABEL = 0.1
+# The share of personal data that the labelers are taken to accept. With less, more spans are added.
+_COVERAGE = 0.5
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Each kind's labeler ``accuracies``, and the classifier's ``weights`` by feature name."""
+    """Each kind's labeler ``accuracies``, and the classifiers of spans with and without votes."""
 
     accuracies: dict[str, dict[str, float]]
-    weights: dict[str, float]
+    voted: Logistic
+    unvoted: Likeness
 
-    def confidence(self, features: Column) -> Column:
-        """The chance that a span with these features is personal data."""
-        weights = F.map_from_arrays(
-            F.lit(list(self.weights)).cast("array<string>"),
-            F.lit(list(self.weights.values())).cast("array<double>"),
-        )
-        margin = F.aggregate(
-            features,
-            F.lit(0.0),
-            lambda total, name: total + F.coalesce(F.try_element_at(weights, name), F.lit(0.0)),
-        )
-        return 1 / (1 + F.exp(-margin))
+    def with_confidence(self, candidates: DataFrame, coverage: float = _COVERAGE) -> DataFrame:
+        """Add to :func:`candidate_spans` of any corpus the ``confidence`` that each is personal."""
+        judged = self.unvoted.with_overlooked(_labelled(candidates, self.voted), coverage)
+        confidence = F.when(_has_votes(), F.col("label")).otherwise(F.col("overlooked"))
+        return judged.select(*candidates.columns, confidence.alias("confidence"))
 
 
 def find_personal_data(docs: DataFrame, min_confidence: float = 0.6) -> DataFrame:
@@ -85,7 +83,7 @@ def redact_personal_data(docs: DataFrame, min_confidence: float = 0.6) -> DataFr
 
 
 def candidate_spans(docs: DataFrame) -> DataFrame:
-    """Every pattern match of each distinct document, with its place, votes and features.
+    """Every pattern match of each distinct document, with its place, votes, features and traits.
 
     No built-in tells where a match lies, but splitting at the matches gives the gaps between
     them, and a running sum of both lengths gives the offsets.
@@ -105,6 +103,7 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
     placed = with_columns_once(found, {"votes": votes}).withColumns(
         {"end": F.sum("advance").over(so_far), "byte_end": F.sum("byte_advance").over(so_far)}
     )
+    traits = hashed_traits(*map(F.col, ("kind", "match", "before", "after")))
     return placed.select(
         "key",
         "rank",
@@ -115,6 +114,7 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
         F.expr("int(byte_end) AS byte_end"),
         "votes",
         _features().alias("features"),
+        F.when(~F.col("kind").isin(*BASE_KINDS), traits).alias("traits"),
     )
 
 
@@ -135,21 +135,29 @@ def fit_span_model(candidates: DataFrame) -> SpanModel:
         labels[voted] = posteriors(votes[voted], estimate)
         accuracies[kind.name] = dict(zip(LABELERS, estimate.tolist()))
 
-    names = sorted({name for pattern in patterns for name in pattern.features})
-    present = np.array([np.isin(names, pattern.features) for pattern in patterns], float)
-    weights = fit_soft_labels(present.reshape(len(patterns), len(names)), labels, counts)
-    return SpanModel(accuracies, dict(zip(names, weights.tolist())))
+    by_votes = Logistic.fit([pattern.features for pattern in patterns], labels, counts)
+    open_kinds = candidates.where(~F.col("kind").isin(*BASE_KINDS))
+    return SpanModel(accuracies, by_votes, Likeness.fit(_labelled(open_kinds, by_votes)))
+
+
+def _has_votes() -> Column:
+    return F.expr(" OR ".join(f"votes.{labeler} != 0" for labeler in LABELERS))
+
+
+def _labelled(candidates: DataFrame, by_votes: Logistic) -> DataFrame:
+    """Add ``label``, the degree to which the labelers accept a candidate."""
+    label = F.when(_has_votes(), by_votes.chance(F.col("features"))).otherwise(0.0)
+    return candidates.withColumn("label", label)
 
 
 def _span_lists(docs: DataFrame, min_confidence: float) -> DataFrame:
     """``key`` and ``spans`` of the documents that have any."""
     candidates = materialize(candidate_spans(docs))
-    confidence = fit_span_model(candidates).confidence(F.col("features"))
     of_base_kind = F.col("kind").isin(*BASE_KINDS)
-    is_base = of_base_kind & (F.col("votes.regex") > 0)
-    accepted = candidates.withColumn("confidence", confidence).where(
-        is_base | (~of_base_kind & (F.col("confidence") >= min_confidence))
-    )
+    possible = candidates.where(~of_base_kind | (F.col("votes.regex") > 0))
+    judged = fit_span_model(candidates).with_confidence(possible)
+    judged = with_columns_once(judged, {"confidence": F.col("confidence")})
+    accepted = judged.where(of_base_kind | (F.col("confidence") >= min_confidence))
 
     in_order = Window.partitionBy("key").orderBy("start", "rank")
     backwards = Window.partitionBy("key").orderBy(F.desc("start"), F.desc("rank"))
@@ -175,6 +183,7 @@ def _matches(kind: SpanKind) -> Column:
                 ordinal.alias("ordinal"),
                 match.alias("match"),
                 F.right(gaps[ordinal], F.lit(_CONTEXT_CHARACTERS)).alias("before"),
+                F.left(gaps[ordinal + 1], F.lit(_CONTEXT_CHARACTERS)).alias("after"),
                 (F.length(gaps[ordinal]) + F.length(match)).alias("advance"),
                 (F.octet_length(gaps[ordinal]) + F.octet_length(match)).alias("byte_advance"),
             ),

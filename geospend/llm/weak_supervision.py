@@ -38,12 +38,16 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def fit_soft_labels(
-    features: np.ndarray, labels: np.ndarray, counts: np.ndarray, ridge: float = 0.02
+    features: np.ndarray,
+    labels: np.ndarray,
+    counts: np.ndarray,
+    ridge: float = 0.02,
+    offset: float = 0.0,
 ) -> np.ndarray:
     """The weights of a logistic regression on probabilistic labels, by Newton's method."""
     weights = np.zeros(features.shape[1])
     for _ in range(_MAX_STEPS):
-        predicted = sigmoid(features @ weights)
+        predicted = sigmoid(features @ weights + offset)
         gradient = features.T @ (counts * (predicted - labels)) + ridge * weights
         curvature = (features.T * (counts * predicted * (1 - predicted))) @ features
         step = np.linalg.solve(curvature + ridge * np.eye(len(weights)), gradient)
