@@ -7,7 +7,8 @@ from geospend.operators.cleaning import clean_vendor, with_amount, with_calendar
 from geospend.operators.fallback import located_points, matched_locations
 from geospend.operators.geocoding import geocode
 from geospend.schemas import AWARD_KEY, LOCATION_SOURCES, TRANSACTION_KEY
-from geospend.spatial.containment import district_cells, look_up_district
+from geospend.spatial.containment import district_cells, look_up_district, tree_for
+from geospend.spatial.quadtree import Quadtree
 from geospend.workspace import concurrently, materialize
 
 # The published columns that :func:`attribute` reads.
@@ -33,13 +34,19 @@ def place_spellings(
     locations: DataFrame, address_points: DataFrame, centroids: DataFrame, districts: DataFrame
 ) -> DataFrame:
     """Like :func:`place_locations`, for locations that are already distinct and cleaned."""
-    matched, offers, cells = concurrently(
+
+    def covering() -> tuple[DataFrame, Quadtree]:
+        # The locations are not counted yet, so the known houses stand in for their number.
+        tree = tree_for(address_points.count())
+        return materialize(district_cells(districts, tree)), tree
+
+    matched, offers, (cells, tree) = concurrently(
         locations.sparkSession,
         lambda: matched_locations(geocode(locations, address_points)),
         lambda: materialize(centroids),
-        lambda: materialize(district_cells(districts)),
+        covering,
     )
-    placed = look_up_district(located_points(matched, offers), cells)
+    placed = look_up_district(located_points(matched, offers), cells, tree)
     return materialize(placed.drop("tier", "candidates"))
 
 

@@ -13,6 +13,8 @@ from geospend.spatial.rings import explode_edges, tidy_layer
 from geospend.workspace import materialize
 
 _FEATURE = ("objectid", "geoid")
+# From about this many points on, quartering the cells saves more time than it takes.
+_POINTS_WORTH_QUARTERING = 1_000_000
 _MAX_CELLS_PER_SHAPE = 1024
 # At the last of these, the whole globe has fewer cells than that.
 _SCALES = tuple(4**level for level in range(7))
@@ -23,6 +25,11 @@ def district_index(districts: DataFrame, grid: Grid = DISTRICT_GRID) -> DataFram
     return outline_index(explode_edges(districts, _FEATURE), _FEATURE, grid)
 
 
+def tree_for(points: int) -> Quadtree:
+    """The covering that is quickest to build and then use for about this many points."""
+    return Quadtree() if points >= _POINTS_WORTH_QUARTERING else Quadtree(DISTRICT_GRID, depth=0)
+
+
 def district_leaves(districts: DataFrame, tree: Quadtree = Quadtree()) -> DataFrame:
     """The cells of the districts' covering, in which each part is named by its ``geoid``."""
     return tree.leaves(explode_edges(districts, _FEATURE), _FEATURE, "geoid")
