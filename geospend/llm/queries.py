@@ -15,7 +15,7 @@ from geospend.llm.near_duplicates import near_duplicates
 from geospend.llm.personal_data import BASE_KINDS, find_personal_data
 from geospend.llm.quality import judge_quality
 from geospend.llm.quality_classifier import score_quality, train_quality_model
-from geospend.llm.repeats import remove_repeats
+from geospend.llm.repeats import remove_repeats, repeat_groups
 from geospend.llm.sentence_pieces import encode_pieces
 from geospend.llm.token_store import write_token_store
 from geospend.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
@@ -111,6 +111,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of each maximal repeat of 100 bytes or more, with where it first stands."""
+    return repeat_groups(read_documents(spark, data_dir)).selectExpr(
+        "group.doc_id AS first_doc_id", "group.start AS first_start", "length", "doc_id", "start"
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     index = build_rule_index(spark.createDataFrame(URL_RULES, RULE_SCHEMA))

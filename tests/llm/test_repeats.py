@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from geospend.llm import fragments
 from geospend.llm.batches import offsets_of
-from geospend.llm.queries import read_documents, repeated_passages
+from geospend.llm.queries import read_documents, repeated_passage_groups, repeated_passages
 from geospend.llm.repeats import remove_repeats, repeat_groups
 from geospend.llm.suffix_array import maximal_repeats
 from tests.llm.corpus import documents, odd_rows, prose
@@ -161,6 +162,23 @@ def test_the_query_digests_what_is_kept(spark, tiny_dir):
     assert sorted(map(tuple, repeated_passages(spark, tiny_dir).collect())) == expected
 
 
+def test_the_query_lists_all_occurrences_of_maximal_passages(spark, tiny_dir):
+    rows = read_documents(spark, tiny_dir).select("doc_id", "text").collect()
+    texts = {doc_id: (text or "").encode() for doc_id, text in rows}
+    groups = defaultdict(list)
+    for *group, doc_id, start in repeated_passage_groups(spark, tiny_dir).collect():
+        groups[tuple(group)].append((doc_id, start))
+    assert groups
+    for (first_id, first, length), places in groups.items():
+        passage = re.compile(b"(?=%s)" % re.escape(data := texts[first_id][first : first + length]))
+        holders = (doc_id for doc_id in sorted(texts) if data in texts[doc_id])
+        expected = [(n, found.start()) for n in holders for found in passage.finditer(texts[n])]
+        assert sorted(places) == expected and expected[0] == (first_id, first) and length >= 100
+        for step in (-1, length):
+            beside = {texts[doc_id][at + step : at + step + 1] for doc_id, at in places}
+            assert len(beside) > 1 or beside == {b""}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
     assert repeat_groups(documents(spark, [])).collect() == []
