@@ -14,7 +14,7 @@ from geospend.workspace import materialize
 
 _FEATURE = ("objectid", "geoid")
 # From about this many points on, quartering the cells saves more time than it takes.
-_POINTS_WORTH_QUARTERING = 1_000_000
+_POINTS_WORTH_QUARTERING = 400_000
 _MAX_CELLS_PER_SHAPE = 1024
 # At the last of these, the whole globe has fewer cells than that.
 _SCALES = tuple(4**level for level in range(7))
