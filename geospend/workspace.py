@@ -2,6 +2,8 @@
 
 import contextlib
 import sys
+import threading
+import uuid
 import weakref
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +18,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _stored_in: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+# Per session, how many threads are storing, and the setting that the last of them restores.
+_releasing: dict[SparkSession, tuple[int, str]] = {}
+_releasing_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,8 +55,9 @@ def measured[T](df: DataFrame, action: Callable[[DataFrame], T], *totals: Column
 def materialize_in_buckets(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like :func:`materialize`, but later joins on ``keys`` neither shuffle nor sort these rows."""
     # An adaptive plan would not tell the checkpoint how it is partitioned.
-    with _setting(df.sparkSession, "spark.sql.adaptive.enabled", "false"):
-        return materialize(df.repartition(*keys).sortWithinPartitions(*keys))
+    fixed = _session_with(df.sparkSession, {"spark.sql.adaptive.enabled": "false"})
+    buckets = materialize(_moved(df.repartition(*keys).sortWithinPartitions(*keys), fixed))
+    return _moved(buckets, df.sparkSession)
 
 
 def store(df: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -63,7 +69,7 @@ def store(df: DataFrame, label: str, options: Mapping[str, str] | None = None) -
     spark = df.sparkSession
     folder = f"{scratch_folder(spark, label)}/rows"
     make_own_folder(spark, folder)
-    with _setting(spark, _SHUFFLE_CLEANUP, "true"):
+    with _releasing_shuffles(spark):
         df.write.options(**options or {}).parquet(folder, "append", compression="zstd")
     stored = spark.read.schema(df.schema).parquet(folder)
     _stored_in[stored] = folder
@@ -99,15 +105,39 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def _session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with other settings, which no job of the original will see."""
+    copy = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    return copy
+
+
+def _moved(df: DataFrame, session: SparkSession) -> DataFrame:
+    """The same plan, to be run under the settings of another session."""
+    name = f"moved_{uuid.uuid4().hex}"
+    df.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 @contextlib.contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting for a while. Of overlapping threads, only the first one changes it back."""
-    before = spark.conf.get(name)
-    if before == value:
-        yield
-        return
-    spark.conf.set(name, value)
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have actions release their shuffle files, until the last of overlapping threads is done.
+
+    This is the session's own setting, because a copy of it may get Python workers of its own.
+    """
+    with _releasing_lock:
+        threads, before = _releasing.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _releasing[spark] = threads + 1, before
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _releasing_lock:
+            if others := _releasing.pop(spark)[0] - 1:
+                _releasing[spark] = others, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)

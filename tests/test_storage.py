@@ -1,6 +1,7 @@
 """Versioned tables, text exports, published geography files and the shared workspace."""
 
 import json
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -110,3 +111,28 @@ def test_scratch_folders_are_new_and_shared(spark):
     first, second = (workspace.scratch_folder(spark, "test") for _ in range(2))
     assert first != second
     assert first.startswith(workspace.shared_folder(spark))
+
+
+def test_bucketing_follows_the_session_and_never_changes_it(spark, with_settings, monkeypatch):
+    with_settings({"spark.sql.shuffle.partitions": "3"})
+    rows = spark.range(30).selectExpr("id % 10 AS key")
+    plain, seen = workspace.materialize, []
+
+    def watched(df):
+        seen.append(spark.conf.get("spark.sql.adaptive.enabled"))
+        return plain(df)
+
+    monkeypatch.setattr(workspace, "materialize", watched)
+    buckets = workspace.materialize_in_buckets(rows, ["key"])
+    assert seen == ["true"] and buckets.sparkSession is spark
+    assert buckets.rdd.getNumPartitions() == 3 and tuples(buckets) == tuples(rows)
+
+
+def test_shuffles_are_released_until_the_last_of_overlapping_writes_ends(spark):
+    setting = workspace._SHUFFLE_CLEANUP
+    with ExitStack() as first:
+        first.enter_context(workspace._releasing_shuffles(spark))
+        with workspace._releasing_shuffles(spark):
+            first.close()
+            assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == "false"
