@@ -6,6 +6,8 @@ Texts are equal exactly if their recipes are. Chunks cross the network once, aft
 dropped its own repeats; all grouping is then done on recipes, a few hundredths of the size.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ _SEGMENT = "(?s).[^\\n.!?。]{0,1023}"
 _MEAN_SEGMENTS = 8
 _MAX_SEGMENTS = 64
 
+Digest = Callable[[Column], Column]
+
 
 def exact_duplicates(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
     """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
@@ -81,30 +85,61 @@ def chunk_recipes(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
     def digest(chunk: Column) -> Column:
         return F.shiftright(F.xxhash64(chunk), 64 - digest_bits)
 
-    chunked = keyed_texts(docs).withColumn("chunks", content_defined_chunks(F.col("text")))
-    uses = chunked.select("key", F.posexplode_outer("chunks").alias("position", "chunk"))
-    uses = uses.where("chunk IS NOT NULL").withColumn("digest", digest(F.col("chunk")))
-
     def identifier(chunk_digest: Column, position: Column) -> Column:
         variant = F.coalesce(F.try_element_at("variants", position), F.lit(0))
         return F.struct(chunk_digest.alias("digest"), variant.alias("variant"))
 
-    listed = chunked.select(
+    texts = keyed_texts(docs)
+    listed, dictionary = _lists_and_dictionary(texts, digest)
+    collisions = materialize(dictionary.groupBy("digest").count().where("count > 1"))
+    if collisions.isEmpty():
+        listed = listed.withColumn("variants", F.lit(None).cast("map<int, int>"))
+    else:
+        disputed = _disputed_uses(texts, listed, broadcast_if_small(collisions), digest)
+        variants = broadcast_if_small(_variants(disputed), weight="size(variants)")
+        listed = listed.join(variants, "key", "left")
+    return listed.select("key", "text_sha256", F.transform("digests", identifier).alias("recipe"))
+
+
+def _lists_and_dictionary(texts: DataFrame, digest: Digest) -> tuple[DataFrame, DataFrame]:
+    """Each row with the list of its ``digests``, and one ``digest`` for each distinct chunk.
+
+    Both go through the same aggregation, so that texts are read and cut only once. Repeated rows
+    are merged only within their partition, so no task gets more of them back than one has read.
+    """
+    chunked = texts.withColumn("chunks", content_defined_chunks(F.col("text")))
+    listing = F.struct(
         "key",
         F.sha2("text", 256).alias("text_sha256"),
         F.transform("chunks", digest).alias("digests"),
+        F.spark_partition_id().alias("partition"),
     )
-    variants = broadcast_if_small(_variants(uses), weight="size(variants)")
-    return listed.join(variants, "key", "left").select(
-        "key", "text_sha256", F.transform("digests", identifier).alias("recipe")
+    entry = "named_struct('chunk', {}, 'listing', {})".format
+    of_chunks, of_row = f"transform(chunks, c -> {entry('c', 'NULL')})", entry("NULL", "listing")
+    entries = chunked.select("chunks", listing.alias("listing")).selectExpr(
+        f"inline_outer(concat({of_chunks}, array({of_row})))"
     )
+    distinct = entries.groupBy("chunk", "listing").count()
+    stored = materialize(distinct.withColumn("digest", digest(F.col("chunk"))).drop("chunk"))
+    lists = stored.where("listing IS NOT NULL")
+    repeated = lists.selectExpr("listing.*", "explode(sequence(1, count)) AS copy")
+    return repeated.drop("partition", "copy"), stored.where("listing IS NULL").select("digest")
+
+
+def _disputed_uses(
+    texts: DataFrame, listed: DataFrame, collisions: DataFrame, digest: Digest
+) -> DataFrame:
+    """Every use of a ``chunk`` whose digest collides. Only the texts that list one are cut anew."""
+    named = listed.select("key", F.explode("digests").alias("digest"))
+    affected = materialize(named.join(collisions, "digest", "left_semi").select("key").distinct())
+    chunks = F.posexplode_outer(content_defined_chunks(F.col("text"))).alias("position", "chunk")
+    uses = texts.join(broadcast_if_small(affected), "key", "left_semi").select("key", chunks)
+    uses = uses.where("chunk IS NOT NULL").withColumn("digest", digest(F.col("chunk")))
+    return materialize(uses.join(collisions, "digest", "left_semi"))
 
 
-def _variants(uses: DataFrame) -> DataFrame:
+def _variants(disputed: DataFrame) -> DataFrame:
     """For the documents with a chunk whose digest collides, a map from position to variant."""
-    dictionary = uses.select("digest", "chunk").distinct()
-    collisions = materialize(dictionary.groupBy("digest").count().where("count > 1"))
-    disputed = uses.join(broadcast_if_small(collisions), "digest", "left_semi")
     number = F.row_number().over(Window.partitionBy("digest").orderBy("chunk"))
     numbered = disputed.select("digest", "chunk").distinct().withColumn("variant", number)
     settled = disputed.join(splittable(numbered), ["digest", "chunk"]).groupBy("key")

@@ -52,6 +52,31 @@ def test_colliding_chunks_get_different_identifiers(spark):
     assert len({row.recipe[0] for row in recipes}) == 8
 
 
+def test_identifiers_match_chunks_one_to_one_when_only_some_digests_collide(spark):
+    texts = [sentences(*range(start, start + 20)) for start in range(0, 600, 10)]
+    docs = documents(spark, [*enumerate(texts), *[(0, texts[0])] * 30])
+    chunks = dict(docs.select("doc_id", content_defined_chunks(F.col("text"))).collect())
+    recipes = chunk_recipes(docs, digest_bits=10).collect()
+    assert Counter(row.key.doc_id for row in recipes) == Counter([*range(60), *[0] * 30])
+    assert {any(part.variant for part in row.recipe) for row in recipes} == {True, False}
+    named = {x for row in recipes for x in zip(chunks[row.key.doc_id], row.recipe, strict=True)}
+    assert len(named) == len({chunk for chunk, _ in named}) == len({name for _, name in named})
+
+
+def test_texts_are_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = documents(spark, enumerate([sentences(1, 2), sentences(3), sentences(1, 2)]))
+    found = exact_duplicates(docs.withColumn("text", counted("text")))
+    assert tally(found, "doc_id", "keep_id") == Counter([(0, 2), (1, 1), (2, 2)])
+    assert reads.value == 3
+
+
 def test_dropping_keeps_columns_and_one_of_repeated_rows(spark):
     rows = [(1, "x"), (2, "x"), (2, "x"), (None, "y"), (None, "y"), (2, "z"), (3, None), (4, "")]
     docs = documents(spark, rows, clashing=True)
