@@ -1,6 +1,7 @@
 """Text rules that make the spellings of one place share one key."""
 
 import functools
+import re
 import sys
 import unicodedata
 
@@ -15,7 +16,7 @@ DOMESTIC_COUNTRIES = ("USA", "US", "UNITED STATES", "UNITED STATES OF AMERICA")
 # Words that start the part of a street line that lies inside the building.
 UNIT_WORDS = ("STE", "SUITE", "UNIT", "APT", "APARTMENT", "BLDG", "BLDNG")
 
-# Postal abbreviations of street types and compass directions.
+# Postal abbreviations of street types and compass directions. Each only leaves out letters.
 STREET_ABBREVIATIONS = {
     "STREET": "ST",
     "AVENUE": "AVE",
@@ -71,11 +72,7 @@ def clean_street(line: Column | str) -> Column:
     """
     street = F.replace(F.replace(clean_place(line), F.lit(",")), F.lit("."))
     street = F.regexp_replace(street, rf"(?s)(?:\s+(?:{'|'.join(UNIT_WORDS)})(?!\w)|\s*#).*", "")
-    for word, short in STREET_ABBREVIATIONS.items():
-        # Starting with the literal lets the matcher skip ahead; taking in the rest of the line
-        # keeps it from matching a second time.
-        street = F.regexp_replace(street, rf"{word}(?<!\w{word})(?!\w)((?s).*)", f"{short}$1")
-    return street
+    return F.reverse(F.regexp_replace(F.reverse(street), *_backward_abbreviation()))
 
 
 def fold_accents(text: Column) -> Column:
@@ -97,6 +94,23 @@ def county_key(state: Column | str, county: Column | str) -> Column:
     return F.concat(F.upper(strip_white_space(state)), F.lit("|"), county_token(county))
 
 
+def _backward_abbreviation() -> tuple[str, str]:
+    """A pattern and its replacement, which abbreviate all words of a reversed line in one pass.
+
+    Each word captures the letters that its abbreviation keeps. The line is reversed because a
+    pattern can look any distance ahead, but not behind, for another occurrence of the word.
+    """
+    words, captures = [], 0
+    for word, short in STREET_ABBREVIATIONS.items():
+        kept = re.fullmatch(".*?".join(f"({letter})" for letter in short) + ".*", word)
+        places = {kept.start(number + 1) for number in range(len(short))}
+        letters = [f"({letter})" if at in places else letter for at, letter in enumerate(word)]
+        words.append("".join(reversed(letters)).replace(")(", ""))
+        captures += words[-1].count("(")
+    pattern = rf"(?s)(?<!\w)({'|'.join(words)})(?!\w)(?!.*?(?<!\w)\1(?!\w))"
+    return pattern, "".join(f"${number + 2}" for number in range(captures))
+
+
 @functools.cache
 def _base_letters() -> str:
     """Tab-separated pairs of an upper-case character and its decomposition, if that has ASCII."""
