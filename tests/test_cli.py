@@ -7,10 +7,14 @@ from pyspark.errors import PySparkException
 
 from geospend import cli
 from geospend.jobs.loads import KeyedMaster, YearlyMaster
-from geospend.schemas import MASTER_COLUMNS
+from geospend.jobs.map_store import MapStore
+from geospend.jobs.summary_feed import SummaryFeed
+from geospend.operators.districts import flatten_features
+from geospend.schemas import ADDRESS, MASTER_COLUMNS
+from geospend.sinks.tables import write_table
 from geospend.sources.delimited import read_delimited
 from geospend.sources.geocoder_files import read_requests
-from geospend.sources.tables import read_table, table_stamp
+from geospend.sources.tables import ExpiredVersion, read_table, table_stamp
 from tests.builders import (
     action,
     actions,
@@ -164,12 +168,17 @@ def test_the_district_layer_is_built_from_saved_files(spark, run, tmp_path):
     assert tuples(layer, "geoid", "district_pretty") == [("0100", "Xanadu")]
 
 
-def test_the_whole_chain_redoes_only_unfinished_stages(spark, run, downloads, tmp_path):
+@pytest.fixture
+def one_district(spark, tmp_path):
     seat = {"geoid": "0101", "lastname": "Lee", "rings": [box(0, 0, 2, 2)]}
     features(spark, seat).write.parquet(f"{tmp_path}/district_features.parquet")
     for name in ("state_codes", "county_gazetteer", "zcta_gazetteer"):
         table(spark, name, []).write.parquet(f"{tmp_path}/{name}.parquet")
 
+
+def test_the_whole_chain_redoes_only_unfinished_stages(
+    spark, run, downloads, one_district, tmp_path
+):
     def summarize() -> list[tuple]:
         run("summarize-archives --archives @archives --data-dir @ --target @out --congress 118")
         summary = read_delimited(spark, f"{tmp_path}/out/summary")
@@ -180,3 +189,36 @@ def test_the_whole_chain_redoes_only_unfinished_stages(spark, run, downloads, tm
     assert summarize() == unbroken == [(None, None, "5.00"), ("0101", "Lee", "10.00")]
     stages = ("master", "districts/layer", "transactions")
     assert [len(list(tmp_path.glob(f"out/{stage}/v*"))) for stage in stages] == [1, 1, 2]
+
+
+def test_a_load_reaches_the_feed_of_summaries(spark, run, downloads, one_district, tmp_path):
+    actions(spark, action()).write.parquet(f"{tmp_path}/load")
+    run("update-summaries --actions @load --data-dir @ --target @feed")
+    changes = SummaryFeed(spark, f"{tmp_path}/feed").changes()
+    assert tuples(changes, "geoid", "agency", "change", "total_obligation") == [
+        ("0101", None, "added", 10),
+        ("0101", "Navy", "added", 10),
+    ]
+
+
+def test_expiry_spares_the_newest_and_the_held_versions(spark, run, tmp_path):
+    for rows in (1, 2, 3):
+        write_table(spark.range(rows), f"{tmp_path}/table")
+    run("expire --table @table --report @report --held 1")
+    assert [read_table(spark, f"{tmp_path}/table/v0000000{n}").count() for n in (1, 3)] == [1, 3]
+    with pytest.raises(ExpiredVersion):
+        read_table(spark, f"{tmp_path}/table/v00000002")
+    [(folder,)] = tuples(read_delimited(spark, f"{tmp_path}/report"), "folder")
+    assert folder.endswith("/table/v00000002")
+
+
+def test_the_map_is_fetched_by_window(spark, run, one_district, tmp_path):
+    fields = [f"'x' AS {name}" for name in (*ADDRESS, "match")]
+    pins = spark.range(2).selectExpr(*fields, "1D + 5 * id AS lon", "1D AS lat")
+    sites = table(spark, "installations", [(7, "Camp", [box(5, 0, 7, 2)])])
+    seats = flatten_features(spark.read.parquet(f"{tmp_path}/district_features.parquet"))
+    MapStore(spark, f"{tmp_path}/layers").publish(pins, sites, seats)
+
+    run("fetch-map --layers @layers --target @shown --window 4 0 8 3")
+    shown = read_table(spark, f"{tmp_path}/shown")
+    assert tuples(shown, "layer", "label") == [("installation", "Camp"), ("pin", None)]
