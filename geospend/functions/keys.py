@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 
 def fingerprint(names: Sequence[str]) -> Column:
@@ -22,6 +23,20 @@ def content_digest(names: Sequence[str]) -> Column:
     return F.expr(f"concat(count(*), ':', sum(CAST(xxhash64({fields}) AS decimal(20))))")
 
 
+def wide_row_hash(fields: Sequence[StructField]) -> Column:
+    """A 64-bit hash of any number of columns.
+
+    Those of one type are hashed as one array. That becomes a loop, where dozens of single columns
+    would become a method that is very slow to compile.
+    """
+    by_type: dict[str, list[Column]] = {}
+    for field in fields:
+        column = F.col(f"`{field.name.replace('`', '``')}`")
+        by_type.setdefault(field.dataType.simpleString(), []).append(column)
+        by_type.setdefault("boolean", []).append(column.isNull())
+    return F.xxhash64(*map(F.array, by_type.values()))
+
+
 def public_id(names: Sequence[str]) -> Column:
     """32 hexadecimal digits of a SHA-256 of text columns, which other tools can reproduce."""
     fields = ", ".join(f"string(coalesce(octet_length(`{name}`), -1)), `{name}`" for name in names)

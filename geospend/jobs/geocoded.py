@@ -1,7 +1,7 @@
 """Build and refresh the geocoded table: the master table plus ``lat``, ``lon`` and ``match``.
 
 The table is stored by fiscal year, and a refresh writes only the years whose rows or points have
-changed. Each version carries its distinct spellings and their points as attachments, so the next
+changed. Each version carries the points of its distinct spellings as an attachment, so the next
 one learns all that it needs about it without reading its transactions.
 """
 
@@ -15,7 +15,7 @@ from geospend.operators.cleaning import with_fiscal_year
 from geospend.operators.fallback import fill_coordinates
 from geospend.operators.geocoding import as_requests, geocode_from_log, match_rate
 from geospend.operators.year_changes import all_locations, year_signatures, yearly_spellings
-from geospend.schemas import LOCATION
+from geospend.schemas import CLEAN_COLUMNS, LOCATION
 from geospend.sinks.exports import write_request_batches
 from geospend.sinks.tables import new_version
 from geospend.sinks.yearly import Signatures, read_attachment, write_attachment, write_years
@@ -41,8 +41,9 @@ def update_geocoded(
     is complete. Unless ``null_safe``, transactions with a null location field get no new point.
     Before the first run, a geocoded table from elsewhere can serve as the ``seed`` of the state.
 
-    Years are those of the master's column ``fiscal_year``, or else of its dates. The master is read
-    once to find the changed ones, unless it can tell ``signatures`` of its years.
+    Years are those of the master's column ``fiscal_year``, or else of its dates. Unless the master
+    can tell ``signatures`` of its years, those whose recipients and points are as before are read
+    once, to see whether anything else in them has changed.
     """
     stored = _stored_points(master.sparkSession, target)
     previous = seed if stored is None else stored
@@ -106,14 +107,17 @@ def _write_geocoded(
     spark = master.sparkSession
     hidden = [] if "fiscal_year" in master.columns else ["fiscal_year"]
     dated = with_fiscal_year(master) if hidden else master
-    earlier = None if signatures is None else read_attachment(spark, target, "spellings")
-    counted = yearly_spellings(dated, signatures, earlier)
+    source = dated.drop(*CLEAN_COLUMNS) if signatures is None else None
+
+    def count_spellings(version: str) -> DataFrame:
+        if signatures is None:
+            return materialize(yearly_spellings(dated))
+        earlier = read_attachment(spark, target, "spellings")
+        return write_attachment(yearly_spellings(dated, signatures, earlier), version, "spellings")
 
     with new_version(spark, target) as folder:
         spellings, offers = concurrently(
-            spark,
-            lambda: write_attachment(counted, folder, "spellings"),
-            lambda: materialize(centroids),
+            spark, lambda: count_spellings(folder), lambda: materialize(centroids)
         )
         locations = refresh.with_history(all_locations(spellings), previous)
         filled = fill_coordinates(refresh.match_incrementally(locations, geocoder), offers)
@@ -125,6 +129,6 @@ def _write_geocoded(
             lambda: with_location_columns(dated, located),
             match_rate(points.selectExpr(*LOCATION, "fresh_lat lat").distinct(), "located").first,
         )
-        years = write_years(rows, folder, digests, table_properties(master), hidden)
+        years = write_years(rows, folder, digests, table_properties(master), hidden, source)
     log.info("%d locations, %d located (%.1f%%)", rate.rows, rate.matched, 100 * (rate.share or 0))
     return years.read(spark)

@@ -2,7 +2,7 @@
 
 A load replaces some years, but a new or withdrawn donor can move points in any year. Both show in
 a small table of the *spellings* of recipients per year. Joined to the points, it has one digest per
-year that changes exactly if the year's rows or any of their points do.
+year that changes if the year's source says so, or if its recipients or any of their points do.
 """
 
 from collections.abc import Mapping
@@ -14,7 +14,6 @@ from geospend.frames import never_broadcast
 from geospend.functions.dates import in_years
 from geospend.functions.keys import content_digest
 from geospend.operators.addresses import SPELLING, clean_spellings, with_location_id
-from geospend.schemas import CLEAN_COLUMNS
 
 Signatures = Mapping[int | None, str]
 
@@ -24,14 +23,12 @@ def yearly_spellings(
 ) -> DataFrame:
     """Each spelling per ``fiscal_year``, with its ``transactions`` and their ``content``.
 
-    That is a digest of the rows, for which all are read. A source that can tell ``signatures`` of
-    its years spares this: years that have the same one in the ``earlier`` result are taken from it.
+    That is empty unless the source can tell ``signatures`` of its years. Years that have the same
+    one in the ``earlier`` result are then taken from it, and are not read.
     """
     count = F.count("*").alias("transactions")
     if signatures is None:
-        own_columns = [name for name in transactions.columns if name not in CLEAN_COLUMNS]
-        content = content_digest(own_columns).alias("content")
-        return transactions.groupBy(*SPELLING, "fiscal_year").agg(count, content)
+        return transactions.groupBy(*SPELLING, "fiscal_year").agg(count, F.lit("").alias("content"))
 
     contents = {year: f"{year}:{signature}" for year, signature in signatures.items()}
     kept = None if earlier is None else earlier.where(F.col("content").isin([*contents.values()]))
@@ -50,7 +47,7 @@ def all_locations(spellings: DataFrame) -> DataFrame:
 
 
 def year_signatures(spellings: DataFrame, by_location: DataFrame) -> Signatures:
-    """A digest per year of its rows, and of all that ``by_location`` says about their locations."""
-    used = with_location_id(spellings).select("fiscal_year", "location_id", "content")
+    """A digest per year of its spellings, and of all that ``by_location`` says about them."""
+    used = with_location_id(spellings).drop(*SPELLING)
     rows = used.join(never_broadcast(by_location.drop("transactions")), "location_id", "left")
     return dict(rows.groupBy("fiscal_year").agg(content_digest(rows.columns)).collect())

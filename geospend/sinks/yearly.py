@@ -4,18 +4,25 @@ The writer states a *signature* for each year: any text that changes whenever th
 Years with their old signature keep their files, and the new version just lists where those are.
 Tables that derive from one another pass signatures on, so a change costs only what it reaches, and
 a restart redoes only what is missing.
+
+A writer that can tell only most changes names the *source* of its rows as well. A digest of that
+then completes each signature. It is taken as a year is written, so a year's source is read just for
+the comparison only if nothing else has told that the year changed.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geospend.functions.dates import in_years
+from geospend.functions.keys import wide_row_hash
 from geospend.sinks.tables import new_version, with_properties, write_files
 from geospend.sources.files import exists, latest_version, write_text
 from geospend.sources.tables import YEAR_LIST, Year, YearList
+from geospend.workspace import measured
 
 log = logging.getLogger(__name__)
 
@@ -38,20 +45,33 @@ def write_years(
     signatures: Signatures,
     properties: Mapping[str, str] | None = None,
     hidden: Sequence[str] = (),
+    source: DataFrame | None = None,
 ) -> YearList:
     """Fill the folder of an uncommitted version with the years whose signature has changed.
 
     ``rows`` states all years, but only those are computed. Years without a signature leave the
     table, and all are written if the columns have changed. Readers do not see ``hidden`` columns.
+    If the signatures can miss a change, ``source`` is the table to which ``rows`` adds columns.
     """
+
+    def write(changed: DataFrame) -> None:
+        write_files(changed, folder, "fiscal_year")
+
     spark, (table, _, version) = rows.sparkSession, folder.rpartition("/")
     schema = with_properties(rows.drop(*hidden), properties).schema.toNullable()
     earlier = current_years(spark, table)
+    if source is not None:
+        content = wide_row_hash([field for field in source.schema if field.name in rows.columns])
+        signatures = _with_doubtful_digests(signatures, earlier, source, content)
     kept = _kept_years(earlier, schema, signatures)
     folders = {year: earlier.folders[year] for year in kept if year in earlier.folders}
 
     if stale := signatures.keys() - kept:
-        write_files(rows.where(in_years(stale)) if kept else rows, folder, "fiscal_year")
+        changed = rows.where(in_years(stale)) if kept else rows
+        if source is None:
+            write(changed)
+        else:
+            signatures = _with_digests(signatures, _written_digests(changed, write, stale, content))
     for year in stale:
         if exists(spark, f"{folder}/{year_folder(year)}"):
             folders[year] = f"{version}/{year_folder(year)}"
@@ -105,3 +125,37 @@ def _kept_years(earlier: YearList | None, schema: StructType, signatures: Signat
     if earlier is None or earlier.schema.simpleString() != schema.simpleString():
         return set()
     return {year for year, _ in earlier.signatures.items() & signatures.items()}
+
+
+def _with_doubtful_digests(
+    signatures: Signatures, earlier: YearList | None, source: DataFrame, content: Column
+) -> Signatures:
+    """Give every signature a place for a digest, and fill it for the years that seem unchanged."""
+    blank = {year: f"{signature}#" for year, signature in signatures.items()}
+    before = earlier.signatures if earlier else {}
+    doubtful = [year for year, start in blank.items() if before.get(year, "").startswith(start)]
+    if not doubtful:
+        return blank
+    by_year = source.where(in_years(doubtful)).groupBy("fiscal_year").agg(_digest(content))
+    return _with_digests(blank, dict(by_year.collect()))
+
+
+def _written_digests(
+    rows: DataFrame, write: Callable[[DataFrame], None], years: Collection[Year], content: Column
+) -> dict[Year, str]:
+    """Write the rows of some years, and take each year's digest on the way."""
+    totals = (_digest(F.when(in_years([y]), F.col("_content"))).alias(str(y)) for y in years)
+    hashed = rows.withColumn("_content", content)
+    _, digests = measured(hashed, lambda observed: write(observed.drop("_content")), *totals)
+    return {year: digests[str(year)] for year in years}
+
+
+def _with_digests(signatures: Signatures, digests: Mapping[Year, str]) -> Signatures:
+    return {
+        year: f"{signature.rpartition('#')[0]}#{digests[year]}" if year in digests else signature
+        for year, signature in signatures.items()
+    }
+
+
+def _digest(content: Column) -> Column:
+    return F.sum(content.cast("decimal(20)")).cast("string")

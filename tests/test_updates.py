@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from geospend.functions.keys import wide_row_hash
 from geospend.jobs.geocoded import update_geocoded
 from geospend.jobs.recurring_update import run_update
 from geospend.jobs.summary_feed import SummaryFeed
@@ -16,7 +18,9 @@ from geospend.plans.spending import summary_change_feed
 from geospend.plans.sql import SqlCatalog
 from geospend.reports.summary_cells import CELL, VALUES
 from geospend.schemas import TRANSACTION_KEY
-from geospend.sinks.yearly import current_years
+from geospend.sinks.tables import new_version
+from geospend.sinks.yearly import current_years, write_years
+from geospend.workspace import materialize
 from tests.builders import (
     action,
     actions,
@@ -27,6 +31,7 @@ from tests.builders import (
     houses,
     interrupt_latest_write,
     published,
+    table,
     tuples,
 )
 from tests.comparison import assert_same_rows, duckdb_over
@@ -78,6 +83,31 @@ def test_a_refresh_rewrites_only_years_whose_rows_or_points_change(spark, geogra
     assert written_in(spark, tmp_path) == {None: 1, 2020: 1, 2021: 2, 2022: 2, 2024: 2}
 
 
+def test_a_source_is_compared_only_in_years_that_seem_unchanged(spark, tmp_path):
+    def write(signatures: dict, rows: list[tuple], compared: str) -> dict:
+        stated = materialize(table(spark, "fiscal_year int, text string", rows))
+        guarded = F.expr(f"if({compared}, text, raise_error('a changed year was compared'))")
+        with new_version(spark, str(tmp_path)) as folder:
+            source = stated.withColumn("text", guarded)
+            years = write_years(stated, folder, signatures, source=source)
+        assert tuples(years.read(spark), *stated.columns) == tuples(stated)
+        return written_in(spark, tmp_path)
+
+    alike = dict.fromkeys([None, 1, 2, 3], "s")
+    steady = [(None, "a"), (1, "b"), (1, "b"), (1, None)]
+    assert set(write(alike, [*steady, (2, None), (3, "c")], "false").values()) == {1}
+    rows, told = [(3, "d"), (2, ""), *reversed(steady)], alike | {3: "t"}
+    assert write(told, rows, "NOT fiscal_year <=> 3") == {None: 1, 1: 1, 2: 2, 3: 2}
+    assert write(told, rows, "true") == {None: 1, 1: 1, 2: 2, 3: 2}
+
+
+def test_the_hash_of_a_wide_row_tells_where_each_value_stands(spark):
+    texts = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", ""), ("a", "b"), (None, None)]
+    rows = [(one, number, other) for one, other in texts for number in (None, 0, 1)]
+    wide = spark.createDataFrame(rows, "a string, n int, b string").toDF("a.b", "n", "c`d")
+    assert wide.select(wide_row_hash(wide.schema.fields)).distinct().count() == len(rows)
+
+
 def test_an_update_reads_no_untouched_year_and_refreshes_after_an_empty_load(
     spark, geography, tmp_path
 ):
