@@ -144,7 +144,9 @@ def _bags(labelled: DataFrame, encoder: PassageEncoder) -> DataFrame:
             features.append(passages.features.ravel())
         return cut_bytes(np.concatenate(features), offsets_of(sizes))
 
-    examples = labelled.select(F.col("label").cast("int"), whole_text()).where("label IN (0, 1)")
+    label = F.col("label").try_cast("double")
+    usable = labelled.where(label.isin(0, 1))
+    examples = usable.select(label.cast("int").alias("label"), whole_text())
     bags = examples.select("label", F.arrow_udf(encode, "binary")("text").alias("features"))
     sized = bags.distinct().withColumn("n_passages", F.length("features") / encoder.width)
     return store(sized, "passage-bags")

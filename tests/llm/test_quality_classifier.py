@@ -148,3 +148,14 @@ def test_held_out_documents_are_classified_without_their_labels(spark, data_dir,
     scored = quality_scores(spark, str(tmp_path)).where("held_out").join(labels, "doc_id")
     recall = dict(scored.groupBy("quality").agg(F.expr("avg(int(predicted = quality))")).collect())
     assert min(recall[0], recall[1]) >= 0.9
+
+
+@pytest.mark.parametrize(
+    ("kind", "labels"),
+    [("double", [1.0, 0.7, 1.5, math.nan]), ("long", [1, 2**40]), ("string", ["1", "good", ""])],
+)
+def test_a_label_counts_only_if_it_is_exactly_zero_or_one(spark, kind, labels):
+    rows = [(prose(seed, 20), label) for seed, label in enumerate(labels)]
+    learned = train_quality_model(spark.createDataFrame(rows, f"text string, label {kind}"), QUICK)
+    scored = score_quality(documents(spark, [(1, "a")]), learned)
+    assert scored.first().score == pytest.approx(2 / 3)
