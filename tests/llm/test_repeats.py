@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from geospend.llm import fragments
 from geospend.llm.batches import offsets_of
@@ -153,6 +154,20 @@ def test_groups_are_whole_passages_with_all_their_occurrences(spark, window, fra
     assert (len(long.encode()), frozenset({(10, 1), (11, 2)})) in groups
 
 
+def test_passages_grow_to_any_length_without_reading_the_texts_again(spark, with_settings):
+    with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
+    # Three texts share a passage that many others quote from, and two pairs share one byte more.
+    long = prose(3, 200)
+    rows = [(1, f"a{long}x"), (2, f"a{long}y"), (3, f"b{long}y")]
+    rows += [(at, long[at : at + 24]) for at in range(10, len(long) - 24, 25)]
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    found = repeat_groups(documents(spark, rows).withColumn("text", counted("text")), 20)
+    assert listed_groups(found.collect()) == grown_windows(rows, 20)
+    # Once for their size, once for their anchors and once for their fragments.
+    assert reads.value == 3 * len(rows)
+
+
 def test_the_query_digests_what_is_kept(spark, tiny_dir):
     ids, texts = zip(*sorted(read_documents(spark, tiny_dir).select("doc_id", "text").collect()))
     expected = [
