@@ -5,22 +5,33 @@ changed. Each version carries the points of its distinct spellings as an attachm
 one learns all that it needs about it without reading its transactions.
 """
 
+import functools
 import logging
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geospend.frames import small_groups
+from geospend.functions.dates import in_years
+from geospend.functions.keys import fingerprint, wide_row_hash
 from geospend.operators import refresh
 from geospend.operators.addresses import spelled_locations, with_location_columns
 from geospend.operators.cleaning import with_fiscal_year
 from geospend.operators.fallback import fill_coordinates
 from geospend.operators.geocoding import as_requests, geocode_from_log, match_rate
-from geospend.operators.year_changes import all_locations, year_signatures, yearly_spellings
+from geospend.operators.year_changes import (
+    all_locations,
+    year_digests,
+    year_signatures,
+    yearly_locations,
+    yearly_spellings,
+)
 from geospend.schemas import CLEAN_COLUMNS, LOCATION
 from geospend.sinks.exports import write_request_batches
 from geospend.sinks.tables import new_version
 from geospend.sinks.yearly import Signatures, read_attachment, write_attachment, write_years
-from geospend.sources.tables import read_table_if_finished, table_properties
-from geospend.workspace import concurrently, materialize
+from geospend.sources.tables import Year, read_table_if_finished, table_properties
+from geospend.workspace import concurrently, materialize, release, store
 
 log = logging.getLogger(__name__)
 
@@ -107,7 +118,6 @@ def _write_geocoded(
     spark = master.sparkSession
     hidden = [] if "fiscal_year" in master.columns else ["fiscal_year"]
     dated = with_fiscal_year(master) if hidden else master
-    source = dated.drop(*CLEAN_COLUMNS) if signatures is None else None
 
     def count_spellings(version: str) -> DataFrame:
         if signatures is None:
@@ -122,13 +132,39 @@ def _write_geocoded(
         locations = refresh.with_history(all_locations(spellings), previous)
         filled = fill_coordinates(refresh.match_incrementally(locations, geocoder), offers)
         points = write_attachment(refresh.points_to_store(filled, null_safe), folder, "points")
-        located = points.where("lat IS NOT NULL").drop(*LOCATION, "fresh_lat")
-        digests, rows, rate = concurrently(
+        outcomes = points.select(fingerprint(LOCATION), points.fresh_lat.alias("lat")).distinct()
+        rows, rate = concurrently(
             spark,
-            lambda: year_signatures(spellings, points.drop("fresh_lat")),
-            lambda: with_location_columns(dated, located),
-            match_rate(points.selectExpr(*LOCATION, "fresh_lat lat").distinct(), "located").first,
+            lambda: with_location_columns(dated, points.drop(*LOCATION, "fresh_lat")),
+            match_rate(outcomes, "located").first,
         )
-        years = write_years(rows, folder, digests, table_properties(master), hidden, source)
+        layout = table_properties(master), hidden
+        if signatures is None:
+            digests = year_signatures(spellings, points.drop("fresh_lat"))
+            years = write_years(rows, folder, digests, *layout, source=dated.drop(*CLEAN_COLUMNS))
+        else:
+            by_year = _yearly_points(spellings, points)
+            in_parts = functools.partial(_few_years_at_a_time, dated, by_year)
+            years = write_years(rows, folder, year_digests(by_year), *layout, in_parts=in_parts)
+            release(by_year)
     log.info("%d locations, %d located (%.1f%%)", rate.rows, rate.matched, 100 * (rate.share or 0))
     return years.read(spark)
+
+
+def _yearly_points(spellings: DataFrame, points: DataFrame) -> DataFrame:
+    """Store each year's locations with their points, and with a hash of their ``fields``."""
+    hashed = points.withColumn("fields", wide_row_hash([points.schema[name] for name in LOCATION]))
+    return store(yearly_locations(spellings, hashed.drop(*LOCATION, "fresh_lat")), "yearly-points")
+
+
+def _few_years_at_a_time(
+    master: DataFrame, by_year: DataFrame, years: Collection[Year]
+) -> Iterator[DataFrame]:
+    """Some years of a master that is stored by year, with their :func:`_yearly_points`.
+
+    A year has far fewer locations than the whole history, so they can mostly be broadcast, and
+    the wide transactions go from file to file without a shuffle.
+    """
+    points = by_year.where(in_years(years)).drop("content", "fields")
+    for some in map(in_years, small_groups(points, "fiscal_year")):
+        yield with_location_columns(master.where(some), points.where(some), also_on=["fiscal_year"])

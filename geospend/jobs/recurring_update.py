@@ -56,7 +56,7 @@ def run_update(
         run_no = max(run_no or 0, last_run + 1)
         stamp = {"master": version, "run_no": str(run_no)}
         if latest_properties(spark, geocoded) != stamp:
-            geocoder = functools.partial(geocode, address_points=address_points)
+            geocoder = functools.partial(geocode, address_points=address_points, distinct=True)
             rows = with_properties(master.read(), stamp)
             update_geocoded(rows, geocoder, centroids, geocoded, signatures=master.signatures())
         subtotals = _update_subtotals(geocoded, districts, f"{target}/subtotals")

@@ -48,12 +48,13 @@ def match_incrementally(locations: DataFrame, geocoder: Geocoder) -> DataFrame:
     locations = materialize(locations.selectExpr(*needed))
     answers = geocoder(unseen_addresses(locations))
     found = by_match(answers, "exact").selectExpr(*ADDRESS, "lat", "lon")
-    exact = {
-        axis: F.expr(f"if(earlier.match = '{MATCH}', earlier.{axis}, {axis})")
+    kept = {
+        axis: F.expr(f"if(earlier.match = '{MATCH}', earlier.{axis}, NULL)")
         for axis in ("lat", "lon")
     }
-    answered = join_null_safe(locations, never_broadcast(splittable(found)), ADDRESS, "left")
-    return matched_locations(answered.withColumns(exact), "earlier")
+    seen, unseen = locations.where("seen").withColumns(kept), locations.where("NOT seen")
+    answered = join_null_safe(unseen, never_broadcast(splittable(found)), ADDRESS, "left")
+    return matched_locations(answered.unionByName(seen), "earlier")
 
 
 def points_to_store(filled: DataFrame, null_safe: bool) -> DataFrame:

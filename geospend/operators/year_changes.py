@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from geospend.frames import never_broadcast
 from geospend.functions.dates import in_years
-from geospend.functions.keys import content_digest
+from geospend.functions.keys import content_digest, wide_row_hash
 from geospend.operators.addresses import SPELLING, clean_spellings, with_location_id
 
 Signatures = Mapping[int | None, str]
@@ -46,8 +46,18 @@ def all_locations(spellings: DataFrame) -> DataFrame:
     return clean_spellings(spellings.groupBy(*SPELLING).agg(total))
 
 
-def year_signatures(spellings: DataFrame, by_location: DataFrame) -> Signatures:
-    """A digest per year of its spellings, and of all that ``by_location`` says about them."""
+def yearly_locations(spellings: DataFrame, by_location: DataFrame) -> DataFrame:
+    """Each spelling per year as its ``location_id``, with all that ``by_location`` says of it."""
     used = with_location_id(spellings).drop(*SPELLING)
-    rows = used.join(never_broadcast(by_location.drop("transactions")), "location_id", "left")
+    return used.join(never_broadcast(by_location.drop("transactions")), "location_id", "left")
+
+
+def year_digests(rows: DataFrame) -> Signatures:
+    """A digest of the rows of each ``fiscal_year``."""
     return dict(rows.groupBy("fiscal_year").agg(content_digest(rows.columns)).collect())
+
+
+def year_signatures(spellings: DataFrame, by_location: DataFrame) -> Signatures:
+    """A digest per year of its spellings, and of all that ``by_location`` says about them."""
+    said = wide_row_hash(by_location.drop("transactions").schema.fields).alias("said")
+    return year_digests(yearly_locations(spellings, by_location.select("location_id", said)))

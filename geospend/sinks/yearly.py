@@ -11,7 +11,7 @@ the comparison only if nothing else has told that the year changed.
 """
 
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,17 @@ from geospend.functions.keys import wide_row_hash
 from geospend.sinks.tables import new_version, with_properties, write_files
 from geospend.sources.files import exists, latest_version, write_text
 from geospend.sources.tables import YEAR_LIST, Year, YearList
-from geospend.workspace import measured
+from geospend.workspace import measured, writing_unsorted
 
 log = logging.getLogger(__name__)
 
 Signatures = Mapping[Year, str]
 
+# Transactions arrive by year, so a task seldom has rows of this many.
+YEARS_PER_TASK = 16
+# One new donor can move points in every year, so these tables are written again and again.
+_COMPRESSION = "zstd"
+
 
 def year_folder(year: Year) -> str:
     """The name that Spark gives a year's partition."""
@@ -46,16 +51,19 @@ def write_years(
     properties: Mapping[str, str] | None = None,
     hidden: Sequence[str] = (),
     source: DataFrame | None = None,
+    in_parts: Callable[[Collection[Year]], Iterable[DataFrame]] | None = None,
 ) -> YearList:
     """Fill the folder of an uncommitted version with the years whose signature has changed.
 
     ``rows`` states all years, but only those are computed. Years without a signature leave the
     table, and all are written if the columns have changed. Readers do not see ``hidden`` columns.
     If the signatures can miss a change, ``source`` is the table to which ``rows`` adds columns.
+    Without a source, ``in_parts`` may give the rows of the changed years, to be written in turn.
     """
 
     def write(changed: DataFrame) -> None:
-        write_files(changed, folder, "fiscal_year")
+        with writing_unsorted(spark, YEARS_PER_TASK):
+            write_files(changed, folder, "fiscal_year", compression=_COMPRESSION)
 
     spark, (table, _, version) = rows.sparkSession, folder.rpartition("/")
     schema = with_properties(rows.drop(*hidden), properties).schema.toNullable()
@@ -69,7 +77,8 @@ def write_years(
     if stale := signatures.keys() - kept:
         changed = rows.where(in_years(stale)) if kept else rows
         if source is None:
-            write(changed)
+            for part in in_parts(stale) if in_parts else [changed]:
+                write(part)
         else:
             signatures = _with_digests(signatures, _written_digests(changed, write, stale, content))
     for year in stale:
@@ -109,7 +118,7 @@ def attachment_folder(version: str, name: str) -> str:
 
 def write_attachment(df: DataFrame, version: str, name: str) -> DataFrame:
     """Store a side table in an uncommitted version, and return it as stored."""
-    write_files(df, folder := attachment_folder(version, name))
+    write_files(df, folder := attachment_folder(version, name), compression=_COMPRESSION)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

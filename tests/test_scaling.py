@@ -68,6 +68,26 @@ def test_a_dominant_vendor_is_salted_over_tasks(spark, with_settings, monkeypatc
     assert max(count for _, count in per_task) < 12_000 / 10
 
 
+def test_the_transactions_of_the_busiest_locations_stay_in_place(spark, with_settings, monkeypatch):
+    with_settings(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    fields = (f"string({'r' if name == TRANSACTION_KEY else 'n'}) AS {name}" for name in action())
+    rows = materialize(one_third_equal(spark).selectExpr("n", "spark_partition_id() home", *fields))
+    located = with_location_id(rows).where("n != 1").groupBy("location_id")
+    by_location = materialize(located.agg(F.expr("count(*) transactions"), F.expr("min(n) found")))
+
+    def tasks_of_the_busiest(broadcast_rows: int) -> list[tuple]:
+        monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+        joined = with_location_columns(rows, by_location, rows_per_salt=50)
+        assert tuples(joined, "n", "found") == tuples(rows.selectExpr("n", "nullif(n, 1)"))
+        placed = joined.selectExpr("n", "home", "spark_partition_id()")
+        return [(home, task) for n, home, task in placed.collect() if n == 0]
+
+    assert len({task for _, task in tasks_of_the_busiest(0)}) > 20
+    assert all(home == task for home, task in tasks_of_the_busiest(4000))
+    busiest, others = frames.split_by_use(by_location, "location_id", "transactions")
+    assert 3000 < busiest.count() == 8000 - others.count() <= 4000
+
+
 def test_a_dominant_address_is_split_over_tasks(spark, with_settings):
     with_settings(AS_IF_LARGE)
     fields = ("n || ' MAIN ST' AS address", "'TOWN' AS city", "'XA' AS state", "'01234' AS zip")

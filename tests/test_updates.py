@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from geospend import frames
 from geospend.functions.keys import wide_row_hash
 from geospend.jobs.geocoded import update_geocoded
 from geospend.jobs.recurring_update import run_update
@@ -18,6 +19,7 @@ from geospend.plans.spending import summary_change_feed
 from geospend.plans.sql import SqlCatalog
 from geospend.reports.summary_cells import CELL, VALUES
 from geospend.schemas import TRANSACTION_KEY
+from geospend.sinks import yearly
 from geospend.sinks.tables import new_version
 from geospend.sinks.yearly import current_years, write_years
 from geospend.workspace import materialize
@@ -34,7 +36,7 @@ from tests.builders import (
     table,
     tuples,
 )
-from tests.comparison import assert_same_rows, duckdb_over
+from tests.comparison import assert_same_rows, duckdb_over, executed_plan
 
 
 @pytest.fixture
@@ -83,6 +85,29 @@ def test_a_refresh_rewrites_only_years_whose_rows_or_points_change(spark, geogra
     assert written_in(spark, tmp_path) == {None: 1, 2020: 1, 2021: 2, 2022: 2, 2024: 2}
 
 
+def test_years_with_few_locations_are_written_without_a_shuffle_or_a_sort(
+    spark, geography, tmp_path, monkeypatch
+):
+    def watched(rows, folder, *partition_by, **options):
+        if partition_by:
+            writes.append(("SortMergeJoin" in executed_plan(rows), spark.conf.get(open_files)))
+        plain(rows, folder, *partition_by, **options)
+
+    writes, plain, open_files = [], yearly.write_files, "spark.sql.maxConcurrentOutputFileWriters"
+    monkeypatch.setattr(yearly, "write_files", watched)
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 4)
+    days = {None: None, 2020: "2020-01-01", 2021: "2021-01-01", 2022: "2022-01-01"}
+    steady = [action(day=day) for day in days.values()]
+    passing = [action(day=day, street="2 Main St", uei=f"U{day}") for day in days.values()]
+    master = clean_transactions(actions(spark, *steady, *passing))
+    geocoder = functools.partial(geocode, address_points=geography[0])
+    told = dict.fromkeys(days, "")
+    stored = update_geocoded(master, geocoder, geography[1], str(tmp_path), signatures=told)
+    expected = [(day, lon) for day in days.values() for lon in (0.5, 1.5)]
+    assert tuples(stored, "action_date", "lon") == expected
+    assert writes == [(False, "16")] * 2 and spark.conf.get(open_files) == "0"
+
+
 def test_a_source_is_compared_only_in_years_that_seem_unchanged(spark, tmp_path):
     def write(signatures: dict, rows: list[tuple], compared: str) -> dict:
         stated = materialize(table(spark, "fiscal_year int, text string", rows))
