@@ -23,6 +23,7 @@ from geospend.operators.year_changes import (
     all_locations,
     year_digests,
     year_signatures,
+    yearly_location_ids,
     yearly_locations,
     yearly_spellings,
 )
@@ -119,17 +120,19 @@ def _write_geocoded(
     hidden = [] if "fiscal_year" in master.columns else ["fiscal_year"]
     dated = with_fiscal_year(master) if hidden else master
 
-    def count_spellings(version: str) -> DataFrame:
+    def count_spellings(version: str) -> tuple[DataFrame, DataFrame]:
         if signatures is None:
-            return materialize(yearly_spellings(dated))
+            return yearly_location_ids(dated), spelled_locations(dated)
         earlier = read_attachment(spark, target, "spellings")
-        return write_attachment(yearly_spellings(dated, signatures, earlier), version, "spellings")
+        yearly = yearly_spellings(dated, signatures, earlier)
+        yearly = write_attachment(yearly, version, "spellings")
+        return yearly, all_locations(yearly)
 
     with new_version(spark, target) as folder:
-        spellings, offers = concurrently(
+        (spellings, locations), offers = concurrently(
             spark, lambda: count_spellings(folder), lambda: materialize(centroids)
         )
-        locations = refresh.with_history(all_locations(spellings), previous)
+        locations = refresh.with_history(locations, previous)
         filled = fill_coordinates(refresh.match_incrementally(locations, geocoder), offers)
         points = write_attachment(refresh.points_to_store(filled, null_safe), folder, "points")
         outcomes = points.select(fingerprint(LOCATION), points.fresh_lat.alias("lat")).distinct()

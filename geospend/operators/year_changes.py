@@ -18,18 +18,21 @@ from geospend.operators.addresses import SPELLING, clean_spellings, with_locatio
 Signatures = Mapping[int | None, str]
 
 
+def yearly_location_ids(transactions: DataFrame) -> DataFrame:
+    """Each spelling per ``fiscal_year`` as just its ``location_id``, with its ``transactions``."""
+    by_year = with_location_id(transactions).groupBy("location_id", "fiscal_year")
+    return by_year.agg(F.count("*").alias("transactions"))
+
+
 def yearly_spellings(
-    transactions: DataFrame, signatures: Signatures | None = None, earlier: DataFrame | None = None
+    transactions: DataFrame, signatures: Signatures, earlier: DataFrame | None = None
 ) -> DataFrame:
     """Each spelling per ``fiscal_year``, with its ``transactions`` and their ``content``.
 
-    That is empty unless the source can tell ``signatures`` of its years. Years that have the same
-    one in the ``earlier`` result are then taken from it, and are not read.
+    That comes from the source's ``signatures`` of its years. Years that have the same one in the
+    ``earlier`` result are taken from it, and are not read.
     """
     count = F.count("*").alias("transactions")
-    if signatures is None:
-        return transactions.groupBy(*SPELLING, "fiscal_year").agg(count, F.lit("").alias("content"))
-
     contents = {year: f"{year}:{signature}" for year, signature in signatures.items()}
     kept = None if earlier is None else earlier.where(F.col("content").isin([*contents.values()]))
     known = () if kept is None else kept.select("fiscal_year").distinct().collect()
@@ -48,7 +51,8 @@ def all_locations(spellings: DataFrame) -> DataFrame:
 
 def yearly_locations(spellings: DataFrame, by_location: DataFrame) -> DataFrame:
     """Each spelling per year as its ``location_id``, with all that ``by_location`` says of it."""
-    used = with_location_id(spellings).drop(*SPELLING)
+    keyed = spellings if "location_id" in spellings.columns else with_location_id(spellings)
+    used = keyed.drop(*SPELLING)
     return used.join(never_broadcast(by_location.drop("transactions")), "location_id", "left")
 
 

@@ -232,7 +232,7 @@ def _geocoding_run(
     if run_time:
         master = master.where(F.col("loaded_at") < run_time)
         points = points.where(F.col("added_at") < run_time)
-    geocoder = functools.partial(geocoding.geocode, address_points=points)
+    geocoder = functools.partial(geocoding.geocode, address_points=points, distinct=True)
     return update_geocoded(master, geocoder, inputs.centroids, target, null_safe)
 
 

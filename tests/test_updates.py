@@ -108,6 +108,32 @@ def test_years_with_few_locations_are_written_without_a_shuffle_or_a_sort(
     assert writes == [(False, "16")] * 2 and spark.conf.get(open_files) == "0"
 
 
+def test_a_refresh_of_many_locations_shuffles_their_spellings_once(
+    spark, geography, tmp_path, monkeypatch, with_settings
+):
+    def watched(rows):
+        plan = executed_plan(rows.selectExpr("hash(*)"))
+        shuffles.append(plan.count("Arguments: hashpartitioning(recipient_uei"))
+        return plain(rows)
+
+    def refresh(*rows: dict) -> list[tuple]:
+        geocoder = functools.partial(geocode, address_points=geography[0])
+        master = clean_transactions(actions(spark, *rows))
+        stored = update_geocoded(master, geocoder, geography[1], str(tmp_path))
+        return tuples(stored, TRANSACTION_KEY, "lon", "match")
+
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 1)
+    with_settings({"spark.sql.adaptive.enabled": "false"})
+    old = [action(key="busy"), action(key="busy"), action(key="far", street="9 Far Rd", day=None)]
+    first = refresh(*old)
+    assert first == [("busy", 0.5, "Match"), ("busy", 0.5, "Match"), ("far", 0.5, "UEI + Zip")]
+
+    shuffles, plain = [], type(geography[0]).checkpoint
+    monkeypatch.setattr(type(geography[0]), "checkpoint", watched)
+    assert refresh(*old, action(key="new", street="2 Main St")) == [*first, ("new", 1.5, "Match")]
+    assert sum(shuffles) == 1
+
+
 def test_a_source_is_compared_only_in_years_that_seem_unchanged(spark, tmp_path):
     def write(signatures: dict, rows: list[tuple], compared: str) -> dict:
         stated = materialize(table(spark, "fiscal_year int, text string", rows))
